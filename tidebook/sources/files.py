@@ -1,0 +1,50 @@
+"""Small file operations on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, local or remote, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        path = self._path_type(location)
+        self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._fs.makeQualified(path)
+        self.location: str = self._path.toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def glob(self, pattern: str) -> list[str]:
+        """The matching paths, relative to the folder and sorted."""
+        matches = self._fs.globStatus(self._child(pattern)) or []
+        return sorted(match.getPath().toString().removeprefix(f"{self.location}/") for match in matches)
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._child(name))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a new file appear with all of its text at once. Fails if the name is taken."""
+        target, draft = self._child(name), self._child(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(f"{self.location}/{name}")
+
+    def remove(self) -> None:
+        """Remove the folder. This is only for folders that the caller created, under a name it made up."""
+        self._fs.delete(self._path, True)
+
+    def _child(self, name: str):
+        return self._path_type(f"{self.location}/{name}")
