@@ -36,6 +36,12 @@ def data_dir(request) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--scale", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_data_dir() -> str:
+    """Enough accounts for a model's accuracy to mean something."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, tmp_path / "raw")

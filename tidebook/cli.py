@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from tidebook import jobs, streaming
 from tidebook.plans.staging import staging_scope
 from tidebook.session import build_session
-from tidebook.sources.tables import Layout, Table
+from tidebook.sources.layouts import Layout
+from tidebook.sources.tables import Table
 from tidebook.streaming.runner import Pace
 
 Job = Callable[..., DataFrame]

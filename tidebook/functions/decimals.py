@@ -29,12 +29,6 @@ def from_units(units: Column, scale: int) -> Column:
     return units.cast("double") / float(10**scale)
 
 
-def whole_tokens(native: Column, decimals: Column) -> Column:
-    """A native token amount over 10^decimals, exactly."""
-    unit = F.concat(F.lit("1e-"), decimals.cast("string")).cast(f"decimal(10,{AMOUNT_SCALE})")
-    return (native.cast("decimal(27,0)") * unit).cast(AMOUNT)
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """A quotient as a double, null where the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

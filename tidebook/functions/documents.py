@@ -1,11 +1,20 @@
 """Strict, typed access to untrusted JSON. Whatever is missing or unreadable is null; nothing raises."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A full ISO 8601 time with its zone. A bare cast would also take "2022" and "now".
 ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing the value only once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
 
 def field(document: Column | str, path: str, data_type: str = "variant") -> Column:
     """The value at a JSON path."""
@@ -15,18 +24,38 @@ def field(document: Column | str, path: str, data_type: str = "variant") -> Colu
 def parse_document(text: Column | str) -> Column:
     """The text as a variant if it is exactly one JSON value.
 
-    Spark's parsers ignore whatever follows the first value, so the text is parsed as the first element of
-    a list whose second element must be an end mark.
+    Spark's parsers ignore whatever follows the first value, so the text is wrapped and must be followed by an
+    end mark.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    checked = F.transform(F.array(listed), lambda v: F.when(field(v, "$[1]", "string") == "end", field(v, "$[0]")))
-    return F.get(checked, 0)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    return bind(wrapped, lambda pair: F.when(field(pair, "$[1]", "string") == "end", field(pair, "$[0]")))
+
+
+def parse_record(text: Column | str, fields: str) -> Column:
+    """The text as a struct if it is exactly one JSON object. Faster than a variant where the shape is known."""
+    wrapped = F.concat(F.lit('{"record":'), text, F.lit(',"end":true}'))
+    parsed = F.from_json(wrapped, f"record struct<{fields}>, end boolean", _STANDARD_JSON)
+    return bind(parsed, lambda pair: F.when(pair["end"], pair["record"]))
+
+
+def as_text(value: Column) -> Column:
+    """A variant that must be a JSON string."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def as_instant(text: Column) -> Column:
+    """A time written like 2022-09-07T23:00:00.171Z."""
+    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
 
 
 def text_field(document: Column | str, path: str) -> Column:
     """A field that must be a JSON string."""
-    value = field(document, path)
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return as_text(field(document, path))
+
+
+def time_field(document: Column | str, path: str) -> Column:
+    """A field that holds an ISO 8601 time."""
+    return as_instant(field(document, path, "string"))
 
 
 def id_field(document: Column | str, path: str) -> Column:
@@ -44,14 +73,3 @@ def double_field(document: Column | str, path: str) -> Column:
     """A quoted or bare number as a double. Spellings such as "NaN" and "Infinity" are not numbers."""
     text = field(document, path, "string")
     return F.when(text.try_cast("decimal(38,0)").isNotNull(), text.try_cast("double"))
-
-
-def iso_time_field(document: Column | str, path: str) -> Column:
-    """A time written like 2022-09-07T23:00:00.171Z."""
-    text = field(document, path, "string")
-    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
-
-
-def epoch_time_field(document: Column | str, path: str) -> Column:
-    """A time in fractional epoch seconds, to the microsecond."""
-    return F.timestamp_seconds(decimal_field(document, path, "decimal(17,6)"))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidebook.defaults import AS_OF, LIVE_GROUP
 from tidebook.functions.times import midnight
 from tidebook.operators import accounts, pnl
+from tidebook.sources.layouts import Layout
 from tidebook.sources.raw import read_group, read_raw
-from tidebook.sources.tables import Layout, Table
+from tidebook.sources.tables import Table
 
 DIRECTORY = Layout(
     "account_directory",

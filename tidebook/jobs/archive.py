@@ -9,8 +9,9 @@ from tidebook.operators import archive
 from tidebook.operators.feed_health import hourly_audit
 from tidebook.plans.scans import spread
 from tidebook.plans.staging import new_location, staged, staging_scope
+from tidebook.sources.layouts import Layout
 from tidebook.sources.raw import read_feed
-from tidebook.sources.tables import Layout, Table
+from tidebook.sources.tables import Table
 
 DELTAS = Layout(
     "deltas",

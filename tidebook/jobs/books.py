@@ -12,8 +12,9 @@ from tidebook.functions.times import day_of, during
 from tidebook.operators import books, feeds, quotes
 from tidebook.plans.scans import spread
 from tidebook.plans.staging import staged, staging_scope
+from tidebook.sources.layouts import Layout
 from tidebook.sources.raw import read_feed
-from tidebook.sources.tables import Layout, Table
+from tidebook.sources.tables import Table
 
 CLOSING_BOOKS = Layout(
     "closing_books",
@@ -51,12 +52,12 @@ def cumulative_ladder(spark: SparkSession, data_dir: str, venues: Sequence[str]
 
 def walk_book(spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
     """Show what an order of each size would take from each level of the current books."""
-    return quotes.walk_book(current_books(spark, data_dir), sizes)
+    return quotes.walk_book(current_books(spark, data_dir), sizes=sizes)
 
 
 def quote_ladder(spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
     """Price a buy and a sell of each size on every current book."""
-    ladder = quotes.quote_ladder(current_books(spark, data_dir), sizes)
+    ladder = quotes.quote_ladder(current_books(spark, data_dir), sizes=sizes)
     return ladder.select("venue", "symbol", "order_size", "best_bid", "best_ask", "mid", "buy", "sell")
 
 

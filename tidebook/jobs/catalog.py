@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.operators import catalog
+from tidebook.sources.layouts import Layout
 from tidebook.sources.raw import read_raw
-from tidebook.sources.tables import Layout, Table
+from tidebook.sources.tables import Table
 
 MARKET_CATALOG = Layout(
     "market_catalog",

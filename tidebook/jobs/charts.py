@@ -13,7 +13,8 @@ from tidebook.functions.labels import size_label
 from tidebook.functions.times import day_of, during, start_of
 from tidebook.jobs import liquidity, makers, markets
 from tidebook.operators.series import to_series, typed_points
-from tidebook.sources.tables import Layout, Table
+from tidebook.sources.layouts import Layout
+from tidebook.sources.tables import Table
 
 
 def _publish(points: DataFrame, output: str | None, keys: Sequence[str], name: Column, ts: Column | str, value: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,18 +10,19 @@ from tidebook.defaults import HOME_VENUES, ORDER_SIZES, PROBE_SIZES, PROBES_SINC
 from tidebook.models import anomalies
 from tidebook.operators import archive, liquidity, probes, quotes
 from tidebook.operators.books import BOOK
-from tidebook.operators.samples import SAMPLE, sample_feed
+from tidebook.operators.samples import sample_feed
 from tidebook.plans.scans import spread
 from tidebook.plans.staging import staged
 from tidebook.sources.raw import read_feed, read_raw
 
 
 def _sampled_tops(spark: SparkSession, data_dir: str, venues: Sequence[str] | None) -> DataFrame:
-    return quotes.top_of_book(sample_feed(read_feed(spark, data_dir, venues)), SAMPLE)
+    return sample_feed(read_feed(spark, data_dir, venues), quotes.top_of_book)
 
 
 def _sampled_spreads(spark: SparkSession, data_dir: str, venues: Sequence[str] | None, sizes: Sequence[int]) -> DataFrame:
-    return quotes.with_spread(quotes.quote_ladder(sample_feed(read_feed(spark, data_dir, venues)), sizes, SAMPLE))
+    ladders = sample_feed(read_feed(spark, data_dir, venues), partial(quotes.quote_ladder, sizes=sizes))
+    return quotes.with_spread(ladders)
 
 
 def sampled_books(spark: SparkSession, data_dir: str, venues: Sequence[str] | None = None) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.defaults import AS_OF, LIVE_GROUP
 from tidebook.operators import referrals
+from tidebook.sources.layouts import Layout
 from tidebook.sources.raw import read_group, read_raw
-from tidebook.sources.tables import Layout, Table
+from tidebook.sources.tables import Table
 
 REFERRAL_EXPORT = Layout(
     "referral_export",
@@ -39,8 +40,11 @@ def referral_cohorts(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, group: str = LIVE_GROUP, weeks_back: int = WEEKS_BACK
 ) -> DataFrame:
     """List the referees that each referrer gained in recent weeks, by the week of their first deposit."""
-    transfers = read_group(spark, data_dir, "transfers", group)
-    return referrals.referral_cohorts(_edges(spark, data_dir), transfers, referrals.recent_weeks(as_of, weeks_back))
+    return referrals.referral_cohorts(
+        read_raw(spark, data_dir, "referral_events"),
+        read_group(spark, data_dir, "transfers", group),
+        referrals.recent_weeks(as_of, weeks_back),
+    )
 
 
 def weekly_referral_activity(

@@ -13,8 +13,9 @@ from tidebook.operators import balances, margin, positions
 from tidebook.operators.margin import RISK
 from tidebook.plans.staging import new_location
 from tidebook.sources.exports import export_csv, export_layout
+from tidebook.sources.layouts import Layout
 from tidebook.sources.raw import read_raw
-from tidebook.sources.tables import Layout, Table
+from tidebook.sources.tables import Table
 
 _RISK_TERMS = ", ".join(f"{measure} double" for measure in RISK)
 
@@ -48,6 +49,11 @@ BALANCE_EXPORTS = export_layout(
 )
 
 
+def csv_copy(layout: Layout) -> Layout:
+    """The layout of the CSV copy that is published beside a snapshot table."""
+    return replace(layout, name=f"{layout.name}_csv", format="csv")
+
+
 def _holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return margin.holdings(read_raw(spark, data_dir, "margin_accounts"), read_raw(spark, data_dir, "markets"))
 
@@ -79,7 +85,7 @@ def _publish_snapshot(rows: DataFrame, output: str | None, layout: Layout, as_of
     spark = rows.sparkSession
     output = output or new_location(spark, layout.name)
     stored = Table.within(spark, output, layout).replace(rows.withColumn("ts", _stamp(as_of)))
-    Table.within(spark, output, replace(layout, name=f"{layout.name}_csv", format="csv")).replace(stored)
+    Table.within(spark, output, csv_copy(layout)).replace(stored)
     return stored
 
 

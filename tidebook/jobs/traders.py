@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tidebook.defaults import AS_OF
 from tidebook.functions.times import instant, midnight
 from tidebook.models import forecasts, segments
+from tidebook.sources.layouts import Layout
 from tidebook.sources.raw import read_raw
-from tidebook.sources.tables import Layout, Table
+from tidebook.sources.tables import Table
 
 log = logging.getLogger(__name__)
 

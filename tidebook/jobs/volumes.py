@@ -11,8 +11,9 @@ from tidebook.defaults import AS_OF
 from tidebook.functions.times import during, midnight, month_of
 from tidebook.operators import volumes
 from tidebook.operators.catalog import with_market
+from tidebook.sources.layouts import Layout
 from tidebook.sources.raw import read_raw
-from tidebook.sources.tables import Layout, Table
+from tidebook.sources.tables import Table
 
 LEGS = Layout(
     "trade_legs",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import PRICE, SIZE
-from tidebook.functions.documents import decimal_field, field, id_field, iso_time_field, text_field
+from tidebook.functions.documents import decimal_field, field, id_field, text_field, time_field
 from tidebook.operators.feeds import ASKS, BIDS, SIDES, decode_messages, messages_of_type
 from tidebook.plans.scans import evaluate_once
 
@@ -46,7 +46,7 @@ def order_messages(raw: DataFrame) -> DataFrame:
     candidates = decode_messages(raw.where(F.col("channel") == ORDER_CHANNEL))
     messages = evaluate_once(
         candidates.where(F.col("type").isNull() | F.col("type").isin(*DELTA_TYPES)),
-        ts=iso_time_field("document", "$.timestamp"),
+        ts=time_field("document", "$.timestamp"),
         orders=F.transform(F.when(is_snapshot, listed).otherwise(F.array("document")), lambda o: _order(o, is_done)),
     )
 
@@ -104,7 +104,7 @@ def _trades_in(rows: DataFrame, trade: str) -> DataFrame:
         rows.drop("market"),
         market=text_field(trade, "$.market"),
         trade_id=id_field(trade, "$.id"),
-        ts=iso_time_field(trade, "$.timestamp"),
+        ts=time_field(trade, "$.timestamp"),
         side=field(trade, "$.side", "string"),
         price=decimal_field(trade, "$.price", PRICE),
         size=decimal_field(trade, "$.size", SIZE),
@@ -130,6 +130,7 @@ def trade_tape(raw: DataFrame) -> DataFrame:
     listed = messages.select("seq", "venue", is_live.alias("is_live"), F.posexplode(sightings).alias("pos", "trade"))
     return (
         _trades_in(listed, "trade")
+        .where(F.col("size").isNotNull())
         .groupBy(*TRADE_KEY)
         .agg(
             F.min_by(F.struct("ts", "side", "price", "size"), F.struct("seq", "pos")).alias("first"),

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions.documents import parse_document, text_field
 from tidebook.functions.times import hour_of, minute_of
+from tidebook.operators.feeds import decode_messages
 from tidebook.plans.scans import spread
 
 # The types that a venue sends first after a connection is made.
@@ -20,11 +20,11 @@ def hourly_audit(raw: DataFrame) -> DataFrame:
 
 def _message_counts(raw: DataFrame) -> DataFrame:
     """Payloads are told apart by their SHA-256 digest, so that no payload is shuffled."""
-    messages = spread(raw, "seq").select(
+    messages = decode_messages(spread(raw, "seq")).select(
         "topic",
         hour_of("received_at").alias("hour"),
         F.unhex(F.sha2("payload", 256)).alias("digest"),
-        text_field(parse_document("payload"), "$.type").alias("type"),
+        "type",
     )
     return messages.groupBy("topic", "hour").agg(
         F.count("*").alias("messages"),
@@ -37,13 +37,14 @@ def _message_counts(raw: DataFrame) -> DataFrame:
 def _longest_gaps(raw: DataFrame) -> DataFrame:
     """Instants are joined into minutes and minutes into hours, so that no task sorts a topic's whole history."""
     micros = F.unix_micros("received_at")
-    instants = raw.select("topic", "received_at").distinct().select(
+    arrivals = raw.groupBy("received_at", "topic").count()
+    instants = arrivals.select(
         "topic",
         hour_of("received_at").alias("hour"),
         minute_of("received_at").alias("minute"),
         micros.alias("first"),
         micros.alias("last"),
-        F.lit(None).cast("long").alias("gap"),
+        F.when(F.col("count") > 1, 0).cast("long").alias("gap"),
     )
     hours = _join_spans(_join_spans(instants, ["minute", "hour", "topic"]), ["hour", "topic"])
     return _with_gap_before(hours, ["topic"]).select("topic", "hour", F.col("gap").alias("longest_gap_us"))

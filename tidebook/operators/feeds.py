@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import PRICE, SIZE
-from tidebook.functions.documents import epoch_time_field, field, iso_time_field, parse_document, text_field
-from tidebook.plans.scans import evaluate_once
+from tidebook.functions.documents import as_instant, as_text, bind, parse_document, parse_record, text_field
+from tidebook.plans.scans import with_fields
 
 # Message types of the flat dialect and of the one that nests its body under `data`.
 FLAT_TYPES = ("l2snapshot", "l2update")
@@ -20,17 +20,34 @@ BIDS = "bids"
 ASKS = "asks"
 SIDES = (BIDS, ASKS)
 
+# Numbers are read as decimals that hold any price or size; as text, bare ones would pass through a double.
+_LEVEL_LISTS = "bids array<array<decimal(20,8)>>, asks array<array<decimal(20,8)>>"
+_BOOK_FIELDS = f"""
+    type string, market variant, timestamp string, {_LEVEL_LISTS}, data struct<time decimal(17,6), {_LEVEL_LISTS}>
+"""
+
+# A listed number such as "1,5". It is unreadable, but Spark would drop the comma and read 15.
+_NUMBER_WITH_COMMA = r'[\[,]\s*+"[-+.\d]++,'
+
 
 def decode_messages(raw: DataFrame) -> DataFrame:
     """Add the parsed `document` and its `type` and `market`. All are null unless the payload is whole JSON."""
-    parsed = evaluate_once(raw, document=parse_document("payload"))
-    return evaluate_once(parsed, type=text_field("document", "$.type"), market=text_field("document", "$.market"))
+
+    def header(document: Column) -> Column:
+        texts = (text_field(document, f"$.{name}").alias(name) for name in ("type", "market"))
+        return F.struct(document.alias("document"), *texts)
+
+    return with_fields(raw, bind(parse_document("payload"), header))
+
+
+def may_have_type(raw: DataFrame, types: Sequence[str]) -> DataFrame:
+    """Drop, without parsing them, the payloads that cannot spell any of the types, even by escapes."""
+    return raw.where(reduce(or_, (F.col("payload").contains(text) for text in (*types, "\\u"))))
 
 
 def messages_of_type(raw: DataFrame, types: Sequence[str]) -> DataFrame:
-    """Decode the messages of some types. Payloads that cannot spell any of them, even by escapes, are not parsed."""
-    may_match = reduce(or_, (F.col("payload").contains(text) for text in (*types, "\\u")))
-    return decode_messages(raw.where(may_match)).where(F.col("type").isin(*types))
+    """Decode the messages of some types."""
+    return decode_messages(may_have_type(raw, types)).where(F.col("type").isin(*types))
 
 
 def book_messages(raw: DataFrame) -> DataFrame:
@@ -39,30 +56,20 @@ def book_messages(raw: DataFrame) -> DataFrame:
     Columns: seq, venue, symbol, is_snapshot, bids, asks, ts (event time), received_at. A message with a
     missing or unreadable market, time, list or number is left out whole.
     """
-    nested = F.col("type").isin(*NESTED_TYPES)
-
-    def levels(side: str) -> Column:
-        flat_pairs, nested_pairs = (field("document", f"{at}.{side}", "array<array<string>>") for at in ("$", "$.data"))
-        return F.transform(F.when(nested, nested_pairs).otherwise(flat_pairs), _level)
-
-    typed = evaluate_once(
-        messages_of_type(raw, FLAT_TYPES + NESTED_TYPES).where(F.col("market").isNotNull()),
-        bids=levels(BIDS),
-        asks=levels(ASKS),
-        ts=F.when(nested, epoch_time_field("document", "$.data.time")).otherwise(
-            iso_time_field("document", "$.timestamp")
-        ),
-    )
-    readable = F.forall(F.concat(BIDS, ASKS), lambda level: (level["price"] > 0) & (level["size"] >= 0))
-    return typed.where(F.col("ts").isNotNull() & readable).select(
-        "seq",
-        "venue",
-        F.col("market").alias("symbol"),
-        F.col("type").isin(*SNAPSHOT_TYPES).alias("is_snapshot"),
-        BIDS,
-        ASKS,
-        "ts",
-        "received_at",
+    message = bind(bind(parse_record("payload", _BOOK_FIELDS), _typed_message), _if_readable)
+    typed = with_fields(may_have_type(raw, FLAT_TYPES + NESTED_TYPES), message).where(F.col("symbol").isNotNull())
+    return typed.select("seq", "venue", "symbol", "is_snapshot", BIDS, ASKS, "ts", "received_at")
+
+
+def _typed_message(record: Column) -> Column:
+    def by_dialect(flat: Column, nested: Column) -> Column:
+        return F.when(record["type"].isin(*FLAT_TYPES), flat).when(record["type"].isin(*NESTED_TYPES), nested)
+
+    return F.struct(
+        as_text(record["market"]).alias("symbol"),
+        record["type"].isin(*SNAPSHOT_TYPES).alias("is_snapshot"),
+        *(F.transform(by_dialect(record[side], record["data"][side]), _level).alias(side) for side in SIDES),
+        by_dialect(as_instant(record["timestamp"]), F.timestamp_seconds(record["data"]["time"])).alias("ts"),
     )
 
 
@@ -71,6 +78,12 @@ def _level(pair: Column) -> Column:
     return F.when(F.size(pair) == 2, level)
 
 
+def _if_readable(message: Column) -> Column:
+    levels = F.concat(message[BIDS], message[ASKS])
+    in_range = F.forall(levels, lambda level: (level["price"] > 0) & (level["size"] >= 0))
+    return F.when(message["ts"].isNotNull() & in_range & ~F.col("payload").rlike(_NUMBER_WITH_COMMA), message)
+
+
 def explode_levels(messages: DataFrame) -> DataFrame:
     """One row per entry, with pos, side, price and size in place of the two lists.
 

@@ -5,60 +5,39 @@ exposures and inflate negative ones, and the account can be liquidated once the
 its *health*, is negative. These are the usual definitions of weighted margin; an exchange's own risk engine
 may differ, for example in how it values open orders.
 
-Exposures are exact whole numbers of units, so a hedged account has exactly zero of them. An account has one
-row per listed asset at most, so grouping by account cannot be skewed.
+Exposures are exact whole numbers of units, so those that offset each other come to exactly zero. An account
+has at most one row per listed asset, so grouping by account cannot be skewed.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions.decimals import (
-    AMOUNT,
-    AMOUNT_SCALE,
-    PRICE_SCALE,
-    WEIGHT_SCALE,
-    from_units,
-    or_zero,
-    percent,
-    ratio,
-    to_units,
-    whole_tokens,
-)
+from tidebook.functions.decimals import AMOUNT, AMOUNT_SCALE, PRICE_SCALE, WEIGHT_SCALE, to_units
 from tidebook.operators.catalog import quote_decimals
 from tidebook.plans.joins import broadcast_if_small
 
-VALUATION = ("equity", "assets", "liabilities", "leverage")
-RISK = (*VALUATION, "init_health_ratio", "maint_health_ratio", "move_to_liquidation_pct")
-
-_AMOUNT_LISTS = ("deposits", "borrows", "perp_lots", "perp_quote")
-
-
-def _in_orders(amount: str) -> Column:
-    return or_zero(F.col("open_orders")[amount])
+RISK = (
+    "equity",
+    "assets",
+    "liabilities",
+    "leverage",
+    "init_health_ratio",
+    "maint_health_ratio",
+    "move_to_liquidation_pct",
+)
 
+_FUNDS = ("base_locked", "base_unsettled", "quote_locked", "quote_unsettled")
+_WEIGHTS = ("init_asset_weight", "init_liab_weight", "maint_asset_weight", "maint_liab_weight")
 
-def _listed(slots: DataFrame, markets: DataFrame) -> DataFrame:
-    """Attach each list position's asset. Retired positions have none and are left out."""
-    assets = markets.withColumn("quote_decimals", quote_decimals(markets))
-    return slots.join(broadcast_if_small(assets), F.col("pos") == F.col("market_index"))
+# Units of exposure in one unit of the quote currency, as a double literal.
+_UNITS = f"1e{AMOUNT_SCALE + PRICE_SCALE}"
 
 
 def open_order_funds(accounts: DataFrame, markets: DataFrame) -> DataFrame:
     """Per account and spot market it has used: the funds locked in orders, and those waiting to be settled."""
-    slots = accounts.select("account", F.posexplode("open_orders").alias("pos", "open_orders"))
-    base, quote = F.col("decimals"), F.col("quote_decimals")
-    return (
-        _listed(slots.where(F.col("open_orders").isNotNull()), markets)
-        .where(~F.col("is_quote"))
-        .select(
-            "account",
-            "asset",
-            whole_tokens(_in_orders("base_total") - _in_orders("base_free"), base).alias("base_locked"),
-            whole_tokens(_in_orders("base_free"), base).alias("base_unsettled"),
-            whole_tokens(_in_orders("quote_total") - _in_orders("quote_free"), quote).alias("quote_locked"),
-            whole_tokens(_in_orders("quote_free") + _in_orders("referrer_rebates"), quote).alias("quote_unsettled"),
-        )
-    )
+    slots = accounts.select("account", F.posexplode("open_orders").alias("market_index", "open_orders"))
+    funds = _with_funds(slots.where("open_orders IS NOT NULL"), markets)
+    return funds.where("NOT is_quote").select("account", "asset", *_FUNDS)
 
 
 def holdings(accounts: DataFrame, markets: DataFrame) -> DataFrame:
@@ -67,52 +46,30 @@ def holdings(accounts: DataFrame, markets: DataFrame) -> DataFrame:
     Beside the asset's price and weights, the columns are, in whole tokens:
 
     - `deposits` and `borrows`;
+    - `position_size`, the signed perpetual position;
     - `unsettled`, the funds that wait to be settled from spot markets;
     - `net`, the token balance. It counts funds locked in orders, and unsettled funds only for the quote asset;
-    - `position_size`, the signed perpetual position;
     - `quantity`, the net of everything that moves with the asset's price.
     """
-    slots = accounts.select("account", F.posexplode(F.arrays_zip(*_AMOUNT_LISTS, "open_orders"))).select(
-        "account", "pos", "col.*"
-    )
-    touched = F.col("is_quote") | F.col("open_orders").isNotNull()
-    for amounts in _AMOUNT_LISTS:
-        touched |= F.col(amounts) != 0
-
-    def over_base_assets(amount: Column) -> Column:
-        return or_zero(F.sum(F.when(~F.col("is_quote"), amount)).over(Window.partitionBy("account")))
-
-    def quote_funds(amount: str) -> Column:
-        native = over_base_assets(_in_orders(amount) + _in_orders("referrer_rebates"))
-        return whole_tokens(native, F.col("quote_decimals"))
-
-    def by_kind(quote: Column, base_native: Column) -> Column:
-        return F.when(F.col("is_quote"), quote).otherwise(whole_tokens(base_native, F.col("decimals")))
-
-    lots = F.col("perp_lots").cast("decimal(19,0)")
-    position = or_zero(F.when(F.col("perp_name").isNotNull(), lots * F.col("base_lot_size")))
-    lent = F.col("deposits") - F.col("borrows")
-    in_orders = by_kind(quote_funds("quote_total"), _in_orders("base_total") - _in_orders("base_free"))
-    traded = by_kind(
-        quote_funds("quote_total") + over_base_assets(F.col("perp_quote")).cast(AMOUNT),
-        _in_orders("base_total") + position,
+    lists = F.arrays_zip("deposits", "borrows", "perp_lots", "perp_quote", "open_orders")
+    slots = accounts.select("account", F.posexplode(lists).alias("market_index", "slot")).select("*", "slot.*")
+    touched = _with_funds(slots, markets).where(
+        "is_quote OR deposits != 0 OR borrows != 0 OR perp_lots != 0 OR perp_quote != 0 OR open_orders IS NOT NULL"
     )
+    # Quote currency is tied up in the markets of all base assets, but it belongs to the quote asset's row.
+    pooled = {
+        name: _account_sum(f"if(is_quote, 0, {name})").cast(AMOUNT)
+        for name in ("quote_locked", "quote_unsettled", "perp_quote")
+    }
     return (
-        _listed(slots, markets)
-        .where(touched)
+        touched.withColumns(pooled)
+        .withColumn("position_size", _amount("cast(cast(perp_lots AS decimal(19)) * lot_size AS decimal(27)) * unit"))
+        .withColumn("unsettled", _amount("if(is_quote, quote_unsettled, base_unsettled)"))
+        .withColumn("net", _amount("deposits - borrows + if(is_quote, quote_locked + quote_unsettled, base_locked)"))
+        .withColumn("quantity", _amount("net + if(is_quote, perp_quote, base_unsettled + position_size)"))
         .select(
-            "account",
-            "asset",
-            "perp_name",
-            "is_quote",
-            "price",
-            *(f"{margin}_{side}_weight" for margin in ("init", "maint") for side in ("asset", "liab")),
-            "deposits",
-            "borrows",
-            by_kind(quote_funds("quote_free"), _in_orders("base_free")).alias("unsettled"),
-            (lent + in_orders).cast(AMOUNT).alias("net"),
-            whole_tokens(position, F.col("decimals")).alias("position_size"),
-            (lent + traded).cast(AMOUNT).alias("quantity"),
+            *("account", "asset", "perp_name", "is_quote", "price", *_WEIGHTS),
+            *("deposits", "borrows", "position_size", "unsettled", "net", "quantity"),
         )
     )
 
@@ -124,51 +81,33 @@ def with_risk(account_holdings: DataFrame) -> DataFrame:
     `move_to_liquidation_pct` is the common move of all base assets that does the same. The exact `health` of
     the account and the holding's own part of it, `maint`, are kept as well.
     """
-
-    def weighted(margin: str) -> Column:
-        long_weight, short_weight = F.col(f"{margin}_asset_weight"), F.col(f"{margin}_liab_weight")
-        weight = F.when(F.col("quantity") > 0, long_weight).otherwise(short_weight)
-        return F.col("exposure") * to_units(weight, WEIGHT_SCALE)
-
-    def account_sum(value: Column) -> Column:
-        return or_zero(F.sum(value).over(Window.partitionBy("account")))
-
-    def owed(column: str) -> Column:
-        return account_sum(F.when(F.col("quantity") < 0, -F.col(column)))
-
-    def as_value(units: Column) -> Column:
-        return from_units(units, AMOUNT_SCALE + PRICE_SCALE)
-
-    sums = (
-        account_holdings.withColumn(
-            "exposure", to_units(F.col("quantity"), AMOUNT_SCALE) * to_units(F.col("price"), PRICE_SCALE)
-        )
-        .withColumns({"init": weighted("init"), "maint": weighted("maint")})
-        .withColumns(
-            {
-                "net_exposure": account_sum(F.col("exposure")),
-                "init_health": account_sum(F.col("init")),
-                "health": account_sum(F.col("maint")),
-                "base_health": account_sum(F.when(~F.col("is_quote"), F.col("maint"))),
-                "owed": owed("exposure"),
-                "init_owed": owed("init"),
-                "maint_owed": owed("maint"),
-            }
-        )
-    )
-    equity, health = F.col("net_exposure"), F.col("health")
-    price_factor = ratio(F.col("maint") - health, F.col("maint"))
-    return sums.select(
+    exposure = to_units(F.col("quantity"), AMOUNT_SCALE) * to_units(F.col("price"), PRICE_SCALE)
+    weighted = {
+        margin: F.col("exposure")
+        * to_units(F.expr(f"if(quantity > 0, {margin}_asset_weight, {margin}_liab_weight)"), WEIGHT_SCALE)
+        for margin in ("init", "maint")
+    }
+    sums = {
+        "held": _account_sum("greatest(exposure, 0)"),
+        "owed": _account_sum("greatest(-exposure, 0)"),
+        "init_health": _account_sum("init"),
+        "init_owed": _account_sum("greatest(-init, 0)"),
+        "health": _account_sum("maint"),
+        "maint_owed": _account_sum("greatest(-maint, 0)"),
+        "base_health": _account_sum("if(is_quote, 0, maint)"),
+    }
+    summed = account_holdings.withColumn("exposure", exposure).withColumns(weighted).withColumns(sums)
+    return summed.selectExpr(
         *account_holdings.columns,
-        as_value(equity).alias("equity"),
-        as_value(equity + F.col("owed")).alias("assets"),
-        as_value(F.col("owed")).alias("liabilities"),
-        F.when(equity > 0, ratio(F.col("owed"), equity)).alias("leverage"),
-        percent(F.col("init_health"), F.col("init_owed")).alias("init_health_ratio"),
-        percent(health, F.col("maint_owed")).alias("maint_health_ratio"),
-        percent(-health, F.col("base_health")).alias("move_to_liquidation_pct"),
-        (health < 0).alias("liquidatable"),
-        F.when(price_factor > 0, price_factor * F.col("price").cast("double")).alias("liquidation_price"),
+        f"(held - owed) / {_UNITS} AS equity",
+        f"held / {_UNITS} AS assets",
+        f"owed / {_UNITS} AS liabilities",
+        "if(held > owed, try_divide(owed, double(held - owed)), NULL) AS leverage",
+        "100 * try_divide(init_health, double(init_owed)) AS init_health_ratio",
+        "100 * try_divide(health, double(maint_owed)) AS maint_health_ratio",
+        "100 * try_divide(-health, double(base_health)) AS move_to_liquidation_pct",
+        "health < 0 AS liquidatable",
+        "nullif(greatest(price * try_divide(maint - health, double(maint)), 0), 0) AS liquidation_price",
         "health",
         "maint",
     )
@@ -181,5 +120,39 @@ def account_risk(risk: DataFrame) -> DataFrame:
 
 def liquidation_distance(risk: DataFrame) -> DataFrame:
     """Per account and base asset that it is exposed to: the price, and the market-wide move, that liquidate it."""
-    exposed = risk.where(~F.col("is_quote") & (F.col("quantity") != 0))
+    exposed = risk.where("NOT is_quote AND quantity != 0")
     return exposed.select("account", "asset", "quantity", "liquidation_price", "move_to_liquidation_pct")
+
+
+def _amount(expression: str) -> Column:
+    return F.expr(f"cast({expression} AS {AMOUNT})")
+
+
+def _account_sum(expression: str) -> Column:
+    return F.expr(f"sum({expression})").over(Window.partitionBy("account"))
+
+
+def _native_unit(decimals: Column) -> Column:
+    """10^-decimals, exactly."""
+    return F.concat(F.lit("1e-"), decimals.cast("string")).cast(f"decimal(10,{AMOUNT_SCALE})")
+
+
+def _with_funds(slots: DataFrame, markets: DataFrame) -> DataFrame:
+    """Attach each list position's asset, and its funds in orders in whole tokens. Retired positions are left out."""
+    assets = markets.withColumns(
+        {
+            "unit": _native_unit(F.col("decimals")),
+            "quote_unit": _native_unit(quote_decimals(markets)),
+            "lot_size": F.expr("if(perp_name IS NULL, 0, coalesce(base_lot_size, 0))"),
+        }
+    )
+    native = ("base_free", "base_total", "quote_free", "quote_total", "referrer_rebates")
+    amounts = slots.selectExpr("*", *(f"coalesce(open_orders.{name}, 0) AS {name}" for name in native))
+    return amounts.join(broadcast_if_small(assets), "market_index").withColumns(
+        {
+            "base_locked": _amount("(base_total - base_free) * unit"),
+            "base_unsettled": _amount("base_free * unit"),
+            "quote_locked": _amount("(quote_total - quote_free) * quote_unit"),
+            "quote_unsettled": _amount("(quote_free + referrer_rebates) * quote_unit"),
+        }
+    )

@@ -6,42 +6,47 @@ serves the current books and every historical sample.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidebook.defaults import ORDER_SIZES, VENUE_ORDER
 from tidebook.functions.decimals import or_zero, percent
 from tidebook.functions.labels import base_asset
 from tidebook.operators.books import BOOK
-from tidebook.operators.feeds import ASKS, BIDS, SIDES
+from tidebook.operators.feeds import BIDS
 from tidebook.plans.blocks import earlier, so_far
 
 # Wide enough for any order size, and narrow enough that a subtraction keeps all 14 places of a notional.
 _ORDER_NOTIONAL = "decimal(34,14)"
 
+# Aggregates over a book's two rows from `_per_side`.
+_TOP_OF_BOOK = (
+    "max(highest) FILTER (WHERE side = 'bids') AS best_bid",
+    "min(lowest) FILTER (WHERE side = 'asks') AS best_ask",
+    "double(max(highest) FILTER (WHERE side = 'bids') + min(lowest) FILTER (WHERE side = 'asks')) / 2 AS mid",
+    "double(max(depth) FILTER (WHERE side = 'bids')) AS bids",
+    "double(max(depth) FILTER (WHERE side = 'asks')) AS asks",
+)
+
 
 def _notional() -> Column:
     return F.col("price") * F.col("size")
 
 
-def _on(side: str, value: Column) -> Column:
-    return F.when(F.col("side") == side, value)
-
-
 def _best_first(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, "side").orderBy(_on(BIDS, -F.col("price")).otherwise(F.col("price")))
+    signed_price = F.when(F.col("side") == BIDS, -F.col("price")).otherwise(F.col("price"))
+    return Window.partitionBy(*keys, "side").orderBy(signed_price)
 
 
-def _best_prices() -> list[Column]:
-    best_bid, best_ask = F.max(_on(BIDS, F.col("price"))), F.min(_on(ASKS, F.col("price")))
-    mid = (best_bid + best_ask).cast("double") / 2
-    return [best_bid.alias("best_bid"), best_ask.alias("best_ask"), mid.alias("mid")]
+def _per_side(book: DataFrame, keys: Sequence[str], *sums: str) -> GroupedData:
+    """Reduce each side to its price range, its exact `depth` and further sums, and group the sides by book."""
+    measures = ("min(price) AS lowest", "max(price) AS highest", "sum(price * size) AS depth", *sums)
+    return book.groupBy(*keys, "side").agg(*map(F.expr, measures)).groupBy(*keys)
 
 
 def top_of_book(book: DataFrame, keys: Sequence[str] = BOOK) -> DataFrame:
     """Per book: best_bid, best_ask, their mid, and the resting notional as bids and asks. An empty side is null."""
-    depths = [F.sum(_on(side, _notional())).cast("double").alias(side) for side in SIDES]
-    return book.groupBy(*keys).agg(*_best_prices(), *depths)
+    return _per_side(book, keys).agg(*map(F.expr, _TOP_OF_BOOK))
 
 
 def cumulative_ladder(book: DataFrame, keys: Sequence[str] = BOOK) -> DataFrame:
@@ -58,7 +63,7 @@ def cumulative_ladder(book: DataFrame, keys: Sequence[str] = BOOK) -> DataFrame:
     )
 
 
-def walk_book(book: DataFrame, sizes: Sequence[int] = ORDER_SIZES, keys: Sequence[str] = BOOK) -> DataFrame:
+def walk_book(book: DataFrame, keys: Sequence[str] = BOOK, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
     """The notional that an order of each size takes from each level it reaches, best level first."""
     unfilled = F.col("order_size") - F.col("before").cast(_ORDER_NOTIONAL)
     return (
@@ -69,37 +74,31 @@ def walk_book(book: DataFrame, sizes: Sequence[int] = ORDER_SIZES, keys: Sequenc
     )
 
 
-def quote_ladder(book: DataFrame, sizes: Sequence[int] = ORDER_SIZES, keys: Sequence[str] = BOOK) -> DataFrame:
+def quote_ladder(book: DataFrame, keys: Sequence[str] = BOOK, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
     """Per book and order_size: the `buy` and `sell` price, beside the columns of `top_of_book`.
 
     A price is the mean of the levels' prices weighted by the notional taken from each, and is null if the
     side holds less than the order. That test is exact; the weights are doubles. All sizes are priced in one
     pass over the levels.
     """
-
-    def price(side: str, size: int) -> Column:
-        taken = F.least("notional", F.greatest(size - F.col("before"), F.lit(0.0)))
-        mean = F.sum(_on(side, F.col("level_price") * (taken / size)))
-        return F.when(F.sum(_on(side, _notional())) >= size, mean)
-
+    side_prices = [
+        f"sum(double(price) * (least(notional, greatest({size:d} - before, 0)) / {size})) AS price_{size}"
+        for size in sizes
+    ]
     quotes = [
-        F.struct(
-            F.lit(size).cast("long").alias("order_size"),
-            price(ASKS, size).alias("buy"),
-            price(BIDS, size).alias("sell"),
-        )
+        f"""struct(
+            bigint({size}) AS order_size,
+            max(price_{size}) FILTER (WHERE side = 'asks' AND depth >= {size}) AS buy,
+            max(price_{size}) FILTER (WHERE side = 'bids' AND depth >= {size}) AS sell
+        )"""
         for size in sizes
     ]
-    depths = [F.sum(_on(side, _notional())).cast("double").alias(side) for side in SIDES]
-    return (
-        book.withColumn("level_price", F.col("price").cast("double"))
-        .withColumn("notional", F.col("level_price") * F.col("size").cast("double"))
-        .withColumn("before", or_zero(F.sum("notional").over(earlier(_best_first(keys)))))
-        .groupBy(*keys)
-        .agg(*_best_prices(), *depths, F.array(*quotes).alias("quotes"))
-        .select("*", F.inline("quotes"))
-        .drop("quotes")
+    levels = book.withColumn("notional", F.expr("double(price) * double(size)"))
+    ladder = levels.withColumn("before", or_zero(F.sum("notional").over(earlier(_best_first(keys)))))
+    books = _per_side(ladder, keys, *side_prices).agg(
+        *map(F.expr, _TOP_OF_BOOK), F.array(*map(F.expr, quotes)).alias("quotes")
     )
+    return books.select("*", F.inline("quotes")).drop("quotes")
 
 
 def with_spread(quotes: DataFrame) -> DataFrame:

@@ -45,11 +45,19 @@ def referral_summary(edges: DataFrame) -> DataFrame:
     return edges.groupBy("referrer").agg(F.count("*").alias("referees"), F.sum("fees").alias("fees"))
 
 
-def referral_cohorts(edges: DataFrame, transfers: DataFrame, weeks: list[date]) -> DataFrame:
-    """The pairs whose referee made its first deposit ever in one of the weeks, with that week as `cohort`."""
+def _first_deposit_weeks(transfers: DataFrame, weeks: list[date]) -> DataFrame:
     first_deposits = deposits(transfers).groupBy(F.col("account").alias("referee")).agg(F.min("ts").alias("ts"))
-    cohorts = first_deposits.where(_in_weeks(weeks)).select("referee", week_of("ts").alias("cohort"))
-    return lookup_join(edges.select(*PAIR), cohorts, ["referee"], "inner").select(*PAIR, "cohort")
+    return first_deposits.where(_in_weeks(weeks)).select("referee", week_of("ts").alias("cohort"))
+
+
+def _under_referrers(events: DataFrame, referees: DataFrame) -> DataFrame:
+    """Repeat each referee's few rows for each of its referrers."""
+    return lookup_join(events.select(*PAIR).distinct(), referees, ["referee"], "inner")
+
+
+def referral_cohorts(events: DataFrame, transfers: DataFrame, weeks: list[date]) -> DataFrame:
+    """The pairs whose referee made its first deposit ever in one of the weeks, with that week as `cohort`."""
+    return _under_referrers(events, _first_deposit_weeks(transfers, weeks)).select(*PAIR, "cohort")
 
 
 def weekly_new_referrals(cohorts: DataFrame) -> DataFrame:
@@ -67,7 +75,7 @@ def weekly_referral_activity(events: DataFrame, transfers: DataFrame, weeks: lis
     """Fees, active referees and new referees for every referrer and each of the weeks, 0 where there are none."""
     grid = events.select("referrer").distinct().withColumn("week", F.explode(F.lit(weeks)))
     fees = weekly_referral_fees(events.where(_in_weeks(weeks)))
-    new = weekly_new_referrals(referral_cohorts(referral_edges(events), transfers, weeks))
+    new = weekly_new_referrals(referral_cohorts(events, transfers, weeks))
     return (
         grid.unionByName(fees, allowMissingColumns=True)
         .unionByName(new, allowMissingColumns=True)
@@ -94,7 +102,7 @@ def cohort_retention(
         .distinct()
     )
     active = (
-        referral_cohorts(referral_edges(events), transfers, weeks)
+        _first_deposit_weeks(transfers, weeks)
         .join(accounts.select(F.col("account").alias("referee")), "referee", "left_semi")
         .join(trading_weeks, "referee")
         .where(F.col("week") >= F.col("cohort"))
@@ -110,7 +118,7 @@ def cohort_retention(
         return (F.datediff(last, first) / 7).cast("int")
 
     return (
-        grid.unionByName(active, allowMissingColumns=True)
+        grid.unionByName(_under_referrers(events, active), allowMissingColumns=True)
         .groupBy(
             "referrer",
             "cohort",

@@ -12,11 +12,12 @@ history:
    entries between two cuts are reduced to the last one per level. Everything after this step grows with
    the number of minutes, not with the number of messages.
 3. The levels that each block leaves behind are carried forward to give every block its opening book.
-4. Inside a block again, each level is repeated for the cuts during which it rests.
+4. Inside a block again, each level is repeated for the cuts during which it rests, and each cut's book is
+   measured where it is, so that the repeated levels are not shuffled.
 5. An empty book has no rows, so a minute's sample is the earliest of its cuts that has any.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,23 +26,28 @@ from tidebook.functions.times import minute_of
 from tidebook.operators.books import BOOK, LEVEL, last_size
 from tidebook.operators.feeds import ASKS, BIDS, book_messages, explode_levels
 from tidebook.plans.blocks import block_bounds, earlier, so_far, with_block
-from tidebook.plans.scans import spread
+from tidebook.plans.scans import shuffle_partitions, spread
 from tidebook.plans.staging import staged
 
-SAMPLE = ("minute", *BOOK, "seq", "ts")
+# Turns levels (side, price, size) and the columns that name their book into rows that keep those columns.
+Measure = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 _BLOCK = ("block", *BOOK)
+_CUT = ("cut", *_BLOCK)
 
 
-def sample_feed(raw: DataFrame) -> DataFrame:
-    """`sampled_books` straight from raw messages, which are decoded only once."""
-    return sampled_books(book_messages(spread(raw, "seq")), block_bounds(raw, "seq"))
+def sample_feed(raw: DataFrame, measure: Measure | None = None) -> DataFrame:
+    """`sample_books` straight from raw messages, which are decoded only once."""
+    return sample_books(book_messages(spread(raw, "seq")), measure, block_bounds(raw, "seq"))
 
 
-def sampled_books(
-    messages: DataFrame, bounds: Sequence[float] | None = None, opening: DataFrame | None = None
+def sample_books(
+    messages: DataFrame,
+    measure: Measure | None = None,
+    bounds: Sequence[float] | None = None,
+    opening: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per sample (minute, venue, symbol, seq, ts) and level (side, price, size) resting in it.
+    """Each sample (venue, symbol, minute, seq, ts) with its levels, or with what `measure` makes of them.
 
     `bounds` are the values of `seq` at which blocks start; they affect only the balance of the work.
     `opening` holds the levels that rest before the first message, if the books do not start empty.
@@ -49,10 +55,11 @@ def sampled_books(
     if bounds is None:
         bounds = block_bounds(messages, "seq")
     changes = staged(_changes_between_cuts(_mark_cuts(with_block(messages, "seq", bounds))))
-    levels = changes.drop("seq", "ts")
-    cuts = changes.where(F.col("seq").isNotNull()).select(*_BLOCK, "cut", "seq", "ts")
-    books = _levels_at_cuts(changes, _opening_levels(levels, opening)).join(cuts, [*_BLOCK, "cut"])
-    return first_per_minute(books, BOOK).select(*SAMPLE, "side", "price", "size")
+    levels = _levels_at_cuts(changes, _opening_levels(changes.drop("seq", "ts"), opening))
+    measured = measure(levels, _CUT) if measure else levels
+    cuts = changes.where(F.col("seq").isNotNull()).select(*_CUT, "seq", "ts")
+    samples = first_per_minute(measured.join(cuts, list(_CUT)), BOOK)
+    return samples.select(*BOOK, "minute", "seq", "ts", *measured.drop(*_CUT).columns)
 
 
 def first_per_minute(df: DataFrame, keys: Sequence[str], ts: str = "ts", order: str = "seq") -> DataFrame:
@@ -61,6 +68,11 @@ def first_per_minute(df: DataFrame, keys: Sequence[str], ts: str = "ts", order:
     return df.withColumn("minute", minute_of(ts)).withColumn("arrival", arrival).where("arrival = 1").drop("arrival")
 
 
+def _by_block(df: DataFrame) -> DataFrame:
+    """One shuffle for all steps inside a block. They multiply the rows, so Spark must not merge small tasks."""
+    return df.repartition(shuffle_partitions(df), *_BLOCK)
+
+
 def _leaves_a_level(side: str) -> Column:
     """Whether the message's last word on some price of the side is a positive size."""
     backwards = F.reverse(side)
@@ -84,7 +96,7 @@ def _mark_cuts(messages: DataFrame) -> DataFrame:
     follows_own_minute = F.lag("minute").over(arrival).eqNullSafe(F.col("minute"))
     return (
         messages.withColumns({"minute": minute_of("ts"), "fills": _leaves_a_level(BIDS) | _leaves_a_level(ASKS)})
-        .repartition(*_BLOCK)
+        .transform(_by_block)
         .withColumn("settled", F.count_if("fills").over(earlier(same_minute)) > 0)
         .withColumn("is_cut", ~F.col("settled") & (F.col("fills") | ~follows_own_minute))
         .withColumns(
@@ -142,7 +154,7 @@ def _levels_at_cuts(changes: DataFrame, opening_levels: DataFrame) -> DataFrame:
     epoch_end = F.max(F.when(F.col("seq").isNotNull(), F.col("cut"))).over(Window.partitionBy(*_BLOCK, "epoch"))
     return (
         changes.unionByName(opening_levels, allowMissingColumns=True)
-        .repartition(*_BLOCK)
+        .transform(_by_block)
         .withColumns({"first_cut": F.greatest("cut", F.lit(0)), "last_cut": next_change - 1})
         .withColumn("last_cut", F.least("last_cut", F.coalesce(epoch_end, F.lit(-1))))
         .where((F.col("size") > 0) & (F.col("first_cut") <= F.col("last_cut")))

@@ -1,6 +1,6 @@
 """Graph traversals as joins. Both take a number of passes that is logarithmic in the longest chain."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.plans.joins import lookup_join
@@ -10,38 +10,46 @@ from tidebook.plans.staging import staged
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges (src, dst): one row (node, component) per node that has a neighbour.
 
-    The graph is contracted until no edge is left: every node moves to the neighbour with the lowest hash,
-    or stays if its own is lower. A new hash in each pass shrinks long chains as fast as stars (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    The graph is contracted, as in Boruvka's algorithm with hashes for weights, until no edge is left. A star
+    collapses in one pass and a chain shrinks to under half. The labels are then composed from the last and
+    smallest pass back to the first, so the total work is a geometric series.
     """
     edges = staged(_without_loops(edges))
-    moves = []
-    while not moves or not edges.isEmpty():
-        move = staged(_lowest_neighbours(edges, seed=len(moves)))
-        edges = staged(_without_loops(_relabel(_relabel(edges, "src", move), "dst", move)))
-        moves.append(move)
-    labels = moves.pop()
-    while moves:
-        labels = staged(_relabel(moves.pop(), "component", labels))
+    passes = []
+    while not passes or not edges.isEmpty():
+        labels = _merge_neighbours(edges, seed=len(passes))
+        edges = staged(_without_loops(_relabel(edges, labels, "src", "dst")))
+        passes.append(labels)
+    labels = passes.pop()
+    while passes:
+        labels = staged(_relabel(passes.pop(), labels, "component"))
     return labels
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
-    ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
-    return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
+    return edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def hashed(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(hashed("src"), hashed("dst")).alias("low"))
-    return ends.groupBy("node").agg(F.min("low")["node"].alias("component"))
-
-
-def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    renames = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return lookup_join(df, renames, [column]).withColumn(column, F.coalesce("_label", column)).drop("_label")
+def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node crosses its lightest edge, and is labelled after the lightest edge of the node that it finds."""
+    ends = edges.selectExpr(
+        "inline(array(struct(src AS node, dst AS neighbour), struct(dst AS node, src AS neighbour)))",
+        f"xxhash64({seed}, src, dst) AS weight",
+        "src AS label",
+    )
+    lightest = staged(ends.groupBy("node").agg(F.min(F.struct("weight", "label", "neighbour")).alias("edge")))
+    crossed = lightest.selectExpr("node", "edge.neighbour AS component")
+    return staged(_relabel(crossed, lightest.selectExpr("node", "edge.label AS component"), "component"))
+
+
+def _relabel(df: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in some columns by their components, where they have one."""
+    renamed = df
+    for column in columns:
+        names = labels.selectExpr(f"node AS {column}", "component AS _label")
+        renamed = lookup_join(renamed, names, [column], key_source=df).withColumn(column, F.coalesce("_label", column))
+        renamed = renamed.select(*df.columns)
+    return renamed
 
 
 def reach_by_level(edges: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.plans.scans import estimated_bytes, shuffle_partitions
+from tidebook.plans.staging import staged
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -26,6 +27,9 @@ def lookup_join(
 
     Salting counts the keys in a second pass over `facts`, or over `key_source` if that is cheaper to read.
     """
+    if not fits_broadcast(dimension):
+        # The estimate of a filter or an aggregate is that of its input, so measure before paying for a shuffle.
+        dimension = staged(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     return _salted_join(facts, dimension, list(keys), how, _hot_keys(facts if key_source is None else key_source, keys))
@@ -37,7 +41,7 @@ def _hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     Keys are structs, which compare equal even where they hold nulls, so a hot null key is found too.
     """
     counts = df.groupBy(F.struct(*keys).alias("_key")).count()
-    share = df.agg(F.count("*")).scalar() / shuffle_partitions(df)
+    share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(df)
     return counts.select("_key", F.ceil(F.col("count") / share).alias("_slices")).where(F.col("_slices") > 1)
 
 

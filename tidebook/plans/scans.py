@@ -31,11 +31,15 @@ def spread(df: DataFrame, unique_key: str, sized_like: DataFrame | None = None)
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, unique_key)
 
 
-def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that later filters will test.
+def with_fields(df: DataFrame, record: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns that later filters can test.
 
     The optimizer moves a filter below a projection by copying the projected expressions into it, which
     repeats their work. It leaves the filter above a generator, so the columns come from a one-row generator.
     """
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline(F.array(row)))
+    return df.select("*", F.inline(F.array(record)))
+
+
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """`with_fields` for separate columns."""
+    return with_fields(df, F.struct(*(column.alias(name) for name, column in columns.items())))

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from tidebook.sources.tables import Layout, Table
+from tidebook.sources.layouts import Layout
+from tidebook.sources.tables import Table
 
 
 def export_layout(name: str, schema: str, sort_by: Sequence[str], descending: Sequence[str] = ()) -> Layout:

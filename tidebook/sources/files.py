@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,24 +11,25 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_type(location)
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(path)
-        self.location: str = self._path.toString()
-
-    def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        self.location: str = self._path.toString().rstrip("/")
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, relative to the folder and sorted."""
-        matches = self._fs.globStatus(self._child(pattern)) or []
-        return sorted(match.getPath().toString().removeprefix(f"{self.location}/") for match in matches)
+        return [self._relative(match) for match in self._fs.globStatus(self._child(pattern)) or []]
+
+    def last(self, pattern: str) -> str | None:
+        """The last path that `glob` would return, without fetching the others."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return self._relative(matches[-1]) if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
@@ -46,5 +48,8 @@ class Folder:
         """Remove the folder. This is only for folders that the caller created, under a name it made up."""
         self._fs.delete(self._path, True)
 
-    def _child(self, name: str):
+    def _relative(self, status: JavaObject) -> str:
+        return status.getPath().toString().removeprefix(f"{self.location}/")
+
+    def _child(self, name: str) -> JavaObject:
         return self._path_type(f"{self.location}/{name}")

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _TIMES = {"timeZone": "UTC"}
@@ -43,7 +42,7 @@ def read_folders(
 ) -> DataFrame:
     """Read folders under a root with a declared schema, which may include the columns in their names."""
     if not folders:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return spark.range(0).select(*nulls).limit(0)
+        nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+        return spark.range(0).selectExpr(*nulls).limit(0)
     reader = spark.read.format(file_format).options(basePath=root, **READ_OPTIONS[file_format])
     return reader.schema(schema).load(list(folders)).select(*schema.names)

@@ -2,75 +2,61 @@
 
 Spark's overwrite mode empties a folder before it fills it, so a job that stops leaves no table, and it
 cannot rewrite a table from its own rows. Here Spark writes each change to a new `version=...` folder, and
-a small numbered file in `_commits` then names the version that holds each partition. A stopped job leaves
+a small numbered file in `_commits` then names the folder that holds each partition. A stopped job leaves
 the previous commit in force. A table has one writer at a time.
 """
 
 import json
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidebook.plans.staging import new_location, staged, staging_scope
 from tidebook.sources.files import Folder
-from tidebook.sources.formats import WRITE_OPTIONS, read_folders
+from tidebook.sources.layouts import Layout
 
-# How long a superseded version stays readable, in seconds.
+# How long a superseded version stays readable at least, in seconds.
 RETENTION = 3_600.0
 
 # Spark's folder name for a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-
-class DuplicateKeyError(ValueError):
-    """A load holds two rows with the same key. The table is left as it was."""
+# The values of a partition, as text.
+Partition = tuple[str, ...]
 
 
 class Batch(NamedTuple):
-    """A micro-batch, identified by its stream's progress folder and its number."""
+    """A micro-batch, identified by its stream and its number."""
 
     stream: str
     number: int
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a table is stored.
+class _Commit(NamedTuple):
+    """A state of a table: the folder of each partition, or None for an empty one, and the last batch applied."""
 
-    Files are sorted by `sort_by`, in reverse for the columns in `descending`. With `total_order` the files
-    of a partition also follow each other in that order. A load that repeats the `key` fails.
-    """
+    number: int
+    folders: dict[Partition, str | None]
+    batch: Batch | None
 
-    name: str
-    schema: str
-    format: str = "parquet"
-    partition_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
-    descending: tuple[str, ...] = ()
-    total_order: bool = False
-    key: tuple[str, ...] = ()
+    def versions(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders.values() if folder}
 
 
 class Table:
     """The table at `location`, or a new one in the shared folder if no location is given."""
 
     def __init__(self, spark: SparkSession, location: str | None, layout: Layout, retention: float = RETENTION):
-        self.layout = layout
         self._spark = spark
-        self._schema = StructType.fromDDL(layout.schema).toNullable()
+        self._layout = layout
         self._root = Folder(spark, location or new_location(spark, layout.name))
         self._retention = retention
-        self._own_versions: dict[str, float] = {}
+        self._last_used: dict[str, float] = {}
         self.location = self._root.location
-        self.columns = self._schema.names
 
     @classmethod
     def within(cls, spark: SparkSession, folder: str, layout: Layout) -> "Table":
@@ -79,27 +65,26 @@ class Table:
 
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
         """The current rows of the table, or of the given partitions, with the declared schema."""
-        return read_folders(self._spark, self.location, self.folders(partitions), self._schema, self.layout.format)
+        return self._layout.read(self._spark, self.location, self.folders(partitions))
 
     def folders(self, partitions: Iterable[Sequence] | None = None) -> list[str]:
         """Where the current files are, for tools that read them directly."""
-        wanted = None if partitions is None else {_as_text(values) for values in partitions}
-        stored = self._head()[1].items()
-        return [f"{self.location}/{path}" for values, path in stored if path and (wanted is None or values in wanted)]
+        stored = self._head().folders
+        wanted = stored if partitions is None else {_as_text(values) for values in partitions}
+        return [f"{self.location}/{stored[values]}" for values in sorted(wanted) if stored.get(values)]
 
-    def partitions(self) -> list[tuple[str, ...]]:
-        """The values, as text, of every partition that was written, even if it has no rows."""
-        return sorted(self._head()[1])
+    def partitions(self) -> list[Partition]:
+        """Every partition that was written, even if it has no rows."""
+        return sorted(self._head().folders)
 
     def superseded_folders(self) -> list[str]:
-        """The versions that the table no longer uses. Those of earlier runs are the operator's to expire."""
-        current = _versions(self._head()[1].values())
+        """The versions that the table does not use. Those of earlier runs are the operator's to expire."""
+        current = self._head().versions()
         return [f"{self.location}/{version}" for version in self._root.glob("version=*") if version not in current]
 
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether a micro-batch is in the table already, as it can be when a stream resumes."""
-        last = self._head()[2]
-        if batch is None or last is None:
+        if batch is None or (last := self._head().batch) is None:
             return False
         if last.stream != batch.stream or last.number > batch.number:
             raise ValueError(f"{self.location} holds {last}, so it cannot be continued with {batch}")
@@ -107,12 +92,11 @@ class Table:
 
     def replace(self, df: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Make `df` the whole table, and return the table as stored."""
-        self._publish(df, {}, batch)
-        return self.read()
+        return self._layout.read(self._spark, self.location, [self._publish(df, {}, batch)])
 
     def replace_partitions(self, df: DataFrame, partitions: Iterable[Sequence], batch: Batch | None = None) -> None:
-        """Make `df` the content of the given partitions. Those in which it has no row become empty."""
-        self._publish(df, {**self._head()[1], **{_as_text(values): None for values in partitions}}, batch)
+        """Replace the partitions that `df` has rows in, and empty the given ones in which it has none."""
+        self._publish(df, {**self._head().folders, **dict.fromkeys(map(_as_text, partitions))}, batch)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
@@ -121,89 +105,60 @@ class Table:
         if self.has_applied(batch):
             return
         with staging_scope():
-            changes = staged(changes)
-            touched = changes.select(*self.layout.partition_by).distinct().collect()
-            if touched:
-                self.replace_partitions(combine(self.read(touched), changes), touched, batch)
+            touched = []
+            if self.partitions():
+                changes = staged(changes)
+                touched = changes.select(*self._layout.partition_by).distinct().collect()
+            self.replace_partitions(combine(self.read(touched), changes), touched, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. It fails if the table has a key and one of them repeats it."""
-        self.merge(rows, DataFrame.unionByName, batch)
-
-    def _head(self) -> tuple[int, dict[tuple[str, ...], str | None], Batch | None]:
-        """The latest commit: its number, the folder of each partition, and the last micro-batch applied."""
-        commits = self._root.glob("_commits/*.json")
-        if not commits:
-            return 0, {}, None
-        commit = json.loads(self._root.read_text(commits[-1]))
-        folders = {tuple(values): path for values, path in commit["partitions"]}
-        return commit["number"], folders, commit["batch"] and Batch(*commit["batch"])
-
-    def _publish(self, df: DataFrame, kept: dict[tuple[str, ...], str | None], batch: Batch | None) -> None:
-        number, previous, last_batch = self._head()
-        version = f"version={number + 1:08d}-{uuid.uuid4().hex[:12]}"
+        self.merge(rows, lambda stored, new: stored.unionByName(new), batch)
+
+    def _head(self) -> _Commit:
+        name = self._root.last("_commits/*.json")
+        if name is None:
+            return _Commit(0, {}, None)
+        commit = json.loads(self._root.read_text(name))
+        folders = {tuple(values): folder for values, folder in commit["partitions"]}
+        return _Commit(commit["number"], folders, commit["batch"] and Batch(*commit["batch"]))
+
+    def _publish(self, df: DataFrame, kept: dict[Partition, str | None], batch: Batch | None) -> str:
+        """Write a new version, commit it on top of the `kept` partitions, and return its location."""
+        previous = self._head()
+        version = f"version={previous.number + 1:08d}-{uuid.uuid4().hex[:12]}"
         folder = Folder(self._spark, f"{self.location}/{version}")
         try:
-            self._write(df, folder.location)
-            self._check_key(folder.location)
+            self._layout.write(df, folder.location)
+            written = self._root.glob("/".join([version, *(f"{name}=*" for name in self._layout.partition_by)]))
+            folders = kept | {_values_in(path): path for path in written}
+            if self._layout.key:
+                older = [f"{self.location}/{path}" for path in set(folders.values()) - {None, *written}]
+                self._layout.check_key(self._layout.read(self._spark, self.location, [folder.location, *older]))
         except Exception:
             folder.remove()
             raise
-        pattern = "/".join([version, *(f"{column}=*" for column in self.layout.partition_by)])
-        current = {**kept, **{_values_in(path): path for path in self._root.glob(pattern)}}
-        commit = {"number": number + 1, "batch": batch or last_batch, "partitions": list(current.items())}
-        self._root.create_text(f"_commits/{number + 1:012d}.json", json.dumps(commit))
-        self._own_versions[version] = time.monotonic()
-        self._expire(_versions(previous.values()), _versions(current.values()))
-
-    def _write(self, df: DataFrame, location: str) -> None:
-        layout = self.layout
-        rows = df.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        order = [F.desc(c) if c in layout.descending else F.asc(c) for c in (*layout.partition_by, *layout.sort_by)]
-        # Both kinds of shuffle give a large partition several tasks and let small ones share a task.
-        rows = rows.repartitionByRange(*order) if layout.total_order else rows.hint("rebalance", *layout.partition_by)
-        writer = (rows.sortWithinPartitions(*order) if order else rows).write.format(layout.format)
-        with _prunable_timestamps(rows.sparkSession):
-            writer.options(**WRITE_OPTIONS[layout.format]).partitionBy(*layout.partition_by).save(location)
-
-    def _check_key(self, location: str) -> None:
-        if not self.layout.key:
-            return
-        written = read_folders(self._spark, location, [location], self._schema, self.layout.format)
-        repeated = written.groupBy(*self.layout.key).count().where(F.col("count") > 1).first()
-        if repeated is not None:
-            raise DuplicateKeyError(f"The load of {self.layout.name} repeats a key: {repeated.asDict()}")
-
-    def _expire(self, previous: set[str], current: set[str]) -> None:
-        """Remove versions that this very writer made, once readers have had time to leave them."""
+        commit = _Commit(previous.number + 1, folders, batch or previous.batch)
+        text = json.dumps({"number": commit.number, "batch": commit.batch, "partitions": list(commit.folders.items())})
+        self._root.create_text(f"_commits/{commit.number:012d}.json", text)
+        self._expire_own_versions(version, in_use=previous.versions() | commit.versions())
+        return folder.location
+
+    def _expire_own_versions(self, new_version: str, in_use: set[str]) -> None:
+        """Remove the versions that this very writer made, once readers have had time to leave them."""
         now = time.monotonic()
-        for version, last_used in list(self._own_versions.items()):
-            if version in previous or version in current:
-                self._own_versions[version] = now
+        for version, last_used in list(self._last_used.items()):
+            if version in in_use:
+                self._last_used[version] = now
             elif now - last_used >= self._retention:
                 Folder(self._spark, f"{self.location}/{version}").remove()
-                del self._own_versions[version]
+                del self._last_used[version]
+        self._last_used[new_version] = now
 
 
-def _as_text(values: Sequence) -> tuple[str, ...]:
+def _as_text(values: Sequence) -> Partition:
     return tuple(_NO_VALUE if value in (None, "") else str(value) for value in values)
 
 
-def _values_in(path: str) -> tuple[str, ...]:
+def _values_in(path: str) -> Partition:
     return tuple(unquote(folder.partition("=")[2]) for folder in path.split("/")[1:])
-
-
-def _versions(paths: Iterable[str | None]) -> set[str]:
-    return {path.partition("/")[0] for path in paths if path}
-
-
-@contextmanager
-def _prunable_timestamps(spark: SparkSession) -> Iterator[None]:
-    """Parquet keeps no statistics for Spark's default timestamp encoding, so time filters could skip nothing."""
-    setting = "spark.sql.parquet.outputTimestampType"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "TIMESTAMP_MICROS")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

@@ -1,6 +1,7 @@
 """Live order books and their minute samples. Each book's messages must land in `seq` order."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,10 @@ from tidebook.functions.times import day_of
 from tidebook.operators.books import BOOK, LEVEL, advance_books, net_changes
 from tidebook.operators.feeds import book_messages
 from tidebook.operators.quotes import quote_ladder
-from tidebook.operators.samples import SAMPLE, sampled_books
+from tidebook.operators.samples import sample_books
 from tidebook.plans.staging import staged
-from tidebook.sources.tables import Batch, Layout
+from tidebook.sources.layouts import Layout
+from tidebook.sources.tables import Batch
 from tidebook.streaming.runner import CATCH_UP, Pace, StreamRun
 
 _LEVEL_COLUMNS = f"venue string, symbol string, side string, price {PRICE}, size {SIZE}"
@@ -68,10 +70,10 @@ def stream_liquidity_sampler(
         if books.has_applied(batch):
             return
         messages = staged(messages)
-        ladders = quote_ladder(sampled_books(messages, opening=books.read()), sizes, SAMPLE)
+        ladders = sample_books(messages, partial(quote_ladder, sizes=sizes), opening=books.read())
         samples = staged(ladders.withColumn("day", day_of("ts")))
-        quotes.merge(samples.select(*quotes.columns), _add_new_minutes, batch)
-        depth.merge(samples.select(*depth.columns).distinct(), _add_new_minutes, batch)
+        quotes.merge(QUOTES.conform(samples), _add_new_minutes, batch)
+        depth.merge(DEPTH.conform(samples).distinct(), _add_new_minutes, batch)
         books.merge(net_changes(messages), advance_books, batch)
 
     run.for_each_batch("liquidity_sampler", book_messages(run.spread_feed().where(among("venue", venues))), apply)

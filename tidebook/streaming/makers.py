@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidebook.functions.decimals import PRICE, SIZE
 from tidebook.operators import makers
 from tidebook.plans.staging import staged
-from tidebook.sources.tables import Batch, Layout
+from tidebook.sources.layouts import Layout
+from tidebook.sources.tables import Batch
 from tidebook.streaming.runner import CATCH_UP, Pace, StreamRun
 
 # Each order's last row since its symbol's last snapshot. Removals are kept, so that a late row cannot revive one.

@@ -12,8 +12,9 @@ from tidebook.functions.times import day_of, month_of
 from tidebook.operators import probes, rates, referrals, volumes
 from tidebook.operators.catalog import with_market
 from tidebook.plans.staging import staged
+from tidebook.sources.layouts import Layout
 from tidebook.sources.raw import read_raw
-from tidebook.sources.tables import Batch, Layout
+from tidebook.sources.tables import Batch
 from tidebook.streaming.runner import CATCH_UP, Pace, StreamRun
 
 HOURLY_FUNDING = Layout(
@@ -73,7 +74,8 @@ def stream_hourly_funding(
         return stored.join(changed, ["market", "hour"], "left_anti").unionByName(changed)
 
     def apply(hours: DataFrame, batch: Batch) -> None:
-        changed = rates.funding_rates(hours, read_raw(hours.sparkSession, data_dir, "markets"))
+        # Spark saves a batch's state only if its rows are read, even when the table has that batch already.
+        changed = rates.funding_rates(staged(hours), read_raw(hours.sparkSession, data_dir, "markets"))
         table.merge(changed.withColumn("month", month_of("hour")), upsert, batch)
 
     gauges = run.source("perp_stats").where(F.col("group_id") == group)
