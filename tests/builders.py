@@ -24,14 +24,18 @@ def exact(value) -> Decimal | None:
     return None if value is None else Decimal(str(value))
 
 
-def flat(seconds: float, bids: Sequence = (), asks: Sequence = (), snapshot: bool = False, market: str = "A-PERP") -> str:
+def flat(
+    seconds: float, bids: Sequence = (), asks: Sequence = (), snapshot: bool = False, market: str = "A-PERP"
+) -> str:
     """A level-2 payload of the flat dialect, with quoted numbers."""
     sides = {side: [[str(n) for n in level] for level in levels] for side, levels in (("bids", bids), ("asks", asks))}
     kind = "l2snapshot" if snapshot else "l2update"
     return json.dumps({"type": kind, "market": market, "timestamp": iso(at(seconds)), **sides})
 
 
-def nested(seconds: float, bids: Sequence = (), asks: Sequence = (), snapshot: bool = False, market: str = "A-PERP") -> str:
+def nested(
+    seconds: float, bids: Sequence = (), asks: Sequence = (), snapshot: bool = False, market: str = "A-PERP"
+) -> str:
     """A level-2 payload of the nested dialect, with bare numbers."""
     body = {"time": at(seconds).timestamp(), "bids": bids, "asks": asks}
     return json.dumps({"type": "partial" if snapshot else "update", "market": market, "data": body})
@@ -105,7 +109,9 @@ def account(
     }
 
 
-def fill(number: int, ts: str, price=10, quantity=1, maker: str | None = "m", taker: str | None = "t", **columns) -> dict:
+def fill(
+    number: int, ts: str, price=10, quantity=1, maker: str | None = "m", taker: str | None = "t", **columns
+) -> dict:
     terms = {"price": exact(price), "quantity": exact(quantity), "maker": maker, "taker": taker}
     return {"id": number, "address": "at-A", "ts": utc(ts), **terms, **columns}
 
@@ -116,8 +122,9 @@ def liquidation(number: int, ts: str, price=10, quantity=1, liquidator: str | No
 
 
 def gauge(ts: str, long, short, price=25, lots=600, **columns) -> dict:
-    values = dict(zip(("long_funding", "short_funding", "oracle_price", "open_interest"), (long, short, price, lots)))
-    return {"market": "A-PERP", "group_id": "main.1", "ts": utc(ts), **{k: exact(v) for k, v in values.items()}, **columns}
+    names = ("long_funding", "short_funding", "oracle_price", "open_interest")
+    values = dict(zip(names, map(exact, (long, short, price, lots))))
+    return {"market": "A-PERP", "group_id": "main.1", "ts": utc(ts), **values, **columns}
 
 
 def transfer(name: str, ts: str, side: str = "Deposit", **columns) -> dict:
@@ -128,6 +135,12 @@ def referral(referrer: str, referee: str, ts: str = "2022-08-01", kind: str = "l
     return {"referrer": referrer, "referee": referee, "kind": kind, "fee": exact(fee), "ts": utc(ts)}
 
 
+def quote(seconds: float, size: int, price, **columns) -> dict:
+    """An answer of the swap router for the asset A."""
+    url, response = f"https://quotes.example/price?id=A&vsAmount={size}", json.dumps({"data": {"price": price}})
+    return {"url": url, "status": 200, "response": response, "polled_at": at(seconds), **columns}
+
+
 def delta(number: int, seconds: float, owner: str | None, price, amount=1, **columns) -> dict:
     order = {"symbol": "A-PERP", "is_snapshot": False, "side": "bids", "order_id": "1", "account": owner}
     return {"delta_id": number, "ts": at(seconds), **order, "price": exact(price), "amount": exact(amount), **columns}

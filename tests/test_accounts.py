@@ -12,23 +12,29 @@ def valuation(name: str, hour: str, value, transferred=0) -> dict:
 
 
 def test_directory_keeps_awkward_names(lake):
-    names = ["a,b", '"', '""', 'say "hi"', "back\\", '\\"', "two\nlines", "dos\r\nlines", "mac\rlines", "\n", "  padded "]
-    names += [" ", "\t", "null", "NULL", "\\N", "#1", "réserve", "réserve", "﻿mark", "🚀", "x" * 70_000]
+    names = ["a,b", '"', '""', 'say "hi"', "back\\", '\\"', "two\nlines", "dos\r\nlines", "mac\rlines", "\n"]
+    names += ["  padded ", " ", "\t", "null", "NULL", "\\N", "#1", "x" * 70_000]
+    names += ["réserve", "réserve", "﻿mark", "\U0001f680"]
     rows = [account(f"#{n:02d}", account_name=name) for n, name in enumerate([*names, "", None])]
     lake.land("margin_accounts", rows)
     assert [name for _, name in lake.run(accounts.account_directory, "account", "account_name")] == [*names, None, None]
 
 
 def test_only_owners_that_deposited_in_the_live_group_count(lake):
-    lake.land("margin_accounts", [account("a", owner="w"), account("b", owner="w"), account("c", delegate="w"), account("d")])
+    lake.land(
+        "margin_accounts", [account("a", owner="w"), account("b", owner="w"), account("c", delegate="w"), account("d")]
+    )
     deposits = [transfer("elsewhere", "2022-08-01", owner="w")] * 2 + [transfer("a", "2022-08-01", owner=None)]
-    lake.land("transfers", [*deposits, transfer("c", "2022-08-01", "Withdraw"), transfer("d", "2022-08-01", group_id="x")])
+    lake.land(
+        "transfers", [*deposits, transfer("c", "2022-08-01", "Withdraw"), transfer("d", "2022-08-01", group_id="x")]
+    )
     assert lake.run(accounts.accounts_for_owners) == [("w", "a"), ("w", "b")]
 
 
 def test_wallets_link_accounts_in_either_role_but_the_placeholder_links_none(lake):
     chain = [account("z", owner="1", delegate="2"), account("é", owner="2"), account("Z", owner="3", delegate="2")]
-    ownerless = [account(name, owner=PLACEHOLDER_KEY) for name in "ab"] + [account("c", owner=PLACEHOLDER_KEY, delegate="3")]
+    ownerless = [account(name, owner=PLACEHOLDER_KEY) for name in "ab"]
+    ownerless.append(account("c", owner=PLACEHOLDER_KEY, delegate="3"))
     lake.land("margin_accounts", [*chain, *ownerless, account("d", owner="4", delegate="4")])
     assert lake.run(accounts.linked_account_groups) == [
         ("Z", "Z", 4),
@@ -43,8 +49,9 @@ def test_wallets_link_accounts_in_either_role_but_the_placeholder_links_none(lak
 
 def test_pnl_uses_the_hours_of_the_whole_table(lake):
     baseline = [valuation("a", "2022-08-09", value) for value in (100, 90, None)] + [valuation("gone", "2022-08-09", 1)]
-    latest = [valuation("a", "2022-09-08", 50, 10), valuation("b", "2022-09-08", -10), valuation("c", "2022-09-08", None)]
-    lake.land("account_performance", [*baseline, *latest, valuation("b", "2022-08-08", 500), valuation("b", "2022-08-10", 7)])
+    latest = [valuation("a", "2022-09-08", 50, 10), valuation("c", "2022-09-08", None)]
+    gappy = [valuation("b", *row) for row in [("2022-08-08", 500), ("2022-08-10", 7), ("2022-09-08", -10)]]
+    lake.land("account_performance", baseline + latest + gappy)
     lake.land("transfers", [transfer("a", "2022-07-01", owner=None), transfer("a", "2022-07-02")])
     assert lake.run(accounts.period_pnl) == [("a", 40, 100, -60), ("b", -10, 0, -10), ("c", None, 0, None)]
     assert lake.run(accounts.period_pnl, "account", "pnl", start=utc("2020-01-01"))[0] == ("a", 40)

@@ -35,7 +35,8 @@ def test_a_result_can_be_filtered_and_saved(spark, lake, tmp_path):
     lake.land("markets", MARKETS)
     lake.land("perp_fills", [fill(1, "2022-03-01"), fill(2, "2022-03-09 23:00")])
     saved = str(tmp_path / "saved")
-    cli.main(["volume_by_account", lake.folder, "--as-of", "2022-03-10T08:00", "--where", "account = 'm'", "--save-to", saved])
+    options = ["--as-of", "2022-03-10T08:00", "--where", "account = 'm'", "--save-to", saved]
+    cli.main(["volume_by_account", lake.folder, *options])
     assert rows_of(Table(spark, saved, Layout("saved", "account string, trades_count bigint")).read()) == [("m", 1)]
 
 

@@ -92,7 +92,9 @@ def test_liquidation_forecasts_hold_on_the_following_two_weeks(spark, large_data
 def test_churn_forecasts_hold_on_the_following_two_weeks(spark, large_data_dir, tmp_path):
     forecasts = rows_of(traders.referee_churn_model(spark, large_data_dir, str(tmp_path)))
     referred = accounts_in(large_data_dir, "referral_events", ["referee"], -10_000, 0)
-    active, later = (accounts_in(large_data_dir, "perp_fills", ["maker", "taker"], *days) for days in ((-28, 0), (0, 14)))
+    active, later = (
+        accounts_in(large_data_dir, "perp_fills", ["maker", "taker"], *days) for days in ((-28, 0), (0, 14))
+    )
     assert_forecasts(spark, str(tmp_path), forecasts, referred & active, active - later)
 
 

@@ -51,8 +51,8 @@ def test_spelling_of_a_payload_does_not_matter(lake):
 def test_unreadable_messages_are_left_out_whole(lake):
     not_objects = ["", "null", "[]", f"[{UPDATE}]", f"{UPDATE} x", UPDATE * 2, UPDATE + "}", UPDATE.replace('"', "'")]
     cut_off = [UPDATE[:length] for length in range(1, len(UPDATE))]
-    entries = ['["1"]', '["1","2","3"]', '["n/a","2"]', '["1",null]', "[true,2]", '["1,5","2"]', '["","2"]', '["NaN",1]']
-    entries += ["[1,-2]", "[0,2]", "[1e10,2]", "7", "null", '{"price":1}']
+    entries = ['["1"]', '["1","2","3"]', '["n/a","2"]', '["1",null]', "[true,2]", '["1,5","2"]']
+    entries += ['["","2"]', '["NaN",1]', "[1,-2]", "[0,2]", "[1e10,2]", "7", "null", '{"price":1}']
     bad_entries = [UPDATE.replace('"asks":[]', f'"asks":[[3,4],{entry}]') for entry in entries]
     bad_fields = [
         UPDATE.replace(old, new)
@@ -82,7 +82,8 @@ def test_level_log_counts_through_both_sides_and_keeps_empty_messages(lake):
 
 
 def test_archive_keeps_known_types_unchecked_and_logs_the_rest(spark, lake):
-    payloads = [order(price="n/a"), order("fill"), order("Open"), order(market=5), {"request": order()}, '{"type":"open"']
+    payloads = [order(price="n/a"), order("fill"), order("Open"), order(market=5)]
+    payloads += [{"request": order()}, '{"type":"open"']
     lake.land("feed_messages", feed(payloads, channel="level3") + feed([order()], first_seq=9))
     kept, skipped = split_for_archive(read_feed(spark, lake.folder), "level3")
     assert rows_of(kept.select("seq", "market")) == [(1, "M/Q"), (2, "M/Q")]
@@ -126,7 +127,8 @@ def test_order_deltas_and_their_malformed_messages(spark, lake, tmp_path):
 
 
 def test_trade_tape_takes_the_first_readable_sighting(lake):
-    catch_up = [trade("1", price="9"), 5, trade("2", size=None), trade("2", price="3"), trade("2"), trade("3", market=None)]
+    catch_up = [trade("1", price="9"), 5, trade("2", size=None), trade("2", price="3")]
+    catch_up += [trade("2"), trade("3", market=None)]
     payloads = [trade("1", price="n/a"), trade("1"), {"type": "recent_trades", "trades": catch_up}, trade("01")]
     lake.land("feed_messages", feed(payloads, channel="trades"))
     assert lake.run(archive.trade_tape_from_archive, "trade_id", "price", "sightings", "recovered") == [
@@ -137,7 +139,8 @@ def test_trade_tape_takes_the_first_readable_sighting(lake):
 
 
 def test_feed_health_counts_gaps_across_minutes_and_hours(lake):
-    arrivals = [(0, flat(0, snapshot=True)), (10, ""), (10, ""), (200, '{"type":5}'), (7300, UPDATE), (7301, UPDATE + " ")]
+    arrivals = [(0, flat(0, snapshot=True)), (10, ""), (10, ""), (200, '{"type":5}')]
+    arrivals += [(7300, UPDATE), (7301, UPDATE + " ")]
     rows = [feed([payload], seq, received_at=at(seconds))[0] for seq, (seconds, payload) in enumerate(arrivals)]
     lake.land("feed_messages", rows + feed([UPDATE], 10, topic="lone") + feed([UPDATE] * 2, 20, topic="tied"))
     assert_rows(

@@ -55,7 +55,9 @@ def test_ranks_equal_a_window_over_each_group(skewed):
 
 def test_blocked_windows_equal_a_window_over_each_group(skewed):
     rows, group = skewed.where("key IS NOT NULL"), Window.partitionBy("key").orderBy("id")
-    assert_rows(blocks.with_next(rows, ["key"], "block", "id", "next"), rows_of(rows.select("*", F.lead("id").over(group))))
+    assert_rows(
+        blocks.with_next(rows, ["key"], "block", "id", "next"), rows_of(rows.select("*", F.lead("id").over(group)))
+    )
     sums = blocks.with_running_sums(rows, ["key"], "block", "id", {"sum": "value"})
     assert_rows(sums.select("id", "sum"), rows_of(rows.select("id", F.zeroifnull(F.sum("value").over(group)))))
     carried = blocks.with_earlier_value(rows, ["key"], "block", "id", "value", "before")
@@ -100,7 +102,9 @@ def test_reach_by_level_equals_a_search_from_every_node(spark):
     neighbours = defaultdict(set)
     for a, b in edges:
         neighbours[a].add(b)
-    counts = Counter((node, level) for node in neighbours for level in distances_from(node, neighbours).values() if level)
+    counts = Counter(
+        (node, level) for node in neighbours for level in distances_from(node, neighbours).values() if level
+    )
     assert_rows(graphs.reach_by_level(edge_table(spark, edges)), [(*key, count) for key, count in counts.items()])
 
 

@@ -23,7 +23,9 @@ def test_weekly_activity_fills_seven_weeks_and_counts_first_deposits(lake):
     fees = [referral("p", "new", "2022-09-11 23:59:59", "fee", "0.005"), referral("p", "old", "2022-09-05", "fee")]
     lake.land("referral_events", [*fees, referral("idle", "old", "2022-07-24 23:59:59", "fee", 1)])
     deposits = [transfer("new", "2022-07-25"), transfer("old", "2022-07-24"), transfer("old", "2022-08-01")]
-    lake.land("transfers", [*deposits, transfer("new", "2022-07-01", "Withdraw"), transfer("new", "2022-07-01", group_id="x")])
+    lake.land(
+        "transfers", [*deposits, transfer("new", "2022-07-01", "Withdraw"), transfer("new", "2022-07-01", group_id="x")]
+    )
     weeks = lake.run(referrals.weekly_referral_activity)
     assert len(weeks) == 14
     assert [week for week in weeks if week[2:] != (0, 0, 0)] == [

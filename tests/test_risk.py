@@ -16,9 +16,11 @@ def listed_markets(lake):
 
 
 def test_balances_count_unsettled_funds_only_for_the_quote_asset(lake):
-    orders = {A: (10**6, 3 * 10**6, 20 * 10**6, 50 * 10**6, 10**6), B: (1, 1, 0, 0, 0), RETIRED: (9,) * 5, QUOTE: (9,) * 5}
+    orders = {A: (10**6, 3 * 10**6, 20 * 10**6, 50 * 10**6, 10**6), B: (1, 1, 0, 0, 0)}
+    orders |= {RETIRED: (9,) * 5, QUOTE: (9,) * 5}
     lake.land("margin_accounts", [account("a", {A: 5, QUOTE: 100, RETIRED: 7}, {A: 1}, orders=orders)])
-    assert lake.run(risk.balances_snapshot, "asset", "unsettled", "net", "value") == [("A", 1, 6, 120), ("Q", 21, 151, 151)]
+    balances = lake.run(risk.balances_snapshot, "asset", "unsettled", "net", "value")
+    assert balances == [("A", 1, 6, 120), ("Q", 21, 151, 151)]
     assert lake.run(risk.open_order_funds) == [("a", "A", 2, 1, 30, 21), ("a", "B", 0, Decimal("1e-9"), 0, 0)]
 
 
@@ -81,7 +83,9 @@ def test_liquidation_prices_on_the_edge_of_a_band(lake):
 
 def test_median_skips_accounts_that_no_move_can_liquidate(lake):
     longs = [account(f"long {debt}", borrows={QUOTE: debt}, lots={A: 1}) for debt in (0, 9, 18, 90)]
-    lake.land("margin_accounts", [*longs, account("flat", None, {A: 1}, {A: 1}), account("hedged", {A: 1}, lots={A: -1})])
+    lake.land(
+        "margin_accounts", [*longs, account("flat", None, {A: 1}, {A: 1}), account("hedged", {A: 1}, lots={A: -1})]
+    )
     assert_rows(lake.run(risk.median_move_to_liquidation), [("A-PERP", "long", 5, -25.0), ("A-PERP", "short", 1, None)])
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import MARKETS, feed, fill, flat
 from tests.support import AS_IF_LARGE, arrow_table, assert_rows, rows_of, settings, utc
-from tidebook.jobs import charts, history
+from tidebook.jobs import charts, history, loads
 from tidebook.sources.layouts import DuplicateKeyError, Layout
 from tidebook.sources.tables import Batch, Table
 
@@ -121,7 +121,9 @@ def test_published_trades_can_be_pruned_by_market_and_time(spark, lake, tmp_path
 
 def test_an_export_written_by_many_tasks_is_in_order_file_after_file(spark, lake, tmp_path):
     lake.land("markets", MARKETS)
-    lake.land("perp_fills", [fill(n, f"2022-08-{1 + n * 7 % 31:02d}", address=f"at-{'AAB'[n % 3]}") for n in range(600)])
+    lake.land(
+        "perp_fills", [fill(n, f"2022-08-{1 + n * 7 % 31:02d}", address=f"at-{'AAB'[n % 3]}") for n in range(600)]
+    )
     with settings(spark, AS_IF_LARGE):
         history.export_trades_csv(spark, lake.folder, str(tmp_path / "exports"))
     folders = Table(spark, str(tmp_path / "exports"), history.TRADE_EXPORTS).folders()
@@ -140,14 +142,18 @@ def test_chart_documents_hold_pairs_and_keep_nulls(spark, lake, tmp_path):
     assert json.dumps(series["$1K"]) == "[[1662544800000, 50.0], [1662544861000, null]]"
 
 
-@pytest.mark.parametrize(("file_format", "text"), [("csv", f"{FILL_HEADER}\r\n{FILL_LINE}\r\n"), ("json", json.dumps(FILL_RECORD))])
+@pytest.mark.parametrize(
+    ("file_format", "text"), [("csv", f"{FILL_HEADER}\r\n{FILL_LINE}\r\n"), ("json", json.dumps(FILL_RECORD))]
+)
 def test_a_range_of_days_loads_without_opening_the_other_folders(spark, tmp_path, file_format, text):
     # The broken files are made up for the test.
     for day, content in [(1, "broken"), (2, text), (3, "broken")]:
         write_dump(tmp_path, day, content)
     day = date(2022, 9, 2)
-    fills = history.load_fills(spark, str(tmp_path), file_format, first_day=day, last_day=day)
-    assert_rows(fills.select("day", "id", "price", "maker_fee", "ts"), [(day, 1, 1.5, None, utc("2022-09-01 10:00:00.5"))])
+    fills = loads.load_fills(spark, str(tmp_path), file_format, first_day=day, last_day=day)
+    assert_rows(
+        fills.select("day", "id", "price", "maker_fee", "ts"), [(day, 1, 1.5, None, utc("2022-09-01 10:00:00.5"))]
+    )
 
 
 # Records that are broken on purpose.
@@ -166,4 +172,4 @@ MISFITS = [
 def test_a_record_that_does_not_fit_fails_the_load(spark, tmp_path, file_format, text):
     write_dump(tmp_path, 1, text)
     with pytest.raises(Exception, match="FAILED_READ_FILE|A record has no address"):
-        history.load_fills(spark, str(tmp_path), file_format)
+        loads.load_fills(spark, str(tmp_path), file_format)

@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import MARKETS, account, fill, gauge, liquidation
 from tests.support import AS_IF_LARGE, assert_rows, rows_of, settings, utc
-from tidebook.jobs import history, markets, volumes
+from tidebook.jobs import history, loads, markets, volumes
 from tidebook.sources.layouts import DuplicateKeyError
 from tidebook.sources.tables import Table
 
@@ -40,22 +40,20 @@ def test_a_repeated_trade_fails_the_refresh_and_leaves_the_table(spark, lake, tm
 
 
 def test_merging_days_in_any_order_and_twice_gives_one_row_per_event(spark, lake, tmp_path):
-    old_event = fill(-history.IDS_PER_BLOCK, "2022-09-05")
-    readings = [fill(1, "2022-09-05", price=1), fill(1, "2022-09-06", price=2), fill(1, "2022-09-07", price=None)]
-    lake.land("perp_fills", [old_event, *readings, fill(1, "2022-09-06", address="at-B"), fill(2, "2022-09-08")])
+    readings = [fill(7, "2022-08-20", price=1), fill(7, "2022-09-06", price=2), fill(7, "2022-09-07", price=None)]
+    lake.land("perp_fills", [fill(1, "2022-08-01"), *readings, fill(7, "2022-09-06", address="at-B")])
     output = str(tmp_path / "merged")
-    table = Table(spark, output, history.MERGED_TRADES)
-    for day in (7, 5):
-        history.merge_trade_day(spark, lake.folder, output, date(2022, 9, day))
-    old_block = table.folders([("A-PERP", -1)])
-    for day in (6, 6):
-        history.merge_trade_day(spark, lake.folder, output, date(2022, 9, day))
+    table = Table(spark, output, loads.MERGED_TRADES)
+    loads.merge_trade_day(spark, lake.folder, output, AUGUST)
+    untouched_week = table.folders()
+    for day in ("2022-09-07", "2022-08-20", "2022-09-06", "2022-09-06", "2022-09-30"):
+        loads.merge_trade_day(spark, lake.folder, output, date.fromisoformat(day))
     assert rows_of(table.read().select("market", "id", "price", "first_ts", "ts")) == [
-        ("A-PERP", old_event["id"], 10, utc("2022-09-05"), utc("2022-09-05")),
-        ("A-PERP", 1, None, utc("2022-09-05"), utc("2022-09-07")),
-        ("B-PERP", 1, 10, utc("2022-09-06"), utc("2022-09-06")),
+        ("A-PERP", 1, 10, utc("2022-08-01"), utc("2022-08-01")),
+        ("A-PERP", 7, None, utc("2022-08-20"), utc("2022-09-07")),
+        ("B-PERP", 7, 10, utc("2022-09-06"), utc("2022-09-06")),
     ]
-    assert old_block and table.folders([("A-PERP", -1)]) == old_block
+    assert table.folders([(AUGUST,)]) == untouched_week
 
 
 def test_funding_hours(lake):
@@ -86,7 +84,8 @@ def test_funding_hours(lake):
 def test_latest_liquidations_break_ties_and_keep_repeats(lake):
     tied = [liquidation(5, "2022-09-07", price) for price in (None, 2, 1, 1)]
     lake.land("liquidation_events", [*tied, liquidation(6, "2022-09-07", 9), liquidation(7, "2022-09-06")])
-    assert lake.run(history.latest_liquidations, "place", "price", rows=5) == [(1, 9), (2, 1), (3, 1), (4, 2), (5, None)]
+    latest = lake.run(history.latest_liquidations, "place", "price", rows=5)
+    assert latest == [(1, 9), (2, 1), (3, 1), (4, 2), (5, None)]
 
 
 def test_each_volume_is_rounded_on_its_own(lake):
@@ -104,8 +103,11 @@ def test_each_volume_is_rounded_on_its_own(lake):
 def test_volumes_are_summed_exactly_before_they_are_rounded_per_referrer(lake):
     referred = [account(name, referrer="r") for name in "ab"]
     lake.land("margin_accounts", [*referred, account("r", referrer_ids="one,two")])
-    lake.land("perp_fills", [fill(1, "2022-09-01", "0.3", maker="a", taker="r"), fill(2, "2022-09-01", "0.3", maker="b")])
-    assert lake.run(volumes.volume_by_referrer) == [("A-PERP", None, 2, 0, 1, 1, None), ("A-PERP", "r", 2, 1, 0, 1, "one,two")]
+    lake.land(
+        "perp_fills", [fill(1, "2022-09-01", "0.3", maker="a", taker="r"), fill(2, "2022-09-01", "0.3", maker="b")]
+    )
+    by_referrer = lake.run(volumes.volume_by_referrer)
+    assert by_referrer == [("A-PERP", None, 2, 0, 1, 1, None), ("A-PERP", "r", 2, 1, 0, 1, "one,two")]
 
 
 def test_self_trades_need_a_known_account_or_owner(spark, lake):

@@ -49,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
             for field in fields:
                 _add_option(command, field)
         command.add_argument("--where", help="keep only the result rows that meet this SQL condition")
-        command.add_argument("--save-to", help="publish the result as a Parquet table instead of showing its first rows")
+        command.add_argument("--save-to", help="publish the result as a Parquet table and show nothing")
     return parser
 
 

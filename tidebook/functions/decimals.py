@@ -18,7 +18,7 @@ NATIVE = "decimal(20,0)"
 def to_units(value: Column, scale: int) -> Column:
     """A decimal as a whole number of its last place: 1.25 at scale 2 is 125.
 
-    Spark rounds decimal places away when the type of a product or a difference outgrows 38 digits. Whole
+    Spark gives up decimal places when the type of a product or a difference outgrows 38 digits. Whole
     numbers have none to lose, so amounts that cancel out come to exactly zero.
     """
     return (value * F.lit(10**scale)).cast("decimal(38,0)")

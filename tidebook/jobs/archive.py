@@ -37,7 +37,8 @@ def order_deltas_from_archive(spark: SparkSession, data_dir: str, output: str |
     with staging_scope():
         messages = staged(archive.order_messages(spread(read_feed(spark, data_dir), "seq")))
         Table.within(spark, output, MALFORMED).replace(archive.malformed_order_messages(messages))
-        stored = Table.within(spark, output, DELTAS).replace(archive.order_deltas(messages).withColumn("day", day_of("ts")))
+        deltas = archive.order_deltas(messages).withColumn("day", day_of("ts"))
+        stored = Table.within(spark, output, DELTAS).replace(deltas)
     # A folder name cannot hold an empty symbol, which therefore comes back as null.
     return stored.drop("day").withColumn("symbol", F.coalesce("symbol", F.lit("")))
 

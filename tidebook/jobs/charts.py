@@ -6,39 +6,34 @@ The jobs return the documents read back, with the name as `label` and the data a
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.labels import size_label
 from tidebook.functions.times import day_of, during, start_of
 from tidebook.jobs import liquidity, makers, markets
+from tidebook.operators.feeds import SIDES
 from tidebook.operators.series import to_series, typed_points
 from tidebook.sources.layouts import Layout
 from tidebook.sources.tables import Table
 
 
-def _publish(points: DataFrame, output: str | None, keys: Sequence[str], name: Column, ts: Column | str, value: str) -> DataFrame:
-    series = to_series(points.withColumn("name", name), [*keys, "name"], ts, [value])
-    layout = Layout("chart_series", series.schema.toDDL(), format="json", sort_by=(*keys, "name"))
-    stored = Table(points.sparkSession, output, layout).replace(series)
-    return stored.select(*keys, F.col("name").alias("label"), typed_points([value]))
-
-
 def spread_chart_series(
-    spark: SparkSession, data_dir: str, output: str | None = None, start: datetime | None = None, end: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
-    """Publish the spread history as one series per home book and order size."""
+    """Publish the spread history, or a period of it, as one series per home book and order size."""
     spreads = liquidity.spread_history(spark, data_dir).where(during("ts", start, end))
-    return _publish(spreads, output, ["venue", "symbol", "order_size"], size_label(F.col("order_size")), "ts", "spread_pct")
+    points = spreads.withColumn("name", size_label(F.col("order_size")))
+    return _publish(points, ["venue", "symbol", "order_size"], "spread_pct", output)
 
 
-def depth_chart_series(
-    spark: SparkSession, data_dir: str, output: str | None = None, start: datetime | None = None, end: datetime | None = None
-) -> DataFrame:
-    """Publish the depth history as a series of bids and one of asks per home book."""
-    depth = liquidity.depth_history(spark, data_dir).where(during("ts", start, end))
-    sides = depth.unpivot(["venue", "symbol", "ts"], ["bids", "asks"], "side", "depth")
-    return _publish(sides, output, ["venue", "symbol"], F.initcap("side"), "ts", "depth")
+def depth_chart_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the depth history as a series of bids and one of asks per home book and day."""
+    return _publish_sides(liquidity.depth_history(spark, data_dir), ["venue", "symbol"], output)
 
 
 def maker_chart_series(
@@ -50,27 +45,38 @@ def maker_chart_series(
     day: date | None = None,
 ) -> DataFrame:
     """Publish each maker's depth by minute as a series of bids and one of asks per book and day."""
-    depth = makers.maker_depth_by_minute(spark, data_dir, symbols, accounts, day).withColumn("day", day_of("minute"))
-    sides = depth.unpivot(["symbol", "account", "day", "minute"], ["bids", "asks"], "side", "depth")
-    return _publish(sides, output, ["symbol", "account", "day"], F.initcap("side"), "minute", "depth")
+    depth = makers.maker_depth_by_minute(spark, data_dir, symbols, accounts, day)
+    return _publish_sides(depth.withColumnRenamed("minute", "ts"), ["symbol", "account"], output)
 
 
-def cost_chart_series(
-    spark: SparkSession, data_dir: str, output: str | None = None, start: datetime | None = None, end: datetime | None = None
-) -> DataFrame:
-    """Publish the swap router's mean cost per minute as one series per asset and order size."""
-    costs = liquidity.cost_of_trade(spark, data_dir).where(during("polled_at", start, end))
-    minutes = costs.groupBy("symbol", "order_size", "minute").agg(F.avg("cost_pct").alias("cost_pct"))
-    return _publish(minutes, output, ["symbol", "order_size"], size_label(F.col("order_size")), "minute", "cost_pct")
+def cost_chart_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the swap router's mean cost per minute as one series per asset, order size and day."""
+    minutes = liquidity.cost_of_trade(spark, data_dir).groupBy("symbol", "order_size", F.col("minute").alias("ts"))
+    costs = minutes.agg(F.avg("cost_pct").alias("cost_pct"))
+    points = costs.withColumns({"name": size_label(F.col("order_size")), "day": day_of("ts")})
+    return _publish(points, ["symbol", "order_size", "day"], "cost_pct", output)
 
 
 def volume_chart_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the monthly volume as one series per perpetual market."""
     months = markets.monthly_volume_by_market(spark, data_dir)
-    return _publish(months, output, [], F.col("market"), start_of("month"), "volume")
+    return _publish(months.withColumns({"name": F.col("market"), "ts": start_of("month")}), [], "volume", output)
 
 
 def lending_chart_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each asset's daily lending rates and pool sizes as four series."""
-    measures = markets.daily_lending_rates(spark, data_dir).unpivot(["asset", "day"], None, "measure", "value")
-    return _publish(measures, output, ["asset"], F.col("measure"), start_of("day"), "value")
+    measures = markets.daily_lending_rates(spark, data_dir).unpivot(["asset", "day"], None, "name", "value")
+    return _publish(measures.withColumn("ts", start_of("day")), ["asset"], "value", output)
+
+
+def _publish_sides(depth: DataFrame, keys: Sequence[str], output: str | None) -> DataFrame:
+    sides = depth.unpivot([*keys, "ts"], list(SIDES), "side", "depth")
+    points = sides.withColumns({"name": F.initcap("side"), "day": day_of("ts")})
+    return _publish(points, [*keys, "day"], "depth", output)
+
+
+def _publish(points: DataFrame, keys: Sequence[str], value: str, output: str | None) -> DataFrame:
+    series = to_series(points, [*keys, "name"], value)
+    layout = Layout("chart_series", series.schema.toDDL(), format="json", sort_by=(*keys, "name"))
+    stored = Table(points.sparkSession, output, layout).replace(series)
+    return stored.select(*keys, F.col("name").alias("label"), typed_points(value))

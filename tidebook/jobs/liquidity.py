@@ -20,7 +20,9 @@ def _sampled_tops(spark: SparkSession, data_dir: str, venues: Sequence[str] | No
     return sample_feed(read_feed(spark, data_dir, venues), quotes.top_of_book)
 
 
-def _sampled_spreads(spark: SparkSession, data_dir: str, venues: Sequence[str] | None, sizes: Sequence[int]) -> DataFrame:
+def _sampled_spreads(
+    spark: SparkSession, data_dir: str, venues: Sequence[str] | None, sizes: Sequence[int]
+) -> DataFrame:
     ladders = sample_feed(read_feed(spark, data_dir, venues), partial(quotes.quote_ladder, sizes=sizes))
     return quotes.with_spread(ladders)
 
@@ -84,4 +86,4 @@ def cost_of_trade(
     spark: SparkSession, data_dir: str, since: datetime = PROBES_SINCE, sizes: Sequence[int] = PROBE_SIZES
 ) -> DataFrame:
     """Track how much more the swap router charges for larger orders than its best price in the same poll."""
-    return probes.cost_of_trade(swap_quotes(spark, data_dir, since), sizes)
+    return probes.cost_of_trade(staged(swap_quotes(spark, data_dir, since)), sizes)

@@ -64,7 +64,7 @@ def _risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reported_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     held = positions.positions(_risk(spark, data_dir))
-    return positions.with_oi_share(held.select("instrument", "side", "account", "position_size", "notional", *RISK))
+    return positions.with_oi_share(held.select("instrument", "account", "position_size", "notional", *RISK))
 
 
 def _reported_balances(spark: SparkSession, data_dir: str, min_assets: float) -> DataFrame:

@@ -1,6 +1,7 @@
 -- Each wallet's smallest account, spread along delegations until nothing changes.
 WITH RECURSIVE uses AS (
-    SELECT * FROM (SELECT account, unnest([owner, delegate]) AS wallet FROM margin_accounts) WHERE wallet <> repeat('1', 32)
+    SELECT * FROM (SELECT account, unnest([owner, delegate]) AS wallet FROM margin_accounts)
+    WHERE wallet <> repeat('1', 32)
 ), links AS (
     SELECT DISTINCT a.wallet, b.wallet AS other FROM uses a JOIN uses b USING (account)
 ), reached (wallet, seed) AS (

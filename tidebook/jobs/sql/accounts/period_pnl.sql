@@ -1,6 +1,7 @@
 -- The change in each account's level from the baseline hour to the latest.
 WITH levels AS (
-    SELECT account, date_hour, max(spot_value + perp_value + open_orders_value - transfer_balance)::DECIMAL(28, 9) AS level
+    SELECT account, date_hour,
+        max(spot_value + perp_value + open_orders_value - transfer_balance)::DECIMAL(28, 9) AS level
     FROM account_performance
     GROUP BY ALL
 )

@@ -5,7 +5,9 @@ WITH trading AS (
     FROM market_fills
     GROUP BY ALL
 ), liquidated AS (
-    SELECT market, ts::DATE AS day, count(*) AS liquidations, sum(notional) AS notional FROM market_liquidations GROUP BY ALL
+    SELECT market, ts::DATE AS day, count(*) AS liquidations, sum(notional) AS notional
+    FROM market_liquidations
+    GROUP BY ALL
 ), gauged AS (
     SELECT market, ts::DATE AS day, avg(open_interest) AS lots FROM perp_stats WHERE group_id = 'main.1' GROUP BY ALL
 )

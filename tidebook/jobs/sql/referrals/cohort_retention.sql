@@ -6,7 +6,8 @@ WITH grid AS (
 ), traded AS (
     SELECT referrer, referee, cohort, week
     FROM referral_cohorts
-    JOIN (SELECT unnest([maker, taker]) AS referee, date_trunc('week', ts)::DATE AS week FROM perp_fills) USING (referee)
+    JOIN (SELECT unnest([maker, taker]) AS referee, date_trunc('week', ts)::DATE AS week FROM perp_fills)
+        USING (referee)
     WHERE referee IN (SELECT account FROM margin_accounts)
 )
 SELECT referrer, cohort, ((cohort - DATE '2022-07-25') // 7)::INT AS cohort_index,

@@ -10,9 +10,10 @@ WITH units AS (
 ), tokens AS (
     SELECT *,
         coalesce(funds.base_free, 0) * unit AS base_free, coalesce(funds.base_total, 0) * unit AS base_total,
-        coalesce(funds.quote_free, 0) * quote_unit AS quote_free, coalesce(funds.quote_total, 0) * quote_unit AS quote_total,
+        coalesce(funds.quote_free, 0) * quote_unit AS quote_free,
+        coalesce(funds.quote_total, 0) * quote_unit AS quote_total,
         coalesce(funds.referrer_rebates, 0) * quote_unit AS rebates,
-        coalesce(CASE WHEN perp_name IS NOT NULL THEN lots * unit * base_lot_size END, 0)::DECIMAL(28, 9) AS position_size
+        if(perp_name IS NULL, 0, lots * unit * coalesce(base_lot_size, 0))::DECIMAL(28, 9) AS position_size
     FROM slots
     JOIN units USING (market_index)
 ), quote_funds AS (
@@ -25,6 +26,7 @@ WITH units AS (
 SELECT *,
     if(is_quote, all_free, base_free)::DECIMAL(28, 9) AS unsettled,
     (deposits - borrows + if(is_quote, all_total, base_total - base_free))::DECIMAL(28, 9) AS net,
-    (deposits - borrows + if(is_quote, all_total + all_perp_quote, base_total + position_size))::DECIMAL(28, 9) AS quantity
+    (deposits - borrows + if(is_quote, all_total + all_perp_quote, base_total + position_size))::DECIMAL(28, 9)
+        AS quantity
 FROM tokens
 JOIN quote_funds USING (account)

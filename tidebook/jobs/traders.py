@@ -23,7 +23,11 @@ QUALITY_REPORT = Layout(
 
 
 def liquidation_risk_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: datetime | None = None,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Predict which recently active traders will be liquidated in the two weeks from the cut-off.
 
@@ -35,7 +39,11 @@ def liquidation_risk_model(
 
 
 def referee_churn_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: datetime | None = None,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Predict which referred traders will not trade in the two weeks from the cut-off.
 

@@ -26,17 +26,19 @@ LEGS = Layout(
 )
 
 
-def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return volumes.legs(with_market(read_raw(spark, data_dir, "perp_fills"), read_raw(spark, data_dir, "markets")))
+def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_market(read_raw(spark, data_dir, "perp_fills"), read_raw(spark, data_dir, "markets"))
 
 
-def _reported_legs(spark: SparkSession, data_dir: str, start: date | None, end: date | None, as_of: datetime) -> DataFrame:
-    return _legs(spark, data_dir).where(during("ts", start or midnight(as_of, 16), end or midnight(as_of, 1)))
+def _reported_trades(
+    spark: SparkSession, data_dir: str, start: date | None, end: date | None, as_of: datetime
+) -> DataFrame:
+    return _trades(spark, data_dir).where(during("ts", start or midnight(as_of, 16), end or midnight(as_of, 1)))
 
 
 def trade_legs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish one row per side of each trade, with the account's owner, delegate and referrer."""
-    legs = volumes.with_relations(_legs(spark, data_dir), read_raw(spark, data_dir, "margin_accounts"))
+    legs = volumes.trade_legs(_trades(spark, data_dir), read_raw(spark, data_dir, "margin_accounts"))
     return Table(spark, output, LEGS).replace(legs.withColumn("month", month_of("ts"))).drop("month")
 
 
@@ -44,28 +46,28 @@ def volume_by_account(
     spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Report maker, taker and total volume per instrument and account."""
-    return volumes.volume_by_account(_reported_legs(spark, data_dir, start, end, as_of))
+    return volumes.volume_by_account(_reported_trades(spark, data_dir, start, end, as_of))
 
 
 def volume_by_owner(
     spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Report maker, taker and total volume per instrument and signing wallet."""
-    legs = _reported_legs(spark, data_dir, start, end, as_of)
-    return volumes.volume_by_relation(legs, read_raw(spark, data_dir, "margin_accounts"), "owner")
+    trades = _reported_trades(spark, data_dir, start, end, as_of)
+    return volumes.volume_by_relation(trades, read_raw(spark, data_dir, "margin_accounts"), "owner")
 
 
 def volume_by_delegate(
     spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Report maker, taker and total volume per instrument and delegate."""
-    legs = _reported_legs(spark, data_dir, start, end, as_of)
-    return volumes.volume_by_relation(legs, read_raw(spark, data_dir, "margin_accounts"), "delegate")
+    trades = _reported_trades(spark, data_dir, start, end, as_of)
+    return volumes.volume_by_relation(trades, read_raw(spark, data_dir, "margin_accounts"), "delegate")
 
 
 def volume_by_referrer(
     spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Report the volume that each referrer's accounts traded per instrument, with the referrer's codes."""
-    legs = _reported_legs(spark, data_dir, start, end, as_of)
-    return volumes.volume_by_referrer(legs, read_raw(spark, data_dir, "margin_accounts"))
+    trades = _reported_trades(spark, data_dir, start, end, as_of)
+    return volumes.volume_by_referrer(trades, read_raw(spark, data_dir, "margin_accounts"))

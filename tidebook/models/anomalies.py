@@ -1,4 +1,4 @@
-"""Minutes in which a book's liquidity dries up, judged against that book's own history.
+"""Minutes in which a book's liquidity dries up, compared with that book's own history.
 
 The usual level of a measure is its median, and its usual variation comes from its quartiles, so the droughts
 being looked for do not shift either.

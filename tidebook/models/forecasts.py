@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import or_zero, ratio, total
 from tidebook.functions.times import DAY_SECONDS, instant
+from tidebook.operators.trades import legs
 from tidebook.plans.staging import staged
 
 # In days: how far back a trader counts as active, and how far ahead the forecast looks.
@@ -68,8 +69,9 @@ def forecast(examples: DataFrame) -> DataFrame:
 
 def forecast_quality(forecasts: DataFrame) -> DataFrame:
     """One row: the accounts, their true and forecast rates, and the area under the ROC curve if it is defined."""
-    has_both_outcomes = forecasts.select("label").distinct().count() == 2
-    auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(forecasts) if has_both_outcomes else None
+    auc = None
+    if forecasts.select("label").distinct().count() == 2:
+        auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(forecasts)
     return forecasts.agg(
         F.count("*").alias("accounts"),
         F.avg("label").alias("true_rate"),
@@ -83,16 +85,16 @@ def _daily_activity(fills: DataFrame, events: DataFrame, cutoff: datetime) -> Da
     since_cutoff = F.unix_micros("ts") - F.unix_micros(F.lit(instant(cutoff)))
     day = F.floor(since_cutoff / (DAY_SECONDS * 10**6)).alias("day")
     volume = F.abs(F.col("price").cast("double") * F.col("quantity").cast("double"))
-    is_maker = F.col("pos") == 0
-    legs = fills.select("*", F.posexplode(F.array("maker", "taker")).alias("pos", "account")).select(
+    buys = F.col("is_maker") == (F.col("taker_side") == "sell")
+    trading = legs(fills).select(
         "account",
         day,
         F.lit(1).alias("legs"),
-        is_maker.cast("int").alias("maker_legs"),
+        F.col("is_maker").cast("int").alias("maker_legs"),
         volume.alias("volume"),
-        (F.when(is_maker, -volume).otherwise(volume) * _sign(F.col("taker_side"))).alias("bought"),
+        F.when(buys, volume).when(~buys, -volume).alias("bought"),
     )
-    activity = legs.unionByName(events.select("account", day, F.lit(1).alias("events")), allowMissingColumns=True)
+    activity = trading.unionByName(events.select("account", day, F.lit(1).alias("events")), allowMissingColumns=True)
     return (
         activity.where(F.col("account").isNotNull() & (F.col("day") < HORIZON_DAYS))
         .groupBy("account", "day")
@@ -100,10 +102,6 @@ def _daily_activity(fills: DataFrame, events: DataFrame, cutoff: datetime) -> Da
     )
 
 
-def _sign(side: Column) -> Column:
-    return F.when(side == "buy", 1).when(side == "sell", -1)
-
-
 def _examples(fills: DataFrame, events: DataFrame, cutoff: datetime) -> DataFrame:
     """Per origin and account active before it: the `FEATURES`, and its legs and events in the horizon after it."""
     offset = F.col("day") - F.col("origin")
@@ -114,17 +112,17 @@ def _examples(fills: DataFrame, events: DataFrame, cutoff: datetime) -> DataFram
     def within(period: Column, column: str) -> Column:
         return total(F.when(period, F.col(column)))
 
-    legs, volume = within(recent, "legs"), within(recent, "volume")
+    recent_legs, volume = within(recent, "legs"), within(recent, "volume")
     return (
         _daily_activity(fills, events, cutoff)
         .withColumn("origin", F.explode(F.lit([0, *TRAINING_ORIGINS])))
         .groupBy("account", "origin")
         .agg(
-            F.log1p(legs).alias("log_legs"),
+            F.log1p(recent_legs).alias("log_legs"),
             F.log1p(within(last_week, "legs")).alias("log_last_week_legs"),
             F.log1p(within(past & ~recent, "legs")).alias("log_older_legs"),
-            F.log1p(ratio(volume, legs)).alias("log_leg_size"),
-            ratio(within(recent, "maker_legs"), legs).alias("maker_share"),
+            F.log1p(ratio(volume, recent_legs)).alias("log_leg_size"),
+            ratio(within(recent, "maker_legs"), recent_legs).alias("maker_share"),
             or_zero(ratio(F.abs(within(recent, "bought")), volume)).alias("imbalance"),
             (F.count_if(traded) / 7).alias("active_weeks"),
             (-F.max(F.when(traded, offset)) / 7).alias("idle_weeks"),

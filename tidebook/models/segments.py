@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import total
 from tidebook.functions.times import day_of
-from tidebook.operators.trades import notional
+from tidebook.operators.trades import legs
 from tidebook.plans.staging import staged
 
 SEGMENTS = 5
@@ -18,14 +18,14 @@ ATTEMPTS = 8
 
 def trader_profiles(fills: DataFrame) -> DataFrame:
     """Per account: its legs, their absolute volume, the share of them as maker, and its active days."""
-    legs = fills.select("ts", F.abs(notional()).alias("volume"), F.posexplode(F.array("maker", "taker")).alias("pos", "account"))
     return (
-        legs.where(F.col("account").isNotNull())
+        legs(fills)
+        .where(F.col("account").isNotNull())
         .groupBy("account")
         .agg(
             F.count("*").alias("legs"),
-            total("volume").cast("double").alias("volume"),
-            (F.count_if(F.col("pos") == 0) / F.count("*")).alias("maker_share"),
+            total(F.abs("volume")).cast("double").alias("volume"),
+            (F.count_if("is_maker") / F.count("*")).alias("maker_share"),
             F.count_distinct(day_of("ts")).alias("active_days"),
         )
     )
@@ -38,7 +38,8 @@ def trader_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     points = _standardised(profiles)
     model = _fit(points, segments)
-    by_activity = sorted(range(len(centres := model.clusterCenters())), key=lambda cluster: tuple(centres[cluster]))
+    centres = model.clusterCenters()
+    by_activity = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1
     return model.transform(points).select(*profiles.columns, segment.cast("int").alias("segment"))
 
@@ -52,7 +53,8 @@ def _standardised(profiles: DataFrame) -> DataFrame:
         return (measure - mean) / deviation if varies else F.lit(0.0)
 
     coordinates = {f"x{i}": scaled(measure, *moments[i]) for i, measure in enumerate(measures)}
-    return VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(profiles.withColumns(coordinates))
+    assembler = VectorAssembler(inputCols=list(coordinates), outputCol="features")
+    return assembler.transform(profiles.withColumns(coordinates))
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:

@@ -11,9 +11,8 @@ from tidebook.plans.staging import staged
 
 def account_directory(accounts: DataFrame) -> DataFrame:
     """Every account with its signer, its delegate if it has one, and its name. Empty text counts as none."""
-    listed = accounts.select(
-        "account", F.col("owner").alias("signer"), real_key("delegate").alias("delegate"), "advanced_orders", "account_name"
-    )
+    signers = accounts.withColumns({"signer": F.col("owner"), "delegate": real_key("delegate")})
+    listed = signers.select("account", "signer", "delegate", "advanced_orders", "account_name")
     return listed.select(*(F.nullif(column, F.lit("")).alias(column) for column in listed.columns))
 
 
@@ -38,7 +37,8 @@ def linked_account_groups(accounts: DataFrame) -> DataFrame:
         wallets.select("account", F.coalesce("src", "dst").alias("node")), connected_components(wallets), ["node"]
     )
     # An account without any real wallet is a group of its own.
-    group = F.struct(F.coalesce("component", "node").alias("wallet"), F.when(F.isnull("node"), F.col("account")).alias("lone"))
+    lone = F.when(F.isnull("node"), F.col("account"))
+    group = F.struct(F.coalesce("component", "node").alias("wallet"), lone.alias("lone"))
     members = staged(members.select("account", group.alias("group")))
     groups = members.groupBy("group").agg(F.min("account").alias("group_account"), F.count("*").alias("group_size"))
     return lookup_join(members, groups, ["group"], "inner").drop("group")

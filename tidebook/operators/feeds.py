@@ -12,8 +12,8 @@ from tidebook.functions.documents import as_instant, as_text, bind, parse_docume
 from tidebook.plans.scans import with_fields
 
 # Message types of the flat dialect and of the one that nests its body under `data`.
-FLAT_TYPES = ("l2snapshot", "l2update")
-NESTED_TYPES = ("partial", "update")
+FLAT_TYPES = ("l2update", "l2snapshot")
+NESTED_TYPES = ("update", "partial")
 SNAPSHOT_TYPES = ("l2snapshot", "partial")
 
 BIDS = "bids"
@@ -57,7 +57,7 @@ def book_messages(raw: DataFrame) -> DataFrame:
     missing or unreadable market, time, list or number is left out whole.
     """
     message = bind(bind(parse_record("payload", _BOOK_FIELDS), _typed_message), _if_readable)
-    typed = with_fields(may_have_type(raw, FLAT_TYPES + NESTED_TYPES), message).where(F.col("symbol").isNotNull())
+    typed = with_fields(may_have_type(raw, NESTED_TYPES + FLAT_TYPES), message).where(F.col("symbol").isNotNull())
     return typed.select("seq", "venue", "symbol", "is_snapshot", BIDS, ASKS, "ts", "received_at")
 
 
@@ -79,9 +79,8 @@ def _level(pair: Column) -> Column:
 
 
 def _if_readable(message: Column) -> Column:
-    levels = F.concat(message[BIDS], message[ASKS])
-    in_range = F.forall(levels, lambda level: (level["price"] > 0) & (level["size"] >= 0))
-    return F.when(message["ts"].isNotNull() & in_range & ~F.col("payload").rlike(_NUMBER_WITH_COMMA), message)
+    bids, asks = (F.forall(message[side], lambda level: (level["price"] > 0) & (level["size"] >= 0)) for side in SIDES)
+    return F.when(message["ts"].isNotNull() & bids & asks & ~F.col("payload").rlike(_NUMBER_WITH_COMMA), message)
 
 
 def explode_levels(messages: DataFrame) -> DataFrame:

@@ -69,12 +69,9 @@ def effective_spread(trades: DataFrame, mids: DataFrame) -> DataFrame:
     minutes = with_earlier_value(minutes, ["venue", "market"], "day", "minute", "own", "previous")
 
     sample = F.when(F.col("own.ts") <= F.col("ts"), F.col("own")).otherwise(F.col("previous"))
-    paid = F.col("price").cast("double") - F.col("mid")
-    return (
-        lookup_join(trades, minutes, keys)
-        .select("venue", "market", "trade_id", "ts", "side", "price", sample["ts"].alias("sample_ts"), sample["mid"].alias("mid"))
-        .withColumn("effective_spread_pct", 2 * percent(F.when(F.col("side") == "buy", paid).otherwise(-paid), F.col("mid")))
-    )
+    matched = lookup_join(trades, minutes, keys).withColumns({"sample_ts": sample["ts"], "mid": sample["mid"]})
+    paid = F.expr("if(side = 'buy', 200, -200) * (price - mid) / mid AS effective_spread_pct")
+    return matched.select("venue", "market", "trade_id", "ts", "side", "price", "sample_ts", "mid", paid)
 
 
 def price_impact_fit(spreads: DataFrame) -> DataFrame:

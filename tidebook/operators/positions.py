@@ -13,15 +13,13 @@ LAST_BAND_PCT = 100
 
 
 def positions(holdings: DataFrame) -> DataFrame:
-    """The holdings with a perpetual position, with its instrument, side and signed notional."""
-    size = F.col("position_size")
-    return holdings.where(size != 0).withColumns(
-        {
-            "instrument": F.col("perp_name"),
-            "side": F.when(size > 0, "long").otherwise("short"),
-            "notional": size.cast("double") * F.col("price").cast("double"),
-        }
-    )
+    """The holdings with a perpetual position, with its `instrument` and its signed `notional`."""
+    held = holdings.where("position_size != 0").withColumnRenamed("perp_name", "instrument")
+    return held.withColumn("notional", F.expr("double(position_size) * double(price)"))
+
+
+def _with_side(snapshot: DataFrame) -> DataFrame:
+    return snapshot.withColumn("side", F.expr("if(position_size > 0, 'long', 'short')"))
 
 
 def open_interest(snapshot: DataFrame) -> DataFrame:
@@ -44,8 +42,8 @@ def with_oi_share(snapshot: DataFrame) -> DataFrame:
 
 
 def position_ranking(snapshot: DataFrame) -> DataFrame:
-    """Add the `place` by absolute size among the instrument's longs or shorts."""
-    sized = snapshot.withColumn("magnitude", F.abs("position_size"))
+    """Add each position's `side` and its `place` by absolute size among the instrument's longs or shorts."""
+    sized = _with_side(snapshot).withColumn("magnitude", F.abs("position_size"))
     return rank_within(sized, ["instrument", "side"], [F.desc("magnitude"), "account"]).drop("magnitude", "group_rows")
 
 
@@ -54,8 +52,9 @@ def median_move_to_liquidation(snapshot: DataFrame) -> DataFrame:
 
     The moves are ranked across tasks and the middle ones picked, so no task holds a whole side.
     """
-    moves = snapshot.select("instrument", "side", "account", F.col("move_to_liquidation_pct").alias("move"))
-    ranked = rank_within(moves.withColumn("known", F.isnotnull("move")), ["instrument", "side", "known"], ["move", "account"])
+    moves = _with_side(snapshot).selectExpr("instrument", "side", "account", "move_to_liquidation_pct AS move")
+    moves = moves.withColumn("known", F.isnotnull("move"))
+    ranked = rank_within(moves, ["instrument", "side", "known"], ["move", "account"])
     in_the_middle = F.abs(2 * F.col("place") - F.col("group_rows") - 1) <= 1
     return ranked.groupBy("instrument", "side").agg(
         F.count("*").alias("positions"), F.avg(F.when(in_the_middle, F.col("move"))).alias("median_move_pct")
@@ -70,7 +69,8 @@ def liquidation_levels(snapshot: DataFrame) -> DataFrame:
     bands = floor_quotient(-F.col("health") * (100 // BAND_PCT), F.col("maint"))
     band = (F.least(bands, F.lit(LAST_BAND_PCT // BAND_PCT)).cast("int") * BAND_PCT).alias("band_pct")
     return (
-        snapshot.where(F.col("liquidation_price").isNotNull())
+        _with_side(snapshot)
+        .where(F.col("liquidation_price").isNotNull())
         .groupBy("instrument", "side", band)
         .agg(F.count("*").alias("positions"), F.sum(F.abs("notional")).alias("notional"))
     )

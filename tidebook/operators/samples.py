@@ -54,8 +54,11 @@ def sample_books(
     """
     if bounds is None:
         bounds = block_bounds(messages, "seq")
-    changes = staged(_changes_between_cuts(_mark_cuts(with_block(messages, "seq", bounds))))
-    levels = _levels_at_cuts(changes, _opening_levels(changes.drop("seq", "ts"), opening))
+    # The steps inside a block multiply its rows, so their shuffles name a number of tasks that Spark won't merge.
+    tasks = min(len(bounds) + 1, shuffle_partitions(messages))
+    changes = staged(_changes_between_cuts(_mark_cuts(with_block(messages, "seq", bounds).repartition(tasks, *_BLOCK))))
+    opened = changes.unionByName(_opening_levels(changes.drop("seq", "ts"), opening), allowMissingColumns=True)
+    levels = _levels_at_cuts(opened.repartition(tasks, *_BLOCK))
     measured = measure(levels, _CUT) if measure else levels
     cuts = changes.where(F.col("seq").isNotNull()).select(*_CUT, "seq", "ts")
     samples = first_per_minute(measured.join(cuts, list(_CUT)), BOOK)
@@ -68,11 +71,6 @@ def first_per_minute(df: DataFrame, keys: Sequence[str], ts: str = "ts", order:
     return df.withColumn("minute", minute_of(ts)).withColumn("arrival", arrival).where("arrival = 1").drop("arrival")
 
 
-def _by_block(df: DataFrame) -> DataFrame:
-    """One shuffle for all steps inside a block. They multiply the rows, so Spark must not merge small tasks."""
-    return df.repartition(shuffle_partitions(df), *_BLOCK)
-
-
 def _leaves_a_level(side: str) -> Column:
     """Whether the message's last word on some price of the side is a positive size."""
     backwards = F.reverse(side)
@@ -96,7 +94,6 @@ def _mark_cuts(messages: DataFrame) -> DataFrame:
     follows_own_minute = F.lag("minute").over(arrival).eqNullSafe(F.col("minute"))
     return (
         messages.withColumns({"minute": minute_of("ts"), "fills": _leaves_a_level(BIDS) | _leaves_a_level(ASKS)})
-        .transform(_by_block)
         .withColumn("settled", F.count_if("fills").over(earlier(same_minute)) > 0)
         .withColumn("is_cut", ~F.col("settled") & (F.col("fills") | ~follows_own_minute))
         .withColumns(
@@ -148,14 +145,12 @@ def _opening_levels(changes: DataFrame, opening: DataFrame | None) -> DataFrame:
     )
 
 
-def _levels_at_cuts(changes: DataFrame, opening_levels: DataFrame) -> DataFrame:
+def _levels_at_cuts(changes: DataFrame) -> DataFrame:
     """Repeat each level for the cuts from its change to its next change or to the end of its epoch."""
     next_change = F.lead("cut").over(Window.partitionBy(*_BLOCK, "epoch", "side", "price").orderBy("cut"))
     epoch_end = F.max(F.when(F.col("seq").isNotNull(), F.col("cut"))).over(Window.partitionBy(*_BLOCK, "epoch"))
     return (
-        changes.unionByName(opening_levels, allowMissingColumns=True)
-        .transform(_by_block)
-        .withColumns({"first_cut": F.greatest("cut", F.lit(0)), "last_cut": next_change - 1})
+        changes.withColumns({"first_cut": F.greatest("cut", F.lit(0)), "last_cut": next_change - 1})
         .withColumn("last_cut", F.least("last_cut", F.coalesce(epoch_end, F.lit(-1))))
         .where((F.col("size") > 0) & (F.col("first_cut") <= F.col("last_cut")))
         .select(*_BLOCK, F.explode(F.sequence("first_cut", "last_cut")).alias("cut"), "side", "price", "size")

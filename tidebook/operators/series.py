@@ -1,7 +1,7 @@
 """Time series in the shape that charts take.
 
-A series is one row. Its input has been reduced to one point per minute or coarser, so its length follows the
-charted period and not the traffic; the chart jobs take a period to keep it short.
+A series is one row. Its input must have been reduced to one point per minute or fewer, so that its length
+follows the charted period and not the traffic.
 """
 
 from collections.abc import Sequence
@@ -10,24 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def to_series(df: DataFrame, keys: Sequence[str], ts: Column | str, values: Sequence[str]) -> DataFrame:
-    """Per key, `data`: a list of [epoch_ms, value, ...] points, oldest first, with times cut to whole seconds.
+def to_series(points: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key, `data`: a list of [epoch_ms, value] pairs, oldest first, with each `ts` cut to whole seconds.
 
     The elements are variants, so that JSON shows the time as an integer and a missing value as null.
     """
-    point = F.struct((F.unix_seconds(ts) * 1000).alias("epoch_ms"), *values)
-    data = F.transform(
-        F.sort_array(F.collect_list(point)),
-        lambda p: F.array(*(p[name].cast("variant") for name in ("epoch_ms", *values))),
-    )
-    return df.groupBy(*keys).agg(data.alias("data"))
+    ordered = F.sort_array(F.collect_list(F.struct((F.unix_seconds("ts") * 1000).alias("epoch_ms"), value)))
+    pairs = F.transform(ordered, lambda point: F.array(point["epoch_ms"].cast("variant"), point[value].cast("variant")))
+    return points.groupBy(*keys).agg(pairs.alias("data"))
 
 
-def typed_points(values: Sequence[str]) -> Column:
-    """A series' `data` as a list of structs (epoch_ms, value, ...)."""
+def typed_points(value: str) -> Column:
+    """A series' `data` as `points`, a list of structs with the fields epoch_ms and `value`."""
 
-    def typed(point: Column) -> Column:
-        numbers = (point[i].cast("double").alias(name) for i, name in enumerate(values, start=1))
-        return F.struct(point[0].cast("long").alias("epoch_ms"), *numbers)
+    def typed(pair: Column) -> Column:
+        return F.struct(pair[0].cast("long").alias("epoch_ms"), pair[1].cast("double").alias(value))
 
     return F.transform("data", typed).alias("points")

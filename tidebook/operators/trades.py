@@ -1,6 +1,6 @@
 """Perpetual trades and liquidations: the published history and the market statistics drawn from it.
 
-Apart from the first two, the operators take events that `catalog.with_market` has named.
+`fills` are raw events. `trades` and `liquidations` are events that `catalog.with_market` has named.
 """
 
 from collections.abc import Sequence
@@ -27,6 +27,12 @@ def notional() -> Column:
     return F.col("price") * F.col("quantity")
 
 
+def legs(fills: DataFrame) -> DataFrame:
+    """Each fill twice, with its notional as `volume`: once for each side's `account`, told apart by `is_maker`."""
+    sides = F.expr("array(struct(true AS is_maker, maker AS account), struct(false AS is_maker, taker AS account))")
+    return fills.withColumn("volume", notional()).select("*", F.inline(sides))
+
+
 def published_events(events: DataFrame, markets: DataFrame, as_of: datetime) -> DataFrame:
     """The fills or liquidations of known markets from the UTC days that were complete at `as_of`."""
     return with_market(events.where(during("ts", end=midnight(as_of))), markets)
@@ -84,7 +90,9 @@ def hourly_candles(trades: DataFrame) -> DataFrame:
     return candles.select("market", *(column for column in candles.columns if column != "market"))
 
 
-def market_daily_overview(trades: DataFrame, liquidations: DataFrame, gauges: DataFrame, markets: DataFrame) -> DataFrame:
+def market_daily_overview(
+    trades: DataFrame, liquidations: DataFrame, gauges: DataFrame, markets: DataFrame
+) -> DataFrame:
     """Per perpetual market and day: trades, traders, volume, net fees, liquidations and mean open interest."""
     day = day_of("ts").alias("day")
     trading = trades.groupBy("market", day).agg(
@@ -92,7 +100,7 @@ def market_daily_overview(trades: DataFrame, liquidations: DataFrame, gauges: Da
         F.sum(notional()).cast("double").alias("volume"),
         _fees(F.col("quantity"), F.col("maker_fee") + F.col("taker_fee")).alias("net_fees"),
     )
-    traders = _parties(trades).groupBy("market", "day").agg(F.count_distinct("account").alias("traders"))
+    traders = legs(trades).groupBy("market", day).agg(F.count_distinct("account").alias("traders"))
     liquidated = liquidations.groupBy("market", day).agg(
         F.count("*").alias("liquidations"), F.sum(_liquidated_notional()).cast("double").alias("liquidated_notional")
     )
@@ -117,7 +125,11 @@ def active_traders(trades: DataFrame) -> DataFrame:
     daily sketches, so no account is ever shuffled.
     """
     sketch = F.hll_sketch_agg(F.when(F.col("account").isNotNull(), F.xxhash64("account")), SKETCH_BITS)
-    days = _parties(trades).groupBy("market", "day").agg(F.count_if("is_maker").alias("fills"), sketch.alias("sketch"))
+    days = (
+        legs(trades)
+        .groupBy("market", day_of("ts").alias("day"))
+        .agg(F.count_if("is_maker").alias("fills"), sketch.alias("sketch"))
+    )
     calendar = Window.partitionBy("market").orderBy(F.unix_date("day"))
     estimates = [
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(calendar.rangeBetween(1 - n, 0))).alias(f"traders_{n}d")
@@ -161,11 +173,6 @@ def liquidator_ranking(liquidations: DataFrame) -> DataFrame:
     )
 
 
-def _parties(trades: DataFrame) -> DataFrame:
-    parties = trades.select("market", day_of("ts").alias("day"), F.posexplode(F.array("maker", "taker")))
-    return parties.select("market", "day", (F.col("pos") == 0).alias("is_maker"), F.col("col").alias("account"))
-
-
 def _liquidated_notional() -> Column:
     return F.col("price") * F.abs("quantity")
 

@@ -5,56 +5,56 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import or_zero
 from tidebook.functions.labels import real_key
-from tidebook.operators.trades import notional
+from tidebook.operators.trades import legs
 from tidebook.plans.joins import lookup_join
 
-ROLES = ("maker", "taker")
-
 _VOLUMES = ("maker_volume", "taker_volume", "total_volume")
 
 
-def legs(trades: DataFrame) -> DataFrame:
-    """Two rows per trade: instrument, id, ts, liquidity_type, account and the exact volume."""
-    sides = F.array(*(F.struct(F.lit(role).alias("liquidity_type"), F.col(role).alias("account")) for role in ROLES))
-    fills = trades.withColumn("volume", notional())
-    return fills.select(F.col("market").alias("instrument"), "id", "ts", F.inline(sides), "volume")
-
-
 def _relations(accounts: DataFrame) -> DataFrame:
     return accounts.select("account", "owner", real_key("delegate").alias("delegate"), "referrer")
 
 
-def with_relations(trade_legs: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the owner, delegate and referrer of each leg's account; all are null for an unknown account."""
-    return lookup_join(trade_legs, _relations(accounts), ["account"])
-
-
-def account_sums(trade_legs: DataFrame, *keys: str) -> DataFrame:
-    """Per instrument, account and further keys: trades_count and the exact maker, taker and total volume."""
-    by_role = [F.sum(F.when(F.col("liquidity_type") == r, F.col("volume"))).alias(f"{r}_volume") for r in ROLES]
-    return trade_legs.groupBy(*keys, "instrument", "account").agg(
-        F.count("*").alias("trades_count"), *by_role, F.sum("volume").alias("total_volume")
+def trade_legs(trades: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Both legs of each trade with the owner, delegate and referrer of their account, null if it is unknown."""
+    sides = legs(trades).selectExpr(
+        "market AS instrument", "id", "ts", "if(is_maker, 'maker', 'taker') AS liquidity_type", "account", "volume"
+    )
+    return lookup_join(sides, _relations(accounts), ["account"])
+
+
+def account_sums(trades: DataFrame, *keys: str) -> DataFrame:
+    """Per instrument, account and further keys: the legs as trades_count, and exact maker, taker and total volume."""
+    return (
+        legs(trades)
+        .groupBy(*keys, F.col("market").alias("instrument"), "account")
+        .agg(
+            F.count("*").alias("trades_count"),
+            F.sum(F.when(F.col("is_maker"), F.col("volume"))).alias("maker_volume"),
+            F.sum(F.when(~F.col("is_maker"), F.col("volume"))).alias("taker_volume"),
+            F.sum("volume").alias("total_volume"),
+        )
     )
 
 
-def volume_by_account(trade_legs: DataFrame) -> DataFrame:
+def volume_by_account(trades: DataFrame) -> DataFrame:
     """Leg counts and whole-number volumes per instrument and account."""
-    return _rounded(account_sums(trade_legs))
+    return _rounded(account_sums(trades))
 
 
-def volume_by_relation(trade_legs: DataFrame, accounts: DataFrame, relation: str) -> DataFrame:
+def volume_by_relation(trades: DataFrame, accounts: DataFrame, relation: str) -> DataFrame:
     """The same per `owner`, `delegate` or `referrer`. Legs without one form a group of their own.
 
     Legs are summed per account before they meet the accounts, so the busiest maker is one row per instrument.
     """
-    sums = account_sums(trade_legs).join(_relations(accounts), "account", "left")
+    sums = account_sums(trades).join(_relations(accounts), "account", "left")
     totals = [F.sum(column).alias(column) for column in ("trades_count", *_VOLUMES)]
     return _rounded(sums.groupBy("instrument", relation).agg(*totals))
 
 
-def volume_by_referrer(trade_legs: DataFrame, accounts: DataFrame) -> DataFrame:
+def volume_by_referrer(trades: DataFrame, accounts: DataFrame) -> DataFrame:
     """Volumes per referrer, with the referrer's own referral codes."""
-    volumes = volume_by_relation(trade_legs, accounts, "referrer")
+    volumes = volume_by_relation(trades, accounts, "referrer")
     codes = accounts.where(F.col("referrer_ids").isNotNull()).select(F.col("account").alias("referrer"), "referrer_ids")
     return volumes.join(codes, "referrer", "left").select(*volumes.columns, "referrer_ids")
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import or_zero
-from tidebook.plans.scans import shuffle_partitions
+from tidebook.plans.scans import useful_tasks
 from tidebook.plans.staging import staged
 
 
@@ -26,8 +26,8 @@ def so_far(window: WindowSpec) -> WindowSpec:
 
 
 def block_bounds(df: DataFrame, column: str) -> list[float]:
-    """Values of a numeric column that cut the rows into one block per shuffle task, however it is distributed."""
-    blocks = shuffle_partitions(df)
+    """Values of a numeric column that cut the rows into one block per task, however it is distributed."""
+    blocks = useful_tasks(df)
     fractions = [i / blocks for i in range(1, blocks)]
     return sorted(set(df.approxQuantile(column, fractions, 0.25 / blocks))) if fractions else []
 

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The usual size of a Parquet row group, which one task must read alone, and the least input worth a task.
 SPLIT_BYTES = 128 * 2**20
+MIN_TASK_BYTES = 8 * 2**20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -12,8 +14,14 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def shuffle_partitions(df: DataFrame) -> int:
-    """The number of tasks that the session cuts a shuffle into."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks that the session cuts a shuffle into before it merges small ones."""
+    return df.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
+def useful_tasks(df: DataFrame) -> int:
+    """As many tasks as the session allows, unless the input is too small to need more than one per core."""
+    needed = max(df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df) // MIN_TASK_BYTES)
+    return min(needed, shuffle_partitions(df))
 
 
 def fills_cluster(df: DataFrame) -> bool:

@@ -3,14 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.sources.files import Folder
 
-_scope: ContextVar[list[Folder] | None] = ContextVar("staged_folders", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,9 +38,9 @@ def staged(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     location = new_location(spark, "stage")
-    scope = _scope.get()
-    if scope is not None:
-        scope.append(Folder(spark, location))
+    if scope := _scope.get():
+        parent, _, name = location.rpartition("/")
+        scope.callback(Folder(spark, parent).remove, name)
     df.write.parquet(location)
     return spark.read.schema(df.schema).parquet(location)
 
@@ -48,11 +48,6 @@ def staged(df: DataFrame) -> DataFrame:
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove what `staged` writes inside the block when it ends. Results must be consumed by then."""
-    folders: list[Folder] = []
-    token = _scope.set(folders)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _scope.reset(token)
-        for folder in folders:
-            folder.remove()

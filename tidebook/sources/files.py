@@ -14,8 +14,7 @@ class Folder:
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_type(location)
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._path = self._fs.makeQualified(path)
-        self.location: str = self._path.toString().rstrip("/")
+        self.location: str = self._fs.makeQualified(path).toString().rstrip("/")
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, relative to the folder and sorted."""
@@ -44,9 +43,9 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.location}/{name}")
 
-    def remove(self) -> None:
-        """Remove the folder. This is only for folders that the caller created, under a name it made up."""
-        self._fs.delete(self._path, True)
+    def remove(self, name: str) -> None:
+        """Remove a file or subfolder. This is only for what the caller itself created in this run."""
+        self._fs.delete(self._child(name), True)
 
     def _relative(self, status: JavaObject) -> str:
         return status.getPath().toString().removeprefix(f"{self.location}/")

@@ -50,7 +50,8 @@ class Layout:
 
     def conform(self, df: DataFrame) -> DataFrame:
         """The declared columns, taken by name, with their declared types."""
-        return df.selectExpr(*(f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self._fields()))
+        casts = (f"cast(`{field.name}` AS {field.dataType.simpleString()}) `{field.name}`" for field in self._fields())
+        return df.selectExpr(*casts)
 
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema).toNullable()

@@ -55,7 +55,7 @@ class Table:
         self._layout = layout
         self._root = Folder(spark, location or new_location(spark, layout.name))
         self._retention = retention
-        self._last_used: dict[str, float] = {}
+        self._own_versions: dict[tuple[str, str], float] = {}
         self.location = self._root.location
 
     @classmethod
@@ -127,33 +127,35 @@ class Table:
         """Write a new version, commit it on top of the `kept` partitions, and return its location."""
         previous = self._head()
         version = f"version={previous.number + 1:08d}-{uuid.uuid4().hex[:12]}"
-        folder = Folder(self._spark, f"{self.location}/{version}")
+        location = f"{self.location}/{version}"
         try:
-            self._layout.write(df, folder.location)
+            self._layout.write(df, location)
             written = self._root.glob("/".join([version, *(f"{name}=*" for name in self._layout.partition_by)]))
             folders = kept | {_values_in(path): path for path in written}
             if self._layout.key:
                 older = [f"{self.location}/{path}" for path in set(folders.values()) - {None, *written}]
-                self._layout.check_key(self._layout.read(self._spark, self.location, [folder.location, *older]))
+                self._layout.check_key(self._layout.read(self._spark, self.location, [location, *older]))
         except Exception:
-            folder.remove()
+            self._root.remove(version)
             raise
         commit = _Commit(previous.number + 1, folders, batch or previous.batch)
         text = json.dumps({"number": commit.number, "batch": commit.batch, "partitions": list(commit.folders.items())})
-        self._root.create_text(f"_commits/{commit.number:012d}.json", text)
-        self._expire_own_versions(version, in_use=previous.versions() | commit.versions())
-        return folder.location
+        commit_file = f"_commits/{commit.number:012d}.json"
+        self._root.create_text(commit_file, text)
+        self._expire_own_versions(in_use=previous.versions() | commit.versions())
+        self._own_versions[version, commit_file] = time.monotonic()
+        return location
 
-    def _expire_own_versions(self, new_version: str, in_use: set[str]) -> None:
+    def _expire_own_versions(self, in_use: set[str]) -> None:
         """Remove the versions that this very writer made, once readers have had time to leave them."""
         now = time.monotonic()
-        for version, last_used in list(self._last_used.items()):
+        for (version, commit_file), last_used in list(self._own_versions.items()):
             if version in in_use:
-                self._last_used[version] = now
+                self._own_versions[version, commit_file] = now
             elif now - last_used >= self._retention:
-                Folder(self._spark, f"{self.location}/{version}").remove()
-                del self._last_used[version]
-        self._last_used[new_version] = now
+                self._root.remove(commit_file)
+                self._root.remove(version)
+                del self._own_versions[version, commit_file]
 
 
 def _as_text(values: Sequence) -> Partition:

@@ -88,7 +88,7 @@ class StreamRun:
         running: list[StreamingQuery] = []
         try:
             for name, writer in writers.items():
-                running.append(writer.option("checkpointLocation", f"{self._progress}/{name}").trigger(**trigger).start())
+                running.append(writer.trigger(**trigger).start(checkpointLocation=f"{self._progress}/{name}"))
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:

@@ -47,7 +47,9 @@ REFERRAL_EDGES = Layout(
     sort_by=referrals.PAIR,
 )
 
-BEST_PRICES = Layout("best_swap_prices", "symbol string, polled_at timestamp, best double, day date", partition_by=("day",))
+BEST_PRICES = Layout(
+    "best_swap_prices", "symbol string, polled_at timestamp, best double, day date", partition_by=("day",)
+)
 LATEST_COSTS = Layout(
     "cost_of_trade",
     "symbol string, order_size bigint, polled_at timestamp, price double, best double, cost_pct double",
@@ -95,12 +97,12 @@ def stream_daily_account_volume(
         return stored.unionByName(new).groupBy("day", "instrument", "account").agg(*sums)
 
     def apply(fills: DataFrame, batch: Batch) -> None:
-        legs = volumes.legs(with_market(fills, read_raw(fills.sparkSession, data_dir, "markets")))
-        table.merge(volumes.account_sums(legs.withColumn("day", day_of("ts")), "day").drop("total_volume"), add, batch)
+        trades = with_market(fills, read_raw(fills.sparkSession, data_dir, "markets")).withColumn("day", day_of("ts"))
+        table.merge(volumes.account_sums(trades, "day").drop("total_volume"), add, batch)
 
-    fills = run.source("perp_fills").select("address", "id", "ts", "maker", "taker", "price", "quantity")
+    fills = run.source("perp_fills").select("address", "ts", "maker", "taker", "price", "quantity")
     run.for_each_batch(DAILY_VOLUME.name, fills, apply)
-    return table.read().withColumns({column: F.col(column).cast("double") for column in ("maker_volume", "taker_volume")})
+    return table.read().withColumns({name: F.col(name).cast("double") for name in ("maker_volume", "taker_volume")})
 
 
 def stream_referral_edges(
