@@ -1,14 +1,58 @@
-"""Every job with an exact result, run on whole tables, against its plain SQL definition."""
+"""Every job with an exact result, run on whole tables: its rows against its SQL definition, and its plans' shape."""
+
+import re
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, settings
 from tidebook.cli import find_jobs
 from tidebook.definitions import SQL_FILES
 
 JOBS = find_jobs()
 
+# Steps that pair all rows or that leave the JVM.
+UNSCALABLE_STEP = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
+
+# A sort of a whole input in one task, which is what a window without partitions needs.
+SINGLE_TASK_SORT = re.compile(r"Sort \[.*\n.*Exchange SinglePartition")
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of everything that a job stages or publishes on the way to its result."""
+    plans, create_writer = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, df: DataFrame) -> None:
+        plans.append(plan_of(df))
+        create_writer(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in SQL_FILES])
-def test_job_matches_its_definition(spark, data_dir, name):
-    assert_matches_definition(JOBS[name](spark, data_dir), name, data_dir)
+def test_job_matches_its_definition_with_plans_that_scale(spark, data_dir, written_plans, name):
+    result = JOBS[name](spark, data_dir)
+    for plan in (*written_plans, plan_of(result)):
+        assert not UNSCALABLE_STEP.search(plan) and not SINGLE_TASK_SORT.search(plan), plan
+    assert_matches_definition(result, name, data_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "parser"),
+    [("slippage_matrix", "from_json("), ("trade_tape_from_archive", "parseJson"), ("swap_quotes", "parseJson")],
+)
+def test_filters_do_not_repeat_the_parsing_of_payloads(spark, data_dir, name, parser):
+    assert plan_of(JOBS[name](spark, data_dir).dropna()).count(parser) == 1
+
+
+def test_a_report_reads_only_its_columns_and_its_period(spark, data_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(JOBS["volume_by_owner"](spark, data_dir))
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(ts,[^]]*LessThan\(ts,", plan)
+    assert "maker_order_id" not in plan and "open_orders" not in plan

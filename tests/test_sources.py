@@ -9,11 +9,13 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.builders import MARKETS, feed, fill, flat
 from tests.support import AS_IF_LARGE, arrow_table, assert_rows, rows_of, settings, utc
 from tidebook.jobs import charts, history, loads
+from tidebook.sources.dumps import read_database
 from tidebook.sources.layouts import DuplicateKeyError, Layout
 from tidebook.sources.tables import Batch, Table
 
@@ -173,3 +175,11 @@ def test_a_record_that_does_not_fit_fails_the_load(spark, tmp_path, file_format,
     write_dump(tmp_path, 1, text)
     with pytest.raises(Exception, match="FAILED_READ_FILE|A record has no address"):
         loads.load_fills(spark, str(tmp_path), file_format)
+
+
+def test_database_columns_are_bound_by_name(spark, monkeypatch):
+    # A stand-in for what a database would return.
+    returned = spark.range(1).selectExpr("'unused' AS extra", "1.25 AS price", "int(id) AS id")
+    monkeypatch.setattr(DataFrameReader, "load", lambda reader: returned)
+    rows = read_database(spark, "jdbc:example://exchange", "fills", "id bigint not null, price decimal(18,8)")
+    assert rows.dtypes == [("id", "bigint"), ("price", "decimal(18,8)")] and rows_of(rows) == [(0, 1.25)]

@@ -10,39 +10,38 @@ HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
 
-def _floor_seconds(ts: Column | str, period: int) -> Column:
-    seconds = F.unix_seconds(ts)
-    return seconds - F.pmod(seconds, period)
+def _floor(ts: str, seconds: int) -> Column:
+    return F.expr(f"timestamp_seconds(unix_seconds({ts}) - pmod(unix_seconds({ts}), {seconds}))")
 
 
-def minute_of(ts: Column | str) -> Column:
-    """The start of the timestamp's minute."""
-    return F.timestamp_seconds(_floor_seconds(ts, MINUTE_SECONDS))
+def minute_of(ts: str) -> Column:
+    """The start of a timestamp column's minute."""
+    return _floor(ts, MINUTE_SECONDS)
 
 
-def hour_of(ts: Column | str) -> Column:
-    """The start of the timestamp's UTC hour."""
-    return F.timestamp_seconds(_floor_seconds(ts, HOUR_SECONDS))
+def hour_of(ts: str) -> Column:
+    """The start of a timestamp column's UTC hour."""
+    return _floor(ts, HOUR_SECONDS)
 
 
-def day_of(ts: Column | str) -> Column:
-    """The timestamp's UTC date."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / DAY_SECONDS).cast("int"))
+def day_of(ts: str) -> Column:
+    """A timestamp column's UTC date."""
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({ts}) / {DAY_SECONDS})))")
 
 
-def week_of(ts: Column | str) -> Column:
-    """The Monday of the timestamp's UTC week."""
+def week_of(ts: str) -> Column:
+    """The Monday of a timestamp column's UTC week."""
     return F.trunc(day_of(ts), "week")
 
 
-def month_of(ts: Column | str) -> Column:
-    """The first day of the timestamp's UTC month."""
+def month_of(ts: str) -> Column:
+    """The first day of a timestamp column's UTC month."""
     return F.trunc(day_of(ts), "month")
 
 
-def start_of(day: Column | str) -> Column:
-    """The UTC midnight that starts a date."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY_SECONDS)
+def start_of(day: str) -> Column:
+    """The UTC midnight that starts a date column's day."""
+    return F.expr(f"timestamp_seconds(bigint(unix_date({day})) * {DAY_SECONDS})")
 
 
 def instant(moment: date) -> datetime:

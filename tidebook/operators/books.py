@@ -15,24 +15,17 @@ LEVEL = (*BOOK, "side", "price")
 
 
 def last_size() -> Column:
-    """Aggregate: the size written last, by seq and then pos.
+    """Aggregate: the `size` written last, by seq and then pos.
 
     The two are packed into one number because ordering by a struct would rule out hash aggregation.
     """
-    return F.max_by("size", F.col("seq").cast("decimal(19,0)") * F.lit(2**31) + F.col("pos"))
+    return F.expr(f"max_by(size, cast(seq AS decimal(19)) * {2**31} + pos) AS size")
 
 
 def net_changes(messages: DataFrame) -> DataFrame:
     """One row per level that the messages touch: its last size and seq, and the last snapshot that listed it."""
-    return (
-        explode_levels(messages)
-        .groupBy(*LEVEL)
-        .agg(
-            last_size().alias("size"),
-            F.max("seq").alias("seq"),
-            F.max(F.when(F.col("is_snapshot"), F.col("seq"))).alias("snapshot_seq"),
-        )
-    )
+    last_snapshot = F.expr("max(seq) FILTER (WHERE is_snapshot) AS snapshot_seq")
+    return explode_levels(messages).groupBy(*LEVEL).agg(last_size(), F.max("seq").alias("seq"), last_snapshot)
 
 
 def current_books(messages: DataFrame) -> DataFrame:
@@ -48,10 +41,9 @@ def advance_books(opening: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _resting(levels: DataFrame) -> DataFrame:
     """Drop deleted levels and those that a later snapshot cleared. A book has one row per price here."""
-    cleared_at = F.col("cleared_at")
     return (
-        levels.where((F.col("size") > 0) | F.col("snapshot_seq").isNotNull())
+        levels.where("size > 0 OR snapshot_seq IS NOT NULL")
         .withColumn("cleared_at", F.max("snapshot_seq").over(Window.partitionBy(*BOOK)))
-        .where((F.col("size") > 0) & (cleared_at.isNull() | (F.col("seq") >= cleared_at)))
+        .where("size > 0 AND (cleared_at IS NULL OR seq >= cleared_at)")
         .select(*LEVEL, "size")
     )

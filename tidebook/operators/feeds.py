@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import PRICE, SIZE
 from tidebook.functions.documents import as_instant, as_text, bind, parse_document, parse_record, text_field
-from tidebook.plans.scans import with_fields
+from tidebook.plans.scans import evaluate_once, with_fields
 
 # Message types of the flat dialect and of the one that nests its body under `data`.
 FLAT_TYPES = ("l2update", "l2snapshot")
@@ -26,6 +26,12 @@ _BOOK_FIELDS = f"""
     type string, market variant, timestamp string, {_LEVEL_LISTS}, data struct<time decimal(17,6), {_LEVEL_LISTS}>
 """
 
+_IS_READABLE = """
+    symbol IS NOT NULL AND ts IS NOT NULL
+    AND forall(bids, level -> level.price > 0 AND level.size >= 0)
+    AND forall(asks, level -> level.price > 0 AND level.size >= 0)
+"""
+
 # A listed number such as "1,5". It is unreadable, but Spark would drop the comma and read 15.
 _NUMBER_WITH_COMMA = r'[\[,]\s*+"[-+.\d]++,'
 
@@ -56,12 +62,12 @@ def book_messages(raw: DataFrame) -> DataFrame:
     Columns: seq, venue, symbol, is_snapshot, bids, asks, ts (event time), received_at. A message with a
     missing or unreadable market, time, list or number is left out whole.
     """
-    message = bind(bind(parse_record("payload", _BOOK_FIELDS), _typed_message), _if_readable)
-    typed = with_fields(may_have_type(raw, NESTED_TYPES + FLAT_TYPES), message).where(F.col("symbol").isNotNull())
-    return typed.select("seq", "venue", "symbol", "is_snapshot", BIDS, ASKS, "ts", "received_at")
+    message = F.when(~F.col("payload").rlike(_NUMBER_WITH_COMMA), bind(parse_record("payload", _BOOK_FIELDS), _typed))
+    decoded = evaluate_once(may_have_type(raw, NESTED_TYPES + FLAT_TYPES), message=message)
+    return decoded.selectExpr("seq", "venue", "message.*", "received_at").where(_IS_READABLE)
 
 
-def _typed_message(record: Column) -> Column:
+def _typed(record: Column) -> Column:
     def by_dialect(flat: Column, nested: Column) -> Column:
         return F.when(record["type"].isin(*FLAT_TYPES), flat).when(record["type"].isin(*NESTED_TYPES), nested)
 
@@ -78,11 +84,6 @@ def _level(pair: Column) -> Column:
     return F.when(F.size(pair) == 2, level)
 
 
-def _if_readable(message: Column) -> Column:
-    bids, asks = (F.forall(message[side], lambda level: (level["price"] > 0) & (level["size"] >= 0)) for side in SIDES)
-    return F.when(message["ts"].isNotNull() & bids & asks & ~F.col("payload").rlike(_NUMBER_WITH_COMMA), message)
-
-
 def explode_levels(messages: DataFrame) -> DataFrame:
     """One row per entry, with pos, side, price and size in place of the two lists.
 
@@ -90,10 +91,11 @@ def explode_levels(messages: DataFrame) -> DataFrame:
     side, because an empty snapshot still clears its book.
     """
     others = [column for column in messages.columns if column not in SIDES]
-    entries = messages.select(*others, F.size(BIDS).alias("bid_count"), F.concat(BIDS, ASKS).alias("levels")).select(
-        *others, "bid_count", F.posexplode_outer("levels").alias("pos", "level")
-    )
-    side = F.when(F.col("pos") < F.col("bid_count"), BIDS).when(F.col("pos").isNotNull(), ASKS)
-    return entries.select(
-        *others, F.coalesce("pos", F.lit(0)).alias("pos"), side.alias("side"), "level.price", "level.size"
+    lists = messages.selectExpr(*others, "size(bids) AS bid_count", "concat(bids, asks) AS levels")
+    return lists.selectExpr(*others, "bid_count", "posexplode_outer(levels) AS (pos, level)").selectExpr(
+        *others,
+        "coalesce(pos, 0) AS pos",
+        "CASE WHEN pos < bid_count THEN 'bids' WHEN pos >= bid_count THEN 'asks' END AS side",
+        "level.price",
+        "level.size",
     )

@@ -19,7 +19,7 @@ history:
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.times import minute_of
@@ -60,7 +60,7 @@ def sample_books(
     opened = changes.unionByName(_opening_levels(changes.drop("seq", "ts"), opening), allowMissingColumns=True)
     levels = _levels_at_cuts(opened.repartition(tasks, *_BLOCK))
     measured = measure(levels, _CUT) if measure else levels
-    cuts = changes.where(F.col("seq").isNotNull()).select(*_CUT, "seq", "ts")
+    cuts = changes.where("seq IS NOT NULL").select(*_CUT, "seq", "ts")
     samples = first_per_minute(measured.join(cuts, list(_CUT)), BOOK)
     return samples.select(*BOOK, "minute", "seq", "ts", *measured.drop(*_CUT).columns)
 
@@ -71,15 +71,10 @@ def first_per_minute(df: DataFrame, keys: Sequence[str], ts: str = "ts", order:
     return df.withColumn("minute", minute_of(ts)).withColumn("arrival", arrival).where("arrival = 1").drop("arrival")
 
 
-def _leaves_a_level(side: str) -> Column:
+def _leaves_a_level(side: str) -> str:
     """Whether the message's last word on some price of the side is a positive size."""
-    backwards = F.reverse(side)
-
-    def stays(level: Column) -> Column:
-        last_word = F.get(backwards, F.array_position(backwards["price"], level["price"]).cast("int") - 1)
-        return (level["size"] > 0) & (last_word["size"] > 0)
-
-    return F.exists(side, stays)
+    last_word = f"element_at({side}, -int(array_position(reverse({side}.price), level.price)))"
+    return f"exists({side}, level -> level.size > 0 AND {last_word}.size > 0)"
 
 
 def _mark_cuts(messages: DataFrame) -> DataFrame:
@@ -91,28 +86,21 @@ def _mark_cuts(messages: DataFrame) -> DataFrame:
     """
     arrival = Window.partitionBy(*_BLOCK).orderBy("seq")
     same_minute = Window.partitionBy("minute", *_BLOCK).orderBy("seq")
-    follows_own_minute = F.lag("minute").over(arrival).eqNullSafe(F.col("minute"))
     return (
-        messages.withColumns({"minute": minute_of("ts"), "fills": _leaves_a_level(BIDS) | _leaves_a_level(ASKS)})
-        .withColumn("settled", F.count_if("fills").over(earlier(same_minute)) > 0)
-        .withColumn("is_cut", ~F.col("settled") & (F.col("fills") | ~follows_own_minute))
-        .withColumns(
-            {
-                "cut": F.count_if("is_cut").over(earlier(arrival)),
-                "epoch": F.count_if("is_snapshot").over(so_far(arrival)),
-            }
-        )
+        messages.withColumn("minute", minute_of("ts"))
+        .withColumn("settles", F.expr(f"{_leaves_a_level(BIDS)} OR {_leaves_a_level(ASKS)}"))
+        .withColumn("settled_before", F.count_if("settles").over(earlier(same_minute)))
+        .withColumn("previous_minute", F.lag("minute").over(arrival))
+        .withColumn("is_cut", F.expr("settled_before = 0 AND (settles OR previous_minute IS DISTINCT FROM minute)"))
+        .withColumn("cut", F.count_if("is_cut").over(earlier(arrival)))
+        .withColumn("epoch", F.count_if("is_snapshot").over(so_far(arrival)))
     )
 
 
 def _changes_between_cuts(messages: DataFrame) -> DataFrame:
     """The last size per level and cut. Exactly one row of each cut carries the cut's own `seq` and `ts`."""
-    marks_cut = F.col("is_cut") & (F.col("pos") == 0)
-    return (
-        explode_levels(messages)
-        .groupBy(*_BLOCK, "epoch", "cut", "side", "price")
-        .agg(last_size().alias("size"), *(F.max(F.when(marks_cut, F.col(c))).alias(c) for c in ("seq", "ts")))
-    )
+    marks = [F.expr(f"max({name}) FILTER (WHERE is_cut AND pos = 0) AS {name}") for name in ("seq", "ts")]
+    return explode_levels(messages).groupBy(*_BLOCK, "epoch", "cut", "side", "price").agg(last_size(), *marks)
 
 
 def _opening_levels(changes: DataFrame, opening: DataFrame | None) -> DataFrame:
@@ -121,12 +109,12 @@ def _opening_levels(changes: DataFrame, opening: DataFrame | None) -> DataFrame:
     A level that a block leaves behind opens every later block up to the next one that touches it or that
     holds a snapshot.
     """
-    before_first_cut = [F.lit(0).alias("epoch"), F.lit(-1).alias("cut")]
+    before_first_cut = ("0 AS epoch", "-1 AS cut")
     if opening is not None:
-        changes = changes.unionByName(opening.select(*LEVEL, "size", F.lit(-1).alias("block"), *before_first_cut))
+        changes = changes.unionByName(opening.selectExpr(*LEVEL, "size", "-1 AS block", *before_first_cut))
 
     later_blocks = earlier(Window.partitionBy(*BOOK).orderBy(F.desc("block")))
-    next_snapshot = F.min(F.when(F.col("epoch") > 0, F.col("block"))).over(later_blocks)
+    next_snapshot = F.expr("min(if(epoch > 0, block, NULL))").over(later_blocks)
     last_epochs = (
         changes.groupBy(*_BLOCK)
         .agg(F.max("epoch").alias("epoch"))
@@ -138,20 +126,19 @@ def _opening_levels(changes: DataFrame, opening: DataFrame | None) -> DataFrame:
         .groupBy(*LEVEL, "block", "horizon")
         .agg(F.max_by("size", "cut").alias("size"))
         .withColumn("last_block", F.least(next_touch, "horizon"))
-        .where((F.col("size") > 0) & F.col("last_block").isNotNull())
-        .select(
-            *LEVEL, "size", F.explode(F.sequence(F.col("block") + 1, "last_block")).alias("block"), *before_first_cut
-        )
+        .where("size > 0 AND last_block IS NOT NULL")
+        .selectExpr(*LEVEL, "size", "explode(sequence(block + 1, last_block)) AS block", *before_first_cut)
     )
 
 
 def _levels_at_cuts(changes: DataFrame) -> DataFrame:
     """Repeat each level for the cuts from its change to its next change or to the end of its epoch."""
-    next_change = F.lead("cut").over(Window.partitionBy(*_BLOCK, "epoch", "side", "price").orderBy("cut"))
-    epoch_end = F.max(F.when(F.col("seq").isNotNull(), F.col("cut"))).over(Window.partitionBy(*_BLOCK, "epoch"))
+    same_level = Window.partitionBy(*_BLOCK, "epoch", "side", "price").orderBy("cut")
+    same_epoch = Window.partitionBy(*_BLOCK, "epoch")
     return (
-        changes.withColumns({"first_cut": F.greatest("cut", F.lit(0)), "last_cut": next_change - 1})
-        .withColumn("last_cut", F.least("last_cut", F.coalesce(epoch_end, F.lit(-1))))
-        .where((F.col("size") > 0) & (F.col("first_cut") <= F.col("last_cut")))
-        .select(*_BLOCK, F.explode(F.sequence("first_cut", "last_cut")).alias("cut"), "side", "price", "size")
+        changes.withColumn("next_change", F.lead("cut").over(same_level))
+        .withColumn("epoch_end", F.expr("max(if(seq IS NULL, -1, cut))").over(same_epoch))
+        .selectExpr("*", "greatest(cut, 0) AS first_cut", "least(next_change - 1, epoch_end) AS last_cut")
+        .where("size > 0 AND first_cut <= last_cut")
+        .selectExpr(*_BLOCK, "explode(sequence(first_cut, last_cut)) AS cut", "side", "price", "size")
     )
