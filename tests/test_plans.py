@@ -95,10 +95,18 @@ def test_connected_components_of_a_chain_a_star_and_random_edges(spark):
     assert set(map(frozenset, found.values())) == {frozenset(distances_from(node, neighbours)) for node in neighbours}
 
 
-def test_reach_by_level_equals_a_search_from_every_node(spark):
-    rng = random.Random(2)
+def chain_into_a_hub(rng: random.Random) -> list[tuple[int, int]]:
     edges = [(n, n + 1) for n in range(37)] + [(37, n) for n in range(100, 400)] + [(20, 3), (5, 30), (7, 7)]
-    edges += [(rng.randrange(350, 500), rng.randrange(350, 600)) for _ in range(260)]
+    return edges + [(rng.randrange(350, 500), rng.randrange(350, 600)) for _ in range(260)]
+
+
+def tangle_with_a_tail(rng: random.Random) -> list[tuple[int, int]]:
+    return [(rng.randrange(80), rng.randrange(200)) for _ in range(1200)] + [(0, -1), (-1, -2), (-2, -3), (-3, -4)]
+
+
+@pytest.mark.parametrize("graph", [chain_into_a_hub, tangle_with_a_tail])
+def test_reach_by_level_equals_a_search_from_every_node(spark, graph):
+    edges = graph(random.Random(2))
     neighbours = defaultdict(set)
     for a, b in edges:
         neighbours[a].add(b)

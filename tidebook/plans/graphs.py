@@ -1,4 +1,4 @@
-"""Graph traversals as joins. Both take a number of passes that is logarithmic in the longest chain."""
+"""Graph traversals as joins. A long chain costs a number of passes that is logarithmic in its length."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tidebook.plans.joins import lookup_join
 from tidebook.plans.staging import staged
 
+# In a forest, doubling the reach finds a few new paths per known one. Far more than that means repeats.
+MAX_EXTENSIONS_PER_PATH = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges (src, dst): one row (node, component) per node that has a neighbour.
@@ -55,31 +58,49 @@ def _relabel(df: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
 def reach_by_level(edges: DataFrame) -> DataFrame:
     """For directed edges (src, dst), count the `nodes` whose shortest path from each `src` has `level` steps.
 
-    A node never reaches itself. A node with one edge in and none out can only be reached through its
-    parent, so such leaves travel as one count per parent: a hub's many leaves are never paired with the
-    hub's ancestors.
+    A node never reaches itself.
+    """
+    paths = _shortest_paths(_with_merged_leaves(staged(edges.where("src != dst").select("src", "dst").distinct())))
+    return paths.groupBy("src", "level").agg(F.sum("nodes").alias("nodes"))
+
+
+def _with_merged_leaves(edges: DataFrame) -> DataFrame:
+    """Let one leaf stand for all leaves that have the same one or two parents, and count them as `nodes`.
+
+    Most nodes are such leaves, and this keeps those of a hub from being paired with each of its ancestors.
     """
-    edges = staged(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    degrees = edges.select(F.explode(F.array("src", "dst")).alias("dst")).groupBy("dst").count()
-    edges = staged(lookup_join(edges, degrees, ["dst"]).select("src", "dst", (F.col("count") == 1).alias("to_leaf")))
-    leaves = edges.where("to_leaf").groupBy("src").agg(F.count("*").alias("nodes"))
-    paths = _shortest_paths(edges.where(~F.col("to_leaf")).select("src", "dst"))
-
-    own_leaves = leaves.withColumn("level", F.lit(1))
-    inner_nodes = paths.select("src", "level", F.lit(1).alias("nodes"))
-    farther_leaves = lookup_join(paths, leaves.withColumnRenamed("src", "dst"), ["dst"], "inner").select(
-        "src", (F.col("level") + 1).alias("level"), "nodes"
+    roles = edges.union(edges.selectExpr("NULL AS src", "src AS dst"))
+    nodes = roles.groupBy("dst").agg(
+        F.expr("count(src) = count(*) AND count(src) <= 2 AS is_simple_leaf"),
+        F.expr("array(min(src), max(src)) AS parents"),
     )
-    reached = own_leaves.unionByName(inner_nodes).unionByName(farther_leaves)
-    return reached.groupBy("src", "level").agg(F.sum("nodes").alias("nodes"))
+    alike = nodes.groupBy(F.expr("if(is_simple_leaf, parents, array(dst))"))
+    merged = alike.agg(F.min("dst").alias("dst"), F.count("*").alias("nodes")).select("dst", "nodes")
+    return lookup_join(edges, merged, ["dst"], "inner")
 
 
 def _shortest_paths(edges: DataFrame) -> DataFrame:
-    """Rows (src, dst, level). Each pass extends the longest known paths by all known ones, doubling the reach."""
-    paths, reach = edges.withColumn("level", F.lit(1)), 1
-    while not (longest := paths.where(F.col("level") == reach)).isEmpty():
-        onward = paths.select(F.col("src").alias("via"), "dst", (F.col("level") + reach).alias("level"))
-        longer = longest.select("src", F.col("dst").alias("via")).join(onward, "via").drop("via")
-        known = paths.unionByName(longer.where(F.col("src") != F.col("dst")))
-        paths, reach = staged(known.groupBy("src", "dst").agg(F.min("level").alias("level"))), reach * 2
+    """Rows (src, dst, nodes, level), found by extending the longest known paths pass after pass.
+
+    Extending them by all known paths doubles the reach, so a long chain takes few passes. In a densely linked
+    graph that would find each pair many times over, and a pass then extends by single edges instead.
+    """
+    paths, reach = staged(edges.withColumn("level", F.lit(1))), 1
+    while stride := _next_stride(paths, reach):
+        longest = paths.where(F.col("level") == reach).selectExpr("src", "dst AS via")
+        onward = paths.where(F.col("level") <= stride).withColumnRenamed("src", "via")
+        longer = longest.join(onward, "via").where("src != dst").withColumn("level", F.col("level") + reach)
+        known = paths.unionByName(longer.drop("via")).groupBy("src", "dst", "nodes").agg(F.min("level").alias("level"))
+        paths, reach = staged(known), reach + stride
     return paths
+
+
+def _next_stride(paths: DataFrame, reach: int) -> int:
+    """How many steps the next pass can add, from the exact size of its join; 0 if no path can be extended."""
+    ends = paths.where(F.col("level") == reach).selectExpr("dst AS via", "1 AS ends", "0 AS starts")
+    junctions = ends.union(paths.selectExpr("src", "0", "1")).groupBy("via").sum("ends", "starts")
+    sizes = junctions.toDF("via", "ends", "starts").selectExpr("sum(starts)", "sum(double(ends) * starts)")
+    known, extensions = sizes.first()
+    if not extensions:
+        return 0
+    return reach if extensions <= MAX_EXTENSIONS_PER_PATH * known else 1

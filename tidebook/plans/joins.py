@@ -32,7 +32,10 @@ def lookup_join(
         dimension = staged(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return _salted_join(facts, dimension, list(keys), how, _hot_keys(facts if key_source is None else key_source, keys))
+    hot_keys = staged(_hot_keys(facts if key_source is None else key_source, keys))
+    if hot_keys.isEmpty():
+        return facts.join(dimension, list(keys), how)
+    return _salted_join(facts, dimension, list(keys), how, hot_keys)
 
 
 def _hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,13 +51,15 @@ def _hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
     """Deal a hot key's facts into slices and repeat its dimension rows for each.
 
-    The salt is a hash of the row, so a retried task deals its rows the same way.
+    The salt is a hash of the row and its task. A retried task thus deals its rows the same way, and copies of
+    one row are dealt out too.
     """
 
     def with_slices(df: DataFrame) -> DataFrame:
         sliced = df.withColumn("_key", F.struct(*keys)).join(F.broadcast(hot_keys), "_key", "left")
         return sliced.fillna({"_slices": 1}).drop("_key")
 
-    salted = with_slices(facts).withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.col("_slices")))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_slices"))
+    salted = with_slices(facts).withColumn("_salt", salt)
     repeated = with_slices(dimension).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
     return salted.drop("_slices").join(repeated.drop("_slices"), [*keys, "_salt"], how).drop("_salt")

@@ -1,27 +1,32 @@
 """Market makers' resting orders, kept current from the order-level feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import PRICE, SIZE
+from tidebook.functions.times import hour_of
 from tidebook.operators import makers
 from tidebook.plans.staging import staged
 from tidebook.sources.layouts import Layout
-from tidebook.sources.tables import Batch
+from tidebook.sources.tables import Batch, Table
 from tidebook.streaming.runner import CATCH_UP, Pace, StreamRun
 
-# Each order's last row since its symbol's last snapshot. Removals are kept, so that a late row cannot revive one.
-ORDERS = Layout(
-    "maker_orders",
-    f"""
+_BOOK = ("symbol",)
+_ROW_COLUMNS = f"""
     symbol string, order_id string, account string, side string, ts timestamp, delta_id bigint,
     price {PRICE}, amount {SIZE}, snapshot_ts timestamp
-    """,
-    partition_by=("symbol",),
-)
+"""
+
+# The last row of each resting order, and of the orders in the last snapshot, whose time they preserve.
+ORDERS = Layout("maker_orders", _ROW_COLUMNS, partition_by=_BOOK)
+
+# All removals, so that a late row cannot revive an order. `hour` is the start of theirs, in epoch seconds.
+REMOVALS = Layout("maker_removals", f"{_ROW_COLUMNS}, hour bigint", partition_by=("hour",))
+
 MAKER_DEPTH = Layout(
     "maker_depth",
     "symbol string, account string, orders bigint, bids double, asks double",
-    partition_by=("symbol",),
+    partition_by=_BOOK,
     sort_by=("account",),
 )
 
@@ -31,22 +36,33 @@ def stream_maker_depth(
 ) -> DataFrame:
     """Keep each maker's number of orders and quoted value current in `<output>/maker_depth`.
 
-    Rows may land in any order, and orders carry over from day to day.
+    Rows may land in any order, and orders carry over from day to day. A micro-batch reads the resting orders
+    and the removals since its own oldest row, so its cost does not grow with the history.
     """
     run = StreamRun(spark, data_dir, output, progress, pace)
-    orders, depth = run.table(ORDERS), run.table(MAKER_DEPTH)
-    book = ["symbol"]
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return makers.surviving_rows(makers.last_rows(stored.unionByName(new), book), book)
+    orders, removals, depth = run.table(ORDERS), run.table(REMOVALS), run.table(MAKER_DEPTH)
 
     def apply(deltas: DataFrame, batch: Batch) -> None:
         if depth.has_applied(batch):
             return
-        new = staged(makers.last_rows(makers.with_snapshot_time(deltas), book))
-        orders.merge(new, combine, batch)
-        symbols = new.select(*book).distinct().collect()
+        new = staged(makers.last_rows(makers.with_snapshot_time(deltas), _BOOK))
+        hourly = new.withColumn("hour", F.unix_seconds(hour_of("ts")))
+        first_hours = dict(hourly.groupBy("symbol").min("hour").collect())
+        orders.merge(_with_removals(new, removals, min(first_hours.values(), default=0)), _apply_rows, batch)
+        removals.append(hourly.where("price = 0"), batch)
+        symbols = [(symbol,) for symbol in first_hours]
         depth.replace_partitions(makers.quoted_value(orders.read(symbols)), symbols, batch)
 
     run.for_each_batch(MAKER_DEPTH.name, run.source("order_deltas"), apply)
     return depth.read()
+
+
+def _with_removals(rows: DataFrame, removals: Table, first_hour: int) -> DataFrame:
+    """Add the known removals of the rows' orders that may be later than the rows."""
+    recent = removals.read([(hour,) for (hour,) in removals.partitions() if int(hour) >= first_hour])
+    return rows.unionByName(recent.drop("hour").join(rows, [*makers.ORDER, *_BOOK], "left_semi"))
+
+
+def _apply_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    surviving = makers.surviving_rows(makers.last_rows(stored.unionByName(rows), _BOOK), _BOOK)
+    return surviving.where(makers.is_resting() | F.col("snapshot_ts").isNotNull())
