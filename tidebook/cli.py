@@ -23,6 +23,20 @@ Job = Callable[..., DataFrame]
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+# Help for the parameters that several jobs share.
+_HELP = {
+    "output": "where to publish; by default a new place under spark.checkpoint.dir",
+    "as_of": "the reporting time, in UTC unless it names a zone",
+    "start": "the start of the period",
+    "end": "the end of the period, which is not included",
+    "day": "a UTC day, as YYYY-MM-DD",
+    "group": "the exchange group whose rows count",
+    "sizes": "order sizes in quote currency",
+    "progress": "where the stream keeps its checkpoints; by default <output>/_progress",
+    "interval": 'keep running, with a micro-batch this often, such as "1 minute"',
+    "files_per_batch": "the most files to take into one micro-batch",
+}
+
 
 def find_jobs() -> dict[str, Job]:
     """Every public function of `(spark, data_dir, ...)` in the batch and streaming packages, by name."""
@@ -60,13 +74,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     is_list = get_origin(kind) is Sequence
     element = get_args(kind)[0] if is_list else kind
     required = parameter.default is parameter.empty
+    shown_default = "" if required or parameter.default is None else " (default: %(default)s)"
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=_PARSERS.get(element, element),
         nargs="+" if is_list else None,
         required=required,
         default=datetime.now(timezone.utc) if parameter.name == "as_of" else parameter.default,
-        help=None if required or parameter.default is None else "default: %(default)s",
+        help=_HELP.get(parameter.name, "") + shown_default,
     )
 
 

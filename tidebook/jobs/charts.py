@@ -58,9 +58,10 @@ def cost_chart_series(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def volume_chart_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the monthly volume as one series per perpetual market."""
-    months = markets.monthly_volume_by_market(spark, data_dir)
-    return _publish(months.withColumns({"name": F.col("market"), "ts": start_of("month")}), [], "volume", output)
+    """Publish the monthly volume as one series per perpetual market and one for the whole exchange."""
+    by_market = markets.monthly_volume_by_market(spark, data_dir).withColumnRenamed("market", "name")
+    months = by_market.unionByName(markets.monthly_volume(spark, data_dir).withColumn("name", F.lit("Total")))
+    return _publish(months.withColumn("ts", start_of("month")), [], "volume", output)
 
 
 def lending_chart_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

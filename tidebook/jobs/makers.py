@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.functions.labels import among
 from tidebook.functions.times import during
-from tidebook.operators import makers
+from tidebook.operators import makers, orders
 from tidebook.sources.raw import read_raw
 
 
@@ -20,7 +20,7 @@ def resting_orders(
     spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None, day: date | None = None
 ) -> DataFrame:
     """List the orders that rest in each book at the end of each recorded day."""
-    return makers.resting_orders(_deltas(spark, data_dir, symbols, day))
+    return orders.resting_orders(_deltas(spark, data_dir, symbols, day))
 
 
 def maker_depth_by_minute(

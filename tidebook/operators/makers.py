@@ -1,9 +1,7 @@
-"""What market makers keep in the books, from the log of changes to single orders.
+"""The depth that market makers keep in the books, from the order deltas that `orders` describes.
 
-Rows that share a symbol and `ts` are one message, and messages apply in `ts` order. A message with a
-snapshot row first clears the orders of all accounts. Its rows then apply in `delta_id` order: price 0
-removes an order and any other price sets it. Depth is read after every message of the symbol, whoever sent
-it, and each symbol starts empty on each UTC day.
+An account's depth on a side is the notional of its orders there. It is read after every message of the symbol,
+whoever sent it, and each symbol starts empty on each UTC day.
 
 Nothing is replayed. Messages are numbered through the day, and each row adds its order's value at its own
 number and takes it away at the number of the order's next row or of the next snapshot. Depth is then a
@@ -15,82 +13,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions.decimals import PRICE_SCALE, SIZE_SCALE, from_units, or_zero, ratio, to_units, total
+from tidebook.functions.decimals import PRICE_SCALE, SIZE_SCALE, from_units, or_zero, ratio, to_units
 from tidebook.functions.labels import among
 from tidebook.functions.times import day_of, minute_of
 from tidebook.operators.feeds import ASKS, BIDS, SIDES
+from tidebook.operators.orders import BOOK_DAY, ORDER
 from tidebook.plans.blocks import earlier, with_next, with_running_sums
 from tidebook.plans.joins import lookup_join
+from tidebook.plans.scans import useful_tasks
 from tidebook.plans.staging import staged
 
-BOOK_DAY = ("symbol", "day")
-ORDER = ("order_id", "account", "side")
-
-
-def resting_orders(deltas: DataFrame) -> DataFrame:
-    """The orders of known accounts that are left at the end of each symbol's day."""
-    rows = with_snapshot_time(deltas).withColumn("day", day_of("ts"))
-    orders = surviving_rows(last_rows(rows, BOOK_DAY), BOOK_DAY)
-    return orders.where(is_resting()).select(
-        *BOOK_DAY, "account", "side", "order_id", "price", "amount", F.col("ts").alias("updated_at")
-    )
-
-
-def with_snapshot_time(deltas: DataFrame) -> DataFrame:
-    """Add `snapshot_ts`, the row's time if it is part of a snapshot."""
-    return deltas.withColumn("snapshot_ts", F.when(F.col("is_snapshot"), F.col("ts")))
-
-
-def last_rows(deltas: DataFrame, book: Sequence[str]) -> DataFrame:
-    """Each order's last row and its latest `snapshot_ts`.
-
-    The result can stand in for its input in a later call, in any order of arrival.
-    """
-    last = F.max(F.struct("ts", "delta_id", "price", "amount"))
-    grouped = deltas.groupBy(*ORDER, *book).agg(last.alias("last"), F.max("snapshot_ts").alias("snapshot_ts"))
-    return grouped.select(*book, *ORDER, "last.*", "snapshot_ts")
-
-
-def surviving_rows(orders: DataFrame, book: Sequence[str]) -> DataFrame:
-    """The `last_rows` that no later snapshot of their book has cleared. Removals stay."""
-    orders = staged(orders)
-    snapshots = orders.where(F.col("snapshot_ts").isNotNull())
-    cleared = snapshots.groupBy(*book).agg(F.max("snapshot_ts").alias("cleared_at"))
-    survives = F.col("cleared_at").isNull() | (F.col("ts") >= F.col("cleared_at"))
-    return lookup_join(orders, cleared, book).where(survives).drop("cleared_at")
-
-
-def is_resting() -> Column:
-    """Whether a surviving row is an open order of a known account."""
-    return (F.col("price") != 0) & F.col("account").isNotNull()
-
-
-def quoted_value(orders: DataFrame) -> DataFrame:
-    """Per symbol and account: the number of open `orders` and their notional as bids and asks."""
-    notional = F.col("price") * F.col("amount")
-    sides = [total(F.when(F.col("side") == side, notional)).cast("double").alias(side) for side in SIDES]
-    return orders.where(is_resting()).groupBy("symbol", "account").agg(F.count("*").alias("orders"), *sides)
+MAKER_DAY = (*BOOK_DAY, "account")
 
 
 def busiest_makers(deltas: DataFrame) -> DataFrame:
     """Per symbol and day, the account with the most rows; ties go to the smallest."""
-    counts = _owned(deltas).groupBy(*BOOK_DAY, "account").count()
+    counts = _owned(deltas).groupBy(*MAKER_DAY).count()
     return counts.groupBy(*BOOK_DAY).agg(F.min_by("account", F.struct(-F.col("count"), "account")).alias("account"))
 
 
 def depth_by_message(deltas: DataFrame, makers: DataFrame) -> DataFrame:
     """The bids and asks of chosen `makers` (symbol, day, account) after every message, with the message's slot."""
-    maker = [*BOOK_DAY, "account"]
     makers, messages = staged(makers), _numbered_messages(deltas)
-    changes = _depth_changes(lookup_join(_owned(deltas), makers, maker, "inner"), messages)
-    readings = lookup_join(messages, makers, BOOK_DAY, "inner").select(*maker, "minute", "number", "ts", "slot")
+    changes = _depth_changes(lookup_join(_owned(deltas), makers, MAKER_DAY, "inner"), messages)
+    readings = lookup_join(messages, makers, BOOK_DAY, "inner").select(*MAKER_DAY, "minute", "number", "ts", "slot")
     steps = (
         readings.unionByName(changes, allowMissingColumns=True)
-        .groupBy(*maker, "minute", "number")
-        .agg(F.max("ts").alias("ts"), F.max("slot").alias("slot"), *(F.sum(s).alias(f"{s}_change") for s in SIDES))
+        .groupBy(*MAKER_DAY, "minute", "number")
+        .agg(F.max("ts").alias("ts"), F.max("slot").alias("slot"), *_sums(SIDES))
     )
-    depth = with_running_sums(steps, maker, "minute", "number", {side: f"{side}_change" for side in SIDES})
-    return depth.select("symbol", "ts", "account", *(_as_value(F.col(side)).alias(side) for side in SIDES), "slot")
+    depths = [_as_value(F.col(f"{side}_after")).alias(side) for side in SIDES]
+    return _with_depth_after(steps).select("symbol", "ts", "account", *depths, "slot")
 
 
 def depth_by_minute(deltas: DataFrame, accounts: Sequence[str] | None = None) -> DataFrame:
@@ -98,57 +51,63 @@ def depth_by_minute(deltas: DataFrame, accounts: Sequence[str] | None = None) ->
 
     `accounts` chooses whose depth is reported. The others' messages still count and their snapshots still
     clear, so the deltas themselves must not be filtered by account.
+
+    A day has at most 1,440 minutes, so a symbol's minutes and a maker's changes each fit in one row. They are
+    unpacked after the last shuffle, because the result can be far larger than the input.
     """
-    maker = [*BOOK_DAY, "account"]
     rows, messages = _owned(deltas).where(among("account", accounts)), _numbered_messages(deltas)
-    changes = _depth_changes(rows, messages).groupBy(*maker, "minute").agg(*_change_sums())
-    minutes = messages.groupBy(*BOOK_DAY, "minute").agg(F.count("*").alias("messages"), F.max("number").alias("last"))
-    # A day has at most 1,440 minutes, so they fit in one row that each of the day's makers unpacks.
-    calendar = minutes.groupBy(*BOOK_DAY).agg(F.collect_list(F.struct("minute", "messages", "last")).alias("minutes"))
-    grid = lookup_join(rows.select(*maker).distinct(), calendar, BOOK_DAY, "inner").select(*maker, F.inline("minutes"))
-
+    calendars = (
+        messages.groupBy(*BOOK_DAY, "minute")
+        .agg(F.count("*").alias("messages"), F.max("number").alias("last"))
+        .groupBy(*BOOK_DAY)
+        .agg(F.collect_list(F.struct("minute", "messages", "last")).alias("minutes"))
+    )
+    makers = (
+        _with_idle_makers(_depth_changes(rows, messages), rows)
+        .groupBy(*MAKER_DAY, "minute")
+        .agg(F.struct(*_sums_and_moments(SIDES)).alias("change"))
+        .repartition(useful_tasks(deltas), *MAKER_DAY)
+        .groupBy(*MAKER_DAY)
+        .agg(F.expr("map_from_entries(collect_list(if(minute IS NULL, NULL, struct(minute, change)))) AS changes"))
+    )
     earlier_minutes = earlier(Window.partitionBy("account", *BOOK_DAY).orderBy("minute"))
 
     def mean(side: str) -> Column:
         opening = or_zero(F.sum(side).over(earlier_minutes))
         return _as_value(opening * F.col("messages") + _sum_over_messages(side)) / F.col("messages")
 
-    return grid.join(changes, [*maker, "minute"], "left").select(
-        "symbol", "account", "minute", *(mean(side).alias(side) for side in SIDES)
+    return (
+        lookup_join(makers, calendars, BOOK_DAY, "inner", key_source=rows)
+        .selectExpr(*MAKER_DAY, "changes", "inline(minutes)")
+        .withColumn("change", F.expr("changes[minute]"))
+        .select(*MAKER_DAY, "minute", "messages", "last", "change.*")
+        .select("symbol", "account", "minute", *(mean(side).alias(side) for side in SIDES))
     )
 
 
 def maker_league(deltas: DataFrame) -> DataFrame:
-    """Per symbol, day and account: its mean depths, its share of all depth, and how often it quoted both sides."""
-    maker = [*BOOK_DAY, "account"]
+    """Per symbol, day and account: its mean depths, how often it quoted both sides, and its share of all depth."""
     rows, messages = _owned(deltas), _numbered_messages(deltas)
-    steps = _depth_changes(rows, messages).groupBy(*maker, "minute", "number").agg(*(F.sum(s).alias(s) for s in SIDES))
-    depth = with_running_sums(steps, maker, "minute", "number", {f"{side}_after": side for side in SIDES})
-
-    def both_sides(bids: Column, asks: Column) -> Column:
-        return ((bids > 0) & (asks > 0)).cast("long")
-
-    after = [F.col(f"{side}_after") for side in SIDES]
-    before = [F.col(f"{side}_after") - F.col(side) for side in SIDES]
+    steps = _depth_changes(rows, messages).groupBy(*MAKER_DAY, "minute", "number").agg(*_sums(SIDES))
+    # Like depth, being on both sides is kept as its changes: 1 where it starts and -1 where it ends.
+    two_sided = F.expr("int(bids_after > 0 AND asks_after > 0) - int(bids_after - bids > 0 AND asks_after - asks > 0)")
     sums = (
-        depth.withColumn("two_sided", both_sides(*after) - both_sides(*before))
-        .unionByName(rows.select(*maker), allowMissingColumns=True)
-        .groupBy(*maker)
-        .agg(*_change_sums((*SIDES, "two_sided")))
+        _with_idle_makers(_with_depth_after(steps).withColumn("two_sided", two_sided), rows)
+        .groupBy(*MAKER_DAY)
+        .agg(*_sums_and_moments([*SIDES, "two_sided"]))
     )
-    sums = staged(sums)
-    days = (
-        sums.unionByName(messages.select(*BOOK_DAY, "number"), allowMissingColumns=True)
-        .groupBy(*BOOK_DAY)
-        .agg(F.max("number").alias("last"), *(F.sum(c).alias(c) for s in SIDES for c in (s, f"{s}_moment")))
-        .select(*BOOK_DAY, "last", (_sum_over_messages(BIDS) + _sum_over_messages(ASKS)).alias("all_depth"))
-    )
-    return lookup_join(sums, days, BOOK_DAY, "inner").select(
-        *maker,
-        *((_as_value(_sum_over_messages(side)) / F.col("last")).alias(f"mean_{side}") for side in SIDES),
-        (_sum_over_messages("two_sided") / F.col("last")).alias("two_sided_share"),
-        ratio(_sum_over_messages(BIDS) + _sum_over_messages(ASKS), F.col("all_depth")).alias("depth_share"),
+    days = messages.groupBy(*BOOK_DAY).agg(F.count("*").alias("last"))
+    means = staged(
+        lookup_join(sums, days, BOOK_DAY, "inner", key_source=rows).select(
+            *MAKER_DAY,
+            *((_as_value(_sum_over_messages(side)) / F.col("last")).alias(f"mean_{side}") for side in SIDES),
+            (_sum_over_messages("two_sided") / F.col("last")).alias("two_sided_share"),
+            (_sum_over_messages(BIDS) + _sum_over_messages(ASKS)).alias("depth"),
+        )
     )
+    totals = means.groupBy(*BOOK_DAY).agg(F.sum("depth").alias("all_depth"))
+    share = ratio(F.col("depth"), F.col("all_depth"))
+    return lookup_join(means, totals, BOOK_DAY, "inner").withColumn("depth_share", share).drop("depth", "all_depth")
 
 
 def _owned(deltas: DataFrame) -> DataFrame:
@@ -159,10 +118,22 @@ def _as_value(units: Column) -> Column:
     return from_units(units, PRICE_SCALE + SIZE_SCALE)
 
 
-def _change_sums(columns: Sequence[str] = SIDES) -> list[Column]:
+def _with_idle_makers(changes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add empty changes, so that accounts whose depth never moves are reported too."""
+    return changes.unionByName(rows.select(*MAKER_DAY).distinct(), allowMissingColumns=True)
+
+
+def _with_depth_after(steps: DataFrame) -> DataFrame:
+    return with_running_sums(steps, MAKER_DAY, "minute", "number", {f"{side}_after": side for side in SIDES})
+
+
+def _sums(columns: Sequence[str]) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]
+
+
+def _sums_and_moments(columns: Sequence[str]) -> list[Column]:
     """Aggregates of a run of changes from which `_sum_over_messages` follows."""
-    plain = [F.sum(column).alias(column) for column in columns]
-    return plain + [F.sum(F.col(column) * F.col("number")).alias(f"{column}_moment") for column in columns]
+    return _sums(columns) + [F.expr(f"sum({column} * number) AS {column}_moment") for column in columns]
 
 
 def _sum_over_messages(column: str) -> Column:

@@ -51,15 +51,16 @@ def _hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
     """Deal a hot key's facts into slices and repeat its dimension rows for each.
 
-    The salt is a hash of the row and its task. A retried task thus deals its rows the same way, and copies of
-    one row are dealt out too.
+    The salt is a hash of the row's ids and times and of its task. A retried task thus deals its rows the same
+    way, and copies of one row are dealt out too.
     """
 
     def with_slices(df: DataFrame) -> DataFrame:
         sliced = df.withColumn("_key", F.struct(*keys)).join(F.broadcast(hot_keys), "_key", "left")
         return sliced.fillna({"_slices": 1}).drop("_key")
 
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_slices"))
+    exact_columns = [name for name, kind in facts.dtypes if kind in ("string", "bigint", "timestamp")]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact_columns), F.col("_slices"))
     salted = with_slices(facts).withColumn("_salt", salt)
     repeated = with_slices(dimension).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
     return salted.drop("_slices").join(repeated.drop("_slices"), [*keys, "_salt"], how).drop("_salt")

@@ -30,7 +30,7 @@ Partition = tuple[str, ...]
 
 
 class Batch(NamedTuple):
-    """A micro-batch, identified by its stream and its number."""
+    """A micro-batch, identified by its streaming query's id and its number."""
 
     stream: str
     number: int

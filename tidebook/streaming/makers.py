@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import PRICE, SIZE
 from tidebook.functions.times import hour_of
-from tidebook.operators import makers
+from tidebook.operators.orders import ORDER, is_resting, last_rows, quoted_value, surviving_rows, with_snapshot_time
 from tidebook.plans.staging import staged
 from tidebook.sources.layouts import Layout
 from tidebook.sources.tables import Batch, Table
@@ -45,13 +45,13 @@ def stream_maker_depth(
     def apply(deltas: DataFrame, batch: Batch) -> None:
         if depth.has_applied(batch):
             return
-        new = staged(makers.last_rows(makers.with_snapshot_time(deltas), _BOOK))
+        new = staged(last_rows(with_snapshot_time(deltas), _BOOK))
         hourly = new.withColumn("hour", F.unix_seconds(hour_of("ts")))
         first_hours = dict(hourly.groupBy("symbol").min("hour").collect())
         orders.merge(_with_removals(new, removals, min(first_hours.values(), default=0)), _apply_rows, batch)
         removals.append(hourly.where("price = 0"), batch)
         symbols = [(symbol,) for symbol in first_hours]
-        depth.replace_partitions(makers.quoted_value(orders.read(symbols)), symbols, batch)
+        depth.replace_partitions(quoted_value(orders.read(symbols)), symbols, batch)
 
     run.for_each_batch(MAKER_DEPTH.name, run.source("order_deltas"), apply)
     return depth.read()
@@ -60,9 +60,9 @@ def stream_maker_depth(
 def _with_removals(rows: DataFrame, removals: Table, first_hour: int) -> DataFrame:
     """Add the known removals of the rows' orders that may be later than the rows."""
     recent = removals.read([(hour,) for (hour,) in removals.partitions() if int(hour) >= first_hour])
-    return rows.unionByName(recent.drop("hour").join(rows, [*makers.ORDER, *_BOOK], "left_semi"))
+    return rows.unionByName(recent.drop("hour").join(rows, [*ORDER, *_BOOK], "left_semi"))
 
 
 def _apply_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    surviving = makers.surviving_rows(makers.last_rows(stored.unionByName(rows), _BOOK), _BOOK)
-    return surviving.where(makers.is_resting() | F.col("snapshot_ts").isNotNull())
+    surviving = surviving_rows(last_rows(stored.unionByName(rows), _BOOK), _BOOK)
+    return surviving.where(is_resting() | F.col("snapshot_ts").isNotNull())

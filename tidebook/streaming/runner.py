@@ -1,5 +1,6 @@
 """What all streaming jobs share: their source, their pace and their two kinds of sink."""
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -37,7 +38,7 @@ class StreamRun:
         self._spark = spark
         self._data_dir = data_dir
         self._output = output or new_location(spark, "stream")
-        self._progress = Folder(spark, progress or f"{self._output}/_progress").location
+        self._progress = Folder(spark, progress or f"{self._output}/_progress")
         self._pace = pace
 
     def source(self, name: str) -> DataFrame:
@@ -60,8 +61,9 @@ class StreamRun:
         """
 
         def apply_batch(rows: DataFrame, number: int) -> None:
+            query_id = json.loads(self._progress.read_text(f"{name}/metadata"))["id"]
             with staging_scope():
-                apply(rows, Batch(f"{self._progress}/{name}", number))
+                apply(rows, Batch(query_id, number))
 
         self._run({name: stream.writeStream.outputMode("update").foreachBatch(apply_batch)})
 
@@ -88,7 +90,8 @@ class StreamRun:
         running: list[StreamingQuery] = []
         try:
             for name, writer in writers.items():
-                running.append(writer.trigger(**trigger).start(checkpointLocation=f"{self._progress}/{name}"))
+                checkpoints = f"{self._progress.location}/{name}"
+                running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoints))
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
