@@ -53,6 +53,7 @@ def test_unreadable_messages_are_left_out_whole(lake):
     cut_off = [UPDATE[:length] for length in range(1, len(UPDATE))]
     entries = ['["1"]', '["1","2","3"]', '["n/a","2"]', '["1",null]', "[true,2]", '["1,5","2"]']
     entries += ['["","2"]', '["NaN",1]', "[1,-2]", "[0,2]", "[1e10,2]", "7", "null", '{"price":1}']
+    entries += ['[",5","2"]', "[1e99999999,2]", '[1,"1e-99999999"]', "[" * 5000 + "]" * 5000]
     bad_entries = [UPDATE.replace('"asks":[]', f'"asks":[[3,4],{entry}]') for entry in entries]
     bad_fields = [
         UPDATE.replace(old, new)
@@ -128,7 +129,7 @@ def test_order_deltas_and_their_malformed_messages(spark, lake, tmp_path):
 
 def test_trade_tape_takes_the_first_readable_sighting(lake):
     catch_up = [trade("1", price="9"), 5, trade("2", size=None), trade("2", price="3")]
-    catch_up += [trade("2"), trade("3", market=None)]
+    catch_up += [trade("2"), trade("3", market=None), trade("4", price="1e2147483647")]
     payloads = [trade("1", price="n/a"), trade("1"), {"type": "recent_trades", "trades": catch_up}, trade("01")]
     lake.land("feed_messages", feed(payloads, channel="trades"))
     assert lake.run(archive.trade_tape_from_archive, "trade_id", "price", "sightings", "recovered") == [

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A full ISO 8601 time with its zone. A bare cast would also take "2022" and "now".
 ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
+# A number. A bare cast would also take "NaN", and would stall or raise on an exponent of many digits.
+NUMBER = r"^[-+]?[.\d]++([eE][-+]?0*\d{1,2})?\z"
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -48,6 +51,11 @@ def as_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
 
 
+def as_number(text: Column, data_type: str) -> Column:
+    """A number written in digits, with or without an exponent."""
+    return F.when(text.rlike(NUMBER), text.try_cast(data_type))
+
+
 def text_field(document: Column | str, path: str) -> Column:
     """A field that must be a JSON string."""
     return as_text(field(document, path))
@@ -64,12 +72,6 @@ def id_field(document: Column | str, path: str) -> Column:
     return F.when(F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL)"), value.cast("string"))
 
 
-def decimal_field(document: Column | str, path: str, data_type: str) -> Column:
-    """A quoted or bare number as an exact decimal. Going through text keeps `true` from being read as 1."""
-    return field(document, path, "string").try_cast(data_type)
-
-
-def double_field(document: Column | str, path: str) -> Column:
-    """A quoted or bare number as a double. Spellings such as "NaN" and "Infinity" are not numbers."""
-    text = field(document, path, "string")
-    return F.when(text.try_cast("decimal(38,0)").isNotNull(), text.try_cast("double"))
+def number_field(document: Column | str, path: str, data_type: str) -> Column:
+    """A field that holds a quoted or bare number. Going through text keeps `true` from being read as 1."""
+    return as_number(field(document, path, "string"), data_type)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import PRICE, SIZE
-from tidebook.functions.documents import decimal_field, field, id_field, text_field, time_field
+from tidebook.functions.documents import field, id_field, number_field, text_field, time_field
 from tidebook.operators.feeds import ASKS, BIDS, SIDES, decode_messages, messages_of_type
 from tidebook.plans.scans import evaluate_once
 
@@ -79,8 +79,8 @@ def _order(order: Column, is_done: Column) -> Column:
         F.when(side == "buy", BIDS).when(side == "sell", ASKS).alias("side"),
         id_field(order, "$.orderId").alias("order_id"),
         id_field(order, "$.account").alias("account"),
-        F.when(is_done, F.lit(0).cast(PRICE)).otherwise(decimal_field(order, "$.price", PRICE)).alias("price"),
-        F.when(is_done, F.lit(0).cast(SIZE)).otherwise(decimal_field(order, "$.size", SIZE)).alias("amount"),
+        F.when(is_done, F.lit(0).cast(PRICE)).otherwise(number_field(order, "$.price", PRICE)).alias("price"),
+        F.when(is_done, F.lit(0).cast(SIZE)).otherwise(number_field(order, "$.size", SIZE)).alias("amount"),
     )
 
 
@@ -106,8 +106,8 @@ def _trades_in(rows: DataFrame, trade: str) -> DataFrame:
         trade_id=id_field(trade, "$.id"),
         ts=time_field(trade, "$.timestamp"),
         side=field(trade, "$.side", "string"),
-        price=decimal_field(trade, "$.price", PRICE),
-        size=decimal_field(trade, "$.size", SIZE),
+        price=number_field(trade, "$.price", PRICE),
+        size=number_field(trade, "$.size", SIZE),
     )
     return typed.dropna(subset=["market", "trade_id", "ts", "price"]).where(F.col("side").isin("buy", "sell"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import PRICE, SIZE
-from tidebook.functions.documents import as_instant, as_text, bind, parse_document, parse_record, text_field
+from tidebook.functions.documents import as_instant, as_number, as_text, bind, parse_document, parse_record, text_field
 from tidebook.plans.scans import evaluate_once, with_fields
 
 # Message types of the flat dialect and of the one that nests its body under `data`.
@@ -20,11 +20,9 @@ BIDS = "bids"
 ASKS = "asks"
 SIDES = (BIDS, ASKS)
 
-# Numbers are read as decimals that hold any price or size; as text, bare ones would pass through a double.
-_LEVEL_LISTS = "bids array<array<decimal(20,8)>>, asks array<array<decimal(20,8)>>"
-_BOOK_FIELDS = f"""
-    type string, market variant, timestamp string, {_LEVEL_LISTS}, data struct<time decimal(17,6), {_LEVEL_LISTS}>
-"""
+# Levels are read as decimals that hold any price or size; as text, bare numbers would keep only 17 digits.
+_LISTS = "bids array<array<decimal(20,8)>>, asks array<array<decimal(20,8)>>"
+_BOOK_FIELDS = f"type string, market variant, timestamp string, {_LISTS}, data struct<time string, {_LISTS}>"
 
 _IS_READABLE = """
     symbol IS NOT NULL AND ts IS NOT NULL
@@ -32,8 +30,8 @@ _IS_READABLE = """
     AND forall(asks, level -> level.price > 0 AND level.size >= 0)
 """
 
-# A listed number such as "1,5". It is unreadable, but Spark would drop the comma and read 15.
-_NUMBER_WITH_COMMA = r'[\[,]\s*+"[-+.\d]++,'
+# Listed numbers that must not reach Spark's parser: it reads "1,5" as 15, and takes minutes over 1e99999999.
+_UNSAFE_NUMBER = r'[\[,]\s*+(?:"[-+.\deE]++,|",[-+.\d]|"?[-+.\d]++[eE][-+]?\d{4})'
 
 
 def decode_messages(raw: DataFrame) -> DataFrame:
@@ -62,7 +60,7 @@ def book_messages(raw: DataFrame) -> DataFrame:
     Columns: seq, venue, symbol, is_snapshot, bids, asks, ts (event time), received_at. A message with a
     missing or unreadable market, time, list or number is left out whole.
     """
-    message = F.when(~F.col("payload").rlike(_NUMBER_WITH_COMMA), bind(parse_record("payload", _BOOK_FIELDS), _typed))
+    message = F.when(~F.col("payload").rlike(_UNSAFE_NUMBER), bind(parse_record("payload", _BOOK_FIELDS), _typed))
     decoded = evaluate_once(may_have_type(raw, NESTED_TYPES + FLAT_TYPES), message=message)
     return decoded.selectExpr("seq", "venue", "message.*", "received_at").where(_IS_READABLE)
 
@@ -71,11 +69,12 @@ def _typed(record: Column) -> Column:
     def by_dialect(flat: Column, nested: Column) -> Column:
         return F.when(record["type"].isin(*FLAT_TYPES), flat).when(record["type"].isin(*NESTED_TYPES), nested)
 
+    epoch_seconds = as_number(record["data"]["time"], "decimal(17,6)")
     return F.struct(
         as_text(record["market"]).alias("symbol"),
         record["type"].isin(*SNAPSHOT_TYPES).alias("is_snapshot"),
         *(F.transform(by_dialect(record[side], record["data"][side]), _level).alias(side) for side in SIDES),
-        by_dialect(as_instant(record["timestamp"]), F.timestamp_seconds(record["data"]["time"])).alias("ts"),
+        by_dialect(as_instant(record["timestamp"]), F.timestamp_seconds(epoch_seconds)).alias("ts"),
     )
 
 

@@ -19,7 +19,7 @@ from tidebook.functions.times import day_of, minute_of
 from tidebook.operators.feeds import ASKS, BIDS, SIDES
 from tidebook.operators.orders import BOOK_DAY, ORDER
 from tidebook.plans.blocks import earlier, with_next, with_running_sums
-from tidebook.plans.joins import lookup_join
+from tidebook.plans.joins import broadcast_if_small, lookup_join
 from tidebook.plans.scans import useful_tasks
 from tidebook.plans.staging import staged
 
@@ -166,14 +166,13 @@ def _numbered_messages(deltas: DataFrame) -> DataFrame:
         .withColumn("offset", or_zero(F.sum("messages").over(earlier(in_day.orderBy("minute")))))
         .withColumn("later_snapshot", F.min(position("first_place")).over(earlier(in_day.orderBy(F.desc("minute")))))
     )
-    return messages.join(minutes, ["minute", *BOOK_DAY]).select(
-        *BOOK_DAY,
-        "minute",
-        "ts",
-        "slot",
-        (F.col("offset") + F.col("place")).alias("number"),
-        F.coalesce(position("next_place"), "later_snapshot").alias("next_snapshot"),
+    numbered = messages.join(broadcast_if_small(minutes), ["minute", *BOOK_DAY]).withColumns(
+        {
+            "number": F.col("offset") + F.col("place"),
+            "next_snapshot": F.coalesce(position("next_place"), "later_snapshot"),
+        }
     )
+    return staged(numbered.select(*BOOK_DAY, "minute", "ts", "slot", "number", "next_snapshot"))
 
 
 def _depth_changes(rows: DataFrame, messages: DataFrame) -> DataFrame:
@@ -182,7 +181,7 @@ def _depth_changes(rows: DataFrame, messages: DataFrame) -> DataFrame:
     writes = (
         rows.groupBy(*ORDER, *BOOK_DAY, "ts")
         .agg(F.max_by("price", "delta_id").alias("price"), F.max_by("amount", "delta_id").alias("amount"))
-        .join(messages, ["ts", *BOOK_DAY])
+        .join(broadcast_if_small(messages), ["ts", *BOOK_DAY])
         .withColumn("start", F.struct("number", "minute"))
     )
     spans = with_next(writes, [*ORDER, *BOOK_DAY], "minute", "start", "next_write").withColumn("value", value)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidebook.defaults import PROBE_SIZES
 from tidebook.functions.decimals import percent
-from tidebook.functions.documents import double_field
+from tidebook.functions.documents import number_field
 from tidebook.functions.times import during, minute_of
 from tidebook.plans.joins import lookup_join
 from tidebook.plans.scans import evaluate_once
@@ -29,8 +29,8 @@ def quote_probes(log: DataFrame, since: datetime | None = None) -> DataFrame:
         order_size=_query_parameter("vsAmount").try_cast("long"),
         document=F.try_parse_json("response"),
     )
-    probes = evaluate_once(answers.where(F.col("symbol").isNotNull()), price=double_field("document", "$.data.price"))
-    return probes.where(F.col("price").isNotNull()).select("symbol", "order_size", "polled_at", "price")
+    probes = evaluate_once(answers, price=number_field("document", "$.data.price", "double"))
+    return probes.dropna(subset=["symbol", "price"]).select("symbol", "order_size", "polled_at", "price")
 
 
 def best_prices(probes: DataFrame) -> DataFrame:

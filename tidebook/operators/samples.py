@@ -26,6 +26,7 @@ from tidebook.functions.times import minute_of
 from tidebook.operators.books import BOOK, LEVEL, last_size
 from tidebook.operators.feeds import ASKS, BIDS, book_messages, explode_levels
 from tidebook.plans.blocks import block_bounds, earlier, so_far, with_block
+from tidebook.plans.joins import broadcast_if_small
 from tidebook.plans.scans import shuffle_partitions, spread
 from tidebook.plans.staging import staged
 
@@ -61,7 +62,7 @@ def sample_books(
     levels = _levels_at_cuts(opened.repartition(tasks, *_BLOCK))
     measured = measure(levels, _CUT) if measure else levels
     cuts = changes.where("seq IS NOT NULL").select(*_CUT, "seq", "ts")
-    samples = first_per_minute(measured.join(cuts, list(_CUT)), BOOK)
+    samples = first_per_minute(measured.join(broadcast_if_small(cuts), list(_CUT)), BOOK)
     return samples.select(*BOOK, "minute", "seq", "ts", *measured.drop(*_CUT).columns)
 
 
@@ -122,7 +123,7 @@ def _opening_levels(changes: DataFrame, opening: DataFrame | None) -> DataFrame:
     )
     next_touch = F.lead("block").over(Window.partitionBy(*LEVEL).orderBy("block"))
     return (
-        changes.join(last_epochs, [*_BLOCK, "epoch"])
+        changes.join(broadcast_if_small(last_epochs), [*_BLOCK, "epoch"])
         .groupBy(*LEVEL, "block", "horizon")
         .agg(F.max_by("size", "cut").alias("size"))
         .withColumn("last_block", F.least(next_touch, "horizon"))

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions.decimals import AMOUNT_SCALE, PRICE_SCALE, SIZE_SCALE, from_units, ratio, to_units, total
+from tidebook.functions.decimals import ratio, total
 from tidebook.functions.times import day_of, during, hour_of, midnight, month_of
 from tidebook.operators.catalog import perp_markets, with_market
 from tidebook.plans.joins import broadcast_if_small, lookup_join
@@ -98,7 +98,7 @@ def market_daily_overview(
     trading = trades.groupBy("market", day).agg(
         F.count("*").alias("trades"),
         F.sum(notional()).cast("double").alias("volume"),
-        _fees(F.col("quantity"), F.col("maker_fee") + F.col("taker_fee")).alias("net_fees"),
+        _fees(notional(), F.col("maker_fee") + F.col("taker_fee")).alias("net_fees"),
     )
     traders = legs(trades).groupBy("market", day).agg(F.count_distinct("account").alias("traders"))
     liquidated = liquidations.groupBy("market", day).agg(
@@ -165,7 +165,7 @@ def liquidator_ranking(liquidations: DataFrame) -> DataFrame:
             F.count("*").alias("liquidations"),
             F.count_distinct("liquidatee").alias("liquidatees"),
             total(_liquidated_notional()).alias("notional"),
-            _fees(F.abs("quantity"), F.col("liquidation_fee")).alias("fee_income"),
+            _fees(_liquidated_notional(), F.col("liquidation_fee")).alias("fee_income"),
         )
     )
     return rank_within(totals, ["month"], [F.desc("notional"), "liquidator"]).select(
@@ -177,7 +177,6 @@ def _liquidated_notional() -> Column:
     return F.col("price") * F.abs("quantity")
 
 
-def _fees(quantity: Column, rate: Column) -> Column:
-    """Aggregate: the exact sum of price times quantity times rate, so that rebates can cancel fees to zero."""
-    units = to_units(F.col("price"), PRICE_SCALE) * to_units(quantity, SIZE_SCALE) * to_units(rate, AMOUNT_SCALE)
-    return from_units(total(units), PRICE_SCALE + SIZE_SCALE + AMOUNT_SCALE)
+def _fees(value: Column, rate: Column) -> Column:
+    """Aggregate: the sum of value times rate. As a decimal the product would keep only six places."""
+    return total(value.cast("double") * rate.cast("double"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import or_zero
+from tidebook.plans.joins import broadcast_if_small
 from tidebook.plans.scans import useful_tasks
 from tidebook.plans.staging import staged
 
@@ -89,6 +90,6 @@ def _running(
         *keys, block, *(aggregate(source).over(earlier_blocks).alias(name) for name, source in columns.items())
     )
     in_block = frame(Window.partitionBy(block, *keys).orderBy(order))
-    return rows.join(carried, [block, *keys]).withColumns(
+    return rows.join(broadcast_if_small(carried), [block, *keys]).withColumns(
         {name: combine(aggregate(source).over(in_block), F.col(name)) for name, source in columns.items()}
     )

@@ -9,15 +9,10 @@ from tidebook.plans.scans import estimated_bytes, shuffle_partitions
 from tidebook.plans.staging import staged
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the result is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
-
-
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a side for broadcast if it fits; otherwise leave it to a shuffle join."""
-    return F.broadcast(df) if fits_broadcast(df) else df
+    """Mark a side for broadcast if it is within `spark.sql.autoBroadcastJoinThreshold`; else leave it to a shuffle."""
+    df, fits = _measure(df)
+    return F.broadcast(df) if fits else df
 
 
 def lookup_join(
@@ -27,10 +22,8 @@ def lookup_join(
 
     Salting counts the keys in a second pass over `facts`, or over `key_source` if that is cheaper to read.
     """
-    if not fits_broadcast(dimension):
-        # The estimate of a filter or an aggregate is that of its input, so measure before paying for a shuffle.
-        dimension = staged(dimension)
-    if fits_broadcast(dimension):
+    dimension, fits = _measure(dimension)
+    if fits:
         return facts.join(F.broadcast(dimension), list(keys), how)
     hot_keys = staged(_hot_keys(facts if key_source is None else key_source, keys))
     if hot_keys.isEmpty():
@@ -38,6 +31,21 @@ def lookup_join(
     return _salted_join(facts, dimension, list(keys), how, hot_keys)
 
 
+def _measure(df: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows, and whether they fit a broadcast.
+
+    The optimizer takes a filter or an aggregate to be as large as its input, so rows that seem too large are
+    staged to learn their real size before a join pays for shuffling its other side.
+    """
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if estimated_bytes(df) <= limit:
+        return df, True
+    if limit < 0:
+        return df, False
+    df = staged(df)
+    return df, estimated_bytes(df) <= limit
+
+
 def _hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more than one task's share of the rows, and their number of shares. They are fewer than tasks.
 

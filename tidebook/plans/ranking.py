@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import or_zero
 from tidebook.plans.blocks import earlier
+from tidebook.plans.joins import broadcast_if_small
 from tidebook.plans.staging import staged
 
 
@@ -45,5 +46,5 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
             F.sum("_rows").over(group).alias("group_rows"),
         )
     )
-    place = F.col("_row") + F.col("_offset")
-    return rows.join(offsets, ["_group", "_range"]).select(*df.columns, place.alias("place"), "group_rows")
+    placed = rows.join(broadcast_if_small(offsets), ["_group", "_range"])
+    return placed.select(*df.columns, (F.col("_row") + F.col("_offset")).alias("place"), "group_rows")

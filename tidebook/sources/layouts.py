@@ -44,9 +44,10 @@ class Layout:
 
     def check_key(self, rows: DataFrame) -> None:
         """Raise if two rows share the key."""
-        repeated = rows.groupBy(*self.key).count().where("count > 1").first()
-        if repeated is not None:
-            raise DuplicateKeyError(f"The load of {self.name} repeats a key: {repeated.asDict()}")
+        repeated = rows.groupBy(*self.key).count().where("count > 1")
+        keys, example = repeated.agg(F.count("*"), F.min(F.to_json(F.struct(*self.key)))).first()
+        if keys:
+            raise DuplicateKeyError(f"The load of {self.name} repeats {keys} of its keys, such as {example}")
 
     def conform(self, df: DataFrame) -> DataFrame:
         """The declared columns, taken by name, with their declared types."""
