@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import at, feed, fill, flat
+from tests.builders import MARKETS, at, feed, fill, flat, liquidation, referral
 from tests.support import assert_rows, query, rows_of, utc
 from tidebook.definitions import definition_sql
 from tidebook.jobs import liquidity, markets, traders
@@ -19,6 +19,28 @@ from tidebook.sources.tables import Table
 CUTOFF = utc("2022-08-25")
 
 
+def on_day(day: int) -> str:
+    return str((CUTOFF + timedelta(day)).date())
+
+
+@pytest.fixture(params=["whole tables", "built rows"])
+def tables(request, data_dir, lake) -> str:
+    """The whole tables, or odd rows in numbers at which the sketches can no longer be exact."""
+    if request.param == "whole tables":
+        return data_dir
+    rng = random.Random(1)
+    crowd = [
+        fill(n, on_day(-rng.choice([0, 6, 7, 29, 30])), n % 9973, rng.choice([None, -1, 3, 3]), "hot", f"t{n % 20_011}")
+        for n in range(50_000)
+    ]
+    nameless = [fill(n, on_day(n), None, 1, name, name, address="at-B") for n, name in enumerate([None, "", " "])]
+    books = [flat(60 * n, [(99 - n % 7, 200)], [(101, 20 * n)], True) for n in range(100)]
+    lake.land("markets", MARKETS)
+    lake.land("perp_fills", crowd + nameless)
+    lake.land("feed_messages", feed([*books, flat(0, [(1, 1)], market="ONE-SIDED"), "", books[0]]))
+    return lake.folder
+
+
 def defined(data_dir: str, name: str) -> list[dict]:
     return query(data_dir, definition_sql(name)).to_pylist()
 
@@ -55,11 +77,11 @@ def assert_forecasts(spark, report: str, forecasts: list[tuple], population: set
     assert cutoff == CUTOFF and quality == pytest.approx([len(scores), outcomes.mean(), scores.mean(), auc], abs=1e-3)
 
 
-def test_active_traders_are_close_to_the_exact_counts(spark, data_dir):
+def test_active_traders_are_close_to_the_exact_counts(spark, tables):
     parties = defaultdict(list)
-    for row in defined(data_dir, "market_fills"):
+    for row in defined(tables, "market_fills"):
         parties[row["market"], row["ts"].date()] += [row["maker"], row["taker"]]
-    rows = rows_of(markets.approx_active_traders(spark, data_dir))
+    rows = rows_of(markets.approx_active_traders(spark, tables))
     assert {row[:2]: 2 * row[2] for row in rows} == {key: len(accounts) for key, accounts in parties.items()}
     for market, day, _, *estimates in rows:
         for days, estimate in zip((1, 7, 30), estimates):
@@ -67,19 +89,19 @@ def test_active_traders_are_close_to_the_exact_counts(spark, data_dir):
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
-def test_trade_size_percentiles(spark, data_dir):
+def test_trade_size_percentiles(spark, tables):
     values = defaultdict(list)
-    for row in defined(data_dir, "market_fills"):
+    for row in defined(tables, "market_fills"):
         if row["notional"] is not None:
             values[row["market"], row["ts"].date().replace(day=1)].append(row["notional"])
-    assert_percentiles(rows_of(markets.approx_trade_size_percentiles(spark, data_dir)), values)
+    assert_percentiles(rows_of(markets.approx_trade_size_percentiles(spark, tables)), values)
 
 
-def test_spread_percentiles(spark, data_dir):
+def test_spread_percentiles(spark, tables):
     values = defaultdict(list)
-    for row in defined(data_dir, "sampled_quotes"):
+    for row in defined(tables, "sampled_quotes"):
         values[row["venue"], row["symbol"], row["order_size"]].append(row["spread_pct"])
-    assert_percentiles(rows_of(liquidity.approx_spread_percentiles(spark, data_dir)), values)
+    assert_percentiles(rows_of(liquidity.approx_spread_percentiles(spark, tables)), values)
 
 
 def test_liquidation_forecasts_hold_on_the_following_two_weeks(spark, large_data_dir, tmp_path):
@@ -105,6 +127,22 @@ def test_rows_from_the_cutoff_on_do_not_affect_forecasts(spark, data_dir, lake,
     assert_rows(lake.run(job), rows_of(job(spark, data_dir)))
 
 
+def test_forecasts_learn_a_plain_pattern_from_odd_rows(lake):
+    """Regulars trade every week and visitors once. Regulars with large fills are liquidated every week."""
+    weeks = range(-53, 0, 7)
+    regulars = [(f"{kind} {n}", size) for kind, size in (("whale", -1000), ("minnow", None)) for n in range(15)]
+    visits = [(name, size, day) for name, size in regulars for day in weeks]
+    visits += [(f"visitor {day} {n}", 1, day) for day in weeks for n in range(5)]
+    lake.land("perp_fills", [fill(n, on_day(day), 10, size, None, name) for n, (name, size, day) in enumerate(visits)])
+    losses = [liquidation(1, on_day(day), liquidatee=name) for name, size, day in visits if size == -1000]
+    lake.land("liquidation_events", [*losses, *losses[:9], liquidation(2, on_day(-1), liquidatee=None)])
+    lake.land("referral_events", [referral(name, name, on_day(-60)) for name, _, _ in visits])
+    for job, kind in [(traders.liquidation_risk_model, "whale"), (traders.referee_churn_model, "visitor")]:
+        forecasts = lake.run(job)
+        assert len(forecasts) == 50
+        assert all((probability > 0.5) == name.startswith(kind) for name, probability in forecasts)
+
+
 def test_without_history_a_forecast_is_even_odds(lake):
     lake.land("perp_fills", [fill(1, "2022-08-24", None, maker=None), fill(2, "2022-08-25", maker="too late")])
     lake.land("liquidation_events", [])

@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
@@ -56,7 +57,7 @@ def test_a_failed_write_leaves_the_table_and_its_folder_as_they_were(spark, tmp_
 def test_files_of_a_killed_job_are_ignored(spark, tmp_path):
     table = Table(spark, str(tmp_path), NUMBERS)
     table.replace(numbers(spark, 0, 1))
-    NUMBERS.write(numbers(spark, 5, 9), f"{table.location}/version=00000002-killed")
+    NUMBERS.write(numbers(spark, 5, 9), str(tmp_path / "_data" / "version=00000002-killed"))
     assert rows_of(table.read()) == [(0, "x/y")]
     table.replace(numbers(spark, 1, 2))
     assert rows_of(table.read()) == [(1, "x/y")]
@@ -70,6 +71,14 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path)
     assert rows_of(before) == [(0, "x/y")]
 
 
+def test_reading_the_location_directly_cannot_mix_versions(spark, tmp_path):
+    for _ in range(2):
+        Table(spark, str(tmp_path), NUMBERS).replace(numbers(spark, 0, 1))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+    assert spark.read.parquet(*Table(spark, str(tmp_path), NUMBERS).folders()).count() == 1
+
+
 def test_append_checks_the_key_and_applies_a_batch_once(spark, tmp_path):
     table = Table(spark, str(tmp_path), NUMBERS)
     for batch in (0, 1, 1):
@@ -96,7 +105,7 @@ def test_a_writer_expires_only_its_own_old_versions(spark, tmp_path):
     writer = Table(spark, str(tmp_path), NUMBERS, retention=0)
     for _ in range(4):
         writer.replace(numbers(spark, 0, 1))
-    assert sorted(int(path.name[8:16]) for path in tmp_path.glob("version=*")) == [1, 4, 5]
+    assert sorted(int(path.name[8:16]) for path in tmp_path.glob("_data/version=*")) == [1, 4, 5]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])

@@ -16,6 +16,10 @@ class Folder:
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location: str = self._fs.makeQualified(path).toString().rstrip("/")
 
+    def path_of(self, name: str) -> str:
+        """The full location of something in the folder."""
+        return f"{self.location}/{name}"
+
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, relative to the folder and sorted."""
         return [self._relative(match) for match in self._fs.globStatus(self._child(pattern)) or []]
@@ -26,6 +30,7 @@ class Folder:
         return self._relative(matches[-1]) if matches else None
 
     def read_text(self, name: str) -> str:
+        """The whole text of a small file."""
         stream = self._fs.open(self._child(name))
         try:
             return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
@@ -41,7 +46,7 @@ class Folder:
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.location}/{name}")
+            raise FileExistsError(self.path_of(name))
 
     def remove(self, name: str) -> None:
         """Remove a file or subfolder. This is only for what the caller itself created in this run."""
@@ -51,4 +56,4 @@ class Folder:
         return status.getPath().toString().removeprefix(f"{self.location}/")
 
     def _child(self, name: str) -> JavaObject:
-        return self._path_type(f"{self.location}/{name}")
+        return self._path_type(self.path_of(name))

@@ -10,6 +10,7 @@ from tidebook.defaults import HOME_VENUES, ORDER_SIZES, PROBE_SIZES, PROBES_SINC
 from tidebook.models import anomalies
 from tidebook.operators import archive, liquidity, probes, quotes
 from tidebook.operators.books import BOOK
+from tidebook.operators.distributions import percentiles
 from tidebook.operators.samples import sample_feed
 from tidebook.plans.scans import spread
 from tidebook.plans.staging import staged
@@ -64,7 +65,7 @@ def effective_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_spread_percentiles(spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
     """Estimate each book's typical and worst spread per order size over its whole history."""
     spreads = _sampled_spreads(spark, data_dir, None, sizes)
-    return liquidity.percentiles(spreads, [*BOOK, "order_size"], "spread_pct", count="priced")
+    return percentiles(spreads, [*BOOK, "order_size"], "spread_pct", count="priced")
 
 
 def price_impact_fit(spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:

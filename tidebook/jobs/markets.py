@@ -7,7 +7,7 @@ from tidebook.defaults import LIVE_GROUP
 from tidebook.functions.times import month_of
 from tidebook.operators import rates, trades
 from tidebook.operators.catalog import with_market
-from tidebook.operators.liquidity import percentiles
+from tidebook.operators.distributions import percentiles
 from tidebook.sources.raw import read_group, read_raw
 
 

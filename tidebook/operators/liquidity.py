@@ -1,7 +1,5 @@
 """Liquidity research on the minute samples: across venues, against trades and over time."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,10 +87,3 @@ def price_impact_fit(spreads: DataFrame) -> DataFrame:
         .where("several_sizes")
         .drop("several_sizes")
     )
-
-
-def percentiles(df: DataFrame, keys: Sequence[str], column: str, count: str) -> DataFrame:
-    """Per key: the exact `count` of non-null values, and p50, p90 and p99 from a sketch accurate to 0.01 points."""
-    estimates = F.percentile_approx(column, [0.5, 0.9, 0.99], 10_000)
-    named = [estimates[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))]
-    return df.groupBy(*keys).agg(F.count(column).alias(count), *named)

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.sources.files import Folder
+from tidebook.files import Folder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.app.name": "tidebook",
     "spark.sql.session.timeZone": "UTC",
+    # Parquet keeps statistics for this encoding, so time filters can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job's plans outnumber the default 100 entries, so every micro-batch would compile them anew.

@@ -1,9 +1,12 @@
 """Published tables, which readers only ever see whole.
 
 Spark's overwrite mode empties a folder before it fills it, so a job that stops leaves no table, and it
-cannot rewrite a table from its own rows. Here Spark writes each change to a new `version=...` folder, and
-a small numbered file in `_commits` then names the folder that holds each partition. A stopped job leaves
+cannot rewrite a table from its own rows. Here Spark writes each change to a new folder `_data/version=...`,
+and a small numbered file in `_commits` then names the folder that holds each partition. A stopped job leaves
 the previous commit in force. A table has one writer at a time.
+
+Spark skips folders that start with an underscore, so reading the location directly fails and does not mix
+the versions.
 """
 
 import json
@@ -15,8 +18,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.files import Folder
 from tidebook.plans.staging import new_location, staged, staging_scope
-from tidebook.sources.files import Folder
 from tidebook.sources.layouts import Layout
 
 # How long a superseded version stays readable at least, in seconds.
@@ -53,10 +56,11 @@ class Table:
     def __init__(self, spark: SparkSession, location: str | None, layout: Layout, retention: float = RETENTION):
         self._spark = spark
         self._layout = layout
-        self._root = Folder(spark, location or new_location(spark, layout.name))
+        location = location or new_location(spark, layout.name)
+        self._data = Folder(spark, f"{location}/_data")
+        self._commits = Folder(spark, f"{location}/_commits")
         self._retention = retention
         self._own_versions: dict[tuple[str, str], float] = {}
-        self.location = self._root.location
 
     @classmethod
     def within(cls, spark: SparkSession, folder: str, layout: Layout) -> "Table":
@@ -64,14 +68,14 @@ class Table:
         return cls(spark, f"{folder}/{layout.name}", layout)
 
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
-        """The current rows of the table, or of the given partitions, with the declared schema."""
-        return self._layout.read(self._spark, self.location, self.folders(partitions))
+        """The current rows of the table, or of the given partitions. A table that was never written has none."""
+        return self._layout.read(self._spark, self._data.location, self.folders(partitions))
 
     def folders(self, partitions: Iterable[Sequence] | None = None) -> list[str]:
         """Where the current files are, for tools that read them directly."""
         stored = self._head().folders
         wanted = stored if partitions is None else {_as_text(values) for values in partitions}
-        return [f"{self.location}/{stored[values]}" for values in sorted(wanted) if stored.get(values)]
+        return [self._data.path_of(stored[values]) for values in sorted(wanted) if stored.get(values)]
 
     def partitions(self) -> list[Partition]:
         """Every partition that was written, even if it has no rows."""
@@ -80,19 +84,19 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """The versions that the table does not use. Those of earlier runs are the operator's to expire."""
         current = self._head().versions()
-        return [f"{self.location}/{version}" for version in self._root.glob("version=*") if version not in current]
+        return [self._data.path_of(version) for version in self._data.glob("version=*") if version not in current]
 
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether a micro-batch is in the table already, as it can be when a stream resumes."""
         if batch is None or (last := self._head().batch) is None:
             return False
         if last.stream != batch.stream or last.number > batch.number:
-            raise ValueError(f"{self.location} holds {last}, so it cannot be continued with {batch}")
+            raise ValueError(f"{self._data.location} holds {last}, so it cannot be continued with {batch}")
         return last.number == batch.number
 
     def replace(self, df: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Make `df` the whole table, and return the table as stored."""
-        return self._layout.read(self._spark, self.location, [self._publish(df, {}, batch)])
+        return self._layout.read(self._spark, self._data.location, [self._publish(df, {}, batch)])
 
     def replace_partitions(self, df: DataFrame, partitions: Iterable[Sequence], batch: Batch | None = None) -> None:
         """Replace the partitions that `df` has rows in, and empty the given ones in which it has none."""
@@ -116,10 +120,10 @@ class Table:
         self.merge(rows, lambda stored, new: stored.unionByName(new), batch)
 
     def _head(self) -> _Commit:
-        name = self._root.last("_commits/*.json")
+        name = self._commits.last("*.json")
         if name is None:
             return _Commit(0, {}, None)
-        commit = json.loads(self._root.read_text(name))
+        commit = json.loads(self._commits.read_text(name))
         folders = {tuple(values): folder for values, folder in commit["partitions"]}
         return _Commit(commit["number"], folders, commit["batch"] and Batch(*commit["batch"]))
 
@@ -127,21 +131,21 @@ class Table:
         """Write a new version, commit it on top of the `kept` partitions, and return its location."""
         previous = self._head()
         version = f"version={previous.number + 1:08d}-{uuid.uuid4().hex[:12]}"
-        location = f"{self.location}/{version}"
+        location = self._data.path_of(version)
         try:
             self._layout.write(df, location)
-            written = self._root.glob("/".join([version, *(f"{name}=*" for name in self._layout.partition_by)]))
+            written = self._data.glob("/".join([version, *(f"{name}=*" for name in self._layout.partition_by)]))
             folders = kept | {_values_in(path): path for path in written}
             if self._layout.key:
-                older = [f"{self.location}/{path}" for path in set(folders.values()) - {None, *written}]
-                self._layout.check_key(self._layout.read(self._spark, self.location, [location, *older]))
+                older = [self._data.path_of(path) for path in set(folders.values()) - {None, *written}]
+                self._layout.check_key(self._layout.read(self._spark, self._data.location, [location, *older]))
         except Exception:
-            self._root.remove(version)
+            self._data.remove(version)
             raise
         commit = _Commit(previous.number + 1, folders, batch or previous.batch)
         text = json.dumps({"number": commit.number, "batch": commit.batch, "partitions": list(commit.folders.items())})
-        commit_file = f"_commits/{commit.number:012d}.json"
-        self._root.create_text(commit_file, text)
+        commit_file = f"{commit.number:012d}.json"
+        self._commits.create_text(commit_file, text)
         self._expire_own_versions(in_use=previous.versions() | commit.versions())
         self._own_versions[version, commit_file] = time.monotonic()
         return location
@@ -153,8 +157,8 @@ class Table:
             if version in in_use:
                 self._own_versions[version, commit_file] = now
             elif now - last_used >= self._retention:
-                self._root.remove(commit_file)
-                self._root.remove(version)
+                self._commits.remove(commit_file)
+                self._data.remove(version)
                 del self._own_versions[version, commit_file]
 
 

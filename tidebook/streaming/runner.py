@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidebook.files import Folder
 from tidebook.functions.times import day_of
 from tidebook.plans.scans import spread
 from tidebook.plans.staging import new_location, staging_scope
-from tidebook.sources.files import Folder
 from tidebook.sources.layouts import Layout
 from tidebook.sources.raw import read_raw, stream_raw
 from tidebook.sources.tables import Batch, Table
