@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, arrow_table, assert_rows, rows_of, settings
-from tidebook.plans import blocks, graphs, joins, ranking, staging
+from tidebook.plans import blocks, graphs, joins, ranking, scans, staging
 
 
 @pytest.fixture(autouse=True)
@@ -68,7 +68,8 @@ def test_blocked_windows_equal_a_window_over_each_group(skewed):
 def test_blocks_are_even_however_lumpy_the_column_is(spark):
     lumpy = spark.range(4000).selectExpr("if(id < 3990, id, id * 1000000000000) AS seq")
     sizes = rows_of(blocks.with_block(lumpy, "seq", blocks.block_bounds(lumpy, "seq")).groupBy("block").count())
-    assert len(sizes) == 8 and max(count for _, count in sizes) <= 750
+    assert len(sizes) == scans.useful_tasks(lumpy)
+    assert max(count for _, count in sizes) <= 1.5 * 4000 / len(sizes)
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])

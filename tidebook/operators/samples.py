@@ -9,8 +9,8 @@ history:
 
 1. The feed is cut by `seq` into blocks of about equal size.
 2. Inside a block, the few messages that could be their minute's sample are marked as *cuts*, and the
-   entries between two cuts are reduced to the last one per level. Everything after this step grows with
-   the number of minutes, not with the number of messages.
+   entries between two cuts are reduced to the last one per level. A minute usually has one or two cuts,
+   so the later steps grow with the number of minutes and not with the number of messages.
 3. The levels that each block leaves behind are carried forward to give every block its opening book.
 4. Inside a block again, each level is repeated for the cuts during which it rests, and each cut's book is
    measured where it is, so that the repeated levels are not shuffled.
@@ -57,7 +57,8 @@ def sample_books(
         bounds = block_bounds(messages, "seq")
     # The steps inside a block multiply its rows, so their shuffles name a number of tasks that Spark won't merge.
     tasks = min(len(bounds) + 1, shuffle_partitions(messages))
-    changes = staged(_changes_between_cuts(_mark_cuts(with_block(messages, "seq", bounds).repartition(tasks, *_BLOCK))))
+    blocks = with_block(messages, "seq", bounds).repartition(tasks, *_BLOCK)
+    changes = staged(_changes_between_cuts(_mark_cuts(blocks)))
     opened = changes.unionByName(_opening_levels(changes.drop("seq", "ts"), opening), allowMissingColumns=True)
     levels = _levels_at_cuts(opened.repartition(tasks, *_BLOCK))
     measured = measure(levels, _CUT) if measure else levels
