@@ -38,12 +38,14 @@ DAILY_VOLUME = Layout(
     sort_by=("instrument", "account"),
 )
 
-# Pairs are spread over this many partitions by a hash of both accounts, so a large referrer fills none alone.
-EDGE_BUCKETS = 16
+# A pair is stored in one of `buckets` partitions, by a hash of both accounts, so a large referrer fills none alone.
 REFERRAL_EDGES = Layout(
     "referral_edges",
-    "referrer string, referee string, first_seen timestamp, accruals bigint, fees decimal(38,9), bucket int",
-    partition_by=("bucket",),
+    """
+    referrer string, referee string, first_seen timestamp, accruals bigint, fees decimal(38,9),
+    buckets int, bucket int
+    """,
+    partition_by=("buckets", "bucket"),
     sort_by=referrals.PAIR,
 )
 
@@ -106,23 +108,36 @@ def stream_daily_account_volume(
 
 
 def stream_referral_edges(
-    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int = 16,
 ) -> DataFrame:
-    """Keep each pair of referrer and referee, with first evidence and fees, current in `<output>/referral_edges`."""
+    """Keep each pair of referrer and referee, with first evidence and fees, current in `<output>/referral_edges`.
+
+    A micro-batch rewrites the buckets that its pairs fall into. Raise `buckets` as the table grows; the stored
+    pairs are then dealt out anew before the stream resumes.
+    """
     run = StreamRun(spark, data_dir, output, progress, pace)
     table = run.table(REFERRAL_EDGES)
 
+    def bucketed(pairs: DataFrame) -> DataFrame:
+        return pairs.withColumns({"buckets": F.lit(buckets), "bucket": F.pmod(F.hash(*referrals.PAIR), buckets)})
+
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
         sums = [total(column).alias(column) for column in ("accruals", "fees")]
-        pairs = stored.unionByName(new).groupBy(*referrals.PAIR, "bucket")
-        return pairs.agg(F.min("first_seen").alias("first_seen"), *sums)
+        pairs = stored.unionByName(new).groupBy(*referrals.PAIR)
+        return bucketed(pairs.agg(F.min("first_seen").alias("first_seen"), *sums))
 
     def apply(events: DataFrame, batch: Batch) -> None:
-        bucket = F.pmod(F.xxhash64(*referrals.PAIR), EDGE_BUCKETS)
-        table.merge(referrals.referral_edges(events).withColumn("bucket", bucket), add, batch)
+        table.merge(bucketed(referrals.referral_edges(events)), add, batch)
 
+    if any(int(stored_buckets) != buckets for stored_buckets, _ in table.partitions()):
+        table.replace(bucketed(table.read()))
     run.for_each_batch(REFERRAL_EDGES.name, run.source("referral_events"), apply)
-    return table.read().drop("bucket")
+    return table.read().drop("buckets", "bucket")
 
 
 def stream_cost_of_trade(
