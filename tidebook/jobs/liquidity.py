@@ -80,7 +80,7 @@ def liquidity_anomalies(spark: SparkSession, data_dir: str, threshold: float = a
 
 def swap_quotes(spark: SparkSession, data_dir: str, since: datetime = PROBES_SINCE) -> DataFrame:
     """List the prices that the swap router quoted, by asset, order size and poll."""
-    return probes.quote_probes(read_raw(spark, data_dir, "quote_log"), since)
+    return probes.quote_probes(spread(read_raw(spark, data_dir, "quote_log"), "response"), since)
 
 
 def cost_of_trade(

@@ -29,14 +29,14 @@ def fills_cluster(df: DataFrame) -> bool:
     return estimated_bytes(df) >= df.sparkSession.sparkContext.defaultParallelism * SPLIT_BYTES
 
 
-def spread(df: DataFrame, unique_key: str, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a small input out to all cores. A large one is parallel already and is not shuffled.
+def spread(df: DataFrame, key: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal a small input out to all cores by a varied key. A large one is parallel already and is not shuffled.
 
     A stream has no size of its own, so `sized_like` names a scan of the same files.
     """
     if fills_cluster(df if sized_like is None else sized_like):
         return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, unique_key)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
 
 
 def with_fields(df: DataFrame, record: Column) -> DataFrame:
