@@ -31,7 +31,7 @@ _IS_READABLE = """
 """
 
 # Listed numbers that must not reach Spark's parser: it reads "1,5" as 15, and takes minutes over 1e99999999.
-_UNSAFE_NUMBER = r'[\[,]\s*+(?:"[-+.\deE]++,|",[-+.\d]|"?[-+.\d]++[eE][-+]?\d{4})'
+_UNSAFE_NUMBER = r'[\[,]\s*+(?:"[-+.\deE]++,|",[-+.\d]|"?[-+.\d]++[eE][-+]?0*+\d{4})'
 
 
 def decode_messages(raw: DataFrame) -> DataFrame:
