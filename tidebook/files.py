@@ -37,12 +37,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear with all of its text at once. Fails if the name is taken."""
+    def create(self, name: str, content: bytes) -> None:
+        """Make a new file appear with all of its content at once. Fails if the name is taken."""
         target, draft = self._child(name), self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):

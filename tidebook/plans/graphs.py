@@ -13,9 +13,9 @@ MAX_EXTENSIONS_PER_PATH = 8
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges (src, dst): one row (node, component) per node that has a neighbour.
 
-    The graph is contracted, as in Boruvka's algorithm with hashes for weights, until no edge is left. A star
-    collapses in one pass and a chain shrinks to under half. The labels are then composed from the last and
-    smallest pass back to the first, so the total work is a geometric series.
+    The graph is contracted, as in Boruvka's algorithm with hashes for weights, until no edge is left. A star or
+    a clique collapses in one pass and a chain shrinks to under half. The labels are then composed from the last
+    and smallest pass back to the first, so the total work is a geometric series.
     """
     edges = staged(_without_loops(edges))
     passes = []
@@ -34,11 +34,15 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node crosses its lightest edge, and is labelled after the lightest edge of the node that it finds."""
+    """Each node crosses its lightest edge, and is labelled after the lightest edge of the node that it finds.
+
+    An edge weighs as much as the end with the smaller hash, and is named after it.
+    """
+    src_hash, dst_hash = f"xxhash64({seed}, src)", f"xxhash64({seed}, dst)"
     ends = edges.selectExpr(
         "inline(array(struct(src AS node, dst AS neighbour), struct(dst AS node, src AS neighbour)))",
-        f"xxhash64({seed}, src, dst) AS weight",
-        "src AS label",
+        f"least({src_hash}, {dst_hash}) AS weight",
+        f"if({src_hash} < {dst_hash}, src, dst) AS label",
     )
     lightest = staged(ends.groupBy("node").agg(F.min(F.struct("weight", "label", "neighbour")).alias("edge")))
     crossed = lightest.selectExpr("node", "edge.neighbour AS component")

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.files import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 
@@ -36,12 +38,33 @@ def staged(df: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. Being Parquet, the copy also lets each reader skip columns,
     and gives the optimizer its real size.
     """
-    spark = df.sparkSession
+    return _write(df, _scoped_location(df.sparkSession))
+
+
+def staged_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `build` returns, and then remove what it staged on the way."""
+    location = _scoped_location(spark)
+    with staging_scope():
+        return _write(build(), location)
+
+
+def _scoped_location(spark: SparkSession) -> str:
     location = new_location(spark, "stage")
     if scope := _scope.get():
         parent, _, name = location.rpartition("/")
         scope.callback(Folder(spark, parent).remove, name)
-    df.write.parquet(location)
+    return location
+
+
+def _write(df: DataFrame, location: str) -> DataFrame:
+    """Nothing reads the plan's shuffles again, so their files go now and not at some later garbage collection."""
+    spark = df.sparkSession
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(location)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
     return spark.read.schema(df.schema).parquet(location)
 
 

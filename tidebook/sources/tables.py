@@ -145,7 +145,7 @@ class Table:
         commit = _Commit(previous.number + 1, folders, batch or previous.batch)
         text = json.dumps({"number": commit.number, "batch": commit.batch, "partitions": list(commit.folders.items())})
         commit_file = f"{commit.number:012d}.json"
-        self._commits.create_text(commit_file, text)
+        self._commits.create(commit_file, text.encode())
         self._expire_own_versions(in_use=previous.versions() | commit.versions())
         self._own_versions[version, commit_file] = time.monotonic()
         return location
