@@ -4,7 +4,8 @@ Every document is factored against every block that can give it a long factor. B
 that the others need not be visited:
 
 1. A window's anchor is the smallest hash of a few consecutive words in it, so equal windows have equal anchors.
-   Consecutive windows with one anchor are a passage. A passage whose anchor occurs only once is new text.
+   The consecutive windows around one occurrence of an anchor are a passage. If no other passage has that anchor,
+   it is new text.
 2. A task factors its documents against each other, which settles most copies of frequent text without a shuffle.
 3. The other passages with a shared anchor go to that anchor's block, where they are both reference and input.
 4. Factors of a window's length or more are the duplicate spans.
@@ -43,9 +44,6 @@ ANCHOR_WORDS = 8
 MAX_BLOCK_PASSAGES = 4096
 MAX_HOT_ANCHORS = 2**20
 
-# Periodic text keeps one anchor throughout, so passages are also cut at every multiple of this many words.
-MAX_PASSAGE_WINDOWS = 1024
-
 # A document's identity and order.
 KEY = ["id", "crc"]
 
@@ -85,18 +83,16 @@ class _Shape:
         if self.anchor_words < 1:
             raise ValueError("Windows and anchors need at least one word")
 
-    def anchors(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Where each window begins, and its anchor."""
-        windows = window_starts(words, self.window)
-        grams = gram_hashes(words.hashes(), self.anchor_words).view(np.int64)
-        return windows, slide(grams, self.window - self.anchor_words + 1, np.minimum)[windows]
-
+    def passages(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each window begins, its anchor, and the offsets at which the windows are cut into passages.
 
-def _passages(words: Words, windows: np.ndarray, routes: np.ndarray) -> np.ndarray:
-    """The offsets at which some windows are cut into passages: consecutive windows of one text and route."""
-    owners = words.owners[windows]
-    lap = (windows - words.offsets[owners]) // MAX_PASSAGE_WINDOWS
-    return runs(routes, owners, lap, windows - np.arange(len(windows)))
+        A passage also ends where its anchor enters the window once more, so equal windows are never in the same one.
+        """
+        windows, grams_per_window = window_starts(words, self.window), self.window - self.anchor_words + 1
+        grams = gram_hashes(words.hashes(), self.anchor_words).view(np.int64)
+        anchors = slide(grams, grams_per_window, np.minimum)[windows]
+        entries = np.cumsum(grams[windows + grams_per_window - 1] == anchors)
+        return windows, anchors, runs(anchors, entries, words.owners[windows])
 
 
 def _without_repeats(documents: DataFrame, shape: _Shape, max_block_passages: int) -> DataFrame:
@@ -132,9 +128,8 @@ def _shared_passages(texts: DataFrame, shape: _Shape, max_block_passages: int) -
     def list_passages(batches: Batches) -> Batches:
         for batch in text_chunks(batches):
             words = Words.of(batch["text"])
-            windows, anchors = shape.anchors(words)
-            firsts = _passages(words, windows, anchors)[:-1]
-            yield pa.record_batch({**_located(batch, words, windows[firsts]), "anchor": anchors[firsts]})
+            windows, anchors, bounds = shape.passages(words)
+            yield pa.record_batch({**_located(batch, words, windows[bounds[:-1]]), "anchor": anchors[bounds[:-1]]})
 
     def find() -> DataFrame:
         passages = staged(map_batches(on_all_cores(texts), list_passages, "id long, crc int, start int, anchor long"))
@@ -155,17 +150,17 @@ def _factor_documents(batches: Batches, shape: _Shape, hot: Broadcast, slices: i
         starts, lengths = long_factors(words, _places(batch), shape.window)
         yield _spans(batch, words, starts, lengths)
 
-        windows, routes = shape.anchors(words)
-        bounds = _passages(words, windows, routes)
+        windows, routes, bounds = shape.passages(words)
+        passages = np.arange(len(bounds) - 1).repeat(np.diff(bounds))
         listed = batch["starts"].flatten().to_numpy() + words.offsets[:-1].repeat(batch["starts"].value_lengths())
-        is_shared = np.isin(windows[bounds[:-1]], listed).repeat(np.diff(bounds))
+        is_shared = np.isin(windows[bounds[:-1]], listed)[passages]
         is_open = is_shared & ~covered(len(words.starts), starts, lengths - shape.window + 1)[windows]
-        windows, routes = windows[is_open], routes[is_open]
+        windows, routes, passages = windows[is_open], routes[is_open], passages[is_open]
 
         is_hot = hot.value.searchsorted(routes) < hot.value.searchsorted(routes, "right")
         if is_hot.any():
             routes[is_hot] = gram_hashes(words.hashes(), shape.window).view(np.int64)[windows[is_hot]]
-        bounds = _passages(words, windows, routes)
+        bounds = runs(passages, routes, windows - np.arange(len(windows)))
         firsts, lengths = windows[bounds[:-1]], np.diff(bounds) + shape.window - 1
         sizes = words.ends[firsts + lengths - 1] - words.starts[firsts]
         located = _located(batch, words, firsts)
