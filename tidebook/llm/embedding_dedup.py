@@ -48,8 +48,11 @@ def group_embeddings(vectors: DataFrame, by: str | None = "label", descent: Desc
         F.xxhash64(group, F.size(vector)).alias("block"),
         vector.alias("vector"),
     )
-    distinct = rows.where("digest IS NOT NULL").groupBy("digest", "block")
-    distinct = distinct.agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    distinct = (
+        rows.where("digest IS NOT NULL")
+        .groupBy("digest", "block")
+        .agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    )
     nodes = staged(distinct.withColumn("node", F.monotonically_increasing_id()))
     recalls = []
 

@@ -70,9 +70,9 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
 
 
 def poisson_cdf(rate: float) -> tuple[int, np.ndarray]:
-    """The least likely enough count, and the cumulative probabilities from it on.
+    """The least count that can be drawn, and the cumulative probabilities from it on.
 
-    They span ten standard deviations to each side, beyond which no 52-bit draw can fall. Logarithms keep large
+    They span ten standard deviations to each side of the mean, beyond which no 52-bit draw can fall. Logarithms keep large
     rates from underflowing.
     """
     reach = 10 * math.sqrt(rate) + 20

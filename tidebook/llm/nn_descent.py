@@ -10,7 +10,7 @@ while the graph lacks too many of their links.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -191,10 +191,8 @@ def _best(edges: DataFrame, descent: Descent) -> DataFrame:
 def _probe_links(nodes: DataFrame, descent: Descent) -> DataFrame:
     """All links of the probes, by comparing them with every node of their blocks."""
     sample = bounded_sample(nodes, "vector", descent.probes).toArrow().sort_by("block")
-    probes = {
-        sample["block"][run.start].as_py(): (sample["node"][run].to_numpy(), _units(sample["vector"][run].combine_chunks()))
-        for run in slices(runs(sample["block"].to_numpy()))
-    }
+    blocks, vectors = sample["block"].to_numpy(), sample["vector"].combine_chunks()
+    probes = {blocks[run.start]: (sample["node"][run].to_numpy(), _units(vectors[run])) for run in slices(runs(blocks))}
     shared = nodes.sparkSession.sparkContext.broadcast(probes)
 
     def compare(batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
@@ -218,7 +216,7 @@ def _recall(links: DataFrame, expected: DataFrame) -> float:
     return shares.select(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
 
 
-def _edges(df: DataFrame, compare) -> DataFrame:
+def _edges(df: DataFrame, compare: Callable[[Batches], Iterator[tuple[np.ndarray, ...]]]) -> DataFrame:
     """Run a function that yields the columns of a few edges at a time, and gather them into batches."""
 
     def gather(batches: Batches) -> Batches:

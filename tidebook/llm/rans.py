@@ -121,7 +121,8 @@ def decode_block(block: bytes, table: FrequencyTable, start: int = 0, stop: int
         (hungry,) = (states < STATE_FLOOR).nonzero()
         bounds = hungry.searchsorted(first_lanes)
         served = bounds[1:] - bounds[:-1]
-        states[hungry] = states[hungry] << 32 | words[(cursors - bounds[:-1]).repeat(served) + np.arange(len(hungry))]
+        places = (cursors - bounds[:-1]).repeat(served) + np.arange(len(hungry))
+        states[hungry] = states[hungry] << 32 | words.take(places, mode="clip")
         cursors += served
     if [zlib.crc32(segment) for segment in grid] != checkpoints["checksum"].tolist():
         raise CorruptBlockError("The decoded ids do not match their checksum")

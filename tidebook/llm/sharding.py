@@ -10,7 +10,7 @@ on the nodes' counts, and a row needs only its rank on the ring to find its shar
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.llm.frames import hide_others, reveal
@@ -34,18 +34,14 @@ def assign_shards(
     nodes = shards * virtual_nodes
     if shards < 1 or not 1 <= nodes <= MAX_RING_NODES or slack < 0:
         raise ValueError(f"The ring needs 1 to {MAX_RING_NODES} virtual nodes and a slack that is not negative")
-    placed = hide_others(rows, key.lower()).withColumn("_position", _position(F.lit("key"), F.col(key)))
+    placed = hide_others(rows)
     tie_break = F.xxhash64(*(F.col(name).cast("string") for name in placed.columns))
-    placed = placed.withColumns({"_tie": tie_break, "_ring": F.lit(0)})
-    ranked = rank_within(placed.withColumnRenamed(key, "_key"), ["_ring"], ["_position", "_tie"])
+    placed = placed.withColumns({"ring": F.lit(0), "position": key_position(placed[rows.columns.index(key)])})
+    ranked = rank_within(placed, ["ring"], ["position", tie_break])
     total = ranked.count()
 
-    ring = rows.sparkSession.range(nodes, numPartitions=1).select(
-        _position(F.col("id") % shards, F.floor(F.col("id") / shards)).alias("position"),
-        (F.col("id") % shards).cast("int").alias("shard"),
-    )
-    arcs = _arcs(ring)
-    arrivals = _locate(ranked.select("_position"), F.col("_position"), arcs, RING_SIZE // nodes)
+    arcs = _arcs(ring_nodes(rows.sparkSession, shards, virtual_nodes))
+    arrivals = _locate(ranked.select("position"), F.col("position"), arcs, RING_SIZE // nodes)
     loads = arcs.join(arrivals.groupBy("node").count(), "node", "left").fillna({"count": 0})
     if slack:
         capacities = [math.ceil((1 + slack) * total / shards)] * shards
@@ -54,9 +50,19 @@ def assign_shards(
 
     rank = F.col("place") - 1
     granted = _locate(ranked, rank, _grants(loads, capacities), total // nodes + 1)
-    granted = granted.select(*ranked.columns[:-2], "shard", (F.col("first_slot") + rank - F.col("low")).alias("_slot"))
-    granted = granted.withColumnsRenamed({"shard": "_shard"}).withColumnRenamed("_key", key)
-    return reveal(granted, rows.columns, shard=F.col("_shard"), slot=F.col("_slot"))
+    return reveal(granted, rows.columns, shard=F.col("shard"), slot=F.col("first_slot") + rank - F.col("low"))
+
+
+def key_position(key: Column) -> Column:
+    """Where on the ring a key lies."""
+    return _position(F.lit("key"), key)
+
+
+def ring_nodes(spark: SparkSession, shards: int, virtual_nodes: int) -> DataFrame:
+    """Rows (position, shard). A shard's positions do not depend on the number of shards."""
+    shard = (F.col("id") % shards).cast("int")
+    nodes = spark.range(shards * virtual_nodes, numPartitions=1)
+    return nodes.select(_position(shard, F.floor(F.col("id") / shards)).alias("position"), shard.alias("shard"))
 
 
 def _position(*columns: Column) -> Column:
@@ -109,9 +115,7 @@ def _grants(loads: DataFrame, capacities: list[int]) -> DataFrame:
         )
 
     lap = loads.agg(F.array_sort(F.collect_list(F.struct("node", "shard", "count"))).alias("nodes"))
-    second_lap = F.transform(
-        F.array_distinct("nodes.shard"), lambda shard, i: F.struct(i.alias("node"), shard.alias("shard"), zero.alias("count"))
-    )
+    second_lap = F.expr("transform(array_distinct(nodes.shard), (shard, node) -> struct(node, shard, 0L AS count))")
     no_grants = F.array().cast("array<struct<low: long, high: long, shard: int, first_slot: long>>")
     start = state(zero, zero, F.array_repeat(zero, len(capacities)), no_grants)
     return lap.select(F.inline(F.aggregate(F.concat("nodes", second_lap), start, visit)["grants"]))

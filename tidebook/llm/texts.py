@@ -8,9 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The bytes that separate words, and a pattern for the words between them.
+# The bytes that separate words.
 WHITESPACE = b" \t\n\v\f\r"
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # How much text a task works on at a time. Its arrays take some 30 times as much memory.
 CHUNK_BYTES = 2**20
