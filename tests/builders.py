@@ -41,6 +41,13 @@ def nested(
     return json.dumps({"type": "partial" if snapshot else "update", "market": market, "data": body})
 
 
+def order(kind: str = "open", **fields) -> dict:
+    """An order-level payload, without the fields that are None."""
+    terms = {"orderId": "7", "side": "buy", "account": "acc", "price": "1.5", "size": "2"}
+    message = {"type": kind, "market": "M/Q", "timestamp": iso(START), **terms, **fields}
+    return {name: value for name, value in message.items() if value is not None}
+
+
 def feed(payloads: Iterable[str | dict], first_seq: int = 1, **columns) -> list[dict]:
     """Landed messages in the given order."""
     defaults = {"venue": "home_perps", "channel": "level2", "topic": "topic", "received_at": START}

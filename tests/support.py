@@ -6,17 +6,24 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidebook.definitions import definition_sql
 from tidebook.sources.schemas import RAW_SCHEMAS
 
+# The columns and types that users of each job rely on.
+RESULT_SCHEMAS = dict(
+    line.split(": ", 1) for line in Path(__file__).with_name("result_schemas.txt").read_text().splitlines()
+)
+
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
@@ -76,7 +83,13 @@ def assert_rows(actual: DataFrame | list[tuple], expected: Iterable[tuple]) -> N
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def assert_has_declared_schema(result: DataFrame, name: str) -> None:
+    if name in RESULT_SCHEMAS:
+        assert result.schema.simpleString() == StructType.fromDDL(RESULT_SCHEMAS[name]).simpleString(), result.dtypes
+
+
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+    assert_has_declared_schema(result, name)
     expected = query(data_dir, definition_sql(name))
     assert result.columns == expected.column_names, f"found {result.columns}, expected {expected.column_names}"
     assert_rows(result, rows_of(expected))
@@ -94,6 +107,25 @@ def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def written_rows() -> Iterator[list[pa.Table]]:
+    """The rows of all Parquet files that are staged or published inside the block, write by write."""
+    writes = []
+
+    def recording(write):
+        def record(writer: DataFrameWriter, path: str, **options) -> None:
+            write(writer, path, **options)
+            if files := [pq.ParquetFile(file).read() for file in Path(urlparse(path).path).rglob("part-*.parquet")]:
+                writes.append(pa.concat_tables(files))
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+        yield writes
+
+
 # Settings under which small inputs take the paths that large ones do: no broadcasts and many tasks.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

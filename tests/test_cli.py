@@ -8,7 +8,7 @@ from tests.builders import MARKETS, fill, referral
 from tests.support import rows_of
 from tidebook import cli
 from tidebook.sources.layouts import Layout
-from tidebook.sources.tables import Table
+from tidebook.sources.publications import Publication
 
 
 @pytest.fixture(autouse=True)
@@ -37,7 +37,7 @@ def test_a_result_can_be_filtered_and_saved(spark, lake, tmp_path):
     saved = str(tmp_path / "saved")
     options = ["--as-of", "2022-03-10T08:00", "--where", "account = 'm'", "--save-to", saved]
     cli.main(["volume_by_account", lake.folder, *options])
-    assert rows_of(Table(spark, saved, Layout("saved", "account string, trades_count bigint")).read()) == [("m", 1)]
+    assert rows_of(Publication(spark, saved, Layout("saved", "account string, trades_count bigint")).read()) == [("m", 1)]
 
 
 def test_a_stream_runs_and_shows_its_table(lake, tmp_path, capsys):

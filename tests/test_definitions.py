@@ -2,12 +2,18 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.types import StructType
 
-from tests.support import assert_matches_definition, settings
+from tests.support import AS_IF_LARGE, Lake, assert_matches_definition, settings, written_rows
 from tidebook.cli import find_jobs
 from tidebook.definitions import SQL_FILES
+from tidebook.sources.schemas import RAW_SCHEMAS
 
 JOBS = find_jobs()
 
@@ -44,11 +50,12 @@ def test_job_matches_its_definition_with_plans_that_scale(spark, data_dir, writt
 
 
 @pytest.mark.parametrize(
-    ("name", "parser"),
-    [("slippage_matrix", "from_json("), ("trade_tape_from_archive", "parseJson"), ("swap_quotes", "parseJson")],
+    ("name", "document"),
+    [("slippage_matrix", "payload"), ("trade_tape_from_archive", "payload"), ("swap_quotes", "response")],
 )
-def test_filters_do_not_repeat_the_parsing_of_payloads(spark, data_dir, name, parser):
-    assert plan_of(JOBS[name](spark, data_dir).dropna()).count(parser) == 1
+def test_filters_do_not_repeat_the_parsing_of_payloads(spark, data_dir, name, document):
+    parsed = re.findall(r'\{"values":\[, (?:regexp_replace\()?(\w+)', plan_of(JOBS[name](spark, data_dir).dropna()))
+    assert parsed.count(document) == 1
 
 
 def test_a_report_reads_only_its_columns_and_its_period(spark, data_dir):
@@ -56,3 +63,45 @@ def test_a_report_reads_only_its_columns_and_its_period(spark, data_dir):
         plan = plan_of(JOBS["volume_by_owner"](spark, data_dir))
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(ts,[^]]*LessThan\(ts,", plan)
     assert "maker_order_id" not in plan and "open_orders" not in plan
+
+
+def test_accounts_are_valued_without_a_shuffle(spark, data_dir):
+    for name in ("account_valuation", "account_health", "liquidation_distance"):
+        assert "hashpartitioning" not in plan_of(JOBS[name](spark, data_dir))
+
+
+@pytest.mark.parametrize("name", ["maker_depth_by_minute", "top_maker_depth", "maker_league"])
+def test_maker_jobs_stage_their_messages_once_however_small_a_broadcast_must_be(spark, data_dir, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}), written_rows() as writes:
+        JOBS[name](spark, data_dir)
+    assert sum("ts" in table.column_names and "account" not in table.column_names for table in writes) == 1
+
+
+@pytest.fixture(scope="module")
+def rough_dir(spark, data_dir, tmp_path_factory) -> str:
+    """The tables with a third of their rows on one key, and with nulls in a seventh of the fields that allow them."""
+    lake, rng = Lake(spark, tmp_path_factory.mktemp("rough")), np.random.default_rng(0)
+    for name, schema in RAW_SCHEMAS.items():
+        table = pq.read_table(f"{data_dir}/{name}.parquet")
+        for field in StructType.fromDDL(schema) if name != "markets" else ():
+            column = table[field.name]
+            if field.name in ("maker", "referrer", "owner", "symbol", "liquidator"):
+                column = pc.if_else(rng.random(len(table)) < 1 / 3, column.drop_null()[0], column)
+            if field.nullable:
+                column = pc.if_else(rng.random(len(table)) < 1 / 7, pa.scalar(None, column.type), column)
+            table = table.set_column(table.column_names.index(field.name), field.name, column)
+        lake.land(name, table)
+    return lake.folder
+
+
+@pytest.mark.parametrize(
+    "name",
+    """
+    balance_ranking cohort_retention cost_of_trade depth_history hourly_candles linked_account_groups
+    liquidator_ranking maker_league referral_downlines referrer_statement refresh_funding_rates resting_orders
+    self_trade_volume stream_daily_account_volume stream_maker_depth trade_legs volume_by_referrer worst_performers
+    """.split(),
+)
+def test_job_matches_its_definition_on_rough_tables_with_salted_joins(spark, rough_dir, name):
+    with settings(spark, AS_IF_LARGE):
+        assert_matches_definition(JOBS[name](spark, rough_dir), name, rough_dir)

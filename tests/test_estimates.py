@@ -186,8 +186,19 @@ def test_anomalies_are_the_planted_droughts_and_nothing_else(lake):
     deep = [book(minute, "DEEP", **{"size": 1000, **planted.get(minute, {})}) for minute in range(90)]
     always_poor = [book(minute, "POOR", 1, gap=20) for minute in range(90)]
     never_offered = [book(minute, "BIDS-ONLY", 1, asks=False) for minute in range(90)]
-    lake.land("feed_messages", feed(deep + always_poor + never_offered))
-    assert lake.run(liquidity.liquidity_anomalies, "symbol", "minute", "reason") == [
+    lake.land("feed_messages", feed([*deep, *always_poor, *never_offered, book(0, "NEW", 5)]))
+    scored = lake.run(liquidity.liquidity_anomalies, "symbol", "minute", "reason", "samples", "score")
+    assert len(scored) == 271 and ("NEW", at(0), None, 1, 0.0) in scored
+    assert [row[:3] for row in scored if row[2]] == [
         ("DEEP", at(60 * minute), reason)
         for minute, reason in [(20, "thin"), (40, "wide"), (50, "thin_and_wide"), (60, "one_sided")]
     ]
+
+
+def test_the_smallest_spread_is_a_point_of_the_fit_and_no_spread_is_none(lake):
+    tiny = flat(0, [("1000000", 1)], [("1000000.00000001", 1)], market="TINY")
+    crossed_to_zero = flat(0, [("0.3", 1000), ("0.1", 10**7)], [("0.16", 6250), ("0.17", 0)], market="ZERO")
+    locked = flat(0, [("0.7", 10**7)], [("0.7", 10**7)], market="LOCKED")
+    lake.land("feed_messages", feed([tiny, crossed_to_zero, locked]))
+    ((symbol, points, spread),) = lake.run(liquidity.price_impact_fit, "symbol", "points", "spread_at_10k_pct")
+    assert (symbol, points) == ("TINY", 5) and spread == pytest.approx(1e-12, rel=1e-9, abs=0)

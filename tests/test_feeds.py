@@ -1,21 +1,21 @@
 """Decoding raw messages. The payloads, including the deliberately broken ones, are made up for the tests."""
 
+import json
 from decimal import Decimal
 
-from tests.builders import START, at, feed, flat, iso, nested
+from tests.builders import START, at, feed, flat, nested, order
 from tests.support import assert_rows, rows_of, utc
 from tidebook.jobs import archive, books
-from tidebook.operators.archive import split_for_archive
+from tidebook.operators.archive import with_archive_status
+from tidebook.sources.publications import Publication
 from tidebook.sources.raw import read_feed
-from tidebook.sources.tables import Table
+from tidebook.streaming.archives import stream_normalize_feeds
 
 UPDATE = '{"type":"l2update","market":"M","timestamp":"2022-09-07T10:00:00.000Z","bids":[["1","2"]],"asks":[]}'
 
 
-def order(kind: str = "open", **fields) -> dict:
-    terms = {"orderId": "7", "side": "buy", "account": "acc", "price": "1.5", "size": "2"}
-    message = {"type": kind, "market": "M/Q", "timestamp": iso(START), **terms, **fields}
-    return {name: value for name, value in message.items() if value is not None}
+def with_repeated_key(message: dict) -> str:
+    return json.dumps(message).replace("{", '{"x": 1, "x": 2, ')
 
 
 def trade(number: str, **fields) -> dict:
@@ -48,12 +48,37 @@ def test_spelling_of_a_payload_does_not_matter(lake):
     assert lake.run(books.normalize_l2_feeds, "symbol", "bids", "ts") == [("M", [(1, 2)], START)] * len(spellings)
 
 
+def test_unrelated_fields_never_cost_a_message_in_batch_or_stream(lake):
+    extras = ['"tags":["1,2"]', '"sigs":["3e1234ab"]', '"note":"a, 5e2022"', '"x":1,"x":2', '"huge":[1e99999999]']
+    extras += [r'"quoted":"\"7\\"']
+    payloads = [UPDATE.replace("{", f"{{{extra},") for extra in extras]
+    payloads += [UPDATE.replace('["1","2"]', level) for level in ("[0.0001e4,2.000000000000]", f"[1{'0' * 120}e-120,2]")]
+    lake.land("feed_messages", feed([*payloads, UPDATE.replace('"2"', "0e100")]))
+    for job in (books.normalize_l2_feeds, stream_normalize_feeds):
+        assert [bids for _, bids in lake.run(job, "seq", "bids")] == [[(1, 2)]] * len(payloads) + [[(1, 0)]]
+
+
+def test_orders_keep_every_digit_and_follow_the_rule_of_book_levels(lake):
+    long_id = "340282366920938463463374607431768211455"
+    bare = json.dumps(order(orderId=int(long_id), price="bare")).replace('"bare"', "1.23456789012345678e9")
+    listed = with_repeated_key(order("l3snapshot", bids=["bare"], asks=[])).replace('"bare"', bare)
+    unreadable = [order(price=-5), order(size=-1), order(price=0), order(price="1.123456789"), order(orderId=True)]
+    lake.land("feed_messages", feed([bare, listed, order(size=0), *unreadable], channel="level3"))
+    assert lake.run(archive.order_deltas_from_archive, "seq", "order_id", "price", "amount") == [
+        (1, long_id, Decimal("1234567890.12345678"), 2),
+        (2, long_id, Decimal("1234567890.12345678"), 2),
+        (3, "7", 1.5, 0),
+    ]
+
+
 def test_unreadable_messages_are_left_out_whole(lake):
     not_objects = ["", "null", "[]", f"[{UPDATE}]", f"{UPDATE} x", UPDATE * 2, UPDATE + "}", UPDATE.replace('"', "'")]
     cut_off = [UPDATE[:length] for length in range(1, len(UPDATE))]
     entries = ['["1"]', '["1","2","3"]', '["n/a","2"]', '["1",null]', "[true,2]", '["1,5","2"]']
     entries += ['["","2"]', '["NaN",1]', "[1,-2]", "[0,2]", "[1e10,2]", "7", "null", '{"price":1}']
     entries += ['[",5","2"]', "[1e99999999,2]", '[1,"1e-99999999"]', "[" * 5000 + "]" * 5000]
+    entries += ["[1.123456789,2]", "[1,4e-7]", "[01,2]", "[1.,2]", '["1e","2"]', '[".","2"]']
+    not_objects += [UPDATE + ',"more":{}', UPDATE.replace("{", "{1:2,")]
     bad_entries = [UPDATE.replace('"asks":[]', f'"asks":[[3,4],{entry}]') for entry in entries]
     bad_fields = [
         UPDATE.replace(old, new)
@@ -83,10 +108,11 @@ def test_level_log_counts_through_both_sides_and_keeps_empty_messages(lake):
 
 
 def test_archive_keeps_known_types_unchecked_and_logs_the_rest(spark, lake):
-    payloads = [order(price="n/a"), order("fill"), order("Open"), order(market=5)]
+    payloads = [order(price="n/a"), with_repeated_key(order("fill")), order("Open"), order(market=5)]
     payloads += [{"request": order()}, '{"type":"open"']
     lake.land("feed_messages", feed(payloads, channel="level3") + feed([order()], first_seq=9))
-    kept, skipped = split_for_archive(read_feed(spark, lake.folder), "level3")
+    messages = with_archive_status(read_feed(spark, lake.folder), "level3")
+    kept, skipped = messages.where("status = 'archived'"), messages.where("status = 'skipped'")
     assert rows_of(kept.select("seq", "market")) == [(1, "M/Q"), (2, "M/Q")]
     assert rows_of(skipped.select("seq", "type")) == [(3, "Open"), (4, "open"), (5, None), (6, None)]
 
@@ -116,8 +142,8 @@ def test_order_deltas_and_their_malformed_messages(spark, lake, tmp_path):
         (3, 1, "M/Q", True, "asks", "8", "acc", 1.5, 2),
         (4, 0, "", True, None, None, None, None, None),
     ]
-    assert ("2022-09-07", "M/Q") in Table.within(spark, str(tmp_path), archive.DELTAS).partitions()
-    assert rows_of(Table.within(spark, str(tmp_path), archive.MALFORMED).read().select("seq", "problem")) == [
+    assert (tmp_path / "deltas/version=current/day=2022-09-07/symbol=M%2FQ").exists()
+    assert rows_of(Publication.within(spark, str(tmp_path), archive.MALFORMED).read().select("seq", "problem")) == [
         (6, "unreadable order"),
         (7, "unreadable order"),
         (8, "missing list"),
@@ -130,7 +156,8 @@ def test_order_deltas_and_their_malformed_messages(spark, lake, tmp_path):
 def test_trade_tape_takes_the_first_readable_sighting(lake):
     catch_up = [trade("1", price="9"), 5, trade("2", size=None), trade("2", price="3")]
     catch_up += [trade("2"), trade("3", market=None), trade("4", price="1e2147483647")]
-    payloads = [trade("1", price="n/a"), trade("1"), {"type": "recent_trades", "trades": catch_up}, trade("01")]
+    payloads = [trade("1", price="n/a"), trade("1"), with_repeated_key({"type": "recent_trades", "trades": catch_up})]
+    payloads += [trade("01")]
     lake.land("feed_messages", feed(payloads, channel="trades"))
     assert lake.run(archive.trade_tape_from_archive, "trade_id", "price", "sightings", "recovered") == [
         ("01", 1.5, 1, False),

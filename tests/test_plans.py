@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, arrow_table, assert_rows, rows_of, settings
+from tests.support import AS_IF_LARGE, arrow_table, assert_rows, rows_of, settings, written_rows
 from tidebook.plans import blocks, graphs, joins, ranking, scans, staging
 
 
@@ -105,7 +105,13 @@ def tangle_with_a_tail(rng: random.Random) -> list[tuple[int, int]]:
     return [(rng.randrange(80), rng.randrange(200)) for _ in range(1200)] + [(0, -1), (-1, -2), (-2, -3), (-3, -4)]
 
 
-@pytest.mark.parametrize("graph", [chain_into_a_hub, tangle_with_a_tail])
+def deep_bushy_tree(rng: random.Random) -> list[tuple[int, int]]:
+    """A chain of 40 leads to a hub with 1,000 children, under which 3,000 more nodes hang at random."""
+    edges = [(n, n + 1) for n in range(40)] + [(40, n) for n in range(100, 1100)]
+    return edges + [(rng.randrange(100, n), n) for n in range(1100, 4100)]
+
+
+@pytest.mark.parametrize("graph", [chain_into_a_hub, tangle_with_a_tail, deep_bushy_tree])
 def test_reach_by_level_equals_a_search_from_every_node(spark, graph):
     edges = graph(random.Random(2))
     neighbours = defaultdict(set)
@@ -114,7 +120,10 @@ def test_reach_by_level_equals_a_search_from_every_node(spark, graph):
     counts = Counter(
         (node, level) for node in neighbours for level in distances_from(node, neighbours).values() if level
     )
-    assert_rows(graphs.reach_by_level(edge_table(spark, edges)), [(*key, count) for key, count in counts.items()])
+    with written_rows() as writes:
+        assert_rows(graphs.reach_by_level(edge_table(spark, edges)), [(*key, count) for key, count in counts.items()])
+    if graph is deep_bushy_tree:
+        assert sum(map(len, writes)) < 3 * (len(edges) + len(counts)) < counts.total() / 5
 
 
 def test_a_scope_removes_only_what_was_staged_inside_it(spark):

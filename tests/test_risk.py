@@ -7,7 +7,7 @@ import pytest
 from tests.builders import MARKETS, QUOTE, RETIRED, A, B, C, account
 from tests.support import assert_rows, rows_of, utc
 from tidebook.jobs import risk
-from tidebook.sources.tables import Table
+from tidebook.sources.publications import Publication
 
 
 @pytest.fixture(autouse=True)
@@ -94,5 +94,5 @@ def test_a_new_snapshot_replaces_the_table_and_its_csv_copy(spark, lake, tmp_pat
     for hour in (10, 11):
         risk.positions_snapshot(spark, lake.folder, str(tmp_path), utc(f"2022-09-08 {hour}:00"))
     for layout in (risk.POSITIONS, risk.csv_copy(risk.POSITIONS)):
-        stored = Table.within(spark, str(tmp_path), layout).read()
+        stored = Publication.within(spark, str(tmp_path), layout).read()
         assert rows_of(stored.select("account", "ts")) == [("a", utc("2022-09-08 11:00"))]

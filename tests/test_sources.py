@@ -9,15 +9,17 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.builders import MARKETS, feed, fill, flat
-from tests.support import AS_IF_LARGE, arrow_table, assert_rows, rows_of, settings, utc
+from tests.support import AS_IF_LARGE, arrow_table, assert_rows, rows_of, settings, utc, written_rows
 from tidebook.jobs import charts, history, loads
-from tidebook.sources.dumps import read_database
-from tidebook.sources.layouts import DuplicateKeyError, Layout
+from tidebook.sources import tables
+from tidebook.sources.dumps import read_database, read_dump
+from tidebook.sources.layouts import DuplicateKeyError, Layout, sum_of_changes
+from tidebook.sources.publications import Publication
+from tidebook.sources.schemas import PERP_FILLS
 from tidebook.sources.tables import Batch, Table
 
 NUMBERS = Layout("numbers", "id bigint, part string", partition_by=("part",), key=("id",))
@@ -74,8 +76,8 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path)
 def test_reading_the_location_directly_cannot_mix_versions(spark, tmp_path):
     for _ in range(2):
         Table(spark, str(tmp_path), NUMBERS).replace(numbers(spark, 0, 1))
-    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
-        spark.read.parquet(str(tmp_path))
+    with pytest.raises(Exception, match="read-this-folder-through"):
+        spark.read.schema(NUMBERS.schema).parquet(str(tmp_path)).collect()
     assert spark.read.parquet(*Table(spark, str(tmp_path), NUMBERS).folders()).count() == 1
 
 
@@ -92,6 +94,34 @@ def test_append_checks_the_key_and_applies_a_batch_once(spark, tmp_path):
     assert rows_of(table.read()) == [(0, "x/y"), (1, "x/y")]
 
 
+def test_appends_are_folded_without_rewriting_the_large_old_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    table = Table(spark, str(tmp_path), Layout("counts", "id bigint, count bigint", fold=sum_of_changes("count")))
+    table.append(spark.range(5000, numPartitions=1).withColumn("count", F.lit(1)))
+    with written_rows() as writes:
+        for key, change in [(0, -1), (1, 1), (1, 1), (-1, 5), (-1, -5), (2, 1)]:
+            table.append(spark.range(key, key + 1, numPartitions=1).withColumn("count", F.lit(change)))
+    assert len(table.folders()) <= 3 and sum(map(len, writes)) < 20
+    assert rows_of(table.read().where("id < 4")) == [(1, 3), (2, 2), (3, 1)]
+
+
+def test_a_plain_reader_of_a_publication_gets_exactly_the_current_rows(spark, tmp_path):
+    layout = Layout("numbers", "id bigint, part string", "csv")
+    for start in range(3):
+        Publication(spark, str(tmp_path), layout).replace(numbers(spark, start, start + 1))
+    for folder in (tmp_path, tmp_path / "version=current"):
+        assert rows_of(spark.read.csv(str(folder), layout.schema, header=True).select("id", "part")) == [(2, "x/y")]
+
+
+def test_a_publication_survives_a_stop_between_its_renames(spark, tmp_path):
+    publication = Publication(spark, str(tmp_path), NUMBERS)
+    for start in range(2):
+        publication.replace(numbers(spark, start, start + 1))
+    (tmp_path / "version=current").rename(tmp_path / "_draft-of-the-stopped-job")
+    assert rows_of(publication.read()) == [(0, "x/y")]
+    assert rows_of(publication.replace(numbers(spark, 5, 6))) == rows_of(publication.read()) == [(5, "x/y")]
+
+
 def test_a_merge_can_empty_a_partition_and_leaves_the_others(spark, tmp_path):
     table = Table(spark, str(tmp_path), NUMBERS)
     parts = ["a b%20", "*{c}", "é=1"]
@@ -118,14 +148,14 @@ def test_every_format_returns_exactly_what_was_written(spark, file_format):
         {},
     ]
     written = arrow_table(layout.schema, rows)
-    assert rows_of(Table(spark, None, layout).replace(spark.createDataFrame(written))) == rows_of(written)
+    assert rows_of(Publication(spark, None, layout).replace(spark.createDataFrame(written))) == rows_of(written)
 
 
 def test_published_trades_can_be_pruned_by_market_and_time(spark, lake, tmp_path):
     lake.land("markets", MARKETS)
     lake.land("perp_fills", [fill(1, "2022-08-31 23:00"), fill(2, "2022-09-01"), fill(3, "2022-09-02", address="at-B")])
     history.refresh_trades(spark, lake.folder, str(tmp_path / "trades"))
-    (folder,) = Table(spark, str(tmp_path / "trades"), history.TRADES).folders([("A-PERP", date(2022, 8, 1))])
+    folder = str(tmp_path / "trades/version=current/market=A-PERP/month=2022-08-01")
     (file,) = map(pq.ParquetFile, files_in(folder, "parquet"))
     assert file.metadata.row_group(0).column(file.schema.names.index("ts")).statistics.max == utc("2022-08-31 23:00")
 
@@ -137,7 +167,7 @@ def test_an_export_written_by_many_tasks_is_in_order_file_after_file(spark, lake
     )
     with settings(spark, AS_IF_LARGE):
         history.export_trades_csv(spark, lake.folder, str(tmp_path / "exports"))
-    folders = Table(spark, str(tmp_path / "exports"), history.TRADE_EXPORTS).folders()
+    folders = sorted(map(str, tmp_path.glob("exports/version=current/export=*")))
     assert [folder.rpartition("/")[2] for folder in folders] == ["export=A-PERP_trades", "export=B-PERP_trades"]
     files = files_in(folders[0], "csv")
     times = [row["ts"] for file in files for row in csv.DictReader(file.read_text().splitlines())]
@@ -167,6 +197,24 @@ def test_a_range_of_days_loads_without_opening_the_other_folders(spark, tmp_path
     )
 
 
+def test_loading_a_day_replaces_that_day_alone(spark, tmp_path):
+    for day in (1, 2):
+        write_dump(tmp_path / "dump", day, json.dumps({**FILL_RECORD, "id": day}))
+    for day in (1, 2, 2):
+        fills = loads.load_fills(spark, f"{tmp_path}/dump", "json", f"{tmp_path}/fills", *[date(2022, 9, day)] * 2)
+    assert rows_of(fills.select("id")) == [(1,), (2,)]
+
+
+def test_a_large_csv_dump_is_split_unless_it_holds_line_breaks(spark, tmp_path):
+    write_dump(tmp_path, 1, "\n".join([FILL_HEADER, *[FILL_LINE] * 2000]))
+    write_dump(tmp_path, 2, "\n".join([FILL_HEADER, FILL_LINE.replace(",m,", ',"two\nlines",')]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        large = read_dump(spark, str(tmp_path), PERP_FILLS, "csv", [date(2022, 9, 1)])
+        assert len(rows_of(large)) == 2000 and large.select(F.spark_partition_id()).distinct().count() > 3
+    broken_up = read_dump(spark, str(tmp_path), PERP_FILLS, "csv", [date(2022, 9, 2)], multiline=True)
+    assert broken_up.first().maker == "two\nlines"
+
+
 # Records that are broken on purpose.
 MISFITS = [
     ("csv", f"{FILL_HEADER}\n{FILL_LINE.replace('1.5', 'n/a')}"),
@@ -176,13 +224,19 @@ MISFITS = [
     ("json", json.dumps({**FILL_RECORD, "price": 1e12})),
     ("json", json.dumps({**FILL_RECORD, "address": None})),
     ("json", json.dumps(FILL_RECORD)[:-1]),
+    ("csv", f"{FILL_HEADER}\n{FILL_LINE.replace('1.5', '1.123456789')}"),
+    ("json", json.dumps({**FILL_RECORD, "price": 1.123456789})),
+    ("json", json.dumps({**FILL_RECORD, "quantity": 0.0000004})),
+    ("json", json.dumps({**FILL_RECORD, "id": 1.5})),
+    ("json", json.dumps({**FILL_RECORD, "ts": "now"})),
+    ("json", json.dumps(FILL_RECORD).replace("price", "prise")),
 ]
 
 
 @pytest.mark.parametrize(("file_format", "text"), MISFITS, ids=range(len(MISFITS)))
 def test_a_record_that_does_not_fit_fails_the_load(spark, tmp_path, file_format, text):
     write_dump(tmp_path, 1, text)
-    with pytest.raises(Exception, match="FAILED_READ_FILE|A record has no address"):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|A record does not fit"):
         loads.load_fills(spark, str(tmp_path), file_format)
 
 

@@ -9,6 +9,7 @@ from tests.builders import MARKETS, account, fill, gauge, liquidation
 from tests.support import AS_IF_LARGE, assert_rows, rows_of, settings, utc
 from tidebook.jobs import history, loads, markets, volumes
 from tidebook.sources.layouts import DuplicateKeyError
+from tidebook.sources.publications import Publication
 from tidebook.sources.tables import Table
 
 AUGUST = date(2022, 8, 1)
@@ -34,9 +35,15 @@ def test_a_repeated_trade_fails_the_refresh_and_leaves_the_table(spark, lake, tm
     lake.land("perp_fills", [fill(1, "2022-09-01", price=11), fill(2, "2022-09-01")])
     with pytest.raises(DuplicateKeyError):
         history.refresh_trades(spark, lake.folder, output)
-    table = Table(spark, output, history.TRADES)
-    assert rows_of(table.read().select("id", "price")) == [(1, 10)]
-    assert table.superseded_folders() == []
+    assert rows_of(Publication(spark, output, history.TRADES).read().select("id", "price")) == [(1, 10)]
+    assert [path.name for path in (tmp_path / "trades").iterdir()] == ["version=current"]
+
+
+def test_the_daily_merge_catches_up_after_a_long_pause(lake, tmp_path):
+    lake.land("perp_fills", [fill(day, f"2022-08-{day:02d} 12:00") for day in range(1, 32)])
+    for today, last_merged in [(10, 9), (25, 24), (5, 24), (31, 30)]:
+        options = {"output": str(tmp_path / "merged"), "as_of": utc(f"2022-08-{today:02d}"), "days": 1}
+        assert lake.run(loads.merge_daily_trades, "id", **options) == [(day,) for day in range(1, last_merged + 1)]
 
 
 def test_merging_days_in_any_order_and_twice_gives_one_row_per_event(spark, lake, tmp_path):

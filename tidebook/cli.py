@@ -16,7 +16,7 @@ from tidebook import jobs, streaming
 from tidebook.plans.staging import staging_scope
 from tidebook.session import build_session
 from tidebook.sources.layouts import Layout
-from tidebook.sources.tables import Table
+from tidebook.sources.publications import Publication
 from tidebook.streaming.runner import Pace
 
 Job = Callable[..., DataFrame]
@@ -26,9 +26,14 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 # Help for the parameters that several jobs share.
 _HELP = {
     "output": "where to publish; by default a new place under spark.checkpoint.dir",
+    "published": "answer from the tables published in this folder, not from the raw ones",
+    "archive": "the output folder of the archiving streams",
+    "delta_log": "the output folder of order_deltas_from_archive",
+    **dict.fromkeys(("symbols", "markets", "instruments", "assets", "referrers", "accounts"), "only these"),
     "as_of": "the reporting time, in UTC unless it names a zone",
     "start": "the start of the period",
     "end": "the end of the period, which is not included",
+    "training_periods": "how many two-week periods before the cut-off to learn from",
     "day": "a UTC day, as YYYY-MM-DD",
     "group": "the exchange group whose rows count",
     "sizes": "order sizes in quote currency",
@@ -63,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
             for field in fields:
                 _add_option(command, field)
         command.add_argument("--where", help="keep only the result rows that meet this SQL condition")
-        command.add_argument("--save-to", help="publish the result as a Parquet table and show nothing")
+        command.add_argument("--save-to", help="publish the result as Parquet and show nothing")
     return parser
 
 
@@ -100,6 +105,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         if condition:
             result = result.where(condition)
         if save_to:
-            Table(spark, save_to, Layout(job.__name__, result.schema.toDDL())).replace(result)
+            Publication(spark, save_to, Layout(job.__name__, result.schema.toDDL())).replace(result)
         else:
             result.show()

@@ -26,3 +26,6 @@ PREVIEW_ROWS = 9
 
 # Accounts whose total assets are below this, in quote currency, are dust.
 MIN_ASSETS = 50.0
+
+# The price moves, in percent, under which a stress test revalues the accounts.
+SHOCKS_PCT = (-50, -30, -20, -10, 0, 10, 20, 30, 50)

@@ -29,6 +29,14 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return self._relative(matches[-1]) if matches else None
 
+    def exists(self, name: str) -> bool:
+        """Whether the folder holds a file or subfolder of this name."""
+        return self._fs.exists(self._child(name))
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The whole text of a small file."""
         stream = self._fs.open(self._child(name))
@@ -39,14 +47,20 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> None:
         """Make a new file appear with all of its content at once. Fails if the name is taken."""
-        target, draft = self._child(name), self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(self.path_of(name))
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder another name. Fails if that is taken."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise FileExistsError(self.path_of(new_name))
 
     def remove(self, name: str) -> None:
         """Remove a file or subfolder. This is only for what the caller itself created in this run."""

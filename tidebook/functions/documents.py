@@ -1,5 +1,6 @@
 """Strict, typed access to untrusted JSON. Whatever is missing or unreadable is null; nothing raises."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -8,8 +9,16 @@ from pyspark.sql import functions as F
 # A full ISO 8601 time with its zone. A bare cast would also take "2022" and "now".
 ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
-# A number. A bare cast would also take "NaN", and would stall or raise on an exponent of many digits.
-NUMBER = r"^[-+]?[.\d]++([eE][-+]?0*\d{1,2})?\z"
+# A number with its whole digits, fraction and exponent. A bare cast would also take "NaN".
+NUMBER = r"^[-+]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([-+]?\d++))?\z"
+
+# Everything up to the next number outside a string, and that number.
+_NEXT_BARE_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?!\s*+:)'
+)
+
+# Begins a number that was bare before it was quoted. Unicode sets this code point aside for such internal use.
+_WAS_BARE = "\uffff"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -19,31 +28,39 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def field(document: Column | str, path: str, data_type: str = "variant") -> Column:
-    """The value at a JSON path."""
-    return F.try_variant_get(document, path, data_type)
+def quote_numbers(text: Column | str) -> Column:
+    """JSON with its bare numbers as marked strings, which the `as_` functions read digit for digit.
+
+    Spark's parsers would round them, or take minutes over one like 1e99999999.
+    """
+    return F.regexp_replace(text, _NEXT_BARE_NUMBER, f'$1"{_WAS_BARE}$2"')
 
 
-def parse_document(text: Column | str) -> Column:
-    """The text as a variant if it is exactly one JSON value.
+def parse_object(text: Column | str, data_type: str) -> Column:
+    """The text as a struct or map if it is exactly one JSON object. Keys may repeat; a struct takes the last.
 
-    Spark's parsers ignore whatever follows the first value, so the text is wrapped and must be followed by an
+    Spark's parser ignores whatever follows the first value, so the text is wrapped and must be followed by an
     end mark.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    return bind(wrapped, lambda pair: F.when(field(pair, "$[1]", "string") == "end", field(pair, "$[0]")))
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"end":true}'))
+    parsed = F.from_json(wrapped, f"values array<{data_type}>, end boolean", _STANDARD_JSON)
+    return bind(parsed, lambda pair: F.when(pair["end"] & (F.size(pair["values"]) == 1), pair["values"][0]))
 
 
-def parse_record(text: Column | str, fields: str) -> Column:
-    """The text as a struct if it is exactly one JSON object. Faster than a variant where the shape is known."""
-    wrapped = F.concat(F.lit('{"record":'), text, F.lit(',"end":true}'))
-    parsed = F.from_json(wrapped, f"record struct<{fields}>, end boolean", _STANDARD_JSON)
-    return bind(parsed, lambda pair: F.when(pair["end"], pair["record"]))
+def as_text(value: Column) -> Column:
+    """A variant that must have been a JSON string."""
+    text = value.cast("string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_WAS_BARE), text)
 
 
-def as_text(value: Column) -> Column:
-    """A variant that must be a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def as_id(value: Column) -> Column:
+    """A variant as text, whether it was sent as a string or as a number."""
+    return F.when(F.schema_of_variant(value) == "STRING", as_written(value.cast("string")))
+
+
+def as_written(text: Column) -> Column:
+    """A string, or a number's characters."""
+    return F.ltrim(text, F.lit(_WAS_BARE))
 
 
 def as_instant(text: Column) -> Column:
@@ -51,27 +68,26 @@ def as_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
 
 
-def as_number(text: Column, data_type: str) -> Column:
+def as_double(text: Column) -> Column:
     """A number written in digits, with or without an exponent."""
-    return F.when(text.rlike(NUMBER), text.try_cast(data_type))
-
-
-def text_field(document: Column | str, path: str) -> Column:
-    """A field that must be a JSON string."""
-    return as_text(field(document, path))
-
+    return F.when(as_written(text).rlike(NUMBER), as_written(text).try_cast("double"))
 
-def time_field(document: Column | str, path: str) -> Column:
-    """A field that holds an ISO 8601 time."""
-    return as_instant(field(document, path, "string"))
 
+def as_decimal(text: Column, data_type: str, rounded_places: int = 0) -> Column:
+    """A number whose value fits a decimal type, however it is spelled. So many more places are rounded away.
 
-def id_field(document: Column | str, path: str) -> Column:
-    """An identifier as text, whether it was sent as a string or as a number."""
-    value = field(document, path)
-    return F.when(F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL)"), value.cast("string"))
-
-
-def number_field(document: Column | str, path: str, data_type: str) -> Column:
-    """A field that holds a quoted or bare number. Going through text keeps `true` from being read as 1."""
-    return as_number(field(document, path, "string"), data_type)
+    The size of an unusual number is judged from its digits and exponent, before any cast can stall on it.
+    """
+    precision, scale = map(int, re.findall(r"\d+", data_type))
+    number = as_written(text)
+    whole, fraction, exponent = (F.regexp_extract(number, NUMBER, group) for group in (1, 2, 3))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long") - F.length(fraction)
+    magnitude = F.length(digits) + power
+    places = F.length(F.rtrim(digits, F.lit("0"))) - magnitude
+    return (
+        F.when(number.rlike(rf"^\d{{1,{precision}}}+(?:\.\d{{0,{scale}}}+)?\z"), number.try_cast(data_type))
+        .when(number.isNull() | ~number.rlike(NUMBER), None)
+        .when(digits == "", F.lit(0).cast(data_type))
+        .when((magnitude <= precision - scale) & (places <= scale + rounded_places), number.try_cast(data_type))
+    )

@@ -25,6 +25,6 @@ def real_key(key: Column | str) -> Column:
     return F.nullif(key, F.lit(PLACEHOLDER_KEY))
 
 
-def among(column: str, values: Sequence[str] | None) -> Column:
+def among(column: str, values: Sequence | None) -> Column:
     """An optional filter: whether the column is one of the values, or true if there is no list."""
     return F.lit(True) if values is None else F.col(column).isin(list(values))

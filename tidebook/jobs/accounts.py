@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.defaults import AS_OF, LIVE_GROUP
 from tidebook.functions.times import midnight
-from tidebook.operators import accounts, pnl
+from tidebook.operators import accounts, ledger, pnl
+from tidebook.operators.catalog import with_market
 from tidebook.sources.layouts import Layout
+from tidebook.sources.publications import Publication
 from tidebook.sources.raw import read_group, read_raw
-from tidebook.sources.tables import Table
 
 DIRECTORY = Layout(
     "account_directory",
@@ -25,7 +26,7 @@ PNL_DAYS = 30
 def account_directory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish all accounts with their signer, delegate and name as CSV."""
     directory = accounts.account_directory(read_raw(spark, data_dir, "margin_accounts"))
-    return Table(spark, output, DIRECTORY).replace(directory)
+    return Publication(spark, output, DIRECTORY).replace(directory)
 
 
 def accounts_for_owners(spark: SparkSession, data_dir: str, group: str = LIVE_GROUP) -> DataFrame:
@@ -55,3 +56,9 @@ def worst_performers(
     """List the accounts with the lowest profit since `start`, with their wallets."""
     transfers = read_group(spark, data_dir, "transfers", group)
     return pnl.worst_performers(period_pnl(spark, data_dir, start, as_of), transfers, rows)
+
+
+def trading_pnl_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every account's perpetual positions from its fills, with daily realised profit, fees and entry price."""
+    trades = with_market(read_raw(spark, data_dir, "perp_fills"), read_raw(spark, data_dir, "markets"))
+    return ledger.daily_ledger(trades)

@@ -1,23 +1,29 @@
-"""Typed logs and audits built from the raw message archive."""
+"""Typed logs and audits built from raw messages.
+
+With `archive`, a job reads what an archiving stream stored in that folder, and not the landed messages.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import PRICE, SIZE
 from tidebook.functions.times import day_of
-from tidebook.operators import archive
+from tidebook.operators import lifecycles
+from tidebook.operators.archive import malformed_order_messages, order_deltas, order_messages, trade_tape
 from tidebook.operators.feed_health import hourly_audit
 from tidebook.plans.scans import spread
 from tidebook.plans.staging import new_location, staged, staging_scope
 from tidebook.sources.layouts import Layout
-from tidebook.sources.raw import read_feed
-from tidebook.sources.tables import Table
+from tidebook.sources.publications import Publication
+from tidebook.sources.raw import read_archive, read_feed
+from tidebook.streaming.archives import BOOK_ARCHIVE, TRADE_ARCHIVE
 
+# `delta_id` orders the rows as `seq` and `pos` do.
 DELTAS = Layout(
     "deltas",
     f"""
-    seq bigint, pos int, venue string, symbol string, is_snapshot boolean, side string, order_id string,
-    account string, price {PRICE}, amount {SIZE}, ts timestamp, day date
+    seq bigint, pos int, venue string, symbol string not null, is_snapshot boolean, side string, order_id string,
+    account string, price {PRICE}, amount {SIZE}, ts timestamp, delta_id decimal(30), day date
     """,
     partition_by=("day", "symbol"),
     sort_by=("seq", "pos"),
@@ -28,24 +34,34 @@ MALFORMED = Layout(
 )
 
 
-def order_deltas_from_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def _messages(spark: SparkSession, data_dir: str, archive: str | None, name: str) -> DataFrame:
+    return spread(read_feed(spark, data_dir) if archive is None else read_archive(spark, f"{archive}/{name}"), "seq")
+
+
+def order_deltas_from_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None, archive: str | None = None
+) -> DataFrame:
     """Turn order-level messages into a typed delta log in `<output>/deltas`, by day and symbol.
 
     Messages that cannot be read go to `<output>/malformed` with the reason.
     """
     output = output or new_location(spark, "order_deltas")
     with staging_scope():
-        messages = staged(archive.order_messages(spread(read_feed(spark, data_dir), "seq")))
-        Table.within(spark, output, MALFORMED).replace(archive.malformed_order_messages(messages))
-        deltas = archive.order_deltas(messages).withColumn("day", day_of("ts"))
-        stored = Table.within(spark, output, DELTAS).replace(deltas)
-    # A folder name cannot hold an empty symbol, which therefore comes back as null.
-    return stored.drop("day").withColumn("symbol", F.coalesce("symbol", F.lit("")))
+        messages = staged(order_messages(_messages(spark, data_dir, archive, BOOK_ARCHIVE)).drop("digest"))
+        Publication.within(spark, output, MALFORMED).replace(malformed_order_messages(messages))
+        keys = {"delta_id": F.col("seq").cast("decimal(19)") * 2**31 + F.col("pos"), "day": day_of("ts")}
+        return Publication.within(spark, output, DELTAS).replace(order_deltas(messages).withColumns(keys)).drop(*keys)
+
+
+def order_lifecycles(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
+    """Follow every order from its opening to its end: how long it rested, why it ended and how much was filled."""
+    raw = _messages(spark, data_dir, archive, BOOK_ARCHIVE)
+    return lifecycles.order_lifecycles(order_messages(raw, lifecycles.LIFECYCLE_TYPES))
 
 
-def trade_tape_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_tape_from_archive(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
     """Build a clean trade tape from live trades and the overlapping catch-up lists sent on reconnect."""
-    return archive.trade_tape(spread(read_feed(spark, data_dir), "seq"))
+    return trade_tape(_messages(spark, data_dir, archive, TRADE_ARCHIVE))
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

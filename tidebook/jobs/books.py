@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tidebook.defaults import ORDER_SIZES
 from tidebook.functions.decimals import PRICE, SIZE
 from tidebook.functions.times import day_of, during
-from tidebook.operators import books, feeds, quotes
+from tidebook.operators import books, feeds, quotes, ticks
 from tidebook.plans.scans import spread
 from tidebook.plans.staging import staged, staging_scope
 from tidebook.sources.layouts import Layout
+from tidebook.sources.publications import Publication
 from tidebook.sources.raw import read_feed
 from tidebook.sources.tables import Table
 
@@ -22,53 +23,87 @@ CLOSING_BOOKS = Layout(
     partition_by=("day",),
     sort_by=books.LEVEL,
 )
+TICKS = Layout(
+    "ticks",
+    f"""
+    seq bigint, venue string, symbol string not null, ts timestamp,
+    best_bid {PRICE}, bid_size {SIZE}, best_ask {PRICE}, ask_size {SIZE}, day date
+    """,
+    partition_by=("symbol", "day"),
+    sort_by=("venue", "seq"),
+)
 
 
-def normalize_l2_feeds(spark: SparkSession, data_dir: str, venues: Sequence[str] | None = None) -> DataFrame:
+def normalize_l2_feeds(
+    spark: SparkSession, data_dir: str, venues: Sequence[str] | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Turn the raw level-2 messages of all venues and both dialects into one typed feed."""
-    return feeds.book_messages(spread(read_feed(spark, data_dir, venues), "seq"))
+    return feeds.book_messages(spread(read_feed(spark, data_dir, venues), "seq"), symbols)
 
 
-def l2_level_log(spark: SparkSession, data_dir: str, venues: Sequence[str] | None = None) -> DataFrame:
+def l2_level_log(
+    spark: SparkSession, data_dir: str, venues: Sequence[str] | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """List every change to a price level, in the order of its message."""
-    levels = feeds.explode_levels(normalize_l2_feeds(spark, data_dir, venues))
+    levels = feeds.explode_levels(normalize_l2_feeds(spark, data_dir, venues, symbols))
     return levels.select("seq", "pos", "venue", "symbol", "is_snapshot", "side", "price", "size", "ts")
 
 
-def current_books(spark: SparkSession, data_dir: str, venues: Sequence[str] | None = None) -> DataFrame:
+def current_books(
+    spark: SparkSession, data_dir: str, venues: Sequence[str] | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Rebuild every current order book from the whole message history."""
-    return books.current_books(normalize_l2_feeds(spark, data_dir, venues))
+    return books.current_books(normalize_l2_feeds(spark, data_dir, venues, symbols))
 
 
-def current_depth(spark: SparkSession, data_dir: str, venues: Sequence[str] | None = None) -> DataFrame:
+def current_depth(
+    spark: SparkSession, data_dir: str, venues: Sequence[str] | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Give each current book's best prices, its mid and the value resting on each side."""
-    return quotes.top_of_book(current_books(spark, data_dir, venues))
+    return quotes.top_of_book(current_books(spark, data_dir, venues, symbols))
 
 
-def cumulative_ladder(spark: SparkSession, data_dir: str, venues: Sequence[str] | None = None) -> DataFrame:
+def cumulative_ladder(
+    spark: SparkSession, data_dir: str, venues: Sequence[str] | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Show each current book as a ladder with the running total of resting value."""
-    return quotes.cumulative_ladder(current_books(spark, data_dir, venues))
+    return quotes.cumulative_ladder(current_books(spark, data_dir, venues, symbols))
 
 
-def walk_book(spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
+def walk_book(
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Show what an order of each size would take from each level of the current books."""
-    return quotes.walk_book(current_books(spark, data_dir), sizes=sizes)
+    return quotes.walk_book(current_books(spark, data_dir, symbols=symbols), sizes=sizes)
 
 
-def quote_ladder(spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
+def quote_ladder(
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Price a buy and a sell of each size on every current book."""
-    ladder = quotes.quote_ladder(current_books(spark, data_dir), sizes=sizes)
+    ladder = quotes.quote_ladder(current_books(spark, data_dir, symbols=symbols), sizes=sizes)
     return ladder.select("venue", "symbol", "order_size", "best_bid", "best_ask", "mid", "buy", "sell")
 
 
-def slippage_matrix(spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
+def slippage_matrix(
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Show what an order of each size costs against the mid price on every book right now."""
-    return quotes.slippage_matrix(quote_ladder(spark, data_dir, sizes))
+    return quotes.slippage_matrix(quote_ladder(spark, data_dir, sizes, symbols))
 
 
-def slippage_report(spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
+def slippage_report(
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Lay out the current total slippage with one line per book and one column per order size."""
-    return quotes.slippage_report(slippage_matrix(spark, data_dir, sizes), sizes)
+    return quotes.slippage_report(slippage_matrix(spark, data_dir, sizes, symbols), sizes)
+
+
+def top_of_book_ticks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish every change of a book's best bid or ask, message by message, by symbol and event-time day."""
+    with staging_scope():
+        changes = ticks.top_of_book_ticks(staged(normalize_l2_feeds(spark, data_dir)))
+        return Publication(spark, output, TICKS).replace(changes.withColumn("day", day_of("ts"))).drop("day")
 
 
 def backfill_closing_books(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.operators import catalog
 from tidebook.sources.layouts import Layout
+from tidebook.sources.publications import Publication
 from tidebook.sources.raw import read_raw
-from tidebook.sources.tables import Table
 
 MARKET_CATALOG = Layout(
     "market_catalog",
@@ -20,7 +20,7 @@ MARKET_CATALOG = Layout(
 
 def market_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the perpetual markets with their keys, decimals and lot sizes as JSON."""
-    return Table(spark, output, MARKET_CATALOG).replace(catalog.market_catalog(read_raw(spark, data_dir, "markets")))
+    return Publication(spark, output, MARKET_CATALOG).replace(catalog.market_catalog(read_raw(spark, data_dir, "markets")))
 
 
 def instrument_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

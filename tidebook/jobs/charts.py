@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.labels import size_label
-from tidebook.functions.times import day_of, during, start_of
+from tidebook.functions.times import day_of, start_of
 from tidebook.jobs import liquidity, makers, markets
 from tidebook.operators.feeds import SIDES
 from tidebook.operators.series import to_series, typed_points
 from tidebook.sources.layouts import Layout
-from tidebook.sources.tables import Table
+from tidebook.sources.publications import Publication
 
 
 def spread_chart_series(
@@ -24,16 +24,27 @@ def spread_chart_series(
     output: str | None = None,
     start: datetime | None = None,
     end: datetime | None = None,
+    symbols: Sequence[str] | None = None,
+    published: str | None = None,
 ) -> DataFrame:
     """Publish the spread history, or a period of it, as one series per home book and order size."""
-    spreads = liquidity.spread_history(spark, data_dir).where(during("ts", start, end))
+    spreads = liquidity.spread_history(spark, data_dir, symbols=symbols, start=start, end=end, published=published)
     points = spreads.withColumn("name", size_label(F.col("order_size")))
     return _publish(points, ["venue", "symbol", "order_size"], "spread_pct", output)
 
 
-def depth_chart_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def depth_chart_series(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    symbols: Sequence[str] | None = None,
+    published: str | None = None,
+) -> DataFrame:
     """Publish the depth history as a series of bids and one of asks per home book and day."""
-    return _publish_sides(liquidity.depth_history(spark, data_dir), ["venue", "symbol"], output)
+    depth = liquidity.depth_history(spark, data_dir, symbols=symbols, start=start, end=end, published=published)
+    return _publish_sides(depth, ["venue", "symbol"], output)
 
 
 def maker_chart_series(
@@ -79,5 +90,5 @@ def _publish_sides(depth: DataFrame, keys: Sequence[str], output: str | None) ->
 def _publish(points: DataFrame, keys: Sequence[str], value: str, output: str | None) -> DataFrame:
     series = to_series(points, [*keys, "name"], value)
     layout = Layout("chart_series", series.schema.toDDL(), format="json", sort_by=(*keys, "name"))
-    stored = Table(points.sparkSession, output, layout).replace(series)
+    stored = Publication(points.sparkSession, output, layout).replace(series)
     return stored.select(*keys, F.col("name").alias("label"), typed_points(value))

@@ -1,12 +1,14 @@
 """The history of liquidity: minute samples of the books, and the swap router's cost."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.defaults import HOME_VENUES, ORDER_SIZES, PROBE_SIZES, PROBES_SINCE
+from tidebook.functions.labels import among
+from tidebook.functions.times import during, instant
 from tidebook.models import anomalies
 from tidebook.operators import archive, liquidity, probes, quotes
 from tidebook.operators.books import BOOK
@@ -15,39 +17,87 @@ from tidebook.operators.samples import sample_feed
 from tidebook.plans.scans import spread
 from tidebook.plans.staging import staged
 from tidebook.sources.raw import read_feed, read_raw
+from tidebook.sources.tables import Table
+from tidebook.streaming.books import DEPTH, QUOTES
 
 
-def _sampled_tops(spark: SparkSession, data_dir: str, venues: Sequence[str] | None) -> DataFrame:
-    return sample_feed(read_feed(spark, data_dir, venues), quotes.top_of_book)
+def _sampled_tops(
+    spark: SparkSession, data_dir: str, venues: Sequence[str] | None, symbols: Sequence[str] | None = None
+) -> DataFrame:
+    return sample_feed(read_feed(spark, data_dir, venues), quotes.top_of_book, symbols)
 
 
-def _sampled_spreads(
-    spark: SparkSession, data_dir: str, venues: Sequence[str] | None, sizes: Sequence[int]
+def _sampled_quotes(
+    spark: SparkSession,
+    data_dir: str,
+    venues: Sequence[str] | None,
+    sizes: Sequence[int],
+    symbols: Sequence[str] | None = None,
 ) -> DataFrame:
-    ladders = sample_feed(read_feed(spark, data_dir, venues), partial(quotes.quote_ladder, sizes=sizes))
-    return quotes.with_spread(ladders)
+    return sample_feed(read_feed(spark, data_dir, venues), partial(quotes.quote_ladder, sizes=sizes), symbols)
+
 
+def _stored_samples(
+    table: Table, venues: Sequence[str], symbols: Sequence[str] | None, start: datetime | None, end: datetime | None
+) -> DataFrame:
+    """The rows of some books in one of the sampler's tables. Only the days of the period are opened."""
+    first, last = (instant(start).date() if start else date.min), (instant(end).date() if end else date.max)
+    days = [(day,) for (day,) in table.required().partitions() if first <= date.fromisoformat(day) <= last]
+    return table.read(days).where(among("venue", venues) & among("symbol", symbols))
 
-def sampled_books(spark: SparkSession, data_dir: str, venues: Sequence[str] | None = None) -> DataFrame:
+
+def sampled_books(
+    spark: SparkSession, data_dir: str, venues: Sequence[str] | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Reconstruct every book in full at each minute's sample."""
-    return sample_feed(read_feed(spark, data_dir, venues)).drop("minute")
+    return sample_feed(read_feed(spark, data_dir, venues), symbols=symbols).drop("minute")
 
 
-def depth_history(spark: SparkSession, data_dir: str, venues: Sequence[str] = HOME_VENUES) -> DataFrame:
-    """Give the value resting on each side of every home book, minute by minute."""
-    return _sampled_tops(spark, data_dir, venues).select(*BOOK, "ts", "bids", "asks")
+def depth_history(
+    spark: SparkSession,
+    data_dir: str,
+    venues: Sequence[str] = HOME_VENUES,
+    symbols: Sequence[str] | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    published: str | None = None,
+) -> DataFrame:
+    """Give the value resting on each side of every home book, minute by minute.
+
+    With `published`, the output of `stream_liquidity_sampler` is read and nothing is replayed.
+    """
+    if published:
+        samples = _stored_samples(Table.within(spark, published, DEPTH), venues, symbols, start, end)
+    else:
+        samples = _sampled_tops(spark, data_dir, venues, symbols)
+    return samples.where(during("ts", start, end)).select(*BOOK, "ts", "bids", "asks")
 
 
 def spread_history(
-    spark: SparkSession, data_dir: str, venues: Sequence[str] = HOME_VENUES, sizes: Sequence[int] = ORDER_SIZES
+    spark: SparkSession,
+    data_dir: str,
+    venues: Sequence[str] = HOME_VENUES,
+    sizes: Sequence[int] = ORDER_SIZES,
+    symbols: Sequence[str] | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    published: str | None = None,
 ) -> DataFrame:
-    """Give the spread that each order size pays on every home book, minute by minute."""
-    return _sampled_spreads(spark, data_dir, venues, sizes).select(*BOOK, "ts", "order_size", "spread_pct")
+    """Give the spread that each order size pays on every home book, minute by minute.
+
+    With `published`, the output of `stream_liquidity_sampler` is read, which has only the sizes that it sampled.
+    """
+    if published:
+        stored = _stored_samples(Table.within(spark, published, QUOTES), venues, symbols, start, end)
+        samples = stored.where(among("order_size", sizes))
+    else:
+        samples = _sampled_quotes(spark, data_dir, venues, sizes, symbols)
+    return quotes.with_spread(samples.where(during("ts", start, end))).select(*BOOK, "ts", "order_size", "spread_pct")
 
 
 def cheapest_venue_by_minute(spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
     """Find the book with the tightest spread for each asset, order size and minute."""
-    return liquidity.cheapest_venue(_sampled_spreads(spark, data_dir, None, sizes))
+    return liquidity.cheapest_venue(quotes.with_spread(_sampled_quotes(spark, data_dir, None, sizes)))
 
 
 def perp_spot_basis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,27 +114,35 @@ def effective_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_spread_percentiles(spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
     """Estimate each book's typical and worst spread per order size over its whole history."""
-    spreads = _sampled_spreads(spark, data_dir, None, sizes)
+    spreads = quotes.with_spread(_sampled_quotes(spark, data_dir, None, sizes))
     return percentiles(spreads, [*BOOK, "order_size"], "spread_pct", count="priced")
 
 
 def price_impact_fit(spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
     """Fit each book's power law of spread against order size, to price sizes that are not sampled."""
-    return liquidity.price_impact_fit(_sampled_spreads(spark, data_dir, None, sizes))
+    spreads = sample_feed(read_feed(spark, data_dir), partial(quotes.exact_spreads, sizes=sizes))
+    return liquidity.price_impact_fit(spreads)
 
 
 def liquidity_anomalies(spark: SparkSession, data_dir: str, threshold: float = anomalies.THRESHOLD) -> DataFrame:
-    """Flag the minutes in which a book was far thinner or wider than it usually is."""
+    """Score every sampled minute, and give a reason where the book was far thinner or wider than it usually is."""
     return anomalies.liquidity_anomalies(_sampled_tops(spark, data_dir, None), threshold)
 
 
-def swap_quotes(spark: SparkSession, data_dir: str, since: datetime = PROBES_SINCE) -> DataFrame:
+def swap_quotes(
+    spark: SparkSession, data_dir: str, since: datetime = PROBES_SINCE, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """List the prices that the swap router quoted, by asset, order size and poll."""
-    return probes.quote_probes(spread(read_raw(spark, data_dir, "quote_log"), "response"), since)
+    log = spread(read_raw(spark, data_dir, "quote_log"), "response")
+    return probes.quote_probes(log, since).where(among("symbol", symbols))
 
 
 def cost_of_trade(
-    spark: SparkSession, data_dir: str, since: datetime = PROBES_SINCE, sizes: Sequence[int] = PROBE_SIZES
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = PROBES_SINCE,
+    sizes: Sequence[int] = PROBE_SIZES,
+    symbols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Track how much more the swap router charges for larger orders than its best price in the same poll."""
-    return probes.cost_of_trade(staged(swap_quotes(spark, data_dir, since)), sizes)
+    return probes.cost_of_trade(staged(swap_quotes(spark, data_dir, since, symbols)), sizes)

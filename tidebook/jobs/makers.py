@@ -1,26 +1,55 @@
-"""Market makers, from the recorded changes to single orders."""
+"""Market makers, from the recorded changes to single orders.
 
-from collections.abc import Sequence
+With `delta_log`, a job reads the output of `order_deltas_from_archive` in place of the raw table `order_deltas`. That
+log has books of several venues, so the result then begins with a `venue`.
+"""
+
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidebook.functions.labels import among
 from tidebook.functions.times import during
+from tidebook.jobs.archive import DELTAS, order_deltas_from_archive
 from tidebook.operators import makers, orders
+from tidebook.plans.staging import new_location
+from tidebook.sources.publications import Publication
 from tidebook.sources.raw import read_raw
+from tidebook.streaming.archives import stream_archive_book_messages
 
 
-def _deltas(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None, day: date | None) -> DataFrame:
-    deltas = read_raw(spark, data_dir, "order_deltas").where(among("symbol", symbols))
-    return deltas if day is None else deltas.where(during("ts", day, day + timedelta(days=1)))
+def _on_deltas(
+    operator: Callable[[DataFrame], DataFrame],
+    spark: SparkSession,
+    data_dir: str,
+    symbols: Sequence[str] | None,
+    day: date | None,
+    delta_log: str | None,
+) -> DataFrame:
+    if delta_log is None:
+        period = during("ts", day, day and day + timedelta(days=1))
+        return operator(read_raw(spark, data_dir, "order_deltas").where(among("symbol", symbols) & period))
+    deltas = Publication.within(spark, delta_log, DELTAS).read()
+    deltas = deltas.where(among("symbol", symbols) & among("day", day and [day]))
+    # The operators take any exact key for a book, and a text lets Spark aggregate it by hash.
+    book = F.to_json(F.struct("venue", "symbol"))
+    result = operator(deltas.withColumns({"symbol": book, "slot": F.lit(None).cast("long")}))
+    named = result.withColumn("book", F.from_json("symbol", "venue string, symbol string"))
+    return named.select("book.*", *result.drop("symbol").columns)
 
 
 def resting_orders(
-    spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None, day: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    symbols: Sequence[str] | None = None,
+    day: date | None = None,
+    delta_log: str | None = None,
 ) -> DataFrame:
     """List the orders that rest in each book at the end of each recorded day."""
-    return orders.resting_orders(_deltas(spark, data_dir, symbols, day))
+    return _on_deltas(orders.resting_orders, spark, data_dir, symbols, day, delta_log)
 
 
 def maker_depth_by_minute(
@@ -29,21 +58,53 @@ def maker_depth_by_minute(
     symbols: Sequence[str] | None = None,
     accounts: Sequence[str] | None = None,
     day: date | None = None,
+    delta_log: str | None = None,
 ) -> DataFrame:
     """Measure the value that each maker keeps on each side of each book, minute by minute."""
-    return makers.depth_by_minute(_deltas(spark, data_dir, symbols, day), accounts)
+    return _on_deltas(partial(makers.depth_by_minute, accounts=accounts), spark, data_dir, symbols, day, delta_log)
+
+
+def maker_depth_from_archive(
+    spark: SparkSession,
+    data_dir: str,
+    archive: str | None = None,
+    delta_log: str | None = None,
+    progress: str | None = None,
+    symbols: Sequence[str] | None = None,
+    accounts: Sequence[str] | None = None,
+    day: date | None = None,
+) -> DataFrame:
+    """Archive the landed order-level messages, rebuild the delta log from the archive, and measure depth from the log.
+
+    Each step reads only what the one before it stored. The filters apply to the last one.
+    """
+    archive, delta_log = archive or new_location(spark, "archive"), delta_log or new_location(spark, "delta_log")
+    stream_archive_book_messages(spark, data_dir, archive, progress)
+    order_deltas_from_archive(spark, data_dir, delta_log, archive)
+    return maker_depth_by_minute(spark, data_dir, symbols, accounts, day, delta_log)
 
 
 def top_maker_depth(
-    spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None, day: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    symbols: Sequence[str] | None = None,
+    day: date | None = None,
+    delta_log: str | None = None,
 ) -> DataFrame:
     """Follow each book's busiest maker of the day message by message."""
-    deltas = _deltas(spark, data_dir, symbols, day)
-    return makers.depth_by_message(deltas, makers.busiest_makers(deltas))
+
+    def follow(deltas: DataFrame) -> DataFrame:
+        return makers.depth_by_message(deltas, makers.busiest_makers(deltas))
+
+    return _on_deltas(follow, spark, data_dir, symbols, day, delta_log)
 
 
 def maker_league(
-    spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None, day: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    symbols: Sequence[str] | None = None,
+    day: date | None = None,
+    delta_log: str | None = None,
 ) -> DataFrame:
     """Compare the makers of each book and day by mean depth, share of liquidity and two-sided presence."""
-    return makers.maker_league(_deltas(spark, data_dir, symbols, day))
+    return _on_deltas(makers.maker_league, spark, data_dir, symbols, day, delta_log)

@@ -1,14 +1,18 @@
 """The referral programme."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.defaults import AS_OF, LIVE_GROUP
+from tidebook.functions.labels import among
+from tidebook.jobs.volumes import LEGS, trade_legs
 from tidebook.operators import referrals
+from tidebook.plans.staging import new_location
 from tidebook.sources.layouts import Layout
+from tidebook.sources.publications import Publication
 from tidebook.sources.raw import read_group, read_raw
-from tidebook.sources.tables import Table
 
 REFERRAL_EXPORT = Layout(
     "referral_export",
@@ -22,48 +26,66 @@ REFERRAL_EXPORT = Layout(
 WEEKS_BACK = 6
 
 
-def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return referrals.referral_edges(read_raw(spark, data_dir, "referral_events"))
+def _events(spark: SparkSession, data_dir: str, referrers: Sequence[str] | None) -> DataFrame:
+    return read_raw(spark, data_dir, "referral_events").where(among("referrer", referrers))
 
 
-def referral_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def referral_summary(spark: SparkSession, data_dir: str, referrers: Sequence[str] | None = None) -> DataFrame:
     """Report each referrer's number of referees and all-time fees."""
-    return referrals.referral_summary(_edges(spark, data_dir))
+    return referrals.referral_summary(referrals.referral_edges(_events(spark, data_dir, referrers)))
 
 
-def export_referrals_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_referrals_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, referrers: Sequence[str] | None = None
+) -> DataFrame:
     """Export who referred whom as CSV, dated by the earliest evidence, with each referrer's rows together."""
-    return Table(spark, output, REFERRAL_EXPORT).replace(_edges(spark, data_dir))
+    edges = referrals.referral_edges(_events(spark, data_dir, referrers))
+    return Publication(spark, output, REFERRAL_EXPORT).replace(edges)
 
 
 def referral_cohorts(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, group: str = LIVE_GROUP, weeks_back: int = WEEKS_BACK
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    group: str = LIVE_GROUP,
+    weeks_back: int = WEEKS_BACK,
+    referrers: Sequence[str] | None = None,
 ) -> DataFrame:
     """List the referees that each referrer gained in recent weeks, by the week of their first deposit."""
     return referrals.referral_cohorts(
-        read_raw(spark, data_dir, "referral_events"),
+        _events(spark, data_dir, referrers),
         read_group(spark, data_dir, "transfers", group),
         referrals.recent_weeks(as_of, weeks_back),
     )
 
 
 def weekly_referral_activity(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, group: str = LIVE_GROUP, weeks_back: int = WEEKS_BACK
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    group: str = LIVE_GROUP,
+    weeks_back: int = WEEKS_BACK,
+    referrers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Show each referrer's fees, active referees and new referees week by week."""
     return referrals.weekly_referral_activity(
-        read_raw(spark, data_dir, "referral_events"),
+        _events(spark, data_dir, referrers),
         read_group(spark, data_dir, "transfers", group),
         referrals.recent_weeks(as_of, weeks_back),
     )
 
 
 def cohort_retention(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, group: str = LIVE_GROUP, weeks_back: int = WEEKS_BACK
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    group: str = LIVE_GROUP,
+    weeks_back: int = WEEKS_BACK,
+    referrers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Show how many of each referrer's referees keep trading in the weeks after their first deposit."""
     return referrals.cohort_retention(
-        read_raw(spark, data_dir, "referral_events"),
+        _events(spark, data_dir, referrers),
         read_group(spark, data_dir, "transfers", group),
         read_raw(spark, data_dir, "margin_accounts"),
         read_raw(spark, data_dir, "perp_fills"),
@@ -74,3 +96,17 @@ def cohort_retention(
 def referral_downlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each referrer's whole downline: its referees, theirs, and so on to any depth."""
     return referrals.referral_downlines(read_raw(spark, data_dir, "referral_events"))
+
+
+def referrer_statement(
+    spark: SparkSession, data_dir: str, referrers: Sequence[str] | None = None, published: str | None = None
+) -> DataFrame:
+    """Give each referrer a monthly statement of the legs, volume and fees that each referee brought.
+
+    The legs are read from `<published>/trade_legs`. Without that folder they are first published in a new one.
+    """
+    if published is None:
+        published = new_location(spark, "published")
+        trade_legs(spark, data_dir, f"{published}/{LEGS.name}")
+    legs = Publication.within(spark, published, LEGS).read()
+    return referrals.referrer_statement(read_raw(spark, data_dir, "referral_events"), legs, referrers)

@@ -1,21 +1,26 @@
-"""Positions, balances and margin risk, from the current state of all accounts."""
+"""Positions, balances and margin risk, from the current state of all accounts.
+
+With `published`, a report reads the snapshot that was published in that folder and not the raw accounts.
+"""
 
 from dataclasses import replace
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.defaults import AS_OF, MIN_ASSETS
+from tidebook.defaults import AS_OF, MIN_ASSETS, SHOCKS_PCT
 from tidebook.functions.decimals import AMOUNT
+from tidebook.functions.labels import among
 from tidebook.functions.times import instant
 from tidebook.operators import balances, margin, positions
 from tidebook.operators.margin import RISK
-from tidebook.plans.staging import new_location
+from tidebook.plans.staging import new_location, staged
 from tidebook.sources.exports import export_csv, export_layout
 from tidebook.sources.layouts import Layout
+from tidebook.sources.publications import Publication
 from tidebook.sources.raw import read_raw
-from tidebook.sources.tables import Table
 
 _RISK_TERMS = ", ".join(f"{measure} double" for measure in RISK)
 
@@ -54,21 +59,40 @@ def csv_copy(layout: Layout) -> Layout:
     return replace(layout, name=f"{layout.name}_csv", format="csv")
 
 
+def _portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return margin.portfolios(read_raw(spark, data_dir, "margin_accounts"), read_raw(spark, data_dir, "markets"))
+
+
 def _holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return margin.holdings(read_raw(spark, data_dir, "margin_accounts"), read_raw(spark, data_dir, "markets"))
+    return margin.holdings(_portfolios(spark, data_dir))
 
 
-def _risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return margin.with_risk(_holdings(spark, data_dir))
+def _positions(
+    spark: SparkSession, data_dir: str, as_of: datetime, instruments: Sequence[str] | None, published: str | None
+) -> DataFrame:
+    if published:
+        snapshot = Publication.within(spark, published, POSITIONS).read()
+    else:
+        snapshot = positions.positions(_holdings(spark, data_dir)).withColumn("ts", _stamp(as_of))
+    return snapshot.where(among("instrument", instruments))
+
+
+def _balances(
+    spark: SparkSession, data_dir: str, as_of: datetime, assets: Sequence[str] | None, published: str | None
+) -> DataFrame:
+    if published:
+        snapshot = Publication.within(spark, published, BALANCES).read()
+    else:
+        snapshot = balances.balances(_holdings(spark, data_dir)).withColumn("ts", _stamp(as_of))
+    return snapshot.where(among("asset", assets))
 
 
-def _reported_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    held = positions.positions(_risk(spark, data_dir))
-    return positions.with_oi_share(held.select("instrument", "account", "position_size", "notional", *RISK))
+def _reported_positions(snapshot: DataFrame) -> DataFrame:
+    return snapshot.select("instrument", "account", "position_size", "notional", *RISK)
 
 
-def _reported_balances(spark: SparkSession, data_dir: str, min_assets: float) -> DataFrame:
-    held = balances.without_dust(balances.balances(_risk(spark, data_dir)), min_assets)
+def _reported_balances(snapshot: DataFrame, min_assets: float) -> DataFrame:
+    held = balances.without_dust(snapshot, min_assets)
     return held.select("asset", "account", "net", "value", "deposits", "borrows", *RISK)
 
 
@@ -84,8 +108,8 @@ def _publish_snapshot(rows: DataFrame, output: str | None, layout: Layout, as_of
     """Replace the snapshot table in `output`, and then a CSV copy of it beside the table."""
     spark = rows.sparkSession
     output = output or new_location(spark, layout.name)
-    stored = Table.within(spark, output, layout).replace(rows.withColumn("ts", _stamp(as_of)))
-    Table.within(spark, output, csv_copy(layout)).replace(stored)
+    stored = Publication.within(spark, output, layout).replace(rows.withColumn("ts", _stamp(as_of)))
+    Publication.within(spark, output, csv_copy(layout)).replace(stored)
     return stored
 
 
@@ -93,14 +117,14 @@ def positions_snapshot(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Publish all open positions with their accounts' risk, as `<output>/positions` and `positions_csv`."""
-    return _publish_snapshot(positions.positions(_risk(spark, data_dir)), output, POSITIONS, as_of)
+    return _publish_snapshot(positions.positions(_holdings(spark, data_dir)), output, POSITIONS, as_of)
 
 
 def balances_snapshot(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Publish all token balances with their accounts' risk, as `<output>/balances` and `balances_csv`."""
-    return _publish_snapshot(balances.balances(_risk(spark, data_dir)), output, BALANCES, as_of)
+    return _publish_snapshot(balances.balances(_holdings(spark, data_dir)), output, BALANCES, as_of)
 
 
 def open_order_funds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,59 +134,90 @@ def open_order_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every account: assets, liabilities, equity and leverage at current prices."""
-    return margin.account_risk(_risk(spark, data_dir)).select("account", "assets", "liabilities", "equity", "leverage")
+    risk = margin.with_risk(_portfolios(spark, data_dir))
+    return risk.select("account", "assets", "liabilities", "equity", "leverage")
 
 
 def account_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every account's initial and maintenance health ratio, and flag those open to liquidation."""
-    risk = margin.account_risk(_risk(spark, data_dir))
+    risk = margin.with_risk(_portfolios(spark, data_dir))
     return risk.select("account", "init_health_ratio", "maint_health_ratio", "liquidatable")
 
 
 def liquidation_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the price of each asset, and the market-wide move, at which an account would be liquidated."""
-    return margin.liquidation_distance(_risk(spark, data_dir))
+    return margin.liquidation_distance(_holdings(spark, data_dir))
+
+
+def margin_stress_test(spark: SparkSession, data_dir: str, shocks: Sequence[int] = SHOCKS_PCT) -> DataFrame:
+    """Count the liquidations and the bad debt under price shocks, in percent, to each asset and to all of them."""
+    return margin.stress_test(_portfolios(spark, data_dir), read_raw(spark, data_dir, "markets"), shocks)
 
 
 def liquidation_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map how much perpetual exposure would be liquidated at each distance from the current price."""
-    return positions.liquidation_levels(positions.positions(_risk(spark, data_dir)))
+    return positions.liquidation_levels(positions.positions(_holdings(spark, data_dir)))
 
 
 def median_move_to_liquidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the median market move to liquidation of each market's longs and shorts."""
-    return positions.median_move_to_liquidation(positions.positions(_risk(spark, data_dir)))
+    return positions.median_move_to_liquidation(positions.positions(_holdings(spark, data_dir)))
 
 
-def open_interest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def open_interest(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    instruments: Sequence[str] | None = None,
+    published: str | None = None,
+) -> DataFrame:
     """Report each perpetual market's open interest and its numbers of longs and shorts."""
-    interest = positions.open_interest(positions.positions(_holdings(spark, data_dir)))
-    return interest.withColumn("last_updated", _stamp(as_of))
+    return positions.open_interest(_positions(spark, data_dir, as_of, instruments, published))
 
 
-def position_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_ranking(
+    spark: SparkSession, data_dir: str, instruments: Sequence[str] | None = None, published: str | None = None
+) -> DataFrame:
     """Rank each market's longs and shorts by their share of open interest."""
-    ranked = positions.position_ranking(_reported_positions(spark, data_dir))
+    ranked = positions.position_ranking(_reported_positions(_positions(spark, data_dir, AS_OF, instruments, published)))
     return ranked.select("instrument", "side", "place", "account", "position_size", "oi_share", "notional", *RISK)
 
 
 def export_positions_csv(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = AS_OF,
+    instruments: Sequence[str] | None = None,
+    published: str | None = None,
 ) -> DataFrame:
     """Export each market's positions as CSV, largest share of open interest first."""
     name = _export_name("instrument", "positions", as_of)
-    return export_csv(_reported_positions(spark, data_dir), output, POSITION_EXPORTS, name)
+    held = staged(_reported_positions(_positions(spark, data_dir, as_of, instruments, published)))
+    return export_csv(positions.with_oi_share(held), output, POSITION_EXPORTS, name)
 
 
-def balance_totals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def balance_totals(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    assets: Sequence[str] | None = None,
+    published: str | None = None,
+) -> DataFrame:
     """Report the total deposits and borrows of each asset."""
-    totals = balances.balance_totals(balances.balances(_holdings(spark, data_dir)))
-    return totals.withColumn("last_updated", _stamp(as_of))
+    return balances.balance_totals(_balances(spark, data_dir, as_of, assets, published))
 
 
-def balance_ranking(spark: SparkSession, data_dir: str, min_assets: float = MIN_ASSETS) -> DataFrame:
+def balance_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    min_assets: float = MIN_ASSETS,
+    assets: Sequence[str] | None = None,
+    published: str | None = None,
+) -> DataFrame:
     """Rank each asset's holders and borrowers by the value of their balance, leaving out dust accounts."""
-    ranked = balances.balance_ranking(_reported_balances(spark, data_dir, min_assets))
+    snapshot = _balances(spark, data_dir, AS_OF, assets, published)
+    ranked = balances.balance_ranking(_reported_balances(snapshot, min_assets))
     return ranked.select("asset", "place", "account", "net", "value", "deposits", "borrows", *RISK)
 
 
@@ -172,7 +227,10 @@ def export_balances_csv(
     output: str | None = None,
     as_of: datetime = AS_OF,
     min_assets: float = MIN_ASSETS,
+    assets: Sequence[str] | None = None,
+    published: str | None = None,
 ) -> DataFrame:
     """Export each asset's balances as CSV, largest first, leaving out dust accounts."""
     name = _export_name("asset", "balances", as_of)
-    return export_csv(_reported_balances(spark, data_dir, min_assets), output, BALANCE_EXPORTS, name)
+    snapshot = _balances(spark, data_dir, as_of, assets, published)
+    return export_csv(_reported_balances(snapshot, min_assets), output, BALANCE_EXPORTS, name)

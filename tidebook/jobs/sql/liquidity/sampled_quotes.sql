@@ -7,14 +7,14 @@ WITH ladder AS (
 ), filled AS (
     SELECT venue, symbol, ts, order_size, side,
         CASE WHEN max(cumulative) >= order_size THEN
-            sum(price * (least(cumulative, order_size) - (cumulative - notional)))::DOUBLE / order_size
-        END AS price
+            sum(price * (least(cumulative, order_size) - (cumulative - notional)))
+        END AS cost
     FROM ladder
     JOIN order_sizes ON cumulative - notional < order_size
     GROUP BY venue, symbol, ts, order_size, side
 )
 SELECT venue, symbol, ts, order_size,
-    max(price) FILTER (side = 'asks') AS buy, max(price) FILTER (side = 'bids') AS sell,
-    100 * (buy - sell) / buy AS spread_pct
+    max(cost) FILTER (side = 'asks') / order_size AS buy, max(cost) FILTER (side = 'bids') / order_size AS sell,
+    (max(cost) FILTER (side = 'asks') - max(cost) FILTER (side = 'bids')) / order_size / buy * 100 AS spread_pct
 FROM filled
 GROUP BY venue, symbol, ts, order_size

@@ -10,8 +10,8 @@ from tidebook.defaults import AS_OF
 from tidebook.functions.times import instant, midnight
 from tidebook.models import forecasts, segments
 from tidebook.sources.layouts import Layout
+from tidebook.sources.publications import Publication
 from tidebook.sources.raw import read_raw
-from tidebook.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,7 @@ def liquidation_risk_model(
     output: str | None = None,
     cutoff: datetime | None = None,
     as_of: datetime = AS_OF,
+    training_periods: int = forecasts.TRAINING_PERIODS,
 ) -> DataFrame:
     """Predict which recently active traders will be liquidated in the two weeks from the cut-off.
 
@@ -35,7 +36,7 @@ def liquidation_risk_model(
     """
     cutoff = cutoff or midnight(as_of, forecasts.HORIZON_DAYS)
     fills, liquidations = read_raw(spark, data_dir, "perp_fills"), read_raw(spark, data_dir, "liquidation_events")
-    return _forecast(forecasts.liquidation_examples(fills, liquidations, cutoff), output, cutoff)
+    return _forecast(forecasts.liquidation_examples(fills, liquidations, cutoff, training_periods), output, cutoff)
 
 
 def referee_churn_model(
@@ -44,6 +45,7 @@ def referee_churn_model(
     output: str | None = None,
     cutoff: datetime | None = None,
     as_of: datetime = AS_OF,
+    training_periods: int = forecasts.TRAINING_PERIODS,
 ) -> DataFrame:
     """Predict which referred traders will not trade in the two weeks from the cut-off.
 
@@ -51,14 +53,14 @@ def referee_churn_model(
     """
     cutoff = cutoff or midnight(as_of, forecasts.HORIZON_DAYS)
     fills, referral_events = read_raw(spark, data_dir, "perp_fills"), read_raw(spark, data_dir, "referral_events")
-    examples = forecasts.churn_examples(fills, referral_events, cutoff)
+    examples = forecasts.churn_examples(fills, referral_events, cutoff, training_periods)
     return _forecast(examples, output, cutoff).withColumnRenamed("account", "referee")
 
 
 def _forecast(examples: DataFrame, output: str | None, cutoff: datetime) -> DataFrame:
     predicted = forecasts.forecast(examples)
     quality = forecasts.forecast_quality(predicted).withColumn("cutoff", F.lit(instant(cutoff)))
-    report = Table(examples.sparkSession, output, QUALITY_REPORT).replace(quality)
+    report = Publication(examples.sparkSession, output, QUALITY_REPORT).replace(quality)
     log.info("Forecast quality: %s", report.first().asDict())
     return predicted.drop("label")
 

@@ -1,25 +1,28 @@
 """Trading volume by participant.
 
 A report covers `start` up to but excluding `end`; by default the fifteen days that end where yesterday starts.
+With `published`, it reads the legs in `<published>/trade_legs` and not the raw fills.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tidebook.defaults import AS_OF
+from tidebook.functions.labels import among
 from tidebook.functions.times import during, midnight, month_of
 from tidebook.operators import volumes
 from tidebook.operators.catalog import with_market
 from tidebook.sources.layouts import Layout
+from tidebook.sources.publications import Publication
 from tidebook.sources.raw import read_raw
-from tidebook.sources.tables import Table
 
 LEGS = Layout(
     "trade_legs",
     """
     instrument string, id bigint, ts timestamp, liquidity_type string, account string, owner string,
-    delegate string, referrer string, volume double, month date
+    delegate string, referrer string, volume decimal(37,14), month date
     """,
     partition_by=("instrument", "month"),
     sort_by=("ts",),
@@ -30,44 +33,78 @@ def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_market(read_raw(spark, data_dir, "perp_fills"), read_raw(spark, data_dir, "markets"))
 
 
-def _reported_trades(
-    spark: SparkSession, data_dir: str, start: date | None, end: date | None, as_of: datetime
+def _reported_legs(
+    spark: SparkSession, data_dir: str, period: Column, instruments: Sequence[str] | None, published: str | None
 ) -> DataFrame:
-    return _trades(spark, data_dir).where(during("ts", start or midnight(as_of, 16), end or midnight(as_of, 1)))
+    if published:
+        legs = Publication.within(spark, published, LEGS).read()
+    else:
+        legs = volumes.sides(_trades(spark, data_dir), "ts")
+    return legs.where(period & among("instrument", instruments))
+
+
+def _period(start: date | None, end: date | None, as_of: datetime) -> Column:
+    return during("ts", start or midnight(as_of, 16), end or midnight(as_of, 1))
 
 
 def trade_legs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish one row per side of each trade, with the account's owner, delegate and referrer."""
     legs = volumes.trade_legs(_trades(spark, data_dir), read_raw(spark, data_dir, "margin_accounts"))
-    return Table(spark, output, LEGS).replace(legs.withColumn("month", month_of("ts"))).drop("month")
+    stored = Publication(spark, output, LEGS).replace(legs.withColumn("month", month_of("ts")))
+    return stored.drop("month").withColumn("volume", stored["volume"].cast("double"))
 
 
 def volume_by_account(
-    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+    as_of: datetime = AS_OF,
+    instruments: Sequence[str] | None = None,
+    published: str | None = None,
 ) -> DataFrame:
     """Report maker, taker and total volume per instrument and account."""
-    return volumes.volume_by_account(_reported_trades(spark, data_dir, start, end, as_of))
+    legs = _reported_legs(spark, data_dir, _period(start, end, as_of), instruments, published)
+    return volumes.volume_by_account(legs)
 
 
 def volume_by_owner(
-    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+    as_of: datetime = AS_OF,
+    instruments: Sequence[str] | None = None,
+    published: str | None = None,
 ) -> DataFrame:
     """Report maker, taker and total volume per instrument and signing wallet."""
-    trades = _reported_trades(spark, data_dir, start, end, as_of)
-    return volumes.volume_by_relation(trades, read_raw(spark, data_dir, "margin_accounts"), "owner")
+    legs = _reported_legs(spark, data_dir, _period(start, end, as_of), instruments, published)
+    return volumes.volume_by_relation(legs, read_raw(spark, data_dir, "margin_accounts"), "owner")
 
 
 def volume_by_delegate(
-    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+    as_of: datetime = AS_OF,
+    instruments: Sequence[str] | None = None,
+    published: str | None = None,
 ) -> DataFrame:
     """Report maker, taker and total volume per instrument and delegate."""
-    trades = _reported_trades(spark, data_dir, start, end, as_of)
-    return volumes.volume_by_relation(trades, read_raw(spark, data_dir, "margin_accounts"), "delegate")
+    legs = _reported_legs(spark, data_dir, _period(start, end, as_of), instruments, published)
+    return volumes.volume_by_relation(legs, read_raw(spark, data_dir, "margin_accounts"), "delegate")
 
 
 def volume_by_referrer(
-    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+    as_of: datetime = AS_OF,
+    instruments: Sequence[str] | None = None,
+    published: str | None = None,
 ) -> DataFrame:
     """Report the volume that each referrer's accounts traded per instrument, with the referrer's codes."""
-    trades = _reported_trades(spark, data_dir, start, end, as_of)
-    return volumes.volume_by_referrer(trades, read_raw(spark, data_dir, "margin_accounts"))
+    legs = _reported_legs(spark, data_dir, _period(start, end, as_of), instruments, published)
+    return volumes.volume_by_referrer(legs, read_raw(spark, data_dir, "margin_accounts"))

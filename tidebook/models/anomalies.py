@@ -15,9 +15,6 @@ from tidebook.plans.staging import staged
 # Robust z-score from which a minute is unusual (Iglewicz and Hoaglin, 1993).
 THRESHOLD = 3.5
 
-# A book with fewer samples has no usual state to compare with.
-MIN_SAMPLES = 5
-
 # The least variation assumed on the log scale, so that a very steady book is not flagged for a small change.
 MIN_DEVIATION = 0.2
 
@@ -26,11 +23,11 @@ NORMAL_IQR = 1.349
 
 
 def liquidity_anomalies(tops: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The unusual samples among `quotes.top_of_book` rows, with their measures, the usual ones, and a reason.
+    """Score every `quotes.top_of_book` sample against its book's usual state. An unusual one has a `reason`.
 
     `depth` is the notional on the thinner side and `spread_pct` the gap between the best prices. `score` is the
     larger robust z-score of the two on the log scale. A book that has lost a side that it usually has is flagged
-    as `one_sided` and has no score.
+    as `one_sided` and has no score. `samples` says from how many the book's usual state was learned.
     """
     samples = staged(
         tops.select(
@@ -55,8 +52,7 @@ def liquidity_anomalies(tops: DataFrame, threshold: float = THRESHOLD) -> DataFr
         .when(thin > threshold, "thin")
         .when(wide > threshold, "wide")
     )
-    compared = lookup_join(samples, usual.where(F.col("samples") >= MIN_SAMPLES), BOOK, "inner")
-    return compared.where(reason.isNotNull()).select(
+    return lookup_join(samples, usual, BOOK, "inner").select(
         *BOOK,
         "minute",
         reason.alias("reason"),
@@ -65,4 +61,5 @@ def liquidity_anomalies(tops: DataFrame, threshold: float = THRESHOLD) -> DataFr
         usual_depth.alias("usual_depth"),
         "spread_pct",
         F.col("spread_pct_quartiles")[1].alias("usual_spread_pct"),
+        "samples",
     )

@@ -21,8 +21,8 @@ from tidebook.plans.staging import staged
 ACTIVE_DAYS = 28
 HORIZON_DAYS = 14
 
-# The origins to learn from, in days from the cut-off.
-TRAINING_ORIGINS = (-HORIZON_DAYS, -2 * HORIZON_DAYS)
+# How many horizons before the cut-off are learned from, each with its own origin.
+TRAINING_PERIODS = 2
 
 RIDGE = 0.01
 
@@ -40,16 +40,20 @@ FEATURES = (
 )
 
 
-def liquidation_examples(fills: DataFrame, liquidations: DataFrame, cutoff: datetime) -> DataFrame:
+def liquidation_examples(
+    fills: DataFrame, liquidations: DataFrame, cutoff: datetime, periods: int = TRAINING_PERIODS
+) -> DataFrame:
     """Active traders at each origin, labelled by whether they were then liquidated."""
     events = liquidations.select(F.col("liquidatee").alias("account"), "ts")
-    return _examples(fills, events, cutoff).withColumn("label", (F.col("later_events") > 0).cast("double"))
+    return _examples(fills, events, cutoff, periods).withColumn("label", (F.col("later_events") > 0).cast("double"))
 
 
-def churn_examples(fills: DataFrame, referral_events: DataFrame, cutoff: datetime) -> DataFrame:
+def churn_examples(
+    fills: DataFrame, referral_events: DataFrame, cutoff: datetime, periods: int = TRAINING_PERIODS
+) -> DataFrame:
     """Active traders that had been referred at each origin, labelled by whether they then stopped trading."""
     events = referral_events.select(F.col("referee").alias("account"), "ts")
-    referred = _examples(fills, events, cutoff).where(F.col("log_past_events") > 0)
+    referred = _examples(fills, events, cutoff, periods).where(F.col("log_past_events") > 0)
     return referred.withColumn("label", (F.col("later_legs") == 0).cast("double"))
 
 
@@ -102,7 +106,7 @@ def _daily_activity(fills: DataFrame, events: DataFrame, cutoff: datetime) -> Da
     )
 
 
-def _examples(fills: DataFrame, events: DataFrame, cutoff: datetime) -> DataFrame:
+def _examples(fills: DataFrame, events: DataFrame, cutoff: datetime, periods: int) -> DataFrame:
     """Per origin and account active before it: the `FEATURES`, and its legs and events in the horizon after it."""
     offset = F.col("day") - F.col("origin")
     past, later = offset < 0, offset.between(0, HORIZON_DAYS - 1)
@@ -115,7 +119,7 @@ def _examples(fills: DataFrame, events: DataFrame, cutoff: datetime) -> DataFram
     recent_legs, volume = within(recent, "legs"), within(recent, "volume")
     return (
         _daily_activity(fills, events, cutoff)
-        .withColumn("origin", F.explode(F.lit([0, *TRAINING_ORIGINS])))
+        .withColumn("origin", F.explode(F.lit([-back * HORIZON_DAYS for back in range(periods + 1)])))
         .groupBy("account", "origin")
         .agg(
             F.log1p(recent_legs).alias("log_legs"),

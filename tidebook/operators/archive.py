@@ -1,11 +1,13 @@
 """Order-level and trade messages: what is archived, and the typed logs that are built from the archive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import PRICE, SIZE
-from tidebook.functions.documents import field, id_field, number_field, text_field, time_field
-from tidebook.operators.feeds import ASKS, BIDS, SIDES, decode_messages, messages_of_type
+from tidebook.functions.documents import as_decimal, as_id, as_instant, as_text, parse_object
+from tidebook.operators.feeds import ASKS, BIDS, SIDES, as_price, as_size, decode_messages, messages_of_type
 from tidebook.plans.scans import evaluate_once
 
 ORDER_CHANNEL = "level3"
@@ -22,32 +24,37 @@ DELTA_TYPES = ("l3snapshot", "open", "change", "done")
 
 TRADE_KEY = ("venue", "market", "trade_id")
 
+# The fields of an order and of a trade. Listed ones are parsed one by one, so that a bad one spoils no other.
+_ORDER = "orderId variant, account variant, side string, price string, size string"
+_TRADE = "id variant, timestamp string, side string, price string, size string"
+
 
-def split_for_archive(raw: DataFrame, channel: str) -> tuple[DataFrame, DataFrame]:
-    """A channel's messages to archive verbatim, and its other messages. Works on streams too.
+def with_archive_status(raw: DataFrame, channel: str) -> DataFrame:
+    """A channel's messages with their type, market and `status`, 'archived' or 'skipped'. Works on streams too.
 
-    A message is kept if it has a market and an archived type. Nothing else in it is checked, so that the
+    A message is archived if it has a market and an archived type. Nothing else in it is checked, so that the
     archive can be decoded again by better code.
     """
-    messages = decode_messages(raw.where(F.col("channel") == channel))
-    keep = F.coalesce(F.col("type").isin(*ARCHIVED_TYPES[channel]), F.lit(False)) & F.col("market").isNotNull()
-    columns = ["seq", "venue", "market", "payload", "received_at"]
-    return messages.where(keep).select(*columns), messages.where(~keep).select(*columns, "topic", "type")
+    messages = decode_messages(raw.where(F.col("channel") == channel)).drop("document")
+    keep = F.col("type").isin(*ARCHIVED_TYPES[channel]) & F.col("market").isNotNull()
+    return messages.withColumn("status", F.when(keep, "archived").otherwise("skipped"))
 
 
-def order_messages(raw: DataFrame) -> DataFrame:
-    """Decode the order channel's delta messages into a list of `orders` each.
+def order_messages(raw: DataFrame, types: Sequence[str] = DELTA_TYPES) -> DataFrame:
+    """Decode the order channel's messages of some types into a list of `orders` each, with the payload's `digest`.
 
     A message that cannot be read whole has a `problem`, and only then keeps its `payload`. So does a payload
     without a type, which may have been a delta.
     """
     is_snapshot, is_done = F.col("type") == "l3snapshot", F.col("type") == "done"
-    listed = F.concat(*(field("document", f"$.{side}", "array<variant>") for side in SIDES))
-    candidates = decode_messages(raw.where(F.col("channel") == ORDER_CHANNEL))
+    listed = _parse_each(F.concat(*(F.col("document")[side] for side in SIDES)), _ORDER)
+    fields = f"timestamp string, bids array<string>, asks array<string>, {_ORDER}"
+    candidates = decode_messages(raw.where(F.col("channel") == ORDER_CHANNEL), fields)
+    entries = F.when(is_snapshot, listed).otherwise(F.array(_document_with(_ORDER)))
     messages = evaluate_once(
-        candidates.where(F.col("type").isNull() | F.col("type").isin(*DELTA_TYPES)),
-        ts=time_field("document", "$.timestamp"),
-        orders=F.transform(F.when(is_snapshot, listed).otherwise(F.array("document")), lambda o: _order(o, is_done)),
+        candidates.where(F.col("type").isNull() | F.col("type").isin(*types)),
+        ts=as_instant(F.col("document.timestamp")),
+        orders=F.transform(entries, lambda order: _order(order, is_done)),
     )
 
     def incomplete(order: Column) -> Column:
@@ -64,6 +71,8 @@ def order_messages(raw: DataFrame) -> DataFrame:
         "seq",
         "venue",
         F.col("market").alias("symbol"),
+        "type",
+        F.unhex(F.sha2("payload", 256)).alias("digest"),
         is_snapshot.alias("is_snapshot"),
         "orders",
         "ts",
@@ -73,14 +82,21 @@ def order_messages(raw: DataFrame) -> DataFrame:
     )
 
 
+def _parse_each(texts: Column, fields: str) -> Column:
+    return F.transform(texts, lambda text: parse_object(text, f"struct<{fields}>"))
+
+
+def _document_with(fields: str) -> Column:
+    return F.struct(*(f"document.{field.split()[0]}" for field in fields.split(",")))
+
+
 def _order(order: Column, is_done: Column) -> Column:
-    side = field(order, "$.side", "string")
     return F.struct(
-        F.when(side == "buy", BIDS).when(side == "sell", ASKS).alias("side"),
-        id_field(order, "$.orderId").alias("order_id"),
-        id_field(order, "$.account").alias("account"),
-        F.when(is_done, F.lit(0).cast(PRICE)).otherwise(number_field(order, "$.price", PRICE)).alias("price"),
-        F.when(is_done, F.lit(0).cast(SIZE)).otherwise(number_field(order, "$.size", SIZE)).alias("amount"),
+        F.when(order["side"] == "buy", BIDS).when(order["side"] == "sell", ASKS).alias("side"),
+        as_id(order["orderId"]).alias("order_id"),
+        as_id(order["account"]).alias("account"),
+        F.when(is_done, F.lit(0).cast(PRICE)).otherwise(as_price(order["price"])).alias("price"),
+        F.when(is_done, F.lit(0).cast(SIZE)).otherwise(as_size(order["size"])).alias("amount"),
     )
 
 
@@ -98,23 +114,23 @@ def malformed_order_messages(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("problem").isNotNull()).select("seq", "venue", "problem", "payload", "received_at")
 
 
-def _trades_in(rows: DataFrame, trade: str) -> DataFrame:
-    """Read the trade in a variant column, keeping those with a market, id, time, side and price."""
+def _trades_in(rows: DataFrame, trade: Column) -> DataFrame:
+    """Read a parsed trade, keeping those with a market, id, time, side and price."""
     typed = evaluate_once(
         rows.drop("market"),
-        market=text_field(trade, "$.market"),
-        trade_id=id_field(trade, "$.id"),
-        ts=time_field(trade, "$.timestamp"),
-        side=field(trade, "$.side", "string"),
-        price=number_field(trade, "$.price", PRICE),
-        size=number_field(trade, "$.size", SIZE),
+        market=as_text(trade["market"]),
+        trade_id=as_id(trade["id"]),
+        ts=as_instant(trade["timestamp"]),
+        side=trade["side"],
+        price=as_decimal(trade["price"], PRICE),
+        size=as_decimal(trade["size"], SIZE),
     )
     return typed.dropna(subset=["market", "trade_id", "ts", "price"]).where(F.col("side").isin("buy", "sell"))
 
 
 def live_trades(raw: DataFrame) -> DataFrame:
     """Each trade that was sent as a message of its own, as it first arrived: its key, ts, side and price."""
-    trades = _trades_in(messages_of_type(raw, ["trade"]), "document")
+    trades = _trades_in(messages_of_type(raw, ["trade"], _TRADE), F.col("document"))
     first = F.min_by(F.struct("ts", "side", "price"), "seq")
     return trades.groupBy(*TRADE_KEY).agg(first.alias("first")).select(*TRADE_KEY, "first.*")
 
@@ -125,11 +141,13 @@ def trade_tape(raw: DataFrame) -> DataFrame:
     The terms are those of the first readable sighting. `recovered` marks trades that never arrived live.
     """
     is_live = F.col("type") == "trade"
-    sightings = F.when(is_live, F.array("document")).otherwise(field("document", "$.trades", "array<variant>"))
-    messages = messages_of_type(raw.where(F.col("channel") == TRADE_CHANNEL), ARCHIVED_TYPES[TRADE_CHANNEL])
+    fields, types = f"market variant, {_TRADE}", ARCHIVED_TYPES[TRADE_CHANNEL]
+    caught_up = _parse_each(F.col("document.trades"), fields)
+    sightings = F.when(is_live, F.array(_document_with(fields))).otherwise(caught_up)
+    messages = messages_of_type(raw.where(F.col("channel") == TRADE_CHANNEL), types, f"{_TRADE}, trades array<string>")
     listed = messages.select("seq", "venue", is_live.alias("is_live"), F.posexplode(sightings).alias("pos", "trade"))
     return (
-        _trades_in(listed, "trade")
+        _trades_in(listed, F.col("trade"))
         .where(F.col("size").isNotNull())
         .groupBy(*TRADE_KEY)
         .agg(

@@ -14,9 +14,9 @@ def balances(holdings: DataFrame) -> DataFrame:
 
 
 def balance_totals(snapshot: DataFrame) -> DataFrame:
-    """Per asset: the total deposits and borrows of all accounts, not netted."""
+    """Per asset: the total deposits and borrows of all accounts, not netted, and the snapshot's time."""
     totals = [F.sum(F.abs(column)).alias(f"total_{column}") for column in ("deposits", "borrows")]
-    return snapshot.groupBy("asset").agg(*totals)
+    return snapshot.groupBy("asset").agg(*totals, F.max("ts").alias("last_updated"))
 
 
 def without_dust(snapshot: DataFrame, min_assets: float) -> DataFrame:

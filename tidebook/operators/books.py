@@ -40,9 +40,15 @@ def advance_books(opening: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _resting(levels: DataFrame) -> DataFrame:
-    """Drop deleted levels and those that a later snapshot cleared. A book has one row per price here."""
+    """Drop deleted levels and those that a later snapshot cleared. A book has one row per price here.
+
+    The deleted levels, which pile up as prices drift, are merged into one row per book before its rows meet.
+    """
+    live = {name: F.when(F.col("size") > 0, F.col(name)) for name in ("side", "price")}
     return (
-        levels.where("size > 0 OR snapshot_seq IS NOT NULL")
+        levels.withColumns(live)
+        .groupBy(*LEVEL)
+        .agg(*(F.max(name).alias(name) for name in ("size", "seq", "snapshot_seq")))
         .withColumn("cleared_at", F.max("snapshot_seq").over(Window.partitionBy(*BOOK)))
         .where("size > 0 AND (cleared_at IS NULL OR seq >= cleared_at)")
         .select(*LEVEL, "size")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import PRICE, SIZE
-from tidebook.functions.documents import as_instant, as_number, as_text, bind, parse_document, parse_record, text_field
+from tidebook.functions.documents import as_decimal, as_instant, as_text, bind, parse_object, quote_numbers
+from tidebook.functions.labels import among
 from tidebook.plans.scans import evaluate_once, with_fields
 
 # Message types of the flat dialect and of the one that nests its body under `data`.
@@ -20,66 +21,81 @@ BIDS = "bids"
 ASKS = "asks"
 SIDES = (BIDS, ASKS)
 
-# Levels are read as decimals that hold any price or size; as text, bare numbers would keep only 17 digits.
-_LISTS = "bids array<array<decimal(20,8)>>, asks array<array<decimal(20,8)>>"
-_BOOK_FIELDS = f"type string, market variant, timestamp string, {_LISTS}, data struct<time string, {_LISTS}>"
+_LISTS = "bids array<array<string>>, asks array<array<string>>"
+_BOOK_MESSAGE = f"struct<type string, market variant, timestamp string, {_LISTS}, data struct<time string, {_LISTS}>>"
 
 _IS_READABLE = """
     symbol IS NOT NULL AND ts IS NOT NULL
-    AND forall(bids, level -> level.price > 0 AND level.size >= 0)
-    AND forall(asks, level -> level.price > 0 AND level.size >= 0)
+    AND forall(bids, level -> level.price IS NOT NULL AND level.size IS NOT NULL)
+    AND forall(asks, level -> level.price IS NOT NULL AND level.size IS NOT NULL)
 """
 
-# Listed numbers that must not reach Spark's parser: it reads "1,5" as 15, and takes minutes over 1e99999999.
-_UNSAFE_NUMBER = r'[\[,]\s*+(?:"[-+.\deE]++,|",[-+.\d]|"?[-+.\d]++[eE][-+]?0*+\d{4})'
 
+def as_price(text: Column) -> Column:
+    """A price is readable if it is positive and fits its type exactly."""
+    return bind(as_decimal(text, PRICE), lambda price: F.when(price > 0, price))
 
-def decode_messages(raw: DataFrame) -> DataFrame:
-    """Add the parsed `document` and its `type` and `market`. All are null unless the payload is whole JSON."""
+
+def as_size(text: Column) -> Column:
+    """A size is readable if it is not negative and fits its type exactly."""
+    return bind(as_decimal(text, SIZE), lambda size: F.when(size >= 0, size))
+
+
+def decode_messages(raw: DataFrame, fields: str | None = None) -> DataFrame:
+    """Add each payload's `type` and `market`, and further `fields` as `document`. All are null unless it is whole."""
 
     def header(document: Column) -> Column:
-        texts = (text_field(document, f"$.{name}").alias(name) for name in ("type", "market"))
+        texts = (as_text(document[name]).alias(name) for name in ("type", "market"))
         return F.struct(document.alias("document"), *texts)
 
-    return with_fields(raw, bind(parse_document("payload"), header))
+    if fields is None:
+        parsed = parse_object("payload", "struct<type variant, market variant>")
+    else:
+        parsed = parse_object(quote_numbers("payload"), f"struct<type variant, market variant, {fields}>")
+    return with_fields(raw.drop("type", "market"), bind(parsed, header))
 
 
-def may_have_type(raw: DataFrame, types: Sequence[str]) -> DataFrame:
-    """Drop, without parsing them, the payloads that cannot spell any of the types, even by escapes."""
-    return raw.where(reduce(or_, (F.col("payload").contains(text) for text in (*types, "\\u"))))
+def may_spell(texts: Sequence[str] | None) -> Column:
+    """Whether a payload can hold any of the texts, even by escapes. The others need not be parsed."""
+    return F.lit(True) if texts is None else reduce(or_, (F.col("payload").contains(text) for text in (*texts, "\\")))
 
 
-def messages_of_type(raw: DataFrame, types: Sequence[str]) -> DataFrame:
+def messages_of_type(raw: DataFrame, types: Sequence[str], fields: str) -> DataFrame:
     """Decode the messages of some types."""
-    return decode_messages(may_have_type(raw, types)).where(F.col("type").isin(*types))
+    return decode_messages(raw.where(may_spell(types)), fields).where(F.col("type").isin(*types))
 
 
-def book_messages(raw: DataFrame) -> DataFrame:
-    """Level-2 messages of any venue and either dialect as one typed feed. Works on streams too.
+def book_messages(raw: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Level-2 messages of any venue and either dialect, or of some symbols, as one typed feed. Works on streams too.
 
     Columns: seq, venue, symbol, is_snapshot, bids, asks, ts (event time), received_at. A message with a
-    missing or unreadable market, time, list or number is left out whole.
+    missing or unreadable market, time, list or number is left out whole. Its other fields do not matter.
     """
-    message = F.when(~F.col("payload").rlike(_UNSAFE_NUMBER), bind(parse_record("payload", _BOOK_FIELDS), _typed))
-    decoded = evaluate_once(may_have_type(raw, NESTED_TYPES + FLAT_TYPES), message=message)
-    return decoded.selectExpr("seq", "venue", "message.*", "received_at").where(_IS_READABLE)
+    message = bind(parse_object(quote_numbers("payload"), _BOOK_MESSAGE), _typed)
+    decoded = evaluate_once(raw.where(may_spell(NESTED_TYPES + FLAT_TYPES) & may_spell(symbols)), message=message)
+    sides = ("message.sides[0] AS bids", "message.sides[1] AS asks")
+    typed = decoded.selectExpr(
+        "seq", "venue", "message.symbol", "message.is_snapshot", *sides, "message.ts", "received_at"
+    )
+    return typed.where(F.expr(_IS_READABLE) & among("symbol", symbols))
 
 
 def _typed(record: Column) -> Column:
     def by_dialect(flat: Column, nested: Column) -> Column:
         return F.when(record["type"].isin(*FLAT_TYPES), flat).when(record["type"].isin(*NESTED_TYPES), nested)
 
-    epoch_seconds = as_number(record["data"]["time"], "decimal(17,6)")
+    epoch_seconds = as_decimal(record["data"]["time"], "decimal(17,6)", rounded_places=30)
+    lists = F.array(*(by_dialect(record[side], record["data"][side]) for side in SIDES))
     return F.struct(
         as_text(record["market"]).alias("symbol"),
         record["type"].isin(*SNAPSHOT_TYPES).alias("is_snapshot"),
-        *(F.transform(by_dialect(record[side], record["data"][side]), _level).alias(side) for side in SIDES),
+        F.transform(lists, lambda pairs: F.transform(pairs, _level)).alias("sides"),
         by_dialect(as_instant(record["timestamp"]), F.timestamp_seconds(epoch_seconds)).alias("ts"),
     )
 
 
 def _level(pair: Column) -> Column:
-    level = F.struct(F.get(pair, 0).try_cast(PRICE).alias("price"), F.get(pair, 1).try_cast(SIZE).alias("size"))
+    level = F.struct(as_price(F.get(pair, 0)).alias("price"), as_size(F.get(pair, 1)).alias("size"))
     return F.when(F.size(pair) == 2, level)
 
 

@@ -11,9 +11,6 @@ from tidebook.operators.books import BOOK
 from tidebook.plans.blocks import with_earlier_value
 from tidebook.plans.joins import lookup_join
 
-# A spread, in percent, below which buy and sell differ only by floating-point error.
-SPREAD_NOISE = 1e-11
-
 # The order size at which the fitted power law is anchored.
 ANCHOR_SIZE = 10_000
 
@@ -76,7 +73,7 @@ def price_impact_fit(spreads: DataFrame) -> DataFrame:
     """Fit each book's spread as `spread_at_10k_pct * (order_size / 10000) ** exponent`, by least squares on logs."""
     log_spread, log_size = F.log("spread_pct"), F.log(F.col("order_size") / ANCHOR_SIZE)
     return (
-        spreads.where(F.col("spread_pct") > SPREAD_NOISE)
+        spreads.where(F.col("spread_pct") > 0)
         .groupBy(*BOOK)
         .agg(
             F.count("*").alias("points"),

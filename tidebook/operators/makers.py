@@ -172,7 +172,7 @@ def _numbered_messages(deltas: DataFrame) -> DataFrame:
             "next_snapshot": F.coalesce(position("next_place"), "later_snapshot"),
         }
     )
-    return staged(numbered.select(*BOOK_DAY, "minute", "ts", "slot", "number", "next_snapshot"))
+    return numbered.select(*BOOK_DAY, "minute", "ts", "slot", "number", "next_snapshot")
 
 
 def _depth_changes(rows: DataFrame, messages: DataFrame) -> DataFrame:
@@ -181,7 +181,7 @@ def _depth_changes(rows: DataFrame, messages: DataFrame) -> DataFrame:
     writes = (
         rows.groupBy(*ORDER, *BOOK_DAY, "ts")
         .agg(F.max_by("price", "delta_id").alias("price"), F.max_by("amount", "delta_id").alias("amount"))
-        .join(broadcast_if_small(messages), ["ts", *BOOK_DAY])
+        .join(messages, ["ts", *BOOK_DAY])
         .withColumn("start", F.struct("number", "minute"))
     )
     spans = with_next(writes, [*ORDER, *BOOK_DAY], "minute", "start", "next_write").withColumn("value", value)

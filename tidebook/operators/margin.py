@@ -5,16 +5,18 @@ exposures and inflate negative ones, and the account can be liquidated once the
 its *health*, is negative. These are the usual definitions of weighted margin; an exchange's own risk engine
 may differ, for example in how it values open orders.
 
-Exposures are exact whole numbers of units, so those that offset each other come to exactly zero. An account
-has at most one row per listed asset, so grouping by account cannot be skewed.
+Exposures are exact whole numbers of units, so those that offset each other come to exactly zero. The assets, of
+which an account's lists have room for 16, are attached to every account as one array. All sums are then taken within
+the account's row, and nothing is shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions.decimals import AMOUNT, AMOUNT_SCALE, PRICE_SCALE, WEIGHT_SCALE, to_units
+from tidebook.functions.decimals import AMOUNT, AMOUNT_SCALE, PRICE_SCALE, WEIGHT_SCALE, to_units, total
 from tidebook.operators.catalog import quote_decimals
-from tidebook.plans.joins import broadcast_if_small
 
 RISK = (
     "equity",
@@ -26,7 +28,9 @@ RISK = (
     "move_to_liquidation_pct",
 )
 
-_FUNDS = ("base_locked", "base_unsettled", "quote_locked", "quote_unsettled")
+# What a stress test calls the scenario in which all base assets move together.
+WHOLE_MARKET = "*"
+
 _WEIGHTS = ("init_asset_weight", "init_liab_weight", "maint_asset_weight", "maint_liab_weight")
 
 # Units of exposure in one unit of the quote currency, as a double literal.
@@ -35,15 +39,14 @@ _UNITS = f"1e{AMOUNT_SCALE + PRICE_SCALE}"
 
 def open_order_funds(accounts: DataFrame, markets: DataFrame) -> DataFrame:
     """Per account and spot market it has used: the funds locked in orders, and those waiting to be settled."""
-    slots = accounts.select("account", F.posexplode("open_orders").alias("market_index", "open_orders"))
-    funds = _with_funds(slots.where("open_orders IS NOT NULL"), markets)
-    return funds.where("NOT is_quote").select("account", "asset", *_FUNDS)
+    slots = _with_slots(accounts, markets).select("account", F.inline("slots")).where("has_orders AND NOT m.is_quote")
+    return slots.select("account", "m.asset", "base_locked", "base_unsettled", "quote_locked", "quote_unsettled")
 
 
-def holdings(accounts: DataFrame, markets: DataFrame) -> DataFrame:
-    """One row per account and asset that it has touched, and always one for the quote asset.
+def portfolios(accounts: DataFrame, markets: DataFrame) -> DataFrame:
+    """Each account with its `holdings`: one per asset that it has touched, and always one for the quote asset.
 
-    Beside the asset's price and weights, the columns are, in whole tokens:
+    Beside the asset's market `m`, the fields of a holding are, in whole tokens:
 
     - `deposits` and `borrows`;
     - `position_size`, the signed perpetual position;
@@ -51,54 +54,46 @@ def holdings(accounts: DataFrame, markets: DataFrame) -> DataFrame:
     - `net`, the token balance. It counts funds locked in orders, and unsettled funds only for the quote asset;
     - `quantity`, the net of everything that moves with the asset's price.
     """
-    lists = F.arrays_zip("deposits", "borrows", "perp_lots", "perp_quote", "open_orders")
-    slots = accounts.select("account", F.posexplode(lists).alias("market_index", "slot")).select("*", "slot.*")
-    touched = _with_funds(slots, markets).where(
-        "is_quote OR deposits != 0 OR borrows != 0 OR perp_lots != 0 OR perp_quote != 0 OR open_orders IS NOT NULL"
-    )
-    # Quote currency is tied up in the markets of all base assets, but it belongs to the quote asset's row.
+    # Quote currency is tied up in the markets of all base assets, but it belongs to the quote asset's holding.
     pooled = {
-        name: _account_sum(f"if(is_quote, 0, {name})").cast(AMOUNT)
+        name: _sum_of("slots", f"if(s.m.is_quote, 0, s.{name})", AMOUNT)
         for name in ("quote_locked", "quote_unsettled", "perp_quote")
     }
-    return (
-        touched.withColumns(pooled)
-        .withColumn("position_size", _amount("cast(cast(perp_lots AS decimal(19)) * lot_size AS decimal(27)) * unit"))
-        .withColumn("unsettled", _amount("if(is_quote, quote_unsettled, base_unsettled)"))
-        .withColumn("net", _amount("deposits - borrows + if(is_quote, quote_locked + quote_unsettled, base_locked)"))
-        .withColumn("quantity", _amount("net + if(is_quote, perp_quote, base_unsettled + position_size)"))
-        .select(
-            *("account", "asset", "perp_name", "is_quote", "price", *_WEIGHTS),
-            *("deposits", "borrows", "position_size", "unsettled", "net", "quantity"),
-        )
-    )
-
-
-def with_risk(account_holdings: DataFrame) -> DataFrame:
-    """Add the account's `RISK` measures and `liquidatable` to each holding, and the holding's `liquidation_price`.
-
-    The liquidation price is the asset's price at which health is zero if no other price moves, and
-    `move_to_liquidation_pct` is the common move of all base assets that does the same. The exact `health` of
-    the account and the holding's own part of it, `maint`, are kept as well.
+    net = "s.deposits - s.borrows + if(s.m.is_quote, quote_locked + quote_unsettled, s.base_locked)"
+    holding = f"""struct(
+        s.m AS m, s.deposits AS deposits, s.borrows AS borrows, s.position_size AS position_size,
+        if(s.m.is_quote, quote_unsettled, s.base_unsettled) AS unsettled,
+        cast({net} AS {AMOUNT}) AS net,
+        cast({net} + if(s.m.is_quote, perp_quote, s.base_unsettled + s.position_size) AS {AMOUNT}) AS quantity
+    )"""
+    slots = _with_slots(accounts, markets).withColumns(pooled)
+    return slots.selectExpr("account", f"transform(slots, s -> {holding}) AS holdings")
+
+
+def with_risk(account_portfolios: DataFrame) -> DataFrame:
+    """Add each account's `RISK` measures and `liquidatable`, and each holding's exact exposures as `values`.
+
+    `move_to_liquidation_pct` is the common move of all base assets at which health is zero. The exact sums `held`,
+    `owed`, `health` and `base_health` are kept as well.
     """
-    exposure = to_units(F.col("quantity"), AMOUNT_SCALE) * to_units(F.col("price"), PRICE_SCALE)
-    weighted = {
-        margin: F.col("exposure")
-        * to_units(F.expr(f"if(quantity > 0, {margin}_asset_weight, {margin}_liab_weight)"), WEIGHT_SCALE)
+    exposure = f"cast(s.quantity * {10**AMOUNT_SCALE} AS decimal(38, 0)) * s.m.price_units"
+    weighted = (
+        f"{exposure} * if(s.quantity > 0, s.m.{margin}_asset_weight, s.m.{margin}_liab_weight) AS {margin}"
         for margin in ("init", "maint")
-    }
+    )
+    values = F.expr(f"transform(holdings, s -> struct(s.m.is_quote, {exposure} AS exposure, {', '.join(weighted)}))")
     sums = {
-        "held": _account_sum("greatest(exposure, 0)"),
-        "owed": _account_sum("greatest(-exposure, 0)"),
-        "init_health": _account_sum("init"),
-        "init_owed": _account_sum("greatest(-init, 0)"),
-        "health": _account_sum("maint"),
-        "maint_owed": _account_sum("greatest(-maint, 0)"),
-        "base_health": _account_sum("if(is_quote, 0, maint)"),
+        "held": _sum_of("values", "greatest(s.exposure, 0)"),
+        "owed": _sum_of("values", "greatest(-s.exposure, 0)"),
+        "init_health": _sum_of("values", "s.init"),
+        "init_owed": _sum_of("values", "greatest(-s.init, 0)"),
+        "health": _sum_of("values", "s.maint"),
+        "maint_owed": _sum_of("values", "greatest(-s.maint, 0)"),
+        "base_health": _sum_of("values", "if(s.is_quote, 0, s.maint)"),
     }
-    summed = account_holdings.withColumn("exposure", exposure).withColumns(weighted).withColumns(sums)
+    summed = account_portfolios.withColumn("values", values).withColumns(sums)
     return summed.selectExpr(
-        *account_holdings.columns,
+        "*",
         f"(held - owed) / {_UNITS} AS equity",
         f"held / {_UNITS} AS assets",
         f"owed / {_UNITS} AS liabilities",
@@ -107,29 +102,84 @@ def with_risk(account_holdings: DataFrame) -> DataFrame:
         "100 * try_divide(health, double(maint_owed)) AS maint_health_ratio",
         "100 * try_divide(-health, double(base_health)) AS move_to_liquidation_pct",
         "health < 0 AS liquidatable",
-        "nullif(greatest(price * try_divide(maint - health, double(maint)), 0), 0) AS liquidation_price",
-        "health",
-        "maint",
     )
 
 
-def account_risk(risk: DataFrame) -> DataFrame:
-    """One row per account from `with_risk`: its `RISK` measures and `liquidatable`."""
-    return risk.where("is_quote").select("account", *RISK, "liquidatable")
+def holdings(account_portfolios: DataFrame) -> DataFrame:
+    """One row per holding, with its market's columns and its account's `with_risk`, which is computed only if read.
+
+    `liquidation_price` is the asset's price at which health is zero if no other price moves, and `maint` is the
+    holding's own part of that health.
+    """
+    listed = with_risk(account_portfolios).withColumnsRenamed({"holdings": "holding", "values": "value"})
+    rows = listed.select("account", "health", *RISK, F.inline(F.arrays_zip("holding", "value")))
+    return rows.selectExpr("*", "holding.*", "holding.m.*", "value.maint").selectExpr(
+        *("account", "asset", "perp_name", "is_quote", "price", *RISK, "health", "maint"),
+        *("deposits", "borrows", "position_size", "unsettled", "net", "quantity"),
+        "nullif(greatest(price * try_divide(maint - health, double(maint)), 0), 0) AS liquidation_price",
+    )
 
 
-def liquidation_distance(risk: DataFrame) -> DataFrame:
+def liquidation_distance(account_holdings: DataFrame) -> DataFrame:
     """Per account and base asset that it is exposed to: the price, and the market-wide move, that liquidate it."""
-    exposed = risk.where("NOT is_quote AND quantity != 0")
+    exposed = account_holdings.where("NOT is_quote AND quantity != 0")
     return exposed.select("account", "asset", "quantity", "liquidation_price", "move_to_liquidation_pct")
 
 
-def _amount(expression: str) -> Column:
-    return F.expr(f"cast({expression} AS {AMOUNT})")
+def stress_test(account_portfolios: DataFrame, markets: DataFrame, shocks: Sequence[int]) -> DataFrame:
+    """Per base asset or `WHOLE_MARKET`, and per shock to its price in percent: the liquidations and the bad debt.
+
+    A shock changes only the accounts that hold the asset. So each account is judged at current prices once, and under
+    the shocks to its own holdings, and a scenario adds these differences to the totals at current prices.
+    """
+    if min(shocks, default=0) < -100:
+        raise ValueError("A price cannot fall by more than 100 percent")
+
+    def mover(name: Column, exposure: Column, debt: Column, maint: Column) -> Column:
+        return F.struct(name.alias("shocked"), exposure.alias("exposure"), debt.alias("debt"), maint.alias("maint"))
+
+    def outcome(shock: str) -> dict[str, Column]:
+        health, equity = F.expr(f"100 * health + {shock} * maint"), F.expr(f"100 * (held - owed) + {shock} * exposure")
+        return {
+            "liquidatable": (health < 0).cast("long"),
+            "newly_liquidatable": ((health < 0) & (F.col("health") >= 0)).cast("long"),
+            "liabilities_at_risk": F.when(health < 0, F.expr(f"100 * owed + {shock} * debt")).otherwise(0),
+            "insolvent": (equity < 0).cast("long"),
+            "bad_debt": F.greatest(-equity, F.lit(0)),
+        }
+
+    zero = F.lit(0).cast("decimal(38, 0)")
+    assets = F.zip_with(
+        "holdings", "values", lambda h, v: mover(h.m.asset, v.exposure, F.greatest(-v.exposure, zero), v.maint)
+    )
+    base_sums = (_sum_of("values", f"if(s.is_quote, 0, {term})") for term in ("s.exposure", "greatest(-s.exposure, 0)"))
+    others = F.array(mover(F.lit(WHOLE_MARKET), *base_sums, F.col("base_health")), mover(F.lit(None), zero, zero, zero))
+    shock_pct = F.explode(F.lit(sorted(set(shocks))).cast("array<int>"))
+    cases = with_risk(account_portfolios).select("held", "owed", "health", F.inline(F.concat(assets, others)))
+
+    is_current, current = F.col("shocked").isNull(), outcome("0")
+    changes = [
+        (shocked - F.when(is_current, 0).otherwise(current[name])).alias(name)
+        for name, shocked in outcome("shock_pct").items()
+    ]
+    scenarios = markets.select(F.when(F.col("is_quote"), WHOLE_MARKET).otherwise(F.col("asset")).alias("shocked"))
+    sums = (
+        cases.withColumn("shock_pct", shock_pct)
+        .select("shocked", "shock_pct", *changes)
+        .unionByName(scenarios.select("*", shock_pct.alias("shock_pct"), F.lit(True).alias("is_scenario")), True)
+        .groupBy("shocked", "shock_pct")
+        .agg(F.max("is_scenario").alias("is_scenario"), *(total(name).alias(name) for name in current))
+    )
+    same_shock = Window.partitionBy("shock_pct")
+    totals = {name: F.col(name) + F.sum(F.col(name) * is_current.cast("int")).over(same_shock) for name in current}
+    values = {name: F.expr(f"{name} / {_UNITS} / 100") for name in ("liabilities_at_risk", "bad_debt")}
+    return sums.withColumns(totals).where("is_scenario").drop("is_scenario").withColumns(values)
 
 
-def _account_sum(expression: str) -> Column:
-    return F.expr(f"sum({expression})").over(Window.partitionBy("account"))
+def _sum_of(array: str, term: str, data_type: str = "decimal(38, 0)") -> Column:
+    """The sum of a term over an array's elements `s`, skipping nulls."""
+    add = f"(sum, s) -> cast(sum + coalesce({term}, 0) AS {data_type})"
+    return F.expr(f"aggregate(`{array}`, cast(0 AS {data_type}), {add})")
 
 
 def _native_unit(decimals: Column) -> Column:
@@ -137,22 +187,32 @@ def _native_unit(decimals: Column) -> Column:
     return F.concat(F.lit("1e-"), decimals.cast("string")).cast(f"decimal(10,{AMOUNT_SCALE})")
 
 
-def _with_funds(slots: DataFrame, markets: DataFrame) -> DataFrame:
-    """Attach each list position's asset, and its funds in orders in whole tokens. Retired positions are left out."""
-    assets = markets.withColumns(
-        {
-            "unit": _native_unit(F.col("decimals")),
-            "quote_unit": _native_unit(quote_decimals(markets)),
-            "lot_size": F.expr("if(perp_name IS NULL, 0, coalesce(base_lot_size, 0))"),
-        }
+def _with_slots(accounts: DataFrame, markets: DataFrame) -> DataFrame:
+    """Add `slots`: the touched positions of an account's lists, with their market `m`, in whole tokens."""
+    market = F.struct(
+        *("asset", "perp_name", "is_quote", "price"),
+        F.col("market_index").cast("int").alias("index"),
+        to_units(F.col("price"), PRICE_SCALE).alias("price_units"),
+        *(to_units(F.col(weight), WEIGHT_SCALE).alias(weight) for weight in _WEIGHTS),
+        _native_unit(F.col("decimals")).alias("unit"),
+        _native_unit(quote_decimals(markets)).alias("quote_unit"),
+        F.expr("if(perp_name IS NULL, 0, coalesce(base_lot_size, 0)) AS lot_size"),
     )
+    listed = markets.select(market.alias("m")).agg(F.collect_list("m")).scalar()
+
+    lists = ("deposits", "borrows", "perp_lots", "perp_quote", "open_orders")
+    deposits, borrows, lots, perp_quote, orders = (f"get({name}, m.index)" for name in lists)
     native = ("base_free", "base_total", "quote_free", "quote_total", "referrer_rebates")
-    amounts = slots.selectExpr("*", *(f"coalesce(open_orders.{name}, 0) AS {name}" for name in native))
-    return amounts.join(broadcast_if_small(assets), "market_index").withColumns(
-        {
-            "base_locked": _amount("(base_total - base_free) * unit"),
-            "base_unsettled": _amount("base_free * unit"),
-            "quote_locked": _amount("(quote_total - quote_free) * quote_unit"),
-            "quote_unsettled": _amount("(quote_free + referrer_rebates) * quote_unit"),
-        }
-    )
+    base_free, base_total, quote_free, quote_total, rebates = (f"coalesce({orders}.{name}, 0)" for name in native)
+    is_touched = " OR ".join(f"{amount} != 0" for amount in (deposits, borrows, lots, perp_quote))
+    slot = f"""struct(
+        m AS m, {deposits} AS deposits, {borrows} AS borrows, {perp_quote} AS perp_quote,
+        {orders} IS NOT NULL AS has_orders,
+        cast(cast(cast({lots} AS decimal(19)) * m.lot_size AS decimal(27)) * m.unit AS {AMOUNT}) AS position_size,
+        cast(({base_total} - {base_free}) * m.unit AS {AMOUNT}) AS base_locked,
+        cast({base_free} * m.unit AS {AMOUNT}) AS base_unsettled,
+        cast(({quote_total} - {quote_free}) * m.quote_unit AS {AMOUNT}) AS quote_locked,
+        cast(({quote_free} + {rebates}) * m.quote_unit AS {AMOUNT}) AS quote_unsettled
+    )"""
+    touched = f"filter(markets, m -> m.is_quote OR {is_touched} OR {orders} IS NOT NULL)"
+    return accounts.withColumn("markets", listed).selectExpr("account", f"transform({touched}, m -> {slot}) AS slots")

@@ -10,9 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.decimals import total
 from tidebook.functions.times import day_of
-from tidebook.operators.feeds import SIDES
 from tidebook.plans.joins import lookup_join
 from tidebook.plans.staging import staged
 
@@ -52,10 +50,3 @@ def surviving_rows(orders: DataFrame, book: Sequence[str]) -> DataFrame:
 def is_resting() -> Column:
     """Whether a surviving row is an open order of a known account."""
     return F.expr("price != 0 AND account IS NOT NULL")
-
-
-def quoted_value(orders: DataFrame) -> DataFrame:
-    """Per symbol and account: the number of open `orders` and their notional as bids and asks."""
-    notional = F.col("price") * F.col("amount")
-    sides = [total(F.when(F.col("side") == side, notional)).cast("double").alias(side) for side in SIDES]
-    return orders.where(is_resting()).groupBy("symbol", "account").agg(F.count("*").alias("orders"), *sides)

@@ -1,11 +1,10 @@
 """Open perpetual positions: open interest, rankings and the map of liquidation levels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import floor_quotient, ratio
 from tidebook.plans.ranking import rank_within
-from tidebook.plans.staging import staged
 
 # Liquidation prices are grouped in bands of this many percent of the current price, up to a last open band.
 BAND_PCT = 5
@@ -22,29 +21,37 @@ def _with_side(snapshot: DataFrame) -> DataFrame:
     return snapshot.withColumn("side", F.expr("if(position_size > 0, 'long', 'short')"))
 
 
+def _open_interest() -> Column:
+    return (F.sum(F.abs("position_size")).cast("double") / 2).alias("open_interest")
+
+
 def open_interest(snapshot: DataFrame) -> DataFrame:
-    """Per instrument: half the sum of the absolute sizes, and the numbers of longs and shorts."""
+    """Per instrument: half the sum of the absolute sizes, the numbers of longs and shorts, and the snapshot's time."""
     size = F.col("position_size")
     return snapshot.groupBy("instrument").agg(
-        (F.sum(F.abs(size)).cast("double") / 2).alias("open_interest"),
+        _open_interest(),
         F.count_if(size > 0).alias("longs"),
         F.count_if(size < 0).alias("shorts"),
+        F.max("ts").alias("last_updated"),
     )
 
 
 def with_oi_share(snapshot: DataFrame) -> DataFrame:
-    """Add each position's share of its instrument's open interest. Longs and shorts together add up to 2."""
-    snapshot = staged(snapshot)
+    """Add each position's share of its instrument's open interest. Longs and shorts together add up to 2.
+
+    The positions are read twice, so they should come from a stored table.
+    """
     # There is one row per perpetual market, and an account's lists have room for only 16 of those.
-    interest = F.broadcast(open_interest(snapshot).select("instrument", "open_interest"))
+    interest = F.broadcast(snapshot.groupBy("instrument").agg(_open_interest()))
     share = ratio(F.abs("position_size"), F.col("open_interest"))
     return snapshot.join(interest, "instrument").withColumn("oi_share", share).drop("open_interest")
 
 
 def position_ranking(snapshot: DataFrame) -> DataFrame:
-    """Add each position's `side` and its `place` by absolute size among the instrument's longs or shorts."""
+    """Add each position's `side`, `oi_share` and `place` by absolute size among the instrument's longs or shorts."""
     sized = _with_side(snapshot).withColumn("magnitude", F.abs("position_size"))
-    return rank_within(sized, ["instrument", "side"], [F.desc("magnitude"), "account"]).drop("magnitude", "group_rows")
+    ranked = rank_within(sized, ["instrument", "side"], [F.desc("magnitude"), "account"])
+    return with_oi_share(ranked.drop("magnitude", "group_rows"))
 
 
 def median_move_to_liquidation(snapshot: DataFrame) -> DataFrame:

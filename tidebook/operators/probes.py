@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidebook.defaults import PROBE_SIZES
 from tidebook.functions.decimals import percent
-from tidebook.functions.documents import number_field
+from tidebook.functions.documents import as_double, parse_object
 from tidebook.functions.times import during, minute_of
 from tidebook.plans.joins import lookup_join
 from tidebook.plans.scans import evaluate_once
@@ -27,9 +27,9 @@ def quote_probes(log: DataFrame, since: datetime | None = None) -> DataFrame:
         log.where((F.col("status") == 200) & during("polled_at", since)),
         symbol=_query_parameter("id"),
         order_size=_query_parameter("vsAmount").try_cast("long"),
-        document=F.try_parse_json("response"),
+        price=parse_object("response", "struct<data struct<price string>>")["data"]["price"],
     )
-    probes = evaluate_once(answers, price=number_field("document", "$.data.price", "double"))
+    probes = answers.withColumn("price", as_double(F.col("price")))
     return probes.dropna(subset=["symbol", "price"]).select("symbol", "order_size", "polled_at", "price")
 
 

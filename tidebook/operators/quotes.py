@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidebook.defaults import ORDER_SIZES, VENUE_ORDER
-from tidebook.functions.decimals import or_zero, percent
+from tidebook.functions.decimals import PRICE_SCALE, SIZE_SCALE, or_zero, percent, to_units
 from tidebook.functions.labels import base_asset
 from tidebook.operators.books import BOOK
-from tidebook.operators.feeds import BIDS
+from tidebook.operators.feeds import ASKS, BIDS
 from tidebook.plans.blocks import earlier, so_far
 
 # Wide enough for any order size, and narrow enough that a subtraction keeps all 14 places of a notional.
@@ -65,12 +65,39 @@ def cumulative_ladder(book: DataFrame, keys: Sequence[str] = BOOK) -> DataFrame:
 
 def walk_book(book: DataFrame, keys: Sequence[str] = BOOK, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
     """The notional that an order of each size takes from each level it reaches, best level first."""
+    return _fills(book, keys, sizes).withColumn("fill", F.col("fill").cast("double"))
+
+
+def exact_spreads(book: DataFrame, keys: Sequence[str] = BOOK, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
+    """Per book and order_size: the `spread_pct` of `with_spread`, from an exact difference, so its sign is never noise.
+
+    Only where price times order size reaches 10^16, and so outgrows a decimal, is the difference one of doubles.
+    """
+    fill_units = to_units(F.col("fill"), PRICE_SCALE + SIZE_SCALE)
+    sides = (
+        _fills(book, keys, sizes)
+        .groupBy(*keys, "order_size", "side")
+        .agg(
+            (F.sum("fill") == F.col("order_size")).alias("is_filled"),
+            F.try_sum(F.try_multiply(to_units(F.col("price"), PRICE_SCALE), fill_units)).alias("exact"),
+            F.expr("sum(double(price) * double(fill)) AS rough"),
+        )
+    )
+
+    def spread(cost: str) -> Column:
+        buy, sell = (F.expr(f"max({cost}) FILTER (WHERE is_filled AND side = '{side}')") for side in (ASKS, BIDS))
+        return percent(buy - sell, buy)
+
+    return sides.groupBy(*keys, "order_size").agg(F.coalesce(spread("exact"), spread("rough")).alias("spread_pct"))
+
+
+def _fills(book: DataFrame, keys: Sequence[str], sizes: Sequence[int]) -> DataFrame:
     unfilled = F.col("order_size") - F.col("before").cast(_ORDER_NOTIONAL)
     return (
         book.withColumn("before", or_zero(F.sum(_notional()).over(earlier(_best_first(keys)))))
         .withColumn("order_size", F.explode(F.lit(list(sizes)).cast("array<bigint>")))
         .where(F.col("before") < F.col("order_size"))
-        .select(*keys, "order_size", "side", "price", F.least(_notional(), unfilled).cast("double").alias("fill"))
+        .select(*keys, "order_size", "side", "price", F.least(_notional(), unfilled).alias("fill"))
     )
 
 

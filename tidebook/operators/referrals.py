@@ -3,14 +3,17 @@
 Any row, of either kind, is evidence that a referrer brought a referee. One referee may have several referrers.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import total
-from tidebook.functions.times import during, instant, week_of
+from tidebook.functions.labels import among
+from tidebook.functions.times import during, instant, month_of, week_of
 from tidebook.operators.accounts import deposits
+from tidebook.plans.blocks import block_bounds, with_block, with_earlier_value
 from tidebook.plans.graphs import reach_by_level
 from tidebook.plans.joins import lookup_join
 
@@ -40,6 +43,12 @@ def referral_edges(events: DataFrame) -> DataFrame:
     )
 
 
+def combined_edges(edges: DataFrame) -> DataFrame:
+    """One row per pair from the `referral_edges` of several parts of the log. Without fees, the sum is 0."""
+    sums = [total(column).alias(column) for column in ("accruals", "fees")]
+    return edges.groupBy(*PAIR).agg(F.min("first_seen").alias("first_seen"), *sums)
+
+
 def referral_summary(edges: DataFrame) -> DataFrame:
     """Each referrer's number of referees and its all-time fees, which are null if it has earned none."""
     return edges.groupBy("referrer").agg(F.count("*").alias("referees"), F.sum("fees").alias("fees"))
@@ -133,3 +142,24 @@ def referral_downlines(events: DataFrame) -> DataFrame:
     """Per referrer and level: the accounts whose shortest chain of referrals from it has that many steps."""
     reach = reach_by_level(events.select(F.col("referrer").alias("src"), F.col("referee").alias("dst")))
     return reach.select(F.col("src").alias("referrer"), "level", F.col("nodes").alias("accounts"))
+
+
+def referrer_statement(events: DataFrame, legs: DataFrame, referrers: Sequence[str] | None = None) -> DataFrame:
+    """Per pair and month: the referee's `legs` and their `volume` while that referrer was its latest, and the `fees`.
+
+    Of several referrers at one instant the smallest counts. Legs and events are merged in blocks of time, so the
+    busiest trader's history is never sorted in one task.
+    """
+    own_events, legs = events.where(among("referrer", referrers)), legs.selectExpr("account AS referee", "ts", "volume")
+    bounds = block_bounds(legs.select(F.unix_seconds("ts").alias("second")), "second")
+    turns = events.groupBy("referee", "ts").agg(F.min("referrer").alias("turn"))
+    # A referee's other referrers stay in, because they end this one's turn.
+    timeline = lookup_join(legs.unionByName(turns, True), own_events.select("referee").distinct(), ["referee"], "inner")
+    place = F.struct("ts", F.isnull("turn").alias("is_leg"))
+    timeline = with_block(timeline.withColumns({"second": F.unix_seconds("ts"), "place": place}), "second", bounds)
+    credited = with_earlier_value(timeline.drop("second"), ["referee"], "block", "place", "turn", "referrer")
+    credited = credited.where(F.expr("turn IS NULL AND referrer IS NOT NULL") & among("referrer", referrers))
+    items = credited.unionByName(own_events.where(_is_fee()), allowMissingColumns=True)
+    return items.groupBy(*PAIR, month_of("ts").alias("month")).agg(
+        F.count("block").alias("legs"), total("volume").cast("double").alias("volume"), total("fee").alias("fees")
+    )

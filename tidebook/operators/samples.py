@@ -37,9 +37,9 @@ _BLOCK = ("block", *BOOK)
 _CUT = ("cut", *_BLOCK)
 
 
-def sample_feed(raw: DataFrame, measure: Measure | None = None) -> DataFrame:
-    """`sample_books` straight from raw messages, which are decoded only once."""
-    return sample_books(book_messages(spread(raw, "seq")), measure, block_bounds(raw, "seq"))
+def sample_feed(raw: DataFrame, measure: Measure | None = None, symbols: Sequence[str] | None = None) -> DataFrame:
+    """`sample_books` straight from raw messages, which are decoded only once, and only for the symbols wanted."""
+    return sample_books(book_messages(spread(raw, "seq"), symbols), measure, block_bounds(raw, "seq"))
 
 
 def sample_books(

@@ -15,19 +15,22 @@ def _relations(accounts: DataFrame) -> DataFrame:
     return accounts.select("account", "owner", real_key("delegate").alias("delegate"), "referrer")
 
 
+def sides(trades: DataFrame, *others: str) -> DataFrame:
+    """Both legs of each trade: instrument, liquidity_type, account, the exact volume, and some other columns."""
+    liquidity_type = "if(is_maker, 'maker', 'taker') AS liquidity_type"
+    return legs(trades).selectExpr("market AS instrument", *others, liquidity_type, "account", "volume")
+
+
 def trade_legs(trades: DataFrame, accounts: DataFrame) -> DataFrame:
     """Both legs of each trade with the owner, delegate and referrer of their account, null if it is unknown."""
-    sides = legs(trades).selectExpr(
-        "market AS instrument", "id", "ts", "if(is_maker, 'maker', 'taker') AS liquidity_type", "account", "volume"
-    )
-    return lookup_join(sides, _relations(accounts), ["account"])
+    return lookup_join(sides(trades, "id", "ts"), _relations(accounts), ["account"])
 
 
-def account_sums(trades: DataFrame, *keys: str) -> DataFrame:
+def account_sums(trade_sides: DataFrame, *keys: str) -> DataFrame:
     """Per instrument, account and further keys: the legs as trades_count, and exact maker, taker and total volume."""
     return (
-        legs(trades)
-        .groupBy(*keys, F.col("market").alias("instrument"), "account")
+        trade_sides.withColumn("is_maker", F.col("liquidity_type") == "maker")
+        .groupBy(*keys, "instrument", "account")
         .agg(
             F.count("*").alias("trades_count"),
             F.sum(F.when(F.col("is_maker"), F.col("volume"))).alias("maker_volume"),
@@ -37,24 +40,24 @@ def account_sums(trades: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def volume_by_account(trades: DataFrame) -> DataFrame:
+def volume_by_account(trade_sides: DataFrame) -> DataFrame:
     """Leg counts and whole-number volumes per instrument and account."""
-    return _rounded(account_sums(trades))
+    return _rounded(account_sums(trade_sides))
 
 
-def volume_by_relation(trades: DataFrame, accounts: DataFrame, relation: str) -> DataFrame:
+def volume_by_relation(trade_sides: DataFrame, accounts: DataFrame, relation: str) -> DataFrame:
     """The same per `owner`, `delegate` or `referrer`. Legs without one form a group of their own.
 
     Legs are summed per account before they meet the accounts, so the busiest maker is one row per instrument.
     """
-    sums = account_sums(trades).join(_relations(accounts), "account", "left")
+    sums = account_sums(trade_sides).join(_relations(accounts), "account", "left")
     totals = [F.sum(column).alias(column) for column in ("trades_count", *_VOLUMES)]
     return _rounded(sums.groupBy("instrument", relation).agg(*totals))
 
 
-def volume_by_referrer(trades: DataFrame, accounts: DataFrame) -> DataFrame:
+def volume_by_referrer(trade_sides: DataFrame, accounts: DataFrame) -> DataFrame:
     """Volumes per referrer, with the referrer's own referral codes."""
-    volumes = volume_by_relation(trades, accounts, "referrer")
+    volumes = volume_by_relation(trade_sides, accounts, "referrer")
     codes = accounts.where(F.col("referrer_ids").isNotNull()).select(F.col("account").alias("referrer"), "referrer_ids")
     return volumes.join(codes, "referrer", "left").select(*volumes.columns, "referrer_ids")
 

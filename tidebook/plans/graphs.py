@@ -1,5 +1,7 @@
 """Graph traversals as joins. A long chain costs a number of passes that is logarithmic in its length."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from tidebook.plans.staging import staged
 # In a forest, doubling the reach finds a few new paths per known one. Far more than that means repeats.
 MAX_EXTENSIONS_PER_PATH = 8
 
+# Subtrees are folded while a pass removes this share of the edges, and this many. Beyond that the graph is mostly
+# chains, which doubling crosses in far fewer passes. Neither number affects the result.
+MIN_FOLDED_SHARE = 1 / 32
+MIN_FOLDED_EDGES = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges (src, dst): one row (node, component) per node that has a neighbour.
@@ -62,40 +69,65 @@ def _relabel(df: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
 def reach_by_level(edges: DataFrame) -> DataFrame:
     """For directed edges (src, dst), count the `nodes` whose shortest path from each `src` has `level` steps.
 
-    A node never reaches itself.
+    A node never reaches itself. Subtrees whose nodes have one parent each are folded into counts per level, from the
+    leaves up, so their nodes are never paired with their ancestors. Paths are searched only in what is left.
     """
-    paths = _shortest_paths(_with_merged_leaves(staged(edges.where("src != dst").select("src", "dst").distinct())))
-    return paths.groupBy("src", "level").agg(F.sum("nodes").alias("nodes"))
-
-
-def _with_merged_leaves(edges: DataFrame) -> DataFrame:
-    """Let one leaf stand for all leaves that have the same one or two parents, and count them as `nodes`.
-
-    Most nodes are such leaves, and this keeps those of a hub from being paired with each of its ancestors.
+    core, below = _fold_subtrees(staged(edges.where("src != dst").select("src", "dst").distinct()))
+    merged = staged(_merged_leaves(core))
+    own = below.selectExpr("src AS member", "level AS depth", "nodes").join(merged, "member").drop("member")
+    weights = merged.selectExpr("dst", "0 AS depth", "1L AS nodes").unionByName(own)
+    weights = weights.groupBy("dst", "depth").agg(F.sum("nodes").alias("nodes"))
+
+    paths = _shortest_paths(lookup_join(core, merged.where("member = dst").select("dst"), ["dst"], "inner"))
+    reached = lookup_join(paths, weights, ["dst"], "inner").selectExpr("src", "level + depth AS level", "nodes")
+    return reached.union(below).groupBy("src", "level").agg(F.sum("nodes").alias("nodes"))
+
+
+def _parents(edges: DataFrame) -> DataFrame:
+    """Per node `dst` with a parent: the `lowest` and `highest` of its `parents`, and whether it `is_leaf`."""
+    roles = edges.union(edges.selectExpr("NULL AS src", "src AS dst")).groupBy("dst")
+    measures = ("min(src) AS lowest", "max(src) AS highest", "count(src) AS parents", "count(src) = count(*) AS is_leaf")
+    return roles.agg(*map(F.expr, measures)).where("parents > 0")
+
+
+def _fold_subtrees(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges that are left, and rows (src, level, nodes) that add up to the folded nodes below each node."""
+    below = edges.selectExpr("src", "0 AS level", "0L AS nodes").limit(0)
+    while True:
+        leaves = staged(_parents(edges).where("is_leaf AND parents = 1").selectExpr("lowest AS src", "dst"))
+        if leaves.count() < max(MIN_FOLDED_EDGES, MIN_FOLDED_SHARE * edges.count()):
+            return edges, below
+        lifted = below.withColumnRenamed("src", "dst").join(leaves, "dst").selectExpr("src", "level + 1", "nodes")
+        counts = leaves.selectExpr("src", "1 AS level", "1L AS nodes").union(lifted).groupBy("src", "level")
+        below = below.union(staged(counts.agg(F.sum("nodes").alias("nodes"))))
+        marked = lookup_join(edges, leaves.toDF("parent", "dst"), ["dst"])
+        edges = staged(marked.where("parent IS NULL").select("src", "dst"))
+
+
+def _merged_leaves(edges: DataFrame) -> DataFrame:
+    """For each `member` with a parent, the node `dst` that stands for it.
+
+    Leaves with the same one or two parents share one, so that those of a hub are not paired with all its ancestors.
     """
-    roles = edges.union(edges.selectExpr("NULL AS src", "src AS dst"))
-    nodes = roles.groupBy("dst").agg(
-        F.expr("count(src) = count(*) AND count(src) <= 2 AS is_simple_leaf"),
-        F.expr("array(min(src), max(src)) AS parents"),
+    kinds = _parents(edges).selectExpr(
+        "dst AS member", "if(is_leaf AND parents <= 2, array(lowest, highest), array(dst)) AS kind"
     )
-    alike = nodes.groupBy(F.expr("if(is_simple_leaf, parents, array(dst))"))
-    merged = alike.agg(F.min("dst").alias("dst"), F.count("*").alias("nodes")).select("dst", "nodes")
-    return lookup_join(edges, merged, ["dst"], "inner")
+    return lookup_join(kinds, kinds.groupBy("kind").agg(F.min("member").alias("dst")), ["kind"]).drop("kind")
 
 
 def _shortest_paths(edges: DataFrame) -> DataFrame:
-    """Rows (src, dst, nodes, level), found by extending the longest known paths pass after pass.
+    """Rows (src, dst, level), found by extending the longest known paths. Each pass writes only its new ones.
 
     Extending them by all known paths doubles the reach, so a long chain takes few passes. In a densely linked
     graph that would find each pair many times over, and a pass then extends by single edges instead.
     """
-    paths, reach = staged(edges.withColumn("level", F.lit(1))), 1
+    paths, reach = staged(edges.select("src", "dst", F.lit(1).alias("level"))), 1
     while stride := _next_stride(paths, reach):
         longest = paths.where(F.col("level") == reach).selectExpr("src", "dst AS via")
         onward = paths.where(F.col("level") <= stride).withColumnRenamed("src", "via")
-        longer = longest.join(onward, "via").where("src != dst").withColumn("level", F.col("level") + reach)
-        known = paths.unionByName(longer.drop("via")).groupBy("src", "dst", "nodes").agg(F.min("level").alias("level"))
-        paths, reach = staged(known), reach + stride
+        longer = lookup_join(onward, longest, ["via"], "inner").where("src != dst").groupBy("src", "dst")
+        new = longer.agg((F.min("level") + reach).alias("level")).join(paths, ["src", "dst"], "left_anti")
+        paths, reach = paths.union(staged(new)), reach + stride
     return paths
 
 

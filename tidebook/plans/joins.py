@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.plans.scans import estimated_bytes, shuffle_partitions
+from tidebook.plans.scans import estimated_bytes, is_plain_scan, shuffle_partitions
 from tidebook.plans.staging import staged
 
 
@@ -35,12 +35,12 @@ def _measure(df: DataFrame) -> tuple[DataFrame, bool]:
     """The rows, and whether they fit a broadcast.
 
     The optimizer takes a filter or an aggregate to be as large as its input, so rows that seem too large are
-    staged to learn their real size before a join pays for shuffling its other side.
+    staged to learn their real size before a join pays for shuffling its other side. A scan is never staged.
     """
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if estimated_bytes(df) <= limit:
         return df, True
-    if limit < 0:
+    if limit < 0 or is_plain_scan(df):
         return df, False
     df = staged(df)
     return df, estimated_bytes(df) <= limit

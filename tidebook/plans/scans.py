@@ -13,6 +13,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_plain_scan(df: DataFrame) -> bool:
+    """Whether rows are just some columns of stored files, so that their estimated size is their real one."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of tasks that the session cuts a shuffle into before it merges small ones."""
     return df.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from tidebook.sources.layouts import Layout
-from tidebook.sources.tables import Table
+from tidebook.sources.publications import Publication
 
 
 def export_layout(name: str, schema: str, sort_by: Sequence[str], descending: Sequence[str] = ()) -> Layout:
@@ -26,4 +26,4 @@ def export_layout(name: str, schema: str, sort_by: Sequence[str], descending: Se
 
 def export_csv(df: DataFrame, location: str | None, layout: Layout, name: Column) -> DataFrame:
     """Replace the exports at a location with one per value of `name`, and return the rows read back."""
-    return Table(df.sparkSession, location, layout).replace(df.withColumn("export", name)).drop("export")
+    return Publication(df.sparkSession, location, layout).replace(df.withColumn("export", name)).drop("export")

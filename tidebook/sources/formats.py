@@ -24,6 +24,7 @@ WRITE_OPTIONS = {
 
 READ_OPTIONS = {
     "parquet": {},
+    "text": {},
     "csv": {
         **_CSV,
         **_TIMES,
@@ -38,11 +39,11 @@ READ_OPTIONS = {
 
 
 def read_folders(
-    spark: SparkSession, root: str, folders: Sequence[str], schema: StructType, file_format: str
+    spark: SparkSession, root: str, folders: Sequence[str], schema: StructType, file_format: str, **options: bool
 ) -> DataFrame:
     """Read folders under a root with a declared schema, which may include the columns in their names."""
     if not folders:
         nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
         return spark.range(0).selectExpr(*nulls).limit(0)
-    reader = spark.read.format(file_format).options(basePath=root, **READ_OPTIONS[file_format])
+    reader = spark.read.format(file_format).options(basePath=root, **(READ_OPTIONS[file_format] | options))
     return reader.schema(schema).load(list(folders)).select(*schema.names)

@@ -1,13 +1,14 @@
 """How published rows are arranged in folders and files."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from tidebook.functions.decimals import total
 from tidebook.sources.formats import WRITE_OPTIONS, read_folders
 
 
@@ -15,12 +16,25 @@ class DuplicateKeyError(ValueError):
     """A load holds two rows with the same key."""
 
 
+def sum_of_changes(*amounts: str) -> Callable[[DataFrame], DataFrame]:
+    """A fold for rows that each add to some amounts of the key that their other columns make. All zeros delete it."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy(*rows.drop(*amounts).columns).agg(*(total(amount).alias(amount) for amount in amounts))
+        return sums.where(" OR ".join(f"{amount} != 0" for amount in amounts))
+
+    return fold
+
+
 @dataclass(frozen=True)
 class Layout:
     """A table's declared schema, format and arrangement.
 
     Files are sorted by `sort_by`, in reverse for the columns in `descending`. With `total_order` the files of
     a folder also follow each other in that order. A load that repeats the `key` fails.
+
+    With a `fold`, the stored rows are changes, and it combines those of each key. Its result must be able to stand in
+    for its input, so that it can be applied to any part of them.
     """
 
     name: str
@@ -31,10 +45,17 @@ class Layout:
     descending: tuple[str, ...] = ()
     total_order: bool = False
     key: tuple[str, ...] = ()
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     def read(self, spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
         """Read folders under a root with the declared schema."""
-        return read_folders(spark, root, folders, self._fields(), self.format)
+        declared = StructType.fromDDL(self.schema)
+        rows = read_folders(spark, root, folders, declared.toNullable(), self.format)
+        # A folder's name does not tell an empty text from null, so the schema has to.
+        for field in map(declared.__getitem__, self.partition_by):
+            if field.dataType == StringType() and not field.nullable:
+                rows = rows.withColumn(field.name, F.coalesce(field.name, F.lit("")))
+        return self.fold(rows) if self.fold else rows
 
     def write(self, df: DataFrame, location: str) -> None:
         """Write the declared columns to a new folder."""

@@ -18,6 +18,12 @@ def read_feed(spark: SparkSession, data_dir: str, venues: Sequence[str] | None =
     return read_raw(spark, data_dir, "feed_messages").where(among("venue", venues))
 
 
+def read_archive(spark: SparkSession, location: str) -> DataFrame:
+    """Scan the messages that an archiving stream has kept. They have all columns of the landed ones, and `market`."""
+    schema = f"{RAW_SCHEMAS['feed_messages']}, market string, status string, day date"
+    return spark.read.schema(schema).parquet(location).where("status = 'archived'").drop("status")
+
+
 def read_group(spark: SparkSession, data_dir: str, name: str, group: str) -> DataFrame:
     """Scan the gauges or transfers of one exchange group."""
     return read_raw(spark, data_dir, name).where(among("group_id", [group]))

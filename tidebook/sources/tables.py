@@ -1,12 +1,9 @@
-"""Published tables, which readers only ever see whole.
+"""Tables that change a part at a time, which readers only ever see whole.
 
-Spark's overwrite mode empties a folder before it fills it, so a job that stops leaves no table, and it
-cannot rewrite a table from its own rows. Here Spark writes each change to a new folder `_data/version=...`,
-and a small numbered file in `_commits` then names the folder that holds each partition. A stopped job leaves
-the previous commit in force. A table has one writer at a time.
+Spark writes each change to a new folder `_data/version=...`, and a small numbered file in `_commits` then names the
+folders that hold each partition. A stopped job leaves the previous commit in force. A table has one writer at a time.
 
-Spark skips folders that start with an underscore, so reading the location directly fails and does not mix
-the versions.
+Only `Table` knows which folders are current. A note at the location says so, and makes a plain Parquet read fail.
 """
 
 import json
@@ -25,29 +22,34 @@ from tidebook.sources.layouts import Layout
 # How long a superseded version stays readable at least, in seconds.
 RETENTION = 3_600.0
 
+# A partition that appends have spread over more folders than this has some of them folded into one.
+MAX_FOLDERS = 16
+
 # Spark's folder name for a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+_NOTE = "read-this-folder-through-tidebook-Table.txt"
+
 # The values of a partition, as text.
 Partition = tuple[str, ...]
 
 
 class Batch(NamedTuple):
-    """A micro-batch, identified by its streaming query's id and its number."""
+    """A step of a load: a streaming query's id and its micro-batch's number, or a daily job's name and its day's."""
 
     stream: str
     number: int
 
 
 class _Commit(NamedTuple):
-    """A state of a table: the folder of each partition, or None for an empty one, and the last batch applied."""
+    """A state of a table: the folders of each partition, oldest first, and the last batch applied."""
 
     number: int
-    folders: dict[Partition, str | None]
+    folders: dict[Partition, list[str]]
     batch: Batch | None
 
     def versions(self) -> set[str]:
-        return {folder.partition("/")[0] for folder in self.folders.values() if folder}
+        return {folder.partition("/")[0] for folders in self.folders.values() for folder in folders}
 
 
 class Table:
@@ -56,26 +58,32 @@ class Table:
     def __init__(self, spark: SparkSession, location: str | None, layout: Layout, retention: float = RETENTION):
         self._spark = spark
         self._layout = layout
-        location = location or new_location(spark, layout.name)
-        self._data = Folder(spark, f"{location}/_data")
-        self._commits = Folder(spark, f"{location}/_commits")
+        self._root = Folder(spark, location or new_location(spark, layout.name))
+        self._data = Folder(spark, self._root.path_of("_data"))
         self._retention = retention
-        self._own_versions: dict[tuple[str, str], float] = {}
+        self._own_versions: dict[tuple[str, int], float] = {}
+        self._last_seen = _Commit(0, {}, None)
 
     @classmethod
     def within(cls, spark: SparkSession, folder: str, layout: Layout) -> "Table":
         """The table `<folder>/<its name>`, for jobs that publish several."""
         return cls(spark, f"{folder}/{layout.name}", layout)
 
+    def required(self) -> "Table":
+        """This table, for a reader to whom a table that was never written is an error."""
+        if not self._head().number:
+            raise FileNotFoundError(f"{self._layout.name} has not been published at {self._root.location}")
+        return self
+
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
         """The current rows of the table, or of the given partitions. A table that was never written has none."""
-        return self._layout.read(self._spark, self._data.location, self.folders(partitions))
+        return self._read(self.folders(partitions))
 
     def folders(self, partitions: Iterable[Sequence] | None = None) -> list[str]:
-        """Where the current files are, for tools that read them directly."""
+        """Where the current files are. If the layout has a `fold`, their rows are still to be folded."""
         stored = self._head().folders
         wanted = stored if partitions is None else {_as_text(values) for values in partitions}
-        return [self._data.path_of(stored[values]) for values in sorted(wanted) if stored.get(values)]
+        return [self._data.path_of(folder) for values in sorted(wanted) for folder in stored.get(values, [])]
 
     def partitions(self) -> list[Partition]:
         """Every partition that was written, even if it has no rows."""
@@ -86,21 +94,25 @@ class Table:
         current = self._head().versions()
         return [self._data.path_of(version) for version in self._data.glob("version=*") if version not in current]
 
+    def last_batch(self) -> Batch | None:
+        """How far the load that writes the table has come."""
+        return self._head().batch
+
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether a micro-batch is in the table already, as it can be when a stream resumes."""
-        if batch is None or (last := self._head().batch) is None:
+        if batch is None or (last := self.last_batch()) is None:
             return False
         if last.stream != batch.stream or last.number > batch.number:
-            raise ValueError(f"{self._data.location} holds {last}, so it cannot be continued with {batch}")
+            raise ValueError(f"{self._root.location} holds {last}, so it cannot be continued with {batch}")
         return last.number == batch.number
 
     def replace(self, df: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Make `df` the whole table, and return the table as stored."""
-        return self._layout.read(self._spark, self._data.location, [self._publish(df, {}, batch)])
+        return self._read([self._publish(df, {}, batch)])
 
     def replace_partitions(self, df: DataFrame, partitions: Iterable[Sequence], batch: Batch | None = None) -> None:
-        """Replace the partitions that `df` has rows in, and empty the given ones in which it has none."""
-        self._publish(df, {**self._head().folders, **dict.fromkeys(map(_as_text, partitions))}, batch)
+        """Empty the given partitions and add the rows, in one step."""
+        self._publish(df, self._head().folders | {_as_text(values): [] for values in partitions}, batch)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
@@ -115,51 +127,76 @@ class Table:
                 touched = changes.select(*self._layout.partition_by).distinct().collect()
             self.replace_partitions(combine(self.read(touched), changes), touched, batch)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. It fails if the table has a key and one of them repeats it."""
-        self.merge(rows, lambda stored, new: stored.unionByName(new), batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None, replacing: Iterable[Sequence] = ()) -> None:
+        """Write only these rows, after emptying any partitions named. It fails if one repeats the table's key.
+
+        Now and then a partition's newest folders are folded into one. A folder joins in only once the newer ones
+        outweigh it, so a row is rewritten a logarithmic number of times.
+        """
+        if self.has_applied(batch):
+            return
+        self.replace_partitions(rows, replacing, batch)
+        kept, folded = dict(self._head().folders), []
+        for values, folders in kept.items():
+            if len(folders) > MAX_FOLDERS:
+                sizes = [self._data.size(folder) for folder in folders]
+                first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
+                kept[values], folded = folders[:first], folded + folders[first:]
+        if folded:
+            self._publish(self._read([self._data.path_of(folder) for folder in folded]), kept, None)
+
+    def _read(self, locations: Sequence[str]) -> DataFrame:
+        return self._layout.read(self._spark, self._data.location, locations)
 
     def _head(self) -> _Commit:
-        name = self._commits.last("*.json")
-        if name is None:
-            return _Commit(0, {}, None)
-        commit = json.loads(self._commits.read_text(name))
-        folders = {tuple(values): folder for values, folder in commit["partitions"]}
-        return _Commit(commit["number"], folders, commit["batch"] and Batch(*commit["batch"]))
-
-    def _publish(self, df: DataFrame, kept: dict[Partition, str | None], batch: Batch | None) -> str:
-        """Write a new version, commit it on top of the `kept` partitions, and return its location."""
+        """The commits are listed only if the last one seen may no longer be the newest."""
+        seen = self._last_seen.number
+        if self._root.exists(_commit_file(seen + 1)) or not self._root.exists(_commit_file(seen)):
+            if name := self._root.last("_commits/*.json"):
+                commit = json.loads(self._root.read_text(name))
+                folders = {tuple(values): folders for values, folders in commit["folders"]}
+                self._last_seen = _Commit(commit["number"], folders, commit["batch"] and Batch(*commit["batch"]))
+        return self._last_seen
+
+    def _publish(self, df: DataFrame, kept: dict[Partition, list[str]], batch: Batch | None) -> str:
+        """Write a new version, commit it on top of the `kept` folders, and return its location."""
         previous = self._head()
         version = f"version={previous.number + 1:08d}-{uuid.uuid4().hex[:12]}"
         location = self._data.path_of(version)
         try:
             self._layout.write(df, location)
             written = self._data.glob("/".join([version, *(f"{name}=*" for name in self._layout.partition_by)]))
-            folders = kept | {_values_in(path): path for path in written}
             if self._layout.key:
-                older = [self._data.path_of(path) for path in set(folders.values()) - {None, *written}]
-                self._layout.check_key(self._layout.read(self._spark, self._data.location, [location, *older]))
+                older = [self._data.path_of(folder) for folders in kept.values() for folder in folders]
+                self._layout.check_key(self._read([location, *older]))
         except Exception:
             self._data.remove(version)
             raise
+        folders = kept | {_values_in(path): [*kept.get(_values_in(path), []), path] for path in written}
         commit = _Commit(previous.number + 1, folders, batch or previous.batch)
-        text = json.dumps({"number": commit.number, "batch": commit.batch, "partitions": list(commit.folders.items())})
-        commit_file = f"{commit.number:012d}.json"
-        self._commits.create(commit_file, text.encode())
+        text = json.dumps({"number": commit.number, "batch": commit.batch, "folders": list(folders.items())})
+        self._root.create(_commit_file(commit.number), text.encode())
+        self._last_seen = commit
+        if not self._root.exists(_NOTE):
+            self._root.create(_NOTE, __doc__.encode())
         self._expire_own_versions(in_use=previous.versions() | commit.versions())
-        self._own_versions[version, commit_file] = time.monotonic()
+        self._own_versions[version, commit.number] = time.monotonic()
         return location
 
     def _expire_own_versions(self, in_use: set[str]) -> None:
         """Remove the versions that this very writer made, once readers have had time to leave them."""
         now = time.monotonic()
-        for (version, commit_file), last_used in list(self._own_versions.items()):
+        for (version, number), last_used in list(self._own_versions.items()):
             if version in in_use:
-                self._own_versions[version, commit_file] = now
+                self._own_versions[version, number] = now
             elif now - last_used >= self._retention:
-                self._commits.remove(commit_file)
+                self._root.remove(_commit_file(number))
                 self._data.remove(version)
-                del self._own_versions[version, commit_file]
+                del self._own_versions[version, number]
+
+
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:012d}.json"
 
 
 def _as_text(values: Sequence) -> Partition:

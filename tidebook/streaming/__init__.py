@@ -5,5 +5,5 @@ checkpoints, and returns its main table once it stops. Started again with the sa
 losing or doubling a row.
 
 No row is ever too late, so there are no watermarks. State that grows with the data is therefore kept in the
-stored tables, where a micro-batch touches only its own partitions, and not in Spark's state store.
+stored tables, to which a micro-batch adds only what it changes, and not in Spark's state store.
 """

@@ -2,23 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.operators.archive import ORDER_CHANNEL, TRADE_CHANNEL, split_for_archive
+from tidebook.operators.archive import ORDER_CHANNEL, TRADE_CHANNEL, with_archive_status
 from tidebook.operators.feeds import book_messages
+from tidebook.sources.raw import read_archive
 from tidebook.streaming.runner import CATCH_UP, Pace, StreamRun
 
+BOOK_ARCHIVE = "book_messages"
+TRADE_ARCHIVE = "trade_messages"
+
 
 def stream_archive_book_messages(
     spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Archive order-level messages verbatim in `<output>/book_messages`; log the rest in `book_messages_skipped`."""
-    return _archive(StreamRun(spark, data_dir, output, progress, pace), ORDER_CHANNEL, "book_messages")
+    """Archive order-level messages verbatim in `<output>/book_messages`.
+
+    They go to its folder `status=archived`, and the channel's other messages are logged in `status=skipped`.
+    """
+    return _archive(spark, StreamRun(spark, data_dir, output, progress, pace), ORDER_CHANNEL, BOOK_ARCHIVE)
 
 
 def stream_archive_trade_messages(
     spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Archive trade messages verbatim in `<output>/trade_messages`; log the rest in `trade_messages_skipped`."""
-    return _archive(StreamRun(spark, data_dir, output, progress, pace), TRADE_CHANNEL, "trade_messages")
+    """Archive trade messages verbatim in `<output>/trade_messages`.
+
+    They go to its folder `status=archived`, and the channel's other messages are logged in `status=skipped`.
+    """
+    return _archive(spark, StreamRun(spark, data_dir, output, progress, pace), TRADE_CHANNEL, TRADE_ARCHIVE)
 
 
 def stream_normalize_feeds(
@@ -26,9 +36,10 @@ def stream_normalize_feeds(
 ) -> DataFrame:
     """Append the level-2 messages of all venues to one typed feed, `<output>/l2_messages`."""
     run = StreamRun(spark, data_dir, output, progress, pace)
-    return run.append_logs({"l2_messages": book_messages(run.spread_feed())})["l2_messages"]
+    messages = book_messages(run.spread_feed())
+    return spark.read.schema(messages.schema).parquet(run.append_log("l2_messages", messages)).drop("day")
 
 
-def _archive(run: StreamRun, channel: str, name: str) -> DataFrame:
-    kept, skipped = split_for_archive(run.source("feed_messages"), channel)
-    return run.append_logs({name: kept, f"{name}_skipped": skipped})[name]
+def _archive(spark: SparkSession, run: StreamRun, channel: str, name: str) -> DataFrame:
+    location = run.append_log(name, with_archive_status(run.source("feed_messages"), channel), "status")
+    return read_archive(spark, location).select("seq", "venue", "market", "payload", "received_at")

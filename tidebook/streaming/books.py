@@ -1,9 +1,11 @@
 """Live order books and their minute samples. Each book's messages must land in `seq` order."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidebook.defaults import HOME_VENUES, ORDER_SIZES
 from tidebook.functions.decimals import PRICE, SIZE
@@ -15,7 +17,7 @@ from tidebook.operators.quotes import quote_ladder
 from tidebook.operators.samples import sample_books
 from tidebook.plans.staging import staged
 from tidebook.sources.layouts import Layout
-from tidebook.sources.tables import Batch
+from tidebook.sources.tables import Batch, Table
 from tidebook.streaming.runner import CATCH_UP, Pace, StreamRun
 
 _LEVEL_COLUMNS = f"venue string, symbol string, side string, price {PRICE}, size {SIZE}"
@@ -72,8 +74,9 @@ def stream_liquidity_sampler(
         messages = staged(messages)
         ladders = sample_books(messages, partial(quote_ladder, sizes=sizes), opening=books.read())
         samples = staged(ladders.withColumn("day", day_of("ts")))
-        quotes.merge(QUOTES.conform(samples), _add_new_minutes, batch)
-        depth.merge(DEPTH.conform(samples).distinct(), _add_new_minutes, batch)
+        starts = dict(samples.groupBy("day").agg(F.unix_micros(F.min("minute"))).collect())
+        _append_new_minutes(quotes, QUOTES.conform(samples), starts, batch)
+        _append_new_minutes(depth, DEPTH.conform(samples).distinct(), starts, batch)
         books.merge(net_changes(messages), advance_books, batch)
 
     run.for_each_batch("liquidity_sampler", book_messages(run.spread_feed().where(among("venue", venues))), apply)
@@ -81,5 +84,8 @@ def stream_liquidity_sampler(
     return both.select(*BOOK, "ts", "order_size", "mid", "buy", "sell", "bids", "asks")
 
 
-def _add_new_minutes(stored: DataFrame, samples: DataFrame) -> DataFrame:
-    return stored.unionByName(samples.join(stored, ["minute", *BOOK], "left_anti"))
+def _append_new_minutes(table: Table, samples: DataFrame, starts: Mapping[date, int], batch: Batch) -> None:
+    """Stored minutes are looked for only in the samples' days, and from their first minute on."""
+    first_minute = F.timestamp_micros(F.lit(min(starts.values(), default=0)))
+    stored = table.read(zip(starts)).where(F.col("minute") >= first_minute)
+    table.append(samples.join(stored, ["minute", *BOOK], "left_anti"), batch)

@@ -1,33 +1,39 @@
 """Market makers' resting orders, kept current from the order-level feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.functions.decimals import PRICE, SIZE
-from tidebook.functions.times import hour_of
-from tidebook.operators.orders import ORDER, is_resting, last_rows, quoted_value, surviving_rows, with_snapshot_time
+from tidebook.functions.decimals import PRICE, SIZE, total
+from tidebook.operators.feeds import SIDES
+from tidebook.operators.orders import ORDER, is_resting, last_rows, with_snapshot_time
+from tidebook.plans.joins import broadcast_if_small
 from tidebook.plans.staging import staged
-from tidebook.sources.layouts import Layout
+from tidebook.sources.layouts import Layout, sum_of_changes
 from tidebook.sources.tables import Batch, Table
 from tidebook.streaming.runner import CATCH_UP, Pace, StreamRun
 
 _BOOK = ("symbol",)
-_ROW_COLUMNS = f"""
-    symbol string, order_id string, account string, side string, ts timestamp, delta_id bigint,
-    price {PRICE}, amount {SIZE}, snapshot_ts timestamp
+_ORDER_KEY = [*ORDER, *_BOOK]
+_ROW = f"""
+    symbol string not null, order_id string, account string, side string, ts timestamp, delta_id bigint,
+    price {PRICE}, amount {SIZE}
 """
 
-# The last row of each resting order, and of the orders in the last snapshot, whose time they preserve.
-ORDERS = Layout("maker_orders", _ROW_COLUMNS, partition_by=_BOOK)
+# The last row of each resting order. A row is stored with `orders` 1 when it comes to rest and -1 when it leaves.
+ORDERS = Layout("maker_orders", f"{_ROW}, orders bigint", partition_by=_BOOK, fold=sum_of_changes("orders"))
 
-# All removals, so that a late row cannot revive an order. `hour` is the start of theirs, in epoch seconds.
-REMOVALS = Layout("maker_removals", f"{_ROW_COLUMNS}, hour bigint", partition_by=("hour",))
+# The removals since each symbol's last snapshot, so that a late row cannot revive an order, and that snapshot's time.
+REMOVALS = Layout("maker_removals", _ROW, partition_by=_BOOK, sort_by=("ts",))
+SNAPSHOTS = Layout("maker_snapshots", "symbol string, micros bigint")
 
 MAKER_DEPTH = Layout(
     "maker_depth",
-    "symbol string, account string, orders bigint, bids double, asks double",
+    "symbol string not null, account string, orders bigint, bids decimal(38,14), asks decimal(38,14)",
     partition_by=_BOOK,
     sort_by=("account",),
+    fold=sum_of_changes("orders", *SIDES),
 )
 
 
@@ -36,33 +42,59 @@ def stream_maker_depth(
 ) -> DataFrame:
     """Keep each maker's number of orders and quoted value current in `<output>/maker_depth`.
 
-    Rows may land in any order, and orders carry over from day to day. A micro-batch reads the resting orders
-    and the removals since its own oldest row, so its cost does not grow with the history.
+    Rows may land in any order, and orders carry over from day to day. A micro-batch writes only the orders and the
+    accounts that it changes. Of a symbol's removals it reads only those since its own oldest row of that symbol.
     """
     run = StreamRun(spark, data_dir, output, progress, pace)
-    orders, removals, depth = run.table(ORDERS), run.table(REMOVALS), run.table(MAKER_DEPTH)
+    orders, removals, snapshots, depth = map(run.table, (ORDERS, REMOVALS, SNAPSHOTS, MAKER_DEPTH))
 
     def apply(deltas: DataFrame, batch: Batch) -> None:
-        if depth.has_applied(batch):
+        # The orders are committed last, so a batch that failed half-way finds the same changes again.
+        if orders.has_applied(batch):
             return
         new = staged(last_rows(with_snapshot_time(deltas), _BOOK))
-        hourly = new.withColumn("hour", F.unix_seconds(hour_of("ts")))
-        first_hours = dict(hourly.groupBy("symbol").min("hour").collect())
-        orders.merge(_with_removals(new, removals, min(first_hours.values(), default=0)), _apply_rows, batch)
-        removals.append(hourly.where("price = 0"), batch)
-        symbols = [(symbol,) for symbol in first_hours]
-        depth.replace_partitions(quoted_value(orders.read(symbols)), symbols, batch)
+        spans = new.groupBy("symbol").agg(F.unix_micros(F.min("ts")), F.count("snapshot_ts")).collect()
+        oldest = {symbol: micros for symbol, micros, _ in spans}
+        cleared = [symbol for symbol, _, snapshot_rows in spans if snapshot_rows]
+        cleared_at = _last_snapshots(snapshots, new if cleared else None)
+        is_after_snapshot = _since(cleared_at) | ~F.col("symbol").isin(list(cleared_at))
+
+        touched, is_cleared = broadcast_if_small(new.select(*_ORDER_KEY)), F.col("symbol").isin(cleared)
+        stored = orders.read(zip(oldest)).drop("orders")
+        before = stored.where(~is_cleared).join(touched, _ORDER_KEY, "left_semi").unionByName(stored.where(is_cleared))
+        removed = removals.read(zip(oldest)).where(_since(oldest)).join(touched, _ORDER_KEY, "left_semi")
+        known = new.unionByName(before.unionByName(removed), allowMissingColumns=True)
+        after = last_rows(known, _BOOK).drop("snapshot_ts").where(is_after_snapshot & is_resting())
+        signed = after.withColumn("orders", F.lit(1)).unionByName(before.withColumn("orders", F.lit(-1)))
+        changes = staged(ORDERS.fold(signed))
+
+        depth.append(_quoted_value(changes), batch)
+        remembered = new.where("price = 0").drop("snapshot_ts").unionByName(removals.read(zip(cleared)))
+        removals.append(remembered.where(is_after_snapshot), batch, replacing=zip(cleared))
+        orders.append(changes, batch)
 
     run.for_each_batch(MAKER_DEPTH.name, run.source("order_deltas"), apply)
-    return depth.read()
+    return depth.read().withColumns({side: F.col(side).cast("double") for side in SIDES})
+
+
+def _last_snapshots(snapshots: Table, rows: DataFrame | None) -> dict[str, int]:
+    """The time of each symbol's last snapshot, after noting those among some rows."""
+    if rows is not None:
+        times = rows.select("symbol", F.unix_micros("snapshot_ts").alias("micros")).union(snapshots.read())
+        snapshots.replace(times.dropna().groupBy("symbol").agg(F.max("micros").alias("micros")))
+    return dict(snapshots.read().collect())
 
 
-def _with_removals(rows: DataFrame, removals: Table, first_hour: int) -> DataFrame:
-    """Add the known removals of the rows' orders that may be later than the rows."""
-    recent = removals.read([(hour,) for (hour,) in removals.partitions() if int(hour) >= first_hour])
-    return rows.unionByName(recent.drop("hour").join(rows, [*ORDER, *_BOOK], "left_semi"))
+def _since(starts: Mapping[str, int]) -> Column:
+    """Whether a row is of one of these symbols and not before its time, in a form that lets a scan skip files."""
+    is_since = F.lit(False)
+    for symbol, micros in starts.items():
+        is_since |= (F.col("symbol") == symbol) & (F.col("ts") >= F.timestamp_micros(F.lit(micros)))
+    return is_since
 
 
-def _apply_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    surviving = surviving_rows(last_rows(stored.unionByName(rows), _BOOK), _BOOK)
-    return surviving.where(is_resting() | F.col("snapshot_ts").isNotNull())
+def _quoted_value(changes: DataFrame) -> DataFrame:
+    """Per symbol and account: by how much these signed orders change its number of `orders`, its bids and its asks."""
+    notional = F.col("price") * F.when(F.col("orders") > 0, F.col("amount")).otherwise(-F.col("amount"))
+    sides = [total(F.when(F.col("side") == side, notional)).alias(side) for side in SIDES]
+    return changes.groupBy("symbol", "account").agg(F.sum("orders").alias("orders"), *sides)

@@ -1,11 +1,11 @@
 """What all streaming jobs share: their source, their pace and their two kinds of sink."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tidebook.files import Folder
 from tidebook.functions.times import day_of
@@ -65,35 +65,21 @@ class StreamRun:
             with staging_scope():
                 apply(rows, Batch(query_id, number))
 
-        self._run({name: stream.writeStream.outputMode("update").foreachBatch(apply_batch)})
+        self._run(name, stream.writeStream.outputMode("update").foreachBatch(apply_batch))
 
-    def append_logs(self, streams: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Append each stream to `<output>/<its name>` by day of arrival, and return the logs as stored.
+    def append_log(self, name: str, stream: DataFrame, *partition_by: str) -> str:
+        """Append the stream to `<output>/<name>` by some columns and its day of arrival, and return that location.
 
         Spark's file sink records the files of each micro-batch, which makes the appends exactly-once.
         """
-        dated = {name: stream.withColumn("day", day_of("received_at")) for name, stream in streams.items()}
-        self._run(
-            {
-                name: stream.writeStream.format("parquet").partitionBy("day").option("path", f"{self._output}/{name}")
-                for name, stream in dated.items()
-            }
-        )
-        return {
-            name: self._spark.read.schema(stream.schema).parquet(f"{self._output}/{name}").drop("day")
-            for name, stream in dated.items()
-        }
-
-    def _run(self, writers: Mapping[str, DataStreamWriter]) -> None:
-        """Run queries side by side until all have ended. If one fails, the others are stopped."""
+        location, dated = f"{self._output}/{name}", stream.withColumn("day", day_of("received_at"))
+        self._run(name, dated.writeStream.format("parquet").partitionBy(*partition_by, "day").option("path", location))
+        return location
+
+    def _run(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
-        running: list[StreamingQuery] = []
+        query = writer.trigger(**trigger).start(checkpointLocation=self._progress.path_of(name))
         try:
-            for name, writer in writers.items():
-                checkpoints = f"{self._progress.location}/{name}"
-                running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoints))
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            query.awaitTermination()
         finally:
-            for query in running:
-                query.stop()
+            query.stop()

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.defaults import LIVE_GROUP, PROBE_SIZES, PROBES_SINCE
-from tidebook.functions.decimals import total
 from tidebook.functions.times import day_of, month_of
 from tidebook.operators import probes, rates, referrals, volumes
 from tidebook.operators.catalog import with_market
 from tidebook.plans.staging import staged
-from tidebook.sources.layouts import Layout
+from tidebook.sources.layouts import Layout, sum_of_changes
 from tidebook.sources.raw import read_raw
 from tidebook.sources.tables import Batch
 from tidebook.streaming.runner import CATCH_UP, Pace, StreamRun
@@ -36,21 +35,21 @@ DAILY_VOLUME = Layout(
     """,
     partition_by=("day",),
     sort_by=("instrument", "account"),
+    fold=sum_of_changes("trades_count", "maker_volume", "taker_volume"),
 )
 
-# A pair is stored in one of `buckets` partitions, by a hash of both accounts, so a large referrer fills none alone.
 REFERRAL_EDGES = Layout(
     "referral_edges",
-    """
-    referrer string, referee string, first_seen timestamp, accruals bigint, fees decimal(38,9),
-    buckets int, bucket int
-    """,
-    partition_by=("buckets", "bucket"),
+    "referrer string, referee string, first_seen timestamp, accruals bigint, fees decimal(38,9)",
     sort_by=referrals.PAIR,
+    fold=referrals.combined_edges,
 )
 
 BEST_PRICES = Layout(
-    "best_swap_prices", "symbol string, polled_at timestamp, best double, day date", partition_by=("day",)
+    "best_swap_prices",
+    "symbol string, polled_at timestamp, day date, best double",
+    partition_by=("day",),
+    fold=lambda rows: rows.groupBy(*probes.POLL, "day").agg(F.min("best").alias("best")),
 )
 LATEST_COSTS = Layout(
     "cost_of_trade",
@@ -94,13 +93,9 @@ def stream_daily_account_volume(
     run = StreamRun(spark, data_dir, output, progress, pace)
     table = run.table(DAILY_VOLUME)
 
-    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sums = [total(column).alias(column) for column in ("trades_count", "maker_volume", "taker_volume")]
-        return stored.unionByName(new).groupBy("day", "instrument", "account").agg(*sums)
-
     def apply(fills: DataFrame, batch: Batch) -> None:
         trades = with_market(fills, read_raw(fills.sparkSession, data_dir, "markets")).withColumn("day", day_of("ts"))
-        table.merge(volumes.account_sums(trades, "day").drop("total_volume"), add, batch)
+        table.append(volumes.account_sums(volumes.sides(trades, "day"), "day"), batch)
 
     fills = run.source("perp_fills").select("address", "ts", "maker", "taker", "price", "quantity")
     run.for_each_batch(DAILY_VOLUME.name, fills, apply)
@@ -108,36 +103,17 @@ def stream_daily_account_volume(
 
 
 def stream_referral_edges(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    progress: str | None = None,
-    pace: Pace = CATCH_UP,
-    buckets: int = 16,
+    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each pair of referrer and referee, with first evidence and fees, current in `<output>/referral_edges`.
-
-    A micro-batch rewrites the buckets that its pairs fall into. Raise `buckets` as the table grows; the stored
-    pairs are then dealt out anew before the stream resumes.
-    """
+    """Keep each pair of referrer and referee, with first evidence and fees, current in `<output>/referral_edges`."""
     run = StreamRun(spark, data_dir, output, progress, pace)
     table = run.table(REFERRAL_EDGES)
 
-    def bucketed(pairs: DataFrame) -> DataFrame:
-        return pairs.withColumns({"buckets": F.lit(buckets), "bucket": F.pmod(F.hash(*referrals.PAIR), buckets)})
-
-    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sums = [total(column).alias(column) for column in ("accruals", "fees")]
-        pairs = stored.unionByName(new).groupBy(*referrals.PAIR)
-        return bucketed(pairs.agg(F.min("first_seen").alias("first_seen"), *sums))
-
     def apply(events: DataFrame, batch: Batch) -> None:
-        table.merge(bucketed(referrals.referral_edges(events)), add, batch)
+        table.append(referrals.referral_edges(events), batch)
 
-    if any(int(stored_buckets) != buckets for stored_buckets, _ in table.partitions()):
-        table.replace(bucketed(table.read()))
     run.for_each_batch(REFERRAL_EDGES.name, run.source("referral_events"), apply)
-    return table.read().drop("buckets", "bucket")
+    return table.read()
 
 
 def stream_cost_of_trade(
@@ -157,14 +133,11 @@ def stream_cost_of_trade(
     run = StreamRun(spark, data_dir, output, progress, pace)
     best_prices, costs = run.table(BEST_PRICES), run.table(LATEST_COSTS)
 
-    def lower(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*probes.POLL, "day").agg(F.min("best").alias("best"))
-
     def apply(new: DataFrame, batch: Batch) -> None:
         if costs.has_applied(batch):
             return
         new = staged(new)
-        best_prices.merge(probes.best_prices(new).withColumn("day", day_of("polled_at")), lower, batch)
+        best_prices.append(probes.best_prices(new).withColumn("day", day_of("polled_at")), batch)
         known = costs.read().select(*new.columns).unionByName(new.where(F.col("order_size").isin(*sizes)))
         latest = staged(probes.latest_probes(known))
         best = best_prices.read(latest.select(day_of("polled_at")).distinct().collect())
