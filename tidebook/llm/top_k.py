@@ -9,12 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.frames import Batches, bounded_sample, is_finite, map_batches
 from tidebook.llm.mtree import NO_FLOOR, Page, Probe, Sphere, best_first, bulk_load
-from tidebook.llm.texts import offsets_of, ranges
+from tidebook.llm.texts import offsets_of
 from tidebook.plans.ranking import top_within
 from tidebook.plans.scans import shuffle_partitions
 from tidebook.plans.staging import staged
@@ -51,7 +51,8 @@ def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """Rows (vec_id, point), with floor(scale * x) for every component x of `embedding`.
 
     Left out are rows without an id, vectors that are null or hold a null or non-finite component, and vectors so
-    long that their scores would not fit 64 bits. Of rows that share an id, the least point counts.
+    long that their scores would not fit 64 bits. Of rows that share an id, the least point counts. Other columns are
+    not read.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     square_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
@@ -90,8 +91,7 @@ def build_index(points: DataFrame, tree_size: int = 8192, page_size: int = 128)
     trees, radii = np.zeros(len(sample), np.int64), np.zeros(len(sample))
     for cell, count, radius in routed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
         trees[cell], radii[cell] = -(-count // tree_size), radius
-    cell = F.col("cell").cast("int")
-    tree = F.lit(offsets_of(trees))[cell] + F.pmod(F.xxhash64("vec_id"), F.lit(trees)[cell])
+    tree = _tree_in(F.col("cell").cast("int"), offsets_of(trees), "vec_id")
     dealt = routed.withColumn("tree", tree).repartition(shuffle_partitions(routed), "tree")
     root = RootPage(sphere, pivots.value[trees > 0], radii[trees > 0], offsets_of(trees[trees > 0]))
     return VectorIndex(root, staged(dealt.groupBy("tree").applyInArrow(load, PAGE_SCHEMA)))
@@ -101,7 +101,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, exclude_own: bool = T
     """Rows (query_id, rank, vec_id, score): the k highest inner products of each row (vec_id, point) of `quantize`.
 
     Ties go to the smaller id, and a query with fewer candidates gets them all. By default the indexed vector with a
-    query's own id is no candidate.
+    query's own id is no candidate. An empty index, or no queries, gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -119,11 +119,17 @@ def _visit(index: VectorIndex, queries: DataFrame, k: int, exclude_own: bool, is
     shared = queries.sparkSession.sparkContext.broadcast(index.root)
     sphere = index.root.sphere
 
-    def choose_trees(batches: Batches) -> Batches:
-        for step in _steps(batches):
-            rows = zip(step["query_id"].to_pylist(), _matrix(step["point"], sphere), step["floor"].to_pylist())
-            trees = [_trees_for(shared.value, *row, is_first) for row in rows]
-            yield step.append_column("trees", pa.array(trees, pa.list_(pa.int64())))
+    def choose_cells(batches: Batches) -> Batches:
+        root = shared.value
+        for step in _steps(batches) if len(root.pivots) else ():
+            homes, cells = [], []
+            for point, floor in zip(_matrix(step["point"], sphere), step["floor"].to_pylist()):
+                probe = Probe(point, sphere)
+                distances = probe.distances(root.pivots @ point)
+                homes.append(distances.argmin())
+                cells.append([] if is_first else np.flatnonzero(distances - root.radii <= probe.reach(floor)))
+            step = step.append_column("home", pa.array(homes, pa.int32()))
+            yield step.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
 
     def search_tree(block: pa.Table, stored: pa.Table) -> pa.Table:
         stored = stored.sort_by("page")
@@ -135,9 +141,16 @@ def _visit(index: VectorIndex, queries: DataFrame, k: int, exclude_own: bool, is
             hits += [(query_id, vec_id, score) for score, vec_id in found]
         return pa.table(list(np.array(hits, np.int64).reshape(-1, 3).T), ["query_id", "vec_id", "score"])
 
-    schema = "query_id long, point array<long>, floor long, trees array<long>"
-    routed = staged(map_batches(queries.select("query_id", "point", "floor"), choose_trees, schema))
-    visits = routed.select("query_id", "point", "floor", F.explode("trees").alias("tree"))
+    schema = "query_id long, point array<long>, floor long, home int, cells array<int>"
+    routed = staged(map_batches(queries.select("query_id", "point", "floor"), choose_cells, schema))
+    offsets, cell = F.lit(index.root.tree_offsets), F.col("cell")
+    first = _tree_in(F.col("home"), index.root.tree_offsets, "query_id")
+    if is_first:
+        visits = routed.withColumn("tree", first)
+    else:
+        trees = F.explode(F.sequence(offsets[cell], offsets[cell + 1] - 1))
+        visits = routed.withColumn("cell", F.explode("cells")).withColumn("tree", trees).where(F.col("tree") != first)
+    visits = visits.select("query_id", "point", "floor", "tree")
     loads = visits.groupBy("tree").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("blocks"))
     blocks = visits.join(loads, "tree").withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
     copies = index.pages.join(loads, "tree").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -147,18 +160,10 @@ def _visit(index: VectorIndex, queries: DataFrame, k: int, exclude_own: bool, is
     return tiles.applyInArrow(search_tree, "query_id long, vec_id long, score long")
 
 
-def _trees_for(root: RootPage, query_id: int, point: np.ndarray, floor: int, is_first: bool) -> np.ndarray:
-    if not len(root.pivots):
-        return np.zeros(0, np.int64)
-    probe, counts = Probe(point, root.sphere), np.diff(root.tree_offsets)
-    distances = probe.distances(root.pivots @ point)
-    home = distances.argmin()
-    first = root.tree_offsets[home] + query_id % counts[home]
-    if is_first:
-        return np.array([first])
-    cells = np.flatnonzero(distances - root.radii <= probe.reach(floor))
-    trees = ranges(root.tree_offsets[cells], counts[cells])
-    return trees[trees != first]
+def _tree_in(cell: Column, tree_offsets: np.ndarray, key: str) -> Column:
+    """One of a cell's subtrees, chosen by a hash of the key."""
+    offsets = F.lit(tree_offsets)
+    return offsets[cell] + F.pmod(F.xxhash64(key), offsets[cell + 1] - offsets[cell])
 
 
 def _steps(batches: Batches) -> Batches:
