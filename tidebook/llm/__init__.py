@@ -1,6 +1,10 @@
 """Operators that prepare a text corpus for training language models.
 
 They take `documents` with the columns `doc_id` and `text`, or `vectors` with `vec_id` and `embedding`. Unless an
-operator says otherwise, a null text counts as empty, every row gets a result even if its id is null or repeated,
-other columns pass through, and a result column replaces an input column of the same name.
+operator says otherwise:
+
+- a null text counts as empty, and a text of any length is processed whole;
+- every row gets a result, even if its id is null or the row is repeated;
+- other columns pass through, whatever their names, and a result replaces an input column of the same name;
+- an empty table gives an empty result.
 """

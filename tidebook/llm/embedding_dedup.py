@@ -36,7 +36,8 @@ def group_embeddings(vectors: DataFrame, by: str | None = "label", descent: Desc
     `n_links` counts the other rows that a row is linked with directly. `component_id` is the smallest `vec_id` that
     links lead to, and a row is `kept` if that is its own. A row links with nothing if `by` is null, or if its vector
     is null, empty, zero, or holds a null or non-finite component. Vectors of different lengths are never linked.
-    Rows with a null or repeated id count like any others, but a null id names no component.
+    Rows with a null or repeated id count like any others, but a null id names no component. Other columns are not
+    read, and an empty table gives no rows.
     """
     spark = vectors.sparkSession
     group, vector = F.lit(0) if by is None else F.col(by), F.col("embedding")

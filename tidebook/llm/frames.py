@@ -38,9 +38,10 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, new_location(spark, "code"))
-    folder.create("tidebook-modules.zip", content.getvalue())
-    context.addPyFile(folder.path_of("tidebook-modules.zip"))
+    parent, _, name = f"{new_location(spark, 'modules')}.zip".rpartition("/")
+    folder = Folder(spark, parent)
+    folder.create(name, content.getvalue())
+    context.addPyFile(folder.path_of(name))
     _shipped.add(context)
 
 

@@ -11,7 +11,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +34,9 @@ from tidebook.plans.staging import staged
 # The end token, which no word can be.
 END = b""
 
+# Longer tokens are never broadcast, however frequent. Their counts are joined.
+MAX_HEAD_TOKEN_BYTES = 64
+
 # Training takes the documents in rounds that end at these sixteenths. A short first round lets all tasks continue
 # from the same vectors, which is what makes their results fit to be averaged.
 ROUND_ENDS = (1, 4, 16)
@@ -75,11 +77,12 @@ def fit_language_model(
     partial = map_batches(on_all_cores(texts), _count_tokens, "token binary, count long")
     counts = staged(partial.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.select(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    head = most_frequent(counts, "count", max(head_size, vocabulary)).toArrow()
+    short = counts.where(F.length("token") <= MAX_HEAD_TOKEN_BYTES)
+    head = most_frequent(short, "count", max(head_size, vocabulary)).toArrow()
     head = head.sort_by([("count", "descending"), ("token", "ascending")])
     tokens, head_counts = head["token"].combine_chunks(), head["count"].to_numpy()
 
-    known = most_frequent(counts.where("count > 1"), "count", vocabulary).count()
+    known = most_frequent(short.where("count > 1"), "count", vocabulary).count()
     weights = np.append(head_counts[:known] + 1, total + distinct + 1 - (head_counts[:known] + 1).sum())
     network = LogBilinear.untrained(weights / weights.sum(), context, dimensions)
     lexicon = Lexicon(tokens.take(np.arange(known)))
@@ -96,7 +99,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     `n_known` counts the tokens that training saw. `score` is the log10 probability of the whole text under the model,
     and `base_score` that under add-one unigrams. An empty or null text is the end token alone. Ids are not read, so
-    every row gets its own result.
+    every row gets its own result. Columns with the names of results are replaced, all others pass through, and an
+    empty table stays empty.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast((model.network, model.head, model.head_counts))

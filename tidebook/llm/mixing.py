@@ -46,7 +46,9 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     """Repeat or omit each row by its source's `rate`, and shuffle all copies.
 
     Adds the source's `weight` and `rate`, the row's number of `copies`, this `copy` from 0, and `shuffle_key`, by
-    which the result is sorted. The draw depends on the seed, the id and the text, so equal rows get equal counts.
+    which the result is sorted. The draw depends on the seed, the id and the text, so equal rows get equal counts,
+    and id and text may be null. Texts are not changed. Columns with the names of results are replaced, all
+    others pass through, and an empty table stays empty.
     """
     ship_package(documents.sparkSession)
     table = F.arrow_udf(_poisson_tables, "least long, cdf array<double>")("rate").alias("table")
@@ -72,8 +74,8 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
 def poisson_cdf(rate: float) -> tuple[int, np.ndarray]:
     """The least count that can be drawn, and the cumulative probabilities from it on.
 
-    They span ten standard deviations to each side of the mean, beyond which no 52-bit draw can fall. Logarithms keep large
-    rates from underflowing.
+    They span ten standard deviations to each side of the mean, beyond which no 52-bit draw can fall. Logarithms keep
+    large rates from underflowing.
     """
     reach = 10 * math.sqrt(rate) + 20
     least = max(0, math.floor(rate - reach))

@@ -39,7 +39,8 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, max_token
     """Rows (doc_id, piece, start, length, ids): each text's ids and the end id, cut only beyond `max_tokens`.
 
     `ids` holds little-endian unsigned 32-bit integers, and `start` counts the document's ids before them. An empty
-    or null text is the end id alone. Every row gets its own pieces, even if its id is null or repeated.
+    or null text is the end id alone. Every row gets its own pieces, even if its id is null or repeated. Other
+    columns are not read.
     """
     if max_tokens < 1:
         raise ValueError("A piece must be able to hold a token")
@@ -70,7 +71,9 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_size: i
 
     Pieces are dealt at random into pools of about `pool_size`, which are packed independently. Every pool then has
     the corpus's mix of lengths, and leaves one sequence unfinished at most. Only row numbers and lengths go to the
-    pools. A piece that does not fit an empty sequence, or has no length, fails the job.
+    pools. A piece that does not fit an empty sequence, or has no length, fails the job; `cut_pieces` makes none. Equal
+    lengths are taken in the order of a hash. Columns with the names of results are replaced, all others pass through,
+    and an empty table stays empty.
     """
     ship_package(pieces.sparkSession)
     rows = staged(hide_others(pieces, "length").withColumn("row", F.monotonically_increasing_id()))

@@ -29,7 +29,8 @@ def assign_shards(
 
     Without slack the shards' counts are at most one apart. With it, no shard exceeds `1 + slack` times the mean,
     rounded up, and fewer rows leave their first node. Null is a key like any other. Rows that share a key overflow
-    like any others, so even a hot key cannot break the balance.
+    like any others, in the order of a hash of their columns, so even a hot key cannot break the balance. Columns named
+    `shard` or `slot` are replaced, all others pass through, and an empty table stays empty.
     """
     nodes = shards * virtual_nodes
     if shards < 1 or not 1 <= nodes <= MAX_RING_NODES or slack < 0:

@@ -42,7 +42,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most `max_distance` bits, and `component_id` is the smallest id
     that links lead to. Texts without words have fingerprint 0 and are linked like any other. A null id is never the
-    smallest, so a group has a null `component_id` only if all its ids are null.
+    smallest, so a group has a null `component_id` only if all its ids are null. Repeated rows each get a result,
+    texts of any length count whole, other columns are not read, and an empty table gives no rows.
     """
     grouped = _grouped(documents, shingle_words, max_distance)
     return grouped.select("row.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

@@ -65,7 +65,9 @@ def remove_repeated_passages(
     `spans`: the `start` and `length`, in words, of each removed run.
 
     A null text stays null, with no words. Null ids come last. Different texts under one id are ordered by their
-    CRC-32, and rows that are equal in both count as one document. The last two parameters do not change the result.
+    CRC-32, and rows that are equal in both count as one document. Texts of any length are parsed whole. Columns with
+    the names of results are replaced, all others pass through, and an empty table stays empty. The last two
+    parameters do not change the result.
     """
     result = _without_repeats(documents, _Shape(window, min(anchor_words, window)), max_block_passages)
     names = ("text", "n_words", "n_removed", "spans")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.files import Folder
 from tidebook.llm.frames import Batches, map_batches, text_bytes
 from tidebook.llm.rans import ID_TYPE, FrequencyTable, decode_block, encode_block
 from tidebook.llm.texts import binaries, offsets_of, text_chunks
@@ -33,9 +34,12 @@ def write_token_files(
     """Write every text's ids and the end id, in ascending order of `doc_id`. The path must not hold such files yet.
 
     An empty or null text is the end id alone. Null ids come last, and rows that share an id are ordered by a hash
-    of their text. A block holds about `block_text_bytes` of text; a longer document is not cut.
+    of their text. A block holds about `block_text_bytes` of text; a longer document is not cut. Other columns are not
+    stored, and an empty table gives files without blocks.
     """
     spark = documents.sparkSession
+    if Folder(spark, path).exists("blocks"):
+        raise FileExistsError(f"{path}/blocks already exists")
     with staging_scope():
         plain = staged(_plain_blocks(documents, tokenizer_path, end_id, block_text_bytes))
         table = _frequency_table(plain)

@@ -140,7 +140,9 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add each whole text's `score` from 0 to 1, and `predicted`: 1 if it reaches the threshold, else 0.
 
-    An empty or null text gets the score of the model's bias. Nothing is shuffled.
+    An empty or null text gets the score of the model's bias. A feature counts once per text, however long that is.
+    Ids are not read. Columns with the names of results are replaced, all others pass through, and an empty table
+    stays empty.
     """
     scored = on_all_cores(hide_others(documents, "text")).withColumn("score", _score(documents, model))
     return reveal(scored, documents.columns, score=F.col("score"), predicted=(F.col("score") >= threshold).cast("int"))
