@@ -37,7 +37,8 @@ def test_a_result_can_be_filtered_and_saved(spark, lake, tmp_path):
     saved = str(tmp_path / "saved")
     options = ["--as-of", "2022-03-10T08:00", "--where", "account = 'm'", "--save-to", saved]
     cli.main(["volume_by_account", lake.folder, *options])
-    assert rows_of(Publication(spark, saved, Layout("saved", "account string, trades_count bigint")).read()) == [("m", 1)]
+    layout = Layout("saved", "account string, trades_count bigint")
+    assert rows_of(Publication(spark, saved, layout).read()) == [("m", 1)]
 
 
 def test_a_stream_runs_and_shows_its_table(lake, tmp_path, capsys):

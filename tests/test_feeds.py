@@ -52,7 +52,8 @@ def test_unrelated_fields_never_cost_a_message_in_batch_or_stream(lake):
     extras = ['"tags":["1,2"]', '"sigs":["3e1234ab"]', '"note":"a, 5e2022"', '"x":1,"x":2', '"huge":[1e99999999]']
     extras += [r'"quoted":"\"7\\"']
     payloads = [UPDATE.replace("{", f"{{{extra},") for extra in extras]
-    payloads += [UPDATE.replace('["1","2"]', level) for level in ("[0.0001e4,2.000000000000]", f"[1{'0' * 120}e-120,2]")]
+    spellings = ("[0.0001e4,2.000000000000]", f"[1{'0' * 120}e-120,2]")
+    payloads += [UPDATE.replace('["1","2"]', level) for level in spellings]
     lake.land("feed_messages", feed([*payloads, UPDATE.replace('"2"', "0e100")]))
     for job in (books.normalize_l2_feeds, stream_normalize_feeds):
         assert [bids for _, bids in lake.run(job, "seq", "bids")] == [[(1, 2)]] * len(payloads) + [[(1, 0)]]

@@ -110,7 +110,10 @@ EXPECTED = {
             for size in (1000, 10_000, 25_000, 50_000, 100_000)
         ],
     ),
-    "cheapest_venue_by_minute": ("base_asset order_size books venue spread_pct", [("A", 1000, 2, "home_spot", 100 / 3)]),
+    "cheapest_venue_by_minute": (
+        "base_asset order_size books venue spread_pct",
+        [("A", 1000, 2, "home_spot", 100 / 3)],
+    ),
     "perp_spot_basis": ("minute perp_mid spot_mid basis_pct", [(START, 112.5, 100.0, 12.5)]),
     "market_catalog": (
         "market base_decimals quote_decimals base_lot_size",

@@ -20,7 +20,8 @@ MARKET_CATALOG = Layout(
 
 def market_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the perpetual markets with their keys, decimals and lot sizes as JSON."""
-    return Publication(spark, output, MARKET_CATALOG).replace(catalog.market_catalog(read_raw(spark, data_dir, "markets")))
+    markets = catalog.market_catalog(read_raw(spark, data_dir, "markets"))
+    return Publication(spark, output, MARKET_CATALOG).replace(markets)
 
 
 def instrument_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

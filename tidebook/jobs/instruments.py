@@ -14,6 +14,7 @@ from tidebook.operators.catalog import perp_markets
 from tidebook.operators.positions import open_interest
 from tidebook.operators.trades import notional
 from tidebook.plans.staging import new_location
+from tidebook.sources.layouts import Layout
 from tidebook.sources.publications import Publication
 from tidebook.sources.raw import read_raw
 from tidebook.sources.tables import Table
@@ -47,21 +48,19 @@ def instrument_report(
     def of_instruments(rows: DataFrame, name: str) -> DataFrame:
         return rows.where(among(name, instruments)).withColumnRenamed(name, "instrument")
 
-    trades, liquidations, positions = (
-        of_instruments(Publication.within(spark, published, layout).read(), name)
-        for layout, name in ((history.TRADES, "market"), (history.LIQUIDATIONS, "market"), (risk.POSITIONS, "instrument"))
-    )
-    quotes, depth = (
-        of_instruments(Table.within(spark, published, layout).required().read(), "symbol").where(
-            F.col("venue") == HOME_PERPS
-        )
-        for layout in (QUOTES, DEPTH)
-    )
-    mids = quotes.select("instrument", "minute", "mid").distinct()
+    def stored(layout: Layout, name: str) -> DataFrame:
+        return of_instruments(Publication.within(spark, published, layout).read(), name)
+
+    def sampled(layout: Layout) -> DataFrame:
+        samples = Table.within(spark, published, layout).required().read()
+        return of_instruments(samples.where(F.col("venue") == HOME_PERPS), "symbol")
+
+    volume = F.sum(notional()).cast("double").alias("volume")
+    depth, mids = sampled(DEPTH), sampled(QUOTES).select("instrument", "minute", "mid").distinct()
     parts = (
-        trades.groupBy("instrument").agg(F.count("*").alias("trades"), F.sum(notional()).cast("double").alias("volume")),
-        liquidations.groupBy("instrument").agg(F.count("*").alias("liquidations")),
-        open_interest(positions).selectExpr("instrument", "longs + shorts AS positions", "open_interest"),
+        stored(history.TRADES, "market").groupBy("instrument").agg(F.count("*").alias("trades"), volume),
+        stored(history.LIQUIDATIONS, "market").groupBy("instrument").agg(F.count("*").alias("liquidations")),
+        open_interest(stored(risk.POSITIONS, "instrument")).withColumn("positions", F.expr("longs + shorts")),
         depth.groupBy("instrument").agg(
             F.count("*").alias("samples"), F.avg("bids").alias("mean_bids"), F.avg("asks").alias("mean_asks")
         ),

@@ -1,9 +1,12 @@
 -- The mean of each account's resting value over the steps of each minute, per book.
 WITH steps AS (
-    SELECT venue, symbol, ts::DATE AS day, ts, bool_or(is_snapshot) AS clears FROM order_deltas_from_archive GROUP BY ALL
+    SELECT venue, symbol, ts::DATE AS day, ts, bool_or(is_snapshot) AS clears
+    FROM order_deltas_from_archive
+    GROUP BY ALL
 ), writes AS (
     SELECT *, ts::DATE AS day,
-        lead(ts) OVER (PARTITION BY venue, symbol, ts::DATE, account, side, order_id ORDER BY ts, seq, pos) AS next_write
+        lead(ts) OVER (PARTITION BY venue, symbol, ts::DATE, account, side, order_id ORDER BY ts, seq, pos)
+            AS next_write
     FROM order_deltas_from_archive
     WHERE account IS NOT NULL
 ), lives AS (

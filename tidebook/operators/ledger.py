@@ -29,7 +29,7 @@ def daily_ledger(trades: DataFrame) -> DataFrame:
     own = staged(_legs(trades))
     days = staged(_running_days(own))
     position = F.col("bought") - F.col("sold")
-    open_value = or_zero(F.when(position > 0, F.col("bought_value")).otherwise(F.col("sold_value")) - F.col("closed_value"))
+    open_value = or_zero(F.expr("if(bought > sold, bought_value, sold_value) - closed_value"))
     realized = F.col("sold_value") - F.col("bought_value") + F.when(position > 0, open_value).otherwise(-open_value)
     day_before = or_zero(F.lag(realized).over(Window.partitionBy(*POSITION).orderBy("day")))
     return days.join(_closed_values(own, days), [*POSITION, "day"], "left").select(

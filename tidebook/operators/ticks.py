@@ -51,7 +51,7 @@ def top_of_book_ticks(messages: DataFrame, block_bits: int = BLOCK_BITS) -> Data
 
 
 def _numbered(messages: DataFrame, block_bits: int) -> DataFrame:
-    """Add each message's `number` in its book, and `cleared_at`: that of the next snapshot, or the one after the last."""
+    """Add each message's `number` in its book, and `cleared_at`: the next snapshot's, or one past the last."""
     ranked = rank_within(messages.drop("received_at"), BOOK, ["seq"]).withColumnRenamed("place", "number")
     backwards = ranked.withColumns(
         {

@@ -1,7 +1,5 @@
 """Graph traversals as joins. A long chain costs a number of passes that is logarithmic in its length."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,8 +84,8 @@ def reach_by_level(edges: DataFrame) -> DataFrame:
 def _parents(edges: DataFrame) -> DataFrame:
     """Per node `dst` with a parent: the `lowest` and `highest` of its `parents`, and whether it `is_leaf`."""
     roles = edges.union(edges.selectExpr("NULL AS src", "src AS dst")).groupBy("dst")
-    measures = ("min(src) AS lowest", "max(src) AS highest", "count(src) AS parents", "count(src) = count(*) AS is_leaf")
-    return roles.agg(*map(F.expr, measures)).where("parents > 0")
+    measures = ("min(src) AS lowest", "max(src) AS highest", "count(src) AS parents")
+    return roles.agg(*map(F.expr, measures), F.expr("count(src) = count(*) AS is_leaf")).where("parents > 0")
 
 
 def _fold_subtrees(edges: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -56,13 +56,14 @@ def stream_maker_depth(
         spans = new.groupBy("symbol").agg(F.unix_micros(F.min("ts")), F.count("snapshot_ts")).collect()
         oldest = {symbol: micros for symbol, micros, _ in spans}
         cleared = [symbol for symbol, _, snapshot_rows in spans if snapshot_rows]
-        cleared_at = _last_snapshots(snapshots, new if cleared else None)
-        is_after_snapshot = _since(cleared_at) | ~F.col("symbol").isin(list(cleared_at))
+        if cleared:
+            _note_snapshots(snapshots, new)
+        is_after_snapshot = _is_after_snapshot(snapshots)
 
         touched, is_cleared = broadcast_if_small(new.select(*_ORDER_KEY)), F.col("symbol").isin(cleared)
         stored = orders.read(zip(oldest)).drop("orders")
         before = stored.where(~is_cleared).join(touched, _ORDER_KEY, "left_semi").unionByName(stored.where(is_cleared))
-        removed = removals.read(zip(oldest)).where(_since(oldest)).join(touched, _ORDER_KEY, "left_semi")
+        removed = _removals_since(removals, oldest).join(touched, _ORDER_KEY, "left_semi")
         known = new.unionByName(before.unionByName(removed), allowMissingColumns=True)
         after = last_rows(known, _BOOK).drop("snapshot_ts").where(is_after_snapshot & is_resting())
         signed = after.withColumn("orders", F.lit(1)).unionByName(before.withColumn("orders", F.lit(-1)))
@@ -77,20 +78,26 @@ def stream_maker_depth(
     return depth.read().withColumns({side: F.col(side).cast("double") for side in SIDES})
 
 
-def _last_snapshots(snapshots: Table, rows: DataFrame | None) -> dict[str, int]:
-    """The time of each symbol's last snapshot, after noting those among some rows."""
-    if rows is not None:
-        times = rows.select("symbol", F.unix_micros("snapshot_ts").alias("micros")).union(snapshots.read())
-        snapshots.replace(times.dropna().groupBy("symbol").agg(F.max("micros").alias("micros")))
-    return dict(snapshots.read().collect())
+def _note_snapshots(snapshots: Table, rows: DataFrame) -> None:
+    times = rows.select("symbol", F.unix_micros("snapshot_ts").alias("micros")).union(snapshots.read())
+    snapshots.replace(times.dropna().groupBy("symbol").agg(F.max("micros").alias("micros")))
 
 
-def _since(starts: Mapping[str, int]) -> Column:
-    """Whether a row is of one of these symbols and not before its time, in a form that lets a scan skip files."""
-    is_since = F.lit(False)
+def _is_after_snapshot(snapshots: Table) -> Column:
+    """Whether no snapshot of a row's symbol is later than the row."""
+    is_cleared = F.lit(False)
+    for symbol, micros in snapshots.read().collect():
+        is_cleared |= (F.col("symbol") == symbol) & (F.unix_micros("ts") < micros)
+    return ~is_cleared
+
+
+def _removals_since(removals: Table, starts: Mapping[str, int]) -> DataFrame:
+    """Each symbol has its own scan, which skips the files that end before that symbol's start."""
+    recent = removals.read([])
     for symbol, micros in starts.items():
-        is_since |= (F.col("symbol") == symbol) & (F.col("ts") >= F.timestamp_micros(F.lit(micros)))
-    return is_since
+        if removals.folders([(symbol,)]):
+            recent = recent.union(removals.read([(symbol,)]).where(F.col("ts") >= F.timestamp_micros(F.lit(micros))))
+    return recent
 
 
 def _quoted_value(changes: DataFrame) -> DataFrame:
