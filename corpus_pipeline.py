@@ -2,8 +2,8 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the corpus's tables. All
 but the last return the columns that they were given, whatever their names. Any column may hold nulls: a null text
-counts as empty, a null source is a source of its own, and a null id comes last. Repeated rows are duplicates like any
-others, texts of any length are processed whole, and an empty table stays empty.
+counts as empty, a null source is a source of its own, and a null id comes last. Of repeated rows the second stage
+keeps one, texts of any length are processed whole, and an empty table stays empty.
 """
 
 from functools import partial

@@ -41,15 +41,17 @@ def clustered_rows(seed: int) -> list[tuple]:
 
 def test_groups_equal_those_of_brute_force_though_lists_saturate_and_neighbourhoods_are_tiled(spark):
     rows = clustered_rows(5)
-    groups = group_embeddings(frame(spark, VECTORS, rows), descent=Descent(leaf_size=64, tile_size=100))
+    groups = group_embeddings(frame(spark, VECTORS, rows), descent=Descent(dense_links=24, leaf_size=64, tile_size=100))
     assert_rows(groups.members, brute_force(rows))
-    assert groups.recall == 1 and all(a < b and cosine >= 0.98 for a, b, cosine in rows_of(groups.links))
+    listed = rows_of(groups.links)
+    assert groups.recall == 1 and all(a < b and 0.98 <= cosine <= 1 for a, b, cosine in listed)
+    assert len(listed) < math.comb(270, 2) / 4
 
 
 def test_descent_repairs_a_poor_start_and_the_audit_shows_it(spark):
     vectors = frame(spark, VECTORS, clustered_rows(6))
     early, late = (
-        group_embeddings(vectors, descent=Descent(trees=2, leaf_size=4, max_rounds=rounds)).recall for rounds in (0, 5)
+        group_embeddings(vectors, descent=Descent(trees=2, leaf_size=4, max_rounds=rounds)).recall for rounds in (0, 4)
     )
     assert early < 0.5 and late > 0.9
 

@@ -11,8 +11,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpora import ODD_TEXTS
 from tidebook.llm import texts
+from tidebook.llm.arrays import slices, whole_runs
 from tidebook.llm.frames import bounded_sample, most_frequent, sum_over_tasks
-from tidebook.llm.texts import Lexicon, Words, chunks, slices, whole_runs
+from tidebook.llm.texts import Lexicon, Words, chunks
 from tidebook.llm.tokens import Encoder, tokenizer_file
 
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　́aB7.,'ßΣ日", "  ", "'s", "word", "<|endoftext|>", "<|"]

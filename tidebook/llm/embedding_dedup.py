@@ -1,7 +1,6 @@
 """Near duplicates among embeddings: the connected components of their cosine graph, which NN-descent finds.
 
-Equal vectors are one node, so any number of exact copies costs no comparison. Different vectors that are all near
-each other have an edge for every pair, since each one's links are counted.
+Equal vectors are one node, so any number of exact copies costs no comparison.
 """
 
 from dataclasses import dataclass
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tidebook.llm.frames import is_finite
 from tidebook.llm.nn_descent import Descent, descend
-from tidebook.plans.graphs import connected_components
 from tidebook.plans.joins import lookup_join
 from tidebook.plans.staging import staged, staged_result
 
@@ -21,8 +19,8 @@ class EmbeddingGroups:
     """The result of `group_embeddings`.
 
     `members` has one row (vec_id, n_links, component_id, kept) for each input row. `links` has one row (vec_id,
-    other_id, cosine) for each pair of different linked vectors, named by the smallest ids that hold them. `recall`
-    is what the audit against brute force measured.
+    other_id, cosine) for each pair of different linked vectors, named by the smallest ids that hold them; pairs
+    inside a large cluster are counted but not listed. `recall` is what the audit against brute force measured.
     """
 
     members: DataFrame
@@ -52,19 +50,12 @@ def group_embeddings(vectors: DataFrame, by: str | None = "label", descent: Desc
     distinct = (
         rows.where("digest IS NOT NULL")
         .groupBy("digest", "block")
-        .agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .agg(F.min("vec_id").alias("least"), F.count("*").alias("weight"), F.first("vector").alias("vector"))
     )
     nodes = staged(distinct.withColumn("node", F.monotonically_increasing_id()))
-    recalls = []
+    graph = descend(nodes.select("node", "block", "vector", "weight"), descent)
+    linked = staged_result(spark, lambda: _linked_vectors(nodes, graph.linked))
 
-    def find_links() -> DataFrame:
-        graph = descend(nodes.select("node", "block", "vector"), descent)
-        recalls.append(graph.recall)
-        others = nodes.selectExpr("node AS neighbour", "least AS other_id", "copies AS other_copies")
-        return graph.links.join(others, "neighbour")
-
-    links = staged_result(spark, find_links)
-    linked = staged_result(spark, lambda: _linked_nodes(nodes.drop("vector"), links))
     component_id = F.coalesce("component_id", "vec_id")
     members = lookup_join(rows.select("vec_id", "digest"), linked, ["digest"]).select(
         "vec_id",
@@ -72,20 +63,16 @@ def group_embeddings(vectors: DataFrame, by: str | None = "label", descent: Desc
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
-    pairs = links.where("node < neighbour").join(nodes.select("node", "least"), "node")
-    pairs = pairs.selectExpr("least(least, other_id) AS vec_id", "greatest(least, other_id) AS other_id", "cosine")
-    return EmbeddingGroups(members, pairs, recalls[0])
+    others = nodes.selectExpr("node AS neighbour", "least AS other")
+    pairs = graph.links.where("node < neighbour").join(nodes, "node").join(others, "neighbour")
+    pairs = pairs.selectExpr("least(least, other) AS vec_id", "greatest(least, other) AS other_id", "cosine")
+    return EmbeddingGroups(members, pairs, graph.recall)
 
 
-def _linked_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _linked_vectors(nodes: DataFrame, linked_nodes: DataFrame) -> DataFrame:
     """Rows (digest, n_links, component_id) for the vectors that have a copy or a link."""
-    labels = connected_components(links.where("node < neighbour").selectExpr("node AS src", "neighbour AS dst"))
-    degrees = links.groupBy("node").agg(F.sum("other_copies").alias("degree"))
-    linked = nodes.join(labels.join(degrees, "node"), "node", "left").select(
-        "digest",
-        "least",
-        F.coalesce("component", "node").alias("component"),
-        (F.col("copies") - 1 + F.coalesce("degree", F.lit(0))).alias("n_links"),
+    linked = nodes.join(linked_nodes, "node", "left").selectExpr(
+        "digest", "least", "coalesce(component, node) AS component", "weight - 1 + coalesce(degree, 0) AS n_links"
     )
     linked = staged(linked.where("n_links > 0"))
     firsts = linked.groupBy("component").agg(F.min("least").alias("component_id"))

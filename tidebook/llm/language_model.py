@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.llm.arrays import ranges
 from tidebook.llm.frames import (
     Batches,
     hide_others,
@@ -27,7 +28,7 @@ from tidebook.llm.frames import (
     text_bytes,
 )
 from tidebook.llm.log_bilinear import LogBilinear
-from tidebook.llm.texts import Lexicon, Words, binaries, flatten, ranges, text_chunks
+from tidebook.llm.texts import Lexicon, Words, binaries, flatten, text_chunks
 from tidebook.plans.joins import lookup_join
 from tidebook.plans.staging import staged
 

@@ -12,7 +12,7 @@ from functools import cached_property
 
 import numpy as np
 
-from tidebook.llm.texts import offsets_of, ranges, runs, slices
+from tidebook.llm.arrays import offsets_of, ranges, runs, slices
 
 # Tokens of one class that share their noise samples, how many samples they get, and how many such groups make a step.
 GROUP_TOKENS = 32

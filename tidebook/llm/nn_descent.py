@@ -5,43 +5,56 @@ round compares the nodes around every node with each other and merges the better
 come from the leaves of random projection trees. A neighbour that reaches the threshold is a link. A list that links
 saturate is doubled until it has room again, so no link is ever dropped.
 
-The method is approximate, so it is audited: some nodes are compared with all others, and more trees are planted
+Lists in a large cluster would grow to all its pairs. So two nodes that both have very many links are not listed by
+each other. They are tied to a common node, which keeps them connected, and their links are counted exactly at the end.
+
+The search is approximate, so it is audited: some nodes are compared with all others, and more trees are planted
 while the graph lacks too many of their links.
 """
 
 import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.llm.arrays import component_roots, runs, slices, whole_runs
 from tidebook.llm.frames import Batches, bounded_sample, map_batches
-from tidebook.llm.texts import runs, slices, whole_runs
+from tidebook.plans.graphs import connected_components
 from tidebook.plans.ranking import top_within
 from tidebook.plans.scans import shuffle_partitions
-from tidebook.plans.staging import staged
+from tidebook.plans.staging import staged, staged_result
 
 log = logging.getLogger(__name__)
 
+Columns = tuple[np.ndarray, ...]
+
 EDGE_SCHEMA = "node long, neighbour long, cosine double"
-EDGES_PER_BATCH = 2**16
+DEGREE_SCHEMA = "node long, degree long"
+ROWS_PER_BATCH = 2**16
+
+# What stands for the cosine in a list entry that is a tie and not a link. No cosine reaches it.
+TIE = 2.0
 
 
 @dataclass(frozen=True)
 class Descent:
     """How the graph is searched.
 
-    A list starts with room for `neighbours`. A forest has `trees` trees with leaves of `leaf_size` nodes. A
-    neighbourhood beyond `tile_size` is compared in tiles. The audit takes `probes` nodes, chosen by hash, and
-    wants `min_recall` of their links. The search ends when a round adds no link and the audit is met, or after
-    `max_rounds`.
+    A list starts with room for `neighbours`, and nodes with `dense_links` links are tied. A forest has `trees` trees
+    with leaves of `leaf_size` nodes. A neighbourhood beyond `tile_size` is compared in tiles. The audit takes `probes`
+    nodes, chosen by hash, and wants `min_recall` of their links. The search ends when a round adds no link and the
+    audit is met, or after `max_rounds`.
     """
 
     threshold: float = 0.98
     neighbours: int = 8
+    dense_links: int = 64
     trees: int = 8
     leaf_size: int = 128
     tile_size: int = 512
@@ -52,34 +65,41 @@ class Descent:
 
 @dataclass(frozen=True)
 class SimilarityGraph:
-    """The `links` (node, neighbour, cosine) in both directions, and the mean share of a probe's links among them."""
+    """What the search found.
 
+    `linked` has a row (node, component, degree) for every node with a link, where the degree sums the weights of the
+    nodes that it is linked with. `links` has the listed links (node, neighbour, cosine), in both directions. `recall`
+    is the mean share of a probe's true degree that was found.
+    """
+
+    linked: DataFrame
     links: DataFrame
     recall: float
-    rounds: int
 
 
 def descend(nodes: DataFrame, descent: Descent = Descent()) -> SimilarityGraph:
-    """Link the rows (node, block, vector) of equal `block` whose cosine reaches the threshold.
+    """Link the rows (node, block, vector, weight) of equal `block` whose cosine reaches the threshold.
 
     The vectors of a block must have one length, and must be finite and not zero. `nodes` is read in every round.
     """
-    expected = staged(_probe_links(nodes, descent))
-    lists = staged(_merged(None, _forest(nodes, descent, seed=0), descent))
-    replant = False
-    for rounds in range(1, descent.max_rounds + 1):
-        proposals = _forest(nodes, descent, seed=rounds) if replant else _local_join(nodes, lists, descent)
-        lists = staged(_merged(lists, proposals, descent))
-        links = lists.where(F.col("cosine") >= descent.threshold)
-        has_settled = links.where("is_new").isEmpty()
-        replant = has_settled and (recall := _recall(links, expected)) < descent.min_recall
-        if has_settled and not replant:
-            log.info("NN-descent settled after %d rounds with a recall of %.4f", rounds, recall)
-            return SimilarityGraph(links.drop("is_new"), recall, rounds)
-    links = lists.where(F.col("cosine") >= descent.threshold).drop("is_new")
-    recall = _recall(links, expected)
-    log.warning("NN-descent did not settle in %d rounds; its recall is %.4f", descent.max_rounds, recall)
-    return SimilarityGraph(links, recall, descent.max_rounds)
+
+    def improved(lists: DataFrame | None, propose: Callable[[], DataFrame]) -> DataFrame:
+        return staged_result(nodes.sparkSession, lambda: _merged(lists, propose(), descent))
+
+    expected = staged(_probe_degrees(nodes, descent))
+    lists = improved(None, partial(_forest, nodes, descent, seed=0))
+    for rounds in count():
+        links, is_last = lists.where(F.col("cosine") >= descent.threshold), rounds >= descent.max_rounds
+        if not is_last and not (rounds and links.where("is_new").isEmpty()):
+            lists = improved(lists, partial(_local_join, nodes, lists, descent))
+            continue
+        linked = staged_result(nodes.sparkSession, partial(_linked_nodes, nodes, links, descent))
+        recall = _recall(linked, expected)
+        is_met = recall >= descent.min_recall
+        log.log(logging.INFO if is_met else logging.WARNING, "Recall after %d rounds: %.4f", rounds, recall)
+        if is_met or is_last:
+            return SimilarityGraph(linked, links.where(F.col("cosine") < TIE).drop("is_new"), recall)
+        lists = improved(lists, partial(_forest, nodes, descent, seed=rounds))
 
 
 def _forest(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
@@ -99,76 +119,96 @@ def _forest(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
                     path = np.packbits(sides, axis=1).view(">i8").ravel().astype(np.int64)
                     yield rows.append_column("tree", np.full(len(rows), tree)).append_column("path", path)
 
-    def compare_leaves(batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
+    def compare_leaves(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for run in slices(runs(batch["tree"].to_numpy(), batch["block"].to_numpy())):
                 ids, units = batch["node"][run].to_numpy(), _units(batch["vector"][run])
                 for leaf in np.array_split(np.arange(len(ids)), -(-len(ids) // descent.leaf_size)):
-                    yield _proposals(ids[leaf], units[leaf], leaf, np.full(len(leaf), -np.inf), descent)
+                    floors, is_dense = np.full(len(leaf), -np.inf), np.zeros(len(leaf), bool)
+                    yield from _proposals(ids[leaf], _cosines(units[leaf], leaf), floors, is_dense, descent)
 
     planted = map_batches(nodes, paths, f"{nodes.schema.toDDL()}, tree long, path long")
     order = ["tree", "block", "path", "node"]
-    return _edges(planted.repartitionByRange(*order).sortWithinPartitions(*order), compare_leaves)
+    return _gathered(planted.repartitionByRange(*order).sortWithinPartitions(*order), compare_leaves, EDGE_SCHEMA)
 
 
 def _local_join(nodes: DataFrame, lists: DataFrame, descent: Descent) -> DataFrame:
     """Proposals from within every neighbourhood that has gained a member.
 
     A node's neighbourhood is itself, its list, and the nearest nodes that list it. Linked nodes have nearly the same
-    one, so theirs are merged under the smallest of them and a dense cluster is compared once, not once per member.
+    one, so theirs are merged under the smallest of them and a cluster is compared once, not once per member.
     """
     is_link = F.col("cosine") >= descent.threshold
     summaries = lists.groupBy("node").agg(
-        F.least("node", F.min(F.when(is_link, F.col("neighbour")))).alias("leader"),
+        F.least("node", F.min(F.when(is_link, F.col("neighbour")))).alias("group"),
         F.when(F.count("*") >= descent.neighbours, F.min("cosine")).otherwise(-np.inf).alias("floor"),
+        ((F.count_if(is_link) >= descent.dense_links) | (F.max("cosine") == TIE)).alias("is_dense"),
     )
     reverse = lists.where(~is_link).selectExpr("neighbour AS node", "node AS neighbour", "cosine", "is_new")
     around = lists.unionByName(_best(reverse, descent).drop("place")).join(summaries, "node")
-    members = around.select("leader", F.explode(F.array("node", "neighbour")).alias("node"), "is_new")
-    members = staged(members.groupBy("leader", "node").agg(F.bool_or("is_new").alias("is_new")))
-    sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / descent.tile_size).alias("parts"), F.bool_or("is_new"))
-    active = members.join(sizes.toDF("leader", "parts", "is_active").where("is_active"), "leader")
+    members = around.select("group", F.explode(F.array("node", "neighbour")).alias("node"), "is_new")
+    members = staged(members.groupBy("group", "node").agg(F.bool_or("is_new").alias("is_new")))
 
-    # A tile pairs two parts of a neighbourhood, or one part with itself.
+    def propose(tile: pa.RecordBatch, cosines: np.ndarray) -> Iterator[Columns]:
+        ids, floors, is_dense = (tile[name].to_numpy(zero_copy_only=False) for name in ("node", "floor", "is_dense"))
+        return _proposals(ids, cosines, floors, is_dense, descent)
+
+    return _within_groups(members, nodes.join(summaries.drop("group"), "node"), descent, propose, EDGE_SCHEMA)
+
+
+def _within_groups(
+    members: DataFrame,
+    nodes: DataFrame,
+    descent: Descent,
+    use: Callable[[pa.RecordBatch, np.ndarray], Iterator[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Hand the cosines within each group of `members` (group, node, is_new) that has a new one to a function.
+
+    A large group is dealt into parts. A tile pairs two parts, or one with itself, and any task can take any tile.
+    """
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / descent.tile_size), F.bool_or("is_new"))
+    active = members.join(sizes.toDF("group", "parts", "is_active").where("is_active"), "group").join(nodes, "node")
     part, other = F.pmod(F.xxhash64("node"), "parts"), F.col("other")
-    tiled = active.join(nodes.join(summaries.drop("leader"), "node"), "node").select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    )
-    tiled = tiled.select(
-        F.xxhash64("leader", F.least(part, other), F.greatest(part, other)).alias("tile"),
+    tiled = active.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        F.xxhash64("group", F.least(part, other), F.greatest(part, other)).alias("tile"),
         F.when(part == other, F.col("node")).otherwise(part).alias("side"),
-        "node",
-        "block",
-        "vector",
-        "floor",
+        *nodes.columns,
     )
 
-    def compare_tiles(batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
+    def compare_tiles(batches: Batches) -> Iterator[Columns]:
         for batch in whole_runs(batches, "tile"):
-            ids, sides, floors = (batch[name].to_numpy() for name in ("node", "side", "floor"))
-            for tile in slices(runs(batch["tile"].to_numpy(), batch["block"].to_numpy())):
-                yield _proposals(ids[tile], _units(batch["vector"][tile]), sides[tile], floors[tile], descent)
+            for rows in slices(runs(batch["tile"].to_numpy(), batch["block"].to_numpy())):
+                tile = batch[rows]
+                yield from use(tile, _cosines(_units(tile["vector"]), tile["side"].to_numpy()))
 
     tiles = tiled.repartition(shuffle_partitions(tiled), "tile").sortWithinPartitions("tile", "block", "node")
-    return _edges(tiles, compare_tiles)
+    return _gathered(tiles, compare_tiles, schema)
 
 
 def _proposals(
-    ids: np.ndarray, units: np.ndarray, sides: np.ndarray, floors: np.ndarray, descent: Descent
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Among nodes of different sides: all links, and each node's best others that beat the worst in its list."""
-    cosines = units @ units.T
-    cosines = np.where(sides[:, None] == sides, -np.inf, np.maximum(cosines, cosines.T))
-    is_proposed = cosines > floors[:, None]
+    ids: np.ndarray, cosines: np.ndarray, floors: np.ndarray, is_dense: np.ndarray, descent: Descent
+) -> Iterator[Columns]:
+    """Ties for the links between dense nodes, all other links, and each node's best others above its list's floor."""
+    is_link = cosines >= descent.threshold
+    is_dense = is_dense | (is_link.sum(axis=1) >= descent.dense_links)
+    is_tied = is_link & is_dense & is_dense[:, None]
+    if is_tied.any():
+        roots = ids[component_roots(len(ids), *is_tied.nonzero())]
+        ends = np.stack([ids, roots])[:, roots != ids]
+        yield ends.ravel(), ends[::-1].ravel(), np.full(ends.size, TIE)
+
+    others = np.where(is_link, -np.inf, cosines)
+    is_better = others > floors[:, None]
     if len(ids) > descent.neighbours:
-        worse = np.argpartition(cosines, -descent.neighbours, axis=1)[:, : -descent.neighbours]
-        is_proposed[np.arange(len(ids))[:, None], worse] = False
-    rows, columns = np.nonzero(is_proposed | (cosines >= descent.threshold))
-    return ids[rows], ids[columns], cosines[rows, columns]
+        worse = np.argpartition(others, -descent.neighbours, axis=1)[:, : -descent.neighbours]
+        is_better[np.arange(len(ids))[:, None], worse] = False
+    rows, columns = np.nonzero(is_better | (is_link & ~is_tied))
+    yield ids[rows], ids[columns], cosines[rows, columns]
 
 
 def _merged(lists: DataFrame | None, proposals: DataFrame, descent: Descent) -> DataFrame:
-    """The lists with the proposals merged in and marked `is_new`, each cut to its capacity."""
+    """The lists with the proposals merged in and marked `is_new`. Each is enlarged as needed and cut to its room."""
     edges = proposals.withColumn("is_new", F.lit(True))
     if lists is not None:
         edges = edges.unionByName(lists.withColumn("is_new", F.lit(False)))
@@ -188,53 +228,67 @@ def _best(edges: DataFrame, descent: Descent) -> DataFrame:
     return top_within(edges, ["node"], [F.desc("cosine"), "neighbour"], descent.neighbours)
 
 
-def _probe_links(nodes: DataFrame, descent: Descent) -> DataFrame:
-    """All links of the probes, by comparing them with every node of their blocks."""
+def _linked_nodes(nodes: DataFrame, links: DataFrame, descent: Descent) -> DataFrame:
+    """Rows (node, component, degree). The tied nodes of a component are compared in tiles, which return only counts."""
+    components = connected_components(links.where("node < neighbour").selectExpr("node AS src", "neighbour AS dst"))
+    tied = links.where(F.col("cosine") == TIE).select("node", F.lit(True).alias("is_tied")).distinct()
+    known = staged(components.join(nodes.select("node", "weight"), "node").join(tied, "node", "left"))
+
+    def count_links(tile: pa.RecordBatch, cosines: np.ndarray) -> Iterator[Columns]:
+        yield tile["node"].to_numpy(), (cosines >= descent.threshold) @ tile["weight"].to_numpy()
+
+    members = known.where("is_tied").selectExpr("component AS group", "node", "true AS is_new")
+    counted = _within_groups(members, nodes, descent, count_links, DEGREE_SCHEMA)
+    listed = links.where(F.col("cosine") < TIE).join(known.withColumnRenamed("node", "neighbour"), "neighbour")
+    listed = listed.selectExpr("node", "if(is_tied, 0, weight) AS degree", "if(is_tied, weight, 0) AS to_tied")
+    sums = listed.unionByName(counted, allowMissingColumns=True).groupBy("node").sum("degree", "to_tied")
+    degrees = known.join(sums.toDF("node", "degree", "to_tied"), "node")
+    return degrees.selectExpr("node", "component", "if(is_tied, degree, degree + to_tied) AS degree")
+
+
+def _probe_degrees(nodes: DataFrame, descent: Descent) -> DataFrame:
+    """The `true_degree` of the probes that have links, by comparing them with every node of their blocks."""
     sample = bounded_sample(nodes, "vector", descent.probes).toArrow().sort_by("block")
     blocks, vectors = sample["block"].to_numpy(), sample["vector"].combine_chunks()
     probes = {blocks[run.start]: (sample["node"][run].to_numpy(), _units(vectors[run])) for run in slices(runs(blocks))}
     shared = nodes.sparkSession.sparkContext.broadcast(probes)
 
-    def compare(batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
+    def compare(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             batch = batch.sort_by("block")
             for run in slices(runs(batch["block"].to_numpy(), np.arange(len(batch)) // descent.tile_size)):
                 if own := shared.value.get(batch["block"][run.start].as_py()):
                     (probe_ids, units), ids = own, batch["node"][run].to_numpy()
-                    cosines = units @ _units(batch["vector"][run]).T
-                    rows, columns = np.nonzero((cosines >= descent.threshold) & (probe_ids[:, None] != ids))
-                    yield probe_ids[rows], ids[columns], cosines[rows, columns]
+                    is_link = units @ _units(batch["vector"][run]).T >= descent.threshold
+                    yield probe_ids, (is_link & (probe_ids[:, None] != ids)) @ batch["weight"][run].to_numpy()
 
-    return _edges(nodes, compare)
+    degrees = _gathered(nodes, compare, DEGREE_SCHEMA).where("degree > 0")
+    return degrees.groupBy("node").agg(F.sum("degree").alias("true_degree"))
 
 
-def _recall(links: DataFrame, expected: DataFrame) -> float:
+def _recall(linked: DataFrame, expected: DataFrame) -> float:
     """Every probe with links counts alike, so one large cluster cannot hide many missed pairs. 1 if none has any."""
-    found = links.select("node", "neighbour", F.lit(True).alias("is_found"))
-    shares = expected.join(found, ["node", "neighbour"], "left").groupBy("node")
-    shares = shares.agg((F.count("is_found") / F.count("*")).alias("share"))
-    return shares.select(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+    if not (probes := expected.count()):
+        return 1.0
+    return (linked.join(expected, "node").selectExpr("sum(least(degree / true_degree, 1))").first()[0] or 0) / probes
 
 
-def _edges(df: DataFrame, compare: Callable[[Batches], Iterator[tuple[np.ndarray, ...]]]) -> DataFrame:
-    """Run a function that yields the columns of a few edges at a time, and gather them into batches."""
+def _gathered(df: DataFrame, function: Callable[[Batches], Iterator[Columns]], schema: str) -> DataFrame:
+    """Run a function that yields the columns of a few rows at a time, and gather them into batches."""
+    names = [field.split()[0] for field in schema.split(",")]
 
     def gather(batches: Batches) -> Batches:
         held, size = [], 0
-        for columns in compare(batches):
+        for columns in function(batches):
             held.append(columns)
-            size += len(columns[0])
-            if size >= EDGES_PER_BATCH or len(held) >= EDGES_PER_BATCH:
-                yield _edge_batch(held)
+            size += len(columns[0]) + 1
+            if size >= ROWS_PER_BATCH:
+                yield pa.record_batch(list(map(np.concatenate, zip(*held))), names)
                 held, size = [], 0
         if held:
-            yield _edge_batch(held)
+            yield pa.record_batch(list(map(np.concatenate, zip(*held))), names)
 
-    return map_batches(df, gather, EDGE_SCHEMA)
-
-
-def _edge_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    return pa.record_batch([np.concatenate(column) for column in zip(*parts)], ["node", "neighbour", "cosine"])
+    return map_batches(df, gather, schema)
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -242,3 +296,9 @@ def _units(vectors: pa.Array) -> np.ndarray:
     rows = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.sqrt(np.einsum("rd,rd->r", rows, rows))[:, None]
+
+
+def _cosines(units: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """The cosines of all rows on different sides, exactly symmetric. Other pairs get minus infinity."""
+    cosines = units @ units.T
+    return np.where(sides[:, None] == sides, -np.inf, np.maximum(cosines, cosines.T))

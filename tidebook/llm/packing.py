@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.llm.arrays import ranges
 from tidebook.llm.frames import Batches, hide_others, map_batches, on_all_cores, reveal, ship_package, text_bytes
-from tidebook.llm.texts import binaries, ranges, text_chunks
+from tidebook.llm.texts import binaries, text_chunks
 from tidebook.llm.tokens import broadcast_tokenizer, worker_encoder
 from tidebook.plans.staging import staged
 

@@ -8,7 +8,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-from tidebook.llm.texts import Words, mix, offsets_of, ranges, runs
+from tidebook.llm.arrays import mix, offsets_of, ranges, runs
+from tidebook.llm.texts import Words
 
 
 def slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:

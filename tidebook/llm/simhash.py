@@ -8,6 +8,7 @@ therefore cut into shards. A shard holds the fingerprints that agree in 7 - d ch
 choices that every near pair agrees in one. A crowded shard is cut again in the same way by its other bits.
 """
 
+import json
 from functools import cache, partial, reduce
 from itertools import combinations, repeat
 
@@ -17,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tidebook.llm.arrays import component_roots, ranges, runs, slices
 from tidebook.llm.frames import Batches, map_batches, map_texts, on_all_cores, text_bytes
-from tidebook.llm.texts import ranges, runs, slices
 from tidebook.plans.graphs import connected_components
 from tidebook.plans.joins import lookup_join
 from tidebook.plans.staging import staged, staged_result
@@ -149,10 +150,9 @@ def _shards(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Rows (mask, members): 2 to MAX_SHARD fingerprints that agree in a mask's bits. Every near pair is in one."""
     pending, masks, settled = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
     while masks:
-        cuts = fingerprints.sparkSession.createDataFrame(
-            pa.table({"mask": masks, "finer": [_finer_masks(mask, max_distance) for mask in masks]})
-        )
-        entries = pending.join(F.broadcast(cuts), "mask").select("fingerprint", F.explode("finer").alias("mask"))
+        cuts = json.dumps({mask: _finer_masks(mask, max_distance) for mask in masks})
+        finer = F.from_json(F.lit(cuts), "map<string, array<long>>")[F.col("mask").cast("string")]
+        entries = pending.select("fingerprint", F.explode(finer).alias("mask"))
         entries = (entries.distinct() if settled else entries).withColumn("bits", F.expr("fingerprint & mask"))
         crowded = staged(entries.groupBy("mask", "bits").count().where(F.col("count") > MAX_SHARD))
         if masks := [] if crowded.isEmpty() else crowded.agg(F.collect_set("mask")).first()[0]:
@@ -184,11 +184,6 @@ def _choices(max_distance: int) -> list[tuple[int, ...]]:
 def _spanning_forest(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """An edge from every node of these edges to the smallest node that it is connected with."""
     nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)
-    roots = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        ends = roots[ends]
+    roots = component_roots(len(nodes), *ends)
     is_child = nodes != nodes[roots]
     return pa.record_batch({"src": nodes[is_child], "dst": nodes[roots][is_child]})

@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.llm.arrays import mix, offsets_of, ranges, runs, whole_runs
 from tidebook.llm.frames import (
     Batches,
     hide_others,
@@ -33,7 +34,7 @@ from tidebook.llm.frames import (
     text_bytes,
 )
 from tidebook.llm.rlz import covered, gram_hashes, long_factors, slide, window_starts
-from tidebook.llm.texts import Words, binaries, flatten, mix, offsets_of, ranges, runs, text_chunks, whole_runs
+from tidebook.llm.texts import Words, binaries, flatten, text_chunks
 from tidebook.plans.scans import shuffle_partitions
 from tidebook.plans.staging import staged, staged_result
 

@@ -8,33 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tidebook.llm.arrays import GOLDEN_GAMMA, mix, offsets_of, ranges, runs, slices
+
 # The bytes that separate words.
 WHITESPACE = b" \t\n\v\f\r"
 
 # How much text a task works on at a time. Its arrays take some 30 times as much memory.
 CHUNK_BYTES = 2**20
 
-# The odd multipliers of the SplitMix64 generator.
-GOLDEN_GAMMA, _MIX_A, _MIX_B = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit integers, one to one."""
-    values = (values ^ (values >> 30)) * _MIX_A
-    values = (values ^ (values >> 27)) * _MIX_B
-    return values ^ (values >> 31)
-
-
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where consecutive runs of these lengths begin, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-    """The concatenation of `arange(start, start + length)` for every start and length."""
-    offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
-
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, which is the same in every process."""
@@ -48,18 +29,6 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return np.diff(sums[offsets_of(blocks)])
 
 
-def runs(*columns: np.ndarray) -> np.ndarray:
-    """Where runs of rows that are equal in all columns begin, followed by where the last one ends."""
-    is_edge = np.ones(len(columns[0]) + 1, bool)
-    is_edge[1:-1] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    return np.flatnonzero(is_edge)
-
-
-def slices(offsets: np.ndarray) -> Iterator[slice]:
-    """The slices between consecutive offsets."""
-    return map(slice, offsets[:-1].tolist(), offsets[1:].tolist())
-
-
 def flatten(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, uncopied, and the offsets of its values in them."""
     _, offset_buffer, data = values.buffers()
@@ -86,20 +55,6 @@ def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
             yield batch[rows]
 
 
-def whole_runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Move the cuts between batches that are sorted by a numeric column, so that equal values stay together."""
-    held = []
-    for batch in batches:
-        values = batch[column].to_numpy()
-        last = values.searchsorted(values[-1])
-        if last or (held and held[-1][column][-1].as_py() != values[0]):
-            yield pa.concat_batches([*held, batch[:last]])
-            held = []
-        held.append(batch[last:])
-    if held:
-        yield pa.concat_batches(held)
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of some texts. Word i is `data[starts[i]:ends[i]]`; text t has words `offsets[t]:offsets[t + 1]`."""

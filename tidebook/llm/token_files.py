@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.files import Folder
+from tidebook.llm.arrays import offsets_of
 from tidebook.llm.frames import Batches, map_batches, text_bytes
 from tidebook.llm.rans import ID_TYPE, FrequencyTable, decode_block, encode_block
-from tidebook.llm.texts import binaries, offsets_of, text_chunks
+from tidebook.llm.texts import binaries, text_chunks
 from tidebook.llm.tokens import broadcast_tokenizer, worker_encoder
 from tidebook.plans.staging import staged, staging_scope
 

@@ -18,8 +18,9 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tidebook.llm.arrays import offsets_of
 from tidebook.llm.rans import ID_TYPE
-from tidebook.llm.texts import binaries, flatten, hash_spans, offsets_of
+from tidebook.llm.texts import binaries, flatten, hash_spans
 
 # A worker's cache holds this many pieces, at 64 bytes each at most, and no long ones.
 CACHED_PIECES = 2**21

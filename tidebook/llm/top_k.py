@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.llm.arrays import offsets_of
 from tidebook.llm.frames import Batches, bounded_sample, is_finite, map_batches
 from tidebook.llm.mtree import NO_FLOOR, Page, Probe, Sphere, best_first, bulk_load
-from tidebook.llm.texts import offsets_of
 from tidebook.plans.ranking import top_within
 from tidebook.plans.scans import shuffle_partitions
 from tidebook.plans.staging import staged

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.llm.arrays import GOLDEN_GAMMA, mix, runs
 from tidebook.llm.frames import (
     Batches,
     bounded_sample,
@@ -26,7 +27,7 @@ from tidebook.llm.frames import (
     sum_over_tasks,
     text_bytes,
 )
-from tidebook.llm.texts import GOLDEN_GAMMA, Words, mix, runs, text_chunks
+from tidebook.llm.texts import Words, text_chunks
 from tidebook.plans.staging import staged, staging_scope
 
 THRESHOLD = 0.3
