@@ -168,13 +168,14 @@ def _train_round(texts: DataFrame, network: LogBilinear, lexicon: Lexicon, seed:
             tokens, offsets = _tokenize(batch["text"])
             own.train(*_examples(words.find(tokens.dictionary), tokens.indices.to_numpy(), offsets, own), random)
         if (gained := own.squares - start.squares).any():
-            yield np.column_stack([gained, gained[:, None] * (own.parameters - start.parameters)]).ravel()
+            moves = np.column_stack([np.ones_like(gained), gained, own.parameters - start.parameters])
+            yield (gained[:, None] * moves).ravel()
 
     rows, width = network.parameters.shape
-    sums = sum_over_tasks(texts, train, rows * (width + 1)).reshape(rows, -1)
+    sums = sum_over_tasks(texts, train, rows * (width + 2)).reshape(rows, -1)
     shared.destroy()
-    moves = sums[:, 1:] / np.maximum(sums[:, :1], 1e-30)
-    return replace(network, parameters=network.parameters + moves, squares=network.squares + sums[:, 0])
+    means = sums / np.maximum(sums[:, :1], 1e-30)
+    return replace(network, parameters=network.parameters + means[:, 2:], squares=network.squares + means[:, 1])
 
 
 def _score_chunk(texts: pa.Array, network: LogBilinear, head: Lexicon, head_counts: np.ndarray) -> pa.Array:
