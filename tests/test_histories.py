@@ -26,7 +26,8 @@ def test_ticks_equal_a_replay_across_many_blocks(spark, lake):
             expected.append((message.seq, "home_perps", message.symbol, at(message.seconds), *top))
         tops[message.symbol] = top
     lake.land("feed_messages", as_feed(messages))
-    assert_rows(top_of_book_ticks(books.normalize_l2_feeds(spark, lake.folder), block_bits=3), expected)
+    bounds = [message.seq for message in messages[70::70]]
+    assert_rows(top_of_book_ticks(books.normalize_l2_feeds(spark, lake.folder), bounds, block_bits=3), expected)
 
 
 def replay_ledger(fills: list[dict]) -> list[tuple]:

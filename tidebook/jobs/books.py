@@ -10,6 +10,7 @@ from tidebook.defaults import ORDER_SIZES
 from tidebook.functions.decimals import PRICE, SIZE
 from tidebook.functions.times import day_of, during
 from tidebook.operators import books, feeds, quotes, ticks
+from tidebook.plans.blocks import block_bounds
 from tidebook.plans.scans import spread
 from tidebook.plans.staging import staged, staging_scope
 from tidebook.sources.layouts import Layout
@@ -101,8 +102,9 @@ def slippage_report(
 
 def top_of_book_ticks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every change of a book's best bid or ask, message by message, by symbol and event-time day."""
+    bounds = block_bounds(read_feed(spark, data_dir), "seq")
     with staging_scope():
-        changes = ticks.top_of_book_ticks(staged(normalize_l2_feeds(spark, data_dir)))
+        changes = ticks.top_of_book_ticks(normalize_l2_feeds(spark, data_dir), bounds)
         return Publication(spark, output, TICKS).replace(changes.withColumn("day", day_of("ts"))).drop("day")
 
 

@@ -2,7 +2,7 @@
 
 Under that rule the n-th unit bought is closed against the n-th unit sold, whichever came first. So at the end of a
 day the open units are the last ones of the larger side, and all profit realised so far is the value sold, less the
-value bought, without those units. Only the day's legs in which the open units begin need a running sum.
+value bought, without those units. Running sums find the day, and then the leg, in which the open units begin.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -6,25 +6,29 @@ is compared with one level per span length however deep its book is. No span cro
 so each block is finished on its own.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidebook.functions.decimals import or_zero
 from tidebook.operators.books import BOOK, LEVEL
 from tidebook.operators.feeds import explode_levels
-from tidebook.plans.blocks import with_earlier_value, with_next
-from tidebook.plans.ranking import rank_within
+from tidebook.plans.blocks import earlier, with_block, with_next
+from tidebook.plans.joins import broadcast_if_small
 from tidebook.plans.scans import shuffle_partitions
+from tidebook.plans.staging import staged
 
 # A block, which is also the longest span, has 2 ** BLOCK_BITS messages.
 BLOCK_BITS = 10
 
 
-def top_of_book_ticks(messages: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+def top_of_book_ticks(messages: DataFrame, bounds: Sequence[float], block_bits: int = BLOCK_BITS) -> DataFrame:
     """The messages that change a book's best prices or the sizes there, with these four values after them.
 
-    The messages are read twice, so they should come from a stored table.
+    `bounds` are values of `seq` that cut the feed into even parts; they affect only the balance of the work.
     """
-    numbered = _numbered(messages, block_bits)
+    numbered = _numbered(messages, bounds).withColumn("block", F.shiftright("number", block_bits))
     spans = _spans(numbered, block_bits).unionByName(
         numbered.selectExpr(*BOOK, "0 AS bits", "number AS first", "struct(seq, ts) AS message"), True
     )
@@ -50,18 +54,29 @@ def top_of_book_ticks(messages: DataFrame, block_bits: int = BLOCK_BITS) -> Data
     )
 
 
-def _numbered(messages: DataFrame, block_bits: int) -> DataFrame:
-    """Add each message's `number` in its book, and `cleared_at`: the next snapshot's, or one past the last."""
-    ranked = rank_within(messages.drop("received_at"), BOOK, ["seq"]).withColumnRenamed("place", "number")
-    backwards = ranked.withColumns(
-        {
-            "back": -F.col("number"),
-            "block": -F.shiftright("number", block_bits),
-            "snapshot": F.when(F.col("is_snapshot"), F.col("number")),
-        }
+def _numbered(messages: DataFrame, bounds: Sequence[float]) -> DataFrame:
+    """Add each message's `number` in its book, and `cleared_at`: the next snapshot's, or one past the last.
+
+    Messages are numbered within their part of the feed, and a table of the parts supplies the rest.
+    """
+    in_part, in_book = Window.partitionBy("part", *BOOK), Window.partitionBy(*BOOK)
+    snapshot_place = F.when(F.col("is_snapshot"), F.col("place"))
+    placed = staged(
+        with_block(messages.drop("received_at"), "seq", bounds)
+        .withColumnRenamed("block", "part")
+        .withColumn("place", F.row_number().over(in_part.orderBy("seq")))
+        .withColumn("next_place", F.min(snapshot_place).over(earlier(in_part.orderBy(F.desc("seq")))))
+    )
+    later_snapshot = F.expr("min(offset + first_place)").over(earlier(in_book.orderBy(F.desc("part"))))
+    parts = (
+        placed.groupBy("part", *BOOK)
+        .agg(F.count("*").alias("messages"), F.min(snapshot_place).alias("first_place"))
+        .withColumn("offset", or_zero(F.sum("messages").over(earlier(in_book.orderBy("part")))))
+        .withColumn("horizon", F.coalesce(later_snapshot, F.sum("messages").over(in_book) + 1))
+    )
+    return placed.join(broadcast_if_small(parts), ["part", *BOOK]).selectExpr(
+        "*", "offset + place AS number", "coalesce(offset + next_place, horizon) AS cleared_at"
     )
-    numbered = with_earlier_value(backwards, BOOK, "block", "back", "snapshot", "cleared_at")
-    return numbered.withColumn("cleared_at", F.coalesce("cleared_at", F.col("group_rows") + 1))
 
 
 def _spans(numbered: DataFrame, block_bits: int) -> DataFrame:

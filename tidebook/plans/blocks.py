@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import or_zero
 from tidebook.plans.joins import broadcast_if_small
-from tidebook.plans.scans import useful_tasks
+from tidebook.plans.scans import is_plain_scan, useful_tasks
 from tidebook.plans.staging import staged
 
 
@@ -81,7 +81,7 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Run an aggregate inside each block and combine it with its value over all earlier blocks."""
-    rows = staged(df)
+    rows = df if is_plain_scan(df) else staged(df)
     summaries = rows.groupBy(*keys, block).agg(
         F.max(order).alias(order), *(aggregate(source).alias(source) for source in columns.values())
     )
