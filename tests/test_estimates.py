@@ -14,7 +14,7 @@ from tests.builders import MARKETS, at, feed, fill, flat, liquidation, referral
 from tests.support import assert_rows, query, rows_of, utc
 from tidebook.definitions import definition_sql
 from tidebook.jobs import liquidity, markets, traders
-from tidebook.sources.tables import Table
+from tidebook.sources.publications import Publication
 
 CUTOFF = utc("2022-08-25")
 
@@ -73,7 +73,7 @@ def assert_forecasts(spark, report: str, forecasts: list[tuple], population: set
     auc = (np.sign(scores[outcomes, None] - scores[~outcomes]).mean() + 1) / 2
     assert ((scores >= 0) & (scores <= 1)).all()
     assert auc >= 0.75 and abs(scores.mean() - outcomes.mean()) <= 0.05
-    ((cutoff, *quality),) = rows_of(Table(spark, report, traders.QUALITY_REPORT).read())
+    ((cutoff, *quality),) = rows_of(Publication(spark, report, traders.QUALITY_REPORT).read())
     assert cutoff == CUTOFF and quality == pytest.approx([len(scores), outcomes.mean(), scores.mean(), auc], abs=1e-3)
 
 
@@ -180,7 +180,7 @@ def test_anomalies_are_the_planted_droughts_and_nothing_else(lake):
 
     def book(minute: int, market: str, size: float, gap: float = 1, asks: bool = True) -> str:
         size, gap = round(size * rng.uniform(0.7, 1.4), 3), round(gap * rng.uniform(0.8, 1.3), 3)
-        return flat(60 * minute, [(100, size)], [(100 + gap, size)] if asks else [], True, market)
+        return flat(60 * minute, [(100, size)], [(round(100 + gap, 3), size)] if asks else [], True, market)
 
     planted = {20: {"size": 30}, 40: {"gap": 9}, 50: {"size": 30, "gap": 9}, 60: {"asks": False}, 70: {"size": 10**6}}
     deep = [book(minute, "DEEP", **{"size": 1000, **planted.get(minute, {})}) for minute in range(90)]
