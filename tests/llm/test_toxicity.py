@@ -44,7 +44,7 @@ def test_a_skip_gram_is_learned_with_few_weights_by_one_task_or_several(spark, m
 
 
 @pytest.mark.parametrize(("labels", "rejected"), [([], 0), ([(1, 0)], 0), ([(1, 1)], 3)])
-def test_labels_of_one_kind_or_none_give_a_constant_verdict(spark, labels, rejected):
+def test_labels_of_one_kind_or_none_give_a_constant_prediction(spark, labels, rejected):
     rows = frame(spark, DOCUMENTS, [(1, "a"), (1, "a"), (None, None)])
     model = fit_toxicity(rows, frame(spark, LABELS, labels))
     assert score_toxicity(rows, model).select(F.sum("predicted"), F.count("score")).first() == (rejected, 3)
