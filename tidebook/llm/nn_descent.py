@@ -6,7 +6,8 @@ come from the leaves of random projection trees. A neighbour that reaches the th
 saturate is doubled until it has room again, so no link is ever dropped.
 
 Lists in a large cluster would grow to all its pairs. So two nodes that both have very many links are not listed by
-each other. They are tied to a common node, which keeps them connected, and their links are counted exactly at the end.
+each other. Both are tied to the smallest node that such links lead to, which keeps them connected, and their links
+are counted exactly at the end.
 
 The search is approximate, so it is audited: some nodes are compared with all others, and more trees are planted
 while the graph lacks too many of their links.
@@ -20,12 +21,13 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.llm.arrays import component_roots, runs, slices, whole_runs
 from tidebook.llm.frames import Batches, bounded_sample, map_batches
 from tidebook.plans.graphs import connected_components
+from tidebook.plans.joins import lookup_join
 from tidebook.plans.ranking import top_within
 from tidebook.plans.scans import shuffle_partitions
 from tidebook.plans.staging import staged, staged_result
@@ -89,8 +91,9 @@ def descend(nodes: DataFrame, descent: Descent = Descent()) -> SimilarityGraph:
     expected = staged(_probe_degrees(nodes, descent))
     lists = improved(None, partial(_forest, nodes, descent, seed=0))
     for rounds in count():
-        links, is_last = lists.where(F.col("cosine") >= descent.threshold), rounds >= descent.max_rounds
-        if not is_last and not (rounds and links.where("is_new").isEmpty()):
+        links = lists.where(F.col("cosine") >= descent.threshold)
+        is_last, has_settled = rounds >= descent.max_rounds, rounds > 0 and links.where("is_new").isEmpty()
+        if not (is_last or has_settled):
             lists = improved(lists, partial(_local_join, nodes, lists, descent))
             continue
         linked = staged_result(nodes.sparkSession, partial(_linked_nodes, nodes, links, descent))
@@ -168,8 +171,11 @@ def _within_groups(
     A large group is dealt into parts. A tile pairs two parts, or one with itself, and any task can take any tile.
     """
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / descent.tile_size), F.bool_or("is_new"))
-    active = members.join(sizes.toDF("group", "parts", "is_active").where("is_active"), "group").join(nodes, "node")
+    large = sizes.toDF("group", "parts", "is_active").where("parts > 1")
     part, other = F.pmod(F.xxhash64("node"), "parts"), F.col("other")
+    is_active = F.coalesce("is_active", F.bool_or("is_new").over(Window.partitionBy("group", part)))
+    sized = lookup_join(members, large, ["group"]).fillna({"parts": 1})
+    active = sized.withColumn("is_active", is_active).where("is_active").join(nodes, "node")
     tiled = active.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         F.xxhash64("group", F.least(part, other), F.greatest(part, other)).alias("tile"),
         F.when(part == other, F.col("node")).otherwise(part).alias("side"),
@@ -194,9 +200,10 @@ def _proposals(
     is_dense = is_dense | (is_link.sum(axis=1) >= descent.dense_links)
     is_tied = is_link & is_dense & is_dense[:, None]
     if is_tied.any():
-        roots = ids[component_roots(len(ids), *is_tied.nonzero())]
-        ends = np.stack([ids, roots])[:, roots != ids]
-        yield ends.ravel(), ends[::-1].ravel(), np.full(ends.size, TIE)
+        roots, least = component_roots(len(ids), *is_tied.nonzero()), ids.copy()
+        np.minimum.at(least, roots, ids)
+        (tied,) = is_tied.any(axis=1).nonzero()
+        yield ids[tied], least[roots[tied]], np.full(len(tied), TIE)
 
     others = np.where(is_link, -np.inf, cosines)
     is_better = others > floors[:, None]
@@ -230,7 +237,7 @@ def _best(edges: DataFrame, descent: Descent) -> DataFrame:
 
 def _linked_nodes(nodes: DataFrame, links: DataFrame, descent: Descent) -> DataFrame:
     """Rows (node, component, degree). The tied nodes of a component are compared in tiles, which return only counts."""
-    components = connected_components(links.where("node < neighbour").selectExpr("node AS src", "neighbour AS dst"))
+    components = connected_components(links.where("node > neighbour").selectExpr("node AS src", "neighbour AS dst"))
     tied = links.where(F.col("cosine") == TIE).select("node", F.lit(True).alias("is_tied")).distinct()
     known = staged(components.join(nodes.select("node", "weight"), "node").join(tied, "node", "left"))
 
