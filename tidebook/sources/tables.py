@@ -62,7 +62,7 @@ class Table:
         self._data = Folder(spark, self._root.path_of("_data"))
         self._retention = retention
         self._own_versions: dict[tuple[str, int], float] = {}
-        self._last_seen = _Commit(0, {}, None)
+        self._last_seen, self._listed_at = _Commit(0, {}, None), 0.0
 
     @classmethod
     def within(cls, spark: SparkSession, folder: str, layout: Layout) -> "Table":
@@ -149,9 +149,10 @@ class Table:
         return self._layout.read(self._spark, self._data.location, locations)
 
     def _head(self) -> _Commit:
-        """The commits are listed only if the last one seen may no longer be the newest."""
-        seen = self._last_seen.number
-        if self._root.exists(_commit_file(seen + 1)) or not self._root.exists(_commit_file(seen)):
+        """Between listings of all commits, it is enough to look for the one after the last one seen."""
+        is_due = not self._last_seen.number or time.monotonic() - self._listed_at >= self._retention / 10
+        if is_due or self._root.exists(_commit_file(self._last_seen.number + 1)):
+            self._listed_at = time.monotonic()
             if name := self._root.last("_commits/*.json"):
                 commit = json.loads(self._root.read_text(name))
                 folders = {tuple(values): folders for values, folders in commit["folders"]}
