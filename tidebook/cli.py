@@ -7,7 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from importlib import import_module
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -43,22 +43,30 @@ _HELP = {
 }
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions of `(spark, data_dir, ...)`, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def find_jobs() -> dict[str, Job]:
-    """Every public function of `(spark, data_dir, ...)` in the batch and streaming packages, by name."""
+    """All jobs of the batch and streaming packages, by name."""
     found = {}
     for package in (jobs, streaming):
         for module_info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module_info.name), inspect.isfunction):
-                is_own = function.__module__ == module_info.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found |= jobs_in(import_module(module_info.name))
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tidebook", description="Analytics jobs for a margin exchange.")
+def build_parser(offered: dict[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tidebook", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(title="jobs", metavar="<job>", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (offered or find_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -90,9 +98,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: dict[str, Job] | None = None) -> None:
     """Run one job, then show or save its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(offered).parse_args(argv))
     job, condition, save_to = options.pop("job"), options.pop("where"), options.pop("save_to")
     if "pace" in inspect.signature(job).parameters:
         options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
