@@ -23,9 +23,9 @@ from tidebook.llm.toxicity import fit_toxicity, score_toxicity
 from tidebook.plans.staging import new_location, staged
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one table of a corpus."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def is_held_out(folds: int) -> Column:
