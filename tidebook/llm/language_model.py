@@ -5,7 +5,6 @@ network (`tidebook.llm.log_bilinear`) predicts the most frequent ones and one to
 probability these share by their counts plus one. Tokens that training never saw count together as one more.
 """
 
-import copy
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -163,7 +162,7 @@ def _train_round(texts: DataFrame, network: LogBilinear, lexicon: Lexicon, seed:
 
     def train(batches: Batches) -> Iterator[np.ndarray]:
         start, words = shared.value
-        own, random = copy.deepcopy(start), np.random.default_rng([seed, TaskContext.get().partitionId()])
+        own, random = start.copy(), np.random.default_rng([seed, TaskContext.get().partitionId()])
         for batch in text_chunks(batches):
             tokens, offsets = _tokenize(batch["text"])
             own.train(*_examples(words.find(tokens.dictionary), tokens.indices.to_numpy(), offsets, own), random)

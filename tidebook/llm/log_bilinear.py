@@ -7,7 +7,7 @@ whole vocabulary (Baltescu and Blunsom, 2015). Scores are added to the unigram l
 noise distribution: an untrained model is the unigram model.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -52,6 +52,11 @@ class LogBilinear:
         )
         return cls(unigrams, class_offsets, context, parameters, np.ones(len(parameters), np.float32))
 
+    def copy(self) -> "LogBilinear":
+        """A model to train on its own. `np.add.at` is some 20 times slower on arrays whose dtype was unpickled."""
+        parameters, squares = (values.copy().view(np.float32) for values in (self.parameters, self.squares))
+        return replace(self, parameters=parameters, squares=squares)
+
     @cached_property
     def _classes(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.class_offsets) - 1, dtype=np.int16), np.diff(self.class_offsets))
