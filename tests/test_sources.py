@@ -117,7 +117,7 @@ def test_a_publication_survives_a_stop_between_its_renames(spark, tmp_path):
     publication = Publication(spark, str(tmp_path), NUMBERS)
     for start in range(2):
         publication.replace(numbers(spark, start, start + 1))
-    (tmp_path / "version=current").rename(tmp_path / "_draft-of-the-stopped-job")
+    (tmp_path / "version=current").rename(tmp_path / "_drafts/of-the-stopped-job")
     assert rows_of(publication.read()) == [(0, "x/y")]
     assert rows_of(publication.replace(numbers(spark, 5, 6))) == rows_of(publication.read()) == [(5, "x/y")]
 

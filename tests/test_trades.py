@@ -36,7 +36,7 @@ def test_a_repeated_trade_fails_the_refresh_and_leaves_the_table(spark, lake, tm
     with pytest.raises(DuplicateKeyError):
         history.refresh_trades(spark, lake.folder, output)
     assert rows_of(Publication(spark, output, history.TRADES).read().select("id", "price")) == [(1, 10)]
-    assert [path.name for path in (tmp_path / "trades").iterdir()] == ["version=current"]
+    assert list(tmp_path.glob("trades/_*/*")) == []
 
 
 def test_the_daily_merge_catches_up_after_a_long_pause(lake, tmp_path):

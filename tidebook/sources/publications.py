@@ -41,7 +41,7 @@ class Publication:
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Publish the rows in place of the current ones, and return them as stored."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = f"_drafts/{uuid.uuid4().hex}"
         try:
             self._layout.write(df, self._folder.path_of(draft))
             if self._layout.key:
