@@ -1,13 +1,14 @@
 """The ring with bounded loads against walking it row by row."""
 
+import zlib
 from bisect import bisect_left
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import DOCUMENTS, assert_carries_clashing_columns, frame, with_clashing_columns
-from tests.support import AS_IF_LARGE, assert_rows, rows_of, settings
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, assert_carries_clashing_columns, frame, with_clashing_columns
+from tests.support import AS_IF_LARGE, arrow_table, assert_rows, rows_of, settings
 from tidebook.llm.queries import document_shards
 from tidebook.llm.sharding import assign_shards, key_position, ring_nodes
 
@@ -51,3 +52,10 @@ def test_a_whole_table_is_sharded_without_python(spark, data_dir):
     assert_balanced_and_gapless(rows_of(placed.select("shard", "slot")), 16)
     assert "Python" not in placed._jdf.queryExecution().executedPlan().toString()
     assert [kind for _, kind in placed.dtypes] == ["bigint", "bigint", "bigint", "string", "int", "bigint", "int"]
+
+
+def test_sizes_and_checksums_are_those_of_the_bytes_and_null_has_none(lake):
+    lake.land("documents", arrow_table(DOCUMENTS, [{"doc_id": i, "text": text} for i, text in enumerate(ODD_TEXTS)]))
+    encoded = [(text or "").encode() for text in ODD_TEXTS]
+    expected = [(i, len(data) + 1, zlib.crc32(data)) for i, data in enumerate(encoded)]
+    assert lake.run(document_shards, "doc_id", "size", "text_crc32") == expected

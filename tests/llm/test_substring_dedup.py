@@ -16,7 +16,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import AS_IF_LARGE, assert_matches_definition, assert_rows, settings
+from tests.support import AS_IF_LARGE, arrow_table, assert_matches_definition, assert_rows, settings
 from tidebook.llm.queries import repeated_passages
 from tidebook.llm.rlz import long_factors
 from tidebook.llm.substring_dedup import remove_repeated_passages
@@ -89,3 +89,10 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_a_whole_table_matches_its_definition(spark, data_dir):
     assert_matches_definition(repeated_passages(spark, data_dir), "repeated_passages", data_dir)
+
+
+def test_null_and_blank_texts_are_reported_as_keeping_no_word(spark, lake):
+    passage = prose(random.Random(0), 25)
+    texts = [*ODD_TEXTS, passage, passage, f"\v{passage}\f end\r"]
+    lake.land("documents", arrow_table(DOCUMENTS, [{"doc_id": i, "text": text} for i, text in enumerate(texts)]))
+    assert_matches_definition(repeated_passages(spark, lake.folder), "repeated_passages", lake.folder)

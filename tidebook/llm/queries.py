@@ -80,7 +80,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 20 words that occurs earlier, and report what each document loses and keeps."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*| [\x20\x09-\x0D]+", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(F.coalesce(kept_words, F.lit("")), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
