@@ -1,6 +1,8 @@
 """Decoding raw messages. The payloads, including the deliberately broken ones, are made up for the tests."""
 
 import json
+import random
+import re
 from decimal import Decimal
 
 from tests.builders import START, at, feed, flat, nested, order
@@ -50,7 +52,7 @@ def test_spelling_of_a_payload_does_not_matter(lake):
 
 def test_unrelated_fields_never_cost_a_message_in_batch_or_stream(lake):
     extras = ['"tags":["1,2"]', '"sigs":["3e1234ab"]', '"note":"a, 5e2022"', '"x":1,"x":2', '"huge":[1e99999999]']
-    extras += [r'"quoted":"\"7\\"']
+    extras += [r'"quoted":"\"7\\"', '"data":[1,{"a":2}]', '"data":{"bids":[1,[2]],"time":{}}']
     payloads = [UPDATE.replace("{", f"{{{extra},") for extra in extras]
     spellings = ("[0.0001e4,2.000000000000]", f"[1{'0' * 120}e-120,2]")
     payloads += [UPDATE.replace('["1","2"]', level) for level in spellings]
@@ -98,6 +100,40 @@ def test_unreadable_messages_are_left_out_whole(lake):
     assert lake.run(books.normalize_l2_feeds, "seq") == [(1,)]
 
 
+def plain_levels(payload: str) -> list | None:
+    """A payload's bids as Python's parser reads them, or None if they are unreadable."""
+
+    def number(text, places: int) -> Decimal:
+        if not re.fullmatch(r"[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?", text):
+            raise ValueError(text)
+        if not 0 <= (value := Decimal(text)) < 10 ** (18 - places) or value != round(value, places):
+            raise ValueError(text)
+        return value
+
+    try:
+        bids = json.loads(payload, parse_float=str, parse_int=str)["bids"]
+        if not all(isinstance(value, list) for value in (bids, *bids)):
+            return None
+        levels = [(number(price, 8), number(size, 6)) for price, size in bids]
+    except (ArithmeticError, TypeError, ValueError):
+        return None
+    return levels if all(price for price, _ in levels) else None
+
+
+def test_mutated_levels_are_read_as_a_plain_parser_reads_them(lake):
+    rng, payloads = random.Random(0), []
+    for _ in range(5000):
+        text = list('[["12.5",3e-2], [1.25E+3,"0.000100"]],"note":["a\\"1",-7]')
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randrange(len(text))
+            text[place : place + rng.randint(0, 1)] = rng.choice(["", *'0001199.eE+-",[] \\'])
+        payloads.append(UPDATE.replace('[["1","2"]]', "".join(text)))
+    lake.land("feed_messages", feed(payloads, first_seq=0))
+    expected = [(seq, levels) for seq, levels in enumerate(map(plain_levels, payloads)) if levels is not None]
+    assert len(expected) > 300
+    assert_rows(lake.run(books.normalize_l2_feeds, "seq", "bids"), expected)
+
+
 def test_level_log_counts_through_both_sides_and_keeps_empty_messages(lake):
     lake.land("feed_messages", feed([flat(0, [(2, 1), (1, 0)], [(3, 5)]), flat(0, snapshot=True)]))
     assert lake.run(books.l2_level_log, "seq", "pos", "side", "price", "size") == [
