@@ -190,8 +190,8 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     sample = F.broadcast(bounded_sample(present, "doc_id", max_examples))
     texts = documents.select("doc_id", "text").join(sample, "doc_id").select(_valid_text(), "label")
     tasks = max(1, -(-min(present.count(), max_examples) // EXAMPLES_PER_TASK))
-    distinct = texts.repartition(tasks, "text").groupBy("text").agg(F.max("label").alias("label"))
-    return distinct.sortWithinPartitions(F.xxhash64("text"))
+    distinct = texts.groupBy("text").agg(F.max("label").alias("label"))
+    return distinct.repartition(tasks, F.xxhash64("text")).sortWithinPartitions(F.xxhash64("text"))
 
 
 def _supported_features(examples: DataFrame, min_support: int, max_features: int) -> FeatureSet:
