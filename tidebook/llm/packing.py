@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidebook.llm.arrays import ranges
 from tidebook.llm.frames import Batches, hide_others, map_batches, on_all_cores, reveal, ship_package, text_bytes
 from tidebook.llm.texts import binaries, text_chunks
-from tidebook.llm.tokens import broadcast_tokenizer, worker_encoder
+from tidebook.llm.tokens import broadcast_tokenizer
 from tidebook.plans.staging import staged
 
 
@@ -49,7 +49,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, max_token
 
     def cut(batches: Batches) -> Batches:
         for batch in text_chunks(batches):
-            ids, offsets = worker_encoder(tokenizer.value).encode(batch["text"], end_id)
+            ids, offsets = tokenizer.value.encoder.encode(batch["text"], end_id)
             counts = -(-np.diff(offsets) // max_tokens)
             owners, numbers = np.repeat(np.arange(len(batch)), counts), ranges(0, counts)
             cuts = np.append(offsets[owners] + numbers * max_tokens, len(ids))

@@ -19,7 +19,7 @@ from tidebook.llm.arrays import offsets_of
 from tidebook.llm.frames import Batches, map_batches, text_bytes
 from tidebook.llm.rans import ID_TYPE, FrequencyTable, decode_block, encode_block
 from tidebook.llm.texts import binaries, text_chunks
-from tidebook.llm.tokens import broadcast_tokenizer, worker_encoder
+from tidebook.llm.tokens import broadcast_tokenizer
 from tidebook.plans.staging import staged, staging_scope
 
 BLOCK_SCHEMA = (
@@ -101,7 +101,7 @@ def _plain_blocks(documents: DataFrame, tokenizer_path: str, end_id: int, block_
     def tokenize(batches: Batches) -> Batches:
         start = 0
         for batch in text_chunks(batches, block_text_bytes):
-            ids, offsets = worker_encoder(tokenizer.value).encode(batch["text"], end_id)
+            ids, offsets = tokenizer.value.encoder.encode(batch["text"], end_id)
             known = batch["doc_id"].drop_null().to_pylist() or [None]
             yield pa.record_batch(
                 {

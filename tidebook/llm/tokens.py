@@ -8,7 +8,8 @@ import json
 import os
 import sys
 from collections.abc import Callable
-from functools import cache, lru_cache
+from dataclasses import dataclass
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
@@ -49,8 +50,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a vocabulary file's text to the executors, which need not be able to reach the file."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    """Send a `SharedTokenizer` to the executors, which need not be able to reach the file."""
+    return spark.sparkContext.broadcast(SharedTokenizer(Path(path).read_text(encoding="utf-8")))
 
 
 class _BinaryLog:
@@ -158,11 +159,17 @@ class Encoder:
         return self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> Encoder:
-    """This process's encoder, whose cache outlives a task. It keeps to one thread, as a task has one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+@dataclass(frozen=True)
+class SharedTokenizer:
+    """A vocabulary file's text. A worker keeps its encoder for as long as its tasks use this broadcast."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        # A task has one core, so the library must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Encoder(self.definition)
 
 
 @cache
