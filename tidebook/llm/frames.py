@@ -26,11 +26,17 @@ MIN_SPLIT_BYTES = 4 * 2**20
 # How many partial sums one task adds up, and how many may be fetched at the end.
 FAN_IN = 8
 
+# A task holds several copies of an Arrow batch outside the heap, so this limit is set where the session has none.
+BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable in the executors' Python workers, through the shared folder."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable in the executors' Python workers, and keep the batches that they get small."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
     context = spark.sparkContext
     if context in _shipped:
         return
@@ -47,7 +53,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function that uses this library."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
@@ -63,7 +69,7 @@ def map_texts(
     def by_chunk(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in chunks(columns[0])])
 
-    ship_package(spark)
+    prepare_workers(spark)
     return by_chunk.asNondeterministic()(text, *others)
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.frames import hide_others, reveal, ship_package, text_bytes
+from tidebook.llm.frames import hide_others, prepare_workers, reveal, text_bytes
 from tidebook.plans.joins import lookup_join
 from tidebook.plans.scans import evaluate_once, shuffle_partitions
 from tidebook.plans.staging import staged
@@ -50,7 +50,7 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     and id and text may be null. Texts are not changed. Columns with the names of results are replaced, all
     others pass through, and an empty table stays empty.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     table = F.arrow_udf(_poisson_tables, "least long, cdf array<double>")("rate").alias("table")
     tables = staged(rates.where("rate > 0").select(F.struct("source").alias("key"), "weight", "rate", table))
 

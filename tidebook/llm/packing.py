@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.arrays import ranges
-from tidebook.llm.frames import Batches, hide_others, map_batches, on_all_cores, reveal, ship_package, text_bytes
+from tidebook.llm.frames import Batches, hide_others, map_batches, on_all_cores, prepare_workers, reveal, text_bytes
 from tidebook.llm.texts import binaries, text_chunks
 from tidebook.llm.tokens import broadcast_tokenizer
 from tidebook.plans.staging import staged
@@ -76,7 +76,7 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_size: i
     lengths are taken in the order of a hash. Columns with the names of results are replaced, all others pass through,
     and an empty table stays empty.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     rows = staged(hide_others(pieces, "length").withColumn("row", F.monotonically_increasing_id()))
     pools = max(1, -(-rows.count() // pool_size))
 
