@@ -5,6 +5,8 @@ import random
 import re
 from decimal import Decimal
 
+import pytest
+
 from tests.builders import START, at, feed, flat, nested, order
 from tests.support import assert_rows, rows_of, utc
 from tidebook.jobs import archive, books
@@ -120,10 +122,17 @@ def plain_levels(payload: str) -> list | None:
     return levels if all(price for price, _ in levels) else None
 
 
-def test_mutated_levels_are_read_as_a_plain_parser_reads_them(lake):
+@pytest.mark.parametrize(
+    "levels",
+    [
+        '[["12.5",3e-2], [1.25E+3,"0.000100"]],"note":["a\\"1",-7]',
+        '[["1234567890.12345678",0.000001],[1, "123456789012"]],"slot":7',
+    ],
+)
+def test_mutated_levels_are_read_as_a_plain_parser_reads_them(lake, levels):
     rng, payloads = random.Random(0), []
     for _ in range(5000):
-        text = list('[["12.5",3e-2], [1.25E+3,"0.000100"]],"note":["a\\"1",-7]')
+        text = list(levels)
         for _ in range(rng.randint(1, 3)):
             place = rng.randrange(len(text))
             text[place : place + rng.randint(0, 1)] = rng.choice(["", *'0001199.eE+-",[] \\'])

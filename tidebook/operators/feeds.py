@@ -1,7 +1,7 @@
 """Decoding raw socket messages, and the two dialects of level-2 book messages."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -71,8 +71,8 @@ def book_messages(raw: DataFrame, symbols: Sequence[str] | None = None) -> DataF
     Columns: seq, venue, symbol, is_snapshot, bids, asks, ts (event time), received_at. A message with a
     missing or unreadable market, time, list or number is left out whole. Its other fields do not matter.
     """
-    message = bind(parse_object(quote_numbers("payload"), _BOOK_MESSAGE), _typed)
-    decoded = evaluate_once(raw.where(may_spell(NESTED_TYPES + FLAT_TYPES) & may_spell(symbols)), message=message)
+    wanted = raw.where(may_spell(NESTED_TYPES + FLAT_TYPES) & may_spell(symbols))
+    decoded = evaluate_once(wanted, message=_book_message())
     sides = ("message.sides[0] AS bids", "message.sides[1] AS asks")
     typed = decoded.selectExpr(
         "seq", "venue", "message.symbol", "message.is_snapshot", *sides, "message.ts", "received_at"
@@ -80,6 +80,12 @@ def book_messages(raw: DataFrame, symbols: Sequence[str] | None = None) -> DataF
     return typed.where(F.expr(_IS_READABLE) & among("symbol", symbols))
 
 
+@cache
+def _book_message() -> Column:
+    """The typed message in `payload`. Building this expression takes many calls to the JVM, so it is built once."""
+    return bind(parse_object(quote_numbers("payload"), _BOOK_MESSAGE), _typed)
+
+
 def _typed(record: Column) -> Column:
     def by_dialect(flat: Column, nested: Column) -> Column:
         return F.when(record["type"].isin(*FLAT_TYPES), flat).when(record["type"].isin(*NESTED_TYPES), nested)
