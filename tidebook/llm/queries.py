@@ -1,18 +1,21 @@
 """The corpus operators applied to whole tables, with production parameters.
 
 Each job takes a session and a folder with the tables `documents` (doc_id, text, lang, source, n_chars), `labels`
-(doc_id, toxic) and `embeddings` (vec_id, embedding, label). Where an operator returns texts or token ids, its job
-reports their checksums, which is what one needs to audit or compare runs.
+(doc_id, toxic), `embeddings` (vec_id, embedding, label) and `conversations` (conv_id, turn, role, text). Where an
+operator returns texts or token ids, most jobs report their checksums, which is what one needs to audit or compare runs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.llm.conversations import plan_repairs, repair_report, repaired_messages
+from tidebook.llm.divergence import distinctive_terms, source_divergences, term_shares
 from tidebook.llm.embedding_dedup import group_embeddings
 from tidebook.llm.frames import text_bytes
 from tidebook.llm.language_model import fit_language_model, score_texts
 from tidebook.llm.mixing import mix_sources, source_rates
 from tidebook.llm.packing import Capacity, cut_pieces, pack_pieces
+from tidebook.llm.secret_scan import NOVEL, PATTERN_KINDS, fit_identifier_dictionary, redact_secrets, scan_secrets
 from tidebook.llm.sharding import assign_shards
 from tidebook.llm.simhash import near_duplicate_groups
 from tidebook.llm.substring_dedup import remove_repeated_passages
@@ -113,3 +116,47 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints of three-word shingles differ in at most three bits."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str, top_terms: int = 200) -> DataFrame:
+    """Rank, for each source in each language, the other sources by divergence and the terms that it overuses."""
+    terms = term_shares(read_table(spark, data_dir, "documents"))
+    pairs = source_divergences(terms).selectExpr("lang", "source", "'pair' AS part", "other AS item", "value", "rank")
+    overused = distinctive_terms(terms, top_terms)
+    return pairs.union(overused.selectExpr("lang", "source", "'term' AS part", "term AS item", "value", "rank"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's secrets as `kind:start:end`, with counts and a digest of those that patterns found."""
+
+    def spelled(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return scan_secrets(documents, fit_identifier_dictionary(documents)).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(spelled(F.filter("secrets", lambda span: span["kind"] != NOVEL)), 256).alias("base_sha256"),
+        spelled(F.col("secrets")).alias("spans"),
+        count(NOVEL),
+    )
+
+
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mask every secret in the documents."""
+    documents = read_table(spark, data_dir, "documents")
+    return redact_secrets(documents, fit_identifier_dictionary(documents))
+
+
+def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each conversation's faults, and spell the cheapest edits that make its roles take turns."""
+    return repair_report(plan_repairs(read_table(spark, data_dir, "conversations")))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the messages of all conversations after their cheapest repair."""
+    return repaired_messages(plan_repairs(read_table(spark, data_dir, "conversations")))
