@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tidebook.defaults import ORDER_SIZES
 from tidebook.functions.decimals import PRICE, SIZE
+from tidebook.functions.labels import among
 from tidebook.functions.times import day_of, during
 from tidebook.operators import books, feeds, quotes, ticks
 from tidebook.plans.blocks import block_bounds
 from tidebook.plans.scans import spread
 from tidebook.plans.staging import staged, staging_scope
+from tidebook.sources.landings import landings, read_landings
 from tidebook.sources.layouts import Layout
 from tidebook.sources.publications import Publication
 from tidebook.sources.raw import read_feed
@@ -36,10 +38,15 @@ TICKS = Layout(
 
 
 def normalize_l2_feeds(
-    spark: SparkSession, data_dir: str, venues: Sequence[str] | None = None, symbols: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    venues: Sequence[str] | None = None,
+    symbols: Sequence[str] | None = None,
+    sources: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Turn the raw level-2 messages of all venues and both dialects into one typed feed."""
-    return feeds.book_messages(spread(read_feed(spark, data_dir, venues), "seq"), symbols)
+    """Turn the raw level-2 messages of all venues and both dialects, from one folder or several, into one typed feed."""
+    raw = read_landings(spark, landings(data_dir, sources)).where(among("venue", venues))
+    return feeds.book_messages(spread(raw, "seq"), symbols)
 
 
 def l2_level_log(

@@ -3,14 +3,28 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from tidebook.files import Folder
 from tidebook.functions.labels import among
 from tidebook.sources.schemas import RAW_SCHEMAS
 
+_ARCHIVE = f"{RAW_SCHEMAS['feed_messages']}, market string, status string, day date"
+
+
+def raw_location(data_dir: str, name: str) -> str:
+    """Where a raw table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def scan_files(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """Scan a Parquet file, or a folder of them, with a declared schema."""
+    return spark.read.schema(schema).parquet(location)
+
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a raw table with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return scan_files(spark, raw_location(data_dir, name), RAW_SCHEMAS[name])
 
 
 def read_feed(spark: SparkSession, data_dir: str, venues: Sequence[str] | None = None) -> DataFrame:
@@ -20,8 +34,7 @@ def read_feed(spark: SparkSession, data_dir: str, venues: Sequence[str] | None =
 
 def read_archive(spark: SparkSession, location: str) -> DataFrame:
     """Scan the messages that an archiving stream has kept. They have all columns of the landed ones, and `market`."""
-    schema = f"{RAW_SCHEMAS['feed_messages']}, market string, status string, day date"
-    return spark.read.schema(schema).parquet(location).where("status = 'archived'").drop("status")
+    return scan_files(spark, location, _ARCHIVE).where("status = 'archived'").drop("status")
 
 
 def read_group(spark: SparkSession, data_dir: str, name: str, group: str) -> DataFrame:
@@ -29,10 +42,29 @@ def read_group(spark: SparkSession, data_dir: str, name: str, group: str) -> Dat
     return read_raw(spark, data_dir, name).where(among("group_id", [group]))
 
 
-def stream_raw(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a raw table as its files land, oldest first, with its declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_files(spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow Parquet files as they land, oldest first, with a declared schema."""
+    parent, slash, name = location.rpartition("/")
     # A plain path must be a folder, whereas a pattern may also match a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _follower(spark, schema, files_per_batch).parquet(f"{parent}{slash}{{{name}}}")
+
+
+def stream_raw(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a raw table."""
+    return stream_files(spark, raw_location(data_dir, name), RAW_SCHEMAS[name], files_per_batch)
+
+
+def stream_archive(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow all that an archiving stream stores, with each message's `status`. That stream may be running meanwhile.
+
+    Spark finds the files in that stream's log of committed batches, and so never sees what a failed one left behind.
+    It decides this when it starts, so the log must exist by then.
+    """
+    if not Folder(spark, location).exists("_spark_metadata"):
+        raise FileNotFoundError(f"No stream has archived messages at {location}")
+    return _follower(spark, _ARCHIVE, files_per_batch).parquet(location)
+
+
+def _follower(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)

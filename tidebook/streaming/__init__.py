@@ -2,7 +2,7 @@
 
 Each takes the folder of raw tables, an `output` folder for its tables and a `progress` folder for Spark's
 checkpoints, and returns its main table once it stops. Started again with the same folders, it resumes without
-losing or doubling a row.
+losing or doubling a row. Those that follow the socket feed can take it from several `sources` instead.
 
 No row is ever too late, so there are no watermarks. State that grows with the data is therefore kept in the
 stored tables, to which a micro-batch adds only what it changes, and not in Spark's state store.

@@ -1,5 +1,7 @@
 """Append-only logs of the socket feeds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.operators.archive import ORDER_CHANNEL, TRADE_CHANNEL, with_archive_status
@@ -12,34 +14,49 @@ TRADE_ARCHIVE = "trade_messages"
 
 
 def stream_archive_book_messages(
-    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    pace: Pace = CATCH_UP,
+    sources: Sequence[str] | None = None,
 ) -> DataFrame:
     """Archive order-level messages verbatim in `<output>/book_messages`.
 
     They go to its folder `status=archived`, and the channel's other messages are logged in `status=skipped`.
     """
-    return _archive(spark, StreamRun(spark, data_dir, output, progress, pace), ORDER_CHANNEL, BOOK_ARCHIVE)
+    return _archive(spark, StreamRun(spark, data_dir, output, progress, pace, sources), ORDER_CHANNEL, BOOK_ARCHIVE)
 
 
 def stream_archive_trade_messages(
-    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    pace: Pace = CATCH_UP,
+    sources: Sequence[str] | None = None,
 ) -> DataFrame:
     """Archive trade messages verbatim in `<output>/trade_messages`.
 
     They go to its folder `status=archived`, and the channel's other messages are logged in `status=skipped`.
     """
-    return _archive(spark, StreamRun(spark, data_dir, output, progress, pace), TRADE_CHANNEL, TRADE_ARCHIVE)
+    return _archive(spark, StreamRun(spark, data_dir, output, progress, pace, sources), TRADE_CHANNEL, TRADE_ARCHIVE)
 
 
 def stream_normalize_feeds(
-    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    pace: Pace = CATCH_UP,
+    sources: Sequence[str] | None = None,
 ) -> DataFrame:
     """Append the level-2 messages of all venues to one typed feed, `<output>/l2_messages`."""
-    run = StreamRun(spark, data_dir, output, progress, pace)
+    run = StreamRun(spark, data_dir, output, progress, pace, sources)
     messages = book_messages(run.spread_feed())
     return spark.read.schema(messages.schema).parquet(run.append_log("l2_messages", messages)).drop("day")
 
 
 def _archive(spark: SparkSession, run: StreamRun, channel: str, name: str) -> DataFrame:
-    location = run.append_log(name, with_archive_status(run.source("feed_messages"), channel), "status")
+    location = run.append_log(name, with_archive_status(run.feed(), channel), "status")
     return read_archive(spark, location).select("seq", "venue", "market", "payload", "received_at")

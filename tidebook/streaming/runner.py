@@ -1,7 +1,7 @@
 """What all streaming jobs share: their source, their pace and their two kinds of sink."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,9 @@ from tidebook.files import Folder
 from tidebook.functions.times import day_of
 from tidebook.plans.scans import spread
 from tidebook.plans.staging import new_location, staging_scope
+from tidebook.sources.landings import landings, read_landings, stream_landings
 from tidebook.sources.layouts import Layout
-from tidebook.sources.raw import read_raw, stream_raw
+from tidebook.sources.raw import stream_raw
 from tidebook.sources.tables import Batch, Table
 
 
@@ -32,23 +33,39 @@ CATCH_UP = Pace()
 
 
 class StreamRun:
-    """One run of a streaming job. Progress is kept in `<output>/_progress` unless another folder is given."""
+    """One run of a streaming job. Progress is kept in `<output>/_progress` unless another folder is given.
 
-    def __init__(self, spark: SparkSession, data_dir: str, output: str | None, progress: str | None, pace: Pace):
+    With `sources`, socket messages come from those folders (see `tidebook.sources.landings`) and not from the raw table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output: str | None,
+        progress: str | None,
+        pace: Pace,
+        sources: Sequence[str] | None = None,
+    ):
         self._spark = spark
         self._data_dir = data_dir
         self._output = output or new_location(spark, "stream")
         self._progress = Folder(spark, progress or f"{self._output}/_progress")
         self._pace = pace
+        self._landings = landings(data_dir, sources)
+        self._source_list = json.dumps(sources and self._landings)
 
     def source(self, name: str) -> DataFrame:
         """A raw table as a stream."""
         return stream_raw(self._spark, self._data_dir, name, self._pace.files_per_batch)
 
+    def feed(self) -> DataFrame:
+        """The landed messages of all sources as one stream."""
+        return stream_landings(self._spark, self._landings, self._pace.files_per_batch)
+
     def spread_feed(self) -> DataFrame:
-        """The landed messages as a stream, dealt out to all cores if there are too few files to do that."""
-        landed = read_raw(self._spark, self._data_dir, "feed_messages")
-        return spread(self.source("feed_messages"), "seq", sized_like=landed)
+        """The feed, dealt out to all cores if there are too few files to do that."""
+        return spread(self.feed(), "seq", sized_like=read_landings(self._spark, self._landings))
 
     def table(self, layout: Layout) -> Table:
         """The table `<output>/<its name>`."""
@@ -77,9 +94,18 @@ class StreamRun:
         return location
 
     def _run(self, name: str, writer: DataStreamWriter) -> None:
+        self._check_sources(name)
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         query = writer.trigger(**trigger).start(checkpointLocation=self._progress.path_of(name))
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _check_sources(self, name: str) -> None:
+        """Spark matches sources with their saved positions by their order alone, so the list must stay the same."""
+        record = f"{name}.sources"
+        if not self._progress.exists(record):
+            self._progress.create(record, self._source_list.encode())
+        elif (first := self._progress.read_text(record)) != self._source_list:
+            raise ValueError(f"{self._progress.path_of(name)} follows the sources {first}, not {self._source_list}")
