@@ -29,3 +29,6 @@ MIN_ASSETS = 50.0
 
 # The price moves, in percent, under which a stress test revalues the accounts.
 SHOCKS_PCT = (-50, -30, -20, -10, 0, 10, 20, 30, 50)
+
+# The minutes after a fill at which its maker's gain is measured.
+MARKOUT_MINUTES = (1, 10, 60)

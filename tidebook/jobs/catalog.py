@@ -27,3 +27,8 @@ def market_catalog(spark: SparkSession, data_dir: str, output: str | None = None
 def instrument_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all tradable instruments, perpetual and spot, with their base assets."""
     return catalog.instrument_catalog(read_raw(spark, data_dir, "markets"))
+
+
+def spot_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the assets with a live spot market, and the quote asset."""
+    return catalog.spot_assets(read_raw(spark, data_dir, "markets"))

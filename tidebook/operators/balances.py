@@ -1,8 +1,9 @@
 """Token balances: the snapshot, its totals and its ranking."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.functions.decimals import percent
 from tidebook.plans.ranking import rank_within
 
 
@@ -15,8 +16,18 @@ def balances(holdings: DataFrame) -> DataFrame:
 
 def balance_totals(snapshot: DataFrame) -> DataFrame:
     """Per asset: the total deposits and borrows of all accounts, not netted, and the snapshot's time."""
-    totals = [F.sum(F.abs(column)).alias(f"total_{column}") for column in ("deposits", "borrows")]
-    return snapshot.groupBy("asset").agg(*totals, F.max("ts").alias("last_updated"))
+    return snapshot.groupBy("asset").agg(*_totals(), F.max("ts").alias("last_updated"))
+
+
+def pool_usage(snapshot: DataFrame) -> DataFrame:
+    """Per asset: its depositors and borrowers, their totals, and the borrowed share of the deposits."""
+    users = (F.expr("count_if(deposits != 0) AS depositors"), F.expr("count_if(borrows != 0) AS borrowers"))
+    pools = snapshot.groupBy("asset").agg(*users, *_totals())
+    return pools.withColumn("utilization_pct", percent(F.col("total_borrows"), F.col("total_deposits")))
+
+
+def _totals() -> list[Column]:
+    return [F.sum(F.abs(column)).alias(f"total_{column}") for column in ("deposits", "borrows")]
 
 
 def without_dust(snapshot: DataFrame, min_assets: float) -> DataFrame:

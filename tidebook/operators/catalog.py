@@ -49,3 +49,9 @@ def instrument_catalog(markets: DataFrame) -> DataFrame:
     )
     instruments = perps.unionByName(spots).where(F.col("address") != PLACEHOLDER_KEY)
     return instruments.select("instrument", "kind", base_asset("instrument").alias("base_asset"), "address")
+
+
+def spot_assets(markets: DataFrame) -> DataFrame:
+    """The assets that can be deposited and borrowed: those with a live spot market, and the quote asset."""
+    is_traded = F.exists("spot_markets", lambda spot: ~spot["deprecated"].eqNullSafe(True))
+    return markets.where(F.col("is_quote") | is_traded).select("asset", "is_quote")

@@ -71,6 +71,12 @@ def latest_readings(trades: DataFrame) -> DataFrame:
     return latest.select("market", "id", "first_ts", "terms.*")
 
 
+def first_readings(trades: DataFrame, *terms: str) -> DataFrame:
+    """One row per market and id: the event's `ts` and some of its terms as it was first read."""
+    first = trades.groupBy("id", "market").agg(F.min("ts").alias("ts"), F.min_by(F.struct(*terms), "ts").alias("terms"))
+    return first.select("market", "id", "ts", "terms.*")
+
+
 def hourly_candles(trades: DataFrame) -> DataFrame:
     """Open, high, low, close and volume per market and hour. An event that was read twice counts as first read."""
     events = (
