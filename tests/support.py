@@ -2,9 +2,11 @@
 
 import math
 import os
+import random
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,11 +14,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidebook.definitions import definition_sql
+from tidebook.files import Folder
 from tidebook.sources.schemas import RAW_SCHEMAS
 
 # The columns and types that users of each job rely on.
@@ -42,13 +46,14 @@ class Lake:
         self.folder = str(folder)
         self._files = 0
 
-    def land(self, name: str, rows: Iterable[dict] | pa.Table) -> None:
+    def land(self, name: str, rows: Iterable[dict] | pa.Table, row_group_size: int | None = None) -> None:
         """Add one file to a table, newer than all files before it."""
         self._files += 1
         path = Path(self.folder) / f"{name}.parquet" / f"part-{self._files:05d}.parquet"
         path.parent.mkdir(parents=True, exist_ok=True)
         draft = path.with_name(f".{path.name}.draft")
-        pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(RAW_SCHEMAS[name], rows), draft)
+        table = rows if isinstance(rows, pa.Table) else arrow_table(RAW_SCHEMAS[name], rows)
+        pq.write_table(table, draft, row_group_size)
         os.utime(draft, (0, draft.stat().st_mtime + self._files))
         draft.rename(path)
 
@@ -97,14 +102,14 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
 
 @contextmanager
 def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in overrides}
+    before = {key: spark.conf.get(key, None) for key in overrides}
     for key, value in overrides.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 @contextmanager
@@ -126,6 +131,56 @@ def written_rows() -> Iterator[list[pa.Table]]:
         yield writes
 
 
+def count_scanned(df: DataFrame) -> int:
+    """Run a plan, and count the rows that its scans could not skip. Adaptive execution must be off."""
+    execution = df.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    leaves = execution.executedPlan().collectLeaves()
+    scans = (leaves.apply(i) for i in range(leaves.size()) if leaves.apply(i).nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@contextmanager
+def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """`count_scanned` for everything that is staged or published inside the block."""
+    scans, create_writer = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, df: DataFrame) -> None:
+        scans.append(count_scanned(df))
+        create_writer(writer, df)
+
+    with pytest.MonkeyPatch.context() as patch, settings(spark, FIXED_PLANS):
+        patch.setattr(DataFrameWriter, "__init__", record)
+        yield scans
+
+
+def in_parts(table: pa.Table, parts: int) -> list[pa.Table]:
+    """Messages in their order of arrival, and any other table shuffled."""
+    if "seq" in table.column_names:
+        table = table.sort_by("seq")
+    else:
+        table = table.take(random.Random(1).sample(range(table.num_rows), table.num_rows))
+    size = table.num_rows // parts + 1
+    return [table.slice(part * size, size) for part in range(parts)]
+
+
+@contextmanager
+def crash_after_commit(number: int) -> Iterator[None]:
+    """Expect a stream to die right after one of its table commits, before Spark records the batch as done."""
+    create, commits = Folder.create, count(1)
+
+    def create_and_crash(folder: Folder, name: str, text: str) -> None:
+        create(folder, name, text)
+        if name.startswith("_commits") and next(commits) == number:
+            raise OSError("simulated crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
+        patch.setattr(Folder, "create", create_and_crash)
+        yield
+
+
+FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
+
 # Settings under which small inputs take the paths that large ones do: no broadcasts and many tasks.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

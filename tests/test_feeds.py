@@ -11,9 +11,9 @@ from tests.builders import START, at, feed, flat, nested, order
 from tests.support import assert_rows, rows_of, utc
 from tidebook.jobs import archive, books
 from tidebook.operators.archive import with_archive_status
-from tidebook.sources.publications import Publication
 from tidebook.sources.raw import read_feed
 from tidebook.streaming.archives import stream_normalize_feeds
+from tidebook.streaming.deltas import DeltaLog
 
 UPDATE = '{"type":"l2update","market":"M","timestamp":"2022-09-07T10:00:00.000Z","bids":[["1","2"]],"asks":[]}'
 
@@ -188,8 +188,8 @@ def test_order_deltas_and_their_malformed_messages(spark, lake, tmp_path):
         (3, 1, "M/Q", True, "asks", "8", "acc", 1.5, 2),
         (4, 0, "", True, None, None, None, None, None),
     ]
-    assert (tmp_path / "deltas/version=current/day=2022-09-07/symbol=M%2FQ").exists()
-    assert rows_of(Publication.within(spark, str(tmp_path), archive.MALFORMED).read().select("seq", "problem")) == [
+    assert any(tmp_path.glob("deltas/_data/*/day=2022-09-07/symbol=M%2FQ"))
+    assert rows_of(DeltaLog(spark, str(tmp_path)).malformed().select("seq", "problem")) == [
         (6, "unreadable order"),
         (7, "unreadable order"),
         (8, "missing list"),

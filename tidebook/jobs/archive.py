@@ -4,34 +4,15 @@ With `archive`, a job reads what an archiving stream stored in that folder, and
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidebook.functions.decimals import PRICE, SIZE
-from tidebook.functions.times import day_of
 from tidebook.operators import lifecycles
-from tidebook.operators.archive import malformed_order_messages, order_deltas, order_messages, trade_tape
+from tidebook.operators.archive import order_messages, trade_tape
 from tidebook.operators.feed_health import hourly_audit
 from tidebook.plans.scans import spread
-from tidebook.plans.staging import new_location, staged, staging_scope
-from tidebook.sources.layouts import Layout
-from tidebook.sources.publications import Publication
 from tidebook.sources.raw import read_archive, read_feed
 from tidebook.streaming.archives import BOOK_ARCHIVE, TRADE_ARCHIVE
-
-# `delta_id` orders the rows as `seq` and `pos` do.
-DELTAS = Layout(
-    "deltas",
-    f"""
-    seq bigint, pos int, venue string, symbol string not null, is_snapshot boolean, side string, order_id string,
-    account string, price {PRICE}, amount {SIZE}, ts timestamp, delta_id decimal(30), day date
-    """,
-    partition_by=("day", "symbol"),
-    sort_by=("seq", "pos"),
-)
-
-MALFORMED = Layout(
-    "malformed", "seq bigint, venue string, problem string, payload string, received_at timestamp", sort_by=("seq",)
-)
+from tidebook.streaming.deltas import DeltaLog
+from tidebook.streaming.runner import CATCH_UP, Pace
 
 
 def _messages(spark: SparkSession, data_dir: str, archive: str | None, name: str) -> DataFrame:
@@ -39,18 +20,24 @@ def _messages(spark: SparkSession, data_dir: str, archive: str | None, name: str
 
 
 def order_deltas_from_archive(
-    spark: SparkSession, data_dir: str, output: str | None = None, archive: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    archive: str | None = None,
+    progress: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Turn order-level messages into a typed delta log in `<output>/deltas`, by day and symbol.
 
-    Messages that cannot be read go to `<output>/malformed` with the reason.
+    Messages that cannot be read go to `<output>/malformed` with the reason. An `archive` is followed as a stream, so
+    each run decodes only what was archived since the last. Without one, the log is rebuilt from all landed messages.
     """
-    output = output or new_location(spark, "order_deltas")
-    with staging_scope():
-        messages = staged(order_messages(_messages(spark, data_dir, archive, BOOK_ARCHIVE)).drop("digest"))
-        Publication.within(spark, output, MALFORMED).replace(malformed_order_messages(messages))
-        keys = {"delta_id": F.col("seq").cast("decimal(19)") * 2**31 + F.col("pos"), "day": day_of("ts")}
-        return Publication.within(spark, output, DELTAS).replace(order_deltas(messages).withColumns(keys)).drop(*keys)
+    log = DeltaLog(spark, output)
+    if archive is None:
+        log.rebuild(read_feed(spark, data_dir))
+    else:
+        log.follow(archive, progress, pace)
+    return log.deltas().drop("delta_id", "day")
 
 
 def order_lifecycles(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Market makers, from the recorded changes to single orders.
+"""Market makers: what they keep in the books, from the recorded changes to single orders, and what their fills earn.
 
 With `delta_log`, a job reads the output of `order_deltas_from_archive` in place of the raw table `order_deltas`. That
 log has books of several venues, so the result then begins with a `venue`.
@@ -11,14 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.defaults import MARKOUT_MINUTES
 from tidebook.functions.labels import among
 from tidebook.functions.times import during
-from tidebook.jobs.archive import DELTAS, order_deltas_from_archive
-from tidebook.operators import makers, orders
+from tidebook.operators import makers, markouts, orders
+from tidebook.operators.catalog import with_market
 from tidebook.plans.staging import new_location
-from tidebook.sources.publications import Publication
 from tidebook.sources.raw import read_raw
 from tidebook.streaming.archives import stream_archive_book_messages
+from tidebook.streaming.deltas import DeltaLog
 
 
 def _on_deltas(
@@ -32,8 +33,7 @@ def _on_deltas(
     if delta_log is None:
         period = during("ts", day, day and day + timedelta(days=1))
         return operator(read_raw(spark, data_dir, "order_deltas").where(among("symbol", symbols) & period))
-    deltas = Publication.within(spark, delta_log, DELTAS).read()
-    deltas = deltas.where(among("symbol", symbols) & among("day", day and [day]))
+    deltas = DeltaLog(spark, delta_log).deltas(day, symbols)
     # The operators take any exact key for a book, and a text lets Spark aggregate it by hash.
     book = F.to_json(F.struct("venue", "symbol"))
     result = operator(deltas.withColumns({"symbol": book, "slot": F.lit(None).cast("long")}))
@@ -73,15 +73,17 @@ def maker_depth_from_archive(
     symbols: Sequence[str] | None = None,
     accounts: Sequence[str] | None = None,
     day: date | None = None,
+    sources: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Archive the landed order-level messages, rebuild the delta log from the archive, and measure depth from the log.
+    """Archive the landed order-level messages, extend the delta log from the archive, and measure depth from the log.
 
-    Each step reads only what the one before it stored. The filters apply to the last one.
+    Each step reads only what the one before it stored. With the same locations, a later run archives and decodes only
+    the new messages. The filters apply to the last step, which opens only the folders of that day and those symbols.
     """
-    archive, delta_log = archive or new_location(spark, "archive"), delta_log or new_location(spark, "delta_log")
-    stream_archive_book_messages(spark, data_dir, archive, progress)
-    order_deltas_from_archive(spark, data_dir, delta_log, archive)
-    return maker_depth_by_minute(spark, data_dir, symbols, accounts, day, delta_log)
+    archive, log = archive or new_location(spark, "archive"), DeltaLog(spark, delta_log)
+    stream_archive_book_messages(spark, data_dir, archive, progress, sources=sources)
+    log.follow(archive, progress)
+    return maker_depth_by_minute(spark, data_dir, symbols, accounts, day, log.location)
 
 
 def top_maker_depth(
@@ -108,3 +110,14 @@ def maker_league(
 ) -> DataFrame:
     """Compare the makers of each book and day by mean depth, share of liquidity and two-sided presence."""
     return _on_deltas(makers.maker_league, spark, data_dir, symbols, day, delta_log)
+
+
+def maker_markouts(
+    spark: SparkSession,
+    data_dir: str,
+    horizons: Sequence[int] = MARKOUT_MINUTES,
+    instruments: Sequence[str] | None = None,
+) -> DataFrame:
+    """Measure how far prices moved for or against each maker in the minutes after its fills, by instrument and month."""
+    trades = with_market(read_raw(spark, data_dir, "perp_fills"), read_raw(spark, data_dir, "markets"))
+    return markouts.maker_markouts(trades.where(among("market", instruments)), horizons)
