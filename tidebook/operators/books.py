@@ -5,6 +5,8 @@ a level, and any other size replaces it. Only the last write to a level matters,
 aggregation: each task reduces its messages to one row per price before anything is shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +25,9 @@ def last_size() -> Column:
 
 
 def net_changes(messages: DataFrame) -> DataFrame:
-    """One row per level that the messages touch: its last size and seq, and the last snapshot that listed it."""
-    last_snapshot = F.expr("max(seq) FILTER (WHERE is_snapshot) AS snapshot_seq")
-    return explode_levels(messages).groupBy(*LEVEL).agg(last_size(), F.max("seq").alias("seq"), last_snapshot)
+    """One row per level that the messages touch: its last size, and its first and last seq and last snapshot."""
+    seqs = ("min(seq) AS first_seq", "max(seq) AS seq", "max(seq) FILTER (WHERE is_snapshot) AS snapshot_seq")
+    return explode_levels(messages).groupBy(*LEVEL).agg(last_size(), *map(F.expr, seqs))
 
 
 def current_books(messages: DataFrame) -> DataFrame:
@@ -39,6 +41,28 @@ def advance_books(opening: DataFrame, changes: DataFrame) -> DataFrame:
     return _resting(changes.unionByName(untouched, allowMissingColumns=True))
 
 
+def change_log(changes: DataFrame, books: DataFrame) -> DataFrame:
+    """`net_changes` as rows (venue, symbol, side, price, size, seq) of a log, given where the `books` are `cleared_at`.
+
+    A row without a side says that the book was cleared at its seq, and a row of size 0 that a level was deleted.
+    """
+    levels = _uncleared(changes.where("side IS NOT NULL").join(books.select(*BOOK, "cleared_at"), list(BOOK)))
+    clearings = books.where("cleared_at IS NOT NULL").select(*BOOK, F.col("cleared_at").alias("seq"))
+    return levels.select(*LEVEL, "size", "seq").unionByName(clearings, allowMissingColumns=True)
+
+
+def fold_change_log(log: DataFrame, book: Sequence[str] = BOOK) -> DataFrame:
+    """The shortest log that says the same as a whole `change_log`, or as its newest part."""
+    last = log.groupBy(*book, "side", "price").agg(F.max_by("size", "seq").alias("size"), F.max("seq").alias("seq"))
+    clearings = log.where("side IS NULL").groupBy(*book).agg(F.max("seq").alias("cleared_at"))
+    return _uncleared(last.join(clearings, list(book), "left"))
+
+
+def _uncleared(log: DataFrame) -> DataFrame:
+    """Once a book is cleared, a deletion has nothing older left to hide, and goes too."""
+    return log.where("side IS NULL OR cleared_at IS NULL OR (seq >= cleared_at AND size > 0)").drop("cleared_at")
+
+
 def _resting(levels: DataFrame) -> DataFrame:
     """Drop deleted levels and those that a later snapshot cleared. A book has one row per price here.
 

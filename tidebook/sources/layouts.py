@@ -11,6 +11,9 @@ from pyspark.sql.types import StringType, StructType
 from tidebook.functions.decimals import total
 from tidebook.sources.formats import WRITE_OPTIONS, read_folders
 
+# Spark's folder name for a null or empty partition value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 class DuplicateKeyError(ValueError):
     """A load holds two rows with the same key."""
@@ -34,7 +37,7 @@ class Layout:
     a folder also follow each other in that order. A load that repeats the `key` fails.
 
     With a `fold`, the stored rows are changes, and it combines those of each key. Its result must be able to stand in
-    for its input, so that it can be applied to any part of them.
+    for its input, so that it can be applied to the newest of them alone.
     """
 
     name: str

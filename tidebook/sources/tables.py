@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.files import Folder
 from tidebook.plans.staging import new_location, staged, staging_scope
-from tidebook.sources.layouts import Layout
+from tidebook.sources.layouts import NO_VALUE, Layout
 
 # How long a superseded version stays readable at least, in seconds.
 RETENTION = 3_600.0
@@ -25,9 +25,6 @@ RETENTION = 3_600.0
 # A partition that appends have spread over more folders than this has some of them folded into one.
 MAX_FOLDERS = 16
 
-# Spark's folder name for a null or empty partition value.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
 _NOTE = "read-this-folder-through-tidebook-Table.txt"
 
 # The values of a partition, as text.
@@ -201,7 +198,7 @@ def _commit_file(number: int) -> str:
 
 
 def _as_text(values: Sequence) -> Partition:
-    return tuple(_NO_VALUE if value in (None, "") else str(value) for value in values)
+    return tuple(NO_VALUE if value in (None, "") else str(value) for value in values)
 
 
 def _values_in(path: str) -> Partition:

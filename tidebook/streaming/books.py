@@ -1,30 +1,25 @@
-"""Live order books and their minute samples. Each book's messages must land in `seq` order."""
+"""Live order books and their minute samples. A book's message that lands out of `seq` order stops these streams."""
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidebook.defaults import HOME_VENUES, ORDER_SIZES
-from tidebook.functions.decimals import PRICE, SIZE
-from tidebook.functions.labels import among
 from tidebook.functions.times import day_of
-from tidebook.operators.books import BOOK, LEVEL, advance_books, net_changes
-from tidebook.operators.feeds import book_messages
+from tidebook.operators.books import BOOK
 from tidebook.operators.quotes import quote_ladder
 from tidebook.operators.samples import sample_books
 from tidebook.plans.staging import staged
 from tidebook.sources.layouts import Layout
-from tidebook.sources.tables import Batch, Table
+from tidebook.sources.tables import Batch
 from tidebook.streaming.runner import CATCH_UP, Pace, StreamRun
+from tidebook.streaming.state import StoredBooks, Stretch, books_layout
 
-_LEVEL_COLUMNS = f"venue string, symbol string, side string, price {PRICE}, size {SIZE}"
 _SAMPLE_COLUMNS = "venue string, symbol string, day date, minute timestamp, ts timestamp"
 
-LIVE_BOOKS = Layout("live_books", _LEVEL_COLUMNS, partition_by=("venue",), sort_by=LEVEL[1:])
-SAMPLER_BOOKS = Layout("sampler_books", _LEVEL_COLUMNS, partition_by=("venue",))
+LIVE_BOOKS = books_layout("live_books")
+SAMPLER_BOOKS = books_layout("sampler_books")
 QUOTES = Layout(
     "quotes",
     f"{_SAMPLE_COLUMNS}, order_size bigint, mid double, buy double, sell double",
@@ -35,20 +30,22 @@ DEPTH = Layout("depth", f"{_SAMPLE_COLUMNS}, bids double, asks double", partitio
 
 
 def stream_live_books(
-    spark: SparkSession, data_dir: str, output: str | None = None, progress: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    progress: str | None = None,
+    pace: Pace = CATCH_UP,
+    sources: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keep the current book of every venue and symbol in `<output>/live_books`.
 
-    A micro-batch holds whole messages and is committed at once, so readers never see half a message applied.
+    A micro-batch holds whole messages and is committed at once, so readers never see half a message applied. It reads
+    no stored level, and writes only those that it changes.
     """
-    run = StreamRun(spark, data_dir, output, progress, pace)
-    books = run.table(LIVE_BOOKS)
-
-    def apply(messages: DataFrame, batch: Batch) -> None:
-        books.merge(net_changes(messages), advance_books, batch)
-
-    run.for_each_batch(LIVE_BOOKS.name, book_messages(run.spread_feed()), apply)
-    return books.read()
+    run = StreamRun(spark, data_dir, output, progress, pace, sources)
+    books = StoredBooks(run.table(LIVE_BOOKS))
+    books.follow(run, LIVE_BOOKS.name)
+    return books.levels()
 
 
 def stream_liquidity_sampler(
@@ -59,33 +56,22 @@ def stream_liquidity_sampler(
     pace: Pace = CATCH_UP,
     venues: Sequence[str] = HOME_VENUES,
     sizes: Sequence[int] = ORDER_SIZES,
+    sources: Sequence[str] | None = None,
 ) -> DataFrame:
     """Record each home book once a minute: its execution prices in `<output>/quotes` and its depth in `depth`.
 
     The result is the two tables side by side.
     """
-    run = StreamRun(spark, data_dir, output, progress, pace)
-    books, quotes, depth = run.table(SAMPLER_BOOKS), run.table(QUOTES), run.table(DEPTH)
+    run = StreamRun(spark, data_dir, output, progress, pace, sources)
+    quotes, depth = run.table(QUOTES), run.table(DEPTH)
 
-    def apply(messages: DataFrame, batch: Batch) -> None:
-        # The books are committed last, so a batch that failed half-way starts from the same books again.
-        if books.has_applied(batch):
-            return
-        messages = staged(messages)
-        ladders = sample_books(messages, partial(quote_ladder, sizes=sizes), opening=books.read())
+    def record(messages: DataFrame, opening: DataFrame, batch: Batch) -> None:
+        ladders = sample_books(messages, partial(quote_ladder, sizes=sizes), opening=opening)
         samples = staged(ladders.withColumn("day", day_of("ts")))
-        starts = dict(samples.groupBy("day").agg(F.unix_micros(F.min("minute"))).collect())
-        _append_new_minutes(quotes, QUOTES.conform(samples), starts, batch)
-        _append_new_minutes(depth, DEPTH.conform(samples).distinct(), starts, batch)
-        books.merge(net_changes(messages), advance_books, batch)
+        minutes = Stretch.of(samples, "minute")
+        quotes.append(minutes.not_in(quotes, QUOTES.conform(samples)), batch)
+        depth.append(minutes.not_in(depth, DEPTH.conform(samples).distinct()), batch)
 
-    run.for_each_batch("liquidity_sampler", book_messages(run.spread_feed().where(among("venue", venues))), apply)
+    StoredBooks(run.table(SAMPLER_BOOKS)).follow(run, "liquidity_sampler", venues, record)
     both = quotes.read().join(depth.read(), [*BOOK, "day", "minute", "ts"])
     return both.select(*BOOK, "ts", "order_size", "mid", "buy", "sell", "bids", "asks")
-
-
-def _append_new_minutes(table: Table, samples: DataFrame, starts: Mapping[date, int], batch: Batch) -> None:
-    """Stored minutes are looked for only in the samples' days, and from their first minute on."""
-    first_minute = F.timestamp_micros(F.lit(min(starts.values(), default=0)))
-    stored = table.read(zip(starts)).where(F.col("minute") >= first_minute)
-    table.append(samples.join(stored, ["minute", *BOOK], "left_anti"), batch)
