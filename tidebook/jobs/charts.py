@@ -26,9 +26,12 @@ def spread_chart_series(
     end: datetime | None = None,
     symbols: Sequence[str] | None = None,
     published: str | None = None,
+    index: str | None = None,
 ) -> DataFrame:
     """Publish the spread history, or a period of it, as one series per home book and order size."""
-    spreads = liquidity.spread_history(spark, data_dir, symbols=symbols, start=start, end=end, published=published)
+    spreads = liquidity.spread_history(
+        spark, data_dir, symbols=symbols, start=start, end=end, published=published, index=index
+    )
     points = spreads.withColumn("name", size_label(F.col("order_size")))
     return _publish(points, ["venue", "symbol", "order_size"], "spread_pct", output)
 
@@ -41,9 +44,12 @@ def depth_chart_series(
     end: datetime | None = None,
     symbols: Sequence[str] | None = None,
     published: str | None = None,
+    index: str | None = None,
 ) -> DataFrame:
     """Publish the depth history as a series of bids and one of asks per home book and day."""
-    depth = liquidity.depth_history(spark, data_dir, symbols=symbols, start=start, end=end, published=published)
+    depth = liquidity.depth_history(
+        spark, data_dir, symbols=symbols, start=start, end=end, published=published, index=index
+    )
     return _publish_sides(depth, ["venue", "symbol"], output)
 
 

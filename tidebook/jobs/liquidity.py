@@ -1,56 +1,75 @@
-"""The history of liquidity: minute samples of the books, and the swap router's cost."""
+"""The history of liquidity: minute samples of the books, and the swap router's cost.
+
+With `index`, the output of `stream_book_index`, a period is replayed from the books stored there for its first hour.
+Without it, every book is replayed from its first message.
+"""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.defaults import HOME_VENUES, ORDER_SIZES, PROBE_SIZES, PROBES_SINCE
 from tidebook.functions.labels import among
-from tidebook.functions.times import during, instant
+from tidebook.functions.times import during
 from tidebook.models import anomalies
 from tidebook.operators import archive, liquidity, probes, quotes
 from tidebook.operators.books import BOOK
 from tidebook.operators.distributions import percentiles
-from tidebook.operators.samples import sample_feed
+from tidebook.operators.samples import Measure, sample_feed
 from tidebook.plans.scans import spread
 from tidebook.plans.staging import staged
+from tidebook.sources.periods import read_days
 from tidebook.sources.raw import read_feed, read_raw
 from tidebook.sources.tables import Table
 from tidebook.streaming.books import DEPTH, QUOTES
+from tidebook.streaming.index import BookIndex
 
 
-def _sampled_tops(
-    spark: SparkSession, data_dir: str, venues: Sequence[str] | None, symbols: Sequence[str] | None = None
-) -> DataFrame:
-    return sample_feed(read_feed(spark, data_dir, venues), quotes.top_of_book, symbols)
-
-
-def _sampled_quotes(
+def _samples(
     spark: SparkSession,
     data_dir: str,
+    measure: Measure | None,
     venues: Sequence[str] | None,
-    sizes: Sequence[int],
     symbols: Sequence[str] | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    index: str | None = None,
 ) -> DataFrame:
-    return sample_feed(read_feed(spark, data_dir, venues), partial(quotes.quote_ladder, sizes=sizes), symbols)
+    raw = read_feed(spark, data_dir, venues)
+    if index:
+        return BookIndex(spark, index).sample_period(raw, start, end, measure, venues, symbols)
+    return sample_feed(raw, measure, symbols).where(during("ts", start, end))
+
+
+def _sampled_tops(spark: SparkSession, data_dir: str, venues: Sequence[str] | None) -> DataFrame:
+    return _samples(spark, data_dir, quotes.top_of_book, venues)
+
+
+def _sampled_quotes(spark: SparkSession, data_dir: str, sizes: Sequence[int]) -> DataFrame:
+    return _samples(spark, data_dir, partial(quotes.quote_ladder, sizes=sizes), None)
 
 
 def _stored_samples(
     table: Table, venues: Sequence[str], symbols: Sequence[str] | None, start: datetime | None, end: datetime | None
 ) -> DataFrame:
-    """The rows of some books in one of the sampler's tables. Only the days of the period are opened."""
-    first, last = (instant(start).date() if start else date.min), (instant(end).date() if end else date.max)
-    days = [(day,) for (day,) in table.required().partitions() if first <= date.fromisoformat(day) <= last]
-    return table.read(days).where(among("venue", venues) & among("symbol", symbols))
+    """Some books' rows of a period in one of the sampler's tables."""
+    wanted = among("venue", venues) & among("symbol", symbols) & during("ts", start, end)
+    return read_days(table.required(), start, end).where(wanted)
 
 
 def sampled_books(
-    spark: SparkSession, data_dir: str, venues: Sequence[str] | None = None, symbols: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    venues: Sequence[str] | None = None,
+    symbols: Sequence[str] | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    index: str | None = None,
 ) -> DataFrame:
     """Reconstruct every book in full at each minute's sample."""
-    return sample_feed(read_feed(spark, data_dir, venues), symbols=symbols).drop("minute")
+    return _samples(spark, data_dir, None, venues, symbols, start, end, index).drop("minute")
 
 
 def depth_history(
@@ -61,6 +80,7 @@ def depth_history(
     start: datetime | None = None,
     end: datetime | None = None,
     published: str | None = None,
+    index: str | None = None,
 ) -> DataFrame:
     """Give the value resting on each side of every home book, minute by minute.
 
@@ -69,8 +89,8 @@ def depth_history(
     if published:
         samples = _stored_samples(Table.within(spark, published, DEPTH), venues, symbols, start, end)
     else:
-        samples = _sampled_tops(spark, data_dir, venues, symbols)
-    return samples.where(during("ts", start, end)).select(*BOOK, "ts", "bids", "asks")
+        samples = _samples(spark, data_dir, quotes.top_of_book, venues, symbols, start, end, index)
+    return samples.select(*BOOK, "ts", "bids", "asks")
 
 
 def spread_history(
@@ -82,6 +102,7 @@ def spread_history(
     start: datetime | None = None,
     end: datetime | None = None,
     published: str | None = None,
+    index: str | None = None,
 ) -> DataFrame:
     """Give the spread that each order size pays on every home book, minute by minute.
 
@@ -91,13 +112,14 @@ def spread_history(
         stored = _stored_samples(Table.within(spark, published, QUOTES), venues, symbols, start, end)
         samples = stored.where(among("order_size", sizes))
     else:
-        samples = _sampled_quotes(spark, data_dir, venues, sizes, symbols)
-    return quotes.with_spread(samples.where(during("ts", start, end))).select(*BOOK, "ts", "order_size", "spread_pct")
+        ladder = partial(quotes.quote_ladder, sizes=sizes)
+        samples = _samples(spark, data_dir, ladder, venues, symbols, start, end, index)
+    return quotes.with_spread(samples).select(*BOOK, "ts", "order_size", "spread_pct")
 
 
 def cheapest_venue_by_minute(spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
     """Find the book with the tightest spread for each asset, order size and minute."""
-    return liquidity.cheapest_venue(quotes.with_spread(_sampled_quotes(spark, data_dir, None, sizes)))
+    return liquidity.cheapest_venue(quotes.with_spread(_sampled_quotes(spark, data_dir, sizes)))
 
 
 def perp_spot_basis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +136,7 @@ def effective_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_spread_percentiles(spark: SparkSession, data_dir: str, sizes: Sequence[int] = ORDER_SIZES) -> DataFrame:
     """Estimate each book's typical and worst spread per order size over its whole history."""
-    spreads = quotes.with_spread(_sampled_quotes(spark, data_dir, None, sizes))
+    spreads = quotes.with_spread(_sampled_quotes(spark, data_dir, sizes))
     return percentiles(spreads, [*BOOK, "order_size"], "spread_pct", count="priced")
 
 

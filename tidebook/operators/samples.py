@@ -19,7 +19,7 @@ history:
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.times import minute_of
@@ -73,6 +73,11 @@ def first_per_minute(df: DataFrame, keys: Sequence[str], ts: str = "ts", order:
     return df.withColumn("minute", minute_of(ts)).withColumn("arrival", arrival).where("arrival = 1").drop("arrival")
 
 
+def settles_minute() -> Column:
+    """Whether a message leaves its book non-empty whatever came before, so that no later one is its minute's sample."""
+    return F.expr(f"{_leaves_a_level(BIDS)} OR {_leaves_a_level(ASKS)}")
+
+
 def _leaves_a_level(side: str) -> str:
     """Whether the message's last word on some price of the side is a positive size."""
     last_word = f"element_at({side}, -int(array_position(reverse({side}.price), level.price)))"
@@ -90,7 +95,7 @@ def _mark_cuts(messages: DataFrame) -> DataFrame:
     same_minute = Window.partitionBy("minute", *_BLOCK).orderBy("seq")
     return (
         messages.withColumn("minute", minute_of("ts"))
-        .withColumn("settles", F.expr(f"{_leaves_a_level(BIDS)} OR {_leaves_a_level(ASKS)}"))
+        .withColumn("settles", settles_minute())
         .withColumn("settled_before", F.count_if("settles").over(earlier(same_minute)))
         .withColumn("previous_minute", F.lag("minute").over(arrival))
         .withColumn("is_cut", F.expr("settled_before = 0 AND (settles OR previous_minute IS DISTINCT FROM minute)"))
