@@ -1,10 +1,11 @@
 """Positions, balances and margin risk, from the current state of all accounts.
 
-With `published`, a report reads the snapshot that was published in that folder and not the raw accounts.
+With `published`, a report reads the snapshot that was published in that folder and not the raw accounts. With
+`table`, a snapshot is published under that name in Spark's catalog.
 """
 
-from dataclasses import replace
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,27 +105,29 @@ def _export_name(key: str, kind: str, as_of: datetime) -> Column:
     return F.concat(key, F.lit(f"_{kind}_{instant(as_of):%Y%m%dT%H%M%SZ}"))
 
 
-def _publish_snapshot(rows: DataFrame, output: str | None, layout: Layout, as_of: datetime) -> DataFrame:
+def _publish_snapshot(
+    rows: DataFrame, output: str | None, layout: Layout, as_of: datetime, table: str | None
+) -> DataFrame:
     """Replace the snapshot table in `output`, and then a CSV copy of it beside the table."""
     spark = rows.sparkSession
     output = output or new_location(spark, layout.name)
-    stored = Publication.within(spark, output, layout).replace(rows.withColumn("ts", _stamp(as_of)))
+    stored = Publication.within(spark, output, layout, table).replace(rows.withColumn("ts", _stamp(as_of)))
     Publication.within(spark, output, csv_copy(layout)).replace(stored)
     return stored
 
 
 def positions_snapshot(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF, table: str | None = None
 ) -> DataFrame:
     """Publish all open positions with their accounts' risk, as `<output>/positions` and `positions_csv`."""
-    return _publish_snapshot(positions.positions(_holdings(spark, data_dir)), output, POSITIONS, as_of)
+    return _publish_snapshot(positions.positions(_holdings(spark, data_dir)), output, POSITIONS, as_of, table)
 
 
 def balances_snapshot(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF, table: str | None = None
 ) -> DataFrame:
     """Publish all token balances with their accounts' risk, as `<output>/balances` and `balances_csv`."""
-    return _publish_snapshot(balances.balances(_holdings(spark, data_dir)), output, BALANCES, as_of)
+    return _publish_snapshot(balances.balances(_holdings(spark, data_dir)), output, BALANCES, as_of, table)
 
 
 def open_order_funds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,58 +1,133 @@
-"""Tables and exports that each run replaces whole, at a path where any tool finds them.
+"""Tables and exports that each run replaces whole.
+
+Spark's overwrite mode would empty the folder before it fills it, so a job that stops would leave no table. Here each
+run writes and checks a new *edition* in a hidden folder, and then makes it current in one of two ways.
+
+By path, for any tool. Two renames put the edition in place, and between them the path is absent:
 
     <location>/version=current/   the current rows, and nothing else that a reader of the location sees
     <location>/_superseded/       what earlier runs published, for the storage's lifecycle rule to expire
 
-Spark's overwrite mode would empty the folder before it fills it, so a job that stops would leave no table. Here the
-new rows are written and checked in a hidden folder, and two renames then put them in place.
+By a name in Spark's catalog. No file moves, the name always stands for one whole edition, and a running query keeps
+the edition that it began with:
+
+    <location>/_editions/<time>/  the rows of each run
+    <location>/_published/<time>  an empty file for each edition that became current
 """
 
 import time
 import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.files import Folder
 from tidebook.plans.staging import new_location
 from tidebook.sources.layouts import Layout
+from tidebook.sources.names import CatalogName
 
 CURRENT = "version=current"
 
 
+@dataclass(frozen=True)
+class Edition:
+    """The rows that one run wrote."""
+
+    spark: SparkSession
+    location: str
+    layout: Layout
+
+    @cached_property
+    def partitions(self) -> dict[tuple[str, ...], str]:
+        """Each partition's values, as its folders spell them, and its location. No file is listed for this."""
+        folder = Folder(self.spark, self.location)
+        paths = folder.glob("/".join(f"{name}=*" for name in self.layout.partition_by))
+        return {tuple(unquote(part.partition("=")[2]) for part in p.split("/")): folder.path_of(p) for p in paths}
+
+    def read(self, partitions: Iterable[tuple[str, ...]] | None = None) -> DataFrame:
+        """All rows, or those of some `partitions` without touching the others."""
+        folders = [self.location] if partitions is None else [self.partitions[values] for values in partitions]
+        return self.layout.read(self.spark, self.location, folders)
+
+
 class Publication:
-    """The publication at `location`, or a new one in the shared folder. It has one writer at a time."""
+    """The publication at `location`, or a new one in the shared folder. It has one writer at a time.
+
+    A writer that gives a `table` publishes under that name in the catalog, and every later writer must then name one.
+    """
 
-    def __init__(self, spark: SparkSession, location: str | None, layout: Layout):
+    def __init__(self, spark: SparkSession, location: str | None, layout: Layout, table: str | None = None):
         self._spark = spark
         self._layout = layout
         self._folder = Folder(spark, location or new_location(spark, layout.name))
+        self._name = None if table is None else CatalogName(spark, table)
 
     @classmethod
-    def within(cls, spark: SparkSession, folder: str, layout: Layout) -> "Publication":
+    def within(cls, spark: SparkSession, folder: str, layout: Layout, table: str | None = None) -> "Publication":
         """The publication `<folder>/<its name>`."""
-        return cls(spark, f"{folder}/{layout.name}", layout)
+        return cls(spark, f"{folder}/{layout.name}", layout, table)
 
-    def read(self) -> DataFrame:
-        """The current rows, or the ones before them if a job stopped between its two renames."""
+    def current(self) -> Edition:
+        """The current edition, or the one before it if a job stopped while it was making another one current."""
+        if number := self._last_named():
+            return self._edition(f"_editions/{number}")
         name = CURRENT if self._folder.exists(CURRENT) else self._folder.last("_superseded/*")
         if name is None:
             raise FileNotFoundError(f"{self._layout.name} has not been published at {self._folder.location}")
-        return self._read(name)
+        return self._edition(name)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.current().read()
+
+    def superseded_folders(self) -> list[str]:
+        """The editions before the current one, which are the operator's to expire."""
+        older = [name for name in self._folder.glob("_editions/*") if name < f"_editions/{self._last_named()}"]
+        locations, current = map(self._folder.path_of, [*self._folder.glob("_superseded/*"), *older]), self.current()
+        return [location for location in locations if location != current.location]
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Publish the rows in place of the current ones, and return them as stored."""
+        number, previous = f"{time.time_ns():020d}", self._last_named()
+        if self._name:
+            number = max(number, f"{int(previous or 0) + 1:020d}")
+            edition = self._write(df, f"_editions/{number}")
+            self._name.switch_to(number, edition.location, self._layout)
+            self._folder.create(f"_published/{number}", b"")
+            self._name.forget_before(previous)
+            self._retire_path(number)
+            return edition.read()
+        if previous:
+            raise ValueError(f"{self._folder.location} is published under a name in the catalog, so give that table")
         draft = f"_drafts/{uuid.uuid4().hex}"
+        self._write(df, draft)
+        self._retire_path(number)
+        self._folder.rename(draft, CURRENT)
+        return self._edition(CURRENT).read()
+
+    def _write(self, df: DataFrame, name: str) -> Edition:
+        edition = self._edition(name)
+        if self._folder.exists(name):
+            raise FileExistsError(edition.location)
         try:
-            self._layout.write(df, self._folder.path_of(draft))
+            self._layout.write(df, edition.location)
             if self._layout.key:
-                self._layout.check_key(self._read(draft))
+                self._layout.check_key(edition.read())
         except Exception:
-            self._folder.remove(draft)
+            self._folder.remove(name)
             raise
+        return edition
+
+    def _retire_path(self, number: str) -> None:
         if self._folder.exists(CURRENT):
-            self._folder.rename(CURRENT, f"_superseded/{time.time_ns():020d}")
-        self._folder.rename(draft, CURRENT)
-        return self._read(CURRENT)
+            self._folder.rename(CURRENT, f"_superseded/{number}")
+
+    def _last_named(self) -> str:
+        """The number of the last edition that was published by name, or an empty text."""
+        return (self._folder.last("_published/*[0-9]") or "").rpartition("/")[2]
 
-    def _read(self, name: str) -> DataFrame:
-        return self._layout.read(self._spark, self._folder.path_of(name), [self._folder.path_of(name)])
+    def _edition(self, name: str) -> Edition:
+        return Edition(self._spark, self._folder.path_of(name), self._layout)
