@@ -1,11 +1,12 @@
 """Market makers' resting orders, kept current from the order-level feed."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import PRICE, SIZE, total
+from tidebook.functions.labels import among
 from tidebook.operators.feeds import SIDES
 from tidebook.operators.orders import ORDER, is_resting, last_rows, with_snapshot_time
 from tidebook.plans.joins import broadcast_if_small
@@ -22,12 +23,18 @@ _ROW = f"""
 """
 
 # The last row of each resting order. A row is stored with `orders` 1 when it comes to rest and -1 when it leaves.
-ORDERS = Layout("maker_orders", f"{_ROW}, orders bigint", partition_by=_BOOK, fold=sum_of_changes("orders"))
+ORDERS = Layout(
+    "maker_orders", f"{_ROW}, orders bigint", partition_by=_BOOK, sort_by=("order_id",), fold=sum_of_changes("orders")
+)
 
 # The removals since each symbol's last snapshot, so that a late row cannot revive an order, and that snapshot's time.
 REMOVALS = Layout("maker_removals", _ROW, partition_by=_BOOK, sort_by=("ts",))
 SNAPSHOTS = Layout("maker_snapshots", "symbol string, micros bigint")
 
+# Up to this many order ids of a batch are handed to the scans, which then skip the pages without them. More ids would
+# touch most pages anyway. The result is the same.
+MAX_SOUGHT_ORDERS = 1024
+
 MAKER_DEPTH = Layout(
     "maker_depth",
     "symbol string not null, account string, orders bigint, bids decimal(38,14), asks decimal(38,14)",
@@ -43,7 +50,7 @@ def stream_maker_depth(
     """Keep each maker's number of orders and quoted value current in `<output>/maker_depth`.
 
     Rows may land in any order, and orders carry over from day to day. A micro-batch writes only the orders and the
-    accounts that it changes. Of a symbol's removals it reads only those since its own oldest row of that symbol.
+    accounts that it changes. It looks its orders up by id, and reads a whole symbol only if it has a snapshot of it.
     """
     run = StreamRun(spark, data_dir, output, progress, pace)
     orders, removals, snapshots, depth = map(run.table, (ORDERS, REMOVALS, SNAPSHOTS, MAKER_DEPTH))
@@ -58,20 +65,18 @@ def stream_maker_depth(
         cleared = [symbol for symbol, _, snapshot_rows in spans if snapshot_rows]
         if cleared:
             _note_snapshots(snapshots, new)
-        is_after_snapshot = _is_after_snapshot(snapshots)
 
-        touched, is_cleared = broadcast_if_small(new.select(*_ORDER_KEY)), F.col("symbol").isin(cleared)
-        stored = orders.read(zip(oldest)).drop("orders")
-        before = stored.where(~is_cleared).join(touched, _ORDER_KEY, "left_semi").unionByName(stored.where(is_cleared))
-        removed = _removals_since(removals, oldest).join(touched, _ORDER_KEY, "left_semi")
+        touched, since = _lookup_of(new), F.timestamp_micros(F.lit(min(oldest.values(), default=0)))
+        before = touched(orders.read(zip(oldest.keys() - cleared))).unionByName(orders.read(zip(cleared))).drop("orders")
+        removed = touched(removals.read(zip(oldest)).where(F.col("ts") >= since))
         known = new.unionByName(before.unionByName(removed), allowMissingColumns=True)
-        after = last_rows(known, _BOOK).drop("snapshot_ts").where(is_after_snapshot & is_resting())
+        after = _after_snapshots(last_rows(known, _BOOK).drop("snapshot_ts").where(is_resting()), snapshots)
         signed = after.withColumn("orders", F.lit(1)).unionByName(before.withColumn("orders", F.lit(-1)))
         changes = staged(ORDERS.fold(signed))
 
         depth.append(_quoted_value(changes), batch)
         remembered = new.where("price = 0").drop("snapshot_ts").unionByName(removals.read(zip(cleared)))
-        removals.append(remembered.where(is_after_snapshot), batch, replacing=zip(cleared))
+        removals.append(_after_snapshots(remembered, snapshots), batch, replacing=zip(cleared))
         orders.append(changes, batch)
 
     run.for_each_batch(MAKER_DEPTH.name, run.source("order_deltas"), apply)
@@ -83,21 +88,18 @@ def _note_snapshots(snapshots: Table, rows: DataFrame) -> None:
     snapshots.replace(times.dropna().groupBy("symbol").agg(F.max("micros").alias("micros")))
 
 
-def _is_after_snapshot(snapshots: Table) -> Column:
-    """Whether no snapshot of a row's symbol is later than the row."""
-    is_cleared = F.lit(False)
-    for symbol, micros in snapshots.read().collect():
-        is_cleared |= (F.col("symbol") == symbol) & (F.unix_micros("ts") < micros)
-    return ~is_cleared
+def _after_snapshots(rows: DataFrame, snapshots: Table) -> DataFrame:
+    """The rows that are not older than their symbol's last snapshot."""
+    dated = rows.join(broadcast_if_small(snapshots.read()), "symbol", "left")
+    return dated.where("micros IS NULL OR unix_micros(ts) >= micros").drop("micros")
 
 
-def _removals_since(removals: Table, starts: Mapping[str, int]) -> DataFrame:
-    """Each symbol has its own scan, which skips the files that end before that symbol's start."""
-    recent = removals.read([])
-    for symbol, micros in starts.items():
-        if removals.folders([(symbol,)]):
-            recent = recent.union(removals.read([(symbol,)]).where(F.col("ts") >= F.timestamp_micros(F.lit(micros))))
-    return recent
+def _lookup_of(new: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the stored rows of these orders."""
+    ids = [order_id for (order_id,) in new.select("order_id").take(MAX_SOUGHT_ORDERS + 1)]
+    may_match = among("order_id", ids if len(ids) <= MAX_SOUGHT_ORDERS else None)
+    keys = broadcast_if_small(new.select(*_ORDER_KEY))
+    return lambda stored: stored.where(may_match).join(keys, _ORDER_KEY, "left_semi")
 
 
 def _quoted_value(changes: DataFrame) -> DataFrame:
