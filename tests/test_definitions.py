@@ -97,8 +97,9 @@ def rough_dir(spark, data_dir, tmp_path_factory) -> str:
 @pytest.mark.parametrize(
     "name",
     """
-    balance_ranking cohort_retention cost_of_trade depth_history hourly_candles linked_account_groups
-    liquidator_ranking maker_league referral_downlines referrer_statement refresh_funding_rates resting_orders
+    asset_overview balance_ranking cohort_retention cost_of_trade depth_history funding_payments hourly_candles
+    linked_account_groups liquidator_ranking maker_league maker_markouts
+    referral_downlines referrer_statement refresh_funding_rates resting_orders
     self_trade_volume stream_daily_account_volume stream_maker_depth trade_legs volume_by_referrer worst_performers
     """.split(),
 )

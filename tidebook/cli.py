@@ -29,6 +29,10 @@ _HELP = {
     "published": "answer from the tables published in this folder, not from the raw ones",
     "archive": "the output folder of the archiving streams",
     "delta_log": "the output folder of order_deltas_from_archive",
+    "index": "the output folder of stream_book_index, from which to replay only the period",
+    "sources": "the folders into which messages land, each as <folder> or <venue>=<folder>, in place of the raw table",
+    "table": "publish under this name in Spark's catalog, where readers never find it absent",
+    "horizons": "minutes after a fill",
     **dict.fromkeys(("symbols", "markets", "instruments", "assets", "referrers", "accounts"), "only these"),
     "as_of": "the reporting time, in UTC unless it names a zone",
     "start": "the start of the period",
