@@ -62,3 +62,10 @@ def component_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
             roots = roots[roots]
         ends = roots[ends]
     return roots
+
+
+def unit_rows(vectors: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows of length 1, in double precision. Scaling first avoids overflow."""
+    rows = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.sqrt(np.einsum("rd,rd->r", rows, rows))[:, None]

@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 import tidebook
 from tidebook.files import Folder
 from tidebook.llm.texts import chunks
+from tidebook.plans.ranking import rank_within
 from tidebook.plans.scans import estimated_bytes
 from tidebook.plans.staging import new_location
 
 Batches = Iterator[pa.RecordBatch]
+Columns = tuple[np.ndarray, ...]
+
+ROWS_PER_BATCH = 2**16
 
 # Spark gives a scan no more than one task for this many bytes.
 MIN_SPLIT_BYTES = 4 * 2**20
@@ -57,6 +61,24 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: s
     return df.mapInArrow(function, schema)
 
 
+def map_columns(df: DataFrame, function: Callable[[Batches], Iterator[Columns]], schema: str) -> DataFrame:
+    """Run a function that yields the columns of a few rows at a time, and gather them into batches."""
+    names = [field.split()[0] for field in schema.split(",")]
+
+    def gather(batches: Batches) -> Batches:
+        held, size = [], 0
+        for columns in function(batches):
+            held.append(columns)
+            size += len(columns[0]) + 1
+            if size >= ROWS_PER_BATCH:
+                yield pa.record_batch(list(map(np.concatenate, zip(*held))), names)
+                held, size = [], 0
+        if held:
+            yield pa.record_batch(list(map(np.concatenate, zip(*held))), names)
+
+    return map_batches(df, gather, schema)
+
+
 def map_texts(
     spark: SparkSession, function: Callable[..., pa.Array], returns: str, text: Column, *others: Column | str
 ) -> Column:
@@ -78,6 +100,11 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
 
 
+def valid_text() -> Column:
+    """The column `text`, empty for null, with a replacement character for each byte that is not UTF-8."""
+    return F.make_valid_utf8(text_bytes().cast("string")).alias("text")
+
+
 def on_all_cores(df: DataFrame) -> DataFrame:
     """Deal out an input that is too small for its scan to give every core a task. A larger one is not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -111,18 +138,28 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, column: str, rows: int) -> DataFrame:
-    """The rows whose positive count reaches a bar, which a histogram sets so that at most `rows` pass."""
+    """So many `rows` with the highest positive counts, ties by the other columns.
+
+    A histogram finds the narrow band of counts in which the cut lies, and only that band is sorted.
+    """
     level = F.floor(F.log2(column) * 16)
     passed = 0
     for bar, size in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if passed + size > rows:
+            band = counts.where(level == bar).withColumn("band", level)
+            ranked = rank_within(band, ["band"], [F.desc(column), *counts.drop(column).columns])
+            return counts.where(level > bar).union(ranked.where(F.col("place") <= rows - passed).select(*counts.columns))
         passed += size
-        if passed > rows:
-            return counts.where(level > bar)
     return counts
 
 
-def sum_over_tasks(df: DataFrame, function: Callable[[Batches], Iterable[np.ndarray]], size: int) -> np.ndarray:
-    """Add up the vectors of one size that a function yields in every task, in a tree so that few meet at a time."""
+def sum_over_tasks(
+    df: DataFrame, function: Callable[[Batches], Iterable[np.ndarray]], size: int, tasks: int | None = None
+) -> np.ndarray:
+    """Add up the vectors of one size that a function yields in every task, in a tree so that few meet at a time.
+
+    Rows that are shuffled should come with their number of `tasks`, since finding it out would run the shuffle.
+    """
 
     def total(vectors: Iterable[np.ndarray]) -> Batches:
         if np.ndim(summed := sum(vectors)):
@@ -132,7 +169,7 @@ def sum_over_tasks(df: DataFrame, function: Callable[[Batches], Iterable[np.ndar
         return (np.frombuffer(value.as_buffer(), np.float32) for batch in batches for value in batch["vector"])
 
     partial = map_batches(df, lambda batches: total(function(batches)), "vector binary")
-    tasks = df.rdd.getNumPartitions()
+    tasks = tasks or df.rdd.getNumPartitions()
     while tasks > FAN_IN:
         tasks = -(-tasks // FAN_IN)
         dealt = partial.withColumn("task", F.spark_partition_id() % tasks).repartitionById(tasks, "task")

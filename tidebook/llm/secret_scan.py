@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.frames import hide_others, map_texts, on_all_cores, reveal, text_bytes
+from tidebook.llm.frames import hide_others, map_texts, on_all_cores, reveal, valid_text
 from tidebook.llm.novelty import IdentifierDictionary
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -73,7 +73,7 @@ def fit_identifier_dictionary(documents: DataFrame, words: int = 1024) -> Identi
 
     All whole texts are counted, repeated ones each time. Without any identifier it has only the built-in words.
     """
-    texts = on_all_cores(documents.select(_valid_text()))
+    texts = on_all_cores(documents.select(valid_text()))
     identifiers = F.array_join(F.array_distinct(F.regexp_extract_all("text", F.lit(_IDENTIFIER), 0)), " ")
     parts = F.transform(F.regexp_extract_all(identifiers, F.lit(_IDENTIFIER_WORD), 0), lambda part: F.lower(part))
     counts = texts.select(F.explode_outer(F.array_distinct(parts)).alias("word")).dropna().groupBy("word").count()
@@ -96,7 +96,7 @@ def scan_secrets(documents: DataFrame, dictionary: IdentifierDictionary, scan: S
         return pa.array(find_secrets(texts, dictionary, scan), pa.list_(_SPAN))
 
     returns = "array<struct<kind string, start int, end int, novelty double>>"
-    secrets = map_texts(documents.sparkSession, spans_of, returns, _valid_text())
+    secrets = map_texts(documents.sparkSession, spans_of, returns, valid_text())
     scanned = on_all_cores(hide_others(documents, "text")).withColumn("secrets", secrets)
     return reveal(scanned, documents.columns, secrets=F.col("secrets"))
 
@@ -118,7 +118,7 @@ def redact_secrets(
         found = zip(texts, find_secrets(texts, dictionary, scan))
         return pa.array([masked(text.as_py(), spans) if spans else None for text, spans in found], pa.string())
 
-    changed = map_texts(documents.sparkSession, redacted, "string", _valid_text())
+    changed = map_texts(documents.sparkSession, redacted, "string", valid_text())
     rows = on_all_cores(hide_others(documents, "text")).withColumn("changed", changed)
     return reveal(rows, documents.columns, text=F.coalesce("changed", "text"))
 
@@ -158,7 +158,3 @@ def _surroundings(text: str, start: int, value: str, reach: int) -> str:
     gap = " " * len(value)
     before, after = text[max(start - wider, 0) : start].replace(value, gap), text[end : end + wider].replace(value, gap)
     return after[:reach] + before[max(len(before) - reach, 0) :]
-
-
-def _valid_text() -> Column:
-    return F.make_valid_utf8(text_bytes().cast("string")).alias("text")
