@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpora import VECTORS, around, frame, with_clashing_columns
 from tests.support import AS_IF_LARGE, assert_matches_definition, assert_rows, settings
 from tidebook.llm import top_k
-from tidebook.llm.mtree import Probe, Sphere, best_first, bulk_load
+from tidebook.llm.mtree import Probes, Sphere, best_first, bulk_load
 from tidebook.llm.queries import nearest_embeddings
 
 
@@ -18,6 +18,7 @@ def brute_force(points: np.ndarray, query: int, k: int) -> list[tuple[int, int]]
 
 
 def tree_of(points: np.ndarray, page_size: int):
+    points = points.astype(float)
     sphere = Sphere(points.shape[1], float((points**2).sum(axis=1).max()))
     return bulk_load(np.arange(len(points)), points, sphere, page_size), sphere
 
@@ -27,15 +28,17 @@ def test_a_tree_finds_the_exact_best_with_ties_and_copies(dimensions, spread):
     points = np.random.default_rng(dimensions).integers(1 - spread, spread, (700, dimensions))
     pages, sphere = tree_of(points, page_size=8)
     assert max(len(page.ids) for page in pages) <= 8
-    for query in range(0, 700, 25):
-        assert best_first(pages, Probe(points[query], sphere), 5, excluded=query)[0] == brute_force(points, query, 5)
+    probes, queries = Probes(points[::25].astype(float), sphere, 5), np.arange(0, 700, 25)
+    best_first(pages, probes, excluded=queries)
+    best = (brute_force(points, query, 5) for query in queries)
+    assert probes.hits() == [(row, vec_id, score) for row, hits in enumerate(best) for score, vec_id in hits]
 
 
 def test_bounds_spare_most_scores_on_clustered_vectors():
     rng = np.random.default_rng(0)
     points = (256 * np.concatenate([around(rng, centre, 100, 0.1) for centre in rng.normal(size=(60, 16))])).astype(int)
     pages, sphere = tree_of(points, page_size=32)
-    assert np.mean([best_first(pages, Probe(point, sphere), 5)[1] for point in points[::100]]) < len(points) / 5
+    assert best_first(pages, Probes(points[::100].astype(float), sphere, 5)) / 60 < len(points) / 5
 
 
 def test_a_search_over_many_cells_trees_and_blocks_is_exact(spark, monkeypatch):
@@ -52,13 +55,23 @@ def test_a_search_over_many_cells_trees_and_blocks_is_exact(spark, monkeypatch):
 
 
 def test_odd_vectors_take_no_part_and_short_ones_are_padded(spark):
-    odd = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [3e38, 1.0]]
+    odd = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(0, [1.0, -0.001]), (1, [2.0]), (1, [2.0]), (2, []), (None, [9.0, 0.0]), *enumerate(odd, 3)]
     points = top_k.quantize(with_clashing_columns(frame(spark, VECTORS, rows)))
     found = top_k.search(top_k.build_index(points), points.where("vec_id != 1"), 5)
     assert_rows(found, [(0, 1, 1, 256 * 512), (0, 2, 2, 0), (2, 1, 0, 0), (2, 2, 1, 0)])
 
 
+def test_vectors_of_any_size_are_scored_exactly_and_only_a_returned_overflow_fails(spark):
+    vectors = [[1, 2**-8], [1e7, 0], [0.5, 0], [2.0**40, 0], [2.0**40, 2**-8], [-3e38, 0], [2.0**100, -(2.0**108)]]
+    points = top_k.quantize(frame(spark, VECTORS, enumerate(vectors)))
+    index, query = top_k.build_index(points, tree_size=4, page_size=2), points.where("vec_id = 0")
+    best = [(4, 2**56 + 1), (3, 2**56), (1, 655_360_000_000), (2, 2**15), (6, 0)]
+    assert_rows(top_k.search(index, query, 5), [(0, rank, *hit) for rank, hit in enumerate(best, 1)])
+    with pytest.raises(Exception, match="score of 5 for query 0 does not fit"):
+        top_k.search(index, query, 6).collect()
+
+
 def test_an_empty_index_answers_nothing(spark):
     nothing, one = (top_k.quantize(frame(spark, VECTORS, rows)) for rows in ([], [(0, [1.0])]))
     assert top_k.search(top_k.build_index(nothing), one, 5).count() == 0

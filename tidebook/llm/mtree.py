@@ -1,14 +1,15 @@
 """An M-tree (Ciaccia, Patella and Zezula, 1997) over integer vectors, searched for the highest inner products.
 
 An M-tree needs a metric. One more component lifts all vectors onto a sphere, and a query gets 0 there. Its Euclidean
-distance to a vector then falls as their inner product rises (Bachrach et al., 2014). Scores are exact integers;
-distances serve only to rule entries out, with a margin for rounding.
+distance to a vector then falls as their inner product rises (Bachrach et al., 2014). Distances serve only to rule
+entries out, with a margin for rounding. Components are whole numbers held as doubles, and scores are exact at any size.
 """
 
 import heapq
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,8 @@ import numpy as np
 # A distance's rounding error is far below this share of the lengths involved.
 MARGIN = 1e-6
 
-NO_FLOOR = np.iinfo(np.int64).min
+# Where the product of two vectors' lengths stays below this, doubles hold every partial sum of their score exactly.
+EXACT_IN_DOUBLES = 2.0**52
 
 
 @dataclass(frozen=True)
@@ -31,23 +33,53 @@ class Sphere:
         return np.sqrt(np.maximum(2 * (self.square_radius - self._lift(points) @ self._lift(pivots).T), 0))
 
     def _lift(self, points: np.ndarray) -> np.ndarray:
-        points = points.astype(float)
         return np.column_stack([points, np.sqrt(np.maximum(self.square_radius - (points**2).sum(axis=1), 0))])
 
 
-class Probe:
-    """A query vector, which turns its scores into distances."""
-
-    def __init__(self, vector: np.ndarray, sphere: Sphere):
-        self.vector = vector
-        self._squares = float(vector @ vector) + sphere.square_radius
-
-    def distances(self, scores: np.ndarray | int) -> np.ndarray:
-        return np.sqrt(np.maximum(self._squares - 2.0 * scores, 0))
-
-    def reach(self, floor: int) -> float:
-        """A distance beyond which no vector reaches this score."""
-        return np.inf if floor == NO_FLOOR else self.distances(floor) + MARGIN * self._squares**0.5
+class Probes:
+    """Query vectors, with the k best hits that each has found so far and the score that another must reach."""
+
+    def __init__(self, vectors: np.ndarray, sphere: Sphere, k: int = 0, floors: np.ndarray | None = None):
+        self.vectors = vectors
+        self.floors = np.full(len(vectors), -np.inf) if floors is None else np.nextafter(floors, -np.inf)
+        self.best_scores, self.best_ids = np.full((len(vectors), k), -np.inf), np.zeros((len(vectors), k), np.int64)
+        self._lengths = np.linalg.norm(vectors, axis=1)
+        self._squares = self._lengths**2 + sphere.square_radius
+
+    def scores(self, rows: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The exact scores of some queries with some vectors. Large ones are Python integers."""
+        scores = self.vectors[rows] @ points.T
+        large = np.argwhere(np.outer(self._lengths[rows], np.linalg.norm(points, axis=1)) >= EXACT_IN_DOUBLES)
+        scores = scores.astype(object) if len(large) else scores
+        for row, entry in large:
+            scores[row, entry] = sum(int(x) * int(y) for x, y in zip(self.vectors[rows[row]], points[entry]))
+        return scores
+
+    def distances(self, rows: np.ndarray, points: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(self._squares[rows, None] - 2 * self.vectors[rows] @ points.T, 0))
+
+    def reach(self, rows: np.ndarray) -> np.ndarray:
+        """The distances beyond which no vector reaches these queries' floors."""
+        squares = self._squares[rows]
+        return np.sqrt(np.maximum(squares - 2 * self.floors[rows], 0)) + MARGIN * np.sqrt(squares)
+
+    def offer(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Merge a page's scores into the best hits, ties to the smaller id, and raise the floors."""
+        may_improve = (scores >= self.floors[rows, None]).any(axis=1)
+        rows, scores = rows[may_improve], scores[may_improve]
+        ids = np.column_stack([self.best_ids[rows], np.broadcast_to(ids, scores.shape)])
+        scores, by_id = np.column_stack([self.best_scores[rows], scores]), np.argsort(ids, axis=1)
+        by_score = np.argsort(-np.take_along_axis(scores, by_id, 1), axis=1, kind="stable")
+        best = np.take_along_axis(by_id, by_score[:, : self.best_ids.shape[1]], 1)
+        self.best_scores = self.best_scores.astype(scores.dtype, copy=False)
+        self.best_scores[rows], self.best_ids[rows] = (np.take_along_axis(values, best, 1) for values in (scores, ids))
+        last = np.nextafter(self.best_scores[rows, -1].astype(float), -np.inf)
+        self.floors[rows] = np.maximum(self.floors[rows], last)
+
+    def hits(self) -> list[tuple[int, int, int]]:
+        """The row, id and score of every best hit that reaches its floor, best first for each row."""
+        found = np.nonzero((self.best_scores >= self.floors[:, None]) & (self.best_scores > -np.inf))
+        return list(zip(found[0].tolist(), self.best_ids[found].tolist(), map(int, self.best_scores[found])))
 
 
 class Page(NamedTuple):
@@ -85,31 +117,33 @@ def bulk_load(ids: np.ndarray, points: np.ndarray, sphere: Sphere, page_size: in
     return pages
 
 
-def best_first(
-    pages: Sequence[Page], probe: Probe, k: int, floor: int = NO_FLOOR, excluded: int | None = None
-) -> tuple[list[tuple[int, int]], int]:
-    """The best k (score, id) that reach a floor, ties to the smaller id, and how many scores were computed.
+def best_first(pages: Sequence[Page], probes: Probes, excluded: np.ndarray | None = None) -> int:
+    """Let the probes find their best hits, leaving out one id for each, and return how many scores were computed.
 
-    Pages are visited in the order of the least distance that anything below them can have. An entry is scored only
-    if its stored distance to its parent, against the query's, does not already put it out of reach.
+    Pages are visited in the order of the least distance that anything below them can have. The queries that are still
+    within reach of a page visit it together and share one matrix product. An entry is left out of that if its stored
+    distance to its parent, against the queries', puts it out of reach for all of them. So that sharing costs no query
+    its early floor, each first goes straight to its nearest leaf.
     """
-    best, reach, computed = [], probe.reach(floor), 0
-    frontier = [(0.0, 0, 0.0)]
-    while frontier and frontier[0][0] <= reach:
-        _, number, to_parent = heapq.heappop(frontier)
-        page = pages[number]
-        (entries,) = (np.abs(page.parent_distances - to_parent) <= reach + page.radii).nonzero()
-        scores = page.points[entries] @ probe.vector
-        computed += len(entries)
-        if len(page.children):
-            distances = probe.distances(scores)
-            bounds = distances - page.radii[entries]
-            for child in zip(bounds.tolist(), page.children[entries].tolist(), distances.tolist()):
-                heapq.heappush(frontier, child)
-        elif (is_good := scores >= floor).any():
-            found = zip((-scores[is_good]).tolist(), page.ids[entries[is_good]].tolist())
-            best = sorted([*best, *(hit for hit in found if hit[1] != excluded)])[:k]
-            if len(best) == k:
-                floor = -best[-1][0]
-                reach = probe.reach(floor)
-    return [(-negated, vec_id) for negated, vec_id in best], computed
+    everyone, computed, pushes = np.arange(len(probes.vectors)), 0, count(1)
+    frontier = [(False, 0.0, 0, pages[0], everyone, *np.zeros((2, len(everyone))))]
+    while frontier:
+        is_detour, _, _, page, rows, bounds, to_parent = heapq.heappop(frontier)
+        reach = probes.reach(rows)
+        is_needed = np.abs(page.parent_distances - to_parent[:, None]) <= reach[:, None] + page.radii
+        is_needed &= (bounds <= reach)[:, None]
+        rows, (entries,) = rows[is_needed.any(axis=1)], is_needed.any(axis=0).nonzero()
+        computed += len(rows) * len(entries)
+        if len(rows) and len(page.children):
+            distances = probes.distances(rows, page.points[entries])
+            bounds, nearest = distances - page.radii[entries], distances.argmin(axis=1)
+            for (entry, child), is_later in product(enumerate(page.children[entries]), (False, True)):
+                if (goes := (is_detour | (nearest != entry)) == is_later).any():
+                    visit = (pages[child], rows[goes], bounds[goes, entry], distances[goes, entry])
+                    heapq.heappush(frontier, (is_later, bounds[goes, entry].min(), next(pushes), *visit))
+        elif len(rows):
+            scores = probes.scores(rows, page.points[entries])
+            if excluded is not None:
+                scores[excluded[rows, None] == page.ids[entries]] = -np.inf
+            probes.offer(rows, scores, page.ids[entries])
+    return computed

@@ -5,6 +5,7 @@ subtrees of a bounded size. A query first searches one subtree of its nearest ce
 and it then goes only to the cells whose covering radius brings them within reach of that floor.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidebook.llm.arrays import offsets_of
 from tidebook.llm.frames import Batches, bounded_sample, is_finite, map_batches
-from tidebook.llm.mtree import NO_FLOOR, Page, Probe, Sphere, best_first, bulk_load
+from tidebook.llm.mtree import Page, Probes, Sphere, best_first, bulk_load
 from tidebook.plans.ranking import top_within
 from tidebook.plans.scans import shuffle_partitions
 from tidebook.plans.staging import staged
@@ -25,9 +26,12 @@ MAX_CELLS = 4096
 QUERIES_PER_TASK = 2048
 ROWS_PER_STEP = 256
 
+# A score is null if it does not fit, and `rounded` orders it all the same.
+_HIT = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "rounded": pa.float64()})
+
 PAGE_SCHEMA = (
-    "tree long, page long, ids array<long>, points array<long>, parent_distances array<double>, radii array<double>,"
-    " children array<long>"
+    "tree long, page long, ids array<long>, points array<double>, parent_distances array<double>,"
+    " radii array<double>, children array<long>"
 )
 
 
@@ -50,14 +54,13 @@ class VectorIndex:
 def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """Rows (vec_id, point), with floor(scale * x) for every component x of `embedding`.
 
-    Left out are rows without an id, vectors that are null or hold a null or non-finite component, and vectors so
-    long that their scores would not fit 64 bits. Of rows that share an id, the least point counts. Other columns are
-    not read.
+    Left out are rows without an id, and vectors that are null or hold a null or non-finite component. Of rows that share
+    an id, the least point counts. Other columns are not read.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    square_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite(F.col("embedding")) & (square_length < 2.0**62))
-    point = F.min(F.transform(scaled, lambda x: F.floor(x))).alias("point")
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite(F.col("embedding")))
+    # A double this large is whole already, and may not fit the integer that `floor` returns.
+    point = F.min(F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**52, F.floor(x)).otherwise(x))).alias("point")
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(point)
 
 
@@ -69,9 +72,11 @@ def build_index(points: DataFrame, tree_size: int = 8192, page_size: int = 128)
     if tree_size < 1 or page_size < 2:
         raise ValueError("A tree must hold a vector, and a page two entries")
     context = points.sparkSession.sparkContext
-    square_length = F.aggregate("point", F.lit(0).cast("long"), lambda total, x: total + x * x)
+    square_length = F.aggregate("point", F.lit(0.0), lambda total, x: total + x * x)
     size, dimensions, square_radius = points.select(F.count("*"), F.max(F.size("point")), F.max(square_length)).first()
     sphere = Sphere(dimensions or 0, float(square_radius or 0))
+    if not math.isfinite(4 * sphere.square_radius):
+        raise OverflowError("A vector's squared length does not fit a double")
     sample = bounded_sample(points, "vec_id", min(MAX_CELLS, -(-2 * size // tree_size))).toArrow()
     pivots = context.broadcast(_matrix(sample["point"].combine_chunks(), sphere))
 
@@ -86,7 +91,7 @@ def build_index(points: DataFrame, tree_size: int = 8192, page_size: int = 128)
         fields = {name: [value.ravel() for value in values] for name, values in zip(Page._fields, zip(*pages))}
         return pa.table({"tree": [rows["tree"][0].as_py()] * len(pages), "page": np.arange(len(pages)), **fields})
 
-    schema = "vec_id long, point array<long>, cell long, distance double"
+    schema = "vec_id long, point array<double>, cell long, distance double"
     routed = staged(map_batches(points.select("vec_id", "point"), route, schema))
     trees, radii = np.zeros(len(sample), np.int64), np.zeros(len(sample))
     for cell, count, radius in routed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
@@ -101,17 +106,19 @@ def search(index: VectorIndex, queries: DataFrame, k: int, exclude_own: bool = T
     """Rows (query_id, rank, vec_id, score): the k highest inner products of each row (vec_id, point) of `quantize`.
 
     Ties go to the smaller id, and a query with fewer candidates gets them all. By default the indexed vector with a
-    query's own id is no candidate. An empty index, or no queries, gives no rows.
+    query's own id is no candidate. An empty index, or no queries, gives no rows. Vectors of any size take part, and
+    the search fails only if a score that it has to return does not fit 64 bits.
     """
     if k < 1:
         raise ValueError("k must be positive")
     queries = queries.select(F.col("vec_id").alias("query_id"), "point")
-    near = staged(_visit(index, queries.withColumn("floor", F.lit(NO_FLOOR)), k, exclude_own, is_first=True))
-    floors = near.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-    bounded = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
+    near = staged(_visit(index, queries.withColumn("floor", F.lit(-math.inf)), k, exclude_own, is_first=True))
+    floors = near.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("rounded")).alias("floor"))
+    bounded = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
     hits = near.union(_visit(index, bounded, k, exclude_own, is_first=False))
-    best = top_within(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    best = top_within(hits, ["query_id"], [F.desc("rounded"), F.desc_nulls_first("score"), "vec_id"], k)
+    overflow = F.raise_error(F.format_string("The score of %d for query %d does not fit 64 bits", "vec_id", "query_id"))
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", F.coalesce("score", overflow).alias("score"))
 
 
 def _visit(index: VectorIndex, queries: DataFrame, k: int, exclude_own: bool, is_first: bool) -> DataFrame:
@@ -119,29 +126,33 @@ def _visit(index: VectorIndex, queries: DataFrame, k: int, exclude_own: bool, is
     shared = queries.sparkSession.sparkContext.broadcast(index.root)
     sphere = index.root.sphere
 
+    def probes_of(rows: pa.RecordBatch) -> Probes:
+        return Probes(_matrix(rows["point"], sphere), sphere, k, rows["floor"].to_numpy())
+
     def choose_cells(batches: Batches) -> Batches:
         root = shared.value
         for step in _steps(batches) if len(root.pivots) else ():
-            homes, cells = [], []
-            for point, floor in zip(_matrix(step["point"], sphere), step["floor"].to_pylist()):
-                probe = Probe(point, sphere)
-                distances = probe.distances(root.pivots @ point)
-                homes.append(distances.argmin())
-                cells.append([] if is_first else np.flatnonzero(distances - root.radii <= probe.reach(floor)))
-            step = step.append_column("home", pa.array(homes, pa.int32()))
-            yield step.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
+            probes, rows = probes_of(step), np.arange(len(step))
+            distances = probes.distances(rows, root.pivots)
+            is_near = (distances - root.radii <= probes.reach(rows)[:, None]) & (not is_first)
+            cells = pa.ListArray.from_arrays(offsets_of(is_near.sum(axis=1)), is_near.nonzero()[1].astype(np.int32))
+            yield step.append_column("home", distances.argmin(axis=1).astype(np.int32)).append_column("cells", cells)
 
     def search_tree(block: pa.Table, stored: pa.Table) -> pa.Table:
+        if not len(block):
+            return pa.schema(_HIT).empty_table()
         stored = stored.sort_by("page")
         pages = [Page(*fields) for fields in zip(*(stored[name].to_numpy() for name in Page._fields))]
         pages = [page._replace(points=page.points.reshape(len(page.ids), sphere.dimensions)) for page in pages]
-        points, hits = _matrix(block["point"].combine_chunks(), sphere), []
-        for query_id, point, floor in zip(block["query_id"].to_pylist(), points, block["floor"].to_pylist()):
-            found, _ = best_first(pages, Probe(point, sphere), k, floor, query_id if exclude_own else None)
-            hits += [(query_id, vec_id, score) for score, vec_id in found]
-        return pa.table(list(np.array(hits, np.int64).reshape(-1, 3).T), ["query_id", "vec_id", "score"])
-
-    schema = "query_id long, point array<long>, floor long, home int, cells array<int>"
+        probes, query_ids = probes_of(pa.concat_batches(block.to_batches())), block["query_id"].to_numpy()
+        best_first(pages, probes, query_ids if exclude_own else None)
+        hits = [
+            (query_ids[row], vec_id, score if -(2**63) <= score < 2**63 else None, float(score))
+            for row, vec_id, score in probes.hits()
+        ]
+        return pa.Table.from_struct_array(pa.array(hits, _HIT))
+
+    schema = "query_id long, point array<double>, floor double, home int, cells array<int>"
     routed = staged(map_batches(queries.select("query_id", "point", "floor"), choose_cells, schema))
     offsets, cell = F.lit(index.root.tree_offsets), F.col("cell")
     first = _tree_in(F.col("home"), index.root.tree_offsets, "query_id")
@@ -157,7 +168,7 @@ def _visit(index: VectorIndex, queries: DataFrame, k: int, exclude_own: bool, is
     tasks = shuffle_partitions(visits)
     blocks, copies = (side.drop("blocks").repartition(tasks, "tree", "block") for side in (blocks, copies))
     tiles = blocks.groupBy("tree", "block").cogroup(copies.groupBy("tree", "block"))
-    return tiles.applyInArrow(search_tree, "query_id long, vec_id long, score long")
+    return tiles.applyInArrow(search_tree, "query_id long, vec_id long, score long, rounded double")
 
 
 def _tree_in(cell: Column, tree_offsets: np.ndarray, key: str) -> Column:
@@ -171,8 +182,8 @@ def _steps(batches: Batches) -> Batches:
 
 
 def _matrix(points: pa.Array, sphere: Sphere) -> np.ndarray:
-    """Lists of integers as rows, cut or padded with zeros to the sphere's dimensions."""
+    """Lists of numbers as rows, cut or padded with zeros to the sphere's dimensions."""
     lengths = points.value_lengths().to_numpy()
-    matrix = np.zeros((len(points), max(sphere.dimensions, lengths.max(initial=0))), np.int64)
+    matrix = np.zeros((len(points), max(sphere.dimensions, lengths.max(initial=0))))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = points.flatten().to_numpy()
     return matrix[:, : sphere.dimensions]
