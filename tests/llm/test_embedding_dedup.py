@@ -3,11 +3,17 @@
 import math
 
 import numpy as np
+import pytest
 
 from tests.llm.corpora import VECTORS, around, frame, with_clashing_columns
-from tests.support import assert_rows, rows_of
+from tests.support import arrow_table, assert_rows, rows_of
+from tidebook.llm import balls
 from tidebook.llm.embedding_dedup import group_embeddings
 from tidebook.llm.nn_descent import Descent
+from tidebook.llm.queries import embedding_duplicates
+from tidebook.plans.staging import staged
+
+MEMBERS = "group long, node long, vector array<double>, weight long"
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
@@ -44,16 +50,71 @@ def test_groups_equal_those_of_brute_force_though_lists_saturate_and_neighbourho
     groups = group_embeddings(frame(spark, VECTORS, rows), descent=Descent(dense_links=24, leaf_size=64, tile_size=100))
     assert_rows(groups.members, brute_force(rows))
     listed = rows_of(groups.links)
-    assert groups.recall == 1 and all(a < b and 0.98 <= cosine <= 1 for a, b, cosine in listed)
+    assert groups.audit.recall == 1 and all(a < b and 0.98 <= cosine <= 1 for a, b, cosine in listed)
     assert len(listed) < math.comb(270, 2) / 4
 
 
-def test_descent_repairs_a_poor_start_and_the_audit_shows_it(spark):
-    vectors = frame(spark, VECTORS, clustered_rows(6))
+def test_descent_repairs_a_poor_start_and_an_exhaustive_comparison_ends_a_search_that_falls_short(spark):
+    rows = clustered_rows(6)
     early, late = (
-        group_embeddings(vectors, descent=Descent(trees=2, leaf_size=4, max_rounds=rounds)).recall for rounds in (0, 4)
+        group_embeddings(frame(spark, VECTORS, rows), descent=Descent(trees=2, leaf_size=4, max_rounds=rounds))
+        for rounds in (0, 4)
     )
-    assert early < 0.5 and late > 0.9
+    assert early.audit.descent_recall < 0.5 and late.audit.descent_recall > 0.9 and early.audit.recall == 1
+    assert_rows(early.members, brute_force(rows))
+
+
+@pytest.fixture
+def ball_pairs(monkeypatch) -> list[tuple]:
+    """Every pair of balls that could hold a link: the weights of both, and whether it was counted without comparing."""
+    found, near_pairs = [], balls.near_pairs
+
+    def record(shapes, threshold):
+        pairs = near_pairs(shapes, threshold)
+        found.extend(rows_of(pairs.join(shapes, "ball").select("weight", "other_weight", "is_whole")))
+        return pairs
+
+    monkeypatch.setattr(balls, "near_pairs", record)
+    return found
+
+
+def thin_curve(size: int) -> tuple[np.ndarray, list[int]]:
+    """Vectors along a winding curve, each linked with about a hundred neighbours, and their exact numbers of links."""
+    angles = np.arange(size)[:, None] * np.random.default_rng(7).uniform(0.2, 1.5, 16) * math.acos(0.98) / 50
+    curve = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
+    units = curve / np.linalg.norm(curve.astype(float), axis=1, keepdims=True)
+    return curve, np.concatenate([(part @ units.T >= 0.98).sum(axis=1) - 1 for part in np.split(units, 20)]).tolist()
+
+
+def test_the_job_groups_a_long_thin_cluster_exactly(spark, lake):
+    curve, links = thin_curve(1500)
+    lake.land("embeddings", arrow_table(VECTORS, (dict(vec_id=i, embedding=v, label=0) for i, v in enumerate(curve))))
+    assert_rows(embedding_duplicates(spark, lake.folder), [(i, n, 0, i == 0, 1.0, 1000) for i, n in enumerate(links)])
+
+
+def test_each_vector_of_a_long_thin_cluster_meets_only_a_few_other_balls(spark, ball_pairs):
+    curve, links = thin_curve(12_000)
+    members = staged(frame(spark, MEMBERS, [(0, node, vector, 1) for node, vector in enumerate(curve.tolist())]))
+    assert_rows(balls.count_links(members, 0.98, Descent.tile_size).groupBy("node").sum("degree"), enumerate(links))
+    assert 0 < sum(weight for weight, _, _ in ball_pairs) < 6 * len(curve)
+
+
+def test_a_tight_cluster_is_counted_without_comparing_its_balls(spark, ball_pairs, monkeypatch):
+    monkeypatch.setattr(balls, "CENTRES_PER_TILE", 16)
+    vectors = around(np.random.default_rng(8), np.ones(8), 300, 0.02).tolist() + [[-1.0] * 8] * 40
+    rows = [(7, node, vector, 2) for node, vector in enumerate(vectors)]
+    members = frame(spark, MEMBERS, rows)
+    degrees = balls.count_links(members, 0.98, ball_size=30).groupBy("node").sum("degree")
+    assert_rows(degrees, [(node, 2 * 299 if node < 300 else 2 * 39) for node in range(340)])
+    assert all(is_whole for _, _, is_whole in ball_pairs)
+
+
+@pytest.mark.parametrize("pairs", [0, 20])
+def test_the_audit_probes_until_it_has_links_to_judge_by_and_reports_no_recall_without_any(spark, pairs):
+    vectors = np.random.default_rng(9).normal(size=(600, 32))
+    rows = [(i, vector, 0) for i, vector in enumerate(np.concatenate([vectors, vectors[:pairs] + 0.01]).tolist())]
+    audit = group_embeddings(frame(spark, VECTORS, rows), descent=Descent(probes=20, linked_probes=10)).audit
+    assert (audit.linked_probes >= 10, audit.recall) == ((True, 1.0) if pairs else (False, None))
 
 
 def test_odd_rows_have_defined_results(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.frames import is_finite
-from tidebook.llm.nn_descent import Descent, descend
+from tidebook.llm.nn_descent import Audit, Descent, descend
 from tidebook.plans.joins import lookup_join
 from tidebook.plans.staging import staged, staged_result
 
@@ -20,12 +20,12 @@ class EmbeddingGroups:
 
     `members` has one row (vec_id, n_links, component_id, kept) for each input row. `links` has one row (vec_id,
     other_id, cosine) for each pair of different linked vectors, named by the smallest ids that hold them; pairs
-    inside a large cluster are counted but not listed. `recall` is what the audit against brute force measured.
+    inside a large cluster are counted but not listed. `audit` is what brute force on some rows showed.
     """
 
     members: DataFrame
     links: DataFrame
-    recall: float
+    audit: Audit
 
 
 def group_embeddings(vectors: DataFrame, by: str | None = "label", descent: Descent = Descent()) -> EmbeddingGroups:
@@ -66,7 +66,7 @@ def group_embeddings(vectors: DataFrame, by: str | None = "label", descent: Desc
     others = nodes.selectExpr("node AS neighbour", "least AS other")
     pairs = graph.links.where("node < neighbour").join(nodes, "node").join(others, "neighbour")
     pairs = pairs.selectExpr("least(least, other) AS vec_id", "greatest(least, other) AS other_id", "cosine")
-    return EmbeddingGroups(members, pairs, graph.recall)
+    return EmbeddingGroups(members, pairs, graph.audit)
 
 
 def _linked_vectors(nodes: DataFrame, linked_nodes: DataFrame) -> DataFrame:

@@ -7,15 +7,15 @@ saturate is doubled until it has room again, so no link is ever dropped.
 
 Lists in a large cluster would grow to all its pairs. So two nodes that both have very many links are not listed by
 each other. Both are tied to the smallest node that such links lead to, which keeps them connected, and their links
-are counted exactly at the end.
+are counted exactly at the end (`tidebook.llm.balls`).
 
 The search is approximate, so it is audited: some nodes are compared with all others, and more trees are planted
-while the graph lacks too many of their links.
+while the graph lacks too many of their links. If that has not helped when the rounds run out, all nodes are compared.
 """
 
 import logging
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
 
@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.llm.arrays import component_roots, runs, slices, whole_runs
-from tidebook.llm.frames import Batches, bounded_sample, map_batches
+from tidebook.llm.arrays import component_roots, runs, slices, unit_rows, whole_runs
+from tidebook.llm.balls import count_links
+from tidebook.llm.frames import Batches, Columns, bounded_sample, map_batches, map_columns
 from tidebook.plans.graphs import connected_components
 from tidebook.plans.joins import lookup_join
 from tidebook.plans.ranking import top_within
@@ -34,11 +35,8 @@ from tidebook.plans.staging import staged, staged_result
 
 log = logging.getLogger(__name__)
 
-Columns = tuple[np.ndarray, ...]
-
 EDGE_SCHEMA = "node long, neighbour long, cosine double"
 DEGREE_SCHEMA = "node long, degree long"
-ROWS_PER_BATCH = 2**16
 
 # What stands for the cosine in a list entry that is a tie and not a link. No cosine reaches it.
 TIE = 2.0
@@ -49,9 +47,11 @@ class Descent:
     """How the graph is searched.
 
     A list starts with room for `neighbours`, and nodes with `dense_links` links are tied. A forest has `trees` trees
-    with leaves of `leaf_size` nodes. A neighbourhood beyond `tile_size` is compared in tiles. The audit takes `probes`
-    nodes, chosen by hash, and wants `min_recall` of their links. The search ends when a round adds no link and the
-    audit is met, or after `max_rounds`.
+    with leaves of `leaf_size` nodes. A neighbourhood beyond `tile_size` is compared in tiles.
+
+    The audit takes `probes` nodes, chosen by hash, and more of them, up to `max_probes`, until `linked_probes` have a
+    link. It wants `min_recall` of their links. The search ends when a round adds no link, or `max_rounds` have passed,
+    and the audit is met. If it is not met by then, an exhaustive comparison completes the graph.
     """
 
     threshold: float = 0.98
@@ -61,22 +61,36 @@ class Descent:
     leaf_size: int = 128
     tile_size: int = 512
     probes: int = 1000
+    max_probes: int = 16_000
+    linked_probes: int = 100
     min_recall: float = 0.99
     max_rounds: int = 12
 
 
+@dataclass(frozen=True)
+class Audit:
+    """What the comparison of some nodes with all others showed.
+
+    `recall` is the mean share of a probe's true degree that the graph has, over the `linked_probes` that have a link.
+    Without any it is unknown. `descent_recall` is the same before any exhaustive comparison.
+    """
+
+    linked_probes: int
+    recall: float | None
+    descent_recall: float | None
+
+
 @dataclass(frozen=True)
 class SimilarityGraph:
     """What the search found.
 
     `linked` has a row (node, component, degree) for every node with a link, where the degree sums the weights of the
-    nodes that it is linked with. `links` has the listed links (node, neighbour, cosine), in both directions. `recall`
-    is the mean share of a probe's true degree that was found.
+    nodes that it is linked with. `links` has the listed links (node, neighbour, cosine), in both directions.
     """
 
     linked: DataFrame
     links: DataFrame
-    recall: float
+    audit: Audit
 
 
 def descend(nodes: DataFrame, descent: Descent = Descent()) -> SimilarityGraph:
@@ -88,20 +102,27 @@ def descend(nodes: DataFrame, descent: Descent = Descent()) -> SimilarityGraph:
     def improved(lists: DataFrame | None, propose: Callable[[], DataFrame]) -> DataFrame:
         return staged_result(nodes.sparkSession, lambda: _merged(lists, propose(), descent))
 
-    expected = staged(_probe_degrees(nodes, descent))
+    def audited(lists: DataFrame) -> SimilarityGraph:
+        links = lists.where(F.col("cosine") >= descent.threshold)
+        linked = staged_result(nodes.sparkSession, partial(_linked_nodes, nodes, links, descent))
+        recall = _recall(linked, expected)
+        return SimilarityGraph(linked, links.where(F.col("cosine") < TIE).drop("is_new"), Audit(probes, recall, recall))
+
+    expected, probes = _expected_degrees(nodes, descent)
     lists = improved(None, partial(_forest, nodes, descent, seed=0))
     for rounds in count():
-        links = lists.where(F.col("cosine") >= descent.threshold)
-        is_last, has_settled = rounds >= descent.max_rounds, rounds > 0 and links.where("is_new").isEmpty()
-        if not (is_last or has_settled):
+        has_settled = rounds > 0 and lists.where((F.col("cosine") >= descent.threshold) & F.col("is_new")).isEmpty()
+        if rounds < descent.max_rounds and not has_settled:
             lists = improved(lists, partial(_local_join, nodes, lists, descent))
             continue
-        linked = staged_result(nodes.sparkSession, partial(_linked_nodes, nodes, links, descent))
-        recall = _recall(linked, expected)
-        is_met = recall >= descent.min_recall
-        log.log(logging.INFO if is_met else logging.WARNING, "Recall after %d rounds: %.4f", rounds, recall)
-        if is_met or is_last:
-            return SimilarityGraph(linked, links.where(F.col("cosine") < TIE).drop("is_new"), recall)
+        graph = audited(lists)
+        log.info("After %d rounds: %s", rounds, graph.audit)
+        if graph.audit.recall >= descent.min_recall if probes else has_settled:
+            return graph
+        if rounds >= descent.max_rounds:
+            log.warning("The descent has not met its audit in %d rounds, so all nodes are compared", rounds)
+            exact = audited(improved(lists, partial(_all_links, nodes, descent)))
+            return replace(exact, audit=replace(exact.audit, descent_recall=graph.audit.recall))
         lists = improved(lists, partial(_forest, nodes, descent, seed=rounds))
 
 
@@ -116,7 +137,7 @@ def _forest(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
             lengths = batch["vector"].value_lengths().to_numpy()
             for length in np.unique(lengths):
                 rows = batch.filter(lengths == length)
-                units = _units(rows["vector"])
+                units = unit_rows(rows["vector"])
                 for tree in range(descent.trees):
                     sides = units @ np.random.default_rng([seed, tree]).normal(size=(length, 64)) > 0
                     path = np.packbits(sides, axis=1).view(">i8").ravel().astype(np.int64)
@@ -125,14 +146,14 @@ def _forest(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
     def compare_leaves(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for run in slices(runs(batch["tree"].to_numpy(), batch["block"].to_numpy())):
-                ids, units = batch["node"][run].to_numpy(), _units(batch["vector"][run])
+                ids, units = batch["node"][run].to_numpy(), unit_rows(batch["vector"][run])
                 for leaf in np.array_split(np.arange(len(ids)), -(-len(ids) // descent.leaf_size)):
                     floors, is_dense = np.full(len(leaf), -np.inf), np.zeros(len(leaf), bool)
                     yield from _proposals(ids[leaf], _cosines(units[leaf], leaf), floors, is_dense, descent)
 
     planted = map_batches(nodes, paths, f"{nodes.schema.toDDL()}, tree long, path long")
     order = ["tree", "block", "path", "node"]
-    return _gathered(planted.repartitionByRange(*order).sortWithinPartitions(*order), compare_leaves, EDGE_SCHEMA)
+    return map_columns(planted.repartitionByRange(*order).sortWithinPartitions(*order), compare_leaves, EDGE_SCHEMA)
 
 
 def _local_join(nodes: DataFrame, lists: DataFrame, descent: Descent) -> DataFrame:
@@ -156,7 +177,17 @@ def _local_join(nodes: DataFrame, lists: DataFrame, descent: Descent) -> DataFra
         ids, floors, is_dense = (tile[name].to_numpy(zero_copy_only=False) for name in ("node", "floor", "is_dense"))
         return _proposals(ids, cosines, floors, is_dense, descent)
 
-    return _within_groups(members, nodes.join(summaries.drop("group"), "node"), descent, propose, EDGE_SCHEMA)
+    return _within_groups(members, nodes.join(summaries.drop("group"), "node"), descent, propose)
+
+
+def _all_links(nodes: DataFrame, descent: Descent) -> DataFrame:
+    """Proposals for every link, from comparing each whole block in tiles."""
+
+    def propose(tile: pa.RecordBatch, cosines: np.ndarray) -> Iterator[Columns]:
+        return _proposals(tile["node"].to_numpy(), cosines, np.full(len(tile), np.inf), np.zeros(len(tile), bool), descent)
+
+    members = nodes.selectExpr("block AS group", "node", "true AS is_new")
+    return _within_groups(members, nodes, descent, propose)
 
 
 def _within_groups(
@@ -164,9 +195,8 @@ def _within_groups(
     nodes: DataFrame,
     descent: Descent,
     use: Callable[[pa.RecordBatch, np.ndarray], Iterator[Columns]],
-    schema: str,
 ) -> DataFrame:
-    """Hand the cosines within each group of `members` (group, node, is_new) that has a new one to a function.
+    """Hand the cosines within each group of `members` (group, node, is_new) that has a new one to a proposer.
 
     A large group is dealt into parts. A tile pairs two parts, or one with itself, and any task can take any tile.
     """
@@ -186,10 +216,10 @@ def _within_groups(
         for batch in whole_runs(batches, "tile"):
             for rows in slices(runs(batch["tile"].to_numpy(), batch["block"].to_numpy())):
                 tile = batch[rows]
-                yield from use(tile, _cosines(_units(tile["vector"]), tile["side"].to_numpy()))
+                yield from use(tile, _cosines(unit_rows(tile["vector"]), tile["side"].to_numpy()))
 
     tiles = tiled.repartition(shuffle_partitions(tiled), "tile").sortWithinPartitions("tile", "block", "node")
-    return _gathered(tiles, compare_tiles, schema)
+    return map_columns(tiles, compare_tiles, EDGE_SCHEMA)
 
 
 def _proposals(
@@ -236,16 +266,15 @@ def _best(edges: DataFrame, descent: Descent) -> DataFrame:
 
 
 def _linked_nodes(nodes: DataFrame, links: DataFrame, descent: Descent) -> DataFrame:
-    """Rows (node, component, degree). The tied nodes of a component are compared in tiles, which return only counts."""
+    """Rows (node, component, degree). The links among the tied nodes of a component are counted, not listed."""
     components = connected_components(links.where("node > neighbour").selectExpr("node AS src", "neighbour AS dst"))
     tied = links.where(F.col("cosine") == TIE).select("node", F.lit(True).alias("is_tied")).distinct()
     known = staged(components.join(nodes.select("node", "weight"), "node").join(tied, "node", "left"))
 
-    def count_links(tile: pa.RecordBatch, cosines: np.ndarray) -> Iterator[Columns]:
-        yield tile["node"].to_numpy(), (cosines >= descent.threshold) @ tile["weight"].to_numpy()
-
-    members = known.where("is_tied").selectExpr("component AS group", "node", "true AS is_new")
-    counted = _within_groups(members, nodes, descent, count_links, DEGREE_SCHEMA)
+    members = known.where("is_tied").selectExpr("component AS group", "node").join(nodes.drop("block"), "node")
+    counted = nodes.selectExpr("node", "weight AS degree").limit(0)
+    if not tied.isEmpty():
+        counted = count_links(staged(members), descent.threshold, descent.tile_size)
     listed = links.where(F.col("cosine") < TIE).join(known.withColumnRenamed("node", "neighbour"), "neighbour")
     listed = listed.selectExpr("node", "if(is_tied, 0, weight) AS degree", "if(is_tied, weight, 0) AS to_tied")
     sums = listed.unionByName(counted, allowMissingColumns=True).groupBy("node").sum("degree", "to_tied")
@@ -253,11 +282,21 @@ def _linked_nodes(nodes: DataFrame, links: DataFrame, descent: Descent) -> DataF
     return degrees.selectExpr("node", "component", "if(is_tied, degree, degree + to_tied) AS degree")
 
 
-def _probe_degrees(nodes: DataFrame, descent: Descent) -> DataFrame:
+def _expected_degrees(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, int]:
+    """`_probe_degrees` of a sample that holds enough links to judge by, if any allowed one does, and their number."""
+    size, limit = descent.probes, min(descent.max_probes, nodes.count())
+    while True:
+        expected = staged(_probe_degrees(nodes, size, descent))
+        if (linked := expected.count()) >= descent.linked_probes or size >= limit:
+            return expected, linked
+        size = min(4 * size, limit)
+
+
+def _probe_degrees(nodes: DataFrame, size: int, descent: Descent) -> DataFrame:
     """The `true_degree` of the probes that have links, by comparing them with every node of their blocks."""
-    sample = bounded_sample(nodes, "vector", descent.probes).toArrow().sort_by("block")
+    sample = bounded_sample(nodes, "vector", size).toArrow().sort_by("block")
     blocks, vectors = sample["block"].to_numpy(), sample["vector"].combine_chunks()
-    probes = {blocks[run.start]: (sample["node"][run].to_numpy(), _units(vectors[run])) for run in slices(runs(blocks))}
+    probes = {blocks[run.start]: (sample["node"][run].to_numpy(), unit_rows(vectors[run])) for run in slices(runs(blocks))}
     shared = nodes.sparkSession.sparkContext.broadcast(probes)
 
     def compare(batches: Batches) -> Iterator[Columns]:
@@ -266,45 +305,20 @@ def _probe_degrees(nodes: DataFrame, descent: Descent) -> DataFrame:
             for run in slices(runs(batch["block"].to_numpy(), np.arange(len(batch)) // descent.tile_size)):
                 if own := shared.value.get(batch["block"][run.start].as_py()):
                     (probe_ids, units), ids = own, batch["node"][run].to_numpy()
-                    is_link = units @ _units(batch["vector"][run]).T >= descent.threshold
+                    is_link = units @ unit_rows(batch["vector"][run]).T >= descent.threshold
                     yield probe_ids, (is_link & (probe_ids[:, None] != ids)) @ batch["weight"][run].to_numpy()
 
-    degrees = _gathered(nodes, compare, DEGREE_SCHEMA).where("degree > 0")
+    degrees = map_columns(nodes, compare, DEGREE_SCHEMA).where("degree > 0")
     return degrees.groupBy("node").agg(F.sum("degree").alias("true_degree"))
 
 
-def _recall(linked: DataFrame, expected: DataFrame) -> float:
-    """Every probe with links counts alike, so one large cluster cannot hide many missed pairs. 1 if none has any."""
+def _recall(linked: DataFrame, expected: DataFrame) -> float | None:
+    """Every probe with links counts alike, so one large cluster cannot hide many missed pairs."""
     if not (probes := expected.count()):
-        return 1.0
+        return None
     return (linked.join(expected, "node").selectExpr("sum(least(degree / true_degree, 1))").first()[0] or 0) / probes
 
 
-def _gathered(df: DataFrame, function: Callable[[Batches], Iterator[Columns]], schema: str) -> DataFrame:
-    """Run a function that yields the columns of a few rows at a time, and gather them into batches."""
-    names = [field.split()[0] for field in schema.split(",")]
-
-    def gather(batches: Batches) -> Batches:
-        held, size = [], 0
-        for columns in function(batches):
-            held.append(columns)
-            size += len(columns[0]) + 1
-            if size >= ROWS_PER_BATCH:
-                yield pa.record_batch(list(map(np.concatenate, zip(*held))), names)
-                held, size = [], 0
-        if held:
-            yield pa.record_batch(list(map(np.concatenate, zip(*held))), names)
-
-    return map_batches(df, gather, schema)
-
-
-def _units(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length as rows of length 1, in double precision. Scaling first avoids overflow."""
-    rows = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.sqrt(np.einsum("rd,rd->r", rows, rows))[:, None]
-
-
 def _cosines(units: np.ndarray, sides: np.ndarray) -> np.ndarray:
     """The cosines of all rows on different sides, exactly symmetric. Other pairs get minus infinity."""
     cosines = units @ units.T
