@@ -19,6 +19,7 @@ from tests.llm.corpora import (
 )
 from tests.support import AS_IF_LARGE, arrow_table, assert_rows, query, rows_of, settings
 from tidebook.definitions import definition_sql
+from tidebook.llm.frames import most_frequent
 from tidebook.llm.language_model import fit_language_model, score_texts
 from tidebook.llm.log_bilinear import LogBilinear
 from tidebook.llm.queries import language_model_scores
@@ -37,6 +38,46 @@ def test_a_trained_network_learns_the_order_of_tokens_and_stays_normalised():
         assert np.exp(network.log_probabilities(np.tile(context, (size, 1)), np.arange(size))).sum() == pytest.approx(1)
 
 
+def test_scores_match_a_plain_softmax_token_by_token(spark):
+    rng = random.Random(4)
+    training = [prose(rng, 20, 12) + " " + prose(rng, 3, 90) for _ in range(200)]
+    model, texts = fit_language_model(documents(spark, training), vocabulary=20), [*training[:5], "W1 unseen w2", ""]
+    network, counts = model.network, {bytes(token).decode(): count for token, count in model.counts.collect()}
+    numbers = {token.decode(): number for number, token in enumerate(model.head.values[:20].to_pylist())}
+    inputs, outputs, class_vectors, positions = np.split(network.parameters.astype(float), [21, 42, -3 * 16])
+    classes = np.repeat(np.arange(len(class_vectors)), np.diff(network.class_offsets))
+    all_rare = 1 + sum(count + 1 for token, count in counts.items() if token not in numbers)
+
+    def probability(before: list[str], token: str) -> float:
+        predicted = np.concatenate([inputs[numbers.get(word, 20)] for word in before[:-4:-1]]) @ positions
+        predicted[0], number = 1, numbers.get(token, 20)
+        of_classes = np.bincount(classes, network.unigrams) * np.exp(class_vectors @ predicted)
+        of_tokens = network.unigrams * np.exp(outputs @ predicted) * (classes == classes[number])
+        share = 1 if token in numbers else (counts.get(token, 0) + 1) / all_rare
+        return of_classes[classes[number]] / of_classes.sum() * of_tokens[number] / of_tokens.sum() * share
+
+    padded = (["", "", "", *text.lower().split(), ""] for text in texts)
+    expected = [sum(math.log10(probability(own[:at], own[at])) for at in range(3, len(own))) for own in padded]
+    assert [row[-1] for row in rows_of(score_texts(documents(spark, texts), model))] == pytest.approx(expected, rel=1e-4)
+
+
+def test_many_averaged_copies_beat_unigrams_and_ignore_the_order_and_files_of_the_rows(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"a{word} b{word}" for word in rng.choices(range(40), k=30)) for _ in range(3000)]
+    training, held_out = texts[100:] + texts[-1:] * 1000, documents(spark, texts[:100])
+    model = fit_language_model(documents(spark, training), copy_tokens=15_000)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37", "spark.sql.shuffle.partitions": "3"}):
+        again = fit_language_model(documents(spark, training[::-1]).repartition(5), copy_tokens=15_000)
+    assert model.total * 0.75 > 10 * 15_000 and np.array_equal(model.network.parameters, again.network.parameters)
+    score, base = score_texts(held_out, model).select(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.8 * base
+
+
+def test_a_tie_at_the_edge_of_the_vocabulary_goes_to_the_smaller_tokens(spark):
+    counts = spark.range(103).selectExpr("id", "CASE id WHEN 101 THEN 9 WHEN 102 THEN 1 ELSE 5 END AS count")
+    assert rows_of(most_frequent(counts, "count", 101).select("id")) == [(i,) for i in (*range(100), 101)]
+
+
 def test_counts_and_unigram_scores_match_their_definition(spark, lake):
     rng = random.Random(2)
     texts = [*ODD_TEXTS * 4, *(prose(rng, 60, 900) for _ in range(80)), prose(rng, 300_000)]

@@ -10,11 +10,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.arrays import ranges
+from tidebook.llm.arrays import ranges, runs, slices, whole_runs
 from tidebook.llm.frames import (
     Batches,
     hide_others,
@@ -40,7 +39,10 @@ MAX_HEAD_TOKEN_BYTES = 64
 # Training takes the documents in rounds that end at these sixteenths. A short first round lets all tasks continue
 # from the same vectors, which is what makes their results fit to be averaged.
 ROUND_ENDS = (1, 4, 16)
-MIN_TOKENS_PER_TASK = 2**20
+
+# A copy of the network learns from about this many tokens at a time. Equal texts go together in lots of this size.
+STEP_TOKENS = 2**17
+LOT_BYTES = 2**16
 
 
 @dataclass(frozen=True)
@@ -66,12 +68,15 @@ def fit_language_model(
     dimensions: int = 16,
     epochs: int = 1,
     head_size: int = 2**20,
+    copy_tokens: int = 2**22,
 ) -> LanguageModel:
     """Count all tokens of all texts, and train the network on every one of them in each epoch.
 
     The network gets vectors for at most `vocabulary` tokens and sees the `context` tokens before the next one. The
     counts of at most `head_size` tokens are broadcast, and the others are joined; that does not change any score.
-    Without documents, every token is unseen and has probability 1.
+    Hashes of the texts deal them out to copies of the network, about `copy_tokens` tokens to each, so the model depends
+    on neither the order of the rows nor their files. Without documents, every token is unseen and has
+    probability 1.
     """
     texts = documents.select(text_bytes())
     partial = map_batches(on_all_cores(texts), _count_tokens, "token binary, count long")
@@ -82,15 +87,17 @@ def fit_language_model(
     head = head.sort_by([("count", "descending"), ("token", "ascending")])
     tokens, head_counts = head["token"].combine_chunks(), head["count"].to_numpy()
 
-    known = most_frequent(short.where("count > 1"), "count", vocabulary).count()
+    known = min(vocabulary, np.count_nonzero(head_counts > 1))
     weights = np.append(head_counts[:known] + 1, total + distinct + 1 - (head_counts[:known] + 1).sum())
     network = LogBilinear.untrained(weights / weights.sum(), context, dimensions)
     lexicon = Lexicon(tokens.take(np.arange(known)))
     for epoch in range(epochs):
-        lot = F.pmod(F.xxhash64(F.lit(epoch), "text"), F.lit(ROUND_ENDS[-1]))
+        draw = F.pmod(F.xxhash64(F.lit(epoch), "text"), F.lit(ROUND_ENDS[-1]))
         for first, end in zip((0, *ROUND_ENDS), ROUND_ENDS):
-            tasks = max(1, total * (end - first) // ROUND_ENDS[-1] // MIN_TOKENS_PER_TASK)
-            network = _train_round(texts.where(lot.between(first, end - 1)).coalesce(tasks), network, lexicon, end)
+            size = total * (end - first) // ROUND_ENDS[-1]
+            copies = size // copy_tokens + 1
+            lots = _dealt(texts.where(draw.between(first, end - 1)), copies, size // copies // STEP_TOKENS + 1, epoch)
+            network = _train_round(lots, copies, network, lexicon, (epoch, end))
     return LanguageModel(network, counts, Lexicon(tokens), head_counts, total, distinct)
 
 
@@ -156,22 +163,35 @@ def _examples(
     return contexts, tokens
 
 
-def _train_round(texts: DataFrame, network: LogBilinear, lexicon: Lexicon, seed: int) -> LogBilinear:
+def _dealt(texts: DataFrame, tasks: int, steps: int, seed: int) -> DataFrame:
+    """Lots (text, repeats, step), in the order of each task's steps. A text with very many copies reaches all tasks."""
+    per_lot = F.expr(f"greatest(1, {LOT_BYTES} div (length(text) + 1))")
+    firsts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, per_lot))
+    lots = texts.groupBy("text").count().withColumn("first", firsts)
+    draw = F.xxhash64("first", "text", F.lit(seed))
+    repeats = F.least(per_lot, F.col("count") - F.col("first")).alias("repeats")
+    lots = lots.select("text", repeats, draw.alias("draw"), F.pmod(draw, F.lit(tasks * steps)).alias("step"))
+    return lots.repartitionById(tasks, (F.col("step") % tasks).cast("int")).sortWithinPartitions("step", "draw")
+
+
+def _train_round(lots: DataFrame, tasks: int, network: LogBilinear, lexicon: Lexicon, seed: tuple) -> LogBilinear:
     """Every task trains a copy on its texts. A task's say in a row's mean is its share of the squared gradients."""
-    shared = texts.sparkSession.sparkContext.broadcast((network, lexicon))
+    shared = lots.sparkSession.sparkContext.broadcast((network, lexicon))
 
     def train(batches: Batches) -> Iterator[np.ndarray]:
         start, words = shared.value
-        own, random = start.copy(), np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for batch in text_chunks(batches):
-            tokens, offsets = _tokenize(batch["text"])
-            own.train(*_examples(words.find(tokens.dictionary), tokens.indices.to_numpy(), offsets, own), random)
+        own = start.copy()
+        for batch in whole_runs(batches, "step"):
+            for step in (batch[rows] for rows in slices(runs(batch["step"].to_numpy()))):
+                tokens, offsets = _tokenize(step["text"].take(np.repeat(np.arange(len(step)), step["repeats"])))
+                random = np.random.default_rng([*seed, step["step"][0].as_py()])
+                own.train(*_examples(words.find(tokens.dictionary), tokens.indices.to_numpy(), offsets, own), random)
         if (gained := own.squares - start.squares).any():
             moves = np.column_stack([np.ones_like(gained), gained, own.parameters - start.parameters])
             yield (gained[:, None] * moves).ravel()
 
     rows, width = network.parameters.shape
-    sums = sum_over_tasks(texts, train, rows * (width + 2)).reshape(rows, -1)
+    sums = sum_over_tasks(lots, train, rows * (width + 2), tasks).reshape(rows, -1)
     shared.destroy()
     means = sums / np.maximum(sums[:, :1], 1e-30)
     return replace(network, parameters=network.parameters + means[:, 2:], squares=network.squares + means[:, 1])
