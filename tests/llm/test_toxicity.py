@@ -1,7 +1,11 @@
 """The FTRL classifier: held-out accuracy, sparsity and odd rows."""
 
+import math
 import random
+from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,8 +19,8 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tidebook.llm import toxicity
-from tidebook.llm.queries import read_table, toxicity_scores
-from tidebook.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tidebook.llm.queries import is_held_out, read_table, toxicity_scores
+from tidebook.llm.toxicity import COORDINATES, Ftrl, ToxicityModel, Windows, drop_toxic, fit_toxicity, score_toxicity
 
 LABELS = "doc_id long, toxic int"
 
@@ -56,3 +60,53 @@ def test_held_out_documents_are_classified_well(spark, large_data_dir):
     judged = scores.join(read_table(spark, large_data_dir, "labels"), "doc_id")
     caught, flagged, toxic = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
     assert caught / flagged > 0.9 and caught / toxic > 0.88
+
+
+def test_a_toxic_passage_is_caught_in_a_long_text_and_long_clean_texts_stay(spark, large_data_dir):
+    docs, labels = (read_table(spark, large_data_dir, name) for name in ("documents", "labels"))
+    model, rng = fit_toxicity(docs, labels.where(~is_held_out(4))), random.Random(6)
+    held_out = sorted(docs.join(labels, "doc_id").where(is_held_out(4)).select("toxic", "text").collect())
+    clean, toxic = ([text.split() for own, text in held_out if own == label] for label in (0, 1))
+
+    def rejected_share(passages: list[list[str]], length: int) -> float:
+        texts = []
+        for passage in passages:
+            words, place = [word for text in rng.sample(clean, 200) for word in text][:length], rng.randrange(length)
+            texts.append(" ".join(words[:place] + passage + words[place:]))
+        return np.mean([model.scores(pa.array([text]))[0].as_py() >= toxicity.THRESHOLD for text in texts])
+
+    for length in (4000, 30_000):
+        assert rejected_share(toxic, length) >= 0.9 and rejected_share([[]] * 60, length) <= 0.05
+
+
+def test_updates_match_the_textbook_algorithm():
+    rng, ftrl = random.Random(1), Ftrl(alpha=0.5, beta=1, l1=0.7, l2=0.1)
+    (z, n), plain_z, plain_n = np.zeros((2, 30)), defaultdict(float), defaultdict(float)
+
+    def plain_weight(i: int) -> float:
+        if abs(plain_z[i]) <= ftrl.l1:
+            return 0
+        return -(plain_z[i] - math.copysign(ftrl.l1, plain_z[i])) / ((ftrl.beta + plain_n[i] ** 0.5) / ftrl.alpha + ftrl.l2)
+
+    for _ in range(200):
+        places = rng.sample(range(30), 4)
+        label, weights = int(0 in places), ftrl.weights(z[places], n[places])
+        ftrl.update(z, n, np.array(places), weights, np.full(4, 1 / (1 + math.exp(-weights.sum())) - label))
+        gradient = 1 / (1 + math.exp(-sum(map(plain_weight, places)))) - label
+        for i in places:
+            plain_z[i] += gradient - ((plain_n[i] + gradient**2) ** 0.5 - plain_n[i] ** 0.5) / ftrl.alpha * plain_weight(i)
+            plain_n[i] += gradient**2
+    assert ftrl.weights(z, n) == pytest.approx([plain_weight(i) for i in range(30)]) and ftrl.weights(z, n).argmax() == 0
+
+
+def test_scores_match_a_plain_search_for_the_worst_window():
+    rng, weights = random.Random(2), {f"w{n}": (n - 12) / 10 for n in range(25)}
+    features = sorted((Windows.of(pa.array([word])).coordinates[0], weight) for word, weight in weights.items())
+    model = ToxicityModel(*map(np.array, zip(*features)), bias=-2.0)
+    texts, expected = [prose(rng, length, 400) for length in (0, 1, 255, 256, 257, 1000, 5000)], []
+    for words in map(str.split, texts):
+        halves = max(2, math.ceil(len(words) / 128))
+        windows = [{w for at, w in enumerate(words) if 0 <= at * halves // len(words) - first <= 1} for first in range(halves - 1)]
+        worst = max(sum(weights.get(word, 0) for word in window) for window in windows)
+        expected.append(1 / (1 + math.exp(2 - worst) * len(windows) ** toxicity.LENGTH_PENALTY))
+    assert model.scores(pa.array(texts)).to_pylist() == pytest.approx(expected)

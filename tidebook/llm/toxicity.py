@@ -2,6 +2,9 @@
 
 Every feature has its own learning rate, and the L1 penalty leaves most weights at exactly zero, so the model that
 is broadcast for scoring is small (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013).
+
+A text is judged by the worst of the overlapping windows that cover it, less a little for how many there are. A toxic
+passage is therefore not drowned in a long text, and stray words far apart do not add up.
 """
 
 from collections.abc import Iterator
@@ -14,18 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.arrays import GOLDEN_GAMMA, mix, runs
+from tidebook.llm.arrays import GOLDEN_GAMMA, mix, offsets_of, ranges, runs, slices
 from tidebook.llm.frames import (
     Batches,
     bounded_sample,
     hide_others,
-    map_batches,
     map_texts,
-    most_frequent,
     on_all_cores,
     reveal,
     sum_over_tasks,
-    text_bytes,
+    valid_text,
 )
 from tidebook.llm.texts import Words, text_chunks
 from tidebook.plans.staging import staged, staging_scope
@@ -41,43 +42,76 @@ STEM_BYTES = (4, 5, 6)
 # ASCII white space and punctuation.
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
-EXAMPLES_PER_TASK = 8192
+# All features are hashed to this many coordinates. Those of single words, which say most, have one half to themselves.
+COORDINATE_BITS = 21
+COORDINATES = 2**COORDINATE_BITS
+
+# Windows hold at most this many words and overlap by half. A text loses this much log odds per log of their number.
+WINDOW_WORDS = 256
+LENGTH_PENALTY = 0.25
+
+# How many examples' worth of doubt a feature's counts have to overcome.
+SMOOTHING = 8
+
+EXAMPLES_PER_TASK = 4096
+TRAINING_CHUNK_BYTES = 2**18
+
+_WORD_BITS = 20
 
 
 @dataclass(frozen=True)
-class FeatureSet:
-    """Sorted feature hashes. A feature's place among them is its coordinate."""
+class Windows:
+    """The features in the windows of some texts, ordered by window. Text t has the windows `offsets[t]:offsets[t + 1]`.
 
-    hashes: np.ndarray
+    In a window, a feature counts once for each different word that begins it. Repeating a word or a line adds nothing,
+    but several words with one stem do.
+    """
 
-    @cached_property
-    def _may_hold(self) -> np.ndarray:
-        table = np.zeros(2**22, bool)
-        table[self.hashes >> 42] = True
-        return table
-
-    def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and the coordinate of a feature in it, ordered by text."""
-        pairs = []
-        for owners, hashes in _features(texts):
-            likely = np.flatnonzero(self._may_hold[hashes >> 42])
-            places = np.searchsorted(self.hashes, hashes[likely]).clip(max=len(self.hashes) - 1)
-            pairs.append((owners[likely] << 32 | places)[self.hashes[places] == hashes[likely]])
-        pairs = np.sort(np.concatenate(pairs))
-        return np.divmod(pairs[runs(pairs)[:-1]], 2**32)
+    windows: np.ndarray
+    coordinates: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, is_wanted: np.ndarray | None = None) -> "Windows":
+        words = Words.of(pc.utf8_lower(texts), SEPARATORS)
+        owners, hashes, halves = words.owners, words.hashes(), np.maximum(2, -(-2 * words.counts // WINDOW_WORDS))
+        offsets = offsets_of(halves - 1)
+        half = offsets[owners] + ranges(0, words.counts) * halves[owners] // words.counts[owners]
+        opens_window, closes_window = half < offsets[owners + 1], half > offsets[owners]
+        # A key packs a window, a coordinate and a short hash of the first word.
+        one_window, keys = COORDINATES << _WORD_BITS, []
+        word_keys = half * one_window + (hashes >> (64 - _WORD_BITS)).view(np.int64)
+        for is_whole, coordinates in _features(words, owners, hashes):
+            counts, starts = is_whole if is_wanted is None else is_whole & is_wanted[coordinates], slice(len(is_whole))
+            own = word_keys[starts] + (coordinates << _WORD_BITS)
+            keys += [own[counts & opens_window[starts]], own[counts & closes_window[starts]] - one_window]
+        keys = np.sort(np.concatenate(keys))
+        distinct = keys[runs(keys)[:-1]] >> _WORD_BITS
+        return cls(distinct >> COORDINATE_BITS, distinct & (COORDINATES - 1), offsets)
+
+    def by_text(self) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """For each text: its features' windows, counted from its first, their coordinates, and its number of windows."""
+        for own, first, size in zip(slices(self.windows.searchsorted(self.offsets)), self.offsets, np.diff(self.offsets)):
+            yield self.windows[own] - first, self.coordinates[own], size
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features whose weight is not zero, their weights, and the log odds of a text without any."""
+    """The coordinates whose weight is not zero, their weights, and the log odds of a short text without any."""
 
-    features: FeatureSet
+    coordinates: np.ndarray
     weights: np.ndarray
     bias: float
 
+    @cached_property
+    def _has_weight(self) -> np.ndarray:
+        return np.bincount(self.coordinates, minlength=COORDINATES) > 0
+
     def scores(self, texts: pa.Array) -> pa.Array:
-        owners, places = self.features.occurrences(texts)
-        return pa.array(_sigmoid(self.bias + np.bincount(owners, self.weights[places], len(texts))))
+        found = Windows.of(texts, self._has_weight)
+        weights = self.weights[self.coordinates.searchsorted(found.coordinates)]
+        worst = np.maximum.reduceat(np.bincount(found.windows, weights, found.offsets[-1]), found.offsets[:-1])
+        return pa.array(_sigmoid(self.bias + worst - LENGTH_PENALTY * np.log(np.diff(found.offsets))))
 
 
 @dataclass(frozen=True)
@@ -95,53 +129,61 @@ class Ftrl:
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return (z.clip(-self.l1, self.l1) - z) / self.inverse_rates(n)
 
-    def learn(self, z: np.ndarray, n: np.ndarray, places: np.ndarray, values: np.ndarray, label: int, offset: float):
-        """Update the state with one example, whose log odds have a fixed offset."""
+    def update(self, z: np.ndarray, n: np.ndarray, places: np.ndarray, weights: np.ndarray, gradient: np.ndarray) -> None:
+        """Take in one example's gradient at some coordinates, which had these weights."""
         before = n[places]
-        weights = self.weights(z[places], before)
-        gradient = (_sigmoid(offset + weights @ values) - label) * values
         n[places] = after = before + gradient**2
         z[places] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
 
 
+@dataclass(frozen=True)
+class _Evidence:
+    """How many clean and how many toxic examples hold each coordinate, and the share of toxic examples."""
+
+    counts: np.ndarray
+    prior: float
+
+    @property
+    def log_odds(self) -> float:
+        return float(np.log(self.prior / (1 - self.prior)))
+
+    def values(self, places: np.ndarray, own_label: int | None = None) -> np.ndarray:
+        """The value that each feature has where it occurs: how far it alone moves the log odds, smoothed.
+
+        Common words then count for almost nothing (Wang and Manning, "Baselines and Bigrams", 2012). An example is left
+        out of its own counts, so it cannot be explained by what only it holds.
+        """
+        clean, toxic = (self.counts[label].take(places) - (own_label == label) for label in (0, 1))
+        return np.abs(np.log((toxic / self.prior + SMOOTHING) / (clean / (1 - self.prior) + SMOOTHING))) / 2
+
+
 def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 40_000,
-    max_features: int = 2**20,
-    min_support: int = 3,
-    epochs: int = 3,
-    ftrl: Ftrl = Ftrl(),
+    documents: DataFrame, labels: DataFrame, max_examples: int = 40_000, epochs: int = 3, ftrl: Ftrl = Ftrl()
 ) -> ToxicityModel:
     """Learn from the texts that `labels` (doc_id, toxic) marks as 1 or 0. Only the text is an input.
 
-    At most `max_examples` labelled documents are used, chosen by a hash of their id. A feature gets a coordinate if
-    `min_support` toxic examples hold it, and the most frequent `max_features` do, which bounds every broadcast.
-    Null labels and ids are ignored. Equal texts are one example, toxic if any label says so. Without toxic
-    examples every score is 0.
+    At most `max_examples` labelled documents are used, chosen by a hash of their id, with all their features. Null labels
+    and ids are ignored. Equal texts are one example, toxic if any label says so. Without toxic examples every score is 0.
     """
     with staging_scope():
         examples = staged(_examples(documents, labels, max_examples))
-        toxic, clean = examples.select(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+        toxic, size = examples.select(F.count_if(F.col("label") == 1), F.count("*")).first()
         if not toxic:
-            return ToxicityModel(FeatureSet(np.zeros(0, np.uint64)), np.zeros(0), -np.inf)
-        features = _supported_features(examples, min_support, max_features)
-        encoded = staged(_encode(examples, features))
-        prior = (toxic + 0.5) / (toxic + clean + 1)
-        offset = float(np.log(prior / (1 - prior)))
-        values = _feature_values(encoded, len(features.hashes) + 1, prior)
-        z, n = np.zeros((2, len(values)))
+            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
+        counts = sum_over_tasks(examples, _count_holders, 2 * COORDINATES).reshape(2, -1)
+        evidence = _Evidence(counts, (toxic + 0.5) / (size + 1))
+        z, n = np.zeros((2, COORDINATES + 1), np.float32)
         for epoch in range(epochs):
-            z, n = _train_epoch(encoded, ftrl, z, n, values, offset, epoch)
-    *weights, bias = ftrl.weights(z, n) * values
-    used = np.flatnonzero(weights)
-    return ToxicityModel(FeatureSet(features.hashes[used]), np.array(weights)[used], offset + float(bias))
+            z, n = _train_epoch(examples, ftrl, z, n, evidence, epoch)
+    weights = ftrl.weights(z, n).astype(float)
+    used = np.flatnonzero(weights[:-1])
+    return ToxicityModel(used, weights[used] * evidence.values(used), evidence.log_odds + weights[-1])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add each whole text's `score` from 0 to 1, and `predicted`: 1 if it reaches the threshold, else 0.
 
-    An empty or null text gets the score of the model's bias. A feature counts once per text, however long that is.
+    An empty or null text gets the score of the model's bias. Every word of a long text is in a window.
     Ids are not read. Columns with the names of results are replaced, all others pass through, and an empty table
     stays empty.
     """
@@ -156,30 +198,27 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 def _score(documents: DataFrame, model: ToxicityModel) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return map_texts(documents.sparkSession, lambda texts: shared.value.scores(texts), "double", _valid_text())
-
-
-def _valid_text() -> Column:
-    return F.make_valid_utf8(text_bytes().cast("string")).alias("text")
+    return map_texts(documents.sparkSession, lambda texts: shared.value.scores(texts), "double", valid_text())
 
 
 def _sigmoid(log_odds: np.ndarray | float) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the text and the hash of every occurrence."""
-    words = Words.of(pc.utf8_lower(texts), SEPARATORS)
-    owners, hashes = words.owners, words.hashes()
+def _features(words: Words, owners: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature and each word that can begin one: whether it ends in that text, and its coordinate."""
+
+    def coordinates(features: np.ndarray, half: int) -> np.ndarray:
+        return (mix(features) >> (65 - COORDINATE_BITS)).view(np.int64) + half * COORDINATES // 2
+
     for length in STEM_BYTES:
-        yield owners, mix(words.hashes(length) - np.uint64(length))
+        yield np.ones(len(hashes), bool), coordinates(words.hashes(length) - np.uint64(length), 0)
     for kind, places in enumerate(GRAMS):
         count = max(len(hashes) - places[-1], 0)
         grams = np.full(count, kind, np.uint64)
         for place in places:
             grams = grams * GOLDEN_GAMMA + hashes[place : place + count]
-        in_one_text = owners[:count] == owners[places[-1] :]
-        yield owners[:count][in_one_text], grams[in_one_text]
+        yield owners[:count] == owners[places[-1] :], coordinates(grams, len(places) > 1)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -188,78 +227,53 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     present = staged(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
     sample = F.broadcast(bounded_sample(present, "doc_id", max_examples))
-    texts = documents.select("doc_id", "text").join(sample, "doc_id").select(_valid_text(), "label")
+    texts = documents.select("doc_id", "text").join(sample, "doc_id").select(valid_text(), "label")
     tasks = max(1, -(-min(present.count(), max_examples) // EXAMPLES_PER_TASK))
     distinct = texts.groupBy("text").agg(F.max("label").alias("label"))
     return distinct.repartition(tasks, F.xxhash64("text")).sortWithinPartitions(F.xxhash64("text"))
 
 
-def _supported_features(examples: DataFrame, min_support: int, max_features: int) -> FeatureSet:
-    def distinct_features(batches: Batches) -> Batches:
-        for batch in text_chunks(batches):
-            for owners, hashes in _features(batch["text"]):
-                _, first = np.unique(hashes + owners.astype(np.uint64) * GOLDEN_GAMMA, return_index=True)
-                yield pa.record_batch({"feature": hashes[first].view(np.int64)})
-
-    found = map_batches(examples.where("label = 1").select("text"), distinct_features, "feature long")
-    counts = staged(found.groupBy("feature").count().where(F.col("count") >= min_support))
-    chosen = most_frequent(counts, "count", max_features).select("feature").toArrow()["feature"]
-    return FeatureSet(np.sort(chosen.to_numpy().view(np.uint64)))
-
-
-def _encode(examples: DataFrame, features: FeatureSet) -> DataFrame:
-    """Rows (label, places): the coordinates of an example's features and, last, that of the bias."""
-    shared = examples.sparkSession.sparkContext.broadcast(features)
-
-    def places_of(texts: pa.Array) -> pa.Array:
-        owners, places = shared.value.occurrences(texts)
-        offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
-        places = np.insert(places, offsets[1:], len(shared.value.hashes))
-        return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), places.astype(np.int32))
-
-    places = map_texts(examples.sparkSession, places_of, "array<int>", F.col("text"))
-    return examples.select("label", places.alias("places"))
-
-
-def _feature_values(encoded: DataFrame, size: int, prior: float) -> np.ndarray:
-    """The value that each feature has where it occurs: how far it alone moves the log odds, smoothed.
-
-    Common words then count for almost nothing, so a long text does not drown the few words that matter
-    (Wang and Manning, "Baselines and Bigrams", 2012).
-    """
+def _labelled(batches: Batches) -> Iterator[list[tuple[int, tuple]]]:
+    """The label and the `Windows.by_text` of a few examples at a time."""
+    for batch in text_chunks(batches, TRAINING_CHUNK_BYTES):
+        yield list(zip(batch["label"].to_pylist(), Windows.of(batch["text"]).by_text()))
 
-    def count(batches: Batches) -> Iterator[np.ndarray]:
-        for batch in batches:
-            labels = np.repeat(batch["label"].to_numpy(), batch["places"].value_lengths().to_numpy())
-            yield np.bincount(labels * size + batch["places"].flatten().to_numpy(), minlength=2 * size)
 
-    clean, toxic = sum_over_tasks(encoded, count, 2 * size).astype(float).reshape(2, size)
-    shifts = np.log(toxic / prior + 2) - np.log(clean / (1 - prior) + 2)
-    return np.append(np.abs(shifts[:-1]) / 4, 1.0)
+def _count_holders(batches: Batches) -> Iterator[np.ndarray]:
+    counts = np.zeros((2, COORDINATES), np.float32)
+    for label, (_, coordinates, _) in (example for examples in _labelled(batches) for example in examples):
+        counts[label][coordinates] += 1
+    yield counts.ravel()
 
 
 def _train_epoch(
-    encoded: DataFrame, ftrl: Ftrl, z: np.ndarray, n: np.ndarray, values: np.ndarray, offset: float, seed: int
+    examples: DataFrame, ftrl: Ftrl, z: np.ndarray, n: np.ndarray, evidence: _Evidence, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Every task learns from its examples, starting at the common state, and the states are then merged.
 
-    Squared gradients add up. A task's say in a coordinate is its share of them, so a feature that only one task
-    has met keeps its whole weight.
+    An example's error is shared among its windows by their odds. The bias has the last coordinate. Squared gradients add
+    up, and a task's say in a coordinate is its share of them, so a feature that only one task has met keeps its weight.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast((z, n, values))
+    shared = examples.sparkSession.sparkContext.broadcast((z, n, evidence))
 
     def learn(batches: Batches) -> Iterator[np.ndarray]:
-        start_z, start_n, feature_values = shared.value
+        start_z, start_n, known = shared.value
         own_z, own_n = start_z.copy(), start_n.copy()
-        for batch in batches:
-            labels, lists = batch["label"].to_numpy(), batch["places"]
-            for row in np.random.default_rng(seed).permutation(len(batch)):
-                places = lists[row].values.to_numpy()
-                ftrl.learn(own_z, own_n, places, feature_values[places], labels[row], offset)
+        for labelled in _labelled(batches):
+            np.random.default_rng(seed).shuffle(labelled)
+            for label, (windows, coordinates, size) in labelled:
+                places, which = np.unique(np.append(coordinates, COORDINATES), return_inverse=True)
+                values = np.append(known.values(places[:-1], label), np.float32(1))
+                weights = ftrl.weights(own_z[places], own_n[places])
+                scores = np.bincount(windows, (weights * values)[which[:-1]], size)
+                odds = np.exp(scores - scores.max())
+                error = _sigmoid(known.log_odds + weights[-1] + scores.max() - LENGTH_PENALTY * np.log(size)) - label
+                shares = np.bincount(which, np.append(odds[windows] / odds.sum(), 1))
+                ftrl.update(own_z, own_n, places, weights, (error * shares).astype(np.float32) * values)
         if (gained := own_n - start_n).any():
             yield np.concatenate([gained, gained * own_z / ftrl.inverse_rates(own_n)])
 
-    gained, votes = sum_over_tasks(encoded, learn, 2 * len(z)).astype(float).reshape(2, -1)
+    gained, votes = sum_over_tasks(examples, learn, 2 * len(z)).reshape(2, -1)
     shared.destroy()
     merged = np.divide(votes, gained, out=z / ftrl.inverse_rates(n), where=gained > 1e-30)
     return merged * ftrl.inverse_rates(n + gained), n + gained
