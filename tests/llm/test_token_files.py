@@ -68,13 +68,26 @@ def test_files_hold_every_row_in_order_of_id(spark, tmp_path):
         write_token_files(shuffled, str(tmp_path), TOKENIZER, end_id=0, block_text_bytes=2000)
 
     expected = expected_rows(rows)
-    assert len(list(tmp_path.glob("blocks/part=*"))) > 1
+    assert len(list(tmp_path.glob("tokens/blocks/part=*"))) > 1
     assert_rows(read_token_files(spark, str(tmp_path)), expected)
     assert_rows(read_token_files(spark, str(tmp_path), (50, 200)), [r for r in expected[:-1] if 50 <= r[0] <= 200])
     with pytest.raises(Exception, match="already exists"):
         write_token_files(shuffled, str(tmp_path), TOKENIZER, end_id=0)
 
 
+def test_a_job_that_is_killed_between_blocks_and_frequencies_can_be_run_again(spark, tmp_path):
+    def killed(*arguments):
+        raise KeyboardInterrupt
+
+    rows = documents(spark, ["one", "two"])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(spark, "createDataFrame", killed)
+        write_token_files(rows, str(tmp_path), TOKENIZER, end_id=0)
+    assert any(tmp_path.glob("_drafts/*/blocks"))
+    write_token_files(rows, str(tmp_path), TOKENIZER, end_id=0)
+    assert_rows(read_token_files(spark, str(tmp_path)), expected_rows([(0, "one"), (1, "two")]))
+
+
 def test_an_empty_corpus_gives_empty_files(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), TOKENIZER, end_id=0)
     assert read_token_files(spark, str(tmp_path)).count() == 0

@@ -1,12 +1,15 @@
 """A corpus as compressed token ids on shared storage.
 
-    <path>/blocks/part=<n>/   blocks of whole documents, in ascending order of `doc_id` over parts and blocks
-    <path>/frequencies/       the table that all blocks share; written last, so it also marks the files as complete
+    <path>/tokens/blocks/part=<n>/   blocks of whole documents, in ascending order of `doc_id` over parts and blocks
+    <path>/tokens/frequencies/       the table that all blocks share
+
+Both are written to a hidden draft, which one rename then publishes, so a job that stops can simply be run again.
 
 A block (see `tidebook.llm.rans`) is stored as one Parquet row with its place in the corpus and the ids and lengths
 of its documents. Any task can therefore decode any block, on any file system that Spark can reach.
 """
 
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,6 +25,8 @@ from tidebook.llm.texts import binaries, text_chunks
 from tidebook.llm.tokens import broadcast_tokenizer
 from tidebook.plans.staging import staged, staging_scope
 
+PUBLISHED = "tokens"
+
 BLOCK_SCHEMA = (
     "start long, n_tokens long, first_doc_id long, last_doc_id long, doc_ids array<long>, lengths array<long>,"
     " data binary, part int"
@@ -32,15 +37,25 @@ FREQUENCY_SCHEMA = "token_id long, frequency long"
 def write_token_files(
     documents: DataFrame, path: str, tokenizer_path: str, end_id: int, block_text_bytes: int = 2**21
 ) -> None:
-    """Write every text's ids and the end id, in ascending order of `doc_id`. The path must not hold such files yet.
+    """Write every text's ids and the end id, in ascending order of `doc_id`. The path must not hold a corpus yet.
 
     An empty or null text is the end id alone. Null ids come last, and rows that share an id are ordered by a hash
     of their text. A block holds about `block_text_bytes` of text; a longer document is not cut. Other columns are not
     stored, and an empty table gives files without blocks.
     """
+    folder, draft = Folder(documents.sparkSession, path), f"_drafts/{uuid.uuid4().hex}"
+    if folder.exists(PUBLISHED):
+        raise FileExistsError(f"{folder.path_of(PUBLISHED)} already exists")
+    try:
+        _write_draft(documents, folder.path_of(draft), tokenizer_path, end_id, block_text_bytes)
+    except Exception:
+        folder.remove(draft)
+        raise
+    folder.rename(draft, PUBLISHED)
+
+
+def _write_draft(documents: DataFrame, path: str, tokenizer_path: str, end_id: int, block_text_bytes: int) -> None:
     spark = documents.sparkSession
-    if Folder(spark, path).exists("blocks"):
-        raise FileExistsError(f"{path}/blocks already exists")
     with staging_scope():
         plain = staged(_plain_blocks(documents, tokenizer_path, end_id, block_text_bytes))
         table = _frequency_table(plain)
@@ -67,10 +82,10 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: Sequence[int] | No
     `ids` holds little-endian unsigned 32-bit integers, and `start` counts the ids of all documents before them.
     With a range, only the segments that hold it are decoded. A damaged block fails the read.
     """
-    stored = spark.read.schema(FREQUENCY_SCHEMA).parquet(f"{path}/frequencies").toArrow()
+    stored = spark.read.schema(FREQUENCY_SCHEMA).parquet(f"{path}/{PUBLISHED}/frequencies").toArrow()
     frequencies = _dense(stored["token_id"], stored["frequency"]).astype(np.uint64)
     table = spark.sparkContext.broadcast(FrequencyTable(frequencies))
-    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/{PUBLISHED}/blocks")
     if doc_ids is not None:
         blocks = blocks.where((F.col("last_doc_id") >= doc_ids[0]) & (F.col("first_doc_id") <= doc_ids[1]))
 
