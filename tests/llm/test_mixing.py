@@ -26,6 +26,7 @@ def test_rates_follow_sizes_and_weights(spark):
     rows = frame(spark, SCHEMA, [(1, "x" * 6, "a"), (2, "", "a"), (3, None, "a"), (4, None, None)])
     assert_rows(source_rates(rows), [("a", 9, 0.75, 7.5 / 9), (None, 1, 0.25, 2.5)])
     assert_rows(source_rates(rows, {None: 3, "absent": 5}, epochs=2), [("a", 9, 0.0, 0.0), (None, 1, 1.0, 20.0)])
+    assert_rows(source_rates(rows, boosts={None: 3, "absent": 5}), [("a", 9, 0.5, 5 / 9), (None, 1, 0.5, 5.0)])
     with pytest.raises(ValueError, match="negative"):
         source_rates(rows, {"a": -1})
 
@@ -48,6 +49,18 @@ def test_the_mix_has_the_target_shares_in_a_shuffled_order_that_is_always_the_sa
     assert mix_sources(rows, rates, seed=1).first() != mixed[0]
 
 
+def test_each_rows_copies_are_the_inverse_of_the_distribution_at_its_hash(spark):
+    rows = frame(spark, SCHEMA, [(i, f"text {i}", "ab"[i % 7 == 0]) for i in range(2000)])
+    rates, expected = source_rates(rows, {"a": 1, "b": 2}), []
+    hashed = rows.join(rates, "source").select("doc_id", "rate", F.xxhash64(F.lit(0), "doc_id", "text"))
+    for doc_id, rate, signed in hashed.collect():
+        left, copies = ((signed % 2**64 >> 12) + 0.5) / 2**52, 0
+        while (left := left - math.exp(-rate) * rate**copies / math.factorial(copies)) > 0:
+            copies += 1
+        expected += [(doc_id, copy) for copy in range(copies)]
+    assert_rows(mix_sources(rows, rates).select("doc_id", "copy"), expected)
+
+
 def test_odd_rows_can_be_repeated_thousands_of_times(spark):
     rows = with_clashing_columns(frame(spark, SCHEMA, [(None, None, None), (1, "", "a"), (1, "", "a")]))
     mixed = mix_sources(rows, source_rates(rows, temperature=1, epochs=3000))

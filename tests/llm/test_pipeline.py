@@ -3,12 +3,16 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, assert_carries_clashing_columns, prose, with_clashing_columns
 from tests.support import arrow_table
 from tidebook.llm.queries import read_table
+from tidebook.llm.sequences import read_sequences, write_sequences
+from tidebook.llm.tokens import tokenizer_file
 from tidebook.plans.staging import staged
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -21,13 +25,14 @@ def land(lake, rows: list[tuple], labels: dict[int, int]) -> None:
     lake.land("labels", arrow_table("doc_id long, toxic int", [{"doc_id": i, "toxic": v} for i, v in labels.items()]))
 
 
-def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, lake):
+def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, lake, tmp_path):
     rng = random.Random(9)
     # "zork" is a made-up insult.
     texts = {i: prose(rng, 60) + (" zork" if i % 10 == 0 else "") for i in range(300)}
     long, passage = prose(rng, 6000), prose(rng, 55)
     texts |= {301: long, 302: long + " more", 303: texts[1], 304: passage, 305: f"own words {passage} and more"}
     texts |= {306: " ".join(long.split()[:30]), **dict(enumerate(ODD_TEXTS, 400))}
+    texts |= {309: " ".join(f"v{rng.randrange(10**5)}" for _ in range(200_000))}
     land(lake, [*texts.items(), (7, texts[7]), (None, "no id")], {i: int(i % 10 == 0) for i in range(200)})
 
     docs, results = with_clashing_columns(read_table(spark, lake.folder, "documents")), []
@@ -44,13 +49,24 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, lake):
     assert list(trimmed - distinct) == [(305, "own words and more", 18)]
     assert mixed.keys() < trimmed.keys() and max(mixed.values()) > 1
 
-    first_pieces = corpus_pipeline.STAGES[-1][1](spark, docs, lake.folder).where("piece = 0").collect()
-    assert Counter(row.doc_id for row in first_pieces) == Counter(row[0] for row in mixed.elements())
+    packed = staged(corpus_pipeline.STAGES[-1][1](spark, docs, lake.folder))
+    sequences = {row.sequence_id: row.ids for row in write_sequences(packed, f"{tmp_path}/sequences").collect()}
+    pieces, stored = packed.orderBy("piece").collect(), {}
+    for row in pieces:
+        ids = sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]
+        stored[row.doc_id, row.copy] = stored.get((row.doc_id, row.copy), b"") + ids
+    assert len({(row.doc_id, row.copy, row.piece) for row in pieces}) == len(pieces)
+
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), {}
+    for (doc_id, text, _), copies in mixed.items():
+        ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4").tobytes()
+        expected |= {(doc_id, copy): ids for copy in range(copies)}
+    assert stored == expected and sum(map(len, sequences.values())) == sum(map(len, expected.values()))
 
 
 @pytest.mark.parametrize("count", [0, 40])
-def test_the_whole_pipeline_runs_without_labels_and_without_documents(spark, lake, count):
+def test_the_whole_pipeline_runs_without_labels_and_without_documents(spark, lake, tmp_path, count):
     land(lake, [(i, prose(random.Random(i), 50)) for i in range(count)], {})
-    packed = corpus_pipeline.run(spark, lake.folder)
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
-    assert packed.isEmpty() == (count == 0)
+    packed = corpus_pipeline.run(spark, lake.folder, f"{tmp_path}/sequences")
+    assert packed.columns == ["doc_id", "copy", "piece", "start", "length", "sequence_id", "offset", "ids", "ids_crc32"]
+    assert packed.isEmpty() == read_sequences(spark, f"{tmp_path}/sequences").isEmpty() == (count == 0)

@@ -26,17 +26,21 @@ def source_rates(
     weights: Mapping[str | None, float] | None = None,
     temperature: float = 2.0,
     epochs: float = 1.0,
+    boosts: Mapping[str | None, float] | None = None,
 ) -> DataFrame:
     """One row (source, size, weight, rate) per source: its size, its share of the mix, and its mean repetitions.
 
     A document's size is the bytes of its text plus 1, and the mix is `epochs` times as large as the corpus. Without
     `weights`, shares follow `size ** (1 / temperature)`, which lifts small sources. Given weights are scaled to a
-    sum of 1 over the sources that occur, and a source without one is left out. Null is a source like any other.
+    sum of 1 over the sources that occur, and a source without one is left out. `boosts` multiply the weights of
+    the sources that they name, before that scaling. Null is a source like any other.
     """
-    if temperature <= 0 or not all(0 <= value < math.inf for value in (epochs, *(weights or {}).values())):
+    factors = (epochs, *(weights or {}).values(), *(boosts or {}).values())
+    if temperature <= 0 or not all(0 <= value < math.inf for value in factors):
         raise ValueError("The temperature must be positive, and epochs and weights finite and not negative")
     sizes = staged(documents.groupBy("source").agg(F.sum(F.length(text_bytes()) + 1).alias("size")))
     wanted = F.pow("size", 1 / temperature) if weights is None else _weight_of(F.col("source"), weights)
+    wanted *= _weight_of(F.col("source"), boosts or {}, default=1.0)
     all_wanted, all_size = sizes.select(F.sum(wanted), F.sum("size")).first()
     weight = wanted / (all_wanted or 1.0)
     return sizes.withColumns({"weight": weight, "rate": weight * epochs * (all_size or 0) / F.col("size")})
@@ -89,6 +93,6 @@ def _poisson_tables(rates: pa.Array) -> pa.Array:
     return pa.array(tables, pa.struct({"least": pa.int64(), "cdf": pa.list_(pa.float64())}))
 
 
-def _weight_of(source: Column, weights: Mapping[str | None, float]) -> Column:
+def _weight_of(source: Column, weights: Mapping[str | None, float], default: float = 0.0) -> Column:
     cases = (F.when(source.eqNullSafe(name), float(weight)) for name, weight in weights.items())
-    return F.coalesce(*cases, F.lit(0.0))
+    return F.coalesce(*cases, F.lit(default))

@@ -73,8 +73,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_size: i
     Pieces are dealt at random into pools of about `pool_size`, which are packed independently. Every pool then has
     the corpus's mix of lengths, and leaves one sequence unfinished at most. Only row numbers and lengths go to the
     pools. A piece that does not fit an empty sequence, or has no length, fails the job; `cut_pieces` makes none. Equal
-    lengths are taken in the order of a hash. Columns with the names of results are replaced, all others pass through,
-    and an empty table stays empty.
+    lengths are taken in the order of a hash, and sequences are numbered at random, so their order is a shuffle. Columns
+    with the names of results are replaced, all others pass through, and an empty table stays empty.
     """
     prepare_workers(pieces.sparkSession)
     rows = staged(hide_others(pieces, "length").withColumn("row", F.monotonically_increasing_id()))
@@ -83,7 +83,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_size: i
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("length", "descending"), ("hash", "ascending")])
         sequences, offsets = best_fit(pool["length"].to_numpy(), capacity)
-        sequence_ids = sequences * pools + pool["pool"].to_numpy()
+        number = pool["pool"][0].as_py()
+        sequence_ids = np.random.default_rng(number).permutation(sequences.max() + 1)[sequences] * pools + number
         return pa.table({"row": pool["row"], "sequence_id": sequence_ids, "offset": offsets})
 
     dealt = rows.select("row", F.col("length").cast("long").alias("length"), F.xxhash64("row").alias("hash"))

@@ -25,6 +25,11 @@ from tidebook.llm.top_k import build_index, quantize, search
 from tidebook.llm.toxicity import fit_toxicity, score_toxicity
 from tidebook.plans.staging import new_location, staged
 
+SEQUENCE_CAPACITY = Capacity(tokens=4096)
+
+# The sources of which the mix wants more or less than their size suggests, and by what factor.
+SOURCE_BOOSTS = {"src1": 4.0, "src2": 2.0, "src3": 0.5, "src4": 0.25}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one table of a corpus."""
@@ -54,9 +59,13 @@ def token_file_index(
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the embeddings of one label that have a cosine of 0.98 or more, with the search's audited recall."""
+    """Group the embeddings of one label that have a cosine of 0.98 or more.
+
+    `audited_recall` was measured on `audited_vectors` vectors that truly have a link, and is null if no probe had one.
+    """
     groups = group_embeddings(read_table(spark, data_dir, "embeddings"))
-    return groups.members.withColumn("audited_recall", F.lit(groups.recall))
+    recall, probes = F.lit(groups.audit.recall).cast("double"), F.lit(groups.audit.linked_probes).cast("long")
+    return groups.members.withColumns({"audited_recall": recall, "audited_vectors": probes})
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
@@ -87,16 +96,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each piece of these documents with its checksum and its place in a sequence of at most 4,096 tokens."""
-    capacity = Capacity(tokens=4096)
-    pieces = cut_pieces(documents, tokenizer_file("word_bpe_49k.json", tokenizer_dir), 1, capacity.tokens)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of these documents, cut to fit a sequence."""
+    return cut_pieces(documents, tokenizer_file("word_bpe_49k.json", tokenizer_dir), 1, SEQUENCE_CAPACITY.tokens)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into as few training sequences as possible."""
-    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Pack all documents into as few training sequences as possible, and give each piece's checksum and place."""
+    pieces = training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_CAPACITY)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +115,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which each source's share follows the square root of its size."""
+    """Draw one shuffled epoch in which each source's share follows the square root of its size and its boost."""
     documents = read_table(spark, data_dir, "documents")
-    return mix_sources(documents, source_rates(documents))
+    return mix_sources(documents, source_rates(documents, boosts=SOURCE_BOOSTS))
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
