@@ -1,9 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the corpus's tables. All
-but the last return the columns that they were given, whatever their names. Any column may hold nulls: a null text
-counts as empty, a null source is a source of its own, and a null id comes last. Of repeated rows the second stage
-keeps one, texts of any length are processed whole, and an empty table stays empty.
+but the last return the columns that they were given, whatever their names. Any column may hold nulls, texts of any
+length are processed whole, and an empty table stays empty.
 """
 
 from functools import partial
@@ -13,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tidebook.llm.frames import hide_others, reveal
 from tidebook.llm.mixing import mix_sources, source_rates
-from tidebook.llm.queries import packing_plan, read_table
+from tidebook.llm.queries import SEQUENCE_CAPACITY, read_table, training_pieces
+from tidebook.llm.sequences import pack_copies, write_sequences
 from tidebook.llm.simhash import drop_near_duplicates
 from tidebook.llm.substring_dedup import remove_repeated_passages
 from tidebook.llm.toxicity import drop_toxic, fit_toxicity
@@ -21,17 +21,28 @@ from tidebook.plans.staging import staged_result
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier rejects, which learns from those in the table `labels`."""
+    """Drop the documents that a classifier rejects, which learns from those in the table `labels`.
+
+    A long text goes if one passage of it is toxic. A null text is judged as an empty one, a row without an id is judged
+    but not learned from, and repeated rows share their fate. Without toxic labels every document stays.
+    """
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of SimHash near duplicates."""
+    """Keep the document with the smallest id of each group of SimHash near duplicates.
+
+    A null id comes last, and of repeated rows one stays. All null and blank texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur earlier, and correct `n_chars`. A document that loses all its words goes."""
+    """Cut out the passages that occur earlier, and correct `n_chars`. A document that loses all its words goes.
+
+    Earlier means a smaller id, with null last, or an earlier place in the same text. A text from which nothing is cut,
+    such as a null or blank one, stays exactly as it is.
+    """
     cleaned = remove_repeated_passages(hide_others(docs, "doc_id", "text", "n_chars"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -40,13 +51,20 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which each source's share follows the square root of its size. Copies share an id."""
+    """Draw one shuffled epoch in which each source's share follows the square root of its size. Copies share an id.
+
+    A null source is a source of its own, a null text has the size of an empty one, and repeated rows get equal draws.
+    """
     return reveal(mix_sources(hide_others(docs, "doc_id", "text", "source"), source_rates(docs)), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of at most 4,096 tokens."""
-    return packing_plan(docs)
+    """Place every piece of every row in a sequence of at most 4,096 tokens, and keep its token `ids`.
+
+    Rows that share an id, or have none, are numbered by `copy`, so (doc_id, copy, piece) is a key. A null or empty text is
+    the end id alone, and only a longer text than a sequence holds is cut. Other columns are not read.
+    """
+    return pack_copies(training_pieces(docs), SEQUENCE_CAPACITY).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -58,9 +76,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each result is written as Parquet to the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents`. Each result is written as Parquet to the shared folder and reread.
+
+    With `output`, the finished sequences are also published there, shuffled and ready to train on.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = staged_result(spark, partial(stage, spark, docs, sf_dir))
+    if output is not None:
+        write_sequences(docs, output)
     return docs
