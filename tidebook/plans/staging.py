@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.files import Folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 _scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 
@@ -57,15 +55,8 @@ def _scoped_location(spark: SparkSession) -> str:
 
 
 def _write(df: DataFrame, location: str) -> DataFrame:
-    """Nothing reads the plan's shuffles again, so their files go now and not at some later garbage collection."""
-    spark = df.sparkSession
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(location)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
-    return spark.read.schema(df.schema).parquet(location)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
 @contextmanager

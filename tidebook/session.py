@@ -5,7 +5,16 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Settings that bound a job's disk and memory, and that a running session can still take.
+RESOURCE_SETTINGS = {
+    # Nothing reads a finished write's shuffles again, so their files can go before the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task holds several copies of an Arrow batch outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
+}
+
 SETTINGS = {
+    **RESOURCE_SETTINGS,
     "spark.app.name": "tidebook",
     "spark.sql.session.timeZone": "UTC",
     # Parquet keeps statistics for this encoding, so time filters can skip row groups.
@@ -23,3 +32,10 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master, the resources and `spark.checkpoint.dir` are left to the cluster."""
     conf = SparkConf().setAll(list({**SETTINGS, **(overrides or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def fill_in_settings(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere those `RESOURCE_SETTINGS` for which it has no value of its own."""
+    for key, value in RESOURCE_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
