@@ -30,17 +30,11 @@ MIN_SPLIT_BYTES = 4 * 2**20
 # How many partial sums one task adds up, and how many may be fetched at the end.
 FAN_IN = 8
 
-# A task holds several copies of an Arrow batch outside the heap, so this limit is set where the session has none.
-BATCH_BYTES = 8 * 2**20
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Make the library importable in the executors' Python workers, and keep the batches that they get small."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    """Make the library importable in the executors' Python workers."""
     context = spark.sparkContext
     if context in _shipped:
         return

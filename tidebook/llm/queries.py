@@ -24,6 +24,7 @@ from tidebook.llm.tokens import tokenizer_file
 from tidebook.llm.top_k import build_index, quantize, search
 from tidebook.llm.toxicity import fit_toxicity, score_toxicity
 from tidebook.plans.staging import new_location, staged
+from tidebook.session import fill_in_settings
 
 SEQUENCE_CAPACITY = Capacity(tokens=4096)
 
@@ -32,7 +33,8 @@ SOURCE_BOOSTS = {"src1": 4.0, "src2": 2.0, "src3": 0.5, "src4": 0.25}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one table of a corpus."""
+    """Scan one table of a corpus. Every job begins with this, so it also fills in the session's resource settings."""
+    fill_in_settings(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
