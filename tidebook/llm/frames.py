@@ -27,7 +27,7 @@ ROWS_PER_BATCH = 2**16
 # Spark gives a scan no more than one task for this many bytes.
 MIN_SPLIT_BYTES = 4 * 2**20
 
-# How many partial sums one task adds up, and how many may be fetched at the end.
+# How many partial sums one task adds up.
 FAN_IN = 8
 
 _shipped: WeakSet[SparkContext] = WeakSet()
@@ -148,12 +148,9 @@ def most_frequent(counts: DataFrame, column: str, rows: int) -> DataFrame:
 
 
 def sum_over_tasks(
-    df: DataFrame, function: Callable[[Batches], Iterable[np.ndarray]], size: int, tasks: int | None = None
+    df: DataFrame, tasks: int, function: Callable[[Batches], Iterable[np.ndarray]], size: int
 ) -> np.ndarray:
-    """Add up the vectors of one size that a function yields in every task, in a tree so that few meet at a time.
-
-    Rows that are shuffled should come with their number of `tasks`, since finding it out would run the shuffle.
-    """
+    """Add up the vectors of one size that a function yields in so many tasks. They meet in a tree, and one is fetched."""
 
     def total(vectors: Iterable[np.ndarray]) -> Batches:
         if np.ndim(summed := sum(vectors)):
@@ -163,8 +160,7 @@ def sum_over_tasks(
         return (np.frombuffer(value.as_buffer(), np.float32) for batch in batches for value in batch["vector"])
 
     partial = map_batches(df, lambda batches: total(function(batches)), "vector binary")
-    tasks = tasks or df.rdd.getNumPartitions()
-    while tasks > FAN_IN:
+    while tasks > 1:
         tasks = -(-tasks // FAN_IN)
         dealt = partial.withColumn("task", F.spark_partition_id() % tasks).repartitionById(tasks, "task")
         partial = map_batches(dealt.sortWithinPartitions("vector"), lambda b: total(parse(b)), "vector binary")

@@ -191,7 +191,7 @@ def _train_round(lots: DataFrame, tasks: int, network: LogBilinear, lexicon: Lex
             yield (gained[:, None] * moves).ravel()
 
     rows, width = network.parameters.shape
-    sums = sum_over_tasks(lots, train, rows * (width + 2), tasks).reshape(rows, -1)
+    sums = sum_over_tasks(lots, tasks, train, rows * (width + 2)).reshape(rows, -1)
     shared.destroy()
     means = sums / np.maximum(sums[:, :1], 1e-30)
     return replace(network, parameters=network.parameters + means[:, 2:], squares=network.squares + means[:, 1])

@@ -170,11 +170,12 @@ def fit_toxicity(
         toxic, size = examples.select(F.count_if(F.col("label") == 1), F.count("*")).first()
         if not toxic:
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-        counts = sum_over_tasks(examples, _count_holders, 2 * COORDINATES).reshape(2, -1)
+        tasks = -(-size // EXAMPLES_PER_TASK)
+        counts = sum_over_tasks(_dealt(examples, tasks, 0), tasks, _count_holders, 2 * COORDINATES).reshape(2, -1)
         evidence = _Evidence(counts, (toxic + 0.5) / (size + 1))
         z, n = np.zeros((2, COORDINATES + 1), np.float32)
         for epoch in range(epochs):
-            z, n = _train_epoch(examples, ftrl, z, n, evidence, epoch)
+            z, n = _train_epoch(_dealt(examples, tasks, epoch), tasks, ftrl, z, n, evidence)
     weights = ftrl.weights(z, n).astype(float)
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(used, weights[used] * evidence.values(used), evidence.log_odds + weights[-1])
@@ -222,32 +223,36 @@ def _features(words: Words, owners: np.ndarray, hashes: np.ndarray) -> Iterator[
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Rows (text, label), dealt to tasks of a bounded size in an order that does not depend on the input's."""
+    """Rows (text, label), one for each different text."""
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     present = staged(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
     sample = F.broadcast(bounded_sample(present, "doc_id", max_examples))
     texts = documents.select("doc_id", "text").join(sample, "doc_id").select(valid_text(), "label")
-    tasks = max(1, -(-min(present.count(), max_examples) // EXAMPLES_PER_TASK))
-    distinct = texts.groupBy("text").agg(F.max("label").alias("label"))
-    return distinct.repartition(tasks, F.xxhash64("text")).sortWithinPartitions(F.xxhash64("text"))
+    return texts.groupBy("text").agg(F.max("label").alias("label"))
 
 
-def _labelled(batches: Batches) -> Iterator[list[tuple[int, tuple]]]:
-    """The label and the `Windows.by_text` of a few examples at a time."""
+def _dealt(examples: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """The examples, shuffled into tasks by a hash, so that the model depends on neither their order nor their files."""
+    draw = F.xxhash64(F.lit(seed), "text")
+    return examples.repartitionById(tasks, F.pmod(draw, F.lit(tasks)).cast("int")).sortWithinPartitions(draw)
+
+
+def _labelled(batches: Batches) -> Iterator[tuple[int, tuple]]:
+    """Each example's label and its part of `Windows.by_text`."""
     for batch in text_chunks(batches, TRAINING_CHUNK_BYTES):
-        yield list(zip(batch["label"].to_pylist(), Windows.of(batch["text"]).by_text()))
+        yield from zip(batch["label"].to_pylist(), Windows.of(batch["text"]).by_text())
 
 
 def _count_holders(batches: Batches) -> Iterator[np.ndarray]:
     counts = np.zeros((2, COORDINATES), np.float32)
-    for label, (_, coordinates, _) in (example for examples in _labelled(batches) for example in examples):
+    for label, (_, coordinates, _) in _labelled(batches):
         counts[label][coordinates] += 1
     yield counts.ravel()
 
 
 def _train_epoch(
-    examples: DataFrame, ftrl: Ftrl, z: np.ndarray, n: np.ndarray, evidence: _Evidence, seed: int
+    examples: DataFrame, tasks: int, ftrl: Ftrl, z: np.ndarray, n: np.ndarray, evidence: _Evidence
 ) -> tuple[np.ndarray, np.ndarray]:
     """Every task learns from its examples, starting at the common state, and the states are then merged.
 
@@ -259,21 +264,19 @@ def _train_epoch(
     def learn(batches: Batches) -> Iterator[np.ndarray]:
         start_z, start_n, known = shared.value
         own_z, own_n = start_z.copy(), start_n.copy()
-        for labelled in _labelled(batches):
-            np.random.default_rng(seed).shuffle(labelled)
-            for label, (windows, coordinates, size) in labelled:
-                places, which = np.unique(np.append(coordinates, COORDINATES), return_inverse=True)
-                values = np.append(known.values(places[:-1], label), np.float32(1))
-                weights = ftrl.weights(own_z[places], own_n[places])
-                scores = np.bincount(windows, (weights * values)[which[:-1]], size)
-                odds = np.exp(scores - scores.max())
-                error = _sigmoid(known.log_odds + weights[-1] + scores.max() - LENGTH_PENALTY * np.log(size)) - label
-                shares = np.bincount(which, np.append(odds[windows] / odds.sum(), 1))
-                ftrl.update(own_z, own_n, places, weights, (error * shares).astype(np.float32) * values)
+        for label, (windows, coordinates, size) in _labelled(batches):
+            places, which = np.unique(np.append(coordinates, COORDINATES), return_inverse=True)
+            values = np.append(known.values(places[:-1], label), np.float32(1))
+            weights = ftrl.weights(own_z[places], own_n[places])
+            scores = np.bincount(windows, (weights * values)[which[:-1]], size)
+            odds = np.exp(scores - scores.max())
+            error = _sigmoid(known.log_odds + weights[-1] + scores.max() - LENGTH_PENALTY * np.log(size)) - label
+            shares = np.bincount(which, np.append(odds[windows] / odds.sum(), 1))
+            ftrl.update(own_z, own_n, places, weights, (error * shares).astype(np.float32) * values)
         if (gained := own_n - start_n).any():
             yield np.concatenate([gained, gained * own_z / ftrl.inverse_rates(own_n)])
 
-    gained, votes = sum_over_tasks(examples, learn, 2 * len(z)).reshape(2, -1)
+    gained, votes = sum_over_tasks(examples, tasks, learn, 2 * len(z)).reshape(2, -1)
     shared.destroy()
     merged = np.divide(votes, gained, out=z / ftrl.inverse_rates(n), where=gained > 1e-30)
     return merged * ftrl.inverse_rates(n + gained), n + gained
