@@ -9,7 +9,7 @@ passage is therefore not drowned in a long text, and stray words far apart do no
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from tidebook.llm.arrays import GOLDEN_GAMMA, mix, offsets_of, ranges, runs, slices
 from tidebook.llm.frames import (
     Batches,
+    Columns,
     bounded_sample,
     hide_others,
     map_texts,
     on_all_cores,
     reveal,
-    sum_over_tasks,
     valid_text,
 )
+from tidebook.llm.shared_state import SharedState
 from tidebook.llm.texts import Words, text_chunks
 from tidebook.plans.staging import staged, staging_scope
 
@@ -45,6 +46,7 @@ SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # All features are hashed to this many coordinates. Those of single words, which say most, have one half to themselves.
 COORDINATE_BITS = 21
 COORDINATES = 2**COORDINATE_BITS
+_BIAS = COORDINATES
 
 # Windows hold at most this many words and overlap by half. A text loses this much log odds per log of their number.
 WINDOW_WORDS = 256
@@ -137,25 +139,52 @@ class Ftrl:
 
 
 @dataclass(frozen=True)
-class _Evidence:
-    """How many clean and how many toxic examples hold each coordinate, and the share of toxic examples."""
+class _Trainer:
+    """The epochs of training. The state has four rows: the clean and the toxic examples with a coordinate, `z` and `n`."""
 
-    counts: np.ndarray
+    ftrl: Ftrl
     prior: float
 
     @property
     def log_odds(self) -> float:
         return float(np.log(self.prior / (1 - self.prior)))
 
-    def values(self, places: np.ndarray, own_label: int | None = None) -> np.ndarray:
+    def values(self, clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         """The value that each feature has where it occurs: how far it alone moves the log odds, smoothed.
 
-        Common words then count for almost nothing (Wang and Manning, "Baselines and Bigrams", 2012). An example is left
-        out of its own counts, so it cannot be explained by what only it holds.
+        Common words then count for almost nothing (Wang and Manning, "Baselines and Bigrams", 2012).
         """
-        clean, toxic = (self.counts[label].take(places) - (own_label == label) for label in (0, 1))
         return np.abs(np.log((toxic / self.prior + SMOOTHING) / (clean / (1 - self.prior) + SMOOTHING))) / 2
 
+    def learn(self, state: np.ndarray, batches: Batches) -> np.ndarray:
+        """A task's squared gradients, and its votes for the merged state, from its own examples.
+
+        An example is left out of its features' counts, so it cannot be explained by what only it holds. Its error is
+        shared among its windows by their odds.
+        """
+        (clean, toxic), (z, n) = state[:2], state[2:].copy()
+        for label, (windows, coordinates, size) in _labelled(batches):
+            places, which = np.unique(np.append(coordinates, _BIAS), return_inverse=True)
+            values = self.values(clean.take(places[:-1]) - (1 - label), toxic.take(places[:-1]) - label)
+            values, weights = np.append(values, np.float32(1)), self.ftrl.weights(z[places], n[places])
+            scores = np.bincount(windows, (weights * values)[which[:-1]], size)
+            odds = np.exp(scores - scores.max())
+            error = _sigmoid(self.log_odds + weights[-1] + scores.max() - LENGTH_PENALTY * np.log(size)) - label
+            shares = np.bincount(which, np.append(odds[windows] / odds.sum(), 1))
+            self.ftrl.update(z, n, places, weights, (error * shares).astype(np.float32) * values)
+        gained = n - state[3]
+        return np.stack([gained, gained * z / self.ftrl.inverse_rates(n)])
+
+    def merge(self, state: np.ndarray, learned: np.ndarray) -> np.ndarray:
+        """Squared gradients add up. A task's say is its share of them, so a feature that only it has met keeps its weight."""
+        (clean, toxic, z, n), (gained, votes) = state, learned
+        merged = np.divide(votes, gained, out=z / self.ftrl.inverse_rates(n), where=gained > 1e-30)
+        return np.stack([clean, toxic, merged * self.ftrl.inverse_rates(n + gained), n + gained])
+
+    def nonzero_weights(self, coordinates: np.ndarray, state: np.ndarray) -> Columns:
+        weights = self.ftrl.weights(*state[2:]) * np.where(coordinates == _BIAS, 1, self.values(*state[:2]))
+        return coordinates[weights != 0], weights[weights != 0].astype(float)
+
 
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, max_examples: int = 40_000, epochs: int = 3, ftrl: Ftrl = Ftrl()
@@ -170,15 +199,14 @@ def fit_toxicity(
         toxic, size = examples.select(F.count_if(F.col("label") == 1), F.count("*")).first()
         if not toxic:
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-        tasks = -(-size // EXAMPLES_PER_TASK)
-        counts = sum_over_tasks(_dealt(examples, tasks, 0), tasks, _count_holders, 2 * COORDINATES).reshape(2, -1)
-        evidence = _Evidence(counts, (toxic + 0.5) / (size + 1))
-        z, n = np.zeros((2, COORDINATES + 1), np.float32)
-        for epoch in range(epochs):
-            z, n = _train_epoch(_dealt(examples, tasks, epoch), tasks, ftrl, z, n, evidence)
-    weights = ftrl.weights(z, n).astype(float)
-    used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(used, weights[used] * evidence.values(used), evidence.log_odds + weights[-1])
+        tasks, trainer = -(-size // EXAMPLES_PER_TASK), _Trainer(ftrl, (toxic + 0.5) / (size + 1))
+        state = SharedState.zeros(documents.sparkSession, 4, _BIAS + 1)
+        for seed, steps in enumerate([(_count_holders, np.add), *[(trainer.learn, trainer.merge)] * epochs]):
+            state = state.after_pass(examples.withColumn("draw", F.xxhash64(F.lit(seed), "text")), tasks, *steps)
+        found = state.fetch(trainer.nonzero_weights, "coordinate long, weight double").sort_by("coordinate")
+    coordinates, weights = (column.to_numpy() for column in found.columns)
+    is_feature = coordinates != _BIAS
+    return ToxicityModel(coordinates[is_feature], weights[is_feature], trainer.log_odds + weights[~is_feature].sum())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -232,51 +260,14 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return texts.groupBy("text").agg(F.max("label").alias("label"))
 
 
-def _dealt(examples: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """The examples, shuffled into tasks by a hash, so that the model depends on neither their order nor their files."""
-    draw = F.xxhash64(F.lit(seed), "text")
-    return examples.repartitionById(tasks, F.pmod(draw, F.lit(tasks)).cast("int")).sortWithinPartitions(draw)
-
-
 def _labelled(batches: Batches) -> Iterator[tuple[int, tuple]]:
     """Each example's label and its part of `Windows.by_text`."""
     for batch in text_chunks(batches, TRAINING_CHUNK_BYTES):
         yield from zip(batch["label"].to_pylist(), Windows.of(batch["text"]).by_text())
 
 
-def _count_holders(batches: Batches) -> Iterator[np.ndarray]:
-    counts = np.zeros((2, COORDINATES), np.float32)
+def _count_holders(state: np.ndarray, batches: Batches) -> np.ndarray:
+    counts = np.zeros(state.shape, state.dtype)
     for label, (_, coordinates, _) in _labelled(batches):
         counts[label][coordinates] += 1
-    yield counts.ravel()
-
-
-def _train_epoch(
-    examples: DataFrame, tasks: int, ftrl: Ftrl, z: np.ndarray, n: np.ndarray, evidence: _Evidence
-) -> tuple[np.ndarray, np.ndarray]:
-    """Every task learns from its examples, starting at the common state, and the states are then merged.
-
-    An example's error is shared among its windows by their odds. The bias has the last coordinate. Squared gradients add
-    up, and a task's say in a coordinate is its share of them, so a feature that only one task has met keeps its weight.
-    """
-    shared = examples.sparkSession.sparkContext.broadcast((z, n, evidence))
-
-    def learn(batches: Batches) -> Iterator[np.ndarray]:
-        start_z, start_n, known = shared.value
-        own_z, own_n = start_z.copy(), start_n.copy()
-        for label, (windows, coordinates, size) in _labelled(batches):
-            places, which = np.unique(np.append(coordinates, COORDINATES), return_inverse=True)
-            values = np.append(known.values(places[:-1], label), np.float32(1))
-            weights = ftrl.weights(own_z[places], own_n[places])
-            scores = np.bincount(windows, (weights * values)[which[:-1]], size)
-            odds = np.exp(scores - scores.max())
-            error = _sigmoid(known.log_odds + weights[-1] + scores.max() - LENGTH_PENALTY * np.log(size)) - label
-            shares = np.bincount(which, np.append(odds[windows] / odds.sum(), 1))
-            ftrl.update(own_z, own_n, places, weights, (error * shares).astype(np.float32) * values)
-        if (gained := own_n - start_n).any():
-            yield np.concatenate([gained, gained * own_z / ftrl.inverse_rates(own_n)])
-
-    gained, votes = sum_over_tasks(examples, tasks, learn, 2 * len(z)).reshape(2, -1)
-    shared.destroy()
-    merged = np.divide(votes, gained, out=z / ftrl.inverse_rates(n), where=gained > 1e-30)
-    return merged * ftrl.inverse_rates(n + gained), n + gained
+    return counts
