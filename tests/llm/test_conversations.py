@@ -69,7 +69,7 @@ def test_a_conversation_with_most_rows_is_repaired_in_segments_with_the_same_res
     with settings(spark, AS_IF_LARGE):
         repairs = plan_repairs(frame(spark, MESSAGES, rng.sample(rows, len(rows))).repartition(5), segment_rows=4)
         assert_rows(repair_report(repairs), expected_report(rows))
-        largest = repairs.where("conv_id = 0").select(F.size("edits").alias("size"), F.spark_partition_id().alias("task"))
+        largest = repairs.where("conv_id = 0").selectExpr("size(edits) AS size", "spark_partition_id() AS task")
         assert largest.select(F.max("size") <= 9, F.count_distinct("task")).first() == (True, 8)
 
 

@@ -23,7 +23,8 @@ def skewed_rows() -> list[tuple]:
         return "".join(rng.choice(words[: rng.choice([5, 50, 500])]) + rng.choice(" \n7_'[") for _ in range(length))
 
     sources = ["hot"] * 15 + [None, "", "é", "Z", *(f"s{n}" for n in range(20))]
-    rows = [(text(rng.randrange(40)), rng.choice(["en", "en", "de", None, ""]), rng.choice(sources)) for _ in range(600)]
+    languages = ["en", "en", "de", None, ""]
+    rows = [(text(rng.randrange(40)), rng.choice(languages), rng.choice(sources)) for _ in range(600)]
     rows += [(odd, "en", "odd") for odd in ODD_TEXTS * 3] + [(text(200_000), "de", "long"), ("1 2 3", "en", "digits")]
     return rows + [("once", "bare", "a"), ("twice", "bare", "b"), (None, "bare", "c"), *[("alone", "lone", "a")] * 3]
 
@@ -34,7 +35,8 @@ def test_sharded_accumulators_and_baselines_add_up_to_the_dense_sums(spark, lake
     documents = with_clashing_columns(read_table(spark, lake.folder, "documents")).withColumn("peer", F.lit("own"))
     with settings(spark, AS_IF_LARGE):
         terms = term_shares(documents)
-        for part, result in (("pair", source_divergences(terms, shard_postings=200)), ("term", distinctive_terms(terms))):
+        results = {"pair": source_divergences(terms, shard_postings=200), "term": distinctive_terms(terms)}
+        for part, result in results.items():
             assert_rows(result, [(*row[:2], *row[3:]) for row in expected if row[2] == part])
 
 

@@ -58,7 +58,8 @@ def test_scores_match_a_plain_softmax_token_by_token(spark):
 
     padded = (["", "", "", *text.lower().split(), ""] for text in texts)
     expected = [sum(math.log10(probability(own[:at], own[at])) for at in range(3, len(own))) for own in padded]
-    assert [row[-1] for row in rows_of(score_texts(documents(spark, texts), model))] == pytest.approx(expected, rel=1e-4)
+    scores = rows_of(score_texts(documents(spark, texts), model))
+    assert [row[-1] for row in scores] == pytest.approx(expected, rel=1e-4)
 
 
 def test_many_averaged_copies_beat_unigrams_and_ignore_the_order_and_files_of_the_rows(spark):

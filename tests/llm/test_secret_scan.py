@@ -9,7 +9,14 @@ import time
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, assert_carries_clashing_columns, documents, frame, with_clashing_columns
+from tests.llm.corpora import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    assert_carries_clashing_columns,
+    documents,
+    frame,
+    with_clashing_columns,
+)
 from tests.support import arrow_table, assert_rows, rows_of
 from tidebook.llm.novelty import IdentifierDictionary
 from tidebook.llm.queries import read_table, secret_spans
@@ -69,7 +76,8 @@ def assert_matches_plain_patterns(spark, folder: str) -> list[tuple]:
 
 def test_pattern_spans_match_plain_patterns_on_tangled_texts(spark, lake):
     rng = random.Random(12)
-    pieces = "token TOKEN ſecret toKen api_key apikey passwd = = : ' \" AKIA AKIA0123456789 ABCDEF abc 0123456789ab é 🙂 -"
+    pieces = "token TOKEN ſecret toKen api_key apikey passwd = = : ' \""
+    pieces += " AKIA AKIA0123456789 ABCDEF abc 0123456789ab é 🙂 -"
     tangled = ["".join(rng.choices([*pieces.split(), " ", "\n"], k=40)) for _ in range(1500)]
     texts = [*ODD_TEXTS, *tangled, "token=token: abcdefg", "🙂 " * 600_000 + f"secret={KEY}"]
     rows = [*enumerate(texts), (None, tangled[0]), (20, tangled[10]), (20, tangled[10])]
@@ -113,7 +121,8 @@ def test_the_surrounding_code_explains_a_name_but_a_repeat_does_not_hide_a_key()
 
 def test_the_corpus_teaches_its_identifiers_but_not_its_leaked_keys(spark):
     use, leak = "cache_key = xyzzyqux_jazzbuzz_quixvox", f'auth = "{KEY}"'
-    learned = fit_identifier_dictionary(documents(spark, ["getXyzzyqux(JAZZBUZZ_LIMIT, new_quixvox)", None, *[leak] * 50]))
+    corpus = documents(spark, ["getXyzzyqux(JAZZBUZZ_LIMIT, new_quixvox)", None, *[leak] * 50])
+    learned = fit_identifier_dictionary(corpus)
     assert novel_values([use]) != [[]] and novel_values([use, leak], learned) == [[], [KEY]]
     assert fit_identifier_dictionary(documents(spark, [])) == BUILT_IN
 

@@ -86,7 +86,8 @@ def test_updates_match_the_textbook_algorithm():
     def plain_weight(i: int) -> float:
         if abs(plain_z[i]) <= ftrl.l1:
             return 0
-        return -(plain_z[i] - math.copysign(ftrl.l1, plain_z[i])) / ((ftrl.beta + plain_n[i] ** 0.5) / ftrl.alpha + ftrl.l2)
+        inverse_rate = (ftrl.beta + plain_n[i] ** 0.5) / ftrl.alpha + ftrl.l2
+        return -(plain_z[i] - math.copysign(ftrl.l1, plain_z[i])) / inverse_rate
 
     for _ in range(200):
         places = rng.sample(range(30), 4)
@@ -94,9 +95,11 @@ def test_updates_match_the_textbook_algorithm():
         ftrl.update(z, n, np.array(places), weights, np.full(4, 1 / (1 + math.exp(-weights.sum())) - label))
         gradient = 1 / (1 + math.exp(-sum(map(plain_weight, places)))) - label
         for i in places:
-            plain_z[i] += gradient - ((plain_n[i] + gradient**2) ** 0.5 - plain_n[i] ** 0.5) / ftrl.alpha * plain_weight(i)
+            sigma = ((plain_n[i] + gradient**2) ** 0.5 - plain_n[i] ** 0.5) / ftrl.alpha
+            plain_z[i] += gradient - sigma * plain_weight(i)
             plain_n[i] += gradient**2
-    assert ftrl.weights(z, n) == pytest.approx([plain_weight(i) for i in range(30)]) and ftrl.weights(z, n).argmax() == 0
+    assert ftrl.weights(z, n) == pytest.approx([plain_weight(i) for i in range(30)])
+    assert ftrl.weights(z, n).argmax() == 0
 
 
 def test_scores_match_a_plain_search_for_the_worst_window():
@@ -106,7 +109,8 @@ def test_scores_match_a_plain_search_for_the_worst_window():
     texts, expected = [prose(rng, length, 400) for length in (0, 1, 255, 256, 257, 1000, 5000)], []
     for words in map(str.split, texts):
         halves = max(2, math.ceil(len(words) / 128))
-        windows = [{w for at, w in enumerate(words) if 0 <= at * halves // len(words) - first <= 1} for first in range(halves - 1)]
+        placed = [(at * halves // len(words), word) for at, word in enumerate(words)]
+        windows = [{word for half, word in placed if half in (first, first + 1)} for first in range(halves - 1)]
         worst = max(sum(weights.get(word, 0) for word in window) for window in windows)
         expected.append(1 / (1 + math.exp(2 - worst) * len(windows) ** toxicity.LENGTH_PENALTY))
     assert model.scores(pa.array(texts)).to_pylist() == pytest.approx(expected)

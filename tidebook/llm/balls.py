@@ -55,7 +55,7 @@ def count_links(members: DataFrame, threshold: float, ball_size: int) -> DataFra
 
 
 def near_pairs(balls: DataFrame, threshold: float) -> DataFrame:
-    """The ordered pairs (ball, other, other_weight) of a group that can hold a link. If all pairs link, it `is_whole`."""
+    """The ordered pairs (ball, other, other_weight) that can hold a link. One `is_whole` if all its pairs link."""
     reach = _angle(threshold)
 
     def pair_up(tile: pa.Table) -> pa.Table:
@@ -70,10 +70,12 @@ def near_pairs(balls: DataFrame, threshold: float) -> DataFrame:
     sizes = balls.groupBy("group").count().where("count > 1")
     parts = F.ceil(F.col("count") / CENTRES_PER_TILE)
     part, partner = F.pmod(F.xxhash64("ball"), parts), F.col("partner")
-    tiled = lookup_join(balls, sizes, ["group"], "inner").withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
+    sized = lookup_join(balls, sizes, ["group"], "inner")
+    tiled = sized.withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
     side = F.when(part == partner, F.col("ball")).otherwise(part)
     tiles = tiled.withColumns({"side": side, "tile": F.least(part, partner) * parts + F.greatest(part, partner)})
-    return tiles.groupBy("group", "tile").applyInArrow(pair_up, "ball long, other long, other_weight long, is_whole boolean")
+    schema = "ball long, other long, other_weight long, is_whole boolean"
+    return tiles.groupBy("group", "tile").applyInArrow(pair_up, schema)
 
 
 def _cells(members: DataFrame, threshold: float, ball_size: int) -> DataFrame:

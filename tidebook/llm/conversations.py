@@ -89,9 +89,10 @@ def plan_repairs(messages: DataFrame, costs: EditCosts = EditCosts(), segment_ro
 
 
 def repaired_messages(repairs: DataFrame) -> DataFrame:
-    """The messages (conv_id, segment, place, turn, role, text, edit) that `plan_repairs` leaves, by segment and place."""
+    """The messages (conv_id, segment, place, turn, role, text, edit) that the repairs leave, by segment and place."""
     kept = repairs.select("conv_id", "segment", F.posexplode(_kept_edits()).alias("place", "kept"))
-    return kept.selectExpr("conv_id", "segment", "place", "kept.turn", "kept.new_role AS role", "kept.text", "kept.edit")
+    message = ("kept.turn", "kept.new_role AS role", "kept.text", "kept.edit")
+    return kept.selectExpr("conv_id", "segment", "place", *message)
 
 
 def repair_report(repairs: DataFrame) -> DataFrame:
@@ -114,7 +115,8 @@ def repair_report(repairs: DataFrame) -> DataFrame:
         F.array_join("edits.edit", "").alias("audit"),
         F.array_join(lines, "\n").cast("binary").alias("lines"),
     )
-    whole = parts.where("segments = 1").select("conv_id", *COUNTS, "audit", F.sha2("lines", 256).alias("repaired_sha256"))
+    digest = F.sha2("lines", 256).alias("repaired_sha256")
+    whole = parts.where("segments = 1").select("conv_id", *COUNTS, "audit", digest)
     in_order = parts.where("segments > 1").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
     return whole.unionByName(map_batches(in_order, _join_segments, whole.schema.toNullable().toDDL()))
 
@@ -224,8 +226,8 @@ def _kinds() -> Column:
     """A segment's messages as the lattice knows them."""
 
     def kind(message: Column) -> Column:
-        fault = F.when(message["fault"].isNull(), 0).when(message["fault"] == "truncated", TRUNCATED).otherwise(UNUSABLE)
-        return F.array_position(F.lit(list(INITIALS)), F.substring(message["role"], 1, 1)) + fault
+        role, fault = F.array_position(F.lit(list(INITIALS)), F.substring(message["role"], 1, 1)), message["fault"]
+        return role + F.when(fault.isNull(), 0).when(fault == "truncated", TRUNCATED).otherwise(UNUSABLE)
 
     ending = F.array_repeat(F.lit(END), F.expr("int(segment = segments - 1)"))
     return F.concat(F.transform("messages", kind), ending).cast("array<tinyint>")

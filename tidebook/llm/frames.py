@@ -142,7 +142,8 @@ def most_frequent(counts: DataFrame, column: str, rows: int) -> DataFrame:
         if passed + size > rows:
             band = counts.where(level == bar).withColumn("band", level)
             ranked = rank_within(band, ["band"], [F.desc(column), *counts.drop(column).columns])
-            return counts.where(level > bar).union(ranked.where(F.col("place") <= rows - passed).select(*counts.columns))
+            admitted = ranked.where(F.col("place") <= rows - passed).select(*counts.columns)
+            return counts.where(level > bar).union(admitted)
         passed += size
     return counts
 
@@ -150,7 +151,7 @@ def most_frequent(counts: DataFrame, column: str, rows: int) -> DataFrame:
 def sum_over_tasks(
     df: DataFrame, tasks: int, function: Callable[[Batches], Iterable[np.ndarray]], size: int
 ) -> np.ndarray:
-    """Add up the vectors of one size that a function yields in so many tasks. They meet in a tree, and one is fetched."""
+    """Add up the vectors of one size that a function yields in so many tasks, in a tree so that few meet at a time."""
 
     def total(vectors: Iterable[np.ndarray]) -> Batches:
         if np.ndim(summed := sum(vectors)):

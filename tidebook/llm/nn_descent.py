@@ -184,7 +184,8 @@ def _all_links(nodes: DataFrame, descent: Descent) -> DataFrame:
     """Proposals for every link, from comparing each whole block in tiles."""
 
     def propose(tile: pa.RecordBatch, cosines: np.ndarray) -> Iterator[Columns]:
-        return _proposals(tile["node"].to_numpy(), cosines, np.full(len(tile), np.inf), np.zeros(len(tile), bool), descent)
+        floors, is_dense = np.full(len(tile), np.inf), np.zeros(len(tile), bool)
+        return _proposals(tile["node"].to_numpy(), cosines, floors, is_dense, descent)
 
     members = nodes.selectExpr("block AS group", "node", "true AS is_new")
     return _within_groups(members, nodes, descent, propose)
@@ -296,7 +297,8 @@ def _probe_degrees(nodes: DataFrame, size: int, descent: Descent) -> DataFrame:
     """The `true_degree` of the probes that have links, by comparing them with every node of their blocks."""
     sample = bounded_sample(nodes, "vector", size).toArrow().sort_by("block")
     blocks, vectors = sample["block"].to_numpy(), sample["vector"].combine_chunks()
-    probes = {blocks[run.start]: (sample["node"][run].to_numpy(), unit_rows(vectors[run])) for run in slices(runs(blocks))}
+    probed = sample["node"].to_numpy()
+    probes = {blocks[run.start]: (probed[run], unit_rows(vectors[run])) for run in slices(runs(blocks))}
     shared = nodes.sparkSession.sparkContext.broadcast(probes)
 
     def compare(batches: Batches) -> Iterator[Columns]:

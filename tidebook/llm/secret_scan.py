@@ -61,7 +61,7 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(),
 
 @dataclass(frozen=True)
 class Scan:
-    """A candidate of `min_length` characters is novel from `min_bits` a character, given `context` ones to each side."""
+    """A candidate of `min_length` characters is novel from `min_bits` a character, given `context` on each side."""
 
     min_length: int = 12
     min_bits: float = 5.75
@@ -146,7 +146,7 @@ def find_secrets(texts: pa.Array, dictionary: IdentifierDictionary, scan: Scan =
 
 
 def _finds(texts: pa.Array, pattern: str, clue: str) -> Iterator[tuple[int, int, int]]:
-    """The row, start and end of the pattern's group in each match. Arrow's faster search for the clue spares most texts."""
+    """The row, start and end of the pattern's group in each match. A faster search for the clue spares most texts."""
     search = re.compile(pattern, re.ASCII).finditer
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, clue)).to_pylist():
         yield from ((row, *match.span(1)) for match in search(texts[row].as_py()))

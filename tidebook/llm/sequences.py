@@ -20,8 +20,8 @@ SEQUENCES = Layout(
 def pack_copies(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
     """`pack_pieces` for the `cut_pieces` of documents that may repeat. `copy` numbers those of an id from 0.
 
-    A piece is then known by (doc_id, copy, piece), even if its id is null. The token ids stay where they are staged until
-    every place is known.
+    A piece is then known by (doc_id, copy, piece), even if its id is null. The token ids stay where they are staged
+    until every place is known.
     """
     rows = staged(pieces.withColumn("row", F.monotonically_increasing_id()))
     numbered = rank_within(rows.select("doc_id", "piece", "length", "row"), ["doc_id", "piece"], ["row"])
@@ -30,7 +30,7 @@ def pack_copies(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame
 
 
 def write_sequences(packed: DataFrame, path: str) -> DataFrame:
-    """Publish the sequences of packed pieces at `<path>/version=current`, in place of any earlier ones, and return them.
+    """Publish the sequences of packed pieces at `<path>/version=current`, in place of earlier ones, and return them.
 
     The files are in the order of `sequence_id`, which is a shuffle. `lengths` gives each document's share of `ids`.
     """

@@ -24,7 +24,7 @@ _SCHEMA = "piece int, numbers binary"
 
 @dataclass(frozen=True)
 class SharedState:
-    """The rows (piece, numbers) of a matrix. Its width is a whole number of pieces, and a missing piece is all zeros."""
+    """The rows (piece, numbers) of a matrix. Its width is a whole number of pieces, and a missing one is zeros."""
 
     pieces: DataFrame
     height: int
@@ -44,8 +44,8 @@ class SharedState:
     ) -> "SharedState":
         """The state after so many tasks have each run `learn(state, examples)`, which returns a matrix of its width.
 
-        The examples' column `draw` decides their tasks and their order. `merge` gets a piece of the state and that piece
-        of the sum of the tasks' matrices.
+        The examples' column `draw` decides their tasks and their order. `merge` gets a piece of the state and that
+        piece of the sum of the tasks' matrices.
         """
         height, width = self.height, self.width
 

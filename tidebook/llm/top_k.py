@@ -54,8 +54,8 @@ class VectorIndex:
 def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """Rows (vec_id, point), with floor(scale * x) for every component x of `embedding`.
 
-    Left out are rows without an id, and vectors that are null or hold a null or non-finite component. Of rows that share
-    an id, the least point counts. Other columns are not read.
+    Left out are rows without an id, and vectors that are null or hold a null or non-finite component. Of rows that
+    share an id, the least point counts. Other columns are not read.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     usable = vectors.where(F.col("vec_id").isNotNull() & is_finite(F.col("embedding")))

@@ -92,8 +92,9 @@ class Windows:
         return cls(distinct >> COORDINATE_BITS, distinct & (COORDINATES - 1), offsets)
 
     def by_text(self) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """For each text: its features' windows, counted from its first, their coordinates, and its number of windows."""
-        for own, first, size in zip(slices(self.windows.searchsorted(self.offsets)), self.offsets, np.diff(self.offsets)):
+        """For each text: its features' windows, counted from 0, their coordinates, and its number of windows."""
+        texts = slices(self.windows.searchsorted(self.offsets))
+        for own, first, size in zip(texts, self.offsets, np.diff(self.offsets)):
             yield self.windows[own] - first, self.coordinates[own], size
 
 
@@ -131,7 +132,7 @@ class Ftrl:
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return (z.clip(-self.l1, self.l1) - z) / self.inverse_rates(n)
 
-    def update(self, z: np.ndarray, n: np.ndarray, places: np.ndarray, weights: np.ndarray, gradient: np.ndarray) -> None:
+    def update(self, z: np.ndarray, n: np.ndarray, places: np.ndarray, weights: np.ndarray, gradient: np.ndarray):
         """Take in one example's gradient at some coordinates, which had these weights."""
         before = n[places]
         n[places] = after = before + gradient**2
@@ -140,7 +141,7 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class _Trainer:
-    """The epochs of training. The state has four rows: the clean and the toxic examples with a coordinate, `z` and `n`."""
+    """The epochs of training. The state's rows count the clean and the toxic examples, and then hold `z` and `n`."""
 
     ftrl: Ftrl
     prior: float
@@ -176,7 +177,7 @@ class _Trainer:
         return np.stack([gained, gained * z / self.ftrl.inverse_rates(n)])
 
     def merge(self, state: np.ndarray, learned: np.ndarray) -> np.ndarray:
-        """Squared gradients add up. A task's say is its share of them, so a feature that only it has met keeps its weight."""
+        """Squared gradients add up. A task's say is its share of them, so what only it has met keeps its weight."""
         (clean, toxic, z, n), (gained, votes) = state, learned
         merged = np.divide(votes, gained, out=z / self.ftrl.inverse_rates(n), where=gained > 1e-30)
         return np.stack([clean, toxic, merged * self.ftrl.inverse_rates(n + gained), n + gained])
@@ -191,8 +192,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts that `labels` (doc_id, toxic) marks as 1 or 0. Only the text is an input.
 
-    At most `max_examples` labelled documents are used, chosen by a hash of their id, with all their features. Null labels
-    and ids are ignored. Equal texts are one example, toxic if any label says so. Without toxic examples every score is 0.
+    At most `max_examples` labelled documents are used, chosen by a hash of their id, with all their features. Null
+    labels and ids are ignored. Equal texts are one example, toxic if any label says so. Without toxic examples every
+    score is 0.
     """
     with staging_scope():
         examples = staged(_examples(documents, labels, max_examples))
