@@ -61,8 +61,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row in a sequence of at most 4,096 tokens, and keep its token `ids`.
 
-    Rows that share an id, or have none, are numbered by `copy`, so (doc_id, copy, piece) is a key. A null or empty text is
-    the end id alone, and only a longer text than a sequence holds is cut. Other columns are not read.
+    Rows that share an id, or have none, are numbered by `copy`, so (doc_id, copy, piece) is a key. A null or empty
+    text is the end id alone, and only a text that no sequence can hold is cut. Other columns are not read.
     """
     return pack_copies(training_pieces(docs), SEQUENCE_CAPACITY).withColumn("ids_crc32", F.crc32("ids"))
 
