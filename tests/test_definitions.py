@@ -98,9 +98,9 @@ def rough_dir(spark, data_dir, tmp_path_factory) -> str:
     "name",
     """
     asset_overview balance_ranking cohort_retention cost_of_trade depth_history funding_payments hourly_candles
-    linked_account_groups liquidator_ranking maker_league maker_markouts
-    referral_downlines referrer_statement refresh_funding_rates resting_orders
-    self_trade_volume stream_daily_account_volume stream_maker_depth trade_legs volume_by_referrer worst_performers
+    linked_account_groups liquidator_ranking maker_league maker_markouts referral_downlines referrer_statement
+    refresh_funding_rates resting_orders self_trade_volume stream_daily_account_volume stream_maker_depth trade_legs
+    volume_by_referrer worst_performers
     """.split(),
 )
 def test_job_matches_its_definition_on_rough_tables_with_salted_joins(spark, rough_dir, name):

@@ -12,7 +12,8 @@ AUGUST, SEPTEMBER = date(2022, 8, 1), date(2022, 9, 1)
 
 
 def test_funding_is_charged_on_the_position_at_the_start_of_each_hour(spark, lake, tmp_path):
-    accruals = {"08-31 21": 9999, "08-31 22": 10_000, "08-31 23": -20_000, "09-01 00": 30_000, "09-01 03": 0, "09-01 09": 50}
+    accruals = {"08-31 21": 9999, "08-31 22": 10_000, "08-31 23": -20_000}
+    accruals |= {"09-01 00": 30_000, "09-01 03": 0, "09-01 09": 50}
     readings = [
         gauge(f"2022-{hour}:{minute}", counter, counter)
         for hour, accrual in accruals.items()
@@ -53,14 +54,16 @@ def test_a_fill_is_marked_by_the_last_fill_up_to_its_deadline(lake):
         fill(5, "2022-09-01 00:09", 7, 1, taker_side="buy"),
     ]
     lake.land("perp_fills", trades)
-    expected = [(AUGUST, 1, 1, 20.0, -4.0, -20.0), (AUGUST, 10, 1, 20.0, 6.0, 30.0), (SEPTEMBER, 1, 1, 11.0, 1.0, 100 / 11)]
+    expected = [(AUGUST, 1, 1, 20.0, -4.0, -20.0), (AUGUST, 10, 1, 20.0, 6.0, 30.0)]
+    expected += [(SEPTEMBER, 1, 1, 11.0, 1.0, 100 / 11)]
     assert_rows(lake.run(makers.maker_markouts), [("m", "A-PERP", *row) for row in expected])
 
 
 def test_every_spot_asset_and_the_quote_asset_is_listed_with_or_without_balances(spark, lake, tmp_path):
     live, retired = ({"spot_name": "X/Q", "deprecated": flag} for flag in (False, True))
     spots = {"A": [retired, live], "B": [retired], "C": [live]}
-    lake.land("markets", [*(market(asset, n, 1, spot_markets=spots[asset]) for n, asset in enumerate("ABC")), MARKETS[-1]])
+    bases = [market(asset, n, 1, spot_markets=spots[asset]) for n, asset in enumerate("ABC")]
+    lake.land("markets", [*bases, MARKETS[-1]])
     lake.land("margin_accounts", [account("x", {A: 6}, {A: 1, QUOTE: 3}), account("y", {A: 2})])
     rates = [("12:00", "0.01", "0.05"), ("12:00", "0.03", "0.07"), ("12:00", 9, None), ("11:00", 9, 9), ("12:01", 9, 9)]
     readings = [{"ts": utc(f"2022-09-08 {t}"), "deposit_rate": exact(d), "borrow_rate": exact(b)} for t, d, b in rates]

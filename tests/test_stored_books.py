@@ -59,6 +59,7 @@ def test_a_late_or_repeated_file_stops_the_stream_and_changes_nothing(spark, lak
     job(spark, lake.folder, output, pace=Pace(files_per_batch=1))
     before = stored()
     lake.land("feed_messages", feed([flat(60, [(1, 7)], market="A"), flat(60, [(1, 7)], market="B")], late_seq))
-    with pytest.raises(StreamingQueryException, match=f"Message {late_seq} of A at home_perps has landed after message 20"):
+    complaint = f"Message {late_seq} of A at home_perps has landed after message 20"
+    with pytest.raises(StreamingQueryException, match=complaint):
         job(spark, lake.folder, output)
     assert stored() == before and len(before) == 2

@@ -44,7 +44,7 @@ def normalize_l2_feeds(
     symbols: Sequence[str] | None = None,
     sources: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Turn the raw level-2 messages of all venues and both dialects, from one folder or several, into one typed feed."""
+    """Turn the raw level-2 messages of all venues and both dialects, from any folders, into one typed feed."""
     raw = read_landings(spark, landings(data_dir, sources)).where(among("venue", venues))
     return feeds.book_messages(spread(raw, "seq"), symbols)
 

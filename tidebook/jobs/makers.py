@@ -118,6 +118,6 @@ def maker_markouts(
     horizons: Sequence[int] = MARKOUT_MINUTES,
     instruments: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Measure how far prices moved for or against each maker in the minutes after its fills, by instrument and month."""
+    """Measure how far prices moved for or against each maker after its fills, by instrument and month."""
     trades = with_market(read_raw(spark, data_dir, "perp_fills"), read_raw(spark, data_dir, "markets"))
     return markouts.maker_markouts(trades.where(among("market", instruments)), horizons)

@@ -22,7 +22,7 @@ _SAMPLE = ("minute", *BOOK)
 
 
 def arbitrage(samples: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Per minute and ordered pair of crossed books: best_ask, best_bid, and the `quantity` and `profit` of matching them.
+    """Per minute and ordered pair of crossed books: best_ask, best_bid, and the matched `quantity` and `profit`.
 
     `samples` are levels (venue, symbol, minute, side, price, size). Books pair up if their venues differ and their
     base asset is the same, and pairs do not deplete each other. The `earlier` samples, which have been paired among

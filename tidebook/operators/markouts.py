@@ -21,7 +21,7 @@ _MINUTE_MICROS = MINUTE_SECONDS * 10**6
 
 
 def maker_markouts(trades: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """Per maker, instrument, month and horizon in minutes: the marked `fills`, their `volume` and the maker's `markout`.
+    """Per maker, instrument, month and horizon in minutes: the marked `fills`, their `volume` and their `markout`.
 
     A fill is marked at the price of its market's last fill at or before its time plus the horizon. It has no mark while
     no fill has come at or after that deadline. Fees are left out, and all sums are exact.

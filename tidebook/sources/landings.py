@@ -24,7 +24,7 @@ class Landing(NamedTuple):
 
 
 def landings(data_dir: str, sources: Sequence[str] | None) -> list[Landing]:
-    """The sources in an order that does not depend on how they were listed. By default the raw table is the only one."""
+    """The sources in an order that does not depend on how they were listed. The default is the raw table alone."""
     if sources is None:
         return [Landing(raw_location(data_dir, "feed_messages"), "")]
     parsed = (re.fullmatch(r"(?:([\w-]+)=)?(.+?)/*", source).groups("") for source in sources)

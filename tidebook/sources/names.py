@@ -29,8 +29,9 @@ class CatalogName:
         table, schema = f"{self._name}__{edition}", StructType.fromDDL(layout.schema).toNullable()
         options = {**READ_OPTIONS[layout.format], "path": location}
         listed = ", ".join(f"{_literal(key)} {_literal(value)}" for key, value in options.items())
+        stored = f"USING {layout.format} OPTIONS ({listed})"
         partitioned = f"PARTITIONED BY ({', '.join(layout.partition_by)})" if layout.partition_by else ""
-        self._spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING {layout.format} OPTIONS ({listed}) {partitioned}")
+        self._spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) {stored} {partitioned}")
         if partitioned:
             self._spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         columns = ", ".join(f"`{column}`" for column in schema.names)

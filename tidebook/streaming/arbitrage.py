@@ -43,7 +43,7 @@ def stream_cross_venue_arbitrage(
     pace: Pace = CATCH_UP,
     sources: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Record in `<output>/arbitrage`, minute by minute, how much could be bought on one venue and sold dearer on another.
+    """Record in `<output>/arbitrage` how much could be bought on one venue and sold dearer on another in each minute.
 
     Each venue is a stream of its own, by default from the raw table. Every book's minute samples are kept in
     `<output>/minute_books`, and a pair is added by the micro-batch that brings the later of its two samples. No venue

@@ -74,7 +74,7 @@ class DeltaLog:
                 table.append(table.read())
 
     def rebuild(self, raw: DataFrame) -> None:
-        """Replace the whole log by that of these messages. It can then be rebuilt again, but cannot follow an archive."""
+        """Replace the whole log by that of these messages. It can be rebuilt again, but no longer follow an archive."""
         with staging_scope():
             for table, rows in self._decoded(raw):
                 table.replace(rows, _REBUILT)

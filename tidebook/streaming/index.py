@@ -105,5 +105,5 @@ def _after_marks(raw: DataFrame, marks: DataFrame, venues: Sequence[str] | None)
     reached = dict(marks.groupBy("venue").max("mark").collect())
     if venues is None:
         venues = [venue for (venue,) in raw.select("venue").distinct().collect()]
-    is_newer = ((F.col("venue") == name) & (F.col("seq") > reached[name] if name in reached else True) for name in venues)
-    return raw.where(reduce(or_, is_newer, F.lit(False)))
+    is_newer = ((F.col("venue") == name) & (F.col("seq") > reached[name]) for name in venues if name in reached)
+    return raw.where(reduce(or_, is_newer, among("venue", [name for name in venues if name not in reached])))

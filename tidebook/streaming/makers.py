@@ -67,7 +67,8 @@ def stream_maker_depth(
             _note_snapshots(snapshots, new)
 
         touched, since = _lookup_of(new), F.timestamp_micros(F.lit(min(oldest.values(), default=0)))
-        before = touched(orders.read(zip(oldest.keys() - cleared))).unionByName(orders.read(zip(cleared))).drop("orders")
+        looked_up = touched(orders.read(zip(oldest.keys() - cleared)))
+        before = looked_up.unionByName(orders.read(zip(cleared))).drop("orders")
         removed = touched(removals.read(zip(oldest)).where(F.col("ts") >= since))
         known = new.unionByName(before.unionByName(removed), allowMissingColumns=True)
         after = _after_snapshots(last_rows(known, _BOOK).drop("snapshot_ts").where(is_resting()), snapshots)

@@ -35,7 +35,7 @@ CATCH_UP = Pace()
 class StreamRun:
     """One run of a streaming job. Progress is kept in `<output>/_progress` unless another folder is given.
 
-    With `sources`, socket messages come from those folders (see `tidebook.sources.landings`) and not from the raw table.
+    With `sources`, socket messages come from those folders (`tidebook.sources.landings`), not from the raw table.
     """
 
     def __init__(
