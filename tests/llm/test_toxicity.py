@@ -20,7 +20,7 @@ from tests.llm.corpora import (
 )
 from tidebook.llm import toxicity
 from tidebook.llm.queries import is_held_out, read_table, toxicity_scores
-from tidebook.llm.toxicity import COORDINATES, Ftrl, ToxicityModel, Windows, drop_toxic, fit_toxicity, score_toxicity
+from tidebook.llm.toxicity import Ftrl, ToxicityModel, Windows, drop_toxic, fit_toxicity, score_toxicity
 
 LABELS = "doc_id long, toxic int"
 
