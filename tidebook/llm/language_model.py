@@ -82,12 +82,13 @@ def fit_language_model(
     partial = map_batches(on_all_cores(texts), _count_tokens, "token binary, count long")
     counts = staged(partial.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.select(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    short = counts.where(F.length("token") <= MAX_HEAD_TOKEN_BYTES)
-    head = most_frequent(short, "count", max(head_size, vocabulary)).toArrow()
+    # A token that occurs once is one row to join, but would be one in every worker if it were broadcast.
+    repeated = counts.where((F.length("token") <= MAX_HEAD_TOKEN_BYTES) & (F.col("count") > 1))
+    head = most_frequent(repeated, "count", max(head_size, vocabulary)).toArrow()
     head = head.sort_by([("count", "descending"), ("token", "ascending")])
     tokens, head_counts = head["token"].combine_chunks(), head["count"].to_numpy()
 
-    known = min(vocabulary, np.count_nonzero(head_counts > 1))
+    known = min(vocabulary, len(head_counts))
     weights = np.append(head_counts[:known] + 1, total + distinct + 1 - (head_counts[:known] + 1).sum())
     network = LogBilinear.untrained(weights / weights.sum(), context, dimensions)
     lexicon = Lexicon(tokens.take(np.arange(known)))
