@@ -93,7 +93,7 @@ def source_divergences(terms: TermShares, shard_postings: int = 2**19) -> DataFr
     """Rows (lang, source, other, value, rank): each group's divergence from every other source of its language.
 
     It is 0 in a language without kept terms, and a language's only source has no row. Ranks count from the farthest
-    source, ties by name. `shard_postings` sizes the shards of the index and does not affect the result.
+    source, ties by name. `shard_postings` bounds the shards of the index and does not affect the result.
     """
     parts = _disjoint_sums(terms).unionByName(_overlap_corrections(terms, shard_postings)).where("peer != other")
     sums = parts.groupBy(*_GROUP, "other").agg(F.sum("value").alias("value"))
@@ -202,10 +202,15 @@ def _disjoint_sums(terms: TermShares) -> DataFrame:
 
 
 def _overlap_corrections(terms: TermShares, shard_postings: int) -> DataFrame:
-    """What the shared terms change. A large language or source is spread over all shards of its language."""
-    shard = F.pmod(F.xxhash64("term"), F.ceil(F.col("postings") / shard_postings)).alias("shard")
+    """What the shared terms change.
+
+    A language is spread over all tasks, unless its shards would then be hardly larger than their accumulators.
+    """
+    tasks, postings = shuffle_partitions(terms.shares), F.col("postings")
+    size = F.least(F.lit(shard_postings), F.greatest(postings / tasks, 16 * F.col("peers") * F.col("peers")))
+    shard = F.pmod(F.xxhash64("term"), F.ceil(postings / size)).alias("shard")
     index = terms.shares.select(shard, *_GROUP, "peers", "term", "p", "baseline")
-    shards = index.repartition(shuffle_partitions(index), "language", "shard").groupBy("language", "shard")
+    shards = index.repartition(tasks, "language", "shard").groupBy("language", "shard")
     return shards.applyInArrow(_accumulate_rows, _SUM_SCHEMA)
 
 
