@@ -75,5 +75,5 @@ def test_sums_from_many_tasks_go_through_a_tree(spark):
     def count(batches):
         return (np.array([len(batch), batch["id"].to_numpy().sum()]) for batch in batches)
 
-    assert sum_over_tasks(spark.range(100, numPartitions=20), count, 2).tolist() == [100, 4950]
-    assert sum_over_tasks(spark.range(0), count, 2).tolist() == [0, 0]
+    assert sum_over_tasks(spark.range(100, numPartitions=20), 20, count, 2).tolist() == [100, 4950]
+    assert sum_over_tasks(spark.range(0), 1, count, 2).tolist() == [0, 0]
