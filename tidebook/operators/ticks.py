@@ -85,11 +85,13 @@ def _spans(numbered: DataFrame, block_bits: int) -> DataFrame:
     writes = with_next(writes.agg(F.max_by("size", "pos").alias("size")), LEVEL, "block", "number", "replaced_at")
     # Of the spans of one length within a life, only the outer two can lack the partner that makes a longer one.
     outer = "array_compact(array(if(low % 2 = 1, low, NULL), if(high % 2 = 1, high - 1, NULL)))"
+    longest = f"least(length(bin(ended_at - number)) - 1, {block_bits})"
     return (
         writes.where("size > 0")
-        .withColumn("bits", F.explode(F.sequence(F.lit(0), F.lit(block_bits))))
+        .withColumn("ended_at", F.least("replaced_at", "cleared_at"))
+        .withColumn("bits", F.expr(f"explode(sequence(0, {longest}))"))
         .withColumn("low", F.expr("shiftright(number - 1, bits) + 1"))
-        .withColumn("high", F.expr("shiftright(least(replaced_at, cleared_at), bits)"))
+        .withColumn("high", F.expr("shiftright(ended_at, bits)"))
         .where("low < high")
         .withColumn("span", F.explode(F.expr(f"if(bits = {block_bits}, sequence(low, high - 1), {outer})")))
         .selectExpr(
