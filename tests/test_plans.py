@@ -38,7 +38,7 @@ def edge_table(spark, edges):
 def distances_from(start: int, neighbours: dict) -> dict[int, int]:
     distances, queue = {start: 0}, [start]
     for node in queue:
-        for other in neighbours.get(node, set()) - distances.keys():
+        for other in neighbours.get(node, set()).difference(distances):
             distances[other] = distances[node] + 1
             queue.append(other)
     return distances
@@ -111,8 +111,14 @@ def deep_bushy_tree(rng: random.Random) -> list[tuple[int, int]]:
     return edges + [(rng.randrange(100, n), n) for n in range(1100, 4100)]
 
 
-@pytest.mark.parametrize("graph", [chain_into_a_hub, tangle_with_a_tail, deep_bushy_tree])
-def test_reach_by_level_equals_a_search_from_every_node(spark, graph):
+def ring_with_shortcuts(rng: random.Random) -> list[tuple[int, int]]:
+    """Each of 1,500 nodes reaches all others, so nothing can be folded."""
+    return [(n, other) for n in range(1500) for other in ((n + 1) % 1500, *rng.sample(range(1500), 15))]
+
+
+@pytest.mark.parametrize("graph", [chain_into_a_hub, tangle_with_a_tail, deep_bushy_tree, ring_with_shortcuts])
+def test_reach_by_level_equals_a_search_from_every_node(spark, graph, monkeypatch):
+    monkeypatch.setattr(graphs, "LOT_EDGES", 10_000)
     edges = graph(random.Random(2))
     neighbours = defaultdict(set)
     for a, b in edges:
@@ -124,6 +130,8 @@ def test_reach_by_level_equals_a_search_from_every_node(spark, graph):
         assert_rows(graphs.reach_by_level(edge_table(spark, edges)), [(*key, count) for key, count in counts.items()])
     if graph is deep_bushy_tree:
         assert sum(map(len, writes)) < 3 * (len(edges) + len(counts)) < counts.total() / 5
+    if graph is ring_with_shortcuts:
+        assert counts.total() == 1500 * 1499 and sum(map(len, writes)) < counts.total() / 5
 
 
 def test_a_scope_removes_only_what_was_staged_inside_it(spark):

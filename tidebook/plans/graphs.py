@@ -1,8 +1,9 @@
 """Graph traversals as joins. A long chain costs a number of passes that is logarithmic in its length."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidebook.plans.blocks import earlier
 from tidebook.plans.joins import lookup_join
 from tidebook.plans.staging import staged
 
@@ -14,6 +15,11 @@ MAX_EXTENSIONS_PER_PATH = 8
 MIN_FOLDED_SHARE = 1 / 32
 MIN_FOLDED_EDGES = 16
 
+# The sources of a block are searched from together, as the bits of one long. They are numbered in lots of about
+# this many edges.
+BLOCK_SOURCES = 64
+LOT_EDGES = 2**16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges (src, dst): one row (node, component) per node that has a neighbour.
@@ -68,7 +74,8 @@ def reach_by_level(edges: DataFrame) -> DataFrame:
     """For directed edges (src, dst), count the `nodes` whose shortest path from each `src` has `level` steps.
 
     A node never reaches itself. Subtrees whose nodes have one parent each are folded into counts per level, from the
-    leaves up, so their nodes are never paired with their ancestors. Paths are searched only in what is left.
+    leaves up, so their nodes are never paired with their ancestors. What is left is searched from blocks of
+    sources, and counted straight from their bits.
     """
     core, below = _fold_subtrees(staged(edges.where("src != dst").select("src", "dst").distinct()))
     merged = staged(_merged_leaves(core))
@@ -76,9 +83,11 @@ def reach_by_level(edges: DataFrame) -> DataFrame:
     weights = merged.selectExpr("dst", "0 AS depth", "1L AS nodes").unionByName(own)
     weights = weights.groupBy("dst", "depth").agg(F.sum("nodes").alias("nodes"))
 
-    paths = _shortest_paths(lookup_join(core, merged.where("member = dst").select("dst"), ["dst"], "inner"))
-    reached = lookup_join(paths, weights, ["dst"], "inner").selectExpr("src", "level + depth AS level", "nodes")
-    return reached.union(below).groupBy("src", "level").agg(F.sum("nodes").alias("nodes"))
+    links = staged(lookup_join(core, merged.where("member = dst").select("dst"), ["dst"], "inner"))
+    sources = staged(_numbered_sources(links))
+    reached = lookup_join(_search(links, sources), weights, ["dst"], "inner")
+    counts = _per_source(reached.withColumn("level", F.expr("level + depth")), sources, "level")
+    return counts.unionByName(below).groupBy("src", "level").agg(F.sum("nodes").alias("nodes"))
 
 
 def _parents(edges: DataFrame) -> DataFrame:
@@ -113,28 +122,66 @@ def _merged_leaves(edges: DataFrame) -> DataFrame:
     return lookup_join(kinds, kinds.groupBy("kind").agg(F.min("member").alias("dst")), ["kind"]).drop("kind")
 
 
-def _shortest_paths(edges: DataFrame) -> DataFrame:
-    """Rows (src, dst, level), found by extending the longest known paths. Each pass writes only its new ones.
+def _numbered_sources(edges: DataFrame) -> DataFrame:
+    """Give each `src` a `block` and a `bit` in it."""
+    lots = edges.count() // LOT_EDGES + 1
+    dealt = edges.select("src").distinct().withColumn("lot", F.pmod(F.xxhash64("src"), F.lit(lots)))
+    placed = dealt.withColumn("place", F.row_number().over(Window.partitionBy("lot").orderBy("src")) - 1)
+    block, bit = f"(place div {BLOCK_SOURCES}) * {lots} + lot", f"place % {BLOCK_SOURCES}"
+    return placed.selectExpr("src", f"{block} AS block", f"{bit} AS bit")
+
+
+def _search(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Rows (block, dst, level, members): the bits of the block's sources whose shortest path to `dst` is that long.
 
-    Extending them by all known paths doubles the reach, so a long chain takes few passes. In a densely linked
-    graph that would find each pair many times over, and a pass then extends by single edges instead.
+    This is a multi-source breadth-first search (Then et al., 2014). Its state has the last pass's arrivals, and all
+    earlier ones merged into one row of level 0 per block and node. Extending the frontier by the paths already found
+    doubles the reach, so a long chain takes few passes. In a densely linked graph that would find each node many
+    times over, and a pass then extends by single edges instead.
     """
-    paths, reach = staged(edges.select("src", "dst", F.lit(1).alias("level"))), 1
-    while stride := _next_stride(paths, reach):
-        longest = paths.where(F.col("level") == reach).selectExpr("src", "dst AS via")
-        onward = paths.where(F.col("level") <= stride).withColumnRenamed("src", "via")
-        longer = lookup_join(onward, longest, ["via"], "inner").where("src != dst").groupBy("src", "dst")
-        new = longer.agg((F.min("level") + reach).alias("level")).join(paths, ["src", "dst"], "left_anti")
-        paths, reach = paths.union(staged(new)), reach + stride
-    return paths
-
-
-def _next_stride(paths: DataFrame, reach: int) -> int:
-    """How many steps the next pass can add, from the exact size of its join; 0 if no path can be extended."""
-    ends = paths.where(F.col("level") == reach).selectExpr("dst AS via", "1 AS ends", "0 AS starts")
-    junctions = ends.union(paths.selectExpr("src", "0", "1")).groupBy("via").sum("ends", "starts")
-    sizes = junctions.toDF("via", "ends", "starts").selectExpr("sum(starts)", "sum(double(ends) * starts)")
-    known, extensions = sizes.first()
+    state = sources.selectExpr("block", "src AS dst", "0 AS level", "shiftleft(1L, bit) AS members")
+    steps = edges.selectExpr("src AS via", "dst", "1 AS level")
+    found, reach, stride = state.limit(0), 0, 1
+    while stride:
+        frontier = state.where(F.col("level") == reach).selectExpr("block", "dst AS via", "members")
+        onward = steps if stride == 1 else _paths_from(frontier, found, sources)
+        longer = lookup_join(onward, frontier, ["via"], "inner").withColumn("level", F.col("level") + reach)
+        state = staged(_first_arrivals(state.withColumn("level", F.lit(0)).unionByName(longer.drop("via"))))
+        found, reach = found.unionByName(state.where("level > 0")), reach + stride
+        stride = _next_stride(state, sources, reach)
+    return found
+
+
+def _paths_from(frontier: DataFrame, found: DataFrame, sources: DataFrame) -> DataFrame:
+    """The paths (via, dst, level) found so far that start at a node of the frontier."""
+    starts = frontier.select("via").distinct().join(sources.withColumnRenamed("src", "via"), "via")
+    blocks = starts.groupBy("block").agg(F.collect_list(F.struct("via", "bit")).alias("starts"))
+    paths = lookup_join(found, blocks, ["block"], "inner").select(F.inline("starts"), "dst", "level", "members")
+    return paths.where("getbit(members, bit) = 1").select("via", "dst", "level")
+
+
+def _first_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Keep each source's bit only at the lowest level at which it arrives at a node."""
+    merged = arrivals.groupBy("block", "dst", "level").agg(F.bit_or("members").alias("members"))
+    before = F.bit_or("members").over(earlier(Window.partitionBy("block", "dst").orderBy("level")))
+    first = F.col("members").bitwiseAND(F.bitwise_not(F.coalesce(before, F.lit(0))))
+    return merged.withColumn("members", first).where("members != 0")
+
+
+def _per_source(rows: DataFrame, sources: DataFrame, *keys: str) -> DataFrame:
+    """Sum `nodes` per key for each `src` that is among a row's `members`, with no row per source and node."""
+    sums = ", ".join(f"sum(nodes * getbit(members, {bit}))" for bit in range(BLOCK_SOURCES))
+    totals = rows.groupBy("block", *keys).agg(F.expr(f"array({sums}) AS sums"))
+    by_bit = totals.selectExpr("block", *keys, "posexplode_outer(sums) AS (bit, nodes)").where("nodes > 0")
+    return by_bit.join(sources, ["block", "bit"]).select("src", *keys, "nodes")
+
+
+def _next_stride(state: DataFrame, sources: DataFrame, reach: int) -> int:
+    """How many steps the next pass can add, from the size of its join; 0 if no path can be extended."""
+    ends = state.where(F.col("level") == reach).selectExpr("dst AS via", "1 AS ends", "0L AS starts")
+    starts = _per_source(state.selectExpr("*", "1L AS nodes"), sources).selectExpr("src", "0", "nodes - 1")
+    junctions = ends.union(starts).groupBy("via").sum("ends", "starts").toDF("via", "ends", "starts")
+    known, extensions = junctions.selectExpr("sum(starts)", "sum(double(ends) * starts)").first()
     if not extensions:
         return 0
     return reach if extensions <= MAX_EXTENSIONS_PER_PATH * known else 1
