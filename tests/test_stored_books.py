@@ -5,10 +5,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import feed, flat
 from tests.replays import as_feed, random_book_messages, replay_books
-from tests.support import assert_matches_definition, assert_rows, rows_of, scanned_rows, written_rows
+from tests.support import assert_matches_definition, assert_rows, rows_of, scanned_rows, settings, written_rows
 from tidebook.sources import tables
 from tidebook.sources.tables import Table
+from tidebook.streaming.arbitrage import stream_cross_venue_arbitrage
 from tidebook.streaming.books import DEPTH, LIVE_BOOKS, stream_liquidity_sampler, stream_live_books
+from tidebook.streaming.index import stream_book_index
 from tidebook.streaming.runner import Pace
 from tidebook.streaming.state import StoredBooks
 
@@ -25,6 +27,21 @@ def test_a_small_batch_on_deep_books_reads_and_writes_only_its_own_levels(spark,
     assert_matches_definition(books, "stream_live_books", lake.folder)
 
 
+@pytest.mark.parametrize("job", [stream_liquidity_sampler, stream_book_index, stream_cross_venue_arbitrage])
+def test_a_deep_book_is_not_read_while_only_another_awaits_a_sample(spark, lake, tmp_path, job):
+    deep = [(price, 1) for price in range(1, 3001)]
+    lake.land("feed_messages", feed([flat(0, deep, deep, market="A"), flat(0, [(1, 1)], [(4, 1)], market="B")]))
+    with settings(spark, {"parquet.page.row.count.limit": "100"}):
+        job(spark, lake.folder, f"{tmp_path}/out")
+    lake.land("feed_messages", feed([flat(1, [(1, 0)], market="A"), flat(3600, [(2, 5)], market="B")], 10))
+    with written_rows() as writes, scanned_rows(spark) as scans:
+        result = job(spark, lake.folder, f"{tmp_path}/out")
+    # Where a sample is a whole book, one scan of its keys tells that it exists.
+    sample_keys = 0 if job is stream_liquidity_sampler else 2 * len(deep)
+    assert 3 <= sum(map(len, writes)) <= 60 and sum(scans) <= sample_keys + 600
+    assert_matches_definition(result, job.__name__, lake.folder)
+
+
 def test_folding_the_log_keeps_the_books_of_a_plain_replay(spark, lake, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     messages = random_book_messages(seed=4, count=420)

@@ -15,7 +15,7 @@ from tidebook.sources.landings import by_venue
 from tidebook.sources.layouts import Layout
 from tidebook.sources.tables import Batch
 from tidebook.streaming.runner import CATCH_UP, Pace, StreamRun
-from tidebook.streaming.state import StoredBooks, Stretch, books_layout
+from tidebook.streaming.state import StoredBooks, Stretch, awaiting_samples, books_layout
 
 ARBITRAGE_BOOKS = books_layout("arbitrage_books")
 MINUTE_BOOKS = Layout(
@@ -50,15 +50,17 @@ def stream_cross_venue_arbitrage(
     therefore waits for another, however far that one lags.
     """
     run = StreamRun(spark, data_dir, output, progress, pace, sources or by_venue(data_dir, VENUE_ORDER))
-    pairs, sampled = run.table(ARBITRAGE), run.table(MINUTE_BOOKS)
+    books, pairs, sampled = StoredBooks(run.table(ARBITRAGE_BOOKS)), run.table(ARBITRAGE), run.table(MINUTE_BOOKS)
 
-    def record(messages: DataFrame, opening: DataFrame, batch: Batch) -> None:
-        minutes = Stretch.of(messages.select(minute_of("ts").alias("minute")), "minute")
-        new = staged(minutes.not_in(sampled, sample_books(messages, opening=opening)))
+    def record(messages: DataFrame, batch: Batch) -> None:
+        if (due := awaiting_samples(sampled, messages, "minute", minute_of("ts"))) is None:
+            return
+        minutes = Stretch.of(due.select(minute_of("ts").alias("minute")), "minute")
+        new = staged(minutes.not_in(sampled, sample_books(due, opening=books.opening(due))))
         earlier = minutes.within(sampled).join(new.select("minute").distinct(), "minute", "left_semi")
         # The samples are committed after their pairs, so that a repeated batch finds the same ones new.
         pairs.append(arbitrage(new, earlier).withColumn("day", day_of("minute")), batch)
         sampled.append(new.withColumn("day", day_of("minute")), batch)
 
-    StoredBooks(run.table(ARBITRAGE_BOOKS)).follow(run, ARBITRAGE.name, record=record)
+    books.follow(run, ARBITRAGE.name, record=record)
     return pairs.read().drop("day")

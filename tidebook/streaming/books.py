@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.defaults import HOME_VENUES, ORDER_SIZES
-from tidebook.functions.times import day_of
+from tidebook.functions.times import day_of, minute_of
 from tidebook.operators.books import BOOK
 from tidebook.operators.quotes import quote_ladder
 from tidebook.operators.samples import sample_books
@@ -14,7 +14,7 @@ from tidebook.plans.staging import staged
 from tidebook.sources.layouts import Layout
 from tidebook.sources.tables import Batch
 from tidebook.streaming.runner import CATCH_UP, Pace, StreamRun
-from tidebook.streaming.state import StoredBooks, Stretch, books_layout
+from tidebook.streaming.state import StoredBooks, Stretch, awaiting_samples, books_layout
 
 _SAMPLE_COLUMNS = "venue string, symbol string, day date, minute timestamp, ts timestamp"
 
@@ -60,18 +60,20 @@ def stream_liquidity_sampler(
 ) -> DataFrame:
     """Record each home book once a minute: its execution prices in `<output>/quotes` and its depth in `depth`.
 
-    The result is the two tables side by side.
+    The result is the two tables side by side. A book's stored levels are read only when a batch opens a minute.
     """
     run = StreamRun(spark, data_dir, output, progress, pace, sources)
-    quotes, depth = run.table(QUOTES), run.table(DEPTH)
+    books, quotes, depth = StoredBooks(run.table(SAMPLER_BOOKS)), run.table(QUOTES), run.table(DEPTH)
 
-    def record(messages: DataFrame, opening: DataFrame, batch: Batch) -> None:
-        ladders = sample_books(messages, partial(quote_ladder, sizes=sizes), opening=opening)
+    def record(messages: DataFrame, batch: Batch) -> None:
+        if (due := awaiting_samples(depth, messages, "minute", minute_of("ts"))) is None:
+            return
+        ladders = sample_books(due, partial(quote_ladder, sizes=sizes), opening=books.opening(due))
         samples = staged(ladders.withColumn("day", day_of("ts")))
         minutes = Stretch.of(samples, "minute")
         quotes.append(minutes.not_in(quotes, QUOTES.conform(samples)), batch)
         depth.append(minutes.not_in(depth, DEPTH.conform(samples).distinct()), batch)
 
-    StoredBooks(run.table(SAMPLER_BOOKS)).follow(run, "liquidity_sampler", venues, record)
+    books.follow(run, "liquidity_sampler", venues, record)
     both = quotes.read().join(depth.read(), [*BOOK, "day", "minute", "ts"])
     return both.select(*BOOK, "ts", "order_size", "mid", "buy", "sell", "bids", "asks")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import PRICE, SIZE
 from tidebook.functions.labels import among
-from tidebook.functions.times import during, instant
+from tidebook.functions.times import during, hour_of, instant
 from tidebook.operators.books import BOOK
 from tidebook.operators.feeds import book_messages
 from tidebook.operators.keyframes import BOOK_HOUR, combined_minute_ends, keyframes, minute_ends, sample_minutes
@@ -21,7 +21,7 @@ from tidebook.sources.layouts import Layout
 from tidebook.sources.periods import read_days
 from tidebook.sources.tables import Batch, Table
 from tidebook.streaming.runner import CATCH_UP, Pace, StreamRun
-from tidebook.streaming.state import StoredBooks, Stretch, books_layout
+from tidebook.streaming.state import StoredBooks, Stretch, awaiting_samples, books_layout
 
 _BOOK_HOUR = "venue string, symbol string, day date, hour timestamp"
 
@@ -53,16 +53,15 @@ def stream_book_index(
     The result has a row for each stored book: its number of levels, its `seq`, and the last one of its hour.
     """
     run = StreamRun(spark, data_dir, output, progress, pace, sources)
-    frames, ends = run.table(KEYFRAMES), run.table(MINUTE_ENDS)
+    books, frames, ends = StoredBooks(run.table(INDEXED_BOOKS)), run.table(KEYFRAMES), run.table(MINUTE_ENDS)
 
-    def record(messages: DataFrame, opening: DataFrame, batch: Batch) -> None:
-        touched = staged(minute_ends(messages))
-        hours = Stretch.of(touched, "hour")
-        if not hours.not_in(frames, touched).isEmpty():
-            frames.append(hours.not_in(frames, keyframes(messages, opening)), batch)
-        ends.append(touched, batch)
+    def record(messages: DataFrame, batch: Batch) -> None:
+        if (due := awaiting_samples(frames, messages, "hour", hour_of("ts"))) is not None:
+            hours = Stretch.of(due.select(hour_of("ts").alias("hour")), "hour")
+            frames.append(hours.not_in(frames, keyframes(due, books.opening(due))), batch)
+        ends.append(minute_ends(messages), batch)
 
-    StoredBooks(run.table(INDEXED_BOOKS)).follow(run, "book_index", record=record)
+    books.follow(run, "book_index", record=record)
     sizes = frames.read().groupBy(*BOOK_HOUR).agg(F.count("*").alias("levels"), F.min("seq").alias("first_seq"))
     lasts = ends.read().groupBy(*BOOK_HOUR).agg(F.max("last_seq").alias("last_seq"))
     return sizes.join(lasts, list(BOOK_HOUR)).drop("day")

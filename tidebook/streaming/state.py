@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import PRICE, SIZE
@@ -20,13 +20,17 @@ from tidebook.functions.labels import among
 from tidebook.functions.times import day_of
 from tidebook.operators.books import BOOK, LEVEL, change_log, fold_change_log, net_changes
 from tidebook.operators.feeds import book_messages
+from tidebook.plans.joins import lookup_join
 from tidebook.plans.staging import staged
 from tidebook.sources.layouts import Layout
 from tidebook.sources.tables import Batch, Table
 from tidebook.streaming.runner import StreamRun
 
-# Stores what follows from a batch's messages and from the levels that rested in their books before them.
-Recorder = Callable[[DataFrame, DataFrame, Batch], None]
+# Stores what follows from a batch's messages, while the stored books are still as they were before them.
+Recorder = Callable[[DataFrame, Batch], None]
+
+# The symbols of up to this many books are pushed into a scan of the levels. It does not affect the result.
+MAX_PUSHED_BOOKS = 1000
 
 _CHANGES, _MARKS = "changes", "marks"
 
@@ -56,6 +60,15 @@ class StoredBooks:
         """The resting levels (venue, symbol, side, price, size)."""
         return self._table.read([(_CHANGES,)]).where("size > 0").select(*LEVEL, "size")
 
+    def opening(self, messages: DataFrame) -> DataFrame:
+        """The resting levels of only the books that these messages belong to."""
+        if not self._table.partitions():
+            return self.levels()
+        books = messages.select(*BOOK).distinct()
+        symbols = [book.symbol for book in books.take(MAX_PUSHED_BOOKS + 1)]
+        levels = self.levels().where(among("symbol", symbols if len(symbols) <= MAX_PUSHED_BOOKS else None))
+        return staged(levels.join(books, list(BOOK), "left_semi"))
+
     def marks(self) -> DataFrame:
         """Each book (venue, symbol) that has had a message, and its `mark`."""
         return self._table.read([(_MARKS,)]).select(*BOOK, F.col("seq").alias("mark"))
@@ -83,8 +96,7 @@ class StoredBooks:
             changes = staged(net_changes(messages))
             spans = self._checked_spans(changes)
             if record:
-                opening = self.levels().join(spans, list(BOOK), "left_semi")
-                record(messages, staged(opening) if self._table.partitions() else opening, batch)
+                record(messages, batch)
             rows = change_log(changes, spans).withColumn("kind", F.lit(_CHANGES))
             marks = spans.select(*BOOK, F.col("last_seq").alias("seq"), F.lit(_MARKS).alias("kind"))
             self._table.append(rows.unionByName(marks, allowMissingColumns=True), batch)
@@ -128,3 +140,15 @@ class Stretch:
     def not_in(self, table: Table, samples: DataFrame) -> DataFrame:
         """The samples for whose book and time the table has none yet."""
         return samples.join(self.within(table), [self.column, *BOOK], "left_anti")
+
+
+def awaiting_samples(table: Table, messages: DataFrame, column: str, period: Column) -> DataFrame | None:
+    """All messages of the books that have one in a period without a sample in the table; None if no book has.
+
+    A period's sample is final, so the other books need neither their stored levels nor a replay.
+    """
+    if not table.partitions():
+        return messages
+    periods = messages.select(*BOOK, period.alias(column)).distinct()
+    books = staged(Stretch.of(periods, column).not_in(table, periods).select(*BOOK).distinct())
+    return None if books.isEmpty() else lookup_join(messages, books, BOOK, "inner")
