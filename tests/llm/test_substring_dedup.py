@@ -17,8 +17,9 @@ from tests.llm.corpora import (
     words_of,
 )
 from tests.support import AS_IF_LARGE, arrow_table, assert_matches_definition, assert_rows, settings
+from tidebook.llm import rlz
 from tidebook.llm.queries import repeated_passages
-from tidebook.llm.rlz import long_factors
+from tidebook.llm.rlz import covered, long_factors
 from tidebook.llm.substring_dedup import remove_repeated_passages
 from tidebook.llm.texts import Words
 
@@ -41,6 +42,36 @@ def test_the_parse_is_greedy_and_checks_the_windows_across_the_end_of_a_factor()
     assert list(zip(starts - words.offsets[2], lengths)) == [(1, 5), (4, 3)]
 
 
+def words_outside_factors(texts: list[str], window: int) -> list[str]:
+    words = Words.of(pa.array(texts))
+    is_copied = covered(len(words.starts), *long_factors(words, np.arange(len(texts)) << 32, window))
+    return [word.decode() for word in words.values().filter(~is_copied).to_pylist()]
+
+
+@pytest.mark.parametrize("window", [1, 2, 5, 9])
+@pytest.mark.parametrize("bound", [1, 7, 2**13])
+def test_factors_cover_the_same_words_however_the_parse_is_cut(monkeypatch, window, bound):
+    monkeypatch.setattr(rlz, "STRETCH_WINDOWS", bound)
+    monkeypatch.setattr(rlz, "STRETCHES_PER_STEP", bound)
+    rng = random.Random(window)
+    texts = [prose(rng, rng.randrange(150), vocabulary=rng.choice([2, 3, 50])) for _ in range(20)]
+    texts += ["", "again " * 40, *texts[:3]]
+    assert words_outside_factors(texts, window) == sum(kept_words(texts, window), [])
+
+
+def test_one_text_of_very_many_factors_is_parsed_in_few_steps(monkeypatch):
+    steps, compare = [], rlz._common_lengths
+
+    def counted(symbols, here, there, limits):
+        steps.append(len(here))
+        return compare(symbols, here, there, limits)
+
+    monkeypatch.setattr(rlz, "_common_lengths", counted)
+    text = " ".join(random.Random(0).choices("01", k=200_000))
+    assert [words_outside_factors([text], 20)] == kept_words([text], 20)
+    assert len(steps) < 50 and sum(steps) > 5000
+
+
 @pytest.mark.parametrize(
     ("window", "anchor_words", "max_block_passages"), [(20, 8, 4096), (20, 8, 3), (5, 2, 10), (1, 8, 50)]
 )

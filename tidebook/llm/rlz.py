@@ -11,6 +11,11 @@ import numpy as np
 from tidebook.llm.arrays import mix, offsets_of, ranges, runs
 from tidebook.llm.texts import Words
 
+# A longer stretch of repeated windows is parsed in parts, and so many stretches advance in one step. That bounds the
+# number of steps and their memory, and changes no word that the factors cover.
+STRETCH_WINDOWS = 2**13
+STRETCHES_PER_STEP = 2**13
+
 
 def slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Combine every `width` consecutive values, by doubling. The last two parts that are combined may overlap."""
@@ -36,7 +41,8 @@ def long_factors(words: Words, places: np.ndarray, window: int) -> tuple[np.ndar
 
     `places` gives each text's first word its order in the corpus. Together the factors cover exactly the windows
     that also begin at an earlier place of the block. A plain greedy parse would miss those that straddle the end of a
-    factor, so the parse resumes at the first such window and not after the factor. All texts advance together.
+    factor, so the parse resumes at the first such window and not after the factor. No factor holds a new window, so
+    the stretches between new windows are parsed side by side, also within one text.
 
     The index holds hashes, and every match is confirmed word by word. A collision can thus never make a factor.
     """
@@ -45,15 +51,17 @@ def long_factors(words: Words, places: np.ndarray, window: int) -> tuple[np.ndar
     seeds, sources = _seeds(symbols, window_starts(words, window), ranges(places, words.counts), window)
 
     starts, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    cursors, last_seeds = seeds.searchsorted(words.offsets[:-1]), seeds.searchsorted(words.offsets[1:])
-    while (active := cursors < last_seeds).any():
-        cursors, last_seeds = cursors[active], last_seeds[active]
+    pending = _stretches(seeds)
+    while len(pending):
+        cursors, ends = pending[:STRETCHES_PER_STEP].T
         here, there = seeds[cursors], sources[cursors]
-        matched = _common_lengths(symbols, here, there, np.minimum(text_ends[here] - here, text_ends[there] - there))
+        in_texts = np.minimum(text_ends[here] - here, text_ends[there] - there)
+        matched = _common_lengths(symbols, here, there, np.minimum(in_texts, ends - cursors + window - 1))
         is_long = matched >= window
         starts.append(here[is_long])
         lengths.append(matched[is_long])
-        cursors = seeds.searchsorted(here + np.maximum(matched - window + 1, 1))
+        cursors = cursors + np.maximum(matched - window + 1, 1)
+        pending = np.concatenate([np.column_stack([cursors, ends])[cursors < ends], pending[STRETCHES_PER_STEP:]])
     return np.concatenate(starts), np.concatenate(lengths)
 
 
@@ -78,6 +86,13 @@ def _seeds(symbols: np.ndarray, windows: np.ndarray, places: np.ndarray, window:
     return seeds, sources[seeds]
 
 
+def _stretches(seeds: np.ndarray) -> np.ndarray:
+    """A row (first, end) of places among the seeds for each run of consecutive ones, or for each part of a long run."""
+    skipped = seeds - np.arange(len(seeds))
+    bounds = runs(skipped, ranges(0, np.diff(runs(skipped))) // STRETCH_WINDOWS)
+    return np.column_stack([bounds[:-1], bounds[1:]])
+
+
 def _common_lengths(symbols: np.ndarray, here: np.ndarray, there: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """For how many words two places agree, up to a positive limit. They are compared in strides that double."""
     lengths, pending, stride = np.zeros(len(here), np.int64), np.arange(len(here)), 32
