@@ -23,6 +23,27 @@ from tidebook.llm.frames import most_frequent
 from tidebook.llm.language_model import fit_language_model, score_texts
 from tidebook.llm.log_bilinear import LogBilinear
 from tidebook.llm.queries import language_model_scores
+from tidebook.llm.softmax import log_softmax
+
+
+@pytest.mark.parametrize("scale", [0, 0.3, 1, 30])
+@pytest.mark.parametrize("size", [1, 90, 700])
+def test_the_softmax_matches_double_precision_for_moderate_and_extreme_scores(scale, size):
+    rng = np.random.default_rng(size)
+    outputs, predicted = (rng.normal(0, scale, (rows, 16)).astype(np.float32) for rows in (size, 500))
+    predicted[:, 0], chosen = 1, rng.integers(size, size=500)
+    scores = predicted.astype(float) @ outputs.T
+    expected = scores[np.arange(500), chosen] - np.logaddexp.reduce(scores, axis=1)
+    # Single precision rounds each of a score's 16 products, and each term of the sum.
+    rounding = 2**-24 * (16 * max(np.abs(scores).max(), 1) + size)
+    assert log_softmax(outputs, predicted, chosen) == pytest.approx(expected, abs=rounding)
+
+
+def test_a_network_with_an_odd_number_of_dimensions_learns():
+    rng, network = np.random.default_rng(2), LogBilinear.untrained(np.full(20, 1 / 20), context=1, dimensions=9)
+    contexts = rng.integers(20, size=(60_001, 1))
+    network.train(contexts, 19 - contexts[:, 0], rng)
+    assert network.log_probabilities(contexts[:200], 19 - contexts[:200, 0]).mean() > math.log(0.5)
 
 
 def test_a_trained_network_learns_the_order_of_tokens_and_stays_normalised():

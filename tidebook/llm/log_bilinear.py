@@ -13,6 +13,7 @@ from functools import cached_property
 import numpy as np
 
 from tidebook.llm.arrays import offsets_of, ranges, runs, slices
+from tidebook.llm.softmax import log_softmax
 
 # Tokens of one class that share their noise samples, how many samples they get, and how many such groups make a step.
 GROUP_TOKENS = 32
@@ -79,10 +80,10 @@ class LogBilinear:
         order = np.argsort(self._classes[tokens], kind="stable")
         for step in slices(runs(self._classes[tokens[order]], np.arange(len(order)) // SCORED_PER_STEP)):
             rows = order[step]
-            predicted, own = self._predict(contexts[rows])[1].T, self._classes[tokens[rows[0]]]
+            predicted, own = self._predict(contexts.take(rows, axis=0))[1], self._classes[tokens[rows[0]]]
             first, end = self.class_offsets[own : own + 2]
-            of_class = _log_softmax(outputs[size:] @ predicted, own)
-            result[rows] = of_class + _log_softmax(outputs[first:end] @ predicted, tokens[rows] - first)
+            of_class = log_softmax(outputs[size:], predicted, np.full(len(rows), own, np.int64))
+            result[rows] = of_class + log_softmax(outputs[first:end], predicted, tokens[rows] - first)
         return result
 
     def train(self, contexts: np.ndarray, tokens: np.ndarray, random: np.random.Generator) -> None:
@@ -94,9 +95,9 @@ class LogBilinear:
         slots = np.full(first_slots[-1], -1)
         slots[ranges(first_slots[:-1], counts)] = order
         groups = random.permutation(slots.reshape(-1, GROUP_TOKENS))
+        examples = contexts.take(groups, axis=0), tokens[groups], self._rivals(tokens[groups[:, 0]], random), groups < 0
         for first in range(0, len(groups), GROUPS_PER_STEP):
-            rows = groups[first : first + GROUPS_PER_STEP]
-            self._step(contexts.take(rows.ravel(), axis=0), tokens[rows], (rows >= 0).astype(np.float32), random)
+            self._step(*(part[first : first + GROUPS_PER_STEP] for part in examples))
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs = self.parameters.take(contexts, axis=0).reshape(len(contexts), -1)
@@ -110,45 +111,48 @@ class LogBilinear:
         drawn = self._cumulative.searchsorted(low + (high - low) * random.random((len(first), NOISE_SAMPLES)), "right")
         return np.minimum(drawn, end[:, None]) - 1
 
-    def _step(self, contexts: np.ndarray, tokens: np.ndarray, is_real: np.ndarray, random: np.random.Generator) -> None:
-        """One step on groups of tokens of one class each, telling the class and the token from noise."""
-        size, own = len(self.unigrams), self._classes[tokens[:, 0]].astype(np.int64)
-        noise_classes = self._classes[self._noise(np.zeros_like(own), np.full_like(own, size), random)].astype(np.int64)
+    def _rivals(self, tokens: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """The rows that each token's whole group is scored against: its true class, then noise classes and tokens."""
+        size, own = len(self.unigrams), self._classes[tokens].astype(np.int64)
+        class_starts = self._cumulative[self.class_offsets[:-1]]
+        noise_classes = class_starts.searchsorted(random.random((len(own), NOISE_SAMPLES)), "right") - 1
         noise_tokens = self._noise(self.class_offsets[own], self.class_offsets[own + 1], random)
-        # What a whole group is scored against: its true class, then the noise.
-        shared_rows = np.column_stack([2 * size + own, 2 * size + noise_classes, size + noise_tokens])
+        return np.column_stack([2 * size + own, 2 * size + noise_classes, size + noise_tokens])
 
-        inputs, predicted = self._predict(contexts)
+    def _step(self, contexts: np.ndarray, tokens: np.ndarray, shared_rows: np.ndarray, is_padding: np.ndarray) -> None:
+        """One step on groups of tokens of one class each, telling the class and the token from noise."""
+        size = len(self.unigrams)
+        inputs, predicted = self._predict(contexts.reshape(tokens.size, -1))
         predicted = predicted.reshape(*tokens.shape, -1)
         shared, targets = self.parameters.take(shared_rows, axis=0), self.parameters.take(size + tokens, axis=0)
         shared_errors = _seems_true(predicted @ shared.transpose(0, 2, 1))
         shared_errors[:, :, 0] -= 1
-        shared_errors *= is_real[:, :, None]
-        errors = ((_seems_true(np.einsum("gtd,gtd->gt", predicted, targets)) - 1) * is_real)[:, :, None]
+        errors = (_seems_true(np.einsum("gtd,gtd->gt", predicted, targets)) - 1)[:, :, None]
+        shared_errors[is_padding] = errors[is_padding] = 0
 
         back = (shared_errors @ shared + errors * targets).reshape(len(inputs), -1)
         back[:, 0] = 0
         self._descend(shared_rows, shared_errors.transpose(0, 2, 1) @ predicted)
         self._descend(size + tokens, errors * predicted)
         self._descend(contexts, back @ self.parameters[self._positions].T)
-        self._descend(len(self.parameters) + np.arange(self._positions.start, 0), inputs.T @ back)
+        gradients = inputs.T @ back
+        self.squares[self._positions] += np.einsum("rd,rd->r", gradients, gradients)
+        self.parameters[self._positions] -= gradients * (LEARNING_RATE / np.sqrt(self.squares[self._positions, None]))
 
     def _descend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
         """An AdaGrad step for some rows, which may repeat."""
         rows, width = rows.ravel().astype(np.int64), self.parameters.shape[1]
         gradients = gradients.reshape(-1, width)
         np.add.at(self.squares, rows, np.einsum("rd,rd->r", gradients, gradients))
-        gradients *= (-LEARNING_RATE / np.sqrt(self.squares[rows]))[:, None]
-        np.add.at(self.parameters.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), gradients.ravel())
+        gradients *= (-LEARNING_RATE / np.sqrt(self.squares.take(rows)))[:, None]
+        # A scattered addition costs the same for one component as for two that are read as a complex number.
+        unit = np.float32 if width % 2 else np.complex64
+        for column, moves in zip(self.parameters.view(unit).T, gradients.view(unit).T):
+            np.add.at(column, rows, moves)
 
 
 def _seems_true(scores: np.ndarray) -> np.ndarray:
-    """The probability that an output with this score comes from the text and is not one of the noise samples."""
-    return 1 / (1 + NOISE_SAMPLES * np.exp(-scores.clip(-30, 30)))
-
-
-def _log_softmax(scores: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
-    """For each column of scores, the log-probability of its chosen row. The scores are overwritten."""
-    scores -= scores.max(axis=0)
-    own = scores[chosen, np.arange(scores.shape[1])]
-    return own - np.log(np.exp(scores, out=scores).sum(axis=0))
+    """Overwrite each score with the probability that its output comes from the text and is not a noise sample."""
+    odds = np.exp(np.minimum(scores, 30, out=scores), out=scores)
+    odds /= odds + NOISE_SAMPLES
+    return odds
