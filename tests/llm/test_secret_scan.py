@@ -56,7 +56,7 @@ def novel_values(texts: list[str], dictionary: IdentifierDictionary = BUILT_IN)
 
 def plain_report(doc_id: int | None, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, length) in enumerate(PLAIN_PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= length
@@ -86,6 +86,23 @@ def test_pattern_spans_match_plain_patterns_on_tangled_texts(spark, lake):
     assert all(sum(row[column] for row in report) > 20 for column in (1, 2, 3))
 
 
+def test_the_report_lists_an_assignment_from_its_name_and_the_scan_from_its_value(spark, lake):
+    # These credentials are made up for the test.
+    listed = {
+        "password=short": "",
+        "🙂 db_Passwd' : 'abcdef'": "assign:5:22",
+        f"token={'a' * 24} AKIA{'A' * 16}": "assign:0:30,hex:6:30,access:31:51",
+        f"{'0' * 23}apikey=abcdef": "hex:0:24,assign:23:36",
+    }
+    lake.land("documents", arrow_table(DOCUMENTS, [{"doc_id": i, "text": text} for i, text in enumerate(listed)]))
+    expected = [(i, spans, hashlib.sha256(spans.encode()).hexdigest()) for i, spans in enumerate(listed.values())]
+    assert_rows(secret_spans(spark, lake.folder).select("doc_id", "spans", "base_sha256"), expected)
+
+    found = zip(listed, find_secrets(pa.array(list(listed)), BUILT_IN))
+    values = [text[start:end] for text, spans in found for kind, start, end, _ in spans if kind == "assign"]
+    assert values == ["abcdef", "a" * 24, "abcdef"]
+
+
 def test_a_whole_table_matches_plain_patterns_and_only_its_keys_are_novel(spark, large_data_dir):
     report = assert_matches_plain_patterns(spark, large_data_dir)
     assert [row[-1] for row in report] == [row[1] for row in report]

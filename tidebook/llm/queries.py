@@ -15,7 +15,14 @@ from tidebook.llm.frames import text_bytes
 from tidebook.llm.language_model import fit_language_model, score_texts
 from tidebook.llm.mixing import mix_sources, source_rates
 from tidebook.llm.packing import Capacity, cut_pieces, pack_pieces
-from tidebook.llm.secret_scan import NOVEL, PATTERN_KINDS, fit_identifier_dictionary, redact_secrets, scan_secrets
+from tidebook.llm.secret_scan import (
+    NOVEL,
+    PATTERN_KINDS,
+    Scan,
+    fit_identifier_dictionary,
+    redact_secrets,
+    scan_secrets,
+)
 from tidebook.llm.sharding import assign_shards
 from tidebook.llm.simhash import near_duplicate_groups
 from tidebook.llm.substring_dedup import remove_repeated_passages
@@ -137,7 +144,10 @@ def source_divergence_audit(spark: SparkSession, data_dir: str, top_terms: int =
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets as `kind:start:end`, with counts and a digest of those that patterns found."""
+    """List each document's secrets as `kind:start:end`, with counts and a digest of those that patterns found.
+
+    A pattern's span is its whole match, so an assignment is listed from its name to the end of its value.
+    """
 
     def spelled(spans: Column) -> Column:
         texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
@@ -147,7 +157,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return scan_secrets(documents, fit_identifier_dictionary(documents)).select(
+    return scan_secrets(documents, fit_identifier_dictionary(documents), Scan(whole_matches=True)).select(
         "doc_id",
         *map(count, PATTERN_KINDS),
         F.sha2(spelled(F.filter("secrets", lambda span: span["kind"] != NOVEL)), 256).alias("base_sha256"),

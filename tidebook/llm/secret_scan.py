@@ -61,11 +61,15 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(),
 
 @dataclass(frozen=True)
 class Scan:
-    """A candidate of `min_length` characters is novel from `min_bits` a character, given `context` on each side."""
+    """A candidate of `min_length` characters is novel from `min_bits` a character, given `context` on each side.
+
+    An `assign` span is the assigned value. With `whole_matches` it begins at the matched name, such as `token`.
+    """
 
     min_length: int = 12
     min_bits: float = 5.75
     context: int = 512
+    whole_matches: bool = False
 
 
 def fit_identifier_dictionary(documents: DataFrame, words: int = 1024) -> IdentifierDictionary:
@@ -127,12 +131,12 @@ def find_secrets(texts: pa.Array, dictionary: IdentifierDictionary, scan: Scan =
     """The spans of each text in a batch."""
     spans = [[] for _ in range(len(texts))]
     for kind, (pattern, min_length, clue) in _PATTERNS.items():
-        for row, start, end in _finds(texts, pattern, clue):
-            if end - start >= min_length:
-                spans[row].append((kind, start, end, None))
+        for row, match in _finds(texts, pattern, clue):
+            if len(match[1]) >= min_length:
+                spans[row].append((kind, *match.span(0 if scan.whole_matches else 1), None))
 
     text, last_row, reached = "", None, 0
-    candidates = {find for place in _PLACES for find in _finds(texts, *place)}
+    candidates = {(row, *match.span(1)) for place in _PLACES for row, match in _finds(texts, *place)}
     for row, start, end in sorted(candidates, key=lambda find: (*find[:2], -find[2])):
         if row != last_row:
             text, last_row, reached = texts[row].as_py(), row, 0
@@ -145,11 +149,11 @@ def find_secrets(texts: pa.Array, dictionary: IdentifierDictionary, scan: Scan =
     return [sorted(own, key=lambda span: span[1]) for own in spans]
 
 
-def _finds(texts: pa.Array, pattern: str, clue: str) -> Iterator[tuple[int, int, int]]:
-    """The row, start and end of the pattern's group in each match. A faster search for the clue spares most texts."""
+def _finds(texts: pa.Array, pattern: str, clue: str) -> Iterator[tuple[int, re.Match]]:
+    """Each match of the pattern, after its row. A faster search for the clue spares most texts."""
     search = re.compile(pattern, re.ASCII).finditer
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, clue)).to_pylist():
-        yield from ((row, *match.span(1)) for match in search(texts[row].as_py()))
+        yield from ((row, match) for match in search(texts[row].as_py()))
 
 
 def _surroundings(text: str, start: int, value: str, reach: int) -> str:
