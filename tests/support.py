@@ -154,6 +154,18 @@ def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
         yield scans
 
 
+def count_shuffled(df: DataFrame) -> list[tuple[set[str], int]]:
+    """Run a plan, and give the columns and the number of rows of each shuffle. Adaptive execution must be off."""
+    execution = df.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    shuffles, steps = [], [execution.executedPlan()]
+    for step in steps:
+        steps += [step.children().apply(i) for i in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            shuffles.append((set(step.schema().fieldNames()), step.metrics().apply("shuffleRecordsWritten").value()))
+    return shuffles
+
+
 def in_parts(table: pa.Table, parts: int) -> list[pa.Table]:
     """Messages in their order of arrival, and any other table shuffled."""
     if "seq" in table.column_names:

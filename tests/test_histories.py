@@ -5,9 +5,11 @@ from collections import defaultdict, deque
 from datetime import date
 from decimal import Decimal
 
-from tests.builders import MARKETS, at, feed, fill, iso, order, referral
+import pytest
+
+from tests.builders import MARKETS, at, feed, fill, flat, iso, order, referral
 from tests.replays import as_feed, random_book_messages
-from tests.support import AS_IF_LARGE, assert_rows, settings
+from tests.support import AS_IF_LARGE, FIXED_PLANS, assert_rows, count_shuffled, settings
 from tidebook.jobs import accounts, archive, books, referrals
 from tidebook.operators.ticks import top_of_book_ticks
 
@@ -30,6 +32,40 @@ def test_ticks_equal_a_replay_across_many_blocks(spark, lake):
     assert_rows(top_of_book_ticks(books.normalize_l2_feeds(spark, lake.folder), bounds, block_bits=3), expected)
 
 
+def test_ticks_shuffle_messages_and_not_each_of_their_entries(spark, lake):
+    ladders = ([(price, 1 + number) for price in range(1, 11)] for number in range(2000))
+    lake.land("feed_messages", feed(flat(0, ladder) for ladder in ladders))
+    with settings(spark, FIXED_PLANS):
+        ticks = top_of_book_ticks(books.normalize_l2_feeds(spark, lake.folder), [1000])
+        assert sum(rows for _, rows in count_shuffled(ticks)) < 2200
+    assert_rows(ticks.select("seq", "best_bid", "bid_size"), [(seq, 10, seq) for seq in range(1, 2001)])
+
+
+@pytest.mark.parametrize("block_bits", [0, 1, 2, 10])
+def test_ticks_of_odd_messages_do_not_depend_on_where_blocks_end(spark, lake, block_bits):
+    # These messages are made up, and the one that is cut off is so on purpose.
+    payloads = [
+        flat(1),
+        flat(2, [(5, 1), (4, 2), (6, 1), (6, 0)], [(9, 3)]),
+        flat(3, [(7, 0)]),
+        flat(4, [(8, 1)])[:-5],
+        flat(5),
+        flat(6, [(5, 0)]),
+        flat(7, [(4, 2)], [(9, 3)], snapshot=True),
+        flat(8, snapshot=True),
+        flat(9, [(3, 1)]),
+    ]
+    rows = feed(payloads)
+    nulls = [*feed([flat(0, [(99, 1)])], 20, venue=None), {**rows[0], "seq": 21, "payload": None}]
+    lake.land("feed_messages", [*rows, rows[1], rows[5], *nulls])
+    messages = books.normalize_l2_feeds(spark, lake.folder)
+    with settings(spark, AS_IF_LARGE):
+        ticks = top_of_book_ticks(messages, [3, 7], block_bits).drop("venue", "symbol")
+        tops = {2: (5, 1, 9, 3), 6: (4, 2, 9, 3), 8: (None,) * 4, 9: (3, 1, None, None)}
+        assert_rows(ticks, [(seq, at(seq), *top) for seq, top in tops.items()])
+        assert_rows(top_of_book_ticks(messages.where("seq < 0"), [], block_bits), [])
+
+
 def replay_ledger(fills: list[dict]) -> list[tuple]:
     lots, days = defaultdict(deque), {}
     for row in sorted(fills, key=lambda row: (row["ts"], row["id"])):

top_of_book_ticks: finish each block after one shuffle

Symptom: The tick history shuffled 328 MB for 43 MB of feed.
Evidence: All 2.1M level writes were shuffled three times to find each one's successor (127 MB), then again as 4.8M spans (65 MB), and the tops once more to compare them across block edges (18 MB).
Fix: Only a block's last write per level meets the other blocks, to give each its opening book. Messages then move once to their block, where lives, spans, tops and the comparison need no further shuffle.
Effect: at 1 GB of input CPU 1144 -> 981 s, shuffle 3.68 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.90 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5004 -> 3924 s, shuffle 17.37 -> 6.96 GB, spill 1.55 -> 0.00 GB, read 4.48 -> 5.32 GB, longest task 46 -> 50 s, peak JVM execution memory of a task 1846 -> 570 MB; with hot keys, at 1 GB of input CPU 1148 -> 1052 s, shuffle 3.68 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.90 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,19 +1,21 @@
 """The top of every book after every message, without replaying any book in one task.
 
-A book's messages are numbered, and each written level rests over a range of those numbers. A range is cut into
-aligned spans of 1, 2, 4, ... messages, as in a segment tree. Only the best level of each span is kept, so a message
-is compared with one level per span length however deep its book is. No span crosses the edge of a block of messages,
-so each block is finished on its own.
+A book's messages are numbered and cut into blocks. Only a block's last word on each level meets the other blocks, to
+give each of them its opening book. A block is then finished on its own, with no further shuffle.
+
+Each written level rests over a range of its block's numbers. A range is cut into aligned spans of 1, 2, 4, ...
+messages, as in a segment tree. Only the best level of each span is kept, so a message is compared with one level per
+span length however deep its book is.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.decimals import or_zero
-from tidebook.operators.books import BOOK, LEVEL
-from tidebook.operators.feeds import explode_levels
+from tidebook.operators.books import BOOK, LEVEL, last_size
+from tidebook.operators.feeds import SIDES, explode_levels
 from tidebook.plans.blocks import earlier, with_block, with_next
 from tidebook.plans.joins import broadcast_if_small
 from tidebook.plans.scans import shuffle_partitions
@@ -22,6 +24,8 @@ from tidebook.plans.staging import staged
 # A block, which is also the longest span, has 2 ** BLOCK_BITS messages.
 BLOCK_BITS = 10
 
+_BLOCK = ("block", *BOOK)
+
 
 def top_of_book_ticks(messages: DataFrame, bounds: Sequence[float], block_bits: int = BLOCK_BITS) -> DataFrame:
     """The messages that change a book's best prices or the sizes there, with these four values after them.
@@ -29,26 +33,18 @@ def top_of_book_ticks(messages: DataFrame, bounds: Sequence[float], block_bits:
     `bounds` are values of `seq` that cut the feed into even parts; they affect only the balance of the work.
     """
     numbered = _numbered(messages, bounds).withColumn("block", F.shiftright("number", block_bits))
-    spans = _spans(numbered, block_bits).unionByName(
-        numbered.selectExpr(*BOOK, "0 AS bits", "number AS first", "struct(seq, ts) AS message"), True
+    blocks = (
+        numbered.select(*_BLOCK, "number", "cleared_at", *SIDES, "seq", "ts")
+        .unionByName(_opening_levels(numbered, block_bits), allowMissingColumns=True)
+        .repartition(shuffle_partitions(numbered), *_BLOCK)
     )
-    in_block = (*BOOK, "block")
     best = [F.max("bid").alias("bid"), F.min("ask").alias("ask"), F.max("message").alias("message")]
-    tops = (
-        spans.withColumn("block", F.shiftright("first", block_bits))
-        .repartition(shuffle_partitions(spans), *in_block)
-        .groupBy(*in_block, "bits", "first")
-        .agg(*best)
-        .withColumn("number", F.expr("explode(sequence(first, first + shiftleft(1, bits) - 1))"))
-        .groupBy(*in_block, "number")
-        .agg(*best)
-    )
-    # A block's last message also opens the next block, whose first message is compared with it.
-    blocks = F.array_distinct(F.array("block", F.shiftright(F.col("number") + 1, block_bits)))
-    arrival = Window.partitionBy(*BOOK, "compared_in").orderBy("number")
+    tops = _tops(_spans(blocks, block_bits).groupBy(*_BLOCK, "first", "bits").agg(*best), block_bits)
+    # The spans that start at one message all have the same top, so only one of them can differ from the row before.
+    arrival = Window.partitionBy(*_BLOCK).orderBy("first")
     is_same = [F.col(side).eqNullSafe(F.lag(side).over(arrival)) for side in ("bid", "ask")]
-    compared = tops.withColumn("compared_in", F.explode(blocks)).withColumn("is_tick", ~(is_same[0] & is_same[1]))
-    return compared.where("is_tick AND compared_in = block").selectExpr(
+    compared = tops.withColumn("is_tick", ~(is_same[0] & is_same[1]))
+    return compared.where(f"is_tick AND shiftright(first, {block_bits}) = block").selectExpr(
         *("message.seq", *BOOK, "message.ts"),
         *("bid.price AS best_bid", "bid.size AS bid_size", "ask.price AS best_ask", "ask.size AS ask_size"),
     )
@@ -79,24 +75,73 @@ def _numbered(messages: DataFrame, bounds: Sequence[float]) -> DataFrame:
     )
 
 
-def _spans(numbered: DataFrame, block_bits: int) -> DataFrame:
-    """Each level as a `bid` or an `ask`, for the fewest spans of 2 ** `bits` messages that make up its life."""
-    writes = explode_levels(numbered).where("side IS NOT NULL").groupBy(*LEVEL, "block", "number", "cleared_at")
-    writes = with_next(writes.agg(F.max_by("size", "pos").alias("size")), LEVEL, "block", "number", "replaced_at")
+def _opening_levels(numbered: DataFrame, block_bits: int) -> DataFrame:
+    """The levels that rest when each block starts, as one-level messages with the number just before its first.
+
+    A level that a block leaves behind opens every later block up to the next one that writes or clears it. Writes are
+    ordered by `number` here as they are inside a block, since that has no ties.
+    """
+    closing = (
+        explode_levels(numbered.withColumn("seq", F.col("number")))
+        .groupBy(*LEVEL, "block")
+        .agg(last_size(), F.max("cleared_at").alias("cleared_at"), F.max("part").alias("part"))
+    )
+    lists = (f"if(side = '{side}', array(struct(price, size)), array()) AS {side}" for side in SIDES)
+    return (
+        with_next(closing, LEVEL, "part", "block", "next_block")
+        .withColumn("last_block", F.least("next_block", F.shiftright("cleared_at", block_bits)))
+        .where("size > 0 AND block < last_block")
+        .withColumn("block", F.expr("explode(sequence(block + 1, last_block))"))
+        .selectExpr(*_BLOCK, f"shiftleft(block, {block_bits}) - 1 AS number", "cleared_at", *lists)
+    )
+
+
+def _spans(blocks: DataFrame, block_bits: int) -> DataFrame:
+    """Each write as a `bid` or an `ask`, for the fewest spans of 2 ** `bits` messages that make up its life in a block.
+
+    A write's first span also names its `message`. A deletion, or the row of an empty message, is neither bid nor ask
+    and lives for one message. Every message thus starts a span.
+    """
+    same_level = Window.partitionBy("block", *LEVEL).orderBy("number", "pos")
+    latest_end = F.expr(f"if(size > 0, shiftleft(block + 1, {block_bits}), number + 1)")
     # Of the spans of one length within a life, only the outer two can lack the partner that makes a longer one.
-    outer = "array_compact(array(if(low % 2 = 1, low, NULL), if(high % 2 = 1, high - 1, NULL)))"
+    outer = "array(if(low % 2 = 1, low, NULL), if(high % 2 = 1, high - 1, NULL))"
     longest = f"least(length(bin(ended_at - number)) - 1, {block_bits})"
     return (
-        writes.where("size > 0")
-        .withColumn("ended_at", F.least("replaced_at", "cleared_at"))
+        explode_levels(blocks)
+        .withColumn("ended_at", F.least(F.lead("number").over(same_level), "cleared_at", latest_end))
         .withColumn("bits", F.expr(f"explode(sequence(0, {longest}))"))
         .withColumn("low", F.expr("shiftright(number - 1, bits) + 1"))
         .withColumn("high", F.expr("shiftright(ended_at, bits)"))
         .where("low < high")
         .withColumn("span", F.explode(F.expr(f"if(bits = {block_bits}, sequence(low, high - 1), {outer})")))
+        .where("span IS NOT NULL")
         .selectExpr(
-            *(*BOOK, "bits", "shiftleft(span, bits) AS first"),
-            "if(side = 'bids', struct(price, size), NULL) AS bid",
-            "if(side = 'asks', struct(price, size), NULL) AS ask",
+            *(*_BLOCK, "bits", "shiftleft(span, bits) AS first"),
+            "if(side = 'bids' AND size > 0, struct(price, size), NULL) AS bid",
+            "if(side = 'asks' AND size > 0, struct(price, size), NULL) AS ask",
+            "if(shiftleft(span, bits) = number, struct(seq, ts), NULL) AS message",
         )
     )
+
+
+def _tops(spans: DataFrame, block_bits: int) -> DataFrame:
+    """Per span, the `message` at which it starts and the book's best `bid` and `ask` after that message.
+
+    Of each length, only the latest span to have started can cover the message.
+    """
+    lengths, arrival = range(block_bits + 1), Window.partitionBy(*_BLOCK).orderBy("first")
+
+    def latest(value: str) -> Column:
+        return F.last(F.expr(value), ignorenulls=True).over(arrival)
+
+    def covering(side: str) -> Column:
+        levels = (f"if(first < span_{bits}.first + {2**bits}, span_{bits}.{side}, NULL)" for bits in lengths)
+        return F.array(*map(F.expr, levels))
+
+    started = {f"span_{bits}": latest(f"if(bits = {bits}, struct(first, bid, ask), NULL)") for bits in lengths}
+    return spans.withColumns({**started, "message": latest("message")}).select(
+        *(*_BLOCK, "first", "message"),
+        F.array_max(covering("bid")).alias("bid"),
+        F.array_min(covering("ask")).alias("ask"),
+    )
