@@ -15,6 +15,7 @@ from tidebook.operators.books import BOOK
 from tidebook.operators.feeds import ASKS, BIDS
 from tidebook.operators.quotes import top_of_book
 from tidebook.plans.blocks import so_far
+from tidebook.plans.staging import staged
 
 PAIR = ("minute", "buy_venue", "buy_symbol", "sell_venue", "sell_symbol")
 
@@ -31,13 +32,31 @@ def arbitrage(samples: DataFrame, earlier: DataFrame | None = None) -> DataFrame
     levels = samples.select(*_SAMPLE, "side", "price", "size", F.lit(True).alias("is_new"))
     if earlier is not None:
         levels = levels.union(earlier.withColumn("is_new", F.lit(False)).select(*levels.columns))
-    pairs = _crossed_pairs(levels)
+    levels = staged(_within_reach(levels))
 
-    def crossing(role: str, side: str, condition: str) -> DataFrame:
-        own = _as_role(levels.where(F.col("side") == side).drop("is_new"), role)
-        return pairs.join(own, ["minute", f"{role}_venue", f"{role}_symbol"]).where(condition)
+    def book_side(role: str, side: str) -> Column:
+        return F.struct(*(F.col(f"{role}_{name}").alias(name) for name in BOOK), F.lit(side).alias("side"))
 
-    return _matched(crossing("buy", ASKS, "price < best_bid").unionByName(crossing("sell", BIDS, "price > best_ask")))
+    sides = _crossed_pairs(levels).select("*", F.inline(F.array(book_side("buy", ASKS), book_side("sell", BIDS))))
+    return _matched(sides.join(levels, [*_SAMPLE, "side"]).where(_crosses()))
+
+
+def _crosses() -> Column:
+    """Whether a level is an ask below `best_bid` or a bid above `best_ask`."""
+    return F.expr(f"(side = '{ASKS}' AND price < best_bid) OR (side = '{BIDS}' AND price > best_ask)")
+
+
+def _within_reach(levels: DataFrame) -> DataFrame:
+    """The levels that cross the best opposite price among all books of their asset and minute.
+
+    No other level can be matched. A book that is part of a crossed pair keeps its best level on that side.
+    """
+    all_books = Window.partitionBy("minute", base_asset("symbol"))
+    best = {
+        "best_bid": F.max(F.when(F.col("side") == BIDS, F.col("price"))).over(all_books),
+        "best_ask": F.min(F.when(F.col("side") == ASKS, F.col("price"))).over(all_books),
+    }
+    return levels.withColumns(best).where(_crosses()).drop(*best)
 
 
 def _as_role(books: DataFrame, role: str) -> DataFrame:
@@ -46,7 +65,8 @@ def _as_role(books: DataFrame, role: str) -> DataFrame:
 
 def _crossed_pairs(levels: DataFrame) -> DataFrame:
     """Only one row per book meets the other books of its asset and minute."""
-    tops = top_of_book(levels, [*_SAMPLE, "is_new"]).withColumn("asset", base_asset("symbol"))
+    keys = [*_SAMPLE, "is_new"]
+    tops = staged(top_of_book(levels, keys).select(*keys, "best_bid", "best_ask", base_asset("symbol").alias("asset")))
     buys = _as_role(tops.select("asset", *_SAMPLE, "is_new", "best_ask"), "buy")
     sells = _as_role(tops.select("asset", *_SAMPLE, "is_new", "best_bid"), "sell")
     crossed = "buy_venue != sell_venue AND best_ask < best_bid AND (buy_is_new OR sell_is_new)"
