@@ -166,6 +166,20 @@ def count_shuffled(df: DataFrame) -> list[tuple[set[str], int]]:
     return shuffles
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[tuple[set[str], int]]]:
+    """`count_shuffled` for everything that is staged or published inside the block."""
+    shuffles, create_writer = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, df: DataFrame) -> None:
+        shuffles.extend(count_shuffled(df))
+        create_writer(writer, df)
+
+    with pytest.MonkeyPatch.context() as patch, settings(spark, FIXED_PLANS):
+        patch.setattr(DataFrameWriter, "__init__", record)
+        yield shuffles
+
+
 def in_parts(table: pa.Table, parts: int) -> list[pa.Table]:
     """Messages in their order of arrival, and any other table shuffled."""
     if "seq" in table.column_names:

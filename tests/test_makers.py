@@ -8,7 +8,7 @@ import pytest
 
 from tests.builders import START, delta
 from tests.replays import random_deltas, replay_deltas
-from tests.support import AS_IF_LARGE, assert_rows, settings
+from tests.support import AS_IF_LARGE, assert_rows, settings, shuffled_rows
 from tidebook.jobs import makers
 
 DELTAS = random_deltas(seed=1, count=1500)
@@ -65,3 +65,27 @@ def test_a_day_without_any_depth_has_no_shares(lake):
         ("a", 0, 0, None),
         ("b", 0, 0, None),
     ]
+
+
+def test_league_shuffles_orders_twice_and_carries_depth_across_long_blocks(spark, lake):
+    count = 9000
+    rows = [delta(n, 5 * n, "a", 10, n, order_id="bid") for n in range(1, count + 1)]
+    lake.land("order_deltas", [*rows, delta(0, 5 * 4001, "a", 20, side="asks", order_id="ask")])
+    with settings(spark, AS_IF_LARGE), shuffled_rows(spark) as shuffles:
+        league = lake.run(makers.maker_league, "mean_bids", "mean_asks", "two_sided_share")
+    assert sum("order_id" in columns for columns, _ in shuffles) == 2
+    assert max(rows for columns, rows in shuffles if "bids_after" in columns) <= 3
+    assert_rows(league, [(10 * (count + 1) / 2, 20 * 5000 / count, 5000 / count)])
+
+
+def test_league_of_repeated_and_incomplete_rows(spark, lake):
+    repeated = [delta(1, 0, "a", 10, 2)] * 2
+    overwritten = [delta(3, 60, "a", 7, side="asks"), delta(2, 60, "a", 99, side="asks")]
+    no_order = [delta(4, 61, "b", 5, order_id=None), delta(5, 120, "b", 0, order_id=None)]
+    no_depth = [delta(6, 61, "c", 5, side=None), delta(None, 61, "c", 5), delta(7, 121, None, 5, is_snapshot=True)]
+    no_book = [delta(8, 0, "d", 5, symbol=None), delta(9, 0, "d", 5, ts=None)]
+    lake.land("order_deltas", repeated + overwritten + no_order + no_depth + no_book)
+    with settings(spark, AS_IF_LARGE):
+        league = lake.run(makers.maker_league, "account", "mean_bids", "mean_asks", "two_sided_share")
+        assert_rows(league, [("a", 80 / 5, 21 / 5, 3 / 5), ("b", 5 / 5, 0, 0), ("c", 0, 0, 0)])
+        assert lake.run(makers.maker_league, symbols=["ABSENT"]) == []

maker_league: shuffle order rows twice instead of four times

Symptom: The league shuffled 192 MB for 9 MB of order deltas.
Evidence: Rows with their long order and account ids were shuffled four times (127 MB): to keep each order's last row, to join their messages, and twice to find successors. Running sums by minute moved 21 MB more in summaries that were two thirds as many as the steps.
Fix: Rows and messages meet once by symbol and minute, which serves the first three of those steps, and running sums are carried across blocks of 4,096 messages. maker_depth_by_minute and top_maker_depth share these helpers.
Effect: at 1 GB of input CPU 479 -> 478 s, shuffle 2.47 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.25 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1318 -> 1315 s, shuffle 15.59 -> 8.71 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.53 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 497 -> 523 s, shuffle 2.38 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.25 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -20,11 +20,14 @@ from tidebook.operators.feeds import ASKS, BIDS, SIDES
 from tidebook.operators.orders import BOOK_DAY, ORDER
 from tidebook.plans.blocks import earlier, with_next, with_running_sums
 from tidebook.plans.joins import broadcast_if_small, lookup_join
-from tidebook.plans.scans import useful_tasks
+from tidebook.plans.scans import shuffle_partitions, useful_tasks
 from tidebook.plans.staging import staged
 
 MAKER_DAY = (*BOOK_DAY, "account")
 
+# Running sums are worked out in blocks of this many messages. It does not affect the result.
+BLOCK_MESSAGES = 4096
+
 
 def busiest_makers(deltas: DataFrame) -> DataFrame:
     """Per symbol and day, the account with the most rows; ties go to the smallest."""
@@ -88,7 +91,7 @@ def depth_by_minute(deltas: DataFrame, accounts: Sequence[str] | None = None) ->
 def maker_league(deltas: DataFrame) -> DataFrame:
     """Per symbol, day and account: its mean depths, how often it quoted both sides, and its share of all depth."""
     rows, messages = _owned(deltas), _numbered_messages(deltas)
-    steps = _depth_changes(rows, messages).groupBy(*MAKER_DAY, "minute", "number").agg(*_sums(SIDES))
+    steps = _depth_changes(rows, messages).groupBy(*MAKER_DAY, "number").agg(*_sums(SIDES))
     # Like depth, being on both sides is kept as its changes: 1 where it starts and -1 where it ends.
     two_sided = F.expr("int(bids_after > 0 AND asks_after > 0) - int(bids_after - bids > 0 AND asks_after - asks > 0)")
     sums = (
@@ -124,7 +127,9 @@ def _with_idle_makers(changes: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _with_depth_after(steps: DataFrame) -> DataFrame:
-    return with_running_sums(steps, MAKER_DAY, "minute", "number", {f"{side}_after": side for side in SIDES})
+    """Add the depth after each step. A block is a number of messages, as a quiet minute holds too few to sum up."""
+    blocks = steps.withColumn("block", F.expr(f"number DIV {BLOCK_MESSAGES}"))
+    return with_running_sums(blocks, MAKER_DAY, "block", "number", {f"{side}_after": side for side in SIDES})
 
 
 def _sums(columns: Sequence[str]) -> list[Column]:
@@ -175,15 +180,34 @@ def _numbered_messages(deltas: DataFrame) -> DataFrame:
     return numbered.select(*BOOK_DAY, "minute", "ts", "slot", "number", "next_snapshot")
 
 
+def _numbered_writes(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each order's last row in each message, with that message's `number` and `next_snapshot`.
+
+    Rows and messages meet by symbol and minute, where a join would deal them by `ts`. An order's rows of one minute
+    then lie together, and find their successors without another shuffle. A row without a `delta_id` sets no amount.
+    """
+    message = ("minute", *BOOK_DAY, "ts")
+    latest_first = Window.partitionBy(*message, *ORDER).orderBy(F.desc("delta_id"))
+    same_message = Window.partitionBy(*message)
+    # A task sorts its rows twice, by message and then by order, so it gets half the usual share.
+    tasks = 2 * shuffle_partitions(rows)
+    return (
+        rows.withColumn("minute", minute_of("ts"))
+        .select(*message, *ORDER, "delta_id", "price", "amount")
+        .unionByName(messages.select(*message, "number", "next_snapshot"), allowMissingColumns=True)
+        .repartition(tasks, "minute", "symbol")
+        .withColumn("place", F.row_number().over(latest_first))
+        .where("place = 1")
+        .withColumns({name: F.first(name, ignorenulls=True).over(same_message) for name in ("number", "next_snapshot")})
+        .where("account IS NOT NULL AND number IS NOT NULL")
+        .withColumn("amount", F.when(F.col("delta_id").isNotNull(), F.col("amount")))
+    )
+
+
 def _depth_changes(rows: DataFrame, messages: DataFrame) -> DataFrame:
     """Signed changes to an account's bids and asks, in exact units, at message (number, minute)."""
     value = or_zero(to_units(F.col("price"), PRICE_SCALE) * to_units(F.col("amount"), SIZE_SCALE))
-    writes = (
-        rows.groupBy(*ORDER, *BOOK_DAY, "ts")
-        .agg(F.max_by("price", "delta_id").alias("price"), F.max_by("amount", "delta_id").alias("amount"))
-        .join(messages, ["ts", *BOOK_DAY])
-        .withColumn("start", F.struct("number", "minute"))
-    )
+    writes = _numbered_writes(rows, messages).withColumn("start", F.struct("number", "minute"))
     spans = with_next(writes, [*ORDER, *BOOK_DAY], "minute", "start", "next_write").withColumn("value", value)
     ends = F.array(
         F.struct(F.col("start").alias("at"), F.col("value").alias("change")),
